@@ -1,0 +1,24 @@
+"""The whole chain in one call, from landed files to profit and loss."""
+
+from pyspark.sql import DataFrame
+
+from factorloom.backtest import Backtest, run_backtest
+from factorloom.frequency import Frequency
+from factorloom.strategies import Strategy
+from factorloom.warehouse.ingest import ingest_bars
+from factorloom.warehouse.store import Warehouse
+
+
+def ingest_and_backtest(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    records: DataFrame,
+    frequency: Frequency | str,
+    strategy: Strategy,
+) -> Backtest:
+    """Store the universe, merge and archive the feed, and backtest on the whole core table.
+
+    Running it again on the same feed inserts nothing and gives the same result.
+    """
+    ingest_bars(warehouse, feed, records, frequency)
+    return run_backtest(warehouse, None, None, frequency, strategy)
