@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factorloom.frequency import Frequency
 from factorloom.operators.calendar import dates_of, on_last_date
 from factorloom.operators.pnl import accumulate, period_returns
-from factorloom.operators.returns import return_panel, return_panel_since
+from factorloom.operators.returns import return_panel
 from factorloom.sources.dataset import BarSource
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, PNL, WEIGHTS
@@ -22,6 +22,14 @@ from factorloom.strategies import DecileStrategy, Strategy
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class SavedBacktest:
+    """The stored results of a backtest."""
+
+    pnl: DataFrame
+    last_portfolio: DataFrame
+
+
 @dataclass(frozen=True)
 class Backtest:
     """A strategy's positions, each with the return that it earned."""
@@ -36,13 +44,13 @@ class Backtest:
         """The holdings of the final period."""
         return on_last_date(self.positions.select(*WEIGHTS.names))
 
-    def save(self, folder: Folder) -> DataFrame:
-        """Write the tables ``pnl`` and ``last_portfolio`` in ``folder`` and return the first."""
+    def save(self, folder: Folder) -> SavedBacktest:
+        """Write the tables ``pnl`` and ``last_portfolio`` in ``folder`` and read them back."""
         stored = Backtest(materialize(self.positions))
-        Table(folder / "last_portfolio", WEIGHTS).overwrite(stored.last_portfolio())
-        pnl = Table(folder / "pnl", PNL)
+        pnl, last_portfolio = Table(folder / "pnl", PNL), Table(folder / "last_portfolio", WEIGHTS)
         pnl.overwrite(stored.pnl())
-        return pnl.read()
+        last_portfolio.overwrite(stored.last_portfolio())
+        return SavedBacktest(pnl.read(), last_portfolio.read())
 
 
 def run_backtest(
@@ -60,10 +68,13 @@ def run_backtest(
     """
     if history_start is not None and (start is None or history_start > start):
         raise ValueError("history_start must not be later than start")
-    panel = return_panel(source.bars(frequency, history_start or start, end))
+    bars = source.bars(frequency, history_start or start, end)
     if history_start is None:
-        return Backtest(priced_positions(panel.drop("base_date"), strategy))
-    positions = priced_positions(panel, strategy).where(F.col("date") >= start)
+        return Backtest(priced_positions(return_panel(bars).drop("base_date"), strategy))
+    if isinstance(strategy, DecileStrategy):
+        positions = strategy.positions_since(bars, dates_of(bars), start)
+    else:
+        positions = priced_positions(return_panel(bars), strategy).where(F.col("date") >= start)
     return Backtest(positions.withColumn("ret", F.when(F.col("base_date") >= start, F.col("ret"))))
 
 
@@ -95,10 +106,9 @@ def extend_series(series: Table, bars: DataFrame, strategy: DecileStrategy) -> i
     if first_new == len(dates):
         return 0
 
-    is_new = F.col("date") >= dates[first_new]
-    panel = return_panel_since(bars, dates[max(first_new - strategy.lookback, 0)])
-    returns = period_returns(strategy.positions(panel)).where(is_new)
-    rows = materialize(accumulate(stored.unionByName(returns)).where(is_new))
+    start = dates[first_new]
+    returns = period_returns(strategy.positions_since(bars, dates, start))
+    rows = materialize(accumulate(stored.unionByName(returns)).where(F.col("date") >= start))
     series.append(rows)
     added = rows.count()
     log.info("added %d dates to %s", added, series.folder.path)

@@ -28,5 +28,5 @@ def breakpoints_before(place: Column, n: Column) -> Column:
 
 
 def _divide(dividend: Column, divisor: Column) -> Column:
-    """Whole-number division that rounds towards zero."""
+    """Whole-number division that truncates towards zero."""
     return F.call_function("div", dividend, divisor)

@@ -10,28 +10,23 @@ from pyspark.sql import functions as F
 from factorloom.functions.numeric import dot
 from factorloom.models.matrices import array_sum
 from factorloom.models.vectors import ReturnVectors
+from factorloom.operators.rows import in_fixed_layout
 from factorloom.settings import MAX_MATRIX_CELLS
+from factorloom.sources.scratch import materialize
 
 _MAX_ITERATIONS = 100
 _MAX_STARTS = 5
 
+# Among fewer points than this, the usual two sampling steps may not find enough starting centres.
+_FEW_POINTS = 64
+
 
 def cluster_tickers(vectors: ReturnVectors, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Each ticker's k-means ``cluster`` and its squared ``distance`` to that cluster's mean.
 
     Clusters are numbered from 0 in the order of their first tickers, and a rerun gives the same ones.
     """
-    rows = vectors.rows
-    tickers = rows.count()
-    if not tickers:
-        return rows.select("ticker", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-
-    # The starting centres are drawn per partition, so the layout must depend on the data alone.
-    partitions = math.ceil(tickers * vectors.periods / MAX_MATRIX_CELLS.of(rows.sparkSession))
-    rows = rows.withColumn("features", array_to_vector("vector"))
-    training = rows.repartition(partitions, "ticker").sortWithinPartitions("ticker")
-    assigned = _fit(training, min(clusters, tickers), seed).transform(rows)
-
+    assigned = _assign(vectors, clusters, seed)
     centres = (
         assigned.groupBy("prediction")
         .agg(array_sum("vector").alias("sum"), F.count("*").alias("n"), F.min("ticker").alias("first"))
@@ -48,13 +43,32 @@ def cluster_tickers(vectors: ReturnVectors, clusters: int = 8, seed: int = 0) ->
     )
 
 
-def _fit(training: DataFrame, clusters: int, seed: int) -> KMeansModel:
+def _assign(vectors: ReturnVectors, clusters: int, seed: int) -> DataFrame:
+    # MLlib fails if it cannot find k different starting centres, so copies become weights.
+    merged = F.min("ticker").alias("ticker"), F.count("*").alias("copies")
+    distinct = materialize(vectors.rows.groupBy("vector").agg(*merged))
+    points = distinct.count()
+    if min(points, clusters) < 2:
+        return vectors.rows.withColumn("prediction", F.lit(0))
+
+    estimator = KMeans(
+        k=min(points, clusters),
+        weightCol="copies",
+        maxIter=_MAX_ITERATIONS,
+        initSteps=clusters if points < _FEW_POINTS else 2,
+    )
+    partitions = math.ceil(points * vectors.periods / MAX_MATRIX_CELLS.of(distinct.sparkSession))
+    features = {"features": array_to_vector(F.col("vector"))}
+    training = in_fixed_layout(distinct, ["ticker"], partitions).withColumns(features)
+    return _fit(estimator, training, seed).transform(vectors.rows.withColumns(features))
+
+
+def _fit(estimator: KMeans, training: DataFrame, seed: int) -> KMeansModel:
     """Fit k-means, starting afresh a few times if a cluster ends up empty."""
     models = []
     for start in range(_MAX_STARTS):
-        estimator = KMeans(k=max(clusters, 2), seed=seed + start, maxIter=_MAX_ITERATIONS)
-        models.append(estimator.fit(training))
-        if _filled(models[-1]) >= clusters:
+        models.append(estimator.setSeed(seed + start).fit(training))
+        if _filled(models[-1]) == estimator.getK():
             break
     return max(models, key=_filled)
 

@@ -1,4 +1,4 @@
-"""Newton's method for a convex loss that is a sum over rows, plus a ridge penalty."""
+"""Newton's method for a convex loss that is a sum over rows: few steps, each one pass of Spark."""
 
 from __future__ import annotations
 
@@ -10,12 +10,19 @@ import numpy as np
 
 MAX_STEPS = 200
 _STEP_TOLERANCE = 1e-8
+_SLOPE_TOLERANCE = 1e-10
 _LOSS_NOISE = 1e-11
+_FIRST_DAMPING = 1e-3
+_LEAST_DAMPING = 1e-9
+
+TermsAt = Callable[[np.ndarray], np.ndarray]
 
 
 def loss_terms(loss: float, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
     """Pack a loss and its derivatives into one matrix, so that parts of the data can be added."""
-    return np.block([[hessian, gradient[:, None]], [gradient, loss]])
+    terms = np.zeros((len(gradient) + 1, len(gradient) + 1))
+    terms[:-1, :-1], terms[-1, :-1], terms[-1, -1] = hessian, gradient, loss
+    return terms
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,7 @@ class NewtonSearch:
     def advance(self, terms: np.ndarray, penalty: np.ndarray) -> NewtonSearch:
         """Move on, given the ``loss_terms`` at ``trial``. A step that did not help is halved."""
         loss = terms[-1, -1] + penalty @ self.trial**2 / 2
-        if not loss <= self.best_loss + _LOSS_NOISE * (1 + abs(self.best_loss)):
+        if not _no_worse(loss, self.best_loss):
             return replace(self, trial=(self.trial + self.best) / 2)
         gradient = terms[-1, :-1] + penalty * self.trial
         step = np.linalg.solve(terms[:-1, :-1] + np.diag(penalty), gradient)
@@ -41,7 +48,7 @@ class NewtonSearch:
         return NewtonSearch(self.trial - step, self.trial, float(loss), bool(done))
 
 
-def minimize(terms_at: Callable[[np.ndarray], np.ndarray], penalty: np.ndarray) -> np.ndarray:
+def minimize(terms_at: TermsAt, penalty: np.ndarray) -> np.ndarray:
     """The point ``p`` that minimizes the loss plus ``sum(penalty * p**2) / 2``."""
     search = NewtonSearch(np.zeros(len(penalty)), np.zeros(len(penalty)))
     for _ in range(MAX_STEPS):
@@ -49,3 +56,52 @@ def minimize(terms_at: Callable[[np.ndarray], np.ndarray], penalty: np.ndarray)
         if search.done:
             return search.trial
     raise ArithmeticError(f"no minimum was found in {MAX_STEPS} steps")
+
+
+def minimize_within(
+    terms_at: TermsAt, start: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> np.ndarray:
+    """The point between two bounds that minimizes a loss whose Hessian may be singular.
+
+    Steps are damped as in the Levenberg-Marquardt method: more after a failure, less after a success.
+    """
+    point, terms, damping = start, terms_at(start), _FIRST_DAMPING
+    for _ in range(MAX_STEPS * len(start)):
+        gradient = terms[-1, :-1]
+        if np.abs(np.clip(-gradient, lower - point, upper - point)).max() <= _SLOPE_TOLERANCE:
+            return point
+        hessian = terms[:-1, :-1] + damping * np.eye(len(point))
+        trial = _quadratic_minimum(point, gradient, hessian, lower, upper)
+        trial_terms = terms_at(trial)
+        if _no_worse(trial_terms[-1, -1], terms[-1, -1]):
+            point, terms, damping = trial, trial_terms, max(damping / 10, _LEAST_DAMPING)
+        else:
+            damping *= 4
+    raise ArithmeticError("no minimum was found within the bounds")
+
+
+def _quadratic_minimum(
+    centre: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> np.ndarray:
+    """Minimize a strictly convex quadratic within bounds, pinning or freeing one entry at a time."""
+    point, pinned = centre.copy(), (centre <= lower) | (centre >= upper)
+    for _ in range(MAX_STEPS):
+        free, step = ~pinned, np.zeros(len(point))
+        slope = gradient + hessian @ (point - centre)
+        step[free] = -np.linalg.solve(hessian[np.ix_(free, free)], slope[free])
+        wall = np.where(step < 0, lower, upper)
+        reach = np.divide(wall - point, step, out=np.full(len(point), np.inf), where=step != 0)
+        first = reach.argmin()
+        point += min(1.0, reach[first]) * step
+        if reach[first] < 1:
+            point[first], pinned[first] = wall[first], True
+            continue
+        inward = pinned * np.where(point <= lower, -1, 1) * (slope + hessian @ step)
+        if inward.max() <= _SLOPE_TOLERANCE / 10:
+            break
+        pinned[inward.argmax()] = False
+    return point
+
+
+def _no_worse(loss: float, best_loss: float) -> bool:
+    return loss <= best_loss + _LOSS_NOISE * (1 + abs(best_loss))

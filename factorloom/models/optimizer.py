@@ -1,39 +1,49 @@
 """Mean-variance holdings under a factor risk model, with limits on exposure and turnover.
 
-With exposures ``B`` and specific variances ``D``, every optimal weight has the form
-``(alpha - exposures . prices) / variance`` for one small vector of factor prices per month. Those are
-solved for from the factor-sized sums ``B'D^-1 B`` and ``B'D^-1 alpha``; the stocks stay in Spark.
+Stocks interact only through the book's factor exposures and its turnover. Put a price on each of
+those, and every stock's best weight follows on its own. A month is therefore solved by searching for
+that short vector of prices, and each step of the search is one sum over the month's stocks.
 """
 
 import logging
-import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from factorloom.functions.numeric import dot, or_zero, total
-from factorloom.models.matrices import gram_by_date
+from factorloom.functions.numeric import dot, or_zero
+from factorloom.models.matrices import as_matrix, sum_matrix
+from factorloom.models.newton import TermsAt, loss_terms, minimize_within
 from factorloom.models.risk_model import RiskModel
+from factorloom.operators.calendar import with_date_totals
 from factorloom.operators.signals import with_z_scores
+from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_KEY, DATE, DOUBLE, TEXT, schema_of
 from factorloom.sources.scratch import materialize, scratch_folder
 from factorloom.sources.tables import Partitioning, Table
 
 log = logging.getLogger(__name__)
 
-_BOOK = schema_of(date=DATE, ticker=TEXT, target=DOUBLE, weight=DOUBLE, trade=DOUBLE)
-_MAX_SWEEPS = 100_000
-_EXPOSURE_TOLERANCE = 1e-9
+_BOOK = schema_of(date=DATE, ticker=TEXT, weight=DOUBLE, trade=DOUBLE)
+_PRICES = schema_of(date=DATE, prices=ArrayType(DOUBLE))
+
+# A search starts from the prices that solve a sample of this many stocks, which saves most passes.
+WARM_START_STOCKS = 1024
+
+# Alphas are scaled to about 1, so at this price a trade is made only if a limit leaves no choice.
+_MAX_TURNOVER_PRICE = 1e3
 
 
 @dataclass(frozen=True)
 class Mandate:
     """What a book may do, in shares of its capital.
 
-    ``gross`` sets the appetite for risk: the book would be that large if factors did not matter.
-    ``exposure`` limits the net exposure to each factor, and ``turnover`` a month's trading.
+    ``gross`` sets the appetite for risk: the book would be that large if factors and trading did not
+    matter. ``exposure`` limits the net exposure to each factor, and ``turnover`` a month's trading.
     """
 
     gross: float = 2.0
@@ -44,99 +54,132 @@ class Mandate:
 def optimize_book(
     model: RiskModel, signals: DataFrame, signal: str, mandate: Mandate = Mandate()
 ) -> DataFrame:
-    """Each month's ``target``, the ``weight`` reached and the ``trade`` made, exits included.
+    """Each month's ``weight`` per stock and the ``trade`` that leads to it, exits included.
 
-    The target has the best expected return for its risk within the exposure limits. Stocks that left
-    the model are sold, and exposures that drifted past a limit are hedged, whatever turnover that
-    takes. The rest of the month's turnover moves the book towards the target.
+    The weights have the best expected return for their risk among those that the mandate allows from
+    the month before. Stocks that leave the model are sold. If that and the exposure limits cannot be
+    had within the turnover limit, it is exceeded by as little as possible, with a warning.
     """
     spark = signals.sparkSession
-    scored = with_z_scores(materialize(model.stocks.join(signals, BAR_KEY)), [signal])
-    alpha = (F.col(f"{signal}_z") * F.sqrt("variance")).alias("alpha")
-    forecasts = scored.select(*BAR_KEY, "exposures", "variance", alpha)
-    by_month = Table(scratch_folder(spark, "forecasts"), forecasts.schema, Partitioning("date"))
-    by_month.create(forecasts)
-    forecasts = by_month.read()
-
-    inputs = F.concat("exposures", F.array("alpha", F.signum("alpha")))
-    grams = gram_by_date(forecasts, F.transform(inputs, lambda value: value / F.sqrt("variance")))
-    book = scratch_folder(spark, "book")
-    held = spark.createDataFrame([], _BOOK)
-    months = sorted(grams.keys() & model.covariances.keys())
+    forecasts = _forecasts(model, signals, signal, mandate.gross)
+    risk_scales = dict(forecasts.groupBy("date").agg(F.first("risk_scale")).collect())
+    problems = scratch_folder(spark, "rebalances")
+    book = local_table(spark, [], _BOOK)
+    solved = {}
     # Turnover ties a month to the one before, so they run in turn, each on its own partition.
-    for month in months:
-        target = _target(grams[month], model.covariances[month], mandate)
-        stocks = forecasts.where(F.col("date") == month).withColumn("target", target)
-        path = (book / f"date={month}").path
-        _rebalance(held, stocks, grams[month][:-2, :-2], mandate).write.parquet(path)
-        held = spark.read.schema(_BOOK).parquet(path).where(F.col("weight") != 0)
-    if not months:
-        return held
-    return spark.read.schema(_BOOK).parquet(book.path).select(*_BOOK.names)
-
-
-def _target(gram: np.ndarray, covariance: np.ndarray, mandate: Mandate) -> Column:
-    """The weight that maximizes alpha less a penalty on variance, within the exposure limits."""
-    precision, wanted, free_gross = gram[:-2, :-2], gram[:-2, -2], gram[-2, -1]
-    scale = mandate.gross / free_gross if free_gross else 0.0
-    damping = np.linalg.inv(np.eye(len(wanted)) + precision @ covariance)
-    limit_prices = _limit_prices(damping @ precision, damping @ wanted * scale, mandate.exposure)
-    exposure = damping @ (wanted * scale - precision @ limit_prices)
-    prices = covariance @ exposure + limit_prices
-    return (float(scale) * F.col("alpha") - _priced(prices)) / F.col("variance")
-
-
-def _rebalance(
-    held: DataFrame, stocks: DataFrame, precision: np.ndarray, mandate: Mandate
-) -> DataFrame:
-    """Mix the hedged old book with the target. Both keep the exposure limits, so any mix does."""
-    old, target = or_zero("old"), or_zero("target")
-    stays = F.col("target").isNotNull()
-    rows = stocks.join(held.select("ticker", F.col("weight").alias("old")), "ticker", "full")
-    exits, distance, *drifted = rows.agg(
-        total(F.when(~stays, F.abs(old))),
-        total(F.when(stays, F.abs(target - old))),
-        *(total(old * F.col("exposures")[factor]) for factor in range(len(precision))),
-    ).first()
-
-    prices = _limit_prices(precision, np.array(drifted), mandate.exposure)
-    # A bound on the hedge's turnover, by Cauchy-Schwarz. Every stock has market exposure 1.
-    hedging = math.sqrt(max(0.0, precision[0, 0] * prices @ precision @ prices))
-    budget = mandate.turnover - exits
-    if distance <= max(budget, hedging):
-        speed = 1.0
-    else:
-        speed = max(0.0, (budget - hedging) / (distance - hedging))
-    if min(distance, hedging) > budget:
-        log.warning("exits and hedges may take turnover to %.2f", exits + min(distance, hedging))
-
-    hedged = or_zero(old - _priced(prices) / F.col("variance"))
-    traded = rows.withColumn("weight", (1 - speed) * hedged + speed * target)
-    trade = F.col("weight") - old
-    return traded.select("ticker", target.alias("target"), "weight", trade.alias("trade"))
-
-
-def _limit_prices(response: np.ndarray, exposure: np.ndarray, limit: float) -> np.ndarray:
-    """The least costly prices that bring ``exposure - response @ prices`` within ``limit``.
-
-    A factor is priced only while it is held at its limit. The prices are found one at a time, in
-    sweeps, which converges because ``response`` is positive semidefinite.
+    for month in sorted(risk_scales.keys() & model.covariances.keys()):
+        stocks = _with_holdings(forecasts.where(F.col("date") == month), book, len(model.factors))
+        path = (problems / f"date={month}").path
+        stocks.write.parquet(path)
+        stocks = spark.read.schema(stocks.schema).parquet(path)
+
+        solved[month] = _clearing_prices(stocks, risk_scales[month] * model.covariances[month], mandate)
+        if solved[month][-1] == _MAX_TURNOVER_PRICE:
+            log.warning("exits and exposure limits take turnover past its limit in %s", month)
+        book = _traded(stocks, F.lit(solved[month]))
+    if not solved:
+        return book
+
+    prices = F.broadcast(local_table(spark, solved.items(), _PRICES))
+    book = _traded(spark.read.parquet(problems.path).join(prices, "date"), F.col("prices"))
+    return book.where((F.col("weight") != 0) | (F.col("trade") != 0)).select(*_BOOK.names)
+
+
+def _forecasts(model: RiskModel, signals: DataFrame, signal: str, gross: float) -> DataFrame:
+    """Store by month each stock's ``alpha``, its signal's standard score times its own volatility.
+
+    A stock without a signal has alpha 0, and a month without any alpha is left out. Alphas and
+    variances are rescaled so that prices are near 1 however many stocks there are.
+    """
+    stocks = model.stocks.join(signals.select(*BAR_KEY, signal), BAR_KEY, "left")
+    alpha, variance = F.col(f"{signal}_z") * F.sqrt("variance"), F.col("variance")
+    totals = {"risk_scale": F.sum(1 / variance), "free_gross": F.sum(F.abs(alpha) / variance)}
+    scale, free_gross = map(F.col, totals)
+    rows = (
+        with_date_totals(with_z_scores(materialize(stocks), [signal]), **totals)
+        .where(free_gross > 0)
+        .withColumns({"alpha": gross * scale * alpha / free_gross, "variance": scale * variance})
+        .select(*BAR_KEY, "exposures", "variance", "alpha", "risk_scale")
+    )
+    table = Table(scratch_folder(rows.sparkSession, "forecasts"), rows.schema, Partitioning("date"))
+    table.create(rows)
+    return table.read()
+
+
+def _with_holdings(forecasts: DataFrame, book: DataFrame, factors: int) -> DataFrame:
+    """A month's stocks with their ``old`` weight, and the held ones that it lacks as ``exits``."""
+    held = book.where(F.col("weight") != 0).select("ticker", "weight")
+    return forecasts.join(held, "ticker", "full").select(
+        "ticker",
+        or_zero("weight").alias("old"),
+        F.col("alpha").isNull().alias("exits"),
+        or_zero("alpha").alias("alpha"),
+        F.coalesce("variance", F.lit(1.0)).alias("variance"),
+        F.coalesce("exposures", F.array_repeat(F.lit(0.0), factors)).alias("exposures"),
+    )
+
+
+def _traded(stocks: DataFrame, prices: Column) -> DataFrame:
+    """Trade each stock as far as its gain per unit exceeds the price of turnover, which comes last."""
+    factor_prices, turnover_price = F.slice(prices, 1, F.size("exposures")), F.element_at(prices, -1)
+    old, gain = F.col("old"), F.col("gain")
+    wanted = F.signum(gain) * F.greatest(F.abs(gain) - turnover_price, F.lit(0.0)) / F.col("variance")
+    cost = dot("exposures", factor_prices) + F.col("variance") * old
+    return (
+        stocks.withColumn("gain", F.col("alpha") - cost)
+        .withColumn("trade", F.when(F.col("exits"), -old).otherwise(wanted))
+        .withColumn("weight", old + F.col("trade"))
+    )
+
+
+def _surplus(stocks: pa.Table | pa.RecordBatch, prices: np.ndarray) -> np.ndarray:
+    """The ``loss_terms`` of what the stocks gain by trading as in ``_traded``.
+
+    Its gradient is the book's exposures and turnover, negated.
+    """
+    exposures = as_matrix(stocks["exposures"])
+    alpha, variance, old, exits = (np.asarray(stocks[c]) for c in ("alpha", "variance", "old", "exits"))
+    gain = alpha - exposures @ prices[:-1] - variance * old
+    size = np.maximum(np.abs(gain) - prices[-1], 0) / variance * ~exits
+    usage = np.column_stack([exposures, np.sign(gain)])
+    committed = np.append(old @ exposures, np.abs(old) @ exits)
+    return loss_terms(
+        variance @ size**2 / 2 - prices @ committed,
+        -committed - (np.sign(gain) * size) @ usage,
+        (usage.T * (size > 0) / variance) @ usage,
+    )
+
+
+def _clearing_prices(stocks: DataFrame, covariance: np.ndarray, mandate: Mandate) -> np.ndarray:
+    """The prices at which the stocks' own choices keep the limits and pay for the factor risk.
+
+    A factor's price has three parts: one for its risk, and one each for its upper and lower limit.
     """
-    prices, exposure = np.zeros(len(exposure)), exposure.copy()
-    movable = np.flatnonzero(np.diag(response) > 1e-12 * np.trace(response))
-    for _ in range(_MAX_SWEEPS):
-        moved = 0.0
-        for factor in movable:
-            own = response[factor, factor]
-            unpriced = exposure[factor] + own * prices[factor]
-            change = (unpriced - min(limit, max(-limit, unpriced))) / own - prices[factor]
-            prices[factor] += change
-            exposure -= response[:, factor] * change
-            moved += abs(own * change)
-        if moved <= _EXPOSURE_TOLERANCE:
-            return prices
-    raise ArithmeticError("the exposure limits could not be met")
-
-
-def _priced(prices: np.ndarray) -> Column:
-    return dot("exposures", F.lit(prices))
+    factors = len(covariance)
+    variances, directions = np.linalg.eigh(covariance)
+    root = directions * np.sqrt(variances.clip(0))
+    to_prices = np.zeros((factors + 1, 3 * factors + 1))
+    to_prices[:-1, :-1], to_prices[-1, -1] = np.hstack([root, np.eye(factors), -np.eye(factors)]), 1
+
+    def per_part(risk: float, limit: float, turnover: float) -> np.ndarray:
+        return np.repeat([risk, limit, turnover], [factors, 2 * factors, 1])
+
+    stiffness, allowance = per_part(1.0, 0.0, 0.0), per_part(0.0, mandate.exposure, mandate.turnover)
+    bounds = per_part(-np.inf, 0.0, 0.0), per_part(np.inf, np.inf, _MAX_TURNOVER_PRICE)
+
+    def dual(surplus_at: TermsAt, parts: np.ndarray) -> np.ndarray:
+        surplus = surplus_at(to_prices @ parts)
+        return loss_terms(
+            surplus[-1, -1] + (allowance + stiffness * parts / 2) @ parts,
+            surplus[-1, :-1] @ to_prices + allowance + stiffness * parts,
+            to_prices.T @ surplus[:-1, :-1] @ to_prices + np.diag(stiffness),
+        )
+
+    sample = stocks.orderBy(F.xxhash64("ticker")).limit(WARM_START_STOCKS).toArrow()
+    share = len(sample) / stocks.count() if len(sample) == WARM_START_STOCKS else 1.0
+    on_sample = partial(dual, lambda prices: _surplus(sample, prices) / share)
+    parts = minimize_within(on_sample, per_part(0.0, 0.0, 0.0), *bounds)
+    if share < 1:
+        on_all = partial(dual, lambda prices: sum_matrix(stocks, partial(_surplus, prices=prices)))
+        parts = minimize_within(on_all, parts, *bounds)
+    return to_prices @ parts

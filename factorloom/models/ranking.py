@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import finite
 from factorloom.operators.returns import distinct_bars, ticker_history, with_returns
+from factorloom.operators.rows import in_fixed_layout
 from factorloom.operators.signals import with_signals, with_z_scores
 from factorloom.sources.schemas import BAR_KEY, DATE, DOUBLE, TEXT, schema_of
 from factorloom.sources.scratch import materialize, scratch_folder
@@ -26,7 +27,6 @@ LEAST_TRAINING_ROWS = 500
 
 _SCORES = schema_of(date=DATE, ticker=TEXT, ret=DOUBLE, score=DOUBLE)
 _ROWS_PER_PARTITION = 1_000_000
-_LEAST_PARTITIONS = 8
 
 
 def ranking_examples(bars: DataFrame) -> DataFrame:
@@ -80,10 +80,8 @@ def walk_forward_scores(
         rows = sum(yearly_rows.get(earlier, 0) for earlier in past)
         if rows < LEAST_TRAINING_ROWS:
             continue
-        # Trees draw their samples per partition, so the layout must depend on the data alone.
-        partitions = max(_LEAST_PARTITIONS, math.ceil(rows / _ROWS_PER_PARTITION))
-        training = _of_years(examples, past[0], past[-1]).repartition(partitions, *BAR_KEY)
-        model = forest.fit(training.sortWithinPartitions(*BAR_KEY))
+        training = _of_years(examples, past[0], past[-1])
+        model = forest.fit(in_fixed_layout(training, BAR_KEY, math.ceil(rows / _ROWS_PER_PARTITION)))
         scores.append(model.transform(_of_years(examples, year, year)).select(*_SCORES.names))
         log.info("scored %d with a forest trained on %d examples", year, rows)
     return scores.read()

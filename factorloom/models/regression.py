@@ -13,7 +13,7 @@ from factorloom.models.matrices import as_lists, as_matrix
 from factorloom.models.vectors import LEAST_VARIANCE
 from factorloom.operators.calendar import with_date_totals
 from factorloom.operators.deciles import is_broad
-from factorloom.operators.returns import ticker_history
+from factorloom.operators.signals import with_trailing_sums
 from factorloom.sources.scratch import materialize
 
 # Two signals whose squared correlation exceeds this cannot be told apart.
@@ -22,21 +22,17 @@ MAX_SQUARED_CORRELATION = 0.999999
 
 def rolling_betas(panel: DataFrame, window: int = 63) -> DataFrame:
     """Each ticker's ``beta`` to the equally weighted market over its last ``window`` returns."""
+    if window < 2:
+        raise ValueError(f"a beta needs at least two returns, not {window}")
     rows = with_date_totals(panel.where(F.col("ret").isNotNull()), market_ret=F.avg("ret"))
-    # Each window is summed afresh: in a running total, one bad price would blur every later beta.
-    recent = ticker_history().rowsBetween(1 - window, 0)
-    variance = F.col("variance")
-    beta = F.when(variance >= LEAST_VARIANCE, F.col("covariance") / variance)
+    ret, market = F.col("ret"), F.col("market_ret")
+    sums = with_trailing_sums(rows, window, y=ret, x=market, xy=ret * market, xx=market * market)
+    covariance = (F.col("xy") - F.col("x") * F.col("y") / window) / (window - 1)
+    variance = (F.col("xx") - F.col("x") * F.col("x") / window) / (window - 1)
     return (
-        rows.withColumns(
-            {
-                "seen": F.row_number().over(ticker_history()),
-                "covariance": F.covar_samp("ret", "market_ret").over(recent),
-                "variance": F.var_samp("market_ret").over(recent),
-            }
-        )
-        .where(F.col("seen") >= window)
-        .select("ticker", "date", "market_ret", rounded(beta).alias("beta"))
+        sums.where(F.col("x").isNotNull())
+        .withColumn("beta", F.when(variance >= LEAST_VARIANCE, covariance / variance))
+        .select("ticker", "date", "market_ret", rounded("beta").alias("beta"))
     )
 
 

@@ -10,6 +10,7 @@ from datetime import date
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from factorloom.functions.dates import month_start
 from factorloom.functions.numeric import clipped, dot, finite
@@ -18,7 +19,8 @@ from factorloom.operators.calendar import dates_of, with_date_totals
 from factorloom.operators.returns import distinct_bars, with_returns
 from factorloom.operators.signals import with_z_scores
 from factorloom.operators.universe import join_as_of, listings
-from factorloom.sources.schemas import BAR_KEY
+from factorloom.sources.local import local_table
+from factorloom.sources.schemas import BAR_KEY, DATE, DOUBLE, schema_of
 from factorloom.sources.scratch import materialize
 
 STYLES = ["beta", "volatility", "liquidity", "price", "last_month", "best_day"]
@@ -118,10 +120,8 @@ def _factor_returns(explained: DataFrame) -> dict[date, np.ndarray]:
 
 def _residual_variances(explained: DataFrame, factor_returns: dict[date, np.ndarray]) -> DataFrame:
     """The trailing mean square of what the factors leave unexplained, dated the month after."""
-    factors = explained.sparkSession.createDataFrame(
-        [(day, values.tolist()) for day, values in factor_returns.items()],
-        "date date, factor_returns array<double>",
-    )
+    columns = schema_of(date=DATE, factor_returns=ArrayType(DOUBLE))
+    factors = local_table(explained.sparkSession, factor_returns.items(), columns)
     residual = F.col("ret") - dot("exposures", "factor_returns")
     months = explained.join(F.broadcast(factors), "date").groupBy("ticker", "month")
     variances = months.agg(_trailing_mean(residual**2).alias("residual"))

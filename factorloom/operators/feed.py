@@ -90,14 +90,12 @@ def version_history(feed: DataFrame) -> DataFrame:
     bar = ["frequency", *BAR_KEY]
     measures = F.struct(*MEASURES)
     delivered = normalize(feed.where(has_key()), ["frequency", *ARRIVAL])
-    changes = (
-        Groups.of(delivered.dropDuplicates([*bar, "bar_id"]), bar)
-        .ordered(ARRIVAL, place=rank(), places=size(), before=previous(measures))
-        .rows.where(~F.col("before").eqNullSafe(measures))
-        .drop("before", "bar_id")
+    bars = Groups.of(delivered.dropDuplicates([*bar, "bar_id"]), bar).ordered(
+        ARRIVAL, place=rank(), places=size(), before=previous(measures)
     )
-    versions = Groups.of(changes, bar).ordered(
-        ["place"], version=rank(), successor=following(F.struct("received_at", "place"))
+    changes = bars.rows.where(~F.col("before").eqNullSafe(measures)).drop("before")
+    versions = bars.narrowed(changes).ordered(
+        ARRIVAL, version=rank(), successor=following(F.struct("received_at", "place"))
     )
     end = F.coalesce(F.col("successor.place"), F.col("places") + 1)
     return versions.rows.select(

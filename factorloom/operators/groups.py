@@ -120,6 +120,10 @@ class Groups:
         columns = {name: measure.within(window) for name, measure in measures.items()}
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def narrowed(self, rows: DataFrame) -> Groups:
+        """The groups of a selection of these rows. Groups known to be small are not measured again."""
+        return replace(self, rows=rows) if self.slicer is None else Groups.of(rows, self.by)
+
     def with_totals(self, rows: DataFrame, *subgroup: str, **aggregates: Column) -> DataFrame:
         """Add aggregates over each group, or part of one, to a selection of the grouped rows."""
         by = [*self.by, *subgroup]

@@ -47,8 +47,8 @@ def return_panel(bars: DataFrame) -> DataFrame:
 def return_panel_since(bars: DataFrame, start: date) -> DataFrame:
     """The rows of ``return_panel(bars)`` from ``start`` on, without shuffling the earlier history.
 
-    All that the earlier bars contribute is each ticker's last finite close. The panel has no
-    ``base_date``.
+    All that the earlier bars contribute is each ticker's last finite close, whose ``base_date`` is
+    given as the day before ``start``.
     """
     openings = (
         bars.where((F.col("date") < start) & is_finite("close"))
@@ -58,7 +58,7 @@ def return_panel_since(bars: DataFrame, start: date) -> DataFrame:
     )
     recent = bars.where(F.col("date") >= start).select(*BAR_KEY, "close")
     panel = return_panel(recent.unionByName(openings))
-    return panel.where(F.col("date") >= start).drop("base_date")
+    return panel.where(F.col("date") >= start)
 
 
 def load_returns(

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LEAST_PARTITIONS = 8
+
 
 def first_per(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row that sorts first for each key. Each task reduces its share before the shuffle."""
@@ -33,6 +35,14 @@ def lowercased(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+def in_fixed_layout(rows: DataFrame, key: Sequence[str], partitions: int) -> DataFrame:
+    """Partition and order rows by a unique key alone, in at least ``partitions`` parts.
+
+    MLlib draws its random numbers per partition, so a seeded fit repeats only on such a layout.
+    """
+    return rows.repartition(max(partitions, _LEAST_PARTITIONS), *key).sortWithinPartitions(*key)
+
+
 def _one_per(
     rows: DataFrame,
     key: Sequence[str],

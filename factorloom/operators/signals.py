@@ -1,5 +1,6 @@
 """Momentum and reversal: sums of the log returns that precede each row."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,13 +29,32 @@ def log_return(ret: Column | str = "ret") -> Column:
     return finite(F.log1p(ret))
 
 
-def trailing_sum(value: Column | str, rows: int) -> Column:
-    """For signals of one's own: a sum over the ticker's last rows, null unless all have a value.
+def with_trailing_sums(panel: DataFrame, rows: int, **values: Column) -> DataFrame:
+    """Add sums over each ticker's last ``rows`` rows, null unless all of them have the value.
 
-    It includes the current row, so it must be lagged before it is traded on.
+    A sum includes the current row, so it must be lagged before it is traded on. Spark adds up a
+    sliding frame afresh for every row; here short frames are summed and then chained, which costs
+    about the square root of that. Nothing is subtracted, so an outlier leaves no error behind.
     """
-    recent = ticker_history().rowsBetween(1 - rows, 0)
-    return F.when(F.count(value).over(recent) == rows, F.sum(value).over(recent))
+    if rows < 1:
+        raise ValueError(f"a sum must span at least one row, not {rows}")
+    history = ticker_history()
+    span = math.isqrt(rows)
+    short = history.rowsBetween(1 - span, 0)
+    parts = (
+        F.when(F.count(value).over(short) == span, F.sum(value).over(short)).alias(name)
+        for name, value in values.items()
+    )
+    chained = rows - rows % span
+    pieces = {f"_back_{back}": F.lag("_part", back) for back in range(0, chained, span)}
+    pieces |= {f"_back_{back}": F.lag("_own", back) for back in range(chained, rows)}
+    own = F.struct(*(value.cast("double").alias(name) for name, value in values.items()))
+    return (
+        panel.withColumns({"_own": own, "_part": F.struct(*parts)})
+        .withColumns({piece: lagged.over(history) for piece, lagged in pieces.items()})
+        .withColumns({name: sum(F.col(piece)[name] for piece in pieces) for name in values})
+        .drop("_own", "_part", *pieces)
+    )
 
 
 def with_signals(

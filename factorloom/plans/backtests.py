@@ -27,7 +27,7 @@ from factorloom.warehouse.nightly import ingest_and_backtest
 def momentum_backtest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The P&L of monthly momentum from 2020 to 2024, stored together with its last portfolio."""
     backtest = run_backtest(Dataset(spark, data_dir), *FIVE_YEARS, "monthly", momentum("monthly"))
-    return backtest.save(scratch_folder(spark, "backtest"))
+    return backtest.save(scratch_folder(spark, "backtest")).pnl
 
 
 def momentum_backtest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def reversal_backtest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The P&L of daily reversal in 2024, on signals from 2020 on, stored with its last portfolio."""
     data = Dataset(spark, data_dir)
     backtest = run_backtest(data, *FINAL_YEAR, "daily", reversal("daily"), history_start=FIVE_YEARS[0])
-    return backtest.save(scratch_folder(spark, "backtest"))
+    return backtest.save(scratch_folder(spark, "backtest")).pnl
 
 
 def reversal_backtest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

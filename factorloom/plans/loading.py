@@ -1,17 +1,14 @@
 """Jobs that load and maintain the warehouse."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.frequency import FREQUENCY_NAMES, Frequency
-from factorloom.operators.feed import batch_name, deliveries, last_delivered, normalize, of_frequency
+from factorloom.operators.feed import deliveries, last_delivered, normalize, of_frequency
 from factorloom.plans.common import FINAL_MONTH, empty_warehouse, warehouse_with_bars
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BAR_KEY
 from factorloom.sources.scratch import scratch_folder
-from factorloom.warehouse.ingest import STEPS, BarIngest, ingest_bars, stage_request
+from factorloom.warehouse.ingest import STEPS, backfill, ingest_bars, stage_request
 from factorloom.warehouse.landing import RawArchive
 from factorloom.warehouse.merge import apply_corrections, compact, insert_new, unseen
 
@@ -42,21 +39,7 @@ def ingest_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both core tables from the feed alone, and count what each batch contributed."""
     data = Dataset(spark, data_dir)
-    warehouse = empty_warehouse(spark)
-    inserted = {}
-    for frequency in Frequency:
-        inserted |= ingest_bars(warehouse, data.feed(), data.asset_records(), frequency).by_batch
-
-    landed = data.feed().where(F.col("frequency").isin(FREQUENCY_NAMES))
-    staged = reduce(DataFrame.unionByName, (BarIngest(warehouse, f).archived() for f in Frequency))
-    supplied = spark.createDataFrame(list(inserted.items()), "batch string, inserted_rows long")
-    return (
-        landed.groupBy(batch_name().alias("batch"))
-        .agg(F.count("*").alias("landed_rows"))
-        .join(staged.groupBy("batch").agg(F.count("*").alias("staged_rows")), "batch", "left")
-        .join(supplied, "batch", "left")
-        .fillna(0)
-    )
+    return backfill(empty_warehouse(spark), data.feed(), data.asset_records())
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:

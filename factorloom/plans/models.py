@@ -88,4 +88,4 @@ def risk_model_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly momentum optimized against a factor risk model, with exposure and turnover limits."""
     data = Dataset(spark, data_dir)
     model = estimate_risk_model(data.bars("daily"), data.asset_records())
-    return optimize_book(model, standard_signals(spark, data_dir, "monthly", "mom").drop("ret"), "mom")
+    return optimize_book(model, standard_signals(spark, data_dir, "monthly", "mom"), "mom")

@@ -16,7 +16,7 @@ from factorloom.operators.pnl import accumulate, contribution, period_returns
 from factorloom.operators.resample import month_end_closes
 from factorloom.operators.returns import distinct_bars, ticker_history
 from factorloom.operators.rows import lowercased, without_nulls
-from factorloom.operators.signals import log_return, trailing_sum, with_signals
+from factorloom.operators.signals import log_return, with_signals, with_trailing_sums
 from factorloom.operators.universe import (
     attribute_text,
     flatten_assets,
@@ -124,7 +124,7 @@ def ingest_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_bars(data, "monthly")
     report = ingest_bars(warehouse, data.feed(), data.asset_records(), "monthly")
-    return spark.createDataFrame(list(report.by_batch.items()), "batch string, inserted_rows long")
+    return report.as_table(spark)
 
 
 def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +160,9 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's log return over its last eleven months, the current one included."""
-    trailing = trailing_sum("logret", _MOMENTUM.lookback).alias("trailing_ret")
-    return log_returns(spark, data_dir).select("ticker", "date", trailing)
+    panel = log_returns(spark, data_dir)
+    summed = with_trailing_sums(panel, _MOMENTUM.lookback, trailing_ret=F.col("logret"))
+    return summed.select("ticker", "date", "trailing_ret")
 
 
 def lag_signal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ table survives the loss of any executor, and it cuts the lineage of iterative jo
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -15,10 +18,27 @@ from factorloom.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """Name a fresh shared folder that lasts until the application ends."""
-    return _application_folder(spark, shared_root(spark)) / f"{purpose}-{uuid4().hex}"
+    """Name a fresh shared folder that lasts until the application, or the ``scratch_scope``, ends."""
+    return _current_folder(spark) / f"{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block the scratch tables made in it, as a long-lived process must.
+
+    DataFrames built in the block must not be used after it.
+    """
+    folder = OwnFolder(_current_folder(spark), "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -39,6 +59,10 @@ def shared_root(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
+def _current_folder(spark: SparkSession) -> Folder:
+    return _scope.get() or _application_folder(spark, shared_root(spark))
+
+
 @cache
 def _application_folder(spark: SparkSession, root: str) -> Folder:
     folder = OwnFolder(Folder(spark, root), "factorloom")

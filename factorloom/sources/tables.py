@@ -1,5 +1,6 @@
 """Parquet tables with a declared schema, for one writer at a time."""
 
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,9 +11,11 @@ from pyspark.sql.types import StructField, StructType
 
 from factorloom.functions.dates import within
 from factorloom.sources.folders import Folder, OwnFolder
+from factorloom.sources.local import local_table
 from factorloom.sources.schemas import DATE
 
 _PERIOD = "period"
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -66,8 +69,7 @@ class Table:
         if self.exists():
             return False
         if rows is None:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            rows = self.folder.spark.range(0).select(*nulls)
+            rows = local_table(self.folder.spark, [], self.schema)
         writer = self._writer(self._clustered(rows))
         with self.folder.drafted() as draft:
             writer.parquet(draft.path)
@@ -77,7 +79,9 @@ class Table:
         """Add rows as they are, without rewriting or comparing what is stored."""
         self.recover()
         self._require()
-        self._writer(self._clustered(rows)).mode("append").parquet(self.folder.path)
+        writer = self._writer(self._clustered(rows)).mode("append")
+        # Under the default attempt id, this write would also commit what a killed one left behind.
+        writer.option(_ATTEMPT_ID, secrets.randbits(31)).parquet(self.folder.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The new ones may be derived from the table itself."""
@@ -92,10 +96,13 @@ class Table:
             self._rewrite(rows, "dynamic")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``."""
+        """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``.
+
+        A table that does not exist yet is created from ``rows`` as they are.
+        """
         self.recover()
-        stored = self.read_around(rows) if self.exists() else rows.limit(0)
-        self.replace_partitions(combine(stored, rows))
+        if not self.create(rows):
+            self._rewrite(combine(self.read_around(rows), rows), "dynamic")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows``, one for each key, in place of any stored rows with the same key."""

@@ -1,7 +1,9 @@
 """Trading strategies: functions from a return panel to ``date``, ``ticker`` and ``weight``."""
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +39,24 @@ class DecileStrategy:
         signals = complete_signals(panel, signal=self.lookback)
         return long_short(signals, "signal", self.long_bin, self.short_bin).drop("signal")
 
+    def positions_since(self, bars: DataFrame, dates: Sequence[date], start: date) -> DataFrame:
+        """The positions from ``start`` on, given the bars and their trading dates.
+
+        They equal those of a run over all the bars, but only one lookback before ``start`` is sorted.
+        """
+        first_needed = bisect_left(dates, start) - self.lookback
+        if first_needed > 0:
+            panel = return_panel_since(bars, dates[first_needed])
+        else:
+            panel = return_panel(bars)
+        return self.positions(panel).where(F.col("date") >= start)
+
     def latest_portfolio(self, bars: DataFrame) -> DataFrame:
         """The holdings of the last date that has any, from as little history as possible."""
         dates = dates_of(bars)
         tried = _SEARCH_GROWTH
         while tried + self.lookback < len(dates):
-            book = materialize(self(return_panel_since(bars, dates[-tried - self.lookback])))
+            book = materialize(self.positions_since(bars, dates, dates[-tried]).select(WEIGHTS.names))
             if not book.isEmpty():
                 return on_last_date(book)
             tried *= _SEARCH_GROWTH

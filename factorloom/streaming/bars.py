@@ -21,7 +21,7 @@ from factorloom.operators.universe import in_universe
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BARS, DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
 from factorloom.sources.tables import Partitioning, Table
-from factorloom.streaming.history import CloseHistory
+from factorloom.streaming.history import HistoryJob
 from factorloom.streaming.job import LiveJob
 from factorloom.warehouse.merge import insert_new
 
@@ -40,9 +40,11 @@ class LiveIngest(LiveJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return deliveries(stream.where(in_batch_range()), Frequency.DAILY)
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return first_delivered(in_universe(rows, self._universe)).drop(*ARRIVAL)
+
     def apply(self, rows: DataFrame, step: int) -> None:
-        inserted = insert_new(self._core, first_delivered(in_universe(rows, self._universe)))
-        self.inserted_by_step[step] = inserted.count()
+        self.inserted_by_step[step] = insert_new(self._core, rows).count()
         log.info("step %d inserted %d bars", step, self.inserted_by_step[step])
 
     def result(self) -> DataFrame:
@@ -67,27 +69,24 @@ class LatestBars(LiveJob):
         return self._board.read()
 
 
-class MonthEndCloses(LiveJob):
+class MonthEndCloses(HistoryJob):
     """Each ticker's last close, days and volume per month, following late and restated bars."""
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._history = CloseHistory(folder / "history", keep=last_delivered)
         months = schema_of(
             ticker=TEXT, month=DATE, last_date=DATE, close=DOUBLE, days=LONG, volume=DOUBLE
         )
         self._months = Table(folder / "months", months, Partitioning("month"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._history.deliveries(stream)
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return last_delivered(rows)
 
-    def apply(self, rows: DataFrame, step: int) -> None:
-        self._history.add(rows)
-        months = self._history.table.read_around(rows).groupBy(
-            "ticker", month_start("date").alias("month")
-        )
+    def derive(self, arrived: DataFrame, step: int) -> None:
         self._months.replace_partitions(
-            months.agg(
+            self.history.read_around(arrived)
+            .groupBy("ticker", month_start("date").alias("month"))
+            .agg(
                 F.max("date").alias("last_date"),
                 F.max_by("close", "date").alias("close"),
                 F.count("*").alias("days"),

@@ -7,17 +7,18 @@ from factorloom.functions.numeric import finite, total
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, BOOK_POSITIONS, DATE, DOUBLE, LONG, schema_of
 from factorloom.sources.scratch import materialize
-from factorloom.sources.tables import Partitioning, Table
+from factorloom.sources.tables import Partitioning
 from factorloom.streaming.job import LiveJob
+from factorloom.streaming.totals import RunningTotals
 
-_KEY = ["book_id", "date"]
 _SUMS = {"positions": LONG, "priced": LONG, "portfolio_ret": DOUBLE}
+_RETURNS = schema_of(book_id=LONG, date=DATE, **_SUMS)
 
 
 class BookReturns(LiveJob):
-    """Each book's return per date, and how many of its positions could be priced.
+    """The return per date of each of ``books``, and how many of its positions could be priced.
 
-    Every stored row carries the last step that added to it, so a repeated step is not added twice.
+    The returns of ``panel`` are computed once, when the job is made.
     """
 
     input_schema = BOOK_POSITIONS
@@ -26,36 +27,31 @@ class BookReturns(LiveJob):
         super().__init__(folder)
         self._books = books.select("book_id")
         self._returns = materialize(panel.where(F.col("ret").isNotNull()).select(*BAR_KEY, "ret"))
-        schema = schema_of(book_id=LONG, date=DATE, **_SUMS, step=LONG)
-        self._totals = Table(folder / "returns", schema, Partitioning("date"))
+        combine = dict.fromkeys(_SUMS, F.sum)
+        self._totals = RunningTotals(folder / "returns", _RETURNS, combine, Partitioning("date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("weight", finite("weight"))
 
-    def apply(self, rows: DataFrame, step: int) -> None:
-        holdings = rows.groupBy(*_KEY, "ticker").agg(
+    def condense(self, rows: DataFrame) -> DataFrame:
+        holdings = rows.groupBy("book_id", "date", "ticker").agg(
             F.count("*").alias("lots"),
             F.count("weight").alias("weighted_lots"),
             F.sum("weight").alias("weight"),
         )
-        added = (
+        return (
             holdings.join(self._books, "book_id", "left_semi")
             .join(self._returns, BAR_KEY, "left")
-            .groupBy(*_KEY)
+            .groupBy("book_id", "date")
             .agg(
                 F.sum("lots").alias("positions"),
                 F.sum(F.nvl2("ret", "weighted_lots", F.lit(0))).alias("priced"),
                 total(F.col("weight") * F.col("ret")).alias("portfolio_ret"),
             )
-            .withColumn("step", F.lit(step).cast("long"))
         )
-        self._totals.merge(materialize(added), _add_once)
-
-    def result(self) -> DataFrame:
-        return self._totals.read().drop("step")
 
+    def apply(self, rows: DataFrame, step: int) -> None:
+        self._totals.add(rows, step)
 
-def _add_once(stored: DataFrame, added: DataFrame) -> DataFrame:
-    rows = stored.unionByName(added.join(stored, [*_KEY, "step"], "left_anti"))
-    sums = (F.sum(name).alias(name) for name in _SUMS)
-    return rows.groupBy(*_KEY).agg(*sums, F.max("step").alias("step"))
+    def result(self) -> DataFrame:
+        return self._totals.read()

@@ -1,36 +1,42 @@
-"""The stored daily closes from which live results are derived."""
+"""Live jobs whose results derive from a stored history of daily closes."""
 
-from collections.abc import Callable
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 
 from factorloom.frequency import Frequency
-from factorloom.operators.feed import deliveries
+from factorloom.operators.feed import deliveries, first_delivered
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
 from factorloom.sources.tables import Partitioning, Table
+from factorloom.streaming.job import LiveJob
 
 _CLOSES = schema_of(
     ticker=TEXT, date=DATE, close=DOUBLE, volume=DOUBLE, received_at=INSTANT, bar_id=LONG
 )
 
 
-class CloseHistory:
-    """One delivery of each bar, chosen by ``keep`` among all that have come so far.
+class HistoryJob(LiveJob):
+    """Keeps in ``history`` the delivery of each bar that ``condense`` picks, by default the first.
 
-    A stored bar retains its time of arrival and competes again with every newcomer. The outcome is
-    therefore the same in whatever order, and however often, the deliveries are added.
+    A stored bar retains its time of arrival and competes again with every newcomer. The history is
+    therefore the same in whatever order, and however often, the deliveries come.
     """
 
-    def __init__(self, folder: Folder, keep: Callable[[DataFrame], DataFrame]):
-        self.table = Table(folder, _CLOSES, Partitioning("date"))
-        self._keep = keep
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self.history = Table(folder / "history", _CLOSES, Partitioning("date"))
 
-    @staticmethod
-    def deliveries(feed: DataFrame) -> DataFrame:
-        """The feed's daily rows in the shape that ``add`` takes."""
-        return deliveries(feed, Frequency.DAILY).select(*_CLOSES.names)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return deliveries(stream, Frequency.DAILY).select(*_CLOSES.names)
 
-    def add(self, rows: DataFrame) -> None:
-        """Fold deliveries into the months that they belong to."""
-        self.table.merge(rows, lambda stored, new: self._keep(stored.unionByName(new)))
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return first_delivered(rows)
+
+    def apply(self, rows: DataFrame, step: int) -> None:
+        self.history.merge(rows, lambda stored, new: self.condense(stored.unionByName(new)))
+        self.derive(rows, step)
+
+    @abstractmethod
+    def derive(self, arrived: DataFrame, step: int) -> None:
+        """Recompute from the history whatever the bars that just arrived may have changed."""

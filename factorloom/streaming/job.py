@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_FEED
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import materialize, scratch_scope
 
 
 class LiveJob(ABC):
@@ -29,9 +29,13 @@ class LiveJob(ABC):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """Reduce the rows of one step to what ``apply`` needs, such as one row per bar."""
+        return rows
+
     @abstractmethod
     def apply(self, rows: DataFrame, step: int) -> None:
-        """Bring the stored tables up to date with the new or changed rows of one step."""
+        """Bring the stored tables up to date with the condensed rows of one step."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -44,16 +48,14 @@ class LiveJob(ABC):
 
         Without an interval, the query works through what has landed and then stops.
         """
-        spark = self.folder.spark
-        reader = spark.readStream.schema(self.input_schema)
+        reader = self.folder.spark.readStream.schema(self.input_schema)
         if files_per_step is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_step)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(reader.parquet(landing.path))
             .writeStream.outputMode("update")
-            # Stored once, a step's rows can be read many times, and with adaptive execution.
-            .foreachBatch(lambda rows, step: self.apply(materialize(rows, spark), step))
+            .foreachBatch(self._run_step)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()
@@ -63,6 +65,12 @@ class LiveJob(ABC):
         """Process whatever has landed since the last run, and stop."""
         self.start(landing).awaitTermination()
 
+    def _run_step(self, rows: DataFrame, step: int) -> None:
+        spark = self.folder.spark
+        with scratch_scope(spark):
+            # Stored once, a step's rows can be read many times without touching streaming state.
+            self.apply(materialize(self.condense(rows), spark), step)
+
 
 def replay(job: LiveJob, rows: DataFrame, arrival: Column, steps: int = 2) -> DataFrame:
     """Build a job's tables from recorded rows, and return its result.

@@ -6,32 +6,34 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import utc_date
 from factorloom.operators.feed import has_key
 from factorloom.sources.folders import Folder
-from factorloom.sources.schemas import DATE, FLAG, INT, LONG, TEXT, schema_of
+from factorloom.sources.schemas import DATE, INT, LONG, TEXT, schema_of
 from factorloom.sources.tables import Partitioning, Table
 from factorloom.streaming.job import LiveJob
+from factorloom.streaming.totals import RunningTotals
 
 # A delivery is late if it lands more than this many days after the end of its batch.
 LATE_AFTER_DAYS = 5
 
-_DAY = {"received_date": DATE, "frequency": TEXT}
-_DELIVERY = {**_DAY, "bar_id": LONG, "has_key": FLAG, "lag_days": INT}
+_DAY = ["received_date", "frequency"]
+_COUNTS = ["n_rows", "deliveries", "null_keys", "late"]
+_SEEN = schema_of(received_date=DATE, bar_id=LONG, step=LONG)
+_REPORT = schema_of(
+    received_date=DATE, frequency=TEXT, **dict.fromkeys(_COUNTS, LONG), max_lag_days=INT
+)
 
 
 class FeedMonitor(LiveJob):
     """Rows, distinct deliveries, missing keys and delays per day of arrival and frequency.
 
-    Copies of a delivery can come in any later step, so deliveries are logged, and the days on which a
-    step has news are counted afresh from the log.
+    A copy of a delivery can come in any later step, so the ids seen are stored. Copies share their
+    day of arrival, so a step looks up only the days that it has rows for.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        seen = schema_of(**_DELIVERY, step=LONG, copies=LONG)
-        report = schema_of(
-            **_DAY, n_rows=LONG, deliveries=LONG, null_keys=LONG, late=LONG, max_lag_days=INT
-        )
-        self._seen = Table(folder / "deliveries", seen, Partitioning("received_date"))
-        self._report = Table(folder / "report", report)
+        self._seen = Table(folder / "seen", _SEEN, Partitioning("received_date"))
+        combine = {**dict.fromkeys(_COUNTS, F.sum), "max_lag_days": F.max}
+        self._report = RunningTotals(folder / "report", _REPORT, combine)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received = utc_date("received_at")
@@ -43,30 +45,28 @@ class FeedMonitor(LiveJob):
             F.datediff(received, "end_date").alias("lag_days"),
         )
 
-    def apply(self, rows: DataFrame, step: int) -> None:
-        counted = rows.groupBy(*_DELIVERY).agg(
-            F.lit(step).cast("long").alias("step"), F.count("*").alias("copies")
-        )
-        if not self._seen.create(counted):
-            self._seen.append(counted)
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
+    def apply(self, rows: DataFrame, step: int) -> None:
+        self._seen.create()
         first_day, last_day = rows.agg(F.min("received_date"), F.max("received_date")).first()
-        report = (
-            self._seen.read(first_day, last_day)
-            # A repeated step logs its rows twice.
-            .distinct()
-            .groupBy(*_DELIVERY)
-            .agg(F.sum("copies").alias("copies"))
+        earlier = self._seen.read(first_day, last_day).where(F.col("step") < step)
+        known = earlier.select("bar_id").distinct().withColumn("known", F.lit(True))
+        is_new = F.col("known").isNull()
+        counts = (
+            rows.join(known, "bar_id", "left")
             .groupBy(*_DAY)
             .agg(
                 F.sum("copies").alias("n_rows"),
-                F.count("*").alias("deliveries"),
-                F.count_if(~F.col("has_key")).alias("null_keys"),
-                F.count_if(F.col("lag_days") > LATE_AFTER_DAYS).alias("late"),
+                F.count_if(is_new).alias("deliveries"),
+                F.count_if(is_new & ~F.col("has_key")).alias("null_keys"),
+                F.count_if(is_new & (F.col("lag_days") > LATE_AFTER_DAYS)).alias("late"),
                 F.max("lag_days").alias("max_lag_days"),
             )
         )
-        self._report.upsert(report, list(_DAY))
+        self._report.add(counts, step)
+        self._seen.append(rows.withColumn("step", F.lit(step).cast("long")).select(*_SEEN.names))
 
     def result(self) -> DataFrame:
         return self._report.read()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
 from factorloom.functions.numeric import is_positive
-from factorloom.operators.feed import first_delivered
 from factorloom.operators.joins import join_lookup
 from factorloom.operators.returns import with_returns
 from factorloom.operators.signals import REVERSAL_LOOKBACK, with_signals
@@ -15,8 +14,7 @@ from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import DATE, DOUBLE, TEXT, WEIGHTS, schema_of
 from factorloom.sources.tables import Partitioning, Table
 from factorloom.strategies import DecileStrategy
-from factorloom.streaming.history import CloseHistory
-from factorloom.streaming.job import LiveJob
+from factorloom.streaming.history import HistoryJob
 
 _SIGNALS = schema_of(ticker=TEXT, date=DATE, ret=DOUBLE, rev=DOUBLE)
 _LOOKBACK = REVERSAL_LOOKBACK[Frequency.DAILY]
@@ -25,23 +23,18 @@ _LOOKBACK = REVERSAL_LOOKBACK[Frequency.DAILY]
 _WARM_UP = timedelta(days=2 * _LOOKBACK)
 
 
-class ReversalSignal(LiveJob):
+class ReversalSignal(HistoryJob):
     """Returns and the reversal signal along each ticker's rows, revised when a late bar arrives."""
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._history = CloseHistory(folder / "history", keep=first_delivered)
         self._signals = Table(folder / "signals", _SIGNALS, Partitioning("date"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._history.deliveries(stream)
-
-    def apply(self, rows: DataFrame, step: int) -> None:
-        earliest = rows.agg(F.min("date")).first()[0]
+    def derive(self, arrived: DataFrame, step: int) -> None:
+        earliest = arrived.agg(F.min("date")).first()[0]
         if earliest is None:
             self._signals.create()
             return
-        self._history.add(rows)
         start = earliest.replace(day=1)
         panel = with_returns(self._bars_behind(start))
         signals = with_signals(panel, {"rev": _LOOKBACK}, across_gaps=True)
@@ -55,14 +48,14 @@ class ReversalSignal(LiveJob):
 
         That is the recent bars, and the whole history of just those tickers that have too few.
         """
-        recent = self._history.table.read(start - _WARM_UP)
+        recent = self.history.read(start - _WARM_UP)
         warm = F.count_if((F.col("date") < start) & is_positive("close")) > _LOOKBACK
         sparse = recent.groupBy("ticker").agg((~warm & (F.max("date") >= start)).alias("sparse"))
-        older = self._history.table.read(end=start - _WARM_UP - timedelta(days=1))
+        older = self.history.read(end=start - _WARM_UP - timedelta(days=1))
         return recent.unionByName(join_lookup(older, sparse.where("sparse"), ["ticker"], "left_semi"))
 
 
-class LivePortfolio(LiveJob):
+class LivePortfolio(HistoryJob):
     """Publishes a daily strategy's latest portfolio after every step.
 
     Each publication is a new folder that appears in one rename. A trader who reads the last one never
@@ -72,15 +65,10 @@ class LivePortfolio(LiveJob):
     def __init__(self, folder: Folder, strategy: DecileStrategy):
         super().__init__(folder)
         self._strategy = strategy
-        self._history = CloseHistory(folder / "history", keep=first_delivered)
         self._published = folder / "published"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._history.deliveries(stream)
-
-    def apply(self, rows: DataFrame, step: int) -> None:
-        self._history.add(rows)
-        portfolio = self._strategy.latest_portfolio(self._history.table.read())
+    def derive(self, arrived: DataFrame, step: int) -> None:
+        portfolio = self._strategy.latest_portfolio(self.history.read())
         Table(self._published / f"step={step:010d}", WEIGHTS).create(portfolio)
 
     def result(self) -> DataFrame:

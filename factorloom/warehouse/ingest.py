@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,17 +20,19 @@ from factorloom.frequency import Frequency
 from factorloom.functions.dates import utc_date
 from factorloom.operators.feed import (
     ARRIVAL,
-    batch_name,
     first_delivered,
     in_batch_range,
     normalize,
     of_frequency,
 )
+from factorloom.operators.joins import join_lookup
 from factorloom.operators.universe import in_universe
 from factorloom.sources.folders import Folder
-from factorloom.sources.schemas import BAR_FEED, MEASURES, TEXT, schema_of
+from factorloom.sources.local import local_table
+from factorloom.sources.schemas import BAR_FEED, LONG, MEASURES, TEXT, schema_of
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import stored_once
+from factorloom.warehouse.batches import batch_writer, batches_in, rows_of
 from factorloom.warehouse.merge import insert_new
 from factorloom.warehouse.store import Warehouse
 
@@ -51,6 +53,10 @@ class IngestReport:
         """The number of rows that the core table gained."""
         return sum(self.by_batch.values())
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The report as rows of ``batch`` and ``inserted_rows``."""
+        return local_table(spark, self.by_batch.items(), schema_of(batch=TEXT, inserted_rows=LONG))
+
 
 class BarIngest:
     """The steps of an ingest for one frequency."""
@@ -75,21 +81,19 @@ class BarIngest:
         Of a batch that was archived before, only pages that have landed since are staged.
         """
         landed = of_frequency(feed, self._frequency).where(in_batch_range())
-        landed = landed.withColumn("batch", batch_name())
-        # A batch is a range of dates, so their number does not grow with the rows in them.
-        wanted = {row.batch for row in landed.select("batch").distinct().collect()}
-        wanted -= _batch_names(self._stage)
+        staged = _batch_names(self._stage)
+        wanted = [batch for batch in batches_in(landed) if batch.name not in staged]
         if not wanted:
             return
 
-        rows = in_universe(landed.where(F.col("batch").isin(wanted)), universe, "symbol")
-        if merged := wanted & _batch_names(self._archive):
-            seen = self.archived().where(F.col("batch").isin(merged))
-            rows = materialize(rows.join(seen.select("bar_id").distinct(), "bar_id", "left_anti"))
+        rows = in_universe(rows_of(landed, wanted), universe, "symbol")
+        if merged := _batch_names(self._archive) & {batch.name for batch in wanted}:
+            seen = self.archived().where(F.col("batch").isin(merged)).select("bar_id").distinct()
+            rows = materialize(join_lookup(rows, seen, ["bar_id"], "left_anti"))
             if rows.isEmpty():
                 return
         with (self._stage / f"load={uuid4().hex}").drafted() as draft:
-            rows.hint("rebalance", "batch").write.partitionBy("batch").parquet(draft.path)
+            batch_writer(rows).parquet(draft.path)
 
     def insert(self) -> IngestReport:
         """Append the first staged delivery of every bar that the core table does not hold."""
@@ -140,6 +144,24 @@ def ingest_bars(
     return report
 
 
+def backfill(warehouse: Warehouse, feed: DataFrame, records: DataFrame) -> DataFrame:
+    """Ingest the whole feed into both core tables, creating them if need be, and log each batch.
+
+    The log counts a batch's ``landed_rows``, the ``staged_rows`` that the archive now holds of it, and
+    the ``inserted_rows`` that it supplied in this run.
+    """
+    counts = []
+    for frequency in Frequency:
+        inserted = ingest_bars(warehouse, feed, records, frequency).by_batch
+        staged = dict(BarIngest(warehouse, frequency).archived().groupBy("batch").count().collect())
+        counts += [
+            (batch.name, batch.rows, staged.get(batch.name, 0), inserted.get(batch.name, 0))
+            for batch in batches_in(of_frequency(feed, frequency))
+        ]
+    columns = schema_of(batch=TEXT, landed_rows=LONG, staged_rows=LONG, inserted_rows=LONG)
+    return local_table(feed.sparkSession, counts, columns)
+
+
 def stage_request(
     warehouse: Warehouse,
     feed: DataFrame,
@@ -164,7 +186,7 @@ def stage_request(
 
 def _read_loads(folder: Folder) -> DataFrame:
     if not folder.exists():
-        return folder.spark.createDataFrame([], _LOADS).drop("load")
+        return local_table(folder.spark, [], _LOADS).drop("load")
     return folder.spark.read.schema(_LOADS).parquet(folder.path).drop("load")
 
 

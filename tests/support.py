@@ -10,10 +10,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factorloom.settings import Limit
+from factorloom.sources.local import local_table
 
 TABLES = (
     "bar_feed",
@@ -38,10 +38,27 @@ def day(number: int) -> date:
 
 
 def frame(spark: SparkSession, rows: list, schema: str | StructType) -> DataFrame:
-    """A DataFrame of tuples or dicts. Going through Arrow spares each scan a Python worker."""
+    """A DataFrame of tuples, or of dicts in which a missing column is null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    rows = [tuple(map(row.get, schema.names)) if isinstance(row, dict) else row for row in rows]
+    return local_table(spark, rows, schema)
+
+
+def closes(spark: SparkSession, **tickers: list) -> DataFrame:
+    """Bars from each ticker's closes on days 1, 2, 3 and so on. ``...`` stands for no bar."""
+    rows = [
+        (ticker, day(number), close)
+        for ticker, values in tickers.items()
+        for number, close in enumerate(values, 1)
+        if close is not ...
+    ]
+    return frame(spark, rows, "ticker string, date date, close double")
+
+
+def column(rows: DataFrame, name: str, *order: str) -> list:
+    """One column's values, by default in ticker and date order."""
+    order = order or [key for key in ("ticker", "date") if key in rows.columns]
+    return [row[name] for row in rows.orderBy(*order).collect()]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
