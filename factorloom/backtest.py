@@ -45,12 +45,14 @@ class Backtest:
         return on_last_date(self.positions.select(*WEIGHTS.names))
 
     def save(self, folder: Folder) -> SavedBacktest:
-        """Write the tables ``pnl`` and ``last_portfolio`` in ``folder`` and read them back."""
-        stored = Backtest(materialize(self.positions))
-        pnl, last_portfolio = Table(folder / "pnl", PNL), Table(folder / "last_portfolio", WEIGHTS)
-        pnl.overwrite(stored.pnl())
-        last_portfolio.overwrite(stored.last_portfolio())
-        return SavedBacktest(pnl.read(), last_portfolio.read())
+        """Write the tables ``pnl`` and ``last_portfolio`` to a new folder and read them back."""
+        with folder.drafted() as draft:
+            stored = Backtest(materialize(self.positions))
+            stored.pnl().write.parquet((draft / "pnl").path)
+            stored.last_portfolio().write.parquet((draft / "last_portfolio").path)
+        return SavedBacktest(
+            Table(folder / "pnl", PNL).read(), Table(folder / "last_portfolio", WEIGHTS).read()
+        )
 
 
 def run_backtest(

@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help=data_help)
     source.add_argument("--warehouse", help="folder of the stored tables")
     backtest.add_argument("--history-start", type=date.fromisoformat, help="first date for signals")
-    backtest.add_argument("--output", help="folder in which to keep the P&L and the last portfolio")
+    backtest.add_argument("--output", help="new folder for the P&L and the last portfolio")
     backtest.set_defaults(command=_backtest)
     return parser
 

@@ -7,17 +7,17 @@ one vector, whose length is the number of dates: no matrix over pairs of members
 members of a very large book can be spread over many tasks.
 """
 
-from dataclasses import asdict, fields
+from dataclasses import asdict
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from factorloom.models.matrices import array_sum
+from factorloom.models.matrices import array_sum, as_lists, as_matrix
 from factorloom.models.newton import MAX_STEPS, NewtonSearch, loss_terms, minimize
 from factorloom.models.vectors import ReturnVectors
-from factorloom.operators.joins import join_lookup
+from factorloom.operators.joins import broadcast_if_small, join_lookup, join_salted
 from factorloom.settings import MAX_MATRIX_CELLS
 from factorloom.sources.scratch import materialize
 
@@ -25,7 +25,6 @@ from factorloom.sources.scratch import materialize
 SHRINKAGE = 0.9
 
 _WEIGHTS = "book_id long, ticker string, weight double"
-_SEARCH_STATE = [field.name for field in fields(NewtonSearch)]
 
 
 def last_members(positions: DataFrame) -> DataFrame:
@@ -41,86 +40,92 @@ def equal_risk_weights(members: DataFrame, vectors: ReturnVectors) -> DataFrame:
     capacity = max(1, MAX_MATRIX_CELLS.of(members.sparkSession) // max(1, vectors.periods))
     shards = F.ceil(F.count("*") / capacity).alias("shards")
     large = materialize(members.groupBy("book_id").agg(shards).where(F.col("shards") > 1))
+    sized = members.join(broadcast_if_small(large), "book_id", "left")
 
-    ordinary = members.join(large, "book_id", "left_anti").join(vectors.rows, "ticker")
-    weights = ordinary.groupBy("book_id").applyInPandas(_solve_in_one_task, _WEIGHTS)
+    def with_vectors(condition: Column) -> DataFrame:
+        return join_salted(sized.where(condition), vectors.rows, "ticker", capacity)
+
+    ordinary = with_vectors(F.col("shards").isNull())
+    weights = ordinary.groupBy("book_id").applyInArrow(_solve_in_one_task, _WEIGHTS)
     if large.isEmpty():
         return weights
-    return weights.unionByName(_solve_across_tasks(members, large, vectors))
+    spread = with_vectors(F.col("shards").isNotNull())
+    return weights.unionByName(_solve_across_tasks(spread, large, vectors.periods))
 
 
-def _solve_in_one_task(book: pd.DataFrame) -> pd.DataFrame:
+def _solve_in_one_task(book: pa.Table) -> pa.Table:
     loadings = _loadings(book)
     if len(loadings) < loadings.shape[1]:
         # The members span no more directions than there are members.
         loadings = np.linalg.qr(loadings.T, mode="r").T
     path = minimize(lambda trial: _terms(loadings, trial), np.ones(loadings.shape[1]))
-    weights = _risk_units(loadings @ path) / book["volatility"]
-    return book[["book_id", "ticker"]].assign(weight=weights / weights.sum())
+    weights = _risk_units(loadings @ path) / book["volatility"].to_numpy()
+    return _weighted(book, weights / weights.sum())
 
 
-def _solve_across_tasks(members: DataFrame, books: DataFrame, vectors: ReturnVectors) -> DataFrame:
+def _solve_across_tasks(members: DataFrame, books: DataFrame, periods: int) -> DataFrame:
     """Advance the searches of all large books together, one pass over their members per step."""
     shard = ["book_id", "shard"]
-    held = materialize(
-        join_lookup(members, books, ["book_id"])
-        .withColumn("shard", F.pmod(F.xxhash64("ticker"), "shards"))
-        .join(vectors.rows, "ticker")
-    ).groupBy(*shard)
+    sharded = members.withColumn("shard", F.pmod(F.xxhash64("ticker"), "shards"))
+    held = materialize(sharded).groupBy(*shard)
 
-    def with_members(searches: DataFrame):
+    def with_members(searches: DataFrame) -> PandasCogroupedOps:
         copies = searches.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         return held.cogroup(copies.groupBy(*shard))
 
-    origin = F.array_repeat(F.lit(0.0), vectors.periods)
+    origin = F.array_repeat(F.lit(0.0), periods)
     start = {"trial": origin, "best": origin, "best_loss": F.lit(np.inf), "done": F.lit(False)}
     searches = materialize(books.withColumns(start))
     for _ in range(MAX_STEPS):
         terms = materialize(
             with_members(searches.where(~F.col("done")))
-            .applyInPandas(_shard_terms, "book_id long, line long, cells array<double>")
+            .applyInArrow(_shard_terms, "book_id long, line long, cells array<double>")
             .groupBy("book_id", "line")
             .agg(array_sum("cells").alias("cells"))
         )
         paired = searches.groupBy("book_id").cogroup(terms.groupBy("book_id"))
-        searches = materialize(paired.applyInPandas(_advance, searches.schema))
+        searches = materialize(paired.applyInArrow(_advance, searches.schema))
         if searches.where(~F.col("done")).isEmpty():
             break
     else:
         raise ArithmeticError(f"some books found no equal-risk weights in {MAX_STEPS} steps")
 
-    raw = materialize(with_members(searches).applyInPandas(_shard_weights, _WEIGHTS))
+    raw = materialize(with_members(searches).applyInArrow(_shard_weights, _WEIGHTS))
     sums = raw.groupBy("book_id").agg(F.sum("weight").alias("sum"))
     weight = (F.col("weight") / F.col("sum")).alias("weight")
     return join_lookup(raw, sums, ["book_id"]).select("book_id", "ticker", weight)
 
 
-def _shard_terms(shard: pd.DataFrame, search: pd.DataFrame) -> pd.DataFrame:
-    if shard.empty or search.empty:
-        return pd.DataFrame()
-    terms = _terms(_loadings(shard), search.at[0, "trial"])
-    lines = {"book_id": search.at[0, "book_id"], "line": range(len(terms)), "cells": list(terms)}
-    return pd.DataFrame(lines)
+def _shard_terms(shard: pa.Table, search: pa.Table) -> pa.Table:
+    if not len(shard) or not len(search):
+        return pa.table({})
+    terms = _terms(_loadings(shard), as_matrix(search["trial"])[0])
+    book = pa.repeat(search["book_id"][0], len(terms))
+    return pa.table({"book_id": book, "line": np.arange(len(terms)), "cells": as_lists(terms)})
 
 
-def _advance(search: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
-    if lines.empty:
+def _advance(search: pa.Table, lines: pa.Table) -> pa.Table:
+    if not len(lines):
         return search
-    terms = np.stack(lines.sort_values("line")["cells"].to_list())
-    row = search.iloc[0]
-    advanced = NewtonSearch(*row[_SEARCH_STATE]).advance(terms, np.ones(len(terms) - 1))
-    return pd.DataFrame([{**row, **asdict(advanced)}])
+    terms = as_matrix(lines.sort_by("line")["cells"])
+    (row,) = search.to_pylist()
+    state = NewtonSearch(np.array(row["trial"]), np.array(row["best"]), row["best_loss"])
+    return pa.Table.from_pylist([row | asdict(state.advance(terms, np.ones(len(terms) - 1)))])
+
+
+def _shard_weights(shard: pa.Table, search: pa.Table) -> pa.Table:
+    if not len(shard):
+        return pa.table({})
+    units = _risk_units(_loadings(shard) @ as_matrix(search["trial"])[0])
+    return _weighted(shard, units / shard["volatility"].to_numpy())
 
 
-def _shard_weights(shard: pd.DataFrame, search: pd.DataFrame) -> pd.DataFrame:
-    if shard.empty:
-        return pd.DataFrame()
-    weights = _risk_units(_loadings(shard) @ search.at[0, "trial"]) / shard["volatility"]
-    return shard[["book_id", "ticker"]].assign(weight=weights)
+def _weighted(members: pa.Table, weights: np.ndarray) -> pa.Table:
+    return members.select(["book_id", "ticker"]).append_column("weight", pa.array(weights))
 
 
-def _loadings(members: pd.DataFrame) -> np.ndarray:
-    return np.sqrt(SHRINKAGE) * np.stack(members["vector"].to_list())
+def _loadings(members: pa.Table) -> np.ndarray:
+    return np.sqrt(SHRINKAGE) * as_matrix(members["vector"])
 
 
 def _risk_units(overlap: np.ndarray) -> np.ndarray:

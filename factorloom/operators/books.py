@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.frequency import FREQUENCY_NAMES, Frequency
 from factorloom.functions.numeric import finite, or_zero, rounded, total
 from factorloom.operators.groups import Groups, rank
+from factorloom.operators.joins import broadcast_if_small
 from factorloom.operators.pnl import contribution, period_returns, wealth
 from factorloom.operators.portfolios import with_trades
 from factorloom.operators.returns import return_panel
@@ -53,10 +54,9 @@ def priced_holdings(books: DataFrame, positions: DataFrame, source: BarSource) -
         for frequency in Frequency
     )
     day, start = F.col("date"), F.col("start_date")
-    # Both joins are left to Spark, which broadcasts a side by its measured size or splits hot keys.
     return (
         add_up_lots(positions)
-        .join(books.drop("name"), "book_id")
+        .join(broadcast_if_small(books.drop("name")), "book_id")
         .where(day.between(start, F.coalesce("end_date", day)))
         .join(reduce(DataFrame.unionByName, panels), ["frequency", *BAR_KEY])
         .withColumn("ret", F.when(F.col("base_date") >= start, F.col("ret")))

@@ -1,4 +1,4 @@
-"""Joins of a large table to a lookup table whose size depends on the data."""
+"""Joins of a large table, in which a key may be very frequent, to a table with one row per key."""
 
 from collections.abc import Sequence
 
@@ -9,16 +9,36 @@ from factorloom.settings import MAX_BROADCAST_ROWS
 from factorloom.sources.scratch import materialize
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast only if they are few."""
+    is_small = stored.count() <= MAX_BROADCAST_ROWS.of(stored.sparkSession)
+    return F.broadcast(stored) if is_small else stored
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, to a narrow table with one row per key.
+    """Join to a computed table of narrow rows: by broadcast if it is small, else by shuffle.
+
+    The lookup is stored first. Adaptive execution splits a hot key over many tasks when the other
+    side is a plain scan, but not when it is the aggregate that usually produces a lookup.
+    """
+    return rows.join(broadcast_if_small(materialize(lookup)), list(on), how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Inner-join distinct rows to a table of wide rows, copying those that many rows match.
 
-    The lookup is counted, and broadcast only if it is small. Otherwise both sides are shuffled. The
-    lookup is then a plain scan, the shape of plan in which adaptive execution splits a hot key over
-    many tasks; it does not do so behind the aggregate that usually produces a lookup.
+    Adaptive execution judges skew by a join's input. It would not notice a key whose few megabytes
+    of input each pick up a long array.
     """
-    lookup = materialize(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
-        lookup = F.broadcast(lookup)
-    return rows.join(lookup, list(on), how)
+    salts = F.ceil(F.count("*") / rows_per_task).alias("_salts")
+    hot = broadcast_if_small(materialize(rows.groupBy(key).agg(salts).where(F.col("_salts") > 1)))
+    copies = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), copies)
+    every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
+    left, right = (
+        side.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+        for side, salt in ((rows, own_salt), (lookup, every_salt))
+    )
+    return left.join(right, [key, "_salt"]).drop("_salt")

@@ -17,6 +17,10 @@ REVERSAL_LOOKBACK = {Frequency.DAILY: 22, Frequency.MONTHLY: 1}
 
 SCORE_LIMIT = 3.0
 
+# Multiples of this step add up without any rounding. Totalling them apart from the tiny remainders
+# keeps a ticker's early history from leaving an error in its later signals.
+_COARSE_STEP = 2.0**-24
+
 
 def standard_lookbacks(frequency: Frequency | str) -> dict[str, int]:
     """The lookbacks of the signals ``mom`` and ``rev`` at one frequency."""
@@ -66,7 +70,7 @@ def with_signals(
     and is null unless all of them exist. Periods are the dates of the whole panel, so a missing bar
     interrupts the signal. With ``across_gaps`` they are the ticker's own rows instead.
 
-    Each sum is the difference of two running totals, so its cost does not depend on the lookback.
+    Each sum is the growth of a running total, so its cost does not depend on the lookback.
     Rounding to ten decimals lets equal price moves tie although they were added up differently.
     """
     if any(lookback < 1 for lookback in lookbacks.values()):
@@ -78,26 +82,30 @@ def with_signals(
     else:
         panel, period = with_date_index(panel), F.col("date_idx")
 
-    running = (
+    logret = F.col("logret")
+    coarse = F.rint(logret / _COARSE_STEP) * _COARSE_STEP
+    totals = {
+        "_coarse": or_zero(F.sum(coarse).over(earlier)),
+        "_fine": or_zero(F.sum(logret - coarse).over(earlier)),
+        # Grows with every period that passes without a log return.
+        "_holes": period - F.count(logret).over(earlier),
+    }
+
+    def growth(total: str, lookback: int) -> Column:
+        return F.col(total) - F.lag(total, lookback).over(history)
+
+    sums = {
+        name: F.when(growth("_holes", n) == 0, growth("_coarse", n) + growth("_fine", n))
+        for name, n in lookbacks.items()
+    }
+    return (
         panel.where(F.col("ret").isNotNull())
         .withColumn("logret", log_return())
-        .withColumns(
-            {
-                "_sum": or_zero(F.sum("logret").over(earlier)),
-                # Grows with every period that passes without a log return.
-                "_holes": period - F.count("logret").over(earlier),
-            }
-        )
+        .withColumns(totals)
+        .withColumns(sums)
+        .withColumns({name: rounded(name) for name in sums})
+        .drop(*totals)
     )
-    sums = {
-        name: F.when(
-            F.col("_holes") == F.lag("_holes", lookback).over(history),
-            F.col("_sum") - F.lag("_sum", lookback).over(history),
-        )
-        for name, lookback in lookbacks.items()
-    }
-    signals = running.withColumns(sums).withColumns({name: rounded(name) for name in sums})
-    return signals.drop("_sum", "_holes")
 
 
 def complete_signals(panel: DataFrame, **lookbacks: int) -> DataFrame:

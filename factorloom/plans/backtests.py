@@ -12,6 +12,7 @@ from factorloom.operators.universe import join_as_of, membership_spells
 from factorloom.plans.common import (
     FINAL_YEAR,
     FIVE_YEARS,
+    confirm_settled,
     standard_signals,
     warehouse_with_bars,
     whole_panel,
@@ -21,6 +22,7 @@ from factorloom.sources.schemas import PNL
 from factorloom.sources.scratch import scratch_folder
 from factorloom.sources.tables import Table
 from factorloom.strategies import follow_last_move, momentum, reversal
+from factorloom.warehouse.ingest import ingest_bars
 from factorloom.warehouse.nightly import ingest_and_backtest
 
 
@@ -55,9 +57,10 @@ def custom_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: store the universe, ingest the daily feed and backtest reversal on it."""
     data = Dataset(spark, data_dir)
-    warehouse = warehouse_with_bars(data, "daily")
-    feed, records = data.feed(), data.asset_records()
-    return ingest_and_backtest(warehouse, feed, records, "daily", reversal("daily")).pnl()
+    inputs = warehouse_with_bars(data, "daily"), data.feed(), data.asset_records(), "daily"
+    backtest = ingest_and_backtest(*inputs, reversal("daily"))
+    confirm_settled(ingest_bars(*inputs).inserted)
+    return backtest.pnl()
 
 
 def extend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +69,7 @@ def extend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     series = Table(scratch_folder(spark, "pnl"), PNL)
     extend_series(series, data.bars("daily", end=date(2024, 11, 30)), reversal("daily"))
     extend_series(series, data.bars("daily"), reversal("daily"))
+    confirm_settled(extend_series(series, data.bars("daily"), reversal("daily")))
     return series.read()
 
 

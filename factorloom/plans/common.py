@@ -38,3 +38,9 @@ def warehouse_with_bars(data: Dataset, frequency: str) -> Warehouse:
     warehouse = empty_warehouse(data.spark)
     warehouse.core_table(frequency).create(distinct_bars(data.bars(frequency)))
     return warehouse
+
+
+def confirm_settled(added_by_rerun: int) -> None:
+    """Fail a job whose second run still found rows to add, for then its result is incomplete."""
+    if added_by_rerun:
+        raise RuntimeError(f"a second run added {added_by_rerun} rows; the input is still changing")

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.frequency import Frequency
 from factorloom.operators.feed import deliveries, last_delivered, normalize, of_frequency
-from factorloom.plans.common import FINAL_MONTH, empty_warehouse, warehouse_with_bars
+from factorloom.plans.common import (
+    FINAL_MONTH,
+    confirm_settled,
+    empty_warehouse,
+    warehouse_with_bars,
+)
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BAR_KEY
 from factorloom.sources.scratch import scratch_folder
@@ -14,8 +20,11 @@ from factorloom.warehouse.merge import apply_corrections, compact, insert_new, u
 
 
 def universe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the investable stocks of the latest asset snapshot and read them back."""
-    return empty_warehouse(spark).universe(Dataset(spark, data_dir).asset_records())
+    """Store the investable stocks of the latest snapshot, and return what a second use finds."""
+    records = Dataset(spark, data_dir).asset_records()
+    warehouse = empty_warehouse(spark)
+    warehouse.universe(records)
+    return warehouse.universe(records)
 
 
 def universe_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +48,11 @@ def ingest_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both core tables from the feed alone, and count what each batch contributed."""
     data = Dataset(spark, data_dir)
-    return backfill(empty_warehouse(spark), data.feed(), data.asset_records())
+    inputs = empty_warehouse(spark), data.feed(), data.asset_records()
+    contributions = backfill(*inputs)
+    for frequency in Frequency:
+        confirm_settled(ingest_bars(*inputs, frequency).inserted)
+    return contributions
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,12 @@ def stack_wide_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the second vendor's prices as a daily return panel without nulls."""
-    return empty_warehouse(spark).clean_prices(Dataset(spark, data_dir).stacked_prices(), "daily")
+    return _stored_and_reused(Dataset(spark, data_dir), "daily")
 
 
 def clean_prices_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the second vendor's month-end closes as a return panel without nulls."""
-    return empty_warehouse(spark).clean_prices(Dataset(spark, data_dir).stacked_prices(), "monthly")
+    return _stored_and_reused(Dataset(spark, data_dir), "monthly")
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,10 @@ def daily_to_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each ticker was investable, for research that is free of survivorship bias."""
     return membership_spells(Dataset(spark, data_dir).asset_records())
+
+
+def _stored_and_reused(data: Dataset, frequency: str) -> DataFrame:
+    """Store the clean prices, and return what a second use finds."""
+    warehouse = empty_warehouse(data.spark)
+    warehouse.clean_prices(data.stacked_prices(), frequency)
+    return warehouse.clean_prices(data.stacked_prices(), frequency)

@@ -52,10 +52,12 @@ class Folder:
 
     @contextmanager
     def drafted(self) -> Iterator[Folder]:
-        """Yield a folder to write to, which takes this folder's place once the block has succeeded.
+        """Yield a folder to write to, which becomes this new folder when the block succeeds.
 
         Readers and later runs therefore find the folder either complete or absent.
         """
+        if self.exists():
+            raise FileExistsError(self.path)
         draft = OwnFolder(self.parent, ".draft")
         try:
             content = draft / "content"

@@ -45,13 +45,14 @@ class Table:
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """All rows or, for a partitioned table, those of a date range that includes both ends."""
         rows = self._scan()
+        if start is None and end is None:
+            return rows.drop(_PERIOD)
+        if self.partitioning is None:
+            raise ValueError(f"{self.folder.path} is not partitioned by a date")
         if start is not None:
             rows = rows.where(F.col(_PERIOD) >= self.partitioning.of(start))
-        if end is not None:
-            rows = rows.where(F.col(_PERIOD) <= end)
-        if self.partitioning is not None:
-            rows = rows.where(within(self.partitioning.column, start, end))
-        return rows.drop(_PERIOD)
+        in_range = within(_PERIOD, None, end) & within(self.partitioning.column, start, end)
+        return rows.where(in_range).drop(_PERIOD)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` would fall into."""

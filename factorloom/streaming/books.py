@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import finite, total
+from factorloom.operators.joins import broadcast_if_small
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, BOOK_POSITIONS, DATE, DOUBLE, LONG, schema_of
 from factorloom.sources.scratch import materialize
@@ -25,7 +26,7 @@ class BookReturns(LiveJob):
 
     def __init__(self, folder: Folder, books: DataFrame, panel: DataFrame):
         super().__init__(folder)
-        self._books = books.select("book_id")
+        self._books = broadcast_if_small(books.select("book_id"))
         self._returns = materialize(panel.where(F.col("ret").isNotNull()).select(*BAR_KEY, "ret"))
         combine = dict.fromkeys(_SUMS, F.sum)
         self._totals = RunningTotals(folder / "returns", _RETURNS, combine, Partitioning("date"))

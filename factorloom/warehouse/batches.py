@@ -1,5 +1,6 @@
 """Writing raw rows into one directory per batch."""
 
+from collections.abc import Collection
 from dataclasses import astuple, dataclass
 from datetime import date
 
@@ -7,35 +8,39 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from factorloom.operators.feed import batch_name
-from factorloom.settings import MAX_GROUP_ROWS
+from factorloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from factorloom.sources.local import local_table
-from factorloom.sources.schemas import DATE, LONG, TEXT, schema_of
+from factorloom.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 
-_REQUEST = ["frequency", "start_date", "end_date"]
-_BATCHES = schema_of(frequency=TEXT, start_date=DATE, end_date=DATE, batch=TEXT, batch_rows=LONG)
+_REQUEST = {"frequency": TEXT, "start_date": DATE, "end_date": DATE}
+_BATCHES = schema_of(**_REQUEST, batch=TEXT, batch_rows=LONG, checksum=DOUBLE)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One request to the vendor, and the number of rows that answered it."""
+    """One request to the vendor, with the number and a checksum of the rows that answered it."""
 
     frequency: str
     start_date: date
     end_date: date
     name: str
     rows: int
+    checksum: float
 
 
-def batches_in(feed: DataFrame) -> list[Batch]:
-    """The feed's batches. Each is a range of dates, so their number does not grow with the rows."""
-    sizes = feed.groupBy(*_REQUEST).agg(batch_name(), F.count("*"))
-    return [Batch(*row) for row in sizes.collect()]
+def batches_in(feed: DataFrame) -> set[Batch]:
+    """The feed's batches. Each is a range of dates, so they do not multiply with the rows."""
+    checksum = F.sum(F.hash("bar_id").cast("double"))
+    summaries = feed.groupBy(*_REQUEST).agg(batch_name(), F.count("*"), checksum)
+    return {Batch(*row) for row in summaries.collect()}
 
 
-def rows_of(feed: DataFrame, batches: list[Batch]) -> DataFrame:
+def rows_of(feed: DataFrame, batches: Collection[Batch]) -> DataFrame:
     """The rows of the given batches, with their ``batch`` and its size, ``batch_rows``."""
-    listed = local_table(feed.sparkSession, map(astuple, batches), _BATCHES)
-    return feed.join(F.broadcast(listed), _REQUEST)
+    listed = local_table(feed.sparkSession, map(astuple, batches), _BATCHES).drop("checksum")
+    if len(batches) <= MAX_BROADCAST_ROWS.of(feed.sparkSession):
+        listed = F.broadcast(listed)
+    return feed.join(listed, list(_REQUEST))
 
 
 def batch_writer(rows: DataFrame) -> DataFrameWriter:
@@ -43,4 +48,5 @@ def batch_writer(rows: DataFrame) -> DataFrameWriter:
     tasks = F.ceil(F.col("batch_rows") / MAX_GROUP_ROWS.of(rows.sparkSession))
     # Copies of one delivery share a salt. Should they be many, rebalancing splits them by size.
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("bar_id"), tasks))
-    return salted.hint("rebalance", "batch", "salt").drop("salt", "batch_rows").write.partitionBy("batch")
+    spread = salted.hint("rebalance", "batch", "salt").drop("salt", "batch_rows")
+    return spread.write.partitionBy("batch")

@@ -32,7 +32,7 @@ from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_FEED, LONG, MEASURES, TEXT, schema_of
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import stored_once
-from factorloom.warehouse.batches import batch_writer, batches_in, rows_of
+from factorloom.warehouse.batches import Batch, batch_writer, batches_in, rows_of
 from factorloom.warehouse.merge import insert_new
 from factorloom.warehouse.store import Warehouse
 
@@ -81,19 +81,13 @@ class BarIngest:
         Of a batch that was archived before, only pages that have landed since are staged.
         """
         landed = of_frequency(feed, self._frequency).where(in_batch_range())
+        landed = in_universe(landed, universe, "symbol")
         staged = _batch_names(self._stage)
-        wanted = [batch for batch in batches_in(landed) if batch.name not in staged]
-        if not wanted:
-            return
-
-        rows = in_universe(rows_of(landed, wanted), universe, "symbol")
-        if merged := _batch_names(self._archive) & {batch.name for batch in wanted}:
-            seen = self.archived().where(F.col("batch").isin(merged)).select("bar_id").distinct()
-            rows = materialize(join_lookup(rows, seen, ["bar_id"], "left_anti"))
-            if rows.isEmpty():
-                return
-        with (self._stage / f"load={uuid4().hex}").drafted() as draft:
-            batch_writer(rows).parquet(draft.path)
+        wanted = {batch for batch in batches_in(landed) if batch.name not in staged}
+        rows = self._not_yet_archived(landed, wanted)
+        if rows is not None:
+            with (self._stage / f"load={uuid4().hex}").drafted() as draft:
+                batch_writer(rows).parquet(draft.path)
 
     def insert(self) -> IngestReport:
         """Append the first staged delivery of every bar that the core table does not hold."""
@@ -110,6 +104,21 @@ class BarIngest:
         for load in self._stage.children("load="):
             load.move_to(self._archive / load.name)
 
+    def _not_yet_archived(self, landed: DataFrame, batches: set[Batch]) -> DataFrame | None:
+        """The batches' rows that the archive lacks, or ``None`` if there are none.
+
+        Only batches whose checksum has changed are compared row by row.
+        """
+        merged = _batch_names(self._archive) & {batch.name for batch in batches}
+        if merged:
+            batches = batches - batches_in(self.archived().where(F.col("batch").isin(merged)))
+            merged &= {batch.name for batch in batches}
+        if not merged:
+            return rows_of(landed, batches) if batches else None
+        seen = self.archived().where(F.col("batch").isin(merged)).select("bar_id").distinct()
+        rows = materialize(join_lookup(rows_of(landed, batches), seen, ["bar_id"], "left_anti"))
+        return None if rows.isEmpty() else rows
+
 
 def ingest_bars(
     warehouse: Warehouse,

@@ -69,7 +69,7 @@ def test_history_cannot_start_after_the_evaluation(market):
 
 def test_a_saved_backtest_has_its_last_portfolio(market, folder):
     strategy = momentum("monthly")
-    saved = run_backtest(market, None, None, "monthly", strategy).save(folder)
+    saved = run_backtest(market, None, None, "monthly", strategy).save(folder / "saved")
     assert_same_rows(saved.last_portfolio, strategy.latest_portfolio(market.bars("monthly")))
     assert set(column(saved.last_portfolio, "date")) == {column(saved.pnl, "date")[-1]}
     assert sum(map(abs, column(saved.last_portfolio, "weight"))) == pytest.approx(2)
