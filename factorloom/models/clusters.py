@@ -1,77 +1,120 @@
-"""Groups of stocks that move together, as a stand-in for sectors."""
+"""Groups of stocks that move together, as a stand-in for sectors.
 
-import math
+Most of a stock's movement is its own, so all return vectors lie far apart. K-means that starts from
+single stocks, as MLlib's does, then tends to leave some of them in clusters of one. The search here
+starts from the best of several clusterings of a sample's common factors, and Spark runs Lloyd's
+iteration over all tickers from there.
+"""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+import logging
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numeric import dot
-from factorloom.models.matrices import array_sum
+from factorloom.models.matrices import as_matrix, sum_matrix
 from factorloom.models.vectors import ReturnVectors
-from factorloom.operators.rows import in_fixed_layout
-from factorloom.settings import MAX_MATRIX_CELLS
-from factorloom.sources.scratch import materialize
 
-_MAX_ITERATIONS = 100
-_MAX_STARTS = 5
+log = logging.getLogger(__name__)
+
+WARM_START_TICKERS = 1024
+
+_STARTS = 10
+_MAX_PASSES = 100
 
-# Among fewer points than this, the usual two sampling steps may not find enough starting centres.
-_FEW_POINTS = 64
+# The iteration ends when at most this share of the tickers would still change cluster.
+_SETTLED_SHARE = 0.001
+
+# Vectors within this squared distance are the same but for rounding.
+_SAME_VECTOR = 1e-12
 
 
 def cluster_tickers(vectors: ReturnVectors, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Each ticker's k-means ``cluster`` and its squared ``distance`` to that cluster's mean.
+    """Each ticker's k-means ``cluster``, from 0, and its squared ``distance`` to the cluster's mean.
 
-    Clusters are numbered from 0 in the order of their first tickers, and a rerun gives the same ones.
+    There are fewer clusters only if there are fewer distinct vectors. A rerun gives the same ones.
     """
-    assigned = _assign(vectors, clusters, seed)
-    centres = (
-        assigned.groupBy("prediction")
-        .agg(array_sum("vector").alias("sum"), F.count("*").alias("n"), F.min("ticker").alias("first"))
-        .select(
-            "prediction",
-            (F.row_number().over(Window.orderBy("first")) - 1).alias("cluster"),
-            F.transform("sum", lambda value: value / F.col("n")).alias("centre"),
-        )
-    )
-    return (
-        assigned.join(F.broadcast(centres), "prediction")
-        .withColumn("offset", F.zip_with("vector", "centre", lambda value, mean: value - mean))
-        .select("ticker", "cluster", dot("offset", "offset").alias("distance"))
-    )
-
-
-def _assign(vectors: ReturnVectors, clusters: int, seed: int) -> DataFrame:
-    # MLlib fails if it cannot find k different starting centres, so copies become weights.
-    merged = F.min("ticker").alias("ticker"), F.count("*").alias("copies")
-    distinct = materialize(vectors.rows.groupBy("vector").agg(*merged))
-    points = distinct.count()
-    if min(points, clusters) < 2:
-        return vectors.rows.withColumn("prediction", F.lit(0))
-
-    estimator = KMeans(
-        k=min(points, clusters),
-        weightCol="copies",
-        maxIter=_MAX_ITERATIONS,
-        initSteps=clusters if points < _FEW_POINTS else 2,
-    )
-    partitions = math.ceil(points * vectors.periods / MAX_MATRIX_CELLS.of(distinct.sparkSession))
-    features = {"features": array_to_vector(F.col("vector"))}
-    training = in_fixed_layout(distinct, ["ticker"], partitions).withColumns(features)
-    return _fit(estimator, training, seed).transform(vectors.rows.withColumns(features))
-
-
-def _fit(estimator: KMeans, training: DataFrame, seed: int) -> KMeansModel:
-    """Fit k-means, starting afresh a few times if a cluster ends up empty."""
-    models = []
-    for start in range(_MAX_STARTS):
-        models.append(estimator.setSeed(seed + start).fit(training))
-        if _filled(models[-1]) == estimator.getK():
+    rows = vectors.rows
+    sampled = _distinct_sample(rows)
+    if not len(sampled):
+        return rows.select("ticker", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+
+    sample = as_matrix(sampled["vector"])
+    centres = _starting_centres(sample, clusters, np.random.default_rng(seed))
+    tally = sum_matrix(rows, partial(_tally, centres, centres))
+    for _ in range(_MAX_PASSES):
+        sizes = tally[:, -2]
+        means = tally[sizes > 0, :-2] / sizes[sizes > 0, None]
+        moved_to = _filled_up(means, sample, clusters)
+        tally = sum_matrix(rows, partial(_tally, moved_to, centres))
+        if sizes.all() and tally[:, -1].sum() <= _SETTLED_SHARE * sizes.sum():
             break
-    return max(models, key=_filled)
+        centres = means = moved_to
+    else:
+        log.warning("the clusters had not settled after %d passes", _MAX_PASSES)
+
+    @F.arrow_udf("cluster int, distance double")
+    def placed(vector: pa.Array) -> pa.Array:
+        points = as_matrix(vector)
+        cluster = _nearest(points, centres).astype(np.int32)
+        distance = ((points - means[cluster]) ** 2).sum(axis=1)
+        return pa.StructArray.from_arrays([cluster, distance], ["cluster", "distance"])
+
+    return rows.select("ticker", placed("vector").alias("placed")).select("ticker", "placed.*")
+
+
+def _distinct_sample(rows: DataFrame) -> pa.Table:
+    kinds = rows.groupBy(F.xxhash64("vector")).agg(F.min("ticker").alias("ticker"))
+    chosen = kinds.orderBy(F.xxhash64("ticker")).limit(WARM_START_TICKERS)
+    return rows.join(F.broadcast(chosen), "ticker", "left_semi").toArrow().sort_by("ticker")
+
+
+def _tally(centres: np.ndarray, earlier: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Per centre: the sum and number of its nearest vectors, and how many had another before."""
+    points = as_matrix(batch["vector"])
+    cluster = _nearest(points, centres)
+    columns = np.column_stack([points, np.ones(len(points)), cluster != _nearest(points, earlier)])
+    return np.eye(len(centres))[cluster].T @ columns
+
+
+def _starting_centres(sample: np.ndarray, clusters: int, dice: np.random.Generator) -> np.ndarray:
+    scores, strengths, _ = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)
+    common = (scores * strengths)[:, :clusters]
+    candidates = []
+    for _ in range(_STARTS):
+        cluster = _nearest(common, dice.permutation(common)[:clusters])
+        candidates.append(_means(sample, _settled(sample, _settled(common, cluster))))
+    best = min(candidates, key=lambda centres: _distances(sample, centres).min(axis=1).sum())
+    return _filled_up(best, sample, clusters)
+
+
+def _settled(points: np.ndarray, cluster: np.ndarray) -> np.ndarray:
+    for _ in range(_MAX_PASSES):
+        earlier, cluster = cluster, _nearest(points, _means(points, cluster))
+        if np.array_equal(earlier, cluster):
+            break
+    return cluster
+
+
+def _filled_up(centres: np.ndarray, sample: np.ndarray, clusters: int) -> np.ndarray:
+    """Make up for lost centres with the sampled vectors that are served worst."""
+    while len(centres) < clusters:
+        distance = _distances(sample, centres).min(axis=1)
+        if distance.max() <= _SAME_VECTOR:
+            break
+        centres = np.vstack([centres, sample[distance.argmax()]])
+    return centres
+
+
+def _means(points: np.ndarray, cluster: np.ndarray) -> np.ndarray:
+    return np.array([points[cluster == label].mean(axis=0) for label in np.unique(cluster)])
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _distances(points, centres).argmin(axis=1)
 
 
-def _filled(model: KMeansModel) -> int:
-    return sum(members > 0 for members in model.summary.clusterSizes)
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)

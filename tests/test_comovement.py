@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from factorloom.models import clusters
 from factorloom.models.clusters import cluster_tickers
 from factorloom.models.peers import nearest_peers
 from factorloom.models.principal import principal_loadings
@@ -107,6 +108,13 @@ def test_clusters_are_converged_and_as_tight_as_those_of_random_starts(spark, ma
     assert unclustered - result["distance"].sum() >= 0.75 * (unclustered - typical)
 
 
+def test_clusters_recover_planted_sectors_from_a_small_warm_start(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "WARM_START_TICKERS", 100)
+    found = column(cluster_tickers(stored(spark, sector_vectors(800, sectors=8))), "cluster")
+    by_sector = pd.crosstab(np.arange(800) % 8, np.array(found))
+    assert by_sector.max().sum() >= 0.99 * 800
+
+
 def test_clusters_do_not_depend_on_the_order_of_rows(spark):
     vectors = sector_vectors(tickers=90, sectors=5)
     assert_same_rows(*(cluster_tickers(stored(spark, rows)) for rows in (vectors, vectors[::-1])))
@@ -115,7 +123,8 @@ def test_clusters_do_not_depend_on_the_order_of_rows(spark):
 def test_there_are_no_more_clusters_than_distinct_vectors(spark):
     vectors = sector_vectors(tickers=12, sectors=3)
     vectors.iloc[:] = np.tile(vectors[:3], (4, 1))
-    assert column(cluster_tickers(stored(spark, vectors)), "cluster") == [0, 1, 2] * 4
+    found = column(cluster_tickers(stored(spark, vectors)), "cluster")
+    assert sorted(found[:3]) == [0, 1, 2] and found == found[:3] * 4
 
 
 @pytest.mark.parametrize("model", [principal_loadings, nearest_peers, cluster_tickers])
