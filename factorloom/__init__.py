@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few NumPy and pandas helpers travel with their tasks, so executors need no copy of the package.
+# The NumPy and pandas helpers travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -66,7 +66,8 @@ def run_backtest(
     """Evaluate ``strategy`` from ``start`` to ``end``, both included; ``None`` leaves an end open.
 
     The strategy sees the bars from ``history_start`` on, so that its signals can be ready on the
-    first day. Earnings come from the evaluated range alone: no return reaches back before ``start``.
+    first day. Earnings come from the evaluated range alone: no return reaches back before
+    ``start``.
     """
     if history_start is not None and (start is None or history_start > start):
         raise ValueError("history_start must not be later than start")

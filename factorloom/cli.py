@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[span], help="merge landed batches of bars")
     ingest.add_argument("--data", required=True, help=data_help)
     ingest.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    ingest.add_argument("--refresh-universe", action="store_true", help="rebuild the universe first")
+    ingest.add_argument("--refresh-universe", action="store_true", help="renew the universe first")
     ingest.set_defaults(command=_ingest)
 
     backtest = commands.add_parser("backtest", parents=[span], help="backtest a strategy")

@@ -24,7 +24,7 @@ def month_label(day: Column | str) -> Column:
 
 
 def within(column: str, start: date | None, end: date | None) -> Column:
-    """Whether a date column lies in a range that includes both ends. ``None`` leaves an end open."""
+    """Whether a date column lies in a range, both ends included. ``None`` leaves an end open."""
     condition = F.lit(True)
     if start is not None:
         condition &= F.col(column) >= start

@@ -30,20 +30,22 @@ def winner_probabilities(examples: DataFrame, features: Sequence[str], split: da
     Nothing is scored unless the training examples include both winners and others.
     """
     labelled = materialize(with_winners(examples.select("date", "ticker", "ret", *features)))
-    training, scored = (labelled.where(F.col("date") < split), labelled.where(F.col("date") >= split))
+    is_early = F.col("date") < split
+    training, scored = labelled.where(is_early), labelled.where(~is_early)
     if training.select("winner").distinct().count() < 2:
         scored, model = scored.limit(0), np.zeros(1 + len(features))
     else:
         model = fit_logistic(training, features, "winner")
     intercept, *slopes = model.tolist()
     log_odds = intercept + sum(slope * F.col(name) for slope, name in zip(slopes, features))
-    return scored.select("date", "ticker", "winner", (1 / (1 + F.exp(-log_odds))).alias("probability"))
+    probability = 1 / (1 + F.exp(-log_odds))
+    return scored.select("date", "ticker", "winner", probability.alias("probability"))
 
 
 def fit_logistic(
     rows: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0
 ) -> np.ndarray:
-    """The intercept and slopes that minimize summed log loss plus ``penalty / 2`` per squared slope.
+    """The intercept and slopes with the least log loss plus ``penalty / 2`` per squared slope.
 
     Newton's method reaches machine precision in a handful of passes over the rows.
     """

@@ -32,7 +32,7 @@ _SAME_VECTOR = 1e-12
 
 
 def cluster_tickers(vectors: ReturnVectors, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Each ticker's k-means ``cluster``, from 0, and its squared ``distance`` to the cluster's mean.
+    """Each ticker's k-means ``cluster``, from 0, and its squared ``distance`` to that one's mean.
 
     There are fewer clusters only if there are fewer distinct vectors. A rerun gives the same ones.
     """

@@ -78,5 +78,6 @@ def gram_by_date(rows: DataFrame, vector: Column) -> dict[date, np.ndarray]:
         for day, block in zip(days.tolist(), np.split(as_matrix(batch["vector"]), starts[1:])):
             yield day, block.T @ block
 
-    sums = sum_matrices(rows.select(F.unix_date("date").alias("day"), vector.alias("vector")), grams)
+    dated = rows.select(F.unix_date("date").alias("day"), vector.alias("vector"))
+    sums = sum_matrices(dated, grams)
     return {_EPOCH + timedelta(days=day): gram for day, gram in sums.items()}

@@ -63,7 +63,8 @@ def minimize_within(
 ) -> np.ndarray:
     """The point between two bounds that minimizes a loss whose Hessian may be singular.
 
-    Steps are damped as in the Levenberg-Marquardt method: more after a failure, less after a success.
+    Steps are damped as in the Levenberg-Marquardt method: more after a failure, less after a
+    success.
     """
     point, terms, damping = start, terms_at(start), _FIRST_DAMPING
     for _ in range(MAX_STEPS * len(start)):
@@ -81,9 +82,13 @@ def minimize_within(
 
 
 def _quadratic_minimum(
-    centre: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lower: np.ndarray, upper: np.ndarray
+    centre: np.ndarray,
+    gradient: np.ndarray,
+    hessian: np.ndarray,
+    lower: np.ndarray,
+    upper: np.ndarray,
 ) -> np.ndarray:
-    """Minimize a strictly convex quadratic within bounds, pinning or freeing one entry at a time."""
+    """Minimize a convex quadratic within bounds, pinning or freeing one entry at a time."""
     point, pinned = centre.copy(), (centre <= lower) | (centre >= upper)
     for _ in range(MAX_STEPS):
         free, step = ~pinned, np.zeros(len(point))

@@ -1,8 +1,8 @@
 """Mean-variance holdings under a factor risk model, with limits on exposure and turnover.
 
 Stocks interact only through the book's factor exposures and its turnover. Put a price on each of
-those, and every stock's best weight follows on its own. A month is therefore solved by searching for
-that short vector of prices, and each step of the search is one sum over the month's stocks.
+those, and every stock's best weight follows on its own. A month is therefore solved by searching
+for that short vector of prices, and each step of the search is one sum over the month's stocks.
 """
 
 import logging
@@ -42,8 +42,9 @@ _MAX_TURNOVER_PRICE = 1e3
 class Mandate:
     """What a book may do, in shares of its capital.
 
-    ``gross`` sets the appetite for risk: the book would be that large if factors and trading did not
-    matter. ``exposure`` limits the net exposure to each factor, and ``turnover`` a month's trading.
+    ``gross`` sets the appetite for risk: the book would be that large if factors and trading did
+    not matter. ``exposure`` limits the net exposure to each factor, and ``turnover`` a month's
+    trading.
     """
 
     gross: float = 2.0
@@ -56,9 +57,10 @@ def optimize_book(
 ) -> DataFrame:
     """Each month's ``weight`` per stock and the ``trade`` that leads to it, exits included.
 
-    The weights have the best expected return for their risk among those that the mandate allows from
-    the month before. Stocks that leave the model are sold. If that and the exposure limits cannot be
-    had within the turnover limit, it is exceeded by as little as possible, with a warning.
+    The weights have the best expected return for their risk among those that the mandate allows
+    from the month before. Stocks that leave the model are sold. If that and the exposure limits
+    cannot be had within the turnover limit, it is exceeded by as little as possible, with a
+    warning.
     """
     spark = signals.sparkSession
     forecasts = _forecasts(model, signals, signal, mandate.gross)
@@ -73,7 +75,8 @@ def optimize_book(
         stocks.write.parquet(path)
         stocks = spark.read.schema(stocks.schema).parquet(path)
 
-        solved[month] = _clearing_prices(stocks, risk_scales[month] * model.covariances[month], mandate)
+        covariance = risk_scales[month] * model.covariances[month]
+        solved[month] = _clearing_prices(stocks, covariance, mandate)
         if solved[month][-1] == _MAX_TURNOVER_PRICE:
             log.warning("exits and exposure limits take turnover past its limit in %s", month)
         book = _traded(stocks, F.lit(solved[month]))
@@ -120,10 +123,12 @@ def _with_holdings(forecasts: DataFrame, book: DataFrame, factors: int) -> DataF
 
 
 def _traded(stocks: DataFrame, prices: Column) -> DataFrame:
-    """Trade each stock as far as its gain per unit exceeds the price of turnover, which comes last."""
-    factor_prices, turnover_price = F.slice(prices, 1, F.size("exposures")), F.element_at(prices, -1)
+    """Trade each stock for as long as its gain per unit exceeds the price of turnover."""
+    factor_prices = F.slice(prices, 1, F.size("exposures"))
+    turnover_price = F.element_at(prices, -1)
     old, gain = F.col("old"), F.col("gain")
-    wanted = F.signum(gain) * F.greatest(F.abs(gain) - turnover_price, F.lit(0.0)) / F.col("variance")
+    margin = F.greatest(F.abs(gain) - turnover_price, F.lit(0.0))
+    wanted = F.signum(gain) * margin / F.col("variance")
     cost = dot("exposures", factor_prices) + F.col("variance") * old
     return (
         stocks.withColumn("gain", F.col("alpha") - cost)
@@ -138,7 +143,9 @@ def _surplus(stocks: pa.Table | pa.RecordBatch, prices: np.ndarray) -> np.ndarra
     Its gradient is the book's exposures and turnover, negated.
     """
     exposures = as_matrix(stocks["exposures"])
-    alpha, variance, old, exits = (np.asarray(stocks[c]) for c in ("alpha", "variance", "old", "exits"))
+    alpha, variance, old, exits = map(
+        np.asarray, stocks.select(["alpha", "variance", "old", "exits"]).columns
+    )
     gain = alpha - exposures @ prices[:-1] - variance * old
     size = np.maximum(np.abs(gain) - prices[-1], 0) / variance * ~exits
     usage = np.column_stack([exposures, np.sign(gain)])
@@ -164,7 +171,8 @@ def _clearing_prices(stocks: DataFrame, covariance: np.ndarray, mandate: Mandate
     def per_part(risk: float, limit: float, turnover: float) -> np.ndarray:
         return np.repeat([risk, limit, turnover], [factors, 2 * factors, 1])
 
-    stiffness, allowance = per_part(1.0, 0.0, 0.0), per_part(0.0, mandate.exposure, mandate.turnover)
+    stiffness = per_part(1.0, 0.0, 0.0)
+    allowance = per_part(0.0, mandate.exposure, mandate.turnover)
     bounds = per_part(-np.inf, 0.0, 0.0), per_part(np.inf, np.inf, _MAX_TURNOVER_PRICE)
 
     def dual(surplus_at: TermsAt, parts: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Each stock's most correlated peers, found without comparing every pair of stocks.
 
-A pass sorts the tickers by the sampled landmarks that they resemble most, cuts that order into blocks
-of a fixed size and searches each block. Passes with new landmarks go on until an audit sample, whose
-true peers are known, shows that little is left to gain.
+A pass sorts the tickers by the sampled landmarks that they resemble most, cuts that order into
+blocks of a fixed size and searches each block. Passes with new landmarks go on until an audit
+sample, whose true peers are known, shows that little is left to gain.
 """
 
 import logging

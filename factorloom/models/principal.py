@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.models.matrices import as_matrix, sum_matrix
@@ -22,7 +22,7 @@ def principal_loadings(vectors: ReturnVectors) -> DataFrame:
     tickers = vectors.rows.count()
     if not tickers:
         nothing = F.lit(None).cast("double")
-        return vectors.rows.select("ticker", nothing.alias("loading"), nothing.alias("explained_share"))
+        return _result(vectors, loading=nothing, explained_share=nothing)
 
     fits = vectors.periods**2 <= MAX_MATRIX_CELLS.of(vectors.rows.sparkSession)
     eigenvalue, factor, sums = _from_gram(vectors) if fits else _from_products(vectors)
@@ -33,11 +33,15 @@ def principal_loadings(vectors: ReturnVectors) -> DataFrame:
         return pa.array(as_matrix(vector) @ weights)
 
     share = F.lit(float(eigenvalue) / tickers)
-    return vectors.rows.select("ticker", loading("vector").alias("loading"), share.alias("explained_share"))
+    return _result(vectors, loading=loading("vector"), explained_share=share)
+
+
+def _result(vectors: ReturnVectors, **columns: Column) -> DataFrame:
+    return vectors.rows.withColumns(columns).select("ticker", *columns)
 
 
 def _from_gram(vectors: ReturnVectors) -> tuple[float, np.ndarray, np.ndarray]:
-    """The leading eigenvalue and eigenvector of ``X'X``, and the sum of the vectors, in one pass."""
+    """The leading eigenvalue and eigenvector of ``X'X``, and the vectors' sum, in one pass."""
 
     def term(batch: pa.RecordBatch) -> np.ndarray:
         block = as_matrix(batch["vector"])

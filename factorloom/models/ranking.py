@@ -32,8 +32,8 @@ _ROWS_PER_PARTITION = 1_000_000
 def ranking_examples(bars: DataFrame) -> DataFrame:
     """One row per daily bar with a quarter of history: its ``ret``, and features from earlier bars.
 
-    Features and return also come as standard scores within their date, named ``<column>_z``. A model
-    of those learns which stocks do better than others, not where the market goes.
+    Features and return also come as standard scores within their date, named ``<column>_z``. A
+    model of those learns which stocks do better than others, not where the market goes.
     """
     panel = with_returns(distinct_bars(bars.select(*BAR_KEY, "close", "volume")))
     last_month = ticker_history().rowsBetween(-RETURN_FEATURES["month"], -1)
@@ -81,7 +81,8 @@ def walk_forward_scores(
         if rows < LEAST_TRAINING_ROWS:
             continue
         training = _of_years(examples, past[0], past[-1])
-        model = forest.fit(in_fixed_layout(training, BAR_KEY, math.ceil(rows / _ROWS_PER_PARTITION)))
+        partitions = math.ceil(rows / _ROWS_PER_PARTITION)
+        model = forest.fit(in_fixed_layout(training, BAR_KEY, partitions))
         scores.append(model.transform(_of_years(examples, year, year)).select(*_SCORES.names))
         log.info("scored %d with a forest trained on %d examples", year, rows)
     return scores.read()

@@ -39,7 +39,7 @@ DAYS_PER_MONTH = 21
 # A stock with less daily volatility has a stuck quote, and would look like a riskless holding.
 LEAST_VOLATILITY = 1e-3
 
-# In a narrow market the factors fit too well, so this share of a stock's variance is always its own.
+# In a narrow market the factors fit too well, so this share of a stock's variance stays its own.
 LEAST_SPECIFIC_SHARE = 0.25
 
 
@@ -47,8 +47,8 @@ LEAST_SPECIFIC_SHARE = 0.25
 class RiskModel:
     """Forecasts of one month's risk, each dated the first day of that month.
 
-    ``stocks`` has ``date``, ``ticker``, the specific ``variance``, and ``exposures`` in the order of
-    ``factors``. ``covariances`` holds the factors' covariance matrix for each month.
+    ``stocks`` has ``date``, ``ticker``, the specific ``variance``, and ``exposures`` in the order
+    of ``factors``. ``covariances`` holds the factors' covariance matrix for each month.
     """
 
     factors: list[str]
@@ -109,7 +109,8 @@ def _styles(days: DataFrame) -> DataFrame:
 def _factor_returns(explained: DataFrame) -> dict[date, np.ndarray]:
     """Regress each day's returns on the exposures.
 
-    The exchanges together repeat the market, so the smallest of the equally good solutions is taken.
+    The exchanges together repeat the market, so the smallest of the equally good solutions is
+    taken.
     """
     grams = gram_by_date(explained, F.array_append("exposures", F.col("ret")))
     return {
@@ -128,7 +129,9 @@ def _residual_variances(explained: DataFrame, factor_returns: dict[date, np.ndar
     return variances.select("ticker", F.add_months("month", 1).alias("date"), "residual")
 
 
-def _covariances(factor_returns: dict[date, np.ndarray], months: list[date]) -> dict[date, np.ndarray]:
+def _covariances(
+    factor_returns: dict[date, np.ndarray], months: list[date]
+) -> dict[date, np.ndarray]:
     covariances = {}
     for month in months:
         past = [factor_returns[day] for day in sorted(factor_returns) if day < month]

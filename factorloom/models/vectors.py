@@ -43,7 +43,7 @@ def comovement_vectors(panel: DataFrame) -> ReturnVectors:
 
 
 def holding_vectors(panel: DataFrame) -> ReturnVectors:
-    """Vectors of what holding each ticker earned, with its ``volatility``. A missing return is 0."""
+    """Vectors of what each ticker earned, with its ``volatility``. A missing return counts as 0."""
     periods = len(dates_of(panel))
     n, observed_mean = F.col("n"), F.col("mean")
     mean = observed_mean * n / periods

@@ -29,7 +29,7 @@ _REFINEMENTS = 8
 def decayed_volatility(
     panel: DataFrame, decay: float = 0.94, frequency: Frequency | str = Frequency.DAILY
 ) -> DataFrame:
-    """Annualized volatility from an exponentially weighted mean of each ticker's squared returns."""
+    """Annual volatility from an exponentially weighted mean of each ticker's squared returns."""
     if not 0 <= decay < 1:
         raise ValueError(f"decay must be at least 0 and below 1, not {decay}")
 

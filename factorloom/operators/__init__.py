@@ -1,7 +1,8 @@
 """DataFrame-to-DataFrame building blocks.
 
 Sizes are reasoned about in one way throughout. The number of dates is bounded by the calendar, so a
-table with a few rows per date may be broadcast or ordered in one task, and so may the history of one
-ticker or book once it has one row per date. Everything else is unbounded: the tickers of a date, the
-holdings of a book, the deliveries of a bar. Those are aggregated, or ordered through ``groups``.
+table with a few rows per date may be broadcast or ordered in one task, and so may the history of
+one ticker or book once it has one row per date. Everything else is unbounded: the tickers of a
+date, the holdings of a book, the deliveries of a bar. Those are aggregated, or ordered through
+``groups``.
 """

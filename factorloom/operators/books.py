@@ -38,7 +38,7 @@ def add_up_lots(positions: DataFrame) -> DataFrame:
 
 
 def priced_holdings(books: DataFrame, positions: DataFrame, source: BarSource) -> DataFrame:
-    """The holdings that match a bar within their book's range, with ``ret`` and ``periods_per_year``.
+    """The holdings that match a bar in their book's range, with ``ret`` and ``periods_per_year``.
 
     Every book must see returns as if the bars had been cut to its own range. Returns are still
     computed only once for all books: cutting changes nothing, except that a return measured from a

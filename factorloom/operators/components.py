@@ -47,5 +47,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points down has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points_down", "node"))
-    nodes = ends.groupBy("node").agg(((F.max("points_down") == 1) & (F.count("*") > 1)).alias("busy"))
+    busy = (F.max("points_down") == 1) & (F.count("*") > 1)
+    nodes = ends.groupBy("node").agg(busy.alias("busy"))
     return nodes.where("busy").isEmpty()

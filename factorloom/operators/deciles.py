@@ -83,7 +83,7 @@ def leg_weight(is_long: Column) -> Column:
 
 
 def decile_spreads(signals: DataFrame, signal: str, by: Sequence[str] = BY_DATE) -> DataFrame:
-    """Per cross-section with both outer bins: ``n`` and ``spread``, top minus bottom mean return."""
+    """Per cross-section with both outer bins: ``n``, and the ``spread`` of their mean returns."""
     top, bottom = (F.avg(F.when(F.col("bin") == b, F.col("ret"))) for b in (TOP_BIN, BOTTOM_BIN))
     binned = with_bins(signals.select(*by, "ticker", "ret", signal), {"bin": signal}, by)
     spreads = binned.groupBy(*by, "n").agg((top - bottom).alias("spread"))
@@ -110,5 +110,6 @@ def _binned(sections: Groups, bins: Mapping[str, str]) -> DataFrame:
     for name, signal in bins.items():
         sections = sections.ordered([signal], n=size(), **{name: rank()})
     # The guard stays inside the expression because a later filter on a bin may be evaluated first.
-    columns = {name: F.when(is_broad(), breakpoints_before(F.col(name), F.col("n"))) for name in bins}
+    n = F.when(is_broad(), F.col("n"))
+    columns = {name: breakpoints_before(F.col(name), n) for name in bins}
     return sections.rows.where(is_broad()).withColumns(columns)

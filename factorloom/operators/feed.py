@@ -61,7 +61,7 @@ def last_delivered(bars: DataFrame) -> DataFrame:
 
 
 def with_rejection_reason(feed: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per delivery with ``reason``: the first check that it fails, or null if it is sound."""
+    """One row per delivery with ``reason``: the first check that it fails, or else null."""
     known = records.select("symbol").distinct().withColumn("known", F.lit(True))
     priced = reduce(and_, map(is_positive, ["open", "high", "low", "close"]))
     faults = {

@@ -121,7 +121,7 @@ class Groups:
         return replace(self, rows=self.rows.withColumns(columns))
 
     def narrowed(self, rows: DataFrame) -> Groups:
-        """The groups of a selection of these rows. Groups known to be small are not measured again."""
+        """The groups of a selection of these rows. Small groups are not measured again."""
         return replace(self, rows=rows) if self.slicer is None else Groups.of(rows, self.by)
 
     def with_totals(self, rows: DataFrame, *subgroup: str, **aggregates: Column) -> DataFrame:
@@ -169,7 +169,7 @@ class _Slicer:
             self._locate(self.stored.join(F.broadcast(cuts), self.by), key)
             .groupBy(*self.by, "_slice")
             .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
-            .withColumns({f"_{name}": m.across(F.col(name), slices) for name, m in measures.items()})
+            .withColumns({f"_{n}": m.across(F.col(n), slices) for n, m in measures.items()})
             .drop(*measures)
         )
         part = Window.partitionBy(*self.by, "_slice", "_salt").orderBy(*order)

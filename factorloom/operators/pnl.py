@@ -1,7 +1,7 @@
 """From weighted positions to period returns, cumulative returns and performance figures.
 
-A *series* has one row per date, or per ``by`` key and date, with its ``portfolio_ret``. The calendar
-bounds the length of a series, so each one is ordered in a single task.
+A *series* has one row per date, or per ``by`` key and date, with its ``portfolio_ret``. The
+calendar bounds the length of a series, so each one is ordered in a single task.
 """
 
 from collections.abc import Sequence

@@ -20,7 +20,8 @@ def neutral_book(signals: DataFrame, signal: str, segment: str) -> DataFrame:
 
     The segments that have both legs on a date share its capital equally.
     """
-    legs = long_short(signals.select("date", "ticker", segment, signal), signal, by=["date", segment])
+    candidates = signals.select("date", "ticker", segment, signal)
+    legs = long_short(candidates, signal, by=["date", segment])
     shared = with_date_totals(legs, segments=F.count_distinct(segment))
     weight = F.col("weight") / F.col("segments")
     return shared.select("date", "ticker", segment, weight.alias("weight"))
@@ -57,8 +58,8 @@ def capped_weights(rows: DataFrame, value: str, cap_multiple: float = 3.0) -> Da
     """Weight each date's tickers by a positive ``value``, at most ``cap_multiple`` equal shares.
 
     Handing excess weight on until nobody breaks the cap ends at ``min(cap, scale * value)`` for one
-    scale per date. Capping just the tickers above a given one implies a scale, and the true scale is
-    the greatest of those, so one running sum replaces the loop.
+    scale per date. Capping just the tickers above a given one implies a scale, and the true scale
+    is the greatest of those, so one running sum replaces the loop.
     """
     if cap_multiple < 1:
         raise ValueError("weights capped below an equal share cannot sum to 1")

@@ -21,7 +21,7 @@ def stack_prices(wide: DataFrame) -> DataFrame:
             continue
         field, _, ticker = name.partition("_")
         if field not in PRICE_FIELDS or not ticker:
-            raise ValueError(f"{name!r} is not named <Field>_<TICKER> with a field of {PRICE_FIELDS}")
+            raise ValueError(f"{name!r} is not <Field>_<TICKER> with a field of {PRICE_FIELDS}")
         # Quoting keeps the dot of a share class from being read as a nested field.
         tickers.setdefault(ticker, {})[field] = F.col("`" + name.replace("`", "``") + "`")
     if not tickers:

@@ -46,6 +46,7 @@ def missing_ranges(bars: DataFrame, universe: DataFrame) -> DataFrame:
         F.max("date").over(Window.partitionBy()).alias("last_date"),
     )
     ends = calendar.select(F.col("date_idx").alias("to_idx"), F.col("date").alias("to_date"))
+    periods = F.coalesce("to_idx", "last_idx") - F.col("from_idx") + 1
     kind = (
         F.when(open_start & open_end, "all")
         .when(open_start, "leading")
@@ -60,7 +61,7 @@ def missing_ranges(bars: DataFrame, universe: DataFrame) -> DataFrame:
             "ticker",
             "from_date",
             F.coalesce("to_date", "last_date").alias("to_date"),
-            (F.coalesce("to_idx", "last_idx") - F.col("from_idx") + 1).cast("long").alias("periods"),
+            periods.cast("long").alias("periods"),
             kind.alias("kind"),
         )
     )

@@ -10,7 +10,7 @@ from factorloom.sources.schemas import MEASURES
 
 
 def month_end_closes(bars: DataFrame) -> DataFrame:
-    """Per ``ticker`` and ``month``: the last observed ``date`` and its ``close``, even a null one."""
+    """Per ``ticker`` and ``month``: the last observed ``date`` and its ``close``, even if null."""
     return bars.groupBy("ticker", month_start(F.to_date("date")).alias("month")).agg(
         F.to_date(F.max("date")).alias("date"), F.max_by("close", "date").alias("close")
     )
@@ -24,7 +24,8 @@ def monthly_closes(bars: DataFrame) -> DataFrame:
 def monthly_bars(bars: DataFrame) -> DataFrame:
     """Whole monthly bars, with ``last_date`` and the number of ``days`` behind each.
 
-    Non-finite measures count as missing. ``vwap`` is weighted by the volume of the days that have it.
+    Non-finite measures count as missing. ``vwap`` is weighted by the volume of the days that have
+    it.
     """
     days = distinct_bars(bars).withColumns({name: finite(name) for name in MEASURES})
     traded = F.when(F.col("vwap").isNotNull() & (F.col("volume") > 0), F.col("volume"))

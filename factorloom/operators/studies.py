@@ -76,12 +76,13 @@ def follow_best_lookback(panel: DataFrame, lookbacks: Sequence[int], memory: int
     Only dates on which every lookback has a spread count. Ties go to the shortest lookback.
     """
     past = Window.partitionBy("lookback").orderBy("date").rowsBetween(-memory, -1)
+    past_mean = F.when(F.count("*").over(past) == memory, F.avg("spread").over(past))
     choice = F.struct("lookback", "past_mean", F.col("spread").alias("portfolio_ret"))
     return (
         _spreads(panel, lookbacks)
         .withColumn("rivals", F.count("*").over(Window.partitionBy("date")))
         .where(F.col("rivals") == len(set(lookbacks)))
-        .withColumn("past_mean", F.when(F.count("*").over(past) == memory, F.avg("spread").over(past)))
+        .withColumn("past_mean", past_mean)
         .where(F.col("past_mean").isNotNull())
         .groupBy("date")
         .agg(F.min_by(choice, F.struct(-rounded("past_mean"), "lookback")).alias("choice"))
@@ -120,7 +121,7 @@ def blend_scores(signals: DataFrame, favoured: str, avoided: str) -> DataFrame:
 
 
 def rank_correlations(panel: DataFrame, lookback: int, horizons: Sequence[int]) -> DataFrame:
-    """Per date and horizon, Spearman's correlation of the signal with the return that much later."""
+    """Per date and horizon, Spearman's correlation of the signal with that much later returns."""
     periods = Window.partitionBy("ticker").orderBy("date_idx")
     outcomes = [
         F.struct(
@@ -141,7 +142,7 @@ def rank_correlations(panel: DataFrame, lookback: int, horizons: Sequence[int])
         .ordered(["signal"], signal_rank=rank(), signal_ties=ties())
         .ordered(["outcome"], outcome_rank=rank(), outcome_ties=ties())
     )
-    x, y = (F.col(f"{side}_rank") + (F.col(f"{side}_ties") - 1) / 2 for side in ("signal", "outcome"))
+    x, y = (F.col(f"{of}_rank") + (F.col(f"{of}_ties") - 1) / 2 for of in ("signal", "outcome"))
     correlation = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
     return (
         ranked.rows.groupBy("date", "horizon")

@@ -1,7 +1,7 @@
 """Ready-made jobs: functions of a session and a data folder that return a DataFrame.
 
-Each one wires operators to the input tables with the house parameters. Jobs that store tables work in
-a fresh warehouse in the shared scratch folder, so they never change their inputs.
+Each one wires operators to the input tables with the house parameters. Jobs that store tables work
+in a fresh warehouse in the shared scratch folder, so they never change their inputs.
 
 Beside each module, a ``*_sql`` module states the same results in DuckDB's SQL, written in the most
 literal way rather than the fastest. The tests compare the two.

@@ -38,9 +38,10 @@ def momentum_backtest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reversal_backtest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The P&L of daily reversal in 2024, on signals from 2020 on, stored with its last portfolio."""
+    """The P&L of daily reversal in 2024, on bars from 2020 on, stored with its last portfolio."""
     data = Dataset(spark, data_dir)
-    backtest = run_backtest(data, *FINAL_YEAR, "daily", reversal("daily"), history_start=FIVE_YEARS[0])
+    history_start, _ = FIVE_YEARS
+    backtest = run_backtest(data, *FINAL_YEAR, "daily", reversal("daily"), history_start)
     return backtest.save(scratch_folder(spark, "backtest")).pnl
 
 
@@ -50,7 +51,7 @@ def reversal_backtest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The P&L of a strategy supplied as a plain function: here, following each stock's last move."""
+    """The P&L of a strategy given as a plain function: here, following each stock's last move."""
     return run_backtest(Dataset(spark, data_dir), None, None, "daily", follow_last_move).pnl()
 
 

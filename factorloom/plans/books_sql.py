@@ -23,7 +23,8 @@ _HOLDINGS = f"""
     FROM book_positions WHERE ticker IS NOT NULL GROUP BY ALL"""
 
 BOOK_SERIES = f"""
-    SELECT book_id, date, coalesce(sum(earned), 0) AS portfolio_ret FROM ({_MATCHED}) GROUP BY ALL"""
+    SELECT book_id, date, coalesce(sum(earned), 0) AS portfolio_ret
+    FROM ({_MATCHED}) GROUP BY ALL"""
 
 _WEALTH = f"""
     SELECT *, 1 - wealth / greatest(1, max(wealth) OVER own) AS drawdown,
@@ -50,7 +51,8 @@ def _turnover(holdings: str, dated: str) -> str:
 
 
 _MATCHED_HOLDINGS = f"""
-    SELECT book_id, date, ticker, sum({sql.finite("weight")}) AS holding FROM ({_MATCHED}) GROUP BY ALL"""
+    SELECT book_id, date, ticker, sum({sql.finite("weight")}) AS holding
+    FROM ({_MATCHED}) GROUP BY ALL"""
 
 BOOK_BACKTESTS = sql.accumulated(BOOK_SERIES, "PARTITION BY book_id")
 
@@ -58,8 +60,10 @@ UNEVALUABLE_BOOKS = "SELECT * FROM books WHERE frequency NOT IN ('daily', 'month
 
 BOOK_NET_RETURNS = f"""
     SELECT *, product(1 + net_ret) OVER (PARTITION BY book_id ORDER BY date) - 1 AS net_cumprod
-    FROM (SELECT book_id, date, portfolio_ret, 0.001 * turnover AS cost, portfolio_ret - cost AS net_ret
-          FROM ({BOOK_SERIES}) JOIN ({_turnover(_MATCHED_HOLDINGS, _MATCHED)}) USING (book_id, date))"""
+    FROM (SELECT book_id, date, portfolio_ret, 0.001 * turnover AS cost,
+                 portfolio_ret - cost AS net_ret
+          FROM ({BOOK_SERIES})
+          JOIN ({_turnover(_MATCHED_HOLDINGS, _MATCHED)}) USING (book_id, date))"""
 
 BOOK_PERFORMANCE = f"""
     SELECT book_id, count(*) AS periods, last(wealth ORDER BY date) - 1 AS total_ret,
@@ -89,10 +93,12 @@ BOOK_ATTRIBUTION = f"""
           FROM ({_MATCHED}) WHERE earned IS NOT NULL GROUP BY ALL)"""
 
 BOOK_EXPOSURES = f"""
-    SELECT book_id, date, count(*) FILTER (holding > 0) AS longs, count(*) FILTER (holding < 0) AS shorts,
+    SELECT book_id, date,
+           count(*) FILTER (holding > 0) AS longs, count(*) FILTER (holding < 0) AS shorts,
            round(coalesce(sum(abs(holding)), 0), 10) AS gross,
            round(coalesce(sum(holding), 0), 10) AS net, round(first(turnover), 10) AS turnover
-    FROM ({_turnover(_HOLDINGS, "FROM book_positions")}) LEFT JOIN ({_HOLDINGS}) USING (book_id, date)
+    FROM ({_turnover(_HOLDINGS, "FROM book_positions")})
+    LEFT JOIN ({_HOLDINGS}) USING (book_id, date)
     GROUP BY book_id, date"""
 
 POSITION_CROWDING = f"""

@@ -8,7 +8,8 @@ INVESTABLE = (
     "asset_class = 'us_equity' AND status = 'active' AND tradable AND fractionable AND shortable"
 )
 LATEST_SNAPSHOT = "snapshot_date = (SELECT max(snapshot_date) FROM asset_records)"
-UNIVERSE_SYMBOLS = f"SELECT DISTINCT symbol FROM asset_records WHERE {INVESTABLE} AND {LATEST_SNAPSHOT}"
+UNIVERSE_SYMBOLS = f"""
+    SELECT DISTINCT symbol FROM asset_records WHERE {INVESTABLE} AND {LATEST_SNAPSHOT}"""
 STAGEABLE = f"symbol IN ({UNIVERSE_SYMBOLS}) AND {FEED_DATE} BETWEEN start_date AND end_date"
 
 FIVE_YEARS = "date BETWEEN DATE '2020-01-01' AND DATE '2024-12-31'"
@@ -56,9 +57,11 @@ def panel(source: str) -> str:
 def lagged_sum(lookback: int, by_rows: bool = False) -> str:
     """An expression for the sum of the log returns of the preceding periods, or rows."""
     order = "date ROWS" if by_rows else "period RANGE"
-    window = f"OVER (PARTITION BY ticker ORDER BY {order} BETWEEN {lookback} PRECEDING AND 1 PRECEDING)"
+    window = f"(PARTITION BY ticker ORDER BY {order} BETWEEN {lookback} PRECEDING AND 1 PRECEDING)"
     logret = "CASE WHEN ret > -1 THEN ln(1 + ret) END"
-    return f"CASE WHEN count({logret}) {window} = {lookback} THEN round(sum({logret}) {window}, 10) END"
+    return f"""
+        CASE WHEN count({logret}) OVER {window} = {lookback}
+             THEN round(sum({logret}) OVER {window}, 10) END"""
 
 
 def signals(source: str, **lookbacks: int) -> str:
@@ -117,7 +120,8 @@ def spreads(source: str) -> str:
 def series(positions: str) -> str:
     """The return of priced positions per date."""
     return f"""
-        SELECT date, coalesce(sum(weight * ret), 0) AS portfolio_ret FROM ({positions}) GROUP BY date"""
+        SELECT date, coalesce(sum(weight * ret), 0) AS portfolio_ret
+        FROM ({positions}) GROUP BY date"""
 
 
 def accumulated(source: str, partition: str = "") -> str:
@@ -126,7 +130,8 @@ def accumulated(source: str, partition: str = "") -> str:
         SELECT *, product(1 + portfolio_ret) OVER so_far - 1 AS cumprod,
                CASE WHEN min(portfolio_ret) OVER so_far > -1
                     THEN sum(portfolio_logret) OVER so_far END AS cumsum
-        FROM (SELECT *, CASE WHEN portfolio_ret > -1 THEN ln(1 + portfolio_ret) END AS portfolio_logret
+        FROM (SELECT *, CASE WHEN portfolio_ret > -1 THEN ln(1 + portfolio_ret) END
+                            AS portfolio_logret
               FROM ({source}))
         WINDOW so_far AS ({partition} ORDER BY date)"""
 

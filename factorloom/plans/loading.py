@@ -28,7 +28,7 @@ def universe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def universe_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the universe of the first snapshot from the last; list who came, went or was renamed."""
+    """Refresh the first snapshot's universe from the last; list who came, went or was renamed."""
     records = Dataset(spark, data_dir).asset_records()
     warehouse = empty_warehouse(spark)
     warehouse.universe(records, records.agg(F.min("snapshot_date")).first()[0])
@@ -56,7 +56,7 @@ def backfill_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars gained from December 2024's batch by an ingest that is restarted after every step."""
+    """The bars gained from December 2024's batch by an ingest restarted after every step."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_bars(data, "daily")
     for step in STEPS:
@@ -82,7 +82,7 @@ def archive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly core table plus every feed row with an unseen key, unscreened and with repeats."""
+    """The monthly core table plus every feed row with an unseen key, repeats and bad rows too."""
     data = Dataset(spark, data_dir)
     core = empty_warehouse(spark).core_table("monthly")
     core.create(data.bars("monthly"))
@@ -99,7 +99,7 @@ def upsert_restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the daily core table in ticker and date order, without repeats, and number its rows."""
+    """Rewrite the daily core table by ticker and date, without repeats, and number its rows."""
     return compact(Dataset(spark, data_dir).bars("daily"), scratch_folder(spark, "compacted"))
 
 

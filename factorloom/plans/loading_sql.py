@@ -14,7 +14,8 @@ def gained(frequency: str, where: str = "true") -> str:
 def _members(pick: str) -> str:
     return f"""
         SELECT DISTINCT id, symbol FROM asset_records
-        WHERE {sql.INVESTABLE} AND snapshot_date = (SELECT {pick}(snapshot_date) FROM asset_records)"""
+        WHERE {sql.INVESTABLE}
+          AND snapshot_date = (SELECT {pick}(snapshot_date) FROM asset_records)"""
 
 
 ATTRIBUTE_TEXT = "list_aggregate(attributes, 'string_agg', ', ')"
@@ -25,7 +26,8 @@ FLAT_ASSET = f"""
     maintenance_margin_requirement, {ATTRIBUTE_TEXT} AS attributes"""
 
 UNIVERSE_SNAPSHOT = f"""
-    SELECT DISTINCT {FLAT_ASSET} FROM asset_records WHERE {sql.INVESTABLE} AND {sql.LATEST_SNAPSHOT}"""
+    SELECT DISTINCT {FLAT_ASSET}
+    FROM asset_records WHERE {sql.INVESTABLE} AND {sql.LATEST_SNAPSHOT}"""
 
 UNIVERSE_REFRESH = f"""
     SELECT id, early.symbol AS old_ticker, late.symbol AS new_ticker,

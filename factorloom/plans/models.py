@@ -42,7 +42,7 @@ def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's chance of beating the month's median from 2024 on, learned from earlier years."""
+    """Each stock's chance of beating the month's median from 2024 on, learned before 2024."""
     examples = complete_signals(whole_panel(spark, data_dir, "monthly"), **PAST_RETURNS)
     return winner_probabilities(examples, list(PAST_RETURNS), split=date(2024, 1, 1))
 

@@ -15,7 +15,8 @@ CROSS_SECTION_REGRESSION = f"""
         slopes AS (
             SELECT date, count(*) AS n,
                    CASE WHEN min(mom) < max(mom) AND min(rev) < max(rev)
-                             AND corr(mom, rev) ^ 2 <= 0.999999 THEN 1 - corr(mom, rev) ^ 2 END AS apart,
+                             AND corr(mom, rev) ^ 2 <= 0.999999
+                             THEN 1 - corr(mom, rev) ^ 2 END AS apart,
                    (regr_slope(ret, mom) - regr_slope(ret, rev) * regr_slope(rev, mom)) / apart
                        AS mom_slope,
                    (regr_slope(ret, rev) - regr_slope(ret, mom) * regr_slope(mom, rev)) / apart
@@ -24,7 +25,8 @@ CROSS_SECTION_REGRESSION = f"""
             FROM scored GROUP BY date HAVING n > 10)
     SELECT date, n, intercept, mom_slope, rev_slope,
            CASE WHEN min(ret) < max(ret)
-                THEN 1 - avg((ret - intercept - mom_slope * mom - rev_slope * rev) ^ 2) / var_pop(ret)
+                THEN 1 - avg((ret - intercept - mom_slope * mom - rev_slope * rev) ^ 2)
+                         / var_pop(ret)
            END AS r_squared
     FROM scored JOIN slopes USING (date) GROUP BY date, n, intercept, mom_slope, rev_slope"""
 

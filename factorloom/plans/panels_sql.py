@@ -23,8 +23,10 @@ LOAD_MONTHLY_RETURNS = sql.returns(sql.bars("monthly", sql.FIVE_YEARS))
 
 STACK_WIDE_PRICES = """
     SELECT Date AS date, label[strpos(label, '_') + 1:] AS ticker,
-           max(price) FILTER (label ^@ 'Open_') AS open, max(price) FILTER (label ^@ 'High_') AS high,
-           max(price) FILTER (label ^@ 'Low_') AS low, max(price) FILTER (label ^@ 'Close_') AS close,
+           max(price) FILTER (label ^@ 'Open_') AS open,
+           max(price) FILTER (label ^@ 'High_') AS high,
+           max(price) FILTER (label ^@ 'Low_') AS low,
+           max(price) FILTER (label ^@ 'Close_') AS close,
            max(price) FILTER (label ^@ 'Volume_') AS volume
     FROM wide_prices UNPIVOT INCLUDE NULLS (price FOR label IN (COLUMNS(* EXCLUDE (Date))))
     GROUP BY ALL"""
@@ -46,7 +48,8 @@ TRADING_CALENDAR = """
 DAILY_TO_MONTHLY_BARS = f"""
     SELECT ticker, CAST(date_trunc('month', day) AS DATE) AS date,
            first(open ORDER BY day) AS open, max(high) AS high, min(low) AS low,
-           last(close ORDER BY day) AS close, sum(volume) AS volume, sum(trade_count) AS trade_count,
+           last(close ORDER BY day) AS close,
+           sum(volume) AS volume, sum(trade_count) AS trade_count,
            sum(vwap * volume) FILTER (volume > 0)
                / sum(volume) FILTER (volume > 0 AND vwap IS NOT NULL) AS vwap,
            max(day) AS last_date, count(*) AS days

@@ -58,14 +58,15 @@ def exchange_neutral_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buffered_momentum_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly momentum that trades less, by holding a stock until it leaves the outer three deciles."""
+    """Monthly momentum that trades less: a stock stays until it leaves the outer three deciles."""
     panel = with_date_index(whole_panel(spark, data_dir, "monthly"))
     return buffered_book(complete_signals(panel, mom=momentum("monthly").lookback), "mom")
 
 
 def capped_liquidity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's stocks weighted by traded value, none above three times an equal share."""
-    bars = Dataset(spark, data_dir).bars("monthly").where(is_positive("close") & is_positive("volume"))
+    is_traded = is_positive("close") & is_positive("volume")
+    bars = Dataset(spark, data_dir).bars("monthly").where(is_traded)
     traded = bars.select("date", "ticker", (F.col("close") * F.col("volume")).alias("traded_value"))
     return capped_weights(distinct_bars(traded), "traded_value")
 

@@ -31,7 +31,8 @@ MOMENTUM_FROM_DAILY_BARS = f"""
     SELECT date, ticker, weight FROM ({sql.momentum_legs(_MONTH_END_BARS, 11)})"""
 
 EXCHANGE_NEUTRAL_BOOK = f"""
-    SELECT date, ticker, exchange, weight / count(DISTINCT exchange) OVER (PARTITION BY date) AS weight
+    SELECT date, ticker, exchange,
+           weight / count(DISTINCT exchange) OVER (PARTITION BY date) AS weight
     FROM ({sql.legs(_LISTED_SIGNALS, long_bin=9, by="date, exchange")})"""
 
 BUFFERED_MOMENTUM_BOOK = f"""
@@ -56,7 +57,8 @@ CAPPED_LIQUIDITY_WEIGHTS = f"""
             UNION ALL
             SELECT date, count(*) FILTER (is_over),
                    (1 - sum(cap) FILTER (is_over)) / sum(traded_value) FILTER (NOT is_over)
-            FROM (SELECT *, scale * traded_value > cap AS is_over FROM handed_on JOIN traded USING (date))
+            FROM (SELECT *, scale * traded_value > cap AS is_over
+                  FROM handed_on JOIN traded USING (date))
             GROUP BY date, capped HAVING count(*) FILTER (is_over) > capped)
     SELECT date, ticker, traded_value, least(cap, scale * traded_value) AS weight
     FROM traded JOIN (SELECT date, max(scale) AS scale FROM handed_on GROUP BY date) USING (date)"""
@@ -66,9 +68,11 @@ REBALANCE_TRADES = f"""
             SELECT date, ticker, weight, dense_rank() OVER (ORDER BY date) AS turn
             FROM ({sql.reversal_legs(sql.DAILY, 22)})),
         changes AS (
-            SELECT turn, ticker, coalesce(earlier, 0) AS previous_weight, coalesce(weight, 0) AS weight
+            SELECT turn, ticker, coalesce(earlier, 0) AS previous_weight,
+                   coalesce(weight, 0) AS weight
             FROM book
-            FULL JOIN (SELECT turn + 1 AS turn, ticker, weight AS earlier FROM book) USING (turn, ticker))
+            FULL JOIN (SELECT turn + 1 AS turn, ticker, weight AS earlier FROM book)
+                USING (turn, ticker))
     SELECT date, ticker, previous_weight, weight, weight - previous_weight AS trade
     FROM changes JOIN (SELECT DISTINCT turn, date FROM book) USING (turn)
     WHERE weight <> previous_weight"""

@@ -19,7 +19,8 @@ VALIDATE_FEED = f"""
 
 BAR_VERSION_HISTORY = f"""
     WITH delivered AS (
-            SELECT DISTINCT frequency, symbol AS ticker, {sql.FEED_DATE} AS date, received_at, bar_id,
+            SELECT DISTINCT frequency, symbol AS ticker, {sql.FEED_DATE} AS date,
+                   received_at, bar_id,
                    struct_pack({sql.MEASURES}) AS bar
             FROM bar_feed WHERE symbol IS NOT NULL AND timestamp IS NOT NULL),
         compared AS (
@@ -44,7 +45,8 @@ MISSING_BAR_RANGES = f"""
             SELECT *, count(held) OVER (PARTITION BY ticker ORDER BY date) AS held_before,
                    count(held) OVER (PARTITION BY ticker) AS held_in_all
             FROM wanted
-            LEFT JOIN (SELECT DISTINCT ticker, date, true AS held FROM daily_bars) USING (ticker, date))
+            LEFT JOIN (SELECT DISTINCT ticker, date, true AS held FROM daily_bars)
+                USING (ticker, date))
     SELECT ticker, min(date) AS from_date, max(date) AS to_date, count(*) AS periods,
            CASE WHEN held_in_all = 0 THEN 'all' WHEN held_before = 0 THEN 'leading'
                 WHEN held_before = held_in_all THEN 'trailing' ELSE 'inner' END AS kind
@@ -59,14 +61,16 @@ SUSPECT_PRICES = f"""
         moves AS (SELECT *, CASE WHEN ratio > 1.4 THEN 1 WHEN ratio < 0.7 THEN -1 END AS way
                   FROM ratios)
     SELECT ticker, date, close, ratio,
-           CASE WHEN way = -lead(way) OVER own THEN 'spike' WHEN way = -lag(way) OVER own THEN 'rebound'
+           CASE WHEN way = -lead(way) OVER own THEN 'spike'
+                WHEN way = -lag(way) OVER own THEN 'rebound'
                 WHEN way IS NOT NULL THEN 'jump' WHEN stuck THEN 'stale' END AS flag
     FROM moves WINDOW own AS (PARTITION BY ticker ORDER BY date) QUALIFY flag IS NOT NULL"""
 
 RECONCILE_MONTHLY_BARS = f"""
     SELECT ticker, month, {sql.finite("daily.close")} AS daily_close,
            {sql.finite("monthly.close")} AS monthly_close,
-           CASE WHEN monthly.date IS NULL THEN 'daily_only' WHEN daily.date IS NULL THEN 'monthly_only'
+           CASE WHEN monthly.date IS NULL THEN 'daily_only'
+                WHEN daily.date IS NULL THEN 'monthly_only'
                 WHEN daily_close IS NULL OR monthly_close IS NULL THEN 'no_close'
                 WHEN daily_close = monthly_close THEN 'equal' ELSE 'different' END AS status
     FROM ({month_ends(sql.DAILY)}) daily
@@ -75,7 +79,8 @@ RECONCILE_MONTHLY_BARS = f"""
 RECONCILE_VENDORS = f"""
     WITH gaps AS (
         SELECT ticker, date, round(abs((ours.close / lag(ours.close) OVER own - 1)
-                                       - (theirs.close / lag(theirs.close) OVER own - 1)), 10) AS gap
+                                       - (theirs.close / lag(theirs.close) OVER own - 1)),
+                                       10) AS gap
         FROM ({sql.bars("daily", _USABLE)}) ours
         JOIN (SELECT * FROM ({VENDOR_DAYS}) WHERE {_USABLE}) theirs USING (ticker, date)
         WINDOW own AS (PARTITION BY ticker ORDER BY date))

@@ -1,7 +1,7 @@
 """The chain from raw bars to profit and loss, one step at a time.
 
-When a result looks wrong, these show the table behind it: what was read, what a merge would add, which
-bin a ticker fell into, what each position earned. Most follow the monthly momentum strategy.
+When a result looks wrong, these show the table behind it: what was read, what a merge would add,
+which bin a ticker fell into, what each position earned. Most follow the monthly momentum strategy.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,7 +139,8 @@ def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the second vendor delivered for each ticker and month."""
-    months = lowercase_columns(spark, data_dir).groupBy("ticker", month_label("date").alias("month"))
+    month = month_label("date").alias("month")
+    months = lowercase_columns(spark, data_dir).groupBy("ticker", month)
     return months.agg(F.count("*").alias("n_rows"))
 
 
@@ -167,7 +168,8 @@ def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """That eleven-month return beside the value that was known a month earlier."""
-    return rolling_sum(spark, data_dir).withColumn("known", F.lag("trailing_ret").over(ticker_history()))
+    known = F.lag("trailing_ret").over(ticker_history())
+    return rolling_sum(spark, data_dir).withColumn("known", known)
 
 
 def momentum_signal(spark: SparkSession, data_dir: str) -> DataFrame:

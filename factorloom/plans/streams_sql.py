@@ -14,7 +14,8 @@ STREAM_LATEST_BARS = f"""
 
 STREAM_MONTH_END_CLOSES = f"""
     SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, max(date) AS last_date,
-           last(close ORDER BY date) AS close, count(*) AS days, sum({sql.finite("volume")}) AS volume
+           last(close ORDER BY date) AS close, count(*) AS days,
+           sum({sql.finite("volume")}) AS volume
     FROM ({_LAST_BARS}) GROUP BY ALL"""
 
 STREAM_REVERSAL_SIGNAL = f"""

@@ -40,7 +40,8 @@ DOUBLE_SORT_RETURNS = f"""
     GROUP BY ALL"""
 
 LOOKBACK_SWEEP = f"""
-    SELECT lookback, count(*) AS periods, avg(spread) AS mean_ret, stddev_samp(spread) AS volatility,
+    SELECT lookback, count(*) AS periods, avg(spread) AS mean_ret,
+           stddev_samp(spread) AS volatility,
            product(1 + spread) - 1 AS total_ret
     FROM ({_spreads_by_lookback(sql.DAILY, [5, 22, 63, 126, 230])}) GROUP BY lookback"""
 
@@ -51,10 +52,12 @@ WALK_FORWARD_LOOKBACK = f"""
         records AS (
             SELECT date, lookback, avg(spread) OVER past AS past_mean, spread AS portfolio_ret
             FROM complete
-            WINDOW past AS (PARTITION BY lookback ORDER BY date ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
+            WINDOW past AS (
+                PARTITION BY lookback ORDER BY date ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
             QUALIFY count(*) OVER past = 6)
     SELECT * FROM records
-    QUALIFY row_number() OVER (PARTITION BY date ORDER BY round(past_mean, 10) DESC, lookback) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY date ORDER BY round(past_mean, 10) DESC, lookback) = 1"""
 
 SIGNAL_RANK_CORRELATION = f"""
     WITH pairs AS (
@@ -67,5 +70,6 @@ SIGNAL_RANK_CORRELATION = f"""
     SELECT date, horizon, count(*) AS n,
            CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 12) END
                AS rank_correlation
-    FROM (SELECT date, horizon, {_mean_rank("signal")} AS x, {_mean_rank("outcome")} AS y FROM pairs)
+    FROM (SELECT date, horizon, {_mean_rank("signal")} AS x, {_mean_rank("outcome")} AS y
+          FROM pairs)
     GROUP BY date, horizon HAVING n > 10"""

@@ -29,7 +29,8 @@ def window_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         "ticker string, n_returns long, mean_excess double, volatility double",
         by_ticker=True,
     )
-    return SlidingWindows.over(_monthly_returns(spark, data_dir), WIDTH).transform(excess, summary).rows
+    windows = SlidingWindows.over(_monthly_returns(spark, data_dir), WIDTH)
+    return windows.transform(excess, summary).rows
 
 
 def window_portfolio_generator(spark: SparkSession, data_dir: str) -> DataFrame:

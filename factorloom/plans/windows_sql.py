@@ -19,8 +19,10 @@ WINDOW_PORTFOLIO_GENERATOR = f"""
     WITH members AS (
         SELECT window_end, ticker, stddev_samp(ret) AS volatility FROM ({CALENDAR_WINDOWS})
         GROUP BY ALL HAVING count(ret) = 12 AND volatility > 1e-9)
-    SELECT window_end, 0 AS portfolio_id, ticker, 1 / count(*) OVER (PARTITION BY window_end) AS weight
+    SELECT window_end, 0 AS portfolio_id, ticker,
+           1 / count(*) OVER (PARTITION BY window_end) AS weight
     FROM members
     UNION ALL
-    SELECT window_end, 1, ticker, 1 / volatility / sum(1 / volatility) OVER (PARTITION BY window_end)
+    SELECT window_end, 1, ticker,
+           1 / volatility / sum(1 / volatility) OVER (PARTITION BY window_end)
     FROM members"""

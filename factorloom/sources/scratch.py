@@ -22,7 +22,7 @@ _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """Name a fresh shared folder that lasts until the application, or the ``scratch_scope``, ends."""
+    """Name a fresh shared folder that lasts as long as the application or ``scratch_scope``."""
     return _current_folder(spark) / f"{purpose}-{uuid4().hex}"
 
 

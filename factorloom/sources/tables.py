@@ -167,7 +167,7 @@ class Table:
 
 
 def stored_once(folder: Folder, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read the table in ``folder``. ``build`` is called, and its rows written, only on first use."""
+    """Read the table in ``folder``. Only on first use is ``build`` called to give its rows."""
     if not folder.exists():
         with folder.drafted() as draft:
             build().write.parquet(draft.path)

@@ -42,7 +42,8 @@ class DecileStrategy:
     def positions_since(self, bars: DataFrame, dates: Sequence[date], start: date) -> DataFrame:
         """The positions from ``start`` on, given the bars and their trading dates.
 
-        They equal those of a run over all the bars, but only one lookback before ``start`` is sorted.
+        They equal those of a run over all the bars, but only one lookback before ``start`` is
+        sorted.
         """
         first_needed = bisect_left(dates, start) - self.lookback
         if first_needed > 0:
@@ -56,7 +57,8 @@ class DecileStrategy:
         dates = dates_of(bars)
         tried = _SEARCH_GROWTH
         while tried + self.lookback < len(dates):
-            book = materialize(self.positions_since(bars, dates, dates[-tried]).select(WEIGHTS.names))
+            positions = self.positions_since(bars, dates, dates[-tried])
+            book = materialize(positions.select(*WEIGHTS.names))
             if not book.isEmpty():
                 return on_last_date(book)
             tried *= _SEARCH_GROWTH

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current while files land.
 
-Pages of the feed arrive weeks late and none may be dropped, so no job sets a watermark. To keep state
-from growing with the feed, the history of bars lives in partitioned tables, of which a step touches
-only the months that it has news about. Spark's state store holds just one entry per result row.
+Pages of the feed arrive weeks late and none may be dropped, so no job sets a watermark. To keep
+state from growing with the feed, the history of bars lives in partitioned tables, of which a step
+touches only the months that it has news about. Spark's state store holds just one entry per result
+row.
 """

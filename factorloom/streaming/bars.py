@@ -52,7 +52,7 @@ class LiveIngest(LiveJob):
 
 
 class LatestBars(LiveJob):
-    """A board with each ticker's newest bar. A late delivery of an older date never displaces it."""
+    """A board with each ticker's newest bar, which no late delivery of an older date displaces."""
 
     def __init__(self, folder: Folder):
         super().__init__(folder)

@@ -16,8 +16,9 @@ from factorloom.sources.scratch import materialize, scratch_scope
 class LiveJob(ABC):
     """A stream of landed Parquet files, folded step by step into the tables in ``folder``.
 
-    After a stop, Spark repeats the unfinished step with the same rows. Every ``apply`` is written so
-    that repeating it, wholly or in part, changes nothing. Together that makes a job exactly-once.
+    After a stop, Spark repeats the unfinished step with the same rows. Every ``apply`` is written
+    so that repeating it, wholly or in part, changes nothing. Together that makes a job
+    exactly-once.
     """
 
     input_schema: StructType = BAR_FEED
@@ -75,8 +76,8 @@ class LiveJob(ABC):
 def replay(job: LiveJob, rows: DataFrame, arrival: Column, steps: int = 2) -> DataFrame:
     """Build a job's tables from recorded rows, and return its result.
 
-    The rows land in ``steps`` parts of similar size, in the order of the number ``arrival``. The job
-    runs after each part and resumes from its checkpoint, just as it would on a schedule.
+    The rows land in ``steps`` parts of similar size, in the order of the number ``arrival``. The
+    job runs after each part and resumes from its checkpoint, just as it would on a schedule.
     """
     shares = [step / steps for step in range(1, steps)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)

@@ -38,7 +38,8 @@ class ReversalSignal(HistoryJob):
         start = earliest.replace(day=1)
         panel = with_returns(self._bars_behind(start))
         signals = with_signals(panel, {"rev": _LOOKBACK}, across_gaps=True)
-        self._signals.replace_partitions(signals.where(F.col("date") >= start).select(_SIGNALS.names))
+        revised = signals.where(F.col("date") >= start).select(*_SIGNALS.names)
+        self._signals.replace_partitions(revised)
 
     def result(self) -> DataFrame:
         return self._signals.read()
@@ -52,14 +53,15 @@ class ReversalSignal(HistoryJob):
         warm = F.count_if((F.col("date") < start) & is_positive("close")) > _LOOKBACK
         sparse = recent.groupBy("ticker").agg((~warm & (F.max("date") >= start)).alias("sparse"))
         older = self.history.read(end=start - _WARM_UP - timedelta(days=1))
-        return recent.unionByName(join_lookup(older, sparse.where("sparse"), ["ticker"], "left_semi"))
+        needed = join_lookup(older, sparse.where("sparse"), ["ticker"], "left_semi")
+        return recent.unionByName(needed)
 
 
 class LivePortfolio(HistoryJob):
     """Publishes a daily strategy's latest portfolio after every step.
 
-    Each publication is a new folder that appears in one rename. A trader who reads the last one never
-    sees half of a portfolio, and the earlier ones record what was published.
+    Each publication is a new folder that appears in one rename. A trader who reads the last one
+    never sees half of a portfolio, and the earlier ones record what was published.
     """
 
     def __init__(self, folder: Folder, strategy: DecileStrategy):

@@ -156,8 +156,8 @@ def ingest_bars(
 def backfill(warehouse: Warehouse, feed: DataFrame, records: DataFrame) -> DataFrame:
     """Ingest the whole feed into both core tables, creating them if need be, and log each batch.
 
-    The log counts a batch's ``landed_rows``, the ``staged_rows`` that the archive now holds of it, and
-    the ``inserted_rows`` that it supplied in this run.
+    The log counts a batch's ``landed_rows``, the ``staged_rows`` that the archive now holds of it,
+    and the ``inserted_rows`` that it supplied in this run.
     """
     counts = []
     for frequency in Frequency:

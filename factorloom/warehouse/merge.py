@@ -34,8 +34,8 @@ def insert_new(core: Table, bars: DataFrame) -> DataFrame:
 def apply_corrections(core: Table, bars: DataFrame) -> DataFrame:
     """Store ``bars``, one per key, over what the table holds, and return the keys that changed.
 
-    ``action`` tells whether a key was ``inserted`` or ``updated``. Only partitions with a change are
-    rewritten, so applying the same bars again writes nothing.
+    ``action`` tells whether a key was ``inserted`` or ``updated``. Only partitions with a change
+    are rewritten, so applying the same bars again writes nothing.
     """
     core.recover()
     measures = F.struct(*MEASURES)

@@ -18,12 +18,12 @@ _PARTITION_UNIT = {Frequency.DAILY: "month", Frequency.MONTHLY: "year"}
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with the universe, one core table of bars per frequency, and what derives from them."""
+    """A folder with the universe, a core table of bars per frequency, and cleaned prices."""
 
     folder: Folder
 
     def core_table(self, frequency: Frequency | str) -> Table:
-        """The core table of a frequency, partitioned by time so that a load touches only its end."""
+        """The core table of a frequency, partitioned by time so that a load touches its end."""
         frequency = Frequency(frequency)
         partitioning = Partitioning("date", _PARTITION_UNIT[frequency])
         return Table(self.folder / f"{frequency.value}_bars", BARS, partitioning)
@@ -35,7 +35,7 @@ class Warehouse:
         return self.core_table(frequency).read(start, end)
 
     def universe(self, records: DataFrame, day: date | None = None) -> DataFrame:
-        """The stored universe. Only on first use is it built, from the latest snapshot or ``day``'s."""
+        """The stored universe, built on first use from the latest snapshot or that of ``day``."""
         table = self._universe_table()
         table.recover()
         if not table.exists():

@@ -118,7 +118,8 @@ def _bar(dice: random.Random, ticker: str, day: date, close: float | None) -> di
 
 
 def _feed(dice: random.Random, daily: list[dict], monthly: list[dict]) -> list[dict]:
-    faults = [{"symbol": None}, {"timestamp": None}, {"symbol": "NOPE"}, {"high": 0.5}, {"vwap": 1.0}]
+    faults = [{"symbol": None}, {"timestamp": None}, {"symbol": "NOPE"}]
+    faults += [{"high": 0.5}, {"vwap": 1.0}]
     rows = []
     for frequency, start, end in BATCHES:
         for bar in monthly if frequency == "monthly" else daily:
@@ -132,19 +133,23 @@ def _feed(dice: random.Random, daily: list[dict], monthly: list[dict]) -> list[d
     rows += [polled | {"volume": dice.choice([1.0, 2.0, None, math.nan])} for _ in range(800)]
 
     ids = dice.sample(range(10 * len(rows)), len(rows))
-    delays = [timedelta(days=dice.choice([-2, 0, 1, 5, 6, 40]), hours=dice.randrange(3)) for _ in ids]
+    lags = [-2, 0, 1, 5, 6, 40]
+    delays = [timedelta(days=dice.choice(lags), hours=dice.randrange(3)) for _ in ids]
     return [
-        row | {"bar_id": bar_id, "received_at": datetime.combine(row["end_date"], time(), UTC) + delay}
+        row
+        | {"bar_id": bar_id, "received_at": datetime.combine(row["end_date"], time(), UTC) + delay}
         for row, bar_id, delay in zip(rows, ids, delays)
     ]
 
 
 def _asset_records(dice: random.Random) -> list[dict]:
     snapshots = [date(2022, 9, 1), date(2023, 6, 15), date(2024, 3, 1), date(2025, 1, 31)]
-    faults = [{"status": "ACTIVE"}, {"shortable": None}, {"tradable": False}, {"asset_class": "crypto"}]
+    faults = [{"status": "ACTIVE"}, {"shortable": None}]
+    faults += [{"tradable": False}, {"asset_class": "crypto"}]
     tags = [None, [], [None], [""], ["a", None, "a", ""]]
     histories = [[ticker] * 4 for ticker in TICKERS]
-    histories += [["OLD", "OLD", "MID", "MID"], ["MID", "MID", "NEW", "T12"], [None, "X", None, "X"]]
+    histories += [["OLD", "OLD", "MID", "MID"], ["MID", "MID", "NEW", "T12"]]
+    histories += [[None, "X", None, "X"]]
     rows = []
     for number, symbols in enumerate(histories):
         for snapshot, symbol in zip(snapshots, symbols):

@@ -91,7 +91,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), name
         # Twice the step of a value that is rounded to ten decimals.
-        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=2e-10, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name], expected[name], rtol=1e-9, atol=2e-10, err_msg=name
+        )
 
 
 @contextmanager

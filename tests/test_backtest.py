@@ -27,7 +27,8 @@ def test_compounding_survives_a_loss_that_has_no_logarithm(spark):
 
 def test_losing_spells_end_at_a_new_peak_or_stay_open(spark):
     rets = [-0.5, 0.5, 1.0, 0.0, -0.25]
-    series = frame(spark, [(day(n), r) for n, r in enumerate(rets, 1)], "date date, portfolio_ret double")
+    rows = [(day(number), ret) for number, ret in enumerate(rets, 1)]
+    series = frame(spark, rows, "date date, portfolio_ret double")
     expected = [(day(1), day(2), 2, 0.5, day(3)), (day(5), day(5), 1, 0.25, None)]
     assert tuples(losing_spells(series)) == expected
 

@@ -40,7 +40,8 @@ def sector_vectors(tickers: int, sectors: int, periods: int = 200) -> pd.DataFra
 
 def stored(spark, vectors: pd.DataFrame) -> ReturnVectors:
     rows = list(zip(vectors.index, vectors.to_numpy()))
-    return ReturnVectors(frame(spark, rows, "ticker string, vector array<double>"), vectors.shape[1])
+    table = frame(spark, rows, "ticker string, vector array<double>")
+    return ReturnVectors(table, periods=vectors.shape[1])
 
 
 def peer_shortfall(peers: pd.DataFrame, vectors: pd.DataFrame) -> float:
@@ -48,7 +49,8 @@ def peer_shortfall(peers: pd.DataFrame, vectors: pd.DataFrame) -> float:
     count = min(5, len(vectors) - 1)
     peers = peers.sort_values(["ticker", "place"])
     assert peers["place"].tolist() == list(range(1, count + 1)) * len(vectors)
-    assert not peers.duplicated(["ticker", "peer"]).any() and (peers["ticker"] != peers["peer"]).all()
+    assert not peers.duplicated(["ticker", "peer"]).any()
+    assert (peers["ticker"] != peers["peer"]).all()
     assert (peers.groupby("ticker")["similarity"].diff().dropna() <= 0).all()
     own, other = (vectors.loc[peers[side]].to_numpy() for side in ("ticker", "peer"))
     np.testing.assert_allclose(peers["similarity"], (own * other).sum(axis=1), atol=1e-12)
@@ -100,7 +102,8 @@ def test_clusters_are_converged_and_as_tight_as_those_of_random_starts(spark, ma
     assert set(cluster) == set(range(8))
     centres = np.array([points[cluster == k].mean(axis=0) for k in range(8)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-    np.testing.assert_allclose(result["distance"], distances[np.arange(len(points)), cluster], atol=1e-12)
+    to_own_centre = distances[np.arange(len(points)), cluster]
+    np.testing.assert_allclose(result["distance"], to_own_centre, atol=1e-12)
     np.testing.assert_allclose(result["distance"], distances.min(axis=1), atol=1e-6)
 
     unclustered = ((points - points.mean(axis=0)) ** 2).sum()

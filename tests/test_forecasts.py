@@ -40,7 +40,8 @@ def test_each_forecast_comes_from_a_ridge_fit_on_earlier_dates(spark, market, ex
             forecasts = inputs(scored) @ np.linalg.lstsq(*padded)[0]
             expected += [(forecast, len(past)) for forecast in forecasts]
     result = models.walk_forward_forecast(spark, market.folder).orderBy("date", "ticker")
-    np.testing.assert_allclose(result.select("forecast", "train_rows").collect(), expected, atol=1e-12)
+    found = result.select("forecast", "train_rows").collect()
+    np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
 def test_the_classifier_reaches_the_minimum_of_its_loss(spark, market, examples):
@@ -71,7 +72,8 @@ def test_a_regression_is_null_where_it_is_undefined(spark):
         lambda n: (n, 2 * n, n),
     ]
     rows = [(day(number), *case(n)) for number, case in enumerate(cases, 1) for n in range(11)]
-    fits = signal_premiums(frame(spark, rows, "date date, a double, b double, ret double"), "a", "b")
+    signals = frame(spark, rows, "date date, a double, b double, ret double")
+    fits = signal_premiums(signals, "a", "b")
     exact, flat, constant, collinear = (fit[2:] for fit in tuples(fits))
     assert exact == pytest.approx((1, 2, -3, 1))
     assert flat == pytest.approx((0.1, 0, 0, None))
@@ -134,7 +136,7 @@ def test_a_bootstrap_repeats_and_finds_no_error_in_a_constant(spark):
 
 @pytest.fixture(scope="module")
 def bent_market(spark, tmp_path_factory) -> Dataset:
-    """Made-up prices in which a large move either way is followed by a gain, which no line can fit."""
+    """Made-up prices in which a gain follows a large move either way, which no line can fit."""
     dice, rows = np.random.default_rng(0), []
     prices, moves = np.full(40, 50.0), np.zeros(40)
     for today in pd.bdate_range("2023-05-01", "2024-03-29").date:
@@ -143,7 +145,8 @@ def bent_market(spark, tmp_path_factory) -> Dataset:
         for number, price in enumerate(prices):
             volume = dice.choice([1e4, 2e4, 0.0, np.nan])
             rows.append({"ticker": f"T{number}", "date": today, "close": price, "volume": volume})
-    return Dataset(spark, write_tables(tmp_path_factory.mktemp("bent"), daily_bars=rows + rows[:99]))
+    folder = write_tables(tmp_path_factory.mktemp("bent"), daily_bars=rows + rows[:99])
+    return Dataset(spark, folder)
 
 
 def test_the_learned_ranking_earns_on_a_year_that_it_never_saw(spark, bent_market):
@@ -157,7 +160,9 @@ def test_scores_do_not_depend_on_later_bars_or_the_day_itself(bent_market):
     factor = F.when(F.col("date") >= today, 1 + F.abs(F.hash("ticker", "date") % 3)).otherwise(1)
     changed = bars.withColumns({name: F.col(name) * factor for name in ("close", "volume")})
     before, after = (
-        walk_forward_scores(ranking_examples(rows), trees=3).where(F.col("date") <= today).drop("ret")
+        walk_forward_scores(ranking_examples(rows), trees=3)
+        .where(F.col("date") <= today)
+        .drop("ret")
         for rows in (bars, changed)
     )
     assert_same_rows(after, before)

@@ -38,7 +38,8 @@ def unavoidable_turnover(month: pd.DataFrame) -> float:
     By weak duality, any mix of the factors gives such a bound. The trades only suggest a good mix.
     """
     stays = month["exposures"].notna()
-    exposures, trades = np.stack(month.loc[stays, "exposures"]), month.loc[stays, "trade"].to_numpy()
+    exposures = np.stack(month.loc[stays, "exposures"])
+    trades = month.loc[stays, "trade"].to_numpy()
     after = month.loc[stays, "weight"].to_numpy() @ exposures
     at_limit = np.abs(after) > Mandate.exposure - 1e-8
     mix = np.linalg.lstsq(exposures[trades != 0] * at_limit, -np.sign(trades[trades != 0]))[0]
@@ -51,7 +52,9 @@ def test_a_month_is_forecast_from_earlier_bars_alone(market, model):
     assert early.factors == model.factors
     np.testing.assert_allclose(early.covariances[JUNE], model.covariances[JUNE], atol=1e-10)
     early_stocks, stocks = (
-        known.stocks.where(F.col("date") == JUNE).select("ticker", "variance", F.posexplode("exposures"))
+        known.stocks.where(F.col("date") == JUNE).select(
+            "ticker", "variance", F.posexplode("exposures")
+        )
         for known in (early, model)
     )
     assert not stocks.isEmpty()
@@ -61,7 +64,8 @@ def test_a_month_is_forecast_from_earlier_bars_alone(market, model):
 def test_the_model_foresees_the_risk_of_the_market(market, model):
     stocks = model.stocks.where(F.col("date") == JUNE).toPandas()
     exposure = np.stack(stocks["exposures"]).mean(axis=0)
-    forecast = exposure @ model.covariances[JUNE] @ exposure + stocks["variance"].mean() / len(stocks)
+    specific = stocks["variance"].mean() / len(stocks)
+    forecast = exposure @ model.covariances[JUNE] @ exposure + specific
     later = market.bars("daily", JUNE).where("close > 0 AND close < 1e9").distinct().toPandas()
     prices = later.pivot(index="date", columns="ticker", values="close").filter(stocks["ticker"])
     realized = 21 * prices.ffill().pct_change().clip(-0.5, 0.5).mean(axis=1).var()
@@ -79,7 +83,8 @@ def test_trades_add_up_to_the_weights_and_keep_the_turnover_limit(book):
     table = book.pivot(index="date", columns="ticker", values=["trade", "weight"]).fillna(0)
     np.testing.assert_allclose(table["trade"].cumsum(), table["weight"], atol=1e-12)
     for _, month in book.groupby("date"):
-        assert month["trade"].abs().sum() <= max(Mandate.turnover, unavoidable_turnover(month)) + 1e-9
+        allowed = max(Mandate.turnover, unavoidable_turnover(month))
+        assert month["trade"].abs().sum() <= allowed + 1e-9
     assert table["weight"].abs().sum(axis=1).iloc[-1] > Mandate.gross / 4
     assert (book.loc[book["exposures"].isna(), "weight"] == 0).all()
 
@@ -97,7 +102,9 @@ def test_without_limits_the_book_is_the_mean_variance_optimum(spark, market, mod
     np.testing.assert_allclose(rows["weight"], expected, atol=1e-9)
 
 
-def test_passes_over_all_stocks_reach_the_same_book_from_a_poor_start(spark, market, model, monkeypatch):
+def test_passes_over_all_stocks_reach_the_same_book_from_a_poor_start(
+    spark, market, model, monkeypatch
+):
     signals = standard_signals(spark, market.folder, "monthly", "mom")
     summer = signals.where(F.col("date").between(JUNE, date(2024, 7, 1)))
     expected = optimize_book(model, summer, "mom")

@@ -46,7 +46,9 @@ def test_an_unknown_frequency_is_refused(market):
 
 
 def test_a_late_start_still_sees_the_last_finite_close(spark):
-    bars = closes(spark, A=[100, None, ..., ..., 120], B=[1, 0, math.nan, 4, 5], C=[..., ..., ..., 7, 8])
+    bars = closes(
+        spark, A=[100, None, ..., ..., 120], B=[1, 0, math.nan, 4, 5], C=[..., ..., ..., 7, 8]
+    )
     expected = return_panel(bars).where(F.col("date") >= day(4))
     assert_same_rows(return_panel_since(bars, day(4)).drop("base_date"), expected.drop("base_date"))
 
@@ -85,7 +87,8 @@ def test_trailing_sums_equal_plain_rolling_sums(spark, rows):
     values = [1e18, *map(float, range(20)), None, *map(float, range(20))]
     summed = with_trailing_sums(closes(spark, A=values), rows, total=F.col("close"))
     expected = pd.Series(values).rolling(rows).apply(np.sum)
-    np.testing.assert_allclose(pd.Series(column(summed, "total"), dtype=float), expected, rtol=1e-15)
+    found = pd.Series(column(summed, "total"), dtype=float)
+    np.testing.assert_allclose(found, expected, rtol=1e-15)
 
 
 def test_standard_scores_are_limited_and_zero_without_spread(spark):
@@ -105,7 +108,8 @@ def test_rounding_goes_away_from_zero_and_passes_odd_values(spark):
 def test_the_utc_date_ignores_the_session_zone(spark):
     instants = [datetime(1969, 12, 31, 23, 59, 59, 1, UTC), datetime(2024, 3, 1, 4, tzinfo=UTC)]
     rows = frame(spark, [(instant,) for instant in instants], "at timestamp")
-    assert column(rows.select(utc_date("at").alias("date")), "date") == [at.date() for at in instants]
+    dates = column(rows.select(utc_date("at").alias("date")), "date")
+    assert dates == [instant.date() for instant in instants]
 
 
 def test_dropping_nulls_keeps_nan(spark):

@@ -43,7 +43,7 @@ def test_return_tails_are_returns_near_their_rank(spark, market):
 def test_the_error_holds_when_sketches_compress_and_merge(spark):
     size = 400_009
     shuffled = (F.col("id") * 7919 % size).cast("double")
-    rows = spark.range(size, numPartitions=16).select(F.lit(day(1)).alias("date"), shuffled.alias("ret"))
+    rows = spark.range(size, numPartitions=16).withColumns({"date": F.lit(day(1)), "ret": shuffled})
     for _, k, _, estimate in estimated_breakpoints(rows, "ret").collect():
         assert_near_rank(np.arange(size), estimate, k / 10, 0.001)
     for _, permille, _, estimate in return_tails(rows).collect():

@@ -73,7 +73,8 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, folder, rows
     table = Table(folder / "table", SCHEMA, Partitioning("date"))
     table.create(rows)
     before = set(table.read().inputFiles())
-    table.upsert(frame(spark, [("A", day(40), None), ("C", day(41), 5.0)], SCHEMA), ["ticker", "date"])
+    february = frame(spark, [("A", day(40), None), ("C", day(41), 5.0)], SCHEMA)
+    table.upsert(february, ["ticker", "date"])
     assert column(table.read(), "close") == [1.0, None, 3.0, 5.0]
     assert [Path(file).parent.name for file in before - set(table.read().inputFiles())] == [
         "period=2024-02-01"

@@ -42,7 +42,8 @@ def feed_of(spark, *deliveries: tuple):
 def records_of(spark, **symbols: str):
     terms = {"asset_class": "us_equity", "status": "active", "snapshot_date": day(1)}
     terms |= dict.fromkeys(["tradable", "fractionable", "shortable"], True)
-    return frame(spark, [{"id": i, "symbol": s, **terms} for i, s in symbols.items()], ASSET_RECORDS)
+    rows = [{"id": asset, "symbol": symbol, **terms} for asset, symbol in symbols.items()]
+    return frame(spark, rows, ASSET_RECORDS)
 
 
 def files_in(warehouse: Warehouse) -> set[Path]:
@@ -61,8 +62,10 @@ def records(spark):
 
 @pytest.fixture
 def feed(spark):
-    wanted = [(5, "A", 2, 1.0, 32), (6, "A", 2, 2.0, 32), (1, "A", 2, 3.0, 33), (7, "B", 3, 4.0, 32)]
-    unwanted = [(2, "a", 2, 0.0, 32), (3, None, 2, 0.0, 32), (4, "A", None, 0.0, 32), (8, "A", 32, 0.0, 32)]
+    wanted = [(5, "A", 2, 1.0, 32), (6, "A", 2, 2.0, 32), (1, "A", 2, 3.0, 33)]
+    wanted += [(7, "B", 3, 4.0, 32)]
+    unwanted = [(2, "a", 2, 0.0, 32), (3, None, 2, 0.0, 32)]
+    unwanted += [(4, "A", None, 0.0, 32), (8, "A", 32, 0.0, 32)]
     return feed_of(spark, *wanted, *unwanted)
 
 
@@ -105,7 +108,8 @@ def test_a_late_page_of_an_archived_batch_is_merged_too(spark, warehouse, feed,
     grown = feed.union(feed_of(spark, (20, "A", 2, 9.0, 70), (21, "B", 4, 5.0, 70)))
     assert ingest_bars(warehouse, grown, records, "daily").inserted == 1
     assert column(warehouse.bars("daily"), "close") == [1.0, 4.0, 5.0]
-    assert column(BarIngest(warehouse, "daily").archived(), "bar_id", "bar_id") == [1, 5, 6, 7, 20, 21]
+    archived = BarIngest(warehouse, "daily").archived()
+    assert column(archived, "bar_id", "bar_id") == [1, 5, 6, 7, 20, 21]
 
 
 def test_an_ingest_refuses_unknown_arguments_before_it_writes(warehouse, feed, records):
@@ -148,7 +152,8 @@ def test_archiving_again_replaces_only_that_batch(folder, feed):
 
 def test_corrections_are_applied_once(spark, warehouse):
     def bars(**closes):
-        return frame(spark, [{"ticker": t, "date": day(1), "close": c} for t, c in closes.items()], BARS)
+        rows = [{"ticker": name, "date": day(1), "close": close} for name, close in closes.items()]
+        return frame(spark, rows, BARS)
 
     core = warehouse.core_table("daily")
     core.create(bars(A=1.0, B=float("nan"), C=3.0))

@@ -55,7 +55,9 @@ def test_a_window_needs_more_than_ten_complete_rows(spark):
 
 def test_totals_span_the_window_even_when_it_is_divided(spark, panel):
     schema = "ticker string, close double"
-    last = Transform(lambda w: w.groupby("ticker").tail(1).drop(columns="date"), schema, by_ticker=True)
+    last = Transform(
+        lambda w: w.groupby("ticker").tail(1).drop(columns="date"), schema, by_ticker=True
+    )
     share = Transform(
         lambda w: w[["ticker"]].assign(close=w["close"] / w["both"]),
         schema,
