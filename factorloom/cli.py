@@ -16,12 +16,10 @@ from factorloom.session import build_session
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.folders import Folder
 from factorloom.sources.scratch import scratch_folder
-from factorloom.strategies import momentum, reversal
+from factorloom.strategies import STANDARD_STRATEGIES
 from factorloom.warehouse.ingest import ingest_bars
 from factorloom.warehouse.store import Warehouse
 
-STRATEGIES = {"momentum": momentum, "reversal": reversal}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -56,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.set_defaults(command=_ingest)
 
     backtest = commands.add_parser("backtest", parents=[span], help="backtest a strategy")
-    backtest.add_argument("strategy", choices=STRATEGIES)
+    backtest.add_argument("strategy", choices=STANDARD_STRATEGIES)
     source = backtest.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help=data_help)
     source.add_argument("--warehouse", help="folder of the stored tables")
@@ -96,7 +94,7 @@ def _backtest(options: argparse.Namespace) -> None:
         source = Dataset(spark, options.data)
     else:
         source = Warehouse(Folder(spark, options.warehouse))
-    strategy = STRATEGIES[options.strategy](options.frequency)
+    strategy = STANDARD_STRATEGIES[options.strategy](options.frequency)
     backtest = run_backtest(
         source, options.start, options.end, options.frequency, strategy, options.history_start
     )

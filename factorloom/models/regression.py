@@ -61,6 +61,32 @@ def signal_premiums(signals: DataFrame, first: str, second: str) -> DataFrame:
     return fits.where(is_broad())
 
 
+def mean_premiums(fits: DataFrame, terms: Sequence[str], lags: int = 5) -> DataFrame:
+    """Average each term of the dates' regressions and test the mean, as Fama and MacBeth do.
+
+    The standard error is Newey and West's, which allows for correlation up to ``lags`` dates apart.
+    """
+    by_term = Window.partitionBy("term")
+    surprise = F.col("surprise")
+    echo = sum(
+        2 * (1 - lag / (lags + 1)) * F.lag(surprise, lag, 0.0).over(by_term.orderBy("date"))
+        for lag in range(1, lags + 1)
+    )
+    return (
+        fits.unpivot("date", list(terms), "term", "premium")
+        .where(F.col("premium").isNotNull())
+        .withColumn("surprise", F.col("premium") - F.avg("premium").over(by_term))
+        .withColumn("variation", surprise * (surprise + echo))
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("periods"),
+            F.avg("premium").alias("mean"),
+            (F.sqrt(F.sum("variation")) / F.count("*")).alias("std_error"),
+        )
+        .withColumn("t_value", F.try_divide("mean", "std_error"))
+    )
+
+
 def walk_forward_ridge(
     examples: DataFrame, features: Sequence[str], least_rows: int = 50, penalty: float = 1.0
 ) -> DataFrame:

@@ -9,14 +9,13 @@ from factorloom.frequency import FREQUENCY_NAMES, Frequency
 from factorloom.functions.numeric import finite, or_zero, rounded, total
 from factorloom.operators.groups import Groups, rank
 from factorloom.operators.joins import broadcast_if_small
-from factorloom.operators.pnl import contribution, period_returns, wealth
+from factorloom.operators.pnl import contribution, period_returns
 from factorloom.operators.portfolios import with_trades
 from factorloom.operators.returns import return_panel
 from factorloom.sources.dataset import BarSource
 from factorloom.sources.schemas import BAR_KEY
 
 BOOK = ["book_id"]
-TEN_BASIS_POINTS = 0.001
 
 
 def with_unknown_frequency(books: DataFrame) -> DataFrame:
@@ -69,21 +68,6 @@ def book_returns(holdings: DataFrame) -> DataFrame:
     return period_returns(holdings, BOOK)
 
 
-def net_returns(holdings: DataFrame, cost_rate: float = TEN_BASIS_POINTS) -> DataFrame:
-    """Each book's returns before and after paying ``cost_rate`` on every unit of weight traded."""
-    earned = holdings.select(*BOOK, "date", "ticker", "weight", contribution().alias("earned"))
-    return (
-        with_trades(earned, BOOK)
-        .groupBy(*BOOK, "date")
-        .agg(
-            total("earned").alias("portfolio_ret"),
-            (cost_rate * total(F.abs("trade"))).alias("cost"),
-        )
-        .withColumn("net_ret", F.col("portfolio_ret") - F.col("cost"))
-        .withColumn("net_cumprod", wealth("net_ret", BOOK) - 1)
-    )
-
-
 def attribution(holdings: DataFrame) -> DataFrame:
     """What each ticker added to each book, by side and in total, and its ``place`` in the book."""
     sides = {"long_ret": "long_weight", "short_ret": "short_weight", "total_ret": "weight"}

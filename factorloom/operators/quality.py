@@ -19,6 +19,9 @@ STALE_AFTER = 4
 # Two vendors' returns for one day disagree if they differ by more than this.
 VENDOR_TOLERANCE = 0.01
 
+# Adjusting for a split leaves a bar's traded value within this share, given rounded figures.
+VALUE_TOLERANCE = 0.05
+
 
 def missing_ranges(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """One row per universe ticker and run of trading dates on which it has no bar.
@@ -138,5 +141,33 @@ def compare_vendors(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     )
 
 
+def rebasings(known: DataFrame, restated: DataFrame) -> DataFrame:
+    """The tickers whose bars were restated as for a split: at another price, for the same value.
+
+    An ingest never replaces a stored bar, so such a ticker's history has a false jump until it is
+    downloaded again. ``price_factor`` is the median of the new prices over the old ones. Both
+    inputs have one row per ticker and date.
+    """
+    is_traded = is_positive("close") & is_positive("volume")
+    old, new = (
+        bars.where(is_traded).select(*BAR_KEY, F.struct("close", "volume").alias(side))
+        for side, bars in (("old", known), ("new", restated))
+    )
+    factor = F.try_divide("new.close", "old.close")
+    value_change = factor * F.try_divide("new.volume", "old.volume") - 1
+    return (
+        old.join(new, BAR_KEY)
+        .where(~factor.between(SUSPECT_FALL, SUSPECT_RISE))
+        .where(F.abs(value_change) < VALUE_TOLERANCE)
+        .groupBy("ticker")
+        .agg(
+            F.median(factor).alias("price_factor"),
+            F.count("*").alias("days"),
+            F.min("date").alias("from_date"),
+            F.max("date").alias("to_date"),
+        )
+    )
+
+
 def _usable_closes(bars: DataFrame) -> DataFrame:
     return distinct_bars(bars.where(is_positive("close")).select(*BAR_KEY, "close"))

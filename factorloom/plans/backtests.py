@@ -1,12 +1,20 @@
 """Jobs that report what a strategy would have earned."""
 
 from datetime import date
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.backtest import extend_series, run_backtest
+from factorloom.frequency import Frequency
+from factorloom.nightly import ingest_and_backtest
+from factorloom.operators.costs import cost_summary
 from factorloom.operators.deciles import decile_spreads
-from factorloom.operators.pnl import wealth
+from factorloom.operators.feed import ARRIVAL, deliveries, first_delivered, last_delivered
+from factorloom.operators.pnl import period_returns, wealth
+from factorloom.operators.returns import with_returns
 from factorloom.operators.studies import overlapping_returns
 from factorloom.operators.universe import join_as_of, membership_spells
 from factorloom.plans.common import (
@@ -18,12 +26,11 @@ from factorloom.plans.common import (
     whole_panel,
 )
 from factorloom.sources.dataset import Dataset
-from factorloom.sources.schemas import PNL
+from factorloom.sources.schemas import BAR_KEY, PNL
 from factorloom.sources.scratch import scratch_folder
 from factorloom.sources.tables import Table
-from factorloom.strategies import follow_last_move, momentum, reversal
+from factorloom.strategies import STANDARD_STRATEGIES, follow_last_move, momentum, reversal
 from factorloom.warehouse.ingest import ingest_bars
-from factorloom.warehouse.nightly import ingest_and_backtest
 
 
 def momentum_backtest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +93,26 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = join_as_of(standard_signals(spark, data_dir, "monthly", "mom"), spells)
     series = decile_spreads(signals, "mom").withColumnRenamed("spread", "portfolio_ret")
     return series.withColumn("cumprod", wealth("portfolio_ret") - 1)
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reversal's return on the feed as first delivered, beside that on its corrected bars."""
+    fed = deliveries(Dataset(spark, data_dir).feed(), "daily").select(*BAR_KEY, "close", *ARRIVAL)
+
+    def returns_on(bars: DataFrame, name: str) -> DataFrame:
+        positions = reversal("daily").positions(with_returns(bars).select(*BAR_KEY, "ret"))
+        return period_returns(positions).withColumnRenamed("portfolio_ret", name)
+
+    first = returns_on(first_delivered(fed), "first_ret")
+    both = first.join(returns_on(last_delivered(fed), "restated_ret"), "date", "full")
+    return both.withColumn("difference", F.col("restated_ret") - F.col("first_ret"))
+
+
+def strategy_trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each standard strategy's annual return before and after costs, and the cost that it bears."""
+    data, summaries = Dataset(spark, data_dir), []
+    for frequency, (name, strategy) in product(Frequency, STANDARD_STRATEGIES.items()):
+        backtest = run_backtest(data, None, None, frequency, strategy(frequency))
+        labels = F.lit(name).alias("strategy"), F.lit(frequency.value).alias("frequency")
+        summaries.append(cost_summary(backtest.positions, frequency).select(*labels, "*"))
+    return reduce(DataFrame.unionByName, summaries)

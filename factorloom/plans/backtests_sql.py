@@ -9,6 +9,22 @@ def _pnl(positions: str) -> str:
     return sql.accumulated(sql.series(positions))
 
 
+def _reversal_on_feed(order: str) -> str:
+    return sql.series(sql.reversal_legs(sql.delivered("daily", order), 22))
+
+
+def _costs(strategy: str, frequency: str, per_year: int, legs: str) -> str:
+    return f"""
+        SELECT '{strategy}' AS strategy, '{frequency}' AS frequency, periods,
+               traded / periods AS turnover, {per_year} * earned / periods AS annual_ret,
+               {per_year} * (earned - 0.001 * traded) / periods AS annual_net_ret,
+               earned / traded AS break_even_rate
+        FROM (SELECT count(DISTINCT date) AS periods, sum(weight * ret) AS earned,
+                     (SELECT sum(abs(trade)) FROM ({books.trades(legs)})) AS traded
+              FROM ({legs}))
+        WHERE periods > 0"""
+
+
 _INVESTABLE_SIGNALS = f"""
     SELECT * FROM ({sql.signals(sql.MONTHLY, signal=11)}) signals
     ASOF JOIN (SELECT DISTINCT snapshot_date FROM asset_records) snapshots
@@ -49,3 +65,15 @@ OVERLAPPING_HOLDINGS_BACKTEST = f"""
 POINT_IN_TIME_BACKTEST = f"""
     SELECT date, n, spread AS portfolio_ret, product(1 + spread) OVER (ORDER BY date) - 1 AS cumprod
     FROM ({sql.spreads(_INVESTABLE_SIGNALS)})"""
+
+RESTATEMENT_IMPACT = f"""
+    SELECT date, early.portfolio_ret AS first_ret, late.portfolio_ret AS restated_ret,
+           restated_ret - first_ret AS difference
+    FROM ({_reversal_on_feed(sql.FIRST_ARRIVAL)}) early
+    FULL JOIN ({_reversal_on_feed(sql.LAST_ARRIVAL)}) late USING (date)"""
+
+STRATEGY_TRADING_COSTS = f"""
+    {_costs("momentum", "daily", 252, sql.momentum_legs(sql.DAILY, 230))}
+    UNION ALL {_costs("reversal", "daily", 252, sql.reversal_legs(sql.DAILY, 22))}
+    UNION ALL {_costs("momentum", "monthly", 12, sql.momentum_legs(sql.MONTHLY, 11))}
+    UNION ALL {_costs("reversal", "monthly", 12, sql.reversal_legs(sql.MONTHLY, 1))}"""

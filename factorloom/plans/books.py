@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.models.bootstrap import bootstrap_means
 from factorloom.operators import books
 from factorloom.operators.books import BOOK
+from factorloom.operators.costs import net_returns
 from factorloom.operators.pnl import accumulate, losing_spells, performance, period_returns
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BOOKS
@@ -33,7 +34,7 @@ def unevaluable_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_net_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book's returns after a charge of ten basis points on what it trades."""
-    return books.net_returns(_holdings(spark, data_dir))
+    return net_returns(_holdings(spark, data_dir), BOOK)
 
 
 def book_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ def cross_section_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.signal_premiums(signals, "mom", "rev")
 
 
+def signal_premium_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether momentum and reversal earn more than noise: their mean daily slopes and t-values."""
+    fits = cross_section_regression(spark, data_dir)
+    return regression.mean_premiums(fits, ["intercept", "mom_slope", "rev_slope"])
+
+
 def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly return forecasts from a ridge regression that is refitted on the past alone."""
     examples = complete_signals(whole_panel(spark, data_dir, "monthly"), **PAST_RETURNS)

@@ -30,6 +30,20 @@ CROSS_SECTION_REGRESSION = f"""
            END AS r_squared
     FROM scored JOIN slopes USING (date) GROUP BY date, n, intercept, mom_slope, rev_slope"""
 
+SIGNAL_PREMIUM_SUMMARY = f"""
+    WITH premiums AS (
+        SELECT term, premium, avg(premium) OVER (PARTITION BY term) AS mean,
+               count(*) OVER (PARTITION BY term) AS periods,
+               row_number() OVER (PARTITION BY term ORDER BY date) AS turn
+        FROM ({CROSS_SECTION_REGRESSION})
+        UNPIVOT (premium FOR term IN (intercept, mom_slope, rev_slope)))
+    SELECT term, a.periods, a.mean,
+           sqrt(sum((1 - abs(a.turn - b.turn) / 6) * (a.premium - a.mean) * (b.premium - a.mean)))
+               / a.periods AS std_error,
+           a.mean / nullif(std_error, 0) AS t_value
+    FROM premiums a JOIN premiums b USING (term)
+    WHERE abs(a.turn - b.turn) <= 5 GROUP BY term, a.periods, a.mean"""
+
 DECAYED_VOLATILITY = f"""
     SELECT ticker, date, ret,
            sqrt(252 * list_reduce(squares, lambda so_far, square: 0.94 * so_far + 0.06 * square))

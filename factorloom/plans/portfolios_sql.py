@@ -3,6 +3,24 @@
 from factorloom.plans import common_sql as sql
 from factorloom.plans.panels_sql import month_ends
 
+
+def trades(legs: str) -> str:
+    """The changes in weight from each portfolio to the next."""
+    return f"""
+        WITH book AS (
+                SELECT date, ticker, weight, dense_rank() OVER (ORDER BY date) AS turn
+                FROM ({legs})),
+            changes AS (
+                SELECT turn, ticker, coalesce(earlier, 0) AS previous_weight,
+                       coalesce(weight, 0) AS weight
+                FROM book
+                FULL JOIN (SELECT turn + 1 AS turn, ticker, weight AS earlier FROM book)
+                    USING (turn, ticker))
+        SELECT date, ticker, previous_weight, weight, weight - previous_weight AS trade
+        FROM changes JOIN (SELECT DISTINCT turn, date FROM book) USING (turn)
+        WHERE weight <> previous_weight"""
+
+
 MONTHLY_MOMENTUM = sql.momentum_legs(sql.bars("monthly", sql.FIVE_YEARS), 11)
 DAILY_MOMENTUM = sql.momentum_legs(sql.bars("daily", sql.FIVE_YEARS), 230)
 DAILY_REVERSAL = sql.reversal_legs(sql.bars("daily", sql.FIVE_YEARS), 22)
@@ -63,16 +81,4 @@ CAPPED_LIQUIDITY_WEIGHTS = f"""
     SELECT date, ticker, traded_value, least(cap, scale * traded_value) AS weight
     FROM traded JOIN (SELECT date, max(scale) AS scale FROM handed_on GROUP BY date) USING (date)"""
 
-REBALANCE_TRADES = f"""
-    WITH book AS (
-            SELECT date, ticker, weight, dense_rank() OVER (ORDER BY date) AS turn
-            FROM ({sql.reversal_legs(sql.DAILY, 22)})),
-        changes AS (
-            SELECT turn, ticker, coalesce(earlier, 0) AS previous_weight,
-                   coalesce(weight, 0) AS weight
-            FROM book
-            FULL JOIN (SELECT turn + 1 AS turn, ticker, weight AS earlier FROM book)
-                USING (turn, ticker))
-    SELECT date, ticker, previous_weight, weight, weight - previous_weight AS trade
-    FROM changes JOIN (SELECT DISTINCT turn, date FROM book) USING (turn)
-    WHERE weight <> previous_weight"""
+REBALANCE_TRADES = trades(sql.reversal_legs(sql.DAILY, 22))

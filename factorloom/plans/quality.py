@@ -1,13 +1,16 @@
 """Jobs that find what is wrong with, or missing from, the market data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.operators import quality
-from factorloom.operators.feed import version_history
+from factorloom.operators.feed import ARRIVAL, deliveries, last_delivered, version_history
 from factorloom.operators.prices import daily_prices
+from factorloom.operators.returns import distinct_bars
 from factorloom.operators.sketches import feed_coverage
 from factorloom.operators.universe import symbol_families, universe_of
 from factorloom.sources.dataset import Dataset
+from factorloom.sources.schemas import BAR_KEY
 from factorloom.sources.scratch import scratch_folder
 from factorloom.warehouse.landing import screen_feed
 
@@ -40,6 +43,14 @@ def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.suspect_closes(Dataset(spark, data_dir).bars("daily"))
 
 
+def rebased_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers to download again, because the feed has restated their stored bars for a split."""
+    data = Dataset(spark, data_dir)
+    fed = deliveries(data.feed(), "daily").select(*BAR_KEY, "close", "volume", *ARRIVAL)
+    overlap = data.bars("daily", start=fed.agg(F.min("date")).first()[0])
+    return quality.rebasings(distinct_bars(overlap), last_delivered(fed))
+
+
 def reconcile_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the vendor's monthly closes agree with the month ends of its daily bars."""
     data = Dataset(spark, data_dir)

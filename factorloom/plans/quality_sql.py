@@ -4,6 +4,7 @@ from factorloom.plans import common_sql as sql
 from factorloom.plans.panels_sql import VENDOR_DAYS, month_ends
 
 _USABLE = "isfinite(close) AND close > 0"
+_TRADED = f"{_USABLE} AND isfinite(volume) AND volume > 0"
 _PRICED = " AND ".join(f"isfinite({p}) AND {p} > 0" for p in ("open", "high", "low", "close"))
 
 VALIDATE_FEED = f"""
@@ -66,6 +67,15 @@ SUSPECT_PRICES = f"""
                 WHEN way IS NOT NULL THEN 'jump' WHEN stuck THEN 'stale' END AS flag
     FROM moves WINDOW own AS (PARTITION BY ticker ORDER BY date) QUALIFY flag IS NOT NULL"""
 
+REBASED_TICKERS = f"""
+    SELECT ticker, median(factor) AS price_factor, count(*) AS days,
+           min(date) AS from_date, max(date) AS to_date
+    FROM (SELECT ticker, date, fed.close / held.close AS factor, fed.volume / held.volume AS shares
+          FROM ({sql.bars("daily", _TRADED)}) held
+          JOIN (FROM ({sql.delivered("daily", sql.LAST_ARRIVAL)}) WHERE {_TRADED}) fed
+              USING (ticker, date))
+    WHERE (factor < 0.7 OR factor > 1.4) AND abs(factor * shares - 1) < 0.05 GROUP BY ticker"""
+
 RECONCILE_MONTHLY_BARS = f"""
     SELECT ticker, month, {sql.finite("daily.close")} AS daily_close,
            {sql.finite("monthly.close")} AS monthly_close,

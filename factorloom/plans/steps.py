@@ -123,8 +123,7 @@ def ingest_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of a monthly ingest: how many bars each batch added to the core table."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_bars(data, "monthly")
-    report = ingest_bars(warehouse, data.feed(), data.asset_records(), "monthly")
-    return report.as_table(spark)
+    return ingest_bars(warehouse, data.feed(), data.asset_records(), "monthly").by_batch
 
 
 def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:

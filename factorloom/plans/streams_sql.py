@@ -3,7 +3,7 @@
 from factorloom.plans import common_sql as sql
 from factorloom.plans.loading_sql import gained
 
-_FIRST_BARS = f"SELECT ticker, date, close FROM ({sql.delivered('daily', sql.FIRST_ARRIVAL)})"
+_FIRST_BARS = sql.delivered("daily", sql.FIRST_ARRIVAL)
 _LAST_BARS = sql.delivered("daily", sql.LAST_ARRIVAL)
 
 STREAM_INGEST_BARS = gained("daily")

@@ -20,10 +20,15 @@ _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """One directory for each ``"month"`` or ``"year"`` of a date column."""
+    """One directory for each ``"month"`` or ``"year"`` of a date column.
+
+    A write first gathers each period's rows, so that it makes few files. That shuffle is wasted on
+    a table whose writes cover only a period or two, which should turn ``gather`` off.
+    """
 
     column: str
     unit: str = "month"
+    gather: bool = True
 
     def of(self, day: date | None = None) -> Column:
         """The first day of the partition that holds ``day``, by default each row's own date."""
@@ -155,8 +160,9 @@ class Table:
         rows = rows.select(*expected)
         if self.partitioning is None:
             return rows
+        rows = rows.withColumn(_PERIOD, self.partitioning.of())
         # Unlike repartitioning, rebalancing spreads an oversized period over many tasks.
-        return rows.withColumn(_PERIOD, self.partitioning.of()).hint("rebalance", _PERIOD)
+        return rows.hint("rebalance", _PERIOD) if self.partitioning.gather else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write if self.partitioning is None else rows.write.partitionBy(_PERIOD)

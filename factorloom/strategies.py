@@ -75,6 +75,9 @@ def reversal(frequency: Frequency | str = Frequency.DAILY) -> DecileStrategy:
     return DecileStrategy(REVERSAL_LOOKBACK[Frequency(frequency)], BOTTOM_BIN, TOP_BIN)
 
 
+STANDARD_STRATEGIES = {"momentum": momentum, "reversal": reversal}
+
+
 def follow_last_move(panel: DataFrame) -> DataFrame:
     """A trend rule, and a pattern for strategies of one's own: bet that each last move repeats."""
     direction = F.signum(F.lag("ret").over(ticker_history()))

@@ -31,7 +31,7 @@ class FeedMonitor(LiveJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._seen = Table(folder / "seen", _SEEN, Partitioning("received_date"))
+        self._seen = Table(folder / "seen", _SEEN, Partitioning("received_date", gather=False))
         combine = {**dict.fromkeys(_COUNTS, F.sum), "max_lag_days": F.max}
         self._report = RunningTotals(folder / "report", _REPORT, combine)
 

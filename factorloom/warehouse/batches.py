@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from factorloom.operators.feed import batch_name
+from factorloom.operators.feed import REQUEST, batch_name
 from factorloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from factorloom.sources.local import local_table
 from factorloom.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 
-_REQUEST = {"frequency": TEXT, "start_date": DATE, "end_date": DATE}
-_BATCHES = schema_of(**_REQUEST, batch=TEXT, batch_rows=LONG, checksum=DOUBLE)
+_BATCHES = schema_of(
+    frequency=TEXT, start_date=DATE, end_date=DATE, batch=TEXT, batch_rows=LONG, checksum=DOUBLE
+)
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Batch:
 def batches_in(feed: DataFrame) -> set[Batch]:
     """The feed's batches. Each is a range of dates, so they do not multiply with the rows."""
     checksum = F.sum(F.hash("bar_id").cast("double"))
-    summaries = feed.groupBy(*_REQUEST).agg(batch_name(), F.count("*"), checksum)
+    summaries = feed.groupBy(*REQUEST).agg(batch_name(), F.count("*"), checksum)
     return {Batch(*row) for row in summaries.collect()}
 
 
@@ -40,7 +41,7 @@ def rows_of(feed: DataFrame, batches: Collection[Batch]) -> DataFrame:
     listed = local_table(feed.sparkSession, map(astuple, batches), _BATCHES).drop("checksum")
     if len(batches) <= MAX_BROADCAST_ROWS.of(feed.sparkSession):
         listed = F.broadcast(listed)
-    return feed.join(listed, list(_REQUEST))
+    return feed.join(listed, REQUEST)
 
 
 def batch_writer(rows: DataFrame) -> DataFrameWriter:

@@ -8,11 +8,12 @@ it again. All batches of a run are handled together, by a fixed number of Spark
 """
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ from factorloom.frequency import Frequency
 from factorloom.functions.dates import utc_date
 from factorloom.operators.feed import (
     ARRIVAL,
+    REQUEST,
+    batch_name,
     first_delivered,
     in_batch_range,
     normalize,
@@ -29,7 +32,7 @@ from factorloom.operators.joins import join_lookup
 from factorloom.operators.universe import in_universe
 from factorloom.sources.folders import Folder
 from factorloom.sources.local import local_table
-from factorloom.sources.schemas import BAR_FEED, LONG, MEASURES, TEXT, schema_of
+from factorloom.sources.schemas import BAR_FEED, MEASURES, TEXT, schema_of
 from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import stored_once
 from factorloom.warehouse.batches import Batch, batch_writer, batches_in, rows_of
@@ -44,18 +47,10 @@ _LOADS = StructType([*BAR_FEED, *schema_of(load=TEXT, batch=TEXT)])
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The number of bars that each batch supplied to the core table in one run."""
+    """How many bars one run ``inserted``, and a table of the ``inserted_rows`` of each batch."""
 
-    by_batch: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def inserted(self) -> int:
-        """The number of rows that the core table gained."""
-        return sum(self.by_batch.values())
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """The report as rows of ``batch`` and ``inserted_rows``."""
-        return local_table(spark, self.by_batch.items(), schema_of(batch=TEXT, inserted_rows=LONG))
+    inserted: int
+    by_batch: DataFrame
 
 
 class BarIngest:
@@ -93,11 +88,11 @@ class BarIngest:
         """Append the first staged delivery of every bar that the core table does not hold."""
         self._core.recover()
         self._core.create()
-        if not _batch_names(self._stage):
-            return IngestReport()
-        bars = first_delivered(normalize(self.staged(), [*ARRIVAL, "batch"])).drop(*ARRIVAL)
-        counts = insert_new(self._core, bars).groupBy("batch").count()
-        return IngestReport(dict(counts.collect()))
+        new = self.staged()
+        if _batch_names(self._stage):
+            bars = first_delivered(normalize(new, [*ARRIVAL, "batch"])).drop(*ARRIVAL)
+            new = insert_new(self._core, bars)
+        return _report(new)
 
     def archive(self) -> None:
         """Move everything that is staged to the archive, with one rename per load."""
@@ -145,7 +140,7 @@ def ingest_bars(
 
     ingest.stage(feed, warehouse.universe(records))
     if stop_after == "stage":
-        return IngestReport()
+        return _report(ingest.staged().limit(0))
     report = ingest.insert()
     log.info("inserted %d %s bars", report.inserted, Frequency(frequency).value)
     if stop_after == "archive":
@@ -159,16 +154,18 @@ def backfill(warehouse: Warehouse, feed: DataFrame, records: DataFrame) -> DataF
     The log counts a batch's ``landed_rows``, the ``staged_rows`` that the archive now holds of it,
     and the ``inserted_rows`` that it supplied in this run.
     """
-    counts = []
+    logs = []
     for frequency in Frequency:
-        inserted = ingest_bars(warehouse, feed, records, frequency).by_batch
-        staged = dict(BarIngest(warehouse, frequency).archived().groupBy("batch").count().collect())
-        counts += [
-            (batch.name, batch.rows, staged.get(batch.name, 0), inserted.get(batch.name, 0))
-            for batch in batches_in(of_frequency(feed, frequency))
-        ]
-    columns = schema_of(batch=TEXT, landed_rows=LONG, staged_rows=LONG, inserted_rows=LONG)
-    return local_table(feed.sparkSession, counts, columns)
+        report = ingest_bars(warehouse, feed, records, frequency)
+        staged = _per_batch(BarIngest(warehouse, frequency).archived(), "staged_rows")
+        landed = (
+            of_frequency(feed, frequency)
+            .groupBy(*REQUEST)
+            .agg(batch_name().alias("batch"), F.count("*").alias("landed_rows"))
+            .drop(*REQUEST)
+        )
+        logs.append(landed.join(staged, "batch", "left").join(report.by_batch, "batch", "left"))
+    return reduce(DataFrame.unionByName, logs).fillna(0)
 
 
 def stage_request(
@@ -193,6 +190,14 @@ def stage_request(
     return stored_once(warehouse.folder / "requests" / name, requested)
 
 
+def _report(inserted: DataFrame) -> IngestReport:
+    return IngestReport(inserted.count(), _per_batch(inserted, "inserted_rows"))
+
+
+def _per_batch(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("batch").agg(F.count("*").alias(name))
+
+
 def _read_loads(folder: Folder) -> DataFrame:
     if not folder.exists():
         return local_table(folder.spark, [], _LOADS).drop("load")

@@ -13,7 +13,7 @@ from tests.market import write_market
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",

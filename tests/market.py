@@ -128,6 +128,8 @@ def _feed(dice: random.Random, daily: list[dict], monthly: list[dict]) -> list[d
             opened = datetime.combine(bar["date"], dice.choice([time(0), time(5), time.max]), UTC)
             row = {**bar, "symbol": bar["ticker"], "timestamp": opened, "frequency": frequency}
             row |= {"start_date": start, "end_date": end}
+            if bar["ticker"] == "T13" and bar["volume"]:
+                row |= {"close": bar["close"] / 2, "volume": bar["volume"] * 2}
             rows += [row] + [row | dice.choice(faults)] * (dice.random() < 0.2)
     polled = next(row for row in rows if row["symbol"] == "T12" and row["date"] > LAST_STORED)
     rows += [polled | {"volume": dice.choice([1.0, 2.0, None, math.nan])} for _ in range(800)]

@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.nightly import ingest_and_backtest
 from factorloom.operators.prices import stack_prices
 from factorloom.sources.schemas import ASSET_RECORDS, BAR_FEED, BARS
 from factorloom.strategies import reversal
 from factorloom.warehouse.ingest import BarIngest, backfill, ingest_bars, stage_request
 from factorloom.warehouse.landing import RawArchive, screen_feed
 from factorloom.warehouse.merge import apply_corrections, compact
-from factorloom.warehouse.nightly import ingest_and_backtest
 from factorloom.warehouse.store import Warehouse
 from tests.support import assert_same_rows, column, day, frame, settings, tuples
 
@@ -80,7 +80,8 @@ def test_the_universe_is_kept_until_it_is_refreshed(spark, warehouse, records):
 
 
 def test_an_ingest_keeps_first_arrivals_and_a_rerun_writes_nothing(warehouse, feed, records):
-    assert ingest_bars(warehouse, feed, records, "daily").by_batch == {JANUARY: 2}
+    report = ingest_bars(warehouse, feed, records, "daily")
+    assert report.inserted == 2 and tuples(report.by_batch) == [(JANUARY, 2)]
     assert column(warehouse.bars("daily"), "close") == [1.0, 4.0]
     written = files_in(warehouse)
     assert ingest_bars(warehouse, feed, records, "daily").inserted == 0
