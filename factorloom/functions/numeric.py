@@ -14,17 +14,17 @@ def is_finite(value: Column | str) -> Column:
 
 def is_positive(value: Column | str) -> Column:
     """True for a finite number above zero and false for everything else, null included."""
-    return F.coalesce(is_finite(value) & (_column(value) > 0), F.lit(False))
+    return F.coalesce(is_finite(value) & (as_column(value) > 0), F.lit(False))
 
 
 def finite(value: Column | str) -> Column:
     """The value if it is finite, else null."""
-    return F.when(is_finite(value), _column(value))
+    return F.when(is_finite(value), as_column(value))
 
 
 def clipped(value: Column | str, limit: float) -> Column:
     """The value limited to ``-limit .. limit``. Null stays null."""
-    value = _column(value)
+    value = as_column(value)
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
@@ -34,7 +34,7 @@ def rounded(value: Column | str, decimals: int = 10) -> Column:
     ``F.round`` allocates a big decimal for every row; this stays in machine arithmetic. A value
     too large to have that many decimals is returned as it is.
     """
-    value = _column(value)
+    value = as_column(value)
     scale = 10.0**decimals
     units = (value * scale + F.signum(value) * 0.5).try_cast("long")
     return F.coalesce(units / scale, value)
@@ -56,5 +56,6 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 
-def _column(value: Column | str) -> Column:
+def as_column(value: Column | str) -> Column:
+    """The column of a given name, or the expression itself."""
     return F.col(value) if isinstance(value, str) else value

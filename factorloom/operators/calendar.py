@@ -1,7 +1,8 @@
 """The trading calendar: the dates that the data holds, with no outside list of holidays.
 
-A century has fewer than 40,000 days however many tickers trade on them. That is the bound under
-which the tables here are ordered in one task and broadcast.
+A century has fewer than 40,000 days however many tickers trade on them, and even corrupt dates of
+every four-digit year would make fewer than four million. That is the bound under which the tables
+here are ordered in one task and broadcast.
 """
 
 from datetime import date

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorloom.functions.numeric import as_column
 from factorloom.operators.joins import join_lookup
 from factorloom.settings import MAX_GROUP_ROWS
 from factorloom.sources.scratch import materialize
@@ -113,7 +114,10 @@ class Groups:
         return cls(stored, list(by), _Slicer.if_needed(stored, list(by)))
 
     def ordered(self, order: Sequence[Column | str], **measures: Measure) -> Groups:
-        """Add a column for each measure, taken along the ascending ``order`` of every group."""
+        """Add a column for each measure, taken along the ascending ``order`` of every group.
+
+        The order and the measures may use only columns that the rows had when they were grouped.
+        """
         if self.slicer is not None:
             return replace(self, rows=self.slicer.measure(self.rows, order, measures))
         window = Window.partitionBy(*self.by).orderBy(*order)
@@ -157,7 +161,8 @@ class _Slicer:
     def measure(
         self, rows: DataFrame, order: Sequence[Column | str], measures: dict[str, Measure]
     ) -> DataFrame:
-        key = F.struct(*order)
+        # A bare value is compared several times faster than a struct of one field.
+        key = F.struct(*order) if len(order) > 1 else as_column(order[0])
         cuts = (
             _sample(self.stored, self.stride)
             .groupBy(*self.by)
@@ -194,10 +199,12 @@ class _Slicer:
         for bit in reversed(range(self.most_cuts.bit_length())):
             passed = F.get("_cuts", below + (2**bit - 1)) < F.col("_key")
             rows = rows.withColumn("_below", below + F.when(passed, 2**bit).otherwise(0))
-        tied = F.get("_cuts", below).eqNullSafe(F.col("_key"))
+        tied = F.coalesce(F.get("_cuts", below) == F.col("_key"), F.lit(False))
         salt = F.pmod(F.hash(*self.stored.columns), F.size("_cuts"))
+        # To prune a join, Catalyst inlines how its key was computed, which would double in size
+        # with every step of the search. It does not look behind a generator.
         return (
-            rows.withColumn("_slice", below * 2 + tied.cast("int"))
+            rows.withColumn("_slice", F.explode(F.array(below * 2 + tied.cast("int"))))
             .withColumn("_salt", F.when(_on_cut(), salt))
             .drop("_cuts", "_below")
         )

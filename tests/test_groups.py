@@ -1,6 +1,8 @@
 """Windows over sliced groups must equal plain windows, with the work spread out."""
 
 import random
+import time
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -63,6 +65,15 @@ def test_slices_grow_so_that_the_cuts_stay_bounded(spark, rows, monkeypatch):
     assert_same_rows(grouped.ordered(["x"], rank=rank()).rows, rows.withColumn("rank", plain))
 
 
+def test_a_search_among_a_million_cuts_is_planned_quickly(spark, rows):
+    with settings(spark, {MAX_GROUP_ROWS: 100}):
+        grouped = Groups.of(rows, ["key"])
+    deep = replace(grouped, slicer=replace(grouped.slicer, most_cuts=1_000_000))
+    started = time.monotonic()
+    assert deep.ordered(["id"], rank=rank()).rows.agg(F.max("rank")).first()[0] == 3000
+    assert time.monotonic() - started < 60
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(200, 260)), (900, 900)]

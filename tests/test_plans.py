@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.catalog import jobs
-from factorloom.operators.joins import join_lookup
+from factorloom.operators.joins import join_lookup, join_salted
 from factorloom.operators.returns import return_panel
 from factorloom.operators.signals import complete_signals
 from factorloom.settings import MAX_BROADCAST_ROWS
 from factorloom.strategies import reversal
 from factorloom.warehouse.store import Warehouse
-from tests.support import day, settings
+from tests.support import assert_same_rows, day, settings
 
 
 @pytest.fixture
@@ -78,3 +78,18 @@ def test_a_lookup_is_broadcast_only_while_small_and_else_splits_hot_keys(spark,
             joined = join_lookup(rows, lookup, ["key"])
         assert len(joined.collect()) == 100_000
         assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
+def test_a_salted_join_is_exact_and_spreads_its_hot_key(spark):
+    rows = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 1500, F.lit(0)))
+    lookup = spark.range(0, 2000, 2).select(F.col("id").alias("key"), F.bin("id").alias("payload"))
+    layout = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, layout):
+        joined = join_salted(rows, lookup, "key", rows_per_task=50)
+        assert_same_rows(joined, rows.join(lookup, "key"))
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert max(size for _, size in tasks) < 400
