@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
+from factorloom.functions.dates import within
 from factorloom.operators.calendar import dates_of, on_last_date
 from factorloom.operators.pnl import accumulate, period_returns
 from factorloom.operators.returns import return_panel
@@ -77,8 +78,8 @@ def run_backtest(
     if isinstance(strategy, DecileStrategy):
         positions = strategy.positions_since(bars, dates_of(bars), start)
     else:
-        positions = priced_positions(return_panel(bars), strategy).where(F.col("date") >= start)
-    return Backtest(positions.withColumn("ret", F.when(F.col("base_date") >= start, F.col("ret"))))
+        positions = priced_positions(return_panel(bars), strategy).where(within("date", start))
+    return Backtest(positions.withColumn("ret", F.when(within("base_date", start), F.col("ret"))))
 
 
 def priced_positions(panel: DataFrame, strategy: Strategy) -> DataFrame:
@@ -111,7 +112,7 @@ def extend_series(series: Table, bars: DataFrame, strategy: DecileStrategy) -> i
 
     start = dates[first_new]
     returns = period_returns(strategy.positions_since(bars, dates, start))
-    rows = materialize(accumulate(stored.unionByName(returns)).where(F.col("date") >= start))
+    rows = materialize(accumulate(stored.unionByName(returns)).where(within("date", start)))
     series.append(rows)
     added = rows.count()
     log.info("added %d dates to %s", added, series.folder.path)

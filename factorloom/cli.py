@@ -1,9 +1,10 @@
-"""The command line: list and run the ready-made jobs, ingest bars, and backtest a strategy."""
+"""The command line: ready-made jobs, ingests, backtests and live jobs."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,22 @@ from factorloom.session import build_session
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.folders import Folder
 from factorloom.sources.scratch import scratch_folder
-from factorloom.strategies import STANDARD_STRATEGIES
+from factorloom.strategies import STANDARD_STRATEGIES, momentum, reversal
+from factorloom.streaming.bars import LatestBars, MonthEndCloses
+from factorloom.streaming.monitor import FeedMonitor
+from factorloom.streaming.signals import LivePortfolio, ReversalSignal
 from factorloom.warehouse.ingest import ingest_bars
 from factorloom.warehouse.store import Warehouse
 
+LIVE_JOBS = {
+    "latest-bars": LatestBars,
+    "month-ends": MonthEndCloses,
+    "reversal-signal": ReversalSignal,
+    "reversal-portfolio": partial(LivePortfolio, strategy=reversal("daily")),
+    "momentum-portfolio": partial(LivePortfolio, strategy=momentum("daily")),
+    "feed-monitor": FeedMonitor,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -61,6 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     backtest.add_argument("--history-start", type=date.fromisoformat, help="first date for signals")
     backtest.add_argument("--output", help="new folder for the P&L and the last portfolio")
     backtest.set_defaults(command=_backtest)
+
+    live = commands.add_parser("live", help="keep a table current from a folder of landing files")
+    live.add_argument("job", choices=LIVE_JOBS)
+    live.add_argument("--landing", required=True, help="folder in which the feed's files land")
+    live.add_argument("--state", required=True, help="folder for the job's tables and checkpoint")
+    live.add_argument("--every", help="interval, such as '5 minutes'; else catch up and stop")
+    live.set_defaults(command=_run_live)
     return parser
 
 
@@ -104,6 +124,13 @@ def _backtest(options: argparse.Namespace) -> None:
     _show("Profit and loss, newest first", saved.pnl.orderBy(F.desc("date")))
 
 
+def _run_live(options: argparse.Namespace) -> None:
+    spark = build_session()
+    job = LIVE_JOBS[options.job](Folder(spark, options.state))
+    job.start(Folder(spark, options.landing), options.every).awaitTermination()
+    _show("Result", job.result())
+
+
 def _show(title: str, rows: DataFrame) -> None:
     print(title)
     rows.show(truncate=False)

@@ -23,11 +23,16 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def within(column: str, start: date | None, end: date | None) -> Column:
+def date_literal(day: date | None) -> Column:
+    """A constant date. ``F.lit`` fails on early years, as in the placeholder 0001-01-01."""
+    return F.lit(None if day is None else day.isoformat()).cast("date")
+
+
+def within(column: str, start: date | None, end: date | None = None) -> Column:
     """Whether a date column lies in a range, both ends included. ``None`` leaves an end open."""
     condition = F.lit(True)
     if start is not None:
-        condition &= F.col(column) >= start
+        condition &= F.col(column) >= date_literal(start)
     if end is not None:
-        condition &= F.col(column) <= end
+        condition &= F.col(column) <= date_literal(end)
     return condition

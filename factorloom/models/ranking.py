@@ -9,13 +9,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numeric import finite
+from factorloom.functions.numeric import finite, or_zero
 from factorloom.operators.returns import distinct_bars, ticker_history, with_returns
 from factorloom.operators.rows import in_fixed_layout
-from factorloom.operators.signals import with_signals, with_z_scores
+from factorloom.operators.signals import with_signals, with_trailing_sums, with_z_scores
 from factorloom.sources.schemas import BAR_KEY, DATE, DOUBLE, TEXT, schema_of
 from factorloom.sources.scratch import materialize, scratch_folder
-from factorloom.sources.tables import Table
+from factorloom.sources.tables import Partitioning, Table
 
 log = logging.getLogger(__name__)
 
@@ -36,18 +36,20 @@ def ranking_examples(bars: DataFrame) -> DataFrame:
     model of those learns which stocks do better than others, not where the market goes.
     """
     panel = with_returns(distinct_bars(bars.select(*BAR_KEY, "close", "volume")))
-    last_month = ticker_history().rowsBetween(-RETURN_FEATURES["month"], -1)
+    traded, month = F.col("last_traded"), RETURN_FEATURES["month"]
+    known = with_signals(panel, RETURN_FEATURES).withColumn(
+        "last_traded", F.lag(finite(F.log(F.col("close") * F.col("volume")))).over(ticker_history())
+    )
+    last_month = {
+        "squares": F.col("day") * F.col("day"),
+        "traded": or_zero(traded),
+        "traded_days": traded.isNotNull().cast("double"),
+    }
     features = (
-        with_signals(panel, RETURN_FEATURES)
-        .withColumn("traded", finite(F.log(F.col("close") * F.col("volume"))))
-        .withColumns(
-            {
-                "volatility": F.stddev_samp("logret").over(last_month),
-                "liquidity": F.avg("traded").over(last_month),
-                "last_traded": F.lag("traded").over(ticker_history()),
-            }
-        )
-        .withColumn("volume_surge", F.col("last_traded") - F.col("liquidity"))
+        with_trailing_sums(known, month, **last_month)
+        .withColumn("volatility", F.sqrt(F.col("squares") / month))
+        .withColumn("liquidity", F.try_divide("traded", "traded_days"))
+        .withColumn("volume_surge", traded - F.col("liquidity"))
         .where(F.col("quarter").isNotNull())
         .select("date", "ticker", "ret", *FEATURES)
     )
@@ -70,23 +72,25 @@ def walk_forward_scores(
         minInstancesPerNode=20,
         seed=seed,
     )
-    examples = assembler.transform(materialize(examples))
-    yearly_rows = dict(examples.groupBy(F.year("date")).count().collect())
-    scores = Table(scratch_folder(examples.sparkSession, "scores"), _SCORES)
+    spark = examples.sparkSession
+    by_year = Partitioning("date", "year", gather=False)
+    stored = Table(scratch_folder(spark, "examples"), examples.schema, by_year)
+    stored.create(examples)
+    yearly_rows = dict(stored.read().groupBy(F.year("date")).count().collect())
+    scores = Table(scratch_folder(spark, "scores"), _SCORES)
     scores.create()
 
+    def of_years(first: int, last: int) -> DataFrame:
+        return assembler.transform(stored.read(date(first, 1, 1), date(last, 12, 31)))
+
     for year in sorted(yearly_rows):
         past = range(year - training_years, year)
         rows = sum(yearly_rows.get(earlier, 0) for earlier in past)
         if rows < LEAST_TRAINING_ROWS:
             continue
-        training = _of_years(examples, past[0], past[-1])
+        training = of_years(past[0], past[-1])
         partitions = math.ceil(rows / _ROWS_PER_PARTITION)
         model = forest.fit(in_fixed_layout(training, BAR_KEY, partitions))
-        scores.append(model.transform(_of_years(examples, year, year)).select(*_SCORES.names))
+        scores.append(model.transform(of_years(year, year)).select(*_SCORES.names))
         log.info("scored %d with a forest trained on %d examples", year, rows)
     return scores.read()
-
-
-def _of_years(examples: DataFrame, first: int, last: int) -> DataFrame:
-    return examples.where(F.col("date").between(date(first, 1, 1), date(last, 12, 31)))

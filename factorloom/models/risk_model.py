@@ -1,7 +1,7 @@
 """A fundamental factor model of monthly risk, estimated from daily bars.
 
 A stock's return is its exposures times the factor returns, plus a part of its own. The factors are
-the market, six styles and the largest exchanges. Everything dated a month uses earlier bars only.
+the market, six styles and the main exchanges. Everything dated a month uses earlier bars only.
 """
 
 from dataclasses import dataclass
@@ -65,8 +65,7 @@ def estimate_risk_model(bars: DataFrame, records: DataFrame) -> RiskModel:
         .drop("base_date")
     )
     styles = materialize(join_as_of(_styles(days), listings(records)))
-    largest = styles.groupBy("exchange").count().orderBy(F.desc("count"), "exchange")
-    exchanges = [row.exchange for row in largest.take(EXCHANGE_FACTORS)]
+    exchanges = _factor_exchanges(styles)
     loadings = F.array(
         F.lit(1.0),
         *(f"{style}_z" for style in STYLES),
@@ -106,6 +105,13 @@ def _styles(days: DataFrame) -> DataFrame:
     return styles.where((F.col("days") >= LEAST_DAYS) & (F.col("volatility") >= LEAST_VOLATILITY))
 
 
+def _factor_exchanges(styles: DataFrame) -> list[str]:
+    """The first exchanges to appear, the larger first. Later months cannot change that choice."""
+    sizes = styles.groupBy("exchange", "date").count()
+    debuts = sizes.groupBy("exchange").agg(F.min(F.struct("date", -F.col("count"))).alias("debut"))
+    return [row.exchange for row in debuts.orderBy("debut", "exchange").take(EXCHANGE_FACTORS)]
+
+
 def _factor_returns(explained: DataFrame) -> dict[date, np.ndarray]:
     """Regress each day's returns on the exposures.
 

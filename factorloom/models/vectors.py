@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.numeric import is_finite
 from factorloom.operators.calendar import dates_of, with_date_index
 from factorloom.sources.scratch import materialize
 
@@ -58,12 +59,14 @@ def holding_vectors(panel: DataFrame) -> ReturnVectors:
 
 def _histories(panel: DataFrame) -> DataFrame:
     observed = with_date_index(panel).where(F.col("ret").isNotNull())
-    return observed.groupBy("ticker").agg(
+    histories = observed.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("date_idx", "ret"))).alias("history"),
         F.count("*").alias("n"),
         F.avg("ret").alias("mean"),
         (F.var_pop("ret") * F.count("*")).alias("squares"),
     )
+    # One ticker whose returns overflow would turn every sum over tickers into NaN.
+    return histories.where(is_finite("squares"))
 
 
 def _spread_out(entry: Callable[[Column], Column], missing: Column, periods: int) -> Column:

@@ -29,7 +29,7 @@ def with_bins(
     """Add ``n``, the size of the row's cross-section, and a bin from 0 to 9 for each signal.
 
     ``bins`` maps the name of each new column to the signal that it sorts on. Ties share the lower
-    bin. Rows that lack a signal are dropped, and so are cross-sections of ten rows or fewer.
+    bin. Rows that lack a signal or a key are dropped, as are cross-sections of ten rows or fewer.
     """
     return _binned(_cross_sections(signals, bins, by), bins)
 
@@ -103,7 +103,7 @@ def breakpoints(signals: DataFrame, signal: str) -> DataFrame:
 
 
 def _cross_sections(signals: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> Groups:
-    return Groups.of(signals.dropna(subset=list(bins.values())), by)
+    return Groups.of(signals.dropna(subset=[*by, *bins.values()]), by)
 
 
 def _binned(sections: Groups, bins: Mapping[str, str]) -> DataFrame:

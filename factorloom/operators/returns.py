@@ -1,11 +1,12 @@
 """Simple returns along each ticker's own rows."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
+from factorloom.functions.dates import date_literal, within
 from factorloom.functions.numeric import finite, is_finite
 from factorloom.sources.dataset import BarSource
 from factorloom.sources.schemas import BAR_KEY
@@ -51,14 +52,14 @@ def return_panel_since(bars: DataFrame, start: date) -> DataFrame:
     given as the day before ``start``.
     """
     openings = (
-        bars.where((F.col("date") < start) & is_finite("close"))
+        bars.where(~within("date", start) & is_finite("close"))
         .groupBy("ticker")
         .agg(F.max_by("close", "date").alias("close"))
-        .withColumn("date", F.lit(start - timedelta(days=1)))
+        .withColumn("date", F.date_sub(date_literal(start), 1))
     )
-    recent = bars.where(F.col("date") >= start).select(*BAR_KEY, "close")
+    recent = bars.where(within("date", start)).select(*BAR_KEY, "close")
     panel = return_panel(recent.unionByName(openings))
-    return panel.where(F.col("date") >= start)
+    return panel.where(within("date", start))
 
 
 def load_returns(

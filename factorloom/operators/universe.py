@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.functions.dates import date_literal
 from factorloom.operators.calendar import calendar_of
 from factorloom.operators.components import connected_components
 from factorloom.operators.joins import join_lookup
@@ -33,7 +34,7 @@ def attribute_text() -> Column:
 def snapshot(records: DataFrame, day: date | None = None) -> DataFrame:
     """The records downloaded on ``day``, by default those of the latest download."""
     day = day or records.agg(F.max("snapshot_date")).first()[0]
-    return records.where(F.col("snapshot_date") == F.lit(day))
+    return records.where(F.col("snapshot_date") == date_literal(day))
 
 
 def flatten_assets(records: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strategy_trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each standard strategy's annual return before and after costs, and the cost that it bears."""
+    """Each standard strategy's turnover, annual return before and after costs, and break-even."""
     data, summaries = Dataset(spark, data_dir), []
     for frequency, (name, strategy) in product(Frequency, STANDARD_STRATEGIES.items()):
         backtest = run_backtest(data, None, None, frequency, strategy(frequency))

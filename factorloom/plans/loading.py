@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
+from factorloom.functions.dates import date_literal
 from factorloom.operators.feed import deliveries, last_delivered, normalize, of_frequency
 from factorloom.plans.common import (
     FINAL_MONTH,
@@ -77,7 +78,7 @@ def archive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = RawArchive(scratch_folder(spark, "archive"))
     archive.store(feed)
     newest = feed.agg(F.max("end_date")).first()[0]
-    archive.store(feed.where(F.col("end_date") == F.lit(newest)))
+    archive.store(feed.where(F.col("end_date") == date_literal(newest)))
     return archive.listing()
 
 

@@ -13,7 +13,7 @@ from factorloom.sources import schemas
 
 
 class BarSource(Protocol):
-    """Anything that serves stored bars: a ``Dataset`` or a ``Warehouse``."""
+    """Anything that serves stored bars, such as a ``Dataset`` or a ``Warehouse``."""
 
     def bars(
         self, frequency: Frequency | str, start: date | None = None, end: date | None = None

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from factorloom.functions.dates import within
+from factorloom.functions.dates import date_literal, within
 from factorloom.sources.folders import Folder, OwnFolder
 from factorloom.sources.local import local_table
 from factorloom.sources.schemas import DATE
@@ -23,7 +23,7 @@ class Partitioning:
     """One directory for each ``"month"`` or ``"year"`` of a date column.
 
     A write first gathers each period's rows, so that it makes few files. That shuffle is wasted on
-    a table whose writes cover only a period or two, which should turn ``gather`` off.
+    a table whose writes cover only a few periods, which should turn ``gather`` off.
     """
 
     column: str
@@ -32,7 +32,7 @@ class Partitioning:
 
     def of(self, day: date | None = None) -> Column:
         """The first day of the partition that holds ``day``, by default each row's own date."""
-        return F.trunc(F.col(self.column) if day is None else F.lit(day), self.unit)
+        return F.trunc(F.col(self.column) if day is None else date_literal(day), self.unit)
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class Table:
             return self.read()
         # At most one value per calendar month.
         periods = [row[0] for row in rows.select(self.partitioning.of()).distinct().collect()]
-        touched = F.col(_PERIOD).isin(periods)
+        touched = F.col(_PERIOD).isin([date_literal(period) for period in periods])
         if None in periods:
             touched |= F.col(_PERIOD).isNull()
         return self._scan().where(touched).drop(_PERIOD)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
+from factorloom.functions.dates import within
 from factorloom.functions.quantiles import BOTTOM_BIN, TOP_BIN
 from factorloom.operators.calendar import dates_of, on_last_date, with_date_totals
 from factorloom.operators.deciles import long_short
@@ -50,7 +51,7 @@ class DecileStrategy:
             panel = return_panel_since(bars, dates[first_needed])
         else:
             panel = return_panel(bars)
-        return self.positions(panel).where(F.col("date") >= start)
+        return self.positions(panel).where(within("date", start))
 
     def latest_portfolio(self, bars: DataFrame) -> DataFrame:
         """The holdings of the last date that has any, from as little history as possible."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
+from factorloom.functions.dates import within
 from factorloom.functions.numeric import is_positive
 from factorloom.operators.joins import join_lookup
 from factorloom.operators.returns import with_returns
@@ -38,7 +39,7 @@ class ReversalSignal(HistoryJob):
         start = earliest.replace(day=1)
         panel = with_returns(self._bars_behind(start))
         signals = with_signals(panel, {"rev": _LOOKBACK}, across_gaps=True)
-        revised = signals.where(F.col("date") >= start).select(*_SIGNALS.names)
+        revised = signals.where(within("date", start)).select(*_SIGNALS.names)
         self._signals.replace_partitions(revised)
 
     def result(self) -> DataFrame:
@@ -49,9 +50,12 @@ class ReversalSignal(HistoryJob):
 
         That is the recent bars, and the whole history of just those tickers that have too few.
         """
+        if start <= date.min + _WARM_UP:
+            return self.history.read()
         recent = self.history.read(start - _WARM_UP)
-        warm = F.count_if((F.col("date") < start) & is_positive("close")) > _LOOKBACK
-        sparse = recent.groupBy("ticker").agg((~warm & (F.max("date") >= start)).alias("sparse"))
+        is_revised = within("date", start)
+        warm = F.count_if(~is_revised & is_positive("close")) > _LOOKBACK
+        sparse = recent.groupBy("ticker").agg((~warm & F.bool_or(is_revised)).alias("sparse"))
         older = self.history.read(end=start - _WARM_UP - timedelta(days=1))
         needed = join_lookup(older, sparse.where("sparse"), ["ticker"], "left_semi")
         return recent.unionByName(needed)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.frequency import Frequency
-from factorloom.functions.dates import utc_date
+from factorloom.functions.dates import utc_date, within
 from factorloom.operators.feed import (
     ARRIVAL,
     REQUEST,
@@ -133,12 +133,8 @@ def ingest_bars(
     if stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {STEPS}, not {stop_after!r}")
     ingest = BarIngest(warehouse, frequency)
-    if start is not None:
-        feed = feed.where(F.col("start_date") == start)
-    if end is not None:
-        feed = feed.where(F.col("end_date") == end)
-
-    ingest.stage(feed, warehouse.universe(records))
+    selected = feed.where(within("start_date", start, start) & within("end_date", end, end))
+    ingest.stage(selected, warehouse.universe(records))
     if stop_after == "stage":
         return _report(ingest.staged().limit(0))
     report = ingest.insert()

@@ -1,6 +1,7 @@
 """Changing a core table: adding bars, applying corrections and rewriting it in order."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +54,12 @@ def apply_corrections(core: Table, bars: DataFrame) -> DataFrame:
     return changes.select(*BAR_KEY, "action")
 
 
+def compact_recent(core: Table, since: date) -> None:
+    """Rewrite in place, without repeats, the partitions that many small appends have fragmented."""
+    core.recover()
+    core.replace_partitions(distinct_bars(core.read_around(core.read(since))))
+
+
 def compact(bars: DataFrame, folder: Folder) -> DataFrame:
     """Rewrite bars into ``folder`` without repeats and in ticker and date order.
 

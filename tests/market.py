@@ -18,6 +18,7 @@ ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -5.0]
 
 DAYS = list(pd.bdate_range("2023-10-02", "2025-01-31").date)
 MONTHS = list(pd.date_range("2021-06-01", "2025-02-01", freq="MS").date)
+PLACEHOLDERS = [date.min, date.max]
 LAST_STORED = date(2024, 12, 18)
 
 BATCHES = [
@@ -132,6 +133,7 @@ def _feed(dice: random.Random, daily: list[dict], monthly: list[dict]) -> list[d
                 row |= {"close": bar["close"] / 2, "volume": bar["volume"] * 2}
             rows += [row] + [row | dice.choice(faults)] * (dice.random() < 0.2)
     polled = next(row for row in rows if row["symbol"] == "T12" and row["date"] > LAST_STORED)
+    rows += [polled | {"timestamp": datetime.combine(day, time(12), UTC)} for day in PLACEHOLDERS]
     rows += [polled | {"volume": dice.choice([1.0, 2.0, None, math.nan])} for _ in range(800)]
 
     ids = dice.sample(range(10 * len(rows)), len(rows))

@@ -58,7 +58,7 @@ def closes(spark: SparkSession, **tickers: list) -> DataFrame:
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """One column's values, by default in ticker and date order."""
     order = order or [key for key in ("ticker", "date") if key in rows.columns]
-    return [row[name] for row in rows.orderBy(*order).collect()]
+    return [value for (value,) in rows.orderBy(*order).select(name).collect()]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -11,6 +11,7 @@ from factorloom.operators.returns import return_panel
 from factorloom.operators.signals import complete_signals
 from factorloom.settings import MAX_BROADCAST_ROWS
 from factorloom.strategies import reversal
+from factorloom.warehouse.research import BucketedBars
 from factorloom.warehouse.store import Warehouse
 from tests.support import assert_same_rows, day, settings
 
@@ -35,6 +36,17 @@ def test_signals_read_three_columns_of_the_range_and_share_one_sort(market, plan
     assert outline.count("Sort [ticker") == 1
 
 
+def test_signals_from_a_bucketed_copy_need_no_shuffle_of_the_bars(spark, market, plan_of):
+    copy = BucketedBars(spark, "research")
+    copy.copy_from(market, "daily", buckets=4)
+    fast, plain = (
+        complete_signals(return_panel(source.bars("daily", day(1))), rev=22)
+        for source in (copy, market)
+    )
+    assert "Exchange hashpartitioning(ticker" not in plan_of(fast)
+    assert_same_rows(fast, plain)
+
+
 def test_bins_and_weights_take_one_shuffle(market, plan_of):
     assert plan_of(reversal()(return_panel(market.bars("daily")))).count("Exchange") == 1
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from factorloom.nightly import ingest_and_backtest
 from factorloom.operators.prices import stack_prices
-from factorloom.sources.schemas import ASSET_RECORDS, BAR_FEED, BARS
+from factorloom.sources.schemas import ASSET_RECORDS, BAR_FEED, BAR_KEY, BARS
 from factorloom.strategies import reversal
 from factorloom.warehouse.ingest import BarIngest, backfill, ingest_bars, stage_request
 from factorloom.warehouse.landing import RawArchive, screen_feed
-from factorloom.warehouse.merge import apply_corrections, compact
+from factorloom.warehouse.merge import apply_corrections, compact, compact_recent
 from factorloom.warehouse.store import Warehouse
 from tests.support import assert_same_rows, column, day, frame, settings, tuples
 
@@ -176,6 +176,16 @@ def test_compaction_orders_and_numbers_rows_across_files(spark, market, folder,
     assert_same_rows(compact(once.drop("position"), folder / "twice"), once)
 
 
+def test_recent_partitions_are_compacted_whole_and_in_place(warehouse, market):
+    core, bars = warehouse.core_table("monthly"), market.bars("monthly").dropDuplicates(BAR_KEY)
+    core.create(bars)
+    older = {file for file in files_in(warehouse) if "2024" not in file.parent.name}
+    core.append(bars.where("date >= '2024-06-01'"))
+    compact_recent(core, since=date(2024, 9, 1))
+    assert_same_rows(core.read(), bars)
+    assert len(files_in(warehouse) - older) == 1 and older < files_in(warehouse)
+
+
 def test_screening_puts_every_delivery_on_one_side(market, folder):
     screening = screen_feed(market.feed(), market.asset_records(), folder / "screened")
     both = screening.accepted.unionByName(screening.quarantined.drop("reason"))
