@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from factorloom.sources import schemas
 
-ODD_TICKERS = ["BRK.B", "t01", " T02", "", "Ünï", "Ａ", "\U0001d400"]
+ODD_TICKERS = ["QQX.B", "t01", " T02", "", "Ünï", "Ａ", "\U0001d400"]
 TICKERS = [f"T{number:02}" for number in range(33)] + ODD_TICKERS
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -5.0]
 

@@ -30,9 +30,9 @@ def test_an_ingested_warehouse_can_be_backtested(market, tmp_path, capsys):
 
 def test_a_live_job_catches_up_with_its_landing_folder(market, tmp_path, capsys):
     landing = str(tmp_path / "landing")
-    market.feed().where("symbol = 'BRK.B'").write.parquet(landing)
+    market.feed().where("symbol = 'QQX.B'").write.parquet(landing)
     main(["live", "latest-bars", "--landing", landing, "--state", str(tmp_path / "state")])
-    assert capsys.readouterr().out.count("BRK.B") == 1
+    assert capsys.readouterr().out.count("QQX.B") == 1
 
 
 def test_an_unknown_job_is_refused():
