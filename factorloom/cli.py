@@ -85,10 +85,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
+    lines = []
     for area, members in groupby(jobs().values(), key=lambda job: job.area):
-        print(area)
-        for job in members:
-            print(f"  {job.name:31}{job.summary}")
+        lines += [f"{area}\n", *(f"  {job.name:31}{job.summary}\n" for job in members)]
+    print("".join(lines), end="")
 
 
 def _run_job(options: argparse.Namespace) -> None:
