@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.joins import join_lookup
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import Passes, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The root is the component's least node. Roots themselves, and nodes without links, have no row.
     """
-    edges = _stored_edges(links)
+    passes = Passes(links.sparkSession)
+    with passes.next():
+        edges = _stored_edges(links)
     while not _only_stars(edges):
-        edges = _small_star(_large_star(edges))
+        with passes.next():
+            edges = _small_star(_large_star(edges))
     return edges.toDF("node", "root")
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -29,7 +30,12 @@ class Folder:
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""
-        return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
+        return Folder(self.spark, self._qualified().getParent().toString())
+
+    @property
+    def address(self) -> tuple[str, str]:
+        """The URI of the file system and the absolute path on it, for clients other than Spark."""
+        return self._files.getUri().toString(), self._qualified().toUri().getPath()
 
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
@@ -66,6 +72,9 @@ class Folder:
         finally:
             draft.discard()
 
+    def _qualified(self) -> JavaObject:
+        return self._files.makeQualified(self._location)
+
 
 class OwnFolder(Folder):
     """A new, uniquely named folder made by this run. No other kind is ever removed."""

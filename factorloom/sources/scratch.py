@@ -4,12 +4,10 @@ A result that several branches of a job read is written there once. Unlike a cac
 table survives the loss of any executor, and it cuts the lineage of iterative jobs.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +31,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames built in the block must not be used after it.
     """
     folder = OwnFolder(_current_folder(spark), "scope")
-    outer = _scope.set(folder)
     try:
-        yield
+        with _writing_to(folder):
+            yield
     finally:
-        _scope.reset(outer)
         folder.discard()
 
 
+class Passes:
+    """The scratch space of a loop in which each pass reads only the tables of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = _current_folder(spark)
+        self._last: OwnFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Keep the scratch tables made in a block, and then remove those of the previous block."""
+        folder = OwnFolder(self._parent, "pass")
+        with _writing_to(folder):
+            yield
+        if self._last is not None:
+            self._last.discard()
+        self._last = folder
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a scan, in their own session or in ``reader``."""
     spark = reader or rows.sparkSession
@@ -50,13 +65,23 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    """The session's checkpoint folder or, if it has none, a folder in its SQL warehouse."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return Path(tempfile.gettempdir()).as_uri()
+    return f"{warehouse}/_scratch"
+
+
+@contextmanager
+def _writing_to(folder: Folder) -> Iterator[None]:
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
 
 
 def _current_folder(spark: SparkSession) -> Folder:
