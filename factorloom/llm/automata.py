@@ -56,14 +56,17 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Auto
 
 
 def bigram_automaton(counts: Mapping[tuple[str, str], int], alphabet: str) -> Automaton:
-    """The automaton whose state is the last character, from add-one counts of neighbouring pairs.
+    """The automaton whose state is the last character, from counts of neighbouring pairs.
 
-    ``END`` stands before the first character of a string as well as after its last.
+    ``END`` stands before the first character of a string as well as after its last. After a rare
+    character, the next one is as likely as it is anywhere.
     """
     symbols = [END, *alphabet]
+    anywhere = [1 + sum(counts.get((last, symbol), 0) for last in symbols) for symbol in symbols]
+    expected = [len(symbols) * n / sum(anywhere) for n in anywhere]
 
     def steps(last: str) -> dict[str, tuple[float, int]]:
-        seen = [counts.get((last, symbol), 0) + 1 for symbol in symbols]
+        seen = [counts.get((last, symbol), 0) + n for symbol, n in zip(symbols, expected)]
         return {s: (math.log(seen[state] / sum(seen)), state) for state, s in enumerate(symbols)}
 
     return Automaton([steps(last) for last in symbols])

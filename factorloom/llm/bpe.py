@@ -3,7 +3,10 @@
 A task reduces many megabytes of documents to their distinct words and lays those end to end. An
 inverted index lists, for each mergeable pair of tokens, the positions where it stands. The merges are
 then applied in rank order, each to all its positions at once, and only the pairs next to a merged
-token are indexed anew. The ids equal those of ``tiktoken``. Nothing is shuffled.
+token are indexed anew. Nothing is shuffled.
+
+The ids equal those of ``tiktoken``, except around letters so new to Unicode that only one of that
+library and the ``regex`` package knows them.
 """
 
 import base64
@@ -94,7 +97,7 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("binary")
     def decode(batch: pa.Array) -> pa.Array:
         values, offsets = flattened(batch)
-        spelled = tokens.take(values)
+        spelled = tokens.take(pa.array(values, mask=(values < 0) | (values >= len(tokens))))
         if spelled.null_count:
             raise ValueError("an id is not in the vocabulary")
         data, ends = raw_bytes(spelled)

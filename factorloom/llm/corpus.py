@@ -5,6 +5,7 @@ never clash with their own. Operators that judge each row alone return one row f
 Those that compare documents first apply ``distinct_documents``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,17 +56,24 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id``, with all its columns.
 
     Rows without an id are left out, because no result could refer to them. Of rows that share an id,
-    one with the greatest text stays. Only such rows are shuffled; the others are just counted.
+    one with the greatest text stays.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        chosen = F.max_by(F.struct("*"), or_empty("text")).alias("row")
+        return rows.groupBy("doc_id").agg(chosen).select("row.*")
+
+    return merge_repeated(docs.where(F.col("doc_id").isNotNull()), "doc_id", greatest)
+
+
+def merge_repeated(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``merge`` to the rows that share their key. The others are counted, but not shuffled."""
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
     if repeated.isEmpty():
-        return docs
+        return rows
     repeated = broadcast_if_small(repeated)
-    chosen = F.max_by(F.struct("*"), or_empty("text")).alias("row")
-    merged = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(chosen)
-    single = docs.join(repeated, "doc_id", "left_anti")
-    return _in_order_of(docs, single.unionByName(merged.select("row.*")))
+    merged = merge(rows.join(repeated, key, "left_semi"))
+    return _in_order_of(rows, rows.join(repeated, key, "left_anti").unionByName(merged))
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from factorloom.llm.corpus import or_empty
+from factorloom.llm.corpus import merge_repeated, or_empty
 from factorloom.llm.html_tokens import HEADINGS, PROSE_TAGS, TEXT, Node, Page, parse_page
 from factorloom.llm.url_filter import url_part
 from factorloom.llm.wrappers import Term, infer_wrapper
@@ -36,7 +36,7 @@ _MENU_LINK_SHARE = 0.6
 
 
 def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
-    """For each row its ``page_id``, its ``url`` and the ``text`` of the article in its ``html``.
+    """For each distinct ``page_id``, ``url`` and ``html``, the first two and the article's ``text``.
 
     The text has the article's headline and blocks in page order, each with single spaces, divided by
     empty lines. It is empty if the html is null or holds no article. Broken markup is repaired. Pages
@@ -68,8 +68,11 @@ def _host_groups(pages: DataFrame, group_pages: int) -> GroupedData:
     host, html = url_part("url", "host").alias("host"), or_empty("html").alias("html")
     pages = pages.select(F.col("page_id").cast("long"), "url", host, html)
     large = pages.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("salts"))
-    salt = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("salts", F.lit(1)))
-    salted = join_lookup(pages, large.where("salts > 1"), ["host"], "left")
+    # No salt could deal repeated rows apart.
+    keyed = pages.withColumn("key", F.xxhash64("page_id", "url"))
+    distinct = merge_repeated(keyed, "key", lambda rows: rows.distinct())
+    salt = F.pmod(F.xxhash64("key", "html"), F.coalesce("salts", F.lit(1)))
+    salted = join_lookup(distinct, large.where("salts > 1"), ["host"], "left")
     return salted.select(*pages.columns, salt.alias("salt")).groupBy("host", "salt")
 
 

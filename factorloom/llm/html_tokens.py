@@ -35,6 +35,7 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "li": {"li"},
 }
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # As in browsers, elements beyond some depth become siblings. Their text stays.
@@ -81,11 +82,17 @@ def parse_page(html: str) -> Page:
     """Read any string as HTML."""
     reader = _Reader()
     reader.feed(html)
-    reader.close()
+    # What is left unread may be a tag or comment in which a download broke off.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return Page("".join(reader.title), reader.nodes)
 
 
+def _is_ended_by(block: str, open_tag: str) -> bool:
+    return open_tag == "p" or open_tag in _IMPLIED_ENDS.get(block, ())
+
+
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -100,6 +107,9 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attrs}
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        is_block = tag in PROSE_TAGS or tag in _LAYOUT_TAGS
+        if is_block and all(_is_ended_by(tag, unseen) for unseen in self._unseen):
+            self._unseen.clear()
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             if tag == "br":
                 self.handle_data(" ")
@@ -109,9 +119,9 @@ class _Reader(HTMLParser):
             self._unseen.append(tag)
         elif tag == "a":
             self._in_link = "href" in values
-        elif tag in PROSE_TAGS or tag in _LAYOUT_TAGS:
+        elif is_block:
             self.end_block()
-            while (last := self._open[-1].tag) == "p" or last in _IMPLIED_ENDS.get(tag, ()):
+            while _is_ended_by(tag, self._open[-1].tag):
                 self._close_last()
             names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
             self._open.append(self._add(Node(tag, names=tuple(names))))

@@ -3,7 +3,7 @@
 Three patterns find assignments to names like ``password``, access key ids and long hexadecimal strings.
 Every other long run of key characters is a candidate. An automaton is inferred for each kind of
 labelled credential, and a candidate is reported if one of them explains it far better than a model of
-the corpus's own candidates, most of which are just long words. The texts are read once.
+the corpus's ordinary candidates, which are mostly just long words. The texts are read once.
 """
 
 import re
@@ -31,6 +31,7 @@ _PATTERNS = (
     (r"[0-9a-f]{32,}", 0, 32),
 )
 _KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+_WORDS_OR_NUMBERS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[/_-])++|[0-9+/_-]++")
 _FOUND = "array<struct<kind: string, start: long, end: long, secret: string>>"
 _SPANS = "array<struct<kind: string, start: long, end: long, format: string, log_odds: double>>"
 
@@ -54,7 +55,7 @@ def find_secrets(
     found = materialize(_finds_and_candidates(texts(docs), min_length))
     strings = found.select(F.inline("found"))
     formats = learn_formats(strings if credentials is None else credentials)
-    background = _background(strings.where(F.col("kind").isNull()))
+    background = _background(strings.where(F.col("kind").isNull()), formats)
     return found.select("doc_id", _judged("found", formats, background, min_log_odds).alias("spans"))
 
 
@@ -99,11 +100,19 @@ def _finds_and_candidates(docs: DataFrame, min_length: int) -> DataFrame:
     return map_blocks(docs, scan_block, f"doc_id long, found {_FOUND}")
 
 
-def _background(candidates: DataFrame) -> Automaton:
-    """A model of ordinary long strings, from the character pairs of all distinct candidates."""
+def _background(candidates: DataFrame, formats: dict[str, Automaton]) -> Automaton:
+    """A model of ordinary long strings, from the character pairs of all such distinct candidates.
+
+    Those are plain words or numbers, and whatever no format could produce. Were the rest counted
+    too, a kind of credential would hide itself by leaking often.
+    """
+
+    def is_ordinary(candidate: str) -> bool:
+        fits = (automaton.log_likelihood(candidate) > -np.inf for automaton in formats.values())
+        return bool(_WORDS_OR_NUMBERS.fullmatch(candidate)) or not any(fits)
 
     def count_pairs(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        joined = "\0".join(["", *python_values(block["text"]), ""])
+        joined = "\0".join(["", *filter(is_ordinary, python_values(block["text"])), ""])
         codes = np.frombuffer(joined.encode(), np.uint8).astype(np.int64)
         counts = np.bincount(codes[:-1] << 8 | codes[1:])
         return np.flatnonzero(counts), counts[counts > 0]

@@ -200,13 +200,13 @@ def _encoder(definition: str) -> tuple[Callable[[pa.Array], pa.ListArray], int]:
         ids = np.array(ids, np.int32)
         return lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), raw_bytes(segments)[1]))
 
-    encode = SegmentEncoder(encode_segments) if _is_plain_byte_bpe(definition) else encode_texts
+    encode = SegmentEncoder(encode_segments) if _is_plain_byte_bpe(tokenizer) else encode_texts
     return encode, len(token_bytes) - 1
 
 
-def _is_plain_byte_bpe(definition: str) -> bool:
+def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its segments, with one character of a token for each byte."""
-    parts = json.loads(definition)
+    parts = json.loads(tokenizer.to_str())
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (

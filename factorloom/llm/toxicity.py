@@ -48,15 +48,17 @@ class Training:
     """Settings of ``fit_toxicity``.
 
     ``max_examples`` bounds the hash sample of confirmed examples. Their ``max_words`` most widespread
-    words are candidates for the vocabulary. One is taken if ``min_examples`` have it and, with fair
-    confidence, at least ``min_toxic_share`` of the documents that have it are toxic. ``sparsity`` is
-    the price of one unit of weight, in units of the loss on one example.
+    words are candidates for the vocabulary. One is taken if ``min_examples`` have it, an estimated
+    ``min_toxic_share`` of the documents that have it are toxic, and the log-likelihood ratio against
+    chance reaches ``min_evidence``. ``sparsity`` is the price of one unit of weight, in units of the
+    loss on one example.
     """
 
     max_examples: int = 50_000
     max_words: int = 65_536
     min_examples: int = 3
     min_toxic_share: float = 0.5
+    min_evidence: float = 5.0
     shard_documents: int = 100_000
     sparsity: float = 0.15
     steps: int = 300
@@ -106,7 +108,7 @@ def fit_toxicity(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), _INITIAL_BIAS)
 
     confirmed_share = min(1.0, n_examples / (prior * n_docs))
-    vocabulary = pd.Index(_telling_words(docs, examples, confirmed_share, training))
+    vocabulary = pd.Index(_telling_words(docs, examples, confirmed_share, prior, training))
     positive = _patterns(examples, vocabulary, shards=1).toArrow()
 
     def train(unlabelled: pa.Table) -> pa.Table:
@@ -142,7 +144,7 @@ def _examples(docs: DataFrame, confirmed: DataFrame, most: int) -> DataFrame:
 
 
 def _telling_words(
-    docs: DataFrame, examples: DataFrame, confirmed_share: float, training: Training
+    docs: DataFrame, examples: DataFrame, confirmed_share: float, prior: float, training: Training
 ) -> np.ndarray:
     """The words whose documents are mostly toxic, given the share of toxic ones that are examples."""
 
@@ -156,8 +158,14 @@ def _telling_words(
     frequent = counted.where(F.col("n") >= training.min_examples).orderBy(F.desc("n"), "word")
     words, in_examples = (c.to_numpy() for c in frequent.limit(training.max_words).toArrow())
     in_docs = _document_frequencies(docs, pd.Index(words))
-    toxic_share = _wilson_lower_bound(in_examples, in_docs) / confirmed_share
-    return words[toxic_share >= training.min_toxic_share]
+    toxic_share = np.minimum(in_examples / in_docs / confirmed_share, 1)
+
+    def log_likelihood(share: np.ndarray | float) -> np.ndarray:
+        chance = np.minimum(share * confirmed_share, 1 - 1e-9)
+        return in_examples * np.log(chance) + (in_docs - in_examples) * np.log1p(-chance)
+
+    evidence = log_likelihood(toxic_share) - log_likelihood(prior)
+    return words[(toxic_share >= training.min_toxic_share) & (evidence >= training.min_evidence)]
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
@@ -229,10 +237,5 @@ def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _wilson_lower_bound(hits: np.ndarray, trials: np.ndarray, z: float = 2.0) -> np.ndarray:
-    margin = z * np.sqrt(hits * (trials - hits) / trials + z * z / 4)
-    return (hits + z * z / 2 - margin) / (trials + z * z)
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
