@@ -6,7 +6,6 @@ starts from the best of several clusterings of a sample's common factors, and Sp
 iteration over all tickers from there.
 """
 
-import logging
 from functools import partial
 
 import numpy as np
@@ -17,12 +16,10 @@ from pyspark.sql import functions as F
 from factorloom.models.matrices import as_matrix, sum_matrix
 from factorloom.models.vectors import ReturnVectors
 
-log = logging.getLogger(__name__)
-
 WARM_START_TICKERS = 1024
 
 _STARTS = 10
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
 
 # The iteration ends when at most this share of the tickers would still change cluster.
 _SETTLED_SHARE = 0.001
@@ -53,7 +50,7 @@ def cluster_tickers(vectors: ReturnVectors, clusters: int = 8, seed: int = 0) ->
             break
         centres = means = moved_to
     else:
-        log.warning("the clusters had not settled after %d passes", _MAX_PASSES)
+        raise ArithmeticError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
     @F.arrow_udf("cluster int, distance double")
     def placed(vector: pa.Array) -> pa.Array:

@@ -11,6 +11,8 @@ import numpy as np
 MAX_STEPS = 200
 _STEP_TOLERANCE = 1e-8
 _SLOPE_TOLERANCE = 1e-10
+_GRADIENT_TOLERANCE = 1e-11
+_REMEMBERED_MOVES = 20
 _LOSS_NOISE = 1e-11
 _FIRST_DAMPING = 1e-3
 _LEAST_DAMPING = 1e-9
@@ -48,6 +50,42 @@ class NewtonSearch:
         return NewtonSearch(self.trial - step, self.trial, float(loss), bool(done))
 
 
+@dataclass(frozen=True)
+class SecantSearch:
+    """A search by L-BFGS, for a point so long that no matrix over its entries may be formed.
+
+    In place of a Hessian it remembers its last ``moves`` and how the gradient changed along each.
+    Once it is ``done``, ``trial`` is the minimum.
+    """
+
+    trial: np.ndarray
+    best: np.ndarray
+    best_gradient: np.ndarray
+    moves: np.ndarray
+    changes: np.ndarray
+    best_loss: float = math.inf
+    done: bool = False
+
+    @classmethod
+    def from_origin(cls, length: int) -> SecantSearch:
+        """A search that has not evaluated anything yet."""
+        return cls(*np.zeros((3, length)), *np.zeros((2, 0)))
+
+    def advance(self, loss: float, gradient: np.ndarray) -> SecantSearch:
+        """Move on, given a strictly convex loss and its gradient at ``trial``."""
+        if not _no_worse(loss, self.best_loss):
+            return replace(self, trial=self.best + (self.trial - self.best) / 4)
+        if np.linalg.norm(gradient) <= _GRADIENT_TOLERANCE * (1 + np.linalg.norm(self.trial)):
+            return replace(self, done=True)
+        moves, changes = (history.reshape(-1, len(gradient)) for history in (self.moves, self.changes))
+        move, change = self.trial - self.best, gradient - self.best_gradient
+        if move @ change > 0:
+            moves = np.vstack([moves, move])[-_REMEMBERED_MOVES:]
+            changes = np.vstack([changes, change])[-_REMEMBERED_MOVES:]
+        trial = self.trial - _secant_step(gradient, moves, changes)
+        return SecantSearch(trial, self.trial, gradient, moves.ravel(), changes.ravel(), float(loss))
+
+
 def minimize(terms_at: TermsAt, penalty: np.ndarray) -> np.ndarray:
     """The point ``p`` that minimizes the loss plus ``sum(penalty * p**2) / 2``."""
     search = NewtonSearch(np.zeros(len(penalty)), np.zeros(len(penalty)))
@@ -108,5 +146,19 @@ def _quadratic_minimum(
     return point
 
 
+def _secant_step(gradient: np.ndarray, moves: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """The gradient times the inverse of a Hessian that explains the remembered changes."""
+    if not len(moves):
+        return gradient / np.linalg.norm(gradient)
+    step, shares = gradient, []
+    for move, change in zip(moves[::-1], changes[::-1]):
+        shares.append(move @ step / (move @ change))
+        step = step - shares[-1] * change
+    step = step * (moves[-1] @ changes[-1]) / (changes[-1] @ changes[-1])
+    for move, change, share in zip(moves, changes, shares[::-1]):
+        step = step + (share - change @ step / (move @ change)) * move
+    return step
+
+
 def _no_worse(loss: float, best_loss: float) -> bool:
     return loss <= best_loss + _LOSS_NOISE * (1 + abs(best_loss))

@@ -22,16 +22,17 @@ from factorloom.models.risk_model import RiskModel
 from factorloom.operators.calendar import with_date_totals
 from factorloom.operators.signals import with_z_scores
 from factorloom.sources.local import local_table
-from factorloom.sources.schemas import BAR_KEY, DATE, DOUBLE, TEXT, schema_of
+from factorloom.sources.schemas import BAR_KEY, DATE, DOUBLE, FLAG, TEXT, schema_of
 from factorloom.sources.scratch import materialize, scratch_folder
 from factorloom.sources.tables import Partitioning, Table
 
 log = logging.getLogger(__name__)
 
-_BOOK = schema_of(date=DATE, ticker=TEXT, weight=DOUBLE, trade=DOUBLE)
+_BOOK = schema_of(date=DATE, ticker=TEXT, weight=DOUBLE, trade=DOUBLE, over_turnover=FLAG)
 _PRICES = schema_of(date=DATE, prices=ArrayType(DOUBLE))
 
 # A search starts from the prices that solve a sample of this many stocks, which saves most passes.
+# It always ends on sums over all stocks.
 WARM_START_STOCKS = 1024
 
 # Alphas are scaled to about 1, so at this price a trade is made only if a limit leaves no choice.
@@ -59,24 +60,24 @@ def optimize_book(
 
     The weights have the best expected return for their risk among those that the mandate allows
     from the month before. Stocks that leave the model are sold. If that and the exposure limits
-    cannot be had within the turnover limit, it is exceeded by as little as possible, with a
-    warning.
+    cannot be had within the turnover limit, it is exceeded by as little as possible, and the
+    month's rows are marked ``over_turnover``.
     """
     spark = signals.sparkSession
     forecasts = _forecasts(model, signals, signal, mandate.gross)
-    risk_scales = dict(forecasts.groupBy("date").agg(F.first("risk_scale")).collect())
+    months = forecasts.groupBy("date").agg(F.first("risk_scale"), F.count("*")).collect()
     problems = scratch_folder(spark, "rebalances")
     book = local_table(spark, [], _BOOK)
-    solved = {}
+    solved, parts = {}, np.zeros(3 * len(model.factors) + 1)
     # Turnover ties a month to the one before, so they run in turn, each on its own partition.
-    for month in sorted(risk_scales.keys() & model.covariances.keys()):
+    for month, risk_scale, size in sorted(row for row in months if row.date in model.covariances):
         stocks = _with_holdings(forecasts.where(F.col("date") == month), book, len(model.factors))
         path = (problems / f"date={month}").path
         stocks.write.parquet(path)
         stocks = spark.read.schema(stocks.schema).parquet(path)
 
-        covariance = risk_scales[month] * model.covariances[month]
-        solved[month] = _clearing_prices(stocks, covariance, mandate)
+        covariance = risk_scale * model.covariances[month]
+        solved[month], parts = _clearing_prices(stocks, size, covariance, mandate, parts)
         if solved[month][-1] == _MAX_TURNOVER_PRICE:
             log.warning("exits and exposure limits take turnover past its limit in %s", month)
         book = _traded(stocks, F.lit(solved[month]))
@@ -85,6 +86,7 @@ def optimize_book(
 
     prices = F.broadcast(local_table(spark, solved.items(), _PRICES))
     book = _traded(spark.read.parquet(problems.path).join(prices, "date"), F.col("prices"))
+    book = book.withColumn("over_turnover", F.element_at("prices", -1) == _MAX_TURNOVER_PRICE)
     return book.where((F.col("weight") != 0) | (F.col("trade") != 0)).select(*_BOOK.names)
 
 
@@ -157,10 +159,13 @@ def _surplus(stocks: pa.Table | pa.RecordBatch, prices: np.ndarray) -> np.ndarra
     )
 
 
-def _clearing_prices(stocks: DataFrame, covariance: np.ndarray, mandate: Mandate) -> np.ndarray:
+def _clearing_prices(
+    stocks: DataFrame, size: int, covariance: np.ndarray, mandate: Mandate, start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The prices at which the stocks' own choices keep the limits and pay for the factor risk.
 
     A factor's price has three parts: one for its risk, and one each for its upper and lower limit.
+    The parts are returned too, as the ``start`` of the next month's search.
     """
     factors = len(covariance)
     variances, directions = np.linalg.eigh(covariance)
@@ -184,10 +189,8 @@ def _clearing_prices(stocks: DataFrame, covariance: np.ndarray, mandate: Mandate
         )
 
     sample = stocks.orderBy(F.xxhash64("ticker")).limit(WARM_START_STOCKS).toArrow()
-    share = len(sample) / stocks.count() if len(sample) == WARM_START_STOCKS else 1.0
+    share = min(1.0, len(sample) / size)
     on_sample = partial(dual, lambda prices: _surplus(sample, prices) / share)
-    parts = minimize_within(on_sample, per_part(0.0, 0.0, 0.0), *bounds)
-    if share < 1:
-        on_all = partial(dual, lambda prices: sum_matrix(stocks, partial(_surplus, prices=prices)))
-        parts = minimize_within(on_all, parts, *bounds)
-    return to_prices @ parts
+    on_all = partial(dual, lambda prices: sum_matrix(stocks, partial(_surplus, prices=prices)))
+    parts = minimize_within(on_all, minimize_within(on_sample, start, *bounds), *bounds)
+    return to_prices @ parts, parts

@@ -1,7 +1,7 @@
 """Each stock's most correlated peers, found without comparing every pair of stocks.
 
 A pass sorts the tickers by the sampled landmarks that they resemble most, cuts that order into
-blocks of a fixed size and searches each block. Passes with new landmarks go on until an audit
+blocks of a bounded size and searches each block. Passes with new landmarks go on until an audit
 sample, whose true peers are known, shows that little is left to gain.
 """
 
@@ -19,15 +19,22 @@ from factorloom.models.matrices import as_matrix
 from factorloom.models.vectors import ReturnVectors
 from factorloom.operators.groups import Groups, rank
 from factorloom.operators.joins import join_lookup
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import Passes, materialize
 
 log = logging.getLogger(__name__)
 
 _PAIRS = "ticker string, peer string, similarity double"
 _AUDITED_TICKERS = 256
 _LANDMARKS_PER_BLOCK = 4
+_MAX_PASSES = 100
+
+# A ticker's three nearest landmarks name its neighbourhood, so these tell a billion of them apart.
 _MAX_LANDMARKS = 1024
-_MAX_PASSES = 32
+_NEAREST_LANDMARKS = 3
+
+# Blocks start at this share of the tickers or less, and double every few passes up to their bound.
+_FIRST_BLOCK_SHARE = 0.25
+_PASSES_PER_SIZE = 2
 
 
 def nearest_peers(
@@ -36,30 +43,32 @@ def nearest_peers(
     """Give every ticker ``count`` peers, as ``ticker``, ``place``, ``peer`` and ``similarity``.
 
     Every similarity is exact, but a better peer may be missed. The search ends when the audited
-    tickers' mean similarity is within ``tolerance`` of the best possible.
+    tickers' mean similarity is within ``tolerance`` of the best possible. If it cannot get there,
+    it raises ``ArithmeticError``; a greater ``block_size`` then helps.
     """
-    if block_size < 2 * (count + 1):
+    least_block = 8 * (count + 1)
+    if block_size < least_block:
         raise ValueError(f"a block of {block_size} tickers is too small for {count} peers")
     rows = vectors.rows
     tickers = rows.count()
-    if tickers <= block_size:
-        return _best(_search_blocks(rows.withColumn("block", F.lit(0)), count), count)
-
     audited = _sample(rows, _AUDITED_TICKERS, seed=0)
     is_audited = F.col("ticker").isin(audited["ticker"].to_pylist())
     attainable = _mean_similarity(_best(_search_everywhere(rows, audited, count), count))
-    best = None
-    for seed in range(1, _MAX_PASSES + 1):
-        found = _search_blocks(_in_blocks(rows, tickers, block_size, seed), count)
-        if best is not None:
-            found = found.unionByName(best.drop("place")).dropDuplicates(["ticker", "peer"])
-        best = materialize(_best(found, count))
+
+    first_size = max(least_block, math.ceil(tickers * _FIRST_BLOCK_SHARE))
+    passes, best = Passes(rows.sparkSession), None
+    for number in range(_MAX_PASSES):
+        size = min(block_size, first_size << number // _PASSES_PER_SIZE)
+        with passes.next():
+            found = _search_blocks(_in_blocks(rows, tickers, size, seed=number + 1), count)
+            if best is not None:
+                found = found.unionByName(best.drop("place")).dropDuplicates(["ticker", "peer"])
+            best = materialize(_best(found, count))
         shortfall = attainable - _mean_similarity(best.where(is_audited))
+        log.info("after pass %d, audited peers fall %.4f short of the best", number + 1, shortfall)
         if shortfall <= tolerance:
-            break
-    level = logging.INFO if shortfall <= tolerance else logging.WARNING
-    log.log(level, "after %d passes, audited peers fall %.4f short of the best", seed, shortfall)
-    return best
+            return best
+    raise ArithmeticError(f"after {_MAX_PASSES} passes the peers still fall {shortfall:.4f} short")
 
 
 def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
@@ -70,17 +79,19 @@ def _in_blocks(rows: DataFrame, tickers: int, block_size: int, seed: int) -> Dat
     """Add ``block``. Blocks are cut by rank, so they are even however the tickers cluster."""
     blocks = math.ceil(tickers / block_size)
     sampled = _sample(rows, min(blocks * _LANDMARKS_PER_BLOCK, _MAX_LANDMARKS), seed)
-    landmarks = rows.sparkSession.sparkContext.broadcast(_chained(as_matrix(sampled["vector"])))
+    chained = _chained(as_matrix(sampled["vector"])) if tickers else None
+    landmarks = rows.sparkSession.sparkContext.broadcast(chained)
 
     @F.arrow_udf("long")
     def neighbourhood(vector: pa.Array) -> pa.Array:
         likeness = as_matrix(vector) @ landmarks.value.T
-        second, first = np.argpartition(likeness, (-2, -1), axis=1)[:, -2:].T
-        return pa.array(first * _MAX_LANDMARKS + second)
+        places = np.arange(min(_NEAREST_LANDMARKS, likeness.shape[1]))
+        nearest = np.argpartition(-likeness, places, axis=1)[:, places]
+        return pa.array(nearest @ _MAX_LANDMARKS ** places[::-1])
 
     keys = rows.select(F.lit(0).alias("all"), "ticker", neighbourhood("vector").alias("near"))
     ranked = Groups.of(keys, ["all"]).ordered(["near", "ticker"], place=rank()).rows
-    block = F.floor((F.col("place") - 1) * blocks / tickers)
+    block = F.floor((F.col("place") - 1) * blocks / max(1, tickers))
     return join_lookup(rows, ranked.select("ticker", block.alias("block")), ["ticker"])
 
 
@@ -134,4 +145,4 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _mean_similarity(pairs: DataFrame) -> float:
-    return pairs.agg(F.avg("similarity")).first()[0]
+    return pairs.agg(F.avg("similarity")).first()[0] or 0.0

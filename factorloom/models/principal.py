@@ -69,5 +69,6 @@ def _from_products(vectors: ReturnVectors) -> tuple[float, np.ndarray, np.ndarra
         factor = mixes[:, -1] @ basis
         residual = mixes[:, -1] @ images - values[-1] * factor
         direction = residual - (basis @ residual) @ basis
-        if np.linalg.norm(direction) <= _RESIDUAL_TOLERANCE * values[-1]:
+        is_exact = len(basis) == vectors.periods
+        if is_exact or np.linalg.norm(direction) <= _RESIDUAL_TOLERANCE * values[-1]:
             return values[-1], factor, sums

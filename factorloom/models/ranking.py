@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 RETURN_FEATURES = {"day": 1, "week": 5, "month": 22, "quarter": 63}
 FEATURES = [*RETURN_FEATURES, "volatility", "liquidity", "volume_surge"]
 
-LEAST_TRAINING_ROWS = 500
-
 _SCORES = schema_of(date=DATE, ticker=TEXT, ret=DOUBLE, score=DOUBLE)
 _ROWS_PER_PARTITION = 1_000_000
 
@@ -61,7 +59,7 @@ def walk_forward_scores(
 ) -> DataFrame:
     """Score each year's examples by a forest trained on the ``training_years`` before it.
 
-    Years without enough earlier examples are not scored.
+    A year is skipped, with a line in the log, only if those years hold no example at all.
     """
     assembler = VectorAssembler(inputCols=[f"{name}_z" for name in FEATURES], outputCol="features")
     forest = RandomForestRegressor(
@@ -86,9 +84,10 @@ def walk_forward_scores(
     for year in sorted(yearly_rows):
         past = range(year - training_years, year)
         rows = sum(yearly_rows.get(earlier, 0) for earlier in past)
-        if rows < LEAST_TRAINING_ROWS:
+        if not rows:
+            log.info("%d is not scored: the years before it have no examples", year)
             continue
-        training = of_years(past[0], past[-1])
+        training = of_years(max(past[0], date.min.year), past[-1])
         partitions = math.ceil(rows / _ROWS_PER_PARTITION)
         model = forest.fit(in_fixed_layout(training, BAR_KEY, partitions))
         scores.append(model.transform(of_years(year, year)).select(*_SCORES.names))

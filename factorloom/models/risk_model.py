@@ -1,9 +1,10 @@
 """A fundamental factor model of monthly risk, estimated from daily bars.
 
 A stock's return is its exposures times the factor returns, plus a part of its own. The factors are
-the market, six styles and the main exchanges. Everything dated a month uses earlier bars only.
+the market, six styles and the exchanges. Everything dated a month uses earlier bars only.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,16 +19,14 @@ from factorloom.models.matrices import gram_by_date
 from factorloom.operators.calendar import dates_of, with_date_totals
 from factorloom.operators.returns import distinct_bars, with_returns
 from factorloom.operators.signals import with_z_scores
-from factorloom.operators.universe import join_as_of, listings
+from factorloom.operators.universe import investable_at_the_time
+from factorloom.settings import MAX_MATRIX_CELLS
 from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_KEY, DATE, DOUBLE, schema_of
 from factorloom.sources.scratch import materialize
 
 STYLES = ["beta", "volatility", "liquidity", "price", "last_month", "best_day"]
 
-# Further exchanges get no factor of their own: their stocks load on the market and styles alone.
-EXCHANGE_FACTORS = 8
-
 # Daily returns are limited to this size, so that one bad price cannot dominate an estimate.
 RETURN_LIMIT = 0.5
 
@@ -64,7 +63,7 @@ def estimate_risk_model(bars: DataFrame, records: DataFrame) -> RiskModel:
         .withColumns({"ret": clipped("ret", RETURN_LIMIT), "month": month_start("date")})
         .drop("base_date")
     )
-    styles = materialize(join_as_of(_styles(days), listings(records)))
+    styles = materialize(investable_at_the_time(_styles(days), records))
     exchanges = _factor_exchanges(styles)
     loadings = F.array(
         F.lit(1.0),
@@ -106,10 +105,13 @@ def _styles(days: DataFrame) -> DataFrame:
 
 
 def _factor_exchanges(styles: DataFrame) -> list[str]:
-    """The first exchanges to appear, the larger first. Later months cannot change that choice."""
-    sizes = styles.groupBy("exchange", "date").count()
-    debuts = sizes.groupBy("exchange").agg(F.min(F.struct("date", -F.col("count"))).alias("debut"))
-    return [row.exchange for row in debuts.orderBy("debut", "exchange").take(EXCHANGE_FACTORS)]
+    """Every exchange, in order of appearance, so that later months only add to the list."""
+    debuts = styles.groupBy("exchange").agg(F.min("date").alias("debut"))
+    most = math.isqrt(MAX_MATRIX_CELLS.of(styles.sparkSession))
+    exchanges = [row.exchange for row in debuts.orderBy("debut", "exchange").take(most + 1)]
+    if len(exchanges) > most:
+        raise ValueError(f"the covariances of over {most} exchanges exceed {MAX_MATRIX_CELLS.key}")
+    return exchanges
 
 
 def _factor_returns(explained: DataFrame) -> dict[date, np.ndarray]:

@@ -4,22 +4,22 @@ With correlations shrunk towards zero, a book's correlation matrix is ``AA' + (1
 rows of ``A`` are its members' return vectors times ``sqrt(s)``. Given the book's own return vector,
 each weight follows from a quadratic equation in that weight alone. The search is therefore for that
 one vector, whose length is the number of dates: no matrix over pairs of members is needed, and the
-members of a very large book can be spread over many tasks.
+members of a very large book can be spread over many tasks, which exchange nothing but such vectors.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, fields
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from factorloom.models.matrices import array_sum, as_lists, as_matrix
-from factorloom.models.newton import MAX_STEPS, NewtonSearch, loss_terms, minimize
+from factorloom.models.matrices import array_sum, as_matrix
+from factorloom.models.newton import MAX_STEPS, SecantSearch, loss_terms, minimize
 from factorloom.models.vectors import ReturnVectors
 from factorloom.operators.joins import broadcast_if_small, join_lookup, join_salted
 from factorloom.settings import MAX_MATRIX_CELLS
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import Passes, materialize
 
 # The share of each covariance between two different stocks that is believed.
 SHRINKAGE = 0.9
@@ -43,7 +43,7 @@ def equal_risk_weights(members: DataFrame, vectors: ReturnVectors) -> DataFrame:
     sized = members.join(broadcast_if_small(large), "book_id", "left")
 
     def with_vectors(condition: Column) -> DataFrame:
-        return join_salted(sized.where(condition), vectors.rows, "ticker", capacity)
+        return join_salted(sized.where(condition), vectors.rows, ["ticker"], capacity)
 
     ordinary = with_vectors(F.col("shards").isNull())
     weights = ordinary.groupBy("book_id").applyInArrow(_solve_in_one_task, _WEIGHTS)
@@ -73,18 +73,18 @@ def _solve_across_tasks(members: DataFrame, books: DataFrame, periods: int) -> D
         copies = searches.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         return held.cogroup(copies.groupBy(*shard))
 
-    origin = F.array_repeat(F.lit(0.0), periods)
-    start = {"trial": origin, "best": origin, "best_loss": F.lit(np.inf), "done": F.lit(False)}
-    searches = materialize(books.withColumns(start))
+    start = {name: F.lit(value) for name, value in asdict(SecantSearch.from_origin(periods)).items()}
+    searches, passes = books.withColumns(start), Passes(books.sparkSession)
     for _ in range(MAX_STEPS):
-        terms = materialize(
-            with_members(searches.where(~F.col("done")))
-            .applyInArrow(_shard_terms, "book_id long, line long, cells array<double>")
-            .groupBy("book_id", "line")
-            .agg(array_sum("cells").alias("cells"))
-        )
-        paired = searches.groupBy("book_id").cogroup(terms.groupBy("book_id"))
-        searches = materialize(paired.applyInArrow(_advance, searches.schema))
+        with passes.next():
+            terms = materialize(
+                with_members(searches.where(~F.col("done")))
+                .applyInArrow(_shard_terms, "book_id long, terms array<double>")
+                .groupBy("book_id")
+                .agg(array_sum("terms").alias("terms"))
+            )
+            paired = searches.groupBy("book_id").cogroup(terms.groupBy("book_id"))
+            searches = materialize(paired.applyInArrow(_advance, searches.schema.toNullable()))
         if searches.where(~F.col("done")).isEmpty():
             break
     else:
@@ -99,18 +99,17 @@ def _solve_across_tasks(members: DataFrame, books: DataFrame, periods: int) -> D
 def _shard_terms(shard: pa.Table, search: pa.Table) -> pa.Table:
     if not len(shard) or not len(search):
         return pa.table({})
-    terms = _terms(_loadings(shard), as_matrix(search["trial"])[0])
-    book = pa.repeat(search["book_id"][0], len(terms))
-    return pa.table({"book_id": book, "line": np.arange(len(terms)), "cells": as_lists(terms)})
+    loss, gradient, _ = _share(_loadings(shard), as_matrix(search["trial"])[0])
+    return pa.table({"book_id": search["book_id"], "terms": [np.append(gradient, loss)]})
 
 
-def _advance(search: pa.Table, lines: pa.Table) -> pa.Table:
-    if not len(lines):
+def _advance(search: pa.Table, sums: pa.Table) -> pa.Table:
+    if not len(sums):
         return search
-    terms = as_matrix(lines.sort_by("line")["cells"])
-    (row,) = search.to_pylist()
-    state = NewtonSearch(np.array(row["trial"]), np.array(row["best"]), row["best_loss"])
-    return pa.Table.from_pylist([row | asdict(state.advance(terms, np.ones(len(terms) - 1)))])
+    (terms,), (row,) = as_matrix(sums["terms"]), search.to_pylist()
+    state = SecantSearch(*(np.array(row[field.name])[()] for field in fields(SecantSearch)))
+    state = state.advance(terms[-1] + state.trial @ state.trial / 2, terms[:-1] + state.trial)
+    return pa.Table.from_pylist([row | asdict(state)], search.schema)
 
 
 def _shard_weights(shard: pa.Table, search: pa.Table) -> pa.Table:
@@ -134,10 +133,17 @@ def _risk_units(overlap: np.ndarray) -> np.ndarray:
     return np.where(overlap > 0, 2 / reach, reach / (2 * (1 - SHRINKAGE)))
 
 
-def _terms(loadings: np.ndarray, path: np.ndarray) -> np.ndarray:
-    """The members' share of a loss that is least where ``path`` is the book's own return vector."""
+def _share(loadings: np.ndarray, path: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The members' share of a loss that is least where ``path`` is the book's own return vector.
+
+    Its gradient and each member's curvature follow.
+    """
     overlap = loadings @ path
     units = _risk_units(overlap)
     loss = np.sum(np.log(units) - overlap * units - (1 - SHRINKAGE) * units**2 / 2)
-    curvature = units**2 / (1 + (1 - SHRINKAGE) * units**2)
-    return loss_terms(loss, -units @ loadings, (loadings.T * curvature) @ loadings)
+    return loss, -units @ loadings, units**2 / (1 + (1 - SHRINKAGE) * units**2)
+
+
+def _terms(loadings: np.ndarray, path: np.ndarray) -> np.ndarray:
+    loss, gradient, curvature = _share(loadings, path)
+    return loss_terms(loss, gradient, (loadings.T * curvature) @ loadings)

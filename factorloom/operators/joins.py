@@ -26,19 +26,21 @@ def join_lookup(
     return rows.join(broadcast_if_small(materialize(lookup)), list(on), how)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """Inner-join distinct rows to a table of wide rows, copying those that many rows match.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_task: int, how: str = "inner"
+) -> DataFrame:
+    """Inner- or left-join distinct rows to wide rows, copying those that many rows match.
 
     Adaptive execution judges skew by a join's input. It would not notice a key whose few megabytes
     of input each pick up a long array.
     """
     salts = F.ceil(F.count("*") / rows_per_task).alias("_salts")
-    hot = broadcast_if_small(materialize(rows.groupBy(key).agg(salts).where(F.col("_salts") > 1)))
+    hot = broadcast_if_small(materialize(rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1)))
     copies = F.coalesce("_salts", F.lit(1))
     own_salt = F.pmod(F.xxhash64(*rows.columns), copies)
     every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
     left, right = (
-        side.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+        side.join(hot, list(on), "left").withColumn("_salt", salt).drop("_salts")
         for side, salt in ((rows, own_salt), (lookup, every_salt))
     )
-    return left.join(right, [key, "_salt"]).drop("_salt")
+    return left.join(right, [*on, "_salt"], how).drop("_salt")

@@ -107,13 +107,20 @@ def membership_spells(records: DataFrame) -> DataFrame:
     )
 
 
-def join_as_of(rows: DataFrame, spells: DataFrame) -> DataFrame:
-    """Keep the rows dated within a spell of their ticker, and add that spell's columns.
+def investable_at_the_time(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Keep the rows whose ticker was investable at the last snapshot up to their date.
 
-    Spells must not overlap. Both sides have at most one row per ticker and date.
+    They get that snapshot's ``exchange``. Each row finds its snapshot before the join, so it meets
+    one listing and not its ticker's whole history.
     """
-    ends_later = F.col("valid_to").isNull() | (F.col("date") < F.col("valid_to"))
-    return rows.join(spells, "ticker").where((F.col("valid_from") <= F.col("date")) & ends_later)
+    latest = date_literal(records.agg(F.max("snapshot_date")).first()[0])
+    in_force = F.sequence("snapshot_date", F.coalesce(F.date_sub("next_date", 1), latest))
+    days = calendar_of(records, "snapshot_date").select(
+        F.col("snapshot_date").alias("valid_from"), F.explode(in_force).alias("day")
+    )
+    placed = rows.join(F.broadcast(days), F.least("date", latest) == days["day"])
+    listed = listings(records).select("ticker", "valid_from", "exchange")
+    return placed.join(listed, ["ticker", "valid_from"]).select(*rows.columns, "exchange")
 
 
 def current_exchanges(records: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from factorloom.operators.feed import ARRIVAL, deliveries, first_delivered, last
 from factorloom.operators.pnl import period_returns, wealth
 from factorloom.operators.returns import with_returns
 from factorloom.operators.studies import overlapping_returns
-from factorloom.operators.universe import join_as_of, membership_spells
+from factorloom.operators.universe import investable_at_the_time
 from factorloom.plans.common import (
     FINAL_YEAR,
     FIVE_YEARS,
@@ -89,8 +89,8 @@ def overlapping_holdings_backtest(spark: SparkSession, data_dir: str) -> DataFra
 
 def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns of monthly momentum among only the stocks that were investable at the time."""
-    spells = membership_spells(Dataset(spark, data_dir).asset_records())
-    signals = join_as_of(standard_signals(spark, data_dir, "monthly", "mom"), spells)
+    records = Dataset(spark, data_dir).asset_records()
+    signals = investable_at_the_time(standard_signals(spark, data_dir, "monthly", "mom"), records)
     series = decile_spreads(signals, "mom").withColumnRenamed("spread", "portfolio_ret")
     return series.withColumn("cumprod", wealth("portfolio_ret") - 1)
 

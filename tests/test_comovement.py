@@ -81,6 +81,12 @@ def test_peers_found_in_blocks_are_nearly_the_best(spark):
     assert peer_shortfall(peers, vectors) < 0.03
 
 
+def test_a_search_that_cannot_reach_its_tolerance_gives_no_result(spark, monkeypatch):
+    monkeypatch.setattr("factorloom.models.peers._MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="short"):
+        nearest_peers(stored(spark, sector_vectors(tickers=600, sectors=2)), block_size=50)
+
+
 def test_few_tickers_get_all_the_others_as_peers(spark):
     vectors = sector_vectors(tickers=3, sectors=2)
     assert peer_shortfall(nearest_peers(stored(spark, vectors)).toPandas(), vectors) < 1e-12
@@ -118,6 +124,13 @@ def test_clusters_recover_planted_sectors_from_a_small_warm_start(spark, monkeyp
     assert by_sector.max().sum() >= 0.99 * 800
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "WARM_START_TICKERS", 20)
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="settle"):
+        cluster_tickers(stored(spark, sector_vectors(800, sectors=8)))
+
+
 def test_clusters_do_not_depend_on_the_order_of_rows(spark):
     vectors = sector_vectors(tickers=90, sectors=5)
     assert_same_rows(*(cluster_tickers(stored(spark, rows)) for rows in (vectors, vectors[::-1])))

@@ -155,6 +155,12 @@ def test_the_learned_ranking_earns_on_a_year_that_it_never_saw(spark, bent_marke
     assert np.mean(column(pnl, "portfolio_ret")) > 0.008
 
 
+def test_a_year_is_scored_however_few_examples_precede_it(bent_market):
+    examples = ranking_examples(bent_market.bars("daily"))
+    thin = examples.where("year(date) = 2023").limit(30).union(examples.where("year(date) = 2024"))
+    assert walk_forward_scores(thin, trees=1).count() == thin.count() - 30
+
+
 def test_scores_do_not_depend_on_later_bars_or_the_day_itself(bent_market):
     bars, today = bent_market.bars("daily"), date(2024, 2, 1)
     factor = F.when(F.col("date") >= today, 1 + F.abs(F.hash("ticker", "date") % 3)).otherwise(1)

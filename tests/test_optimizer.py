@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from factorloom.models import optimizer
 from factorloom.models.optimizer import Mandate, optimize_book
 from factorloom.models.risk_model import estimate_risk_model
+from factorloom.operators.universe import investable_at_the_time
 from factorloom.plans.common import standard_signals
 from factorloom.plans.models import risk_model_book
 from factorloom.sources.schemas import BAR_KEY
@@ -79,12 +80,25 @@ def test_exposures_stay_within_their_limit(book):
         assert np.abs(exposures).max() <= Mandate.exposure + 1e-7
 
 
+def test_each_of_twelve_exchanges_has_a_factor_and_keeps_its_limit(spark, market):
+    exchange = F.concat(F.lit("X"), F.substring("id", 4, 9).cast("int") % 12)
+    records = market.asset_records().withColumn("exchange", exchange)
+    model = estimate_risk_model(market.bars("daily", end=JUNE), records)
+    assert {f"X{number}" for number in range(12)} < set(model.factors)
+
+    signals = standard_signals(spark, market.folder, "monthly", "mom").where(F.col("date") == JUNE)
+    book = optimize_book(model, signals, "mom", Mandate(exposure=0.001))
+    by_exchange = investable_at_the_time(book, records).toPandas().groupby("exchange")["weight"]
+    assert len(by_exchange) > 8 and by_exchange.sum().abs().max() <= 0.001 + 1e-7
+
+
 def test_trades_add_up_to_the_weights_and_keep_the_turnover_limit(book):
     table = book.pivot(index="date", columns="ticker", values=["trade", "weight"]).fillna(0)
     np.testing.assert_allclose(table["trade"].cumsum(), table["weight"], atol=1e-12)
     for _, month in book.groupby("date"):
         allowed = max(Mandate.turnover, unavoidable_turnover(month))
         assert month["trade"].abs().sum() <= allowed + 1e-9
+        assert (month["over_turnover"] == (allowed > Mandate.turnover + 1e-9)).all()
     assert table["weight"].abs().sum(axis=1).iloc[-1] > Mandate.gross / 4
     assert (book.loc[book["exposures"].isna(), "weight"] == 0).all()
 
@@ -120,4 +134,5 @@ def test_exposure_limits_come_first_when_turnover_cannot_pay_for_them(spark, mar
     rows = optimize_book(shrinking, summer, "mom", mandate).where("date = '2024-10-01'")
     last = rows.join(model.stocks, ["date", "ticker"]).toPandas()
     assert "past its limit in 2024-10-01" in caplog.text and last["trade"].abs().sum() > 0.1
+    assert last["over_turnover"].all()
     assert np.abs(last["weight"].to_numpy() @ np.stack(last["exposures"])).max() <= 1e-4 + 1e-9
