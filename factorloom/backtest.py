@@ -52,7 +52,8 @@ class Backtest:
             stored.pnl().write.parquet((draft / "pnl").path)
             stored.last_portfolio().write.parquet((draft / "last_portfolio").path)
         return SavedBacktest(
-            Table(folder / "pnl", PNL).read(), Table(folder / "last_portfolio", WEIGHTS).read()
+            folder.spark.read.schema(PNL).parquet((folder / "pnl").path),
+            folder.spark.read.schema(WEIGHTS).parquet((folder / "last_portfolio").path),
         )
 
 
@@ -85,10 +86,12 @@ def run_backtest(
 def priced_positions(panel: DataFrame, strategy: Strategy) -> DataFrame:
     """Run a strategy and give each position the panel's row for the same ticker and date.
 
-    Positions without such a row vanish, and the remaining weights are not rescaled.
+    Positions without such a row vanish, and the remaining weights are not rescaled. The returns
+    are computed once, however often the strategy and the pricing read them.
     """
     if isinstance(strategy, DecileStrategy):
         return strategy.positions(panel)
+    panel = materialize(panel)
     weights = strategy(panel.select("date", "ticker", "ret"))
     missing = [name for name in WEIGHTS.names if name not in weights.columns]
     if missing:

@@ -25,12 +25,16 @@ AREAS = (
 
 @dataclass(frozen=True)
 class Job:
-    """A public function of a ``plans`` module, and the SQL for its result if SQL can state it."""
+    """A public function of a ``plans`` module."""
 
     name: str
     area: str
     run: Callable[[SparkSession, str], DataFrame]
-    sql: str | None
+
+    @property
+    def sql(self) -> str | None:
+        """DuckDB SQL for the result, if SQL can state it. Running a job never loads it."""
+        return getattr(import_module(f"factorloom.plans.{self.area}_sql"), self.name.upper(), None)
 
     @property
     def summary(self) -> str:
@@ -43,9 +47,8 @@ def jobs() -> dict[str, Job]:
     found = {}
     for area in AREAS:
         module = import_module(f"factorloom.plans.{area}")
-        statements = import_module(f"factorloom.plans.{area}_sql")
         for name, value in vars(module).items():
             is_own = inspect.isfunction(value) and value.__module__ == module.__name__
             if is_own and not name.startswith("_"):
-                found[name] = Job(name, area, value, getattr(statements, name.upper(), None))
+                found[name] = Job(name, area, value)
     return found

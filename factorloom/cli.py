@@ -21,7 +21,7 @@ from factorloom.strategies import STANDARD_STRATEGIES, momentum, reversal
 from factorloom.streaming.bars import LatestBars, MonthEndCloses
 from factorloom.streaming.monitor import FeedMonitor
 from factorloom.streaming.signals import LivePortfolio, ReversalSignal
-from factorloom.warehouse.ingest import ingest_bars
+from factorloom.warehouse.ingest import ingest_bars, ingest_new_files
 from factorloom.warehouse.store import Warehouse
 
 LIVE_JOBS = {
@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result; without it, rows are shown")
     run.set_defaults(command=_run_job)
 
-    ingest = commands.add_parser("ingest", parents=[span], help="merge landed batches of bars")
+    ingest = commands.add_parser("ingest", parents=[span], help="merge new files or a date range")
     ingest.add_argument("--data", required=True, help=data_help)
     ingest.add_argument("--warehouse", required=True, help="folder of the stored tables")
     ingest.add_argument("--refresh-universe", action="store_true", help="renew the universe first")
@@ -105,7 +105,10 @@ def _ingest(options: argparse.Namespace) -> None:
     records = data.asset_records()
     if options.refresh_universe:
         _show("Universe changes", warehouse.refresh_universe(records).groupBy("change").count())
-    ingest_bars(warehouse, data.feed(), records, options.frequency, options.start, options.end)
+    if options.start or options.end:
+        ingest_bars(warehouse, data.feed(), records, options.frequency, options.start, options.end)
+    else:
+        ingest_new_files(warehouse, data.landing(), records, options.frequency)
 
 
 def _backtest(options: argparse.Namespace) -> None:

@@ -28,6 +28,21 @@ def date_literal(day: date | None) -> Column:
     return F.lit(None if day is None else day.isoformat()).cast("date")
 
 
+def within_days(timestamp: str, start: date | None, end: date | None = None) -> Column:
+    """Whether an instant's ``utc_date`` lies in a range, in a form that reaches a Parquet scan."""
+
+    def midnight(day: date, days_later: int = 0) -> Column:
+        days = F.unix_date(date_literal(day)).cast("long") + days_later
+        return F.timestamp_seconds(days * _SECONDS_PER_DAY)
+
+    condition = F.col(timestamp).isNotNull()
+    if start is not None:
+        condition &= F.col(timestamp) >= midnight(start)
+    if end is not None:
+        condition &= F.col(timestamp) < midnight(end, days_later=1)
+    return condition
+
+
 def within(column: str, start: date | None, end: date | None = None) -> Column:
     """Whether a date column lies in a range, both ends included. ``None`` leaves an end open."""
     condition = F.lit(True)

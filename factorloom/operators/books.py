@@ -1,11 +1,13 @@
 """Evaluating many submitted books of positions at once."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.frequency import FREQUENCY_NAMES, Frequency
+from factorloom.functions.dates import date_literal
 from factorloom.functions.numeric import finite, or_zero, rounded, total
 from factorloom.operators.groups import Groups, rank
 from factorloom.operators.joins import broadcast_if_small
@@ -14,6 +16,7 @@ from factorloom.operators.portfolios import with_trades
 from factorloom.operators.returns import return_panel
 from factorloom.sources.dataset import BarSource
 from factorloom.sources.schemas import BAR_KEY
+from factorloom.sources.scratch import materialize
 
 BOOK = ["book_id"]
 
@@ -23,13 +26,25 @@ def with_unknown_frequency(books: DataFrame) -> DataFrame:
     return books.where(~F.col("frequency").isin(FREQUENCY_NAMES))
 
 
-def add_up_lots(positions: DataFrame) -> DataFrame:
+def of_frequency(books: DataFrame, frequency: Frequency | str) -> DataFrame:
+    """The books that are evaluated on the bars of one frequency."""
+    return books.where(F.col("frequency") == Frequency(frequency).value)
+
+
+def in_range(positions: DataFrame, books: DataFrame) -> DataFrame:
+    """The positions within their book's range, with its frequency, start and end."""
+    day = F.col("date")
+    known = positions.join(broadcast_if_small(books.drop("name")), "book_id")
+    return known.where(day.between(F.col("start_date"), F.coalesce("end_date", day)))
+
+
+def add_up_lots(positions: DataFrame, *carried: str) -> DataFrame:
     """One row per book, date and ticker: the net ``weight`` of its finite lots, and each side's.
 
-    The weights are null where there is no such lot.
+    The weights are null where there is no such lot. ``carried`` names columns of the book to keep.
     """
     lot = finite("weight")
-    return positions.groupBy("book_id", "date", "ticker").agg(
+    return positions.groupBy("book_id", "date", "ticker", *carried).agg(
         F.sum(lot).alias("weight"),
         F.sum(F.when(lot > 0, lot)).alias("long_weight"),
         F.sum(F.when(lot < 0, lot)).alias("short_weight"),
@@ -41,25 +56,28 @@ def priced_holdings(books: DataFrame, positions: DataFrame, source: BarSource) -
 
     Every book must see returns as if the bars had been cut to its own range. Returns are still
     computed only once for all books: cutting changes nothing, except that a return measured from a
-    close before the book's start is unknown to that book.
+    close before the book's start is unknown to that book. Only the dates that some book covers are
+    read, and only the tickers that some book holds are sorted.
     """
-    panels = (
-        return_panel(source.bars(frequency)).withColumns(
+    positions = in_range(positions, books)
+    spans = _spans(books)
+    held = broadcast_if_small(materialize(positions.select("frequency", "ticker").distinct()))
+
+    def panel(frequency: Frequency) -> DataFrame:
+        bars = source.bars(frequency, *spans.get(frequency.value, (date.max, date.min)))
+        tickers = held.where(F.col("frequency") == frequency.value)
+        return return_panel(bars.join(tickers, "ticker", "left_semi")).withColumns(
             {
                 "frequency": F.lit(frequency.value),
                 "periods_per_year": F.lit(frequency.periods_per_year),
             }
         )
-        for frequency in Frequency
-    )
-    day, start = F.col("date"), F.col("start_date")
+
     return (
-        add_up_lots(positions)
-        .join(broadcast_if_small(books.drop("name")), "book_id")
-        .where(day.between(start, F.coalesce("end_date", day)))
-        .join(reduce(DataFrame.unionByName, panels), ["frequency", *BAR_KEY])
-        .withColumn("ret", F.when(F.col("base_date") >= start, F.col("ret")))
-        .drop("frequency", "start_date", "end_date", "base_date")
+        add_up_lots(positions, "frequency", "start_date")
+        .join(reduce(DataFrame.unionByName, map(panel, Frequency)), ["frequency", *BAR_KEY])
+        .withColumn("ret", F.when(F.col("base_date") >= F.col("start_date"), F.col("ret")))
+        .drop("frequency", "start_date", "base_date")
     )
 
 
@@ -112,6 +130,14 @@ def crowding(positions: DataFrame) -> DataFrame:
     )
 
 
+def _spans(books: DataFrame) -> dict[str, tuple[date, date]]:
+    """For each frequency, the first and the last date that any book covers."""
+    last = F.max(F.coalesce("end_date", date_literal(date.max)))
+    known = books.where(F.col("frequency").isin(FREQUENCY_NAMES))
+    spans = known.groupBy("frequency").agg(F.min("start_date"), last).collect()
+    return {frequency: (start, end) for frequency, start, end in spans}
+
+
 def _net_holdings(positions: DataFrame) -> DataFrame:
     """Net weights, rounded so that lots that cancel leave exactly 0, as unusable rows do."""
     weight = or_zero(F.when(F.col("ticker").isNotNull(), rounded("weight")))

@@ -1,4 +1,9 @@
-"""Sorting each date's tickers into ten bins by a signal."""
+"""Sorting each date's tickers into ten bins by a signal.
+
+A cross-section that is too large for one task is sorted in slices. To find out whether there is one,
+the signals are stored and sampled. A caller can save that by passing ``breadth``, a bound on the
+size of a cross-section, such as ``breadth_of`` the panel.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -23,19 +28,27 @@ def is_broad(n: Column | None = None) -> Column:
     return (F.col("n") if n is None else n) > DECILES
 
 
+def breadth_of(panel: DataFrame) -> int:
+    """The number of tickers. For a return panel this reads one column and computes no return."""
+    return panel.select("ticker").distinct().count()
+
+
 def with_bins(
-    signals: DataFrame, bins: Mapping[str, str], by: Sequence[str] = BY_DATE
+    signals: DataFrame,
+    bins: Mapping[str, str],
+    by: Sequence[str] = BY_DATE,
+    breadth: int | None = None,
 ) -> DataFrame:
     """Add ``n``, the size of the row's cross-section, and a bin from 0 to 9 for each signal.
 
     ``bins`` maps the name of each new column to the signal that it sorts on. Ties share the lower
     bin. Rows that lack a signal or a key are dropped, as are cross-sections of ten rows or fewer.
     """
-    return _binned(_cross_sections(signals, bins, by), bins)
+    return _binned(_cross_sections(signals, bins, by, breadth), bins)
 
 
 def decile_portfolios(
-    signals: DataFrame, signal: str, weighting: str | None = "equal"
+    signals: DataFrame, signal: str, weighting: str | None = "equal", breadth: int | None = None
 ) -> DataFrame:
     """The ten portfolios of every date as ``date``, ``ticker``, the signal, ``bin`` and ``weight``.
 
@@ -44,7 +57,7 @@ def decile_portfolios(
     if weighting not in WEIGHTINGS:
         raise ValueError(f"weighting must be one of {WEIGHTINGS}, not {weighting!r}")
     bins = {"bin": signal}
-    sections = _cross_sections(signals.select("date", "ticker", signal), bins, BY_DATE)
+    sections = _cross_sections(signals.select("date", "ticker", signal), bins, BY_DATE, breadth)
     members = _binned(sections, bins).drop("n")
     if weighting is None:
         return members
@@ -58,6 +71,7 @@ def long_short(
     long_bin: int = TOP_BIN,
     short_bin: int = BOTTOM_BIN,
     by: Sequence[str] = BY_DATE,
+    breadth: int | None = None,
 ) -> DataFrame:
     """Keep two bins and add ``weight``, equal within each leg and summing to +1 and -1.
 
@@ -66,7 +80,7 @@ def long_short(
     if long_bin == short_bin or not {long_bin, short_bin} <= set(range(DECILES)):
         raise ValueError(f"the legs must be two bins from 0 to 9, not {long_bin} and {short_bin}")
     bins = {"bin": signal}
-    sections = _cross_sections(signals, bins, by)
+    sections = _cross_sections(signals, bins, by, breadth)
     is_long, is_short = F.col("bin") == long_bin, F.col("bin") == short_bin
     legs = sections.with_totals(
         _binned(sections, bins).where(is_long | is_short),
@@ -82,17 +96,20 @@ def leg_weight(is_long: Column) -> Column:
     return F.when(is_long, 1.0 / F.col("longs")).otherwise(-1.0 / F.col("shorts"))
 
 
-def decile_spreads(signals: DataFrame, signal: str, by: Sequence[str] = BY_DATE) -> DataFrame:
+def decile_spreads(
+    signals: DataFrame, signal: str, by: Sequence[str] = BY_DATE, breadth: int | None = None
+) -> DataFrame:
     """Per cross-section with both outer bins: ``n``, and the ``spread`` of their mean returns."""
     top, bottom = (F.avg(F.when(F.col("bin") == b, F.col("ret"))) for b in (TOP_BIN, BOTTOM_BIN))
-    binned = with_bins(signals.select(*by, "ticker", "ret", signal), {"bin": signal}, by)
+    binned = with_bins(signals.select(*by, "ticker", "ret", signal), {"bin": signal}, by, breadth)
     spreads = binned.groupBy(*by, "n").agg((top - bottom).alias("spread"))
     return spreads.where(F.col("spread").isNotNull())
 
 
-def breakpoints(signals: DataFrame, signal: str) -> DataFrame:
+def breakpoints(signals: DataFrame, signal: str, breadth: int | None = None) -> DataFrame:
     """The ten exact breakpoints of every date: ``date``, ``k``, ``n`` and ``breakpoint``."""
-    sections = _cross_sections(signals.select("date", "ticker", signal), {"k": signal}, BY_DATE)
+    signals = signals.select("date", "ticker", signal)
+    sections = _cross_sections(signals, {"k": signal}, BY_DATE, breadth)
     place, n = F.col("place"), F.col("n")
     return (
         sections.ordered([signal, "ticker"], place=rank(), n=size())
@@ -102,8 +119,10 @@ def breakpoints(signals: DataFrame, signal: str) -> DataFrame:
     )
 
 
-def _cross_sections(signals: DataFrame, bins: Mapping[str, str], by: Sequence[str]) -> Groups:
-    return Groups.of(signals.dropna(subset=[*by, *bins.values()]), by)
+def _cross_sections(
+    signals: DataFrame, bins: Mapping[str, str], by: Sequence[str], breadth: int | None
+) -> Groups:
+    return Groups.of(signals.dropna(subset=[*by, *bins.values()]), by, breadth)
 
 
 def _binned(sections: Groups, bins: Mapping[str, str]) -> DataFrame:

@@ -18,12 +18,9 @@ from factorloom.sources.schemas import BAR_KEY, MEASURES
 # The order of deliveries. Ids break ties only: they need not follow the time of arrival.
 ARRIVAL = ["received_at", "bar_id"]
 
-# What was asked of the vendor. The rows that answer one request form a batch.
-REQUEST = ["frequency", "start_date", "end_date"]
-
 
 def batch_name() -> Column:
-    """The request that a row answers, such as ``DAILY_2024-12-01_2024-12-31``."""
+    """A row's batch: the request that it answers, such as ``DAILY_2024-12-01_2024-12-31``."""
     return F.concat_ws("_", F.upper("frequency"), "start_date", "end_date")
 
 

@@ -108,8 +108,13 @@ class Groups:
     slicer: _Slicer | None
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str]) -> Groups:
-        """Compute ``rows`` now and measure their groups."""
+    def of(cls, rows: DataFrame, by: Sequence[str], at_most: int | None = None) -> Groups:
+        """Compute ``rows`` now and measure their groups.
+
+        If the caller knows that a group has ``at_most`` as many rows as fit a task, they stay lazy.
+        """
+        if at_most is not None and at_most <= MAX_GROUP_ROWS.of(rows.sparkSession):
+            return cls(rows, list(by), None)
         stored = materialize(rows)
         return cls(stored, list(by), _Slicer.if_needed(stored, list(by)))
 

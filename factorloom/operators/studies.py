@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import rounded, total
 from factorloom.operators.calendar import calendar_of, with_date_index
-from factorloom.operators.deciles import decile_spreads, is_broad, with_bins
+from factorloom.operators.deciles import breadth_of, decile_spreads, is_broad, with_bins
 from factorloom.operators.groups import Groups, rank, ties
 from factorloom.operators.pnl import contribution, wealth
 from factorloom.operators.returns import ticker_history
@@ -22,18 +22,21 @@ from factorloom.sources.scratch import materialize
 NO_BIN = -1
 
 
-def returns_by_decile(signals: DataFrame, signal: str) -> DataFrame:
+def returns_by_decile(signals: DataFrame, signal: str, breadth: int | None = None) -> DataFrame:
     """Each bin's ``members`` and ``mean_ret`` per date, and its compounded return so far."""
-    binned = with_bins(signals.select("date", "ticker", "ret", signal), {"bin": signal})
+    signals = signals.select("date", "ticker", "ret", signal)
+    binned = with_bins(signals, {"bin": signal}, breadth=breadth)
     earned = binned.groupBy("date", "bin").agg(*_members_and_mean())
     return earned.withColumn("cumprod", wealth("mean_ret", ["bin"]) - 1)
 
 
-def double_sort(signals: DataFrame, first: str, second: str) -> DataFrame:
+def double_sort(
+    signals: DataFrame, first: str, second: str, breadth: int | None = None
+) -> DataFrame:
     """Mean returns of five-by-five portfolios, sorted on two signals independently."""
     groups = {f"{signal}_group": signal for signal in (first, second)}
     return (
-        with_bins(signals.select("date", "ticker", "ret", first, second), groups)
+        with_bins(signals.select("date", "ticker", "ret", first, second), groups, breadth=breadth)
         .withColumns({name: F.floor(F.col(name) / 2).cast("int") for name in groups})
         .groupBy("date", *groups)
         .agg(*_members_and_mean())
@@ -47,7 +50,7 @@ def transition_counts(panel: DataFrame, lookback: int) -> DataFrame:
     after = F.lead(F.struct("date", "bin")).over(ticker_history())
     to_bin = F.when(F.col("after.date") == F.col("next_date"), F.col("after.bin")).otherwise(NO_BIN)
     return (
-        with_bins(signals, {"bin": "signal"})
+        with_bins(signals, {"bin": "signal"}, breadth=breadth_of(panel))
         .withColumn("after", after)
         .join(F.broadcast(steps.dropna()), "date")
         .groupBy(F.col("bin").alias("from_bin"), to_bin.alias("to_bin"))
@@ -152,7 +155,8 @@ def rank_correlations(panel: DataFrame, lookback: int, horizons: Sequence[int])
 
 
 def _spreads(panel: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
-    return decile_spreads(signals_by_lookback(panel, lookbacks), "signal", ["date", "lookback"])
+    signals = signals_by_lookback(panel, lookbacks)
+    return decile_spreads(signals, "signal", ["date", "lookback"], breadth_of(panel))
 
 
 def _members_and_mean() -> list[Column]:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.operators.deciles import breadth_of
 from factorloom.operators.returns import distinct_bars, return_panel
 from factorloom.operators.signals import complete_signals, standard_lookbacks
 from factorloom.sources.dataset import Dataset
@@ -28,6 +29,11 @@ def standard_signals(spark: SparkSession, data_dir: str, frequency: str, *names:
     return complete_signals(panel, **{name: lookbacks[name] for name in names})
 
 
+def breadth(spark: SparkSession, data_dir: str, frequency: str) -> int:
+    """A bound on the size of any cross-section of one frequency."""
+    return breadth_of(Dataset(spark, data_dir).bars(frequency))
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse that lasts as long as the application."""
     return Warehouse(scratch_folder(spark, "warehouse"))

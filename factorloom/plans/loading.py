@@ -1,5 +1,8 @@
 """Jobs that load and maintain the warehouse."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,24 @@ from factorloom.plans.common import (
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BAR_KEY
 from factorloom.sources.scratch import scratch_folder
-from factorloom.warehouse.ingest import STEPS, backfill, ingest_bars, stage_request
+from factorloom.warehouse.ingest import (
+    STEPS,
+    backfill,
+    ingest_bars,
+    ingest_batch,
+    ingest_new_files,
+    stage_request,
+)
 from factorloom.warehouse.landing import RawArchive
 from factorloom.warehouse.merge import apply_corrections, compact, insert_new, unseen
 
+# A range across batches, an open one that overlaps it, and one from before the feed began.
+REQUESTS = (
+    (date(2024, 12, 1), date(2025, 1, 31)),
+    (date(2025, 1, 15), None),
+    (date(2016, 1, 1), date(2019, 12, 31)),
+)
+
 
 def universe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the investable stocks of the latest snapshot, and return what a second use finds."""
@@ -61,10 +78,25 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_bars(data, "daily")
     for step in STEPS:
-        ingest_bars(warehouse, data.feed(), data.asset_records(), "daily", *FINAL_MONTH, step)
+        ingest_batch(warehouse, data.feed(), data.asset_records(), "daily", *FINAL_MONTH, step)
     return unseen(warehouse.bars("daily", *FINAL_MONTH), data.bars("daily", *FINAL_MONTH))
 
 
+def ingest_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars gained from three requested date ranges, each with the request that added it."""
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_with_bars(data, "daily")
+    inputs = warehouse, data.feed(), data.asset_records(), "daily"
+    gains = [
+        ingest_bars(*inputs, *request).bars.select(*BAR_KEY, F.lit(number).alias("request"))
+        for number, request in enumerate(REQUESTS, 1)
+    ]
+    for request in REQUESTS:
+        confirm_settled(ingest_bars(*inputs, *request).inserted)
+    gained = reduce(DataFrame.unionByName, gains)
+    return warehouse.core_table("daily").read_around(gained).join(gained, BAR_KEY)
+
+
 def stage_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every delivery of the universe's daily bars for December 2024."""
     data = Dataset(spark, data_dir)
@@ -106,5 +138,5 @@ def compact_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(data: Dataset, frequency: str) -> DataFrame:
     warehouse = warehouse_with_bars(data, frequency)
-    ingest_bars(warehouse, data.feed(), data.asset_records(), frequency)
+    ingest_new_files(warehouse, data.landing(), data.asset_records(), frequency)
     return warehouse.bars(frequency)

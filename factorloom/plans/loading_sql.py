@@ -50,6 +50,15 @@ BACKFILL_BARS = f"""
 
 INGEST_RESUME = gained("daily", "start_date = DATE '2024-12-01' AND end_date = DATE '2024-12-31'")
 
+INGEST_DATE_RANGES = f"""
+    SELECT ticker, date, {sql.MEASURES},
+           CASE WHEN date BETWEEN DATE '2024-12-01' AND DATE '2025-01-31' THEN 1
+                WHEN date >= DATE '2025-01-15' THEN 2
+                WHEN date BETWEEN DATE '2016-01-01' AND DATE '2019-12-31' THEN 3 END AS request
+    FROM ({sql.delivered("daily", sql.FIRST_ARRIVAL, f"symbol IN ({sql.UNIVERSE_SYMBOLS})")})
+    ANTI JOIN daily_bars USING (ticker, date)
+    WHERE request IS NOT NULL"""
+
 STAGE_BARS = f"""
     SELECT DISTINCT bar_id, symbol, timestamp, {sql.MEASURES}, received_at FROM bar_feed
     WHERE frequency = 'daily' AND symbol IN ({sql.UNIVERSE_SYMBOLS})

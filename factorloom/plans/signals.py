@@ -7,7 +7,7 @@ from factorloom.operators import deciles
 from factorloom.operators.signals import standard_lookbacks, with_signals
 from factorloom.operators.sketches import estimated_breakpoints
 from factorloom.operators.studies import blend_scores
-from factorloom.plans.common import standard_signals, whole_panel
+from factorloom.plans.common import breadth, standard_signals, whole_panel
 
 
 def rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,8 @@ def blended_signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decile_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten exact decile breakpoints of daily reversal on every date."""
-    return deciles.breakpoints(standard_signals(spark, data_dir, "daily", "rev"), "rev")
+    signals = standard_signals(spark, data_dir, "daily", "rev")
+    return deciles.breakpoints(signals, "rev", breadth(spark, data_dir, "daily"))
 
 
 def approx_decile_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +41,5 @@ def approx_decile_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decile_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equally weighted momentum portfolios for every month."""
-    return deciles.decile_portfolios(standard_signals(spark, data_dir, "monthly", "mom"), "mom")
+    signals = standard_signals(spark, data_dir, "monthly", "mom")
+    return deciles.decile_portfolios(signals, "mom", breadth=breadth(spark, data_dir, "monthly"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.operators.books import of_frequency
 from factorloom.plans.common import warehouse_with_bars, whole_panel
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.scratch import scratch_folder
@@ -52,7 +53,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_book_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily book's return per date, kept current while its positions are submitted."""
     data = Dataset(spark, data_dir)
-    daily_books = data.books().where(F.col("frequency") == "daily")
+    daily_books = of_frequency(data.books(), "daily")
     panel = whole_panel(spark, data_dir, "daily")
     job = BookReturns(scratch_folder(spark, "live"), daily_books, panel)
     # Positions carry no time of submission, so they are played in an arbitrary but fixed order.

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from factorloom.frequency import Frequency
 from factorloom.functions.dates import within
 from factorloom.sources import schemas
+from factorloom.sources.folders import Folder
 
 
 class BarSource(Protocol):
@@ -39,6 +40,10 @@ class Dataset:
         """Raw bars as the vendor delivered them. Rows with one ``bar_id`` are exact copies."""
         return self._read("bar_feed", schemas.BAR_FEED)
 
+    def landing(self) -> Folder:
+        """Where the files of the ``feed`` lie."""
+        return Folder(self.spark, self._path("bar_feed"))
+
     def asset_records(self) -> DataFrame:
         """Every download of the broker's asset list."""
         return self._read("asset_records", schemas.ASSET_RECORDS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -41,12 +41,26 @@ class Folder:
         """Whether anything is stored at the path."""
         return self._files.exists(self._location)
 
-    def children(self, prefix: str) -> list[Folder]:
-        """The entries whose names start with ``prefix``, by name; none if the folder is absent."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with ``prefix``; none if the folder is absent."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return [self / name for name in sorted(names) if name.startswith(prefix)]
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def children(self, prefix: str) -> list[Folder]:
+        """The entries that ``names`` lists."""
+        return [self / name for name in self.names(prefix)]
+
+    def write_note(self, name: str, text: str) -> None:
+        """Put a small new text file into the folder."""
+        with closing(self._files.create((self / name)._location, False)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        """The text that ``write_note`` stored."""
+        with closing(self._files.open((self / name)._location)) as stream:
+            return stream.readAllBytes().decode()
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder in one step. The target must not exist."""
@@ -83,6 +97,12 @@ class OwnFolder(Folder):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
         self._files.mkdirs(self._location)
 
+    def rename(self, name: str) -> None:
+        """Take another name, which must be free, in one step."""
+        target = self.parent / name
+        self.move_to(target)
+        self._location, self.path = target._location, target.path
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._location, True)

@@ -1,21 +1,28 @@
-"""Parquet tables with a declared schema, for one writer at a time."""
+"""Parquet tables with a declared schema, for one writer at a time and any number of readers.
 
-import secrets
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+Every write goes once into a folder of its own, which appears in one rename::
+
+    0000000000-all/period=2024-01-01/      the table as it was created or last overwritten
+    0000000001-add/period=2024-02-01/      appended rows
+    0000000002-replace/period=2024-02-01/  these rows count in place of that period's earlier ones
+
+Nothing is changed in place, so wherever a writer stops, a reader gets all old or all new rows.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from factorloom.functions.dates import date_literal, within
+from factorloom.functions.dates import within
 from factorloom.sources.folders import Folder, OwnFolder
 from factorloom.sources.local import local_table
-from factorloom.sources.schemas import DATE
 
 _PERIOD = "period"
-_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+_UNDATED = "undated"
 
 
 @dataclass(frozen=True)
@@ -30,142 +37,154 @@ class Partitioning:
     unit: str = "month"
     gather: bool = True
 
-    def of(self, day: date | None = None) -> Column:
-        """The first day of the partition that holds ``day``, by default each row's own date."""
-        return F.trunc(F.col(self.column) if day is None else date_literal(day), self.unit)
+    def of_rows(self) -> Column:
+        """The name of each row's period, which is its first day."""
+        return F.coalesce(F.trunc(self.column, self.unit).cast("string"), F.lit(_UNDATED))
+
+    def of(self, day: date) -> str:
+        """The name of the period that holds a day."""
+        return date(day.year, day.month if self.unit == "month" else 1, 1).isoformat()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. Its partition column is derived on write and hidden on read."""
+    """A folder of writes. Its partition column is derived on write and hidden on read."""
 
     folder: Folder
     schema: StructType
     partitioning: Partitioning | None = None
+    _own: list[OwnFolder] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether the table has been created, even without rows."""
-        return self.folder.exists()
+        return bool(self._writes())
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """All rows or, for a partitioned table, those of a date range that includes both ends."""
-        rows = self._scan()
         if start is None and end is None:
-            return rows.drop(_PERIOD)
+            return self._scan(lambda period: True)
         if self.partitioning is None:
             raise ValueError(f"{self.folder.path} is not partitioned by a date")
-        if start is not None:
-            rows = rows.where(F.col(_PERIOD) >= self.partitioning.of(start))
-        in_range = within(_PERIOD, None, end) & within(self.partitioning.column, start, end)
-        return rows.where(in_range).drop(_PERIOD)
+        first, last = map(self.partitioning.of, (start or date.min, end or date.max))
+        rows = self._scan(lambda period: first <= period <= last)
+        return rows.where(within(self.partitioning.column, start, end))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` would fall into."""
         if self.partitioning is None:
             return self.read()
         # At most one value per calendar month.
-        periods = [row[0] for row in rows.select(self.partitioning.of()).distinct().collect()]
-        touched = F.col(_PERIOD).isin([date_literal(period) for period in periods])
-        if None in periods:
-            touched |= F.col(_PERIOD).isNull()
-        return self._scan().where(touched).drop(_PERIOD)
+        touched = {row[0] for row in rows.select(self.partitioning.of_rows()).distinct().collect()}
+        return self._scan(lambda period: period in touched)
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Write the table unless it exists, empty if no rows are given. Tell whether it was new."""
         if self.exists():
             return False
-        if rows is None:
-            rows = local_table(self.folder.spark, [], self.schema)
-        writer = self._writer(self._clustered(rows))
-        with self.folder.drafted() as draft:
-            writer.parquet(draft.path)
+        self._commit("all", self._files([], self.schema) if rows is None else rows)
         return True
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as they are, without rewriting or comparing what is stored."""
-        self.recover()
+    def append(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+        """Add rows as they are, without reading what is stored, and return them as written.
+
+        ``notes`` names further columns, such as a row's origin, which only the returned rows show.
+        """
         self._require()
-        writer = self._writer(self._clustered(rows)).mode("append")
-        # Under the default attempt id, this write would also commit what a killed one left behind.
-        writer.option(_ATTEMPT_ID, secrets.randbits(31)).parquet(self.folder.path)
+        written = self._commit("add", rows, notes)
+        return self._files([written.path], rows.schema).select(*rows.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The new ones may be derived from the table itself."""
-        self.recover()
-        if not self.create(rows):
-            self._rewrite(rows, "static")
+        self._commit("all", rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave the others untouched."""
-        self.recover()
-        if not self.create(rows):
-            self._rewrite(rows, "dynamic")
+        self._commit("replace", rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored, rows)``.
 
         A table that does not exist yet is created from ``rows`` as they are.
         """
-        self.recover()
         if not self.create(rows):
-            self._rewrite(combine(self.read_around(rows), rows), "dynamic")
+            self.replace_partitions(combine(self.read_around(rows), rows))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows``, one for each key, in place of any stored rows with the same key."""
         self.merge(rows, lambda old, new: old.join(new, list(key), "left_anti").unionByName(new))
 
-    def recover(self) -> None:
-        """Finish a rewrite that an earlier run began. Writers call this before they read.
+    def superseded(self) -> list[Folder]:
+        """The writes of which no row counts any more.
 
-        The earlier run's journal is kept under a name that starts with ``replayed-``.
+        A writer removes its own one write later, which gives readers time to finish. Those of
+        other runs are left to the owner's retention policy.
         """
-        for mode in ("static", "dynamic"):
-            for journal in self._journals().children(mode):
-                if (journal / "rows").exists():
-                    self._apply(journal, mode)
-                    journal.move_to(self._journals() / f"replayed-{journal.name}")
-
-    def _rewrite(self, rows: DataFrame, mode: str) -> None:
-        # An overwrite drops the old files before the new ones are in place. With the new rows
-        # journaled first, a stop at any moment leaves either the old rows or all that replace them.
-        rows = self._clustered(rows)
-        journal = OwnFolder(self._journals(), mode)
-        with (journal / "rows").drafted() as draft:
-            rows.write.parquet(draft.path)
-        self._apply(journal, mode)
-        journal.discard()
-
-    def _apply(self, journal: Folder, mode: str) -> None:
-        rows = self.folder.spark.read.schema(self._stored_schema()).parquet((journal / "rows").path)
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.parquet(self.folder.path)
-
-    def _journals(self) -> Folder:
-        return self.folder.parent / f"{self.folder.name}.journal"
-
-    def _scan(self) -> DataFrame:
-        self._require()
-        return self.folder.spark.read.schema(self._stored_schema()).parquet(self.folder.path)
-
-    def _stored_schema(self) -> StructType:
-        if self.partitioning is None:
-            return self.schema
-        return StructType([*self.schema, StructField(_PERIOD, DATE)])
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+        writes = self._writes()
+        # Even without rows of its own, the last overwrite is what hides all writes before it.
+        current = {max((write for write in writes if write.endswith("-all")), default=None)}
+        current = current.union(*self._parts().values())
+        return [self.folder / write for write in writes[:-1] if write not in current]
+
+    def _commit(self, kind: str, rows: DataFrame, notes: Sequence[str] = ()) -> Folder:
+        writer = self._writer(rows, notes)
+        number = max((int(write.partition("-")[0]) + 1 for write in self._writes()), default=0)
+        expired = {folder.name for folder in self.superseded()} if self._own else set()
+        draft = OwnFolder(self.folder, ".draft")
+        try:
+            writer.mode("append").parquet(draft.path)
+        except BaseException:
+            draft.discard()
+            raise
+        draft.rename(f"{number:010d}-{kind}")
+        self._own.append(draft)
+        for folder in [own for own in self._own if own.name in expired]:
+            self._own.remove(folder)
+            folder.discard()
+        return draft
+
+    def _writer(self, rows: DataFrame, notes: Sequence[str]) -> DataFrameWriter:
         """Check the rows against the schema and gather them into evenly sized files."""
-        expected = {field.name: field.dataType.simpleString() for field in self.schema}
-        if sorted(rows.dtypes) != sorted(expected.items()):
+        expected = {column.name: column.dataType.simpleString() for column in self.schema}
+        if sorted(pair for pair in rows.dtypes if pair[0] not in notes) != sorted(expected.items()):
             raise ValueError(f"{self.folder.path} holds {expected}, not {dict(rows.dtypes)}")
-        rows = rows.select(*expected)
+        rows = rows.select(*expected, *notes)
         if self.partitioning is None:
-            return rows
-        rows = rows.withColumn(_PERIOD, self.partitioning.of())
+            return rows.write
+        rows = rows.withColumn(_PERIOD, self.partitioning.of_rows())
         # Unlike repartitioning, rebalancing spreads an oversized period over many tasks.
-        return rows.hint("rebalance", _PERIOD) if self.partitioning.gather else rows
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write if self.partitioning is None else rows.write.partitionBy(_PERIOD)
+        gathered = rows.hint("rebalance", _PERIOD) if self.partitioning.gather else rows
+        return gathered.write.partitionBy(_PERIOD)
+
+    def _writes(self) -> list[str]:
+        return [name for name in self.folder.names() if name[0].isdigit()]
+
+    def _parts(self) -> dict[str, list[str]]:
+        """For each period the writes whose rows count. A flat table has one nameless period."""
+        parts: dict[str, list[str]] = {}
+        settled = set()
+        for write in reversed(self._writes()):
+            names = (self.folder / write).names(f"{_PERIOD}=") if self.partitioning else [""]
+            for name in set(names) - settled:
+                parts.setdefault(name, []).append(write)
+            if write.endswith("-all"):
+                break
+            if write.endswith("-replace"):
+                settled.update(names)
+        return parts
+
+    def _scan(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        self._require()
+        paths = (
+            f"{self.folder.path}/{write}/{name}"
+            for name, writes in self._parts().items()
+            if is_wanted(name.removeprefix(f"{_PERIOD}="))
+            for write in writes
+        )
+        return self._files(paths, self.schema)
+
+    def _files(self, paths: Iterable[str], schema: StructType) -> DataFrame:
+        spark, paths = self.folder.spark, sorted(paths)
+        return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
 
     def _require(self) -> None:
         if not self.exists():
@@ -173,7 +192,7 @@ class Table:
 
 
 def stored_once(folder: Folder, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read the table in ``folder``. Only on first use is ``build`` called to give its rows."""
+    """Read the plain Parquet files in ``folder``. Only on first use does ``build`` give its rows."""
     if not folder.exists():
         with folder.drafted() as draft:
             build().write.parquet(draft.path)

@@ -4,6 +4,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from factorloom.frequency import Frequency
 from factorloom.functions.dates import within
 from factorloom.functions.quantiles import BOTTOM_BIN, TOP_BIN
 from factorloom.operators.calendar import dates_of, on_last_date, with_date_totals
-from factorloom.operators.deciles import long_short
+from factorloom.operators.deciles import breadth_of, long_short
 from factorloom.operators.returns import return_panel, return_panel_since, ticker_history
 from factorloom.operators.signals import MOMENTUM_LOOKBACK, REVERSAL_LOOKBACK, complete_signals
 from factorloom.sources.schemas import WEIGHTS
@@ -38,7 +39,8 @@ class DecileStrategy:
     def positions(self, panel: DataFrame) -> DataFrame:
         """The panel's held rows with a ``weight``. They keep ``ret``, so pricing needs no join."""
         signals = complete_signals(panel, signal=self.lookback)
-        return long_short(signals, "signal", self.long_bin, self.short_bin).drop("signal")
+        legs = self.long_bin, self.short_bin
+        return long_short(signals, "signal", *legs, breadth=breadth_of(panel)).drop("signal")
 
     def positions_since(self, bars: DataFrame, dates: Sequence[date], start: date) -> DataFrame:
         """The positions from ``start`` on, given the bars and their trading dates.
@@ -55,15 +57,19 @@ class DecileStrategy:
 
     def latest_portfolio(self, bars: DataFrame) -> DataFrame:
         """The holdings of the last date that has any, from as little history as possible."""
-        dates = dates_of(bars)
+        return self.latest_among(dates_of(bars), partial(return_panel_since, bars))
+
+    def latest_among(
+        self, dates: Sequence[date], panel_since: Callable[[date], DataFrame]
+    ) -> DataFrame:
+        """Like ``latest_portfolio``, given the trading dates and the returns from any of them on."""
         tried = _SEARCH_GROWTH
-        while tried + self.lookback < len(dates):
-            positions = self.positions_since(bars, dates, dates[-tried])
-            book = materialize(positions.select(*WEIGHTS.names))
-            if not book.isEmpty():
+        while True:
+            needed = dates[-tried - self.lookback :]
+            book = materialize(self(panel_since(needed[0] if needed else date.max)))
+            if len(needed) == len(dates) or not book.isEmpty():
                 return on_last_date(book)
             tried *= _SEARCH_GROWTH
-        return on_last_date(self(return_panel(bars)))
 
 
 def momentum(frequency: Frequency | str = Frequency.DAILY) -> DecileStrategy:

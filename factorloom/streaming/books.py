@@ -7,8 +7,8 @@ from factorloom.functions.numeric import finite, total
 from factorloom.operators.joins import broadcast_if_small
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, BOOK_POSITIONS, DATE, DOUBLE, LONG, schema_of
-from factorloom.sources.scratch import materialize
-from factorloom.sources.tables import Partitioning
+from factorloom.sources.scratch import scratch_folder
+from factorloom.sources.tables import Partitioning, Table
 from factorloom.streaming.job import LiveJob
 from factorloom.streaming.totals import RunningTotals
 
@@ -19,7 +19,8 @@ _RETURNS = schema_of(book_id=LONG, date=DATE, **_SUMS)
 class BookReturns(LiveJob):
     """The return per date of each of ``books``, and how many of its positions could be priced.
 
-    The returns of ``panel`` are computed once, when the job is made.
+    The returns of ``panel`` are computed once, when the job is made, and stored by month. A step
+    reads just the months of its own positions.
     """
 
     input_schema = BOOK_POSITIONS
@@ -27,7 +28,10 @@ class BookReturns(LiveJob):
     def __init__(self, folder: Folder, books: DataFrame, panel: DataFrame):
         super().__init__(folder)
         self._books = broadcast_if_small(books.select("book_id"))
-        self._returns = materialize(panel.where(F.col("ret").isNotNull()).select(*BAR_KEY, "ret"))
+        returns = panel.where(F.col("ret").isNotNull()).select(*BAR_KEY, "ret")
+        scratch = scratch_folder(folder.spark, "returns")
+        self._returns = Table(scratch, returns.schema, Partitioning("date"))
+        self._returns.create(returns)
         combine = dict.fromkeys(_SUMS, F.sum)
         self._totals = RunningTotals(folder / "returns", _RETURNS, combine, Partitioning("date"))
 
@@ -35,14 +39,16 @@ class BookReturns(LiveJob):
         return stream.withColumn("weight", finite("weight"))
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        holdings = rows.groupBy("book_id", "date", "ticker").agg(
+        return rows.groupBy("book_id", "date", "ticker").agg(
             F.count("*").alias("lots"),
             F.count("weight").alias("weighted_lots"),
             F.sum("weight").alias("weight"),
         )
-        return (
-            holdings.join(self._books, "book_id", "left_semi")
-            .join(self._returns, BAR_KEY, "left")
+
+    def apply(self, rows: DataFrame, step: int) -> None:
+        sums = (
+            rows.join(self._books, "book_id", "left_semi")
+            .join(self._returns.read_around(rows), BAR_KEY, "left")
             .groupBy("book_id", "date")
             .agg(
                 F.sum("lots").alias("positions"),
@@ -50,9 +56,7 @@ class BookReturns(LiveJob):
                 total(F.col("weight") * F.col("ret")).alias("portfolio_ret"),
             )
         )
-
-    def apply(self, rows: DataFrame, step: int) -> None:
-        self._totals.add(rows, step)
+        self._totals.add(sums, step)
 
     def result(self) -> DataFrame:
         return self._totals.read()

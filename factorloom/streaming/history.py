@@ -1,19 +1,29 @@
 """Live jobs whose results derive from a stored history of daily closes."""
 
 from abc import abstractmethod
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
+from factorloom.functions.numeric import is_positive
 from factorloom.operators.feed import deliveries, first_delivered
+from factorloom.operators.joins import broadcast_if_small
 from factorloom.sources.folders import Folder
-from factorloom.sources.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
+from factorloom.sources.schemas import BAR_KEY, DATE, DOUBLE, INSTANT, LONG, TEXT, schema_of
+from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import Partitioning, Table
 from factorloom.streaming.job import LiveJob
 
 _CLOSES = schema_of(
     ticker=TEXT, date=DATE, close=DOUBLE, volume=DOUBLE, received_at=INSTANT, bar_id=LONG
 )
+_DEBUTS = schema_of(ticker=TEXT, debut=DATE)
+
+# A look back first covers two days for each bar and a week, and then that many times more.
+_REACH_GROWTH = 8
 
 
 class HistoryJob(LiveJob):
@@ -40,3 +50,52 @@ class HistoryJob(LiveJob):
     @abstractmethod
     def derive(self, arrived: DataFrame, step: int) -> None:
         """Recompute from the history whatever the bars that just arrived may have changed."""
+
+
+class LookbackJob(HistoryJob):
+    """A job that needs some bars before the new ones, and finds them without reading all history.
+
+    It keeps each ticker's first date, and so knows when there is nothing older to look for.
+    """
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self._debuts = Table(folder / "debuts", _DEBUTS)
+
+    def apply(self, rows: DataFrame, step: int) -> None:
+        def earliest(debuts: DataFrame) -> DataFrame:
+            return debuts.groupBy("ticker").agg(F.min("debut").alias("debut"))
+
+        arrived = earliest(rows.withColumnRenamed("date", "debut"))
+        self._debuts.merge(arrived, lambda stored, new: earliest(stored.unionByName(new)))
+        super().apply(rows, step)
+
+    def bars_since(self, starts: DataFrame, warm_up: int) -> DataFrame:
+        """The closes of each ``ticker`` from its ``start`` on, and of an unbroken stretch before.
+
+        The stretch has ``warm_up`` positive closes or more, or else reaches the ticker's first bar.
+        Older months are read only for as long as some ticker still lacks them.
+        """
+        wanted = starts.join(self._debuts.read(), "ticker").withColumn("missing", F.lit(warm_up))
+        age = F.datediff("start", "date")
+        parts, covered, reach = [self.history.read(date.max, date.min)], None, 2 * warm_up + 7
+        while True:
+            wanted = materialize(wanted)
+            first, last = wanted.agg(F.min("start"), F.max("start")).first()
+            if first is None:
+                return reduce(DataFrame.union, (part.select(*BAR_KEY, "close") for part in parts))
+            months = self.history.read(_before(first, reach), covered and _before(last, covered))
+            is_next = (age <= reach) & (age > covered if covered else F.lit(True))
+            parts.append(months.join(broadcast_if_small(wanted), "ticker").where(is_next))
+            found = parts[-1].where((age > 0) & is_positive("close")).groupBy("ticker").count()
+            wanted = (
+                wanted.join(found, "ticker", "left")
+                .withColumn("missing", F.col("missing") - F.coalesce("count", F.lit(0)))
+                .where((F.col("missing") > 0) & (F.datediff("start", "debut") > reach))
+                .drop("count")
+            )
+            covered, reach = reach, reach * _REACH_GROWTH
+
+
+def _before(day: date, days: int) -> date:
+    return date.fromordinal(max(1, day.toordinal() - days))

@@ -1,67 +1,51 @@
 """Live jobs for trading: the current signal of every ticker, and the portfolio to hold."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
-from factorloom.functions.dates import within
-from factorloom.functions.numeric import is_positive
-from factorloom.operators.joins import join_lookup
+from factorloom.functions.dates import date_literal, within
+from factorloom.operators.calendar import dates_of
+from factorloom.operators.joins import broadcast_if_small
 from factorloom.operators.returns import with_returns
 from factorloom.operators.signals import REVERSAL_LOOKBACK, with_signals
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import DATE, DOUBLE, TEXT, WEIGHTS, schema_of
-from factorloom.sources.tables import Partitioning, Table
+from factorloom.sources.scratch import materialize
+from factorloom.sources.tables import Partitioning, Table, stored_once
 from factorloom.strategies import DecileStrategy
-from factorloom.streaming.history import HistoryJob
+from factorloom.streaming.history import LookbackJob
 
 _SIGNALS = schema_of(ticker=TEXT, date=DATE, ret=DOUBLE, rev=DOUBLE)
 _LOOKBACK = REVERSAL_LOOKBACK[Frequency.DAILY]
 
-# Long enough to hold a full lookback of any ticker that trades regularly.
-_WARM_UP = timedelta(days=2 * _LOOKBACK)
 
+class ReversalSignal(LookbackJob):
+    """Returns and the reversal signal along each ticker's rows, revised when a late bar arrives.
 
-class ReversalSignal(HistoryJob):
-    """Returns and the reversal signal along each ticker's rows, revised when a late bar arrives."""
+    A step recomputes just the tickers that it has bars of, each from its earliest new bar on.
+    """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._signals = Table(folder / "signals", _SIGNALS, Partitioning("date"))
 
     def derive(self, arrived: DataFrame, step: int) -> None:
-        earliest = arrived.agg(F.min("date")).first()[0]
-        if earliest is None:
-            self._signals.create()
-            return
-        start = earliest.replace(day=1)
-        panel = with_returns(self._bars_behind(start))
+        starts = materialize(arrived.groupBy("ticker").agg(F.min("date").alias("start")))
+        panel = with_returns(self.bars_since(starts, _LOOKBACK + 1))
         signals = with_signals(panel, {"rev": _LOOKBACK}, across_gaps=True)
-        revised = signals.where(within("date", start)).select(*_SIGNALS.names)
-        self._signals.replace_partitions(revised)
+        # Rows without a return are stored too, because a late bar can take a stored return away.
+        rows = signals.unionByName(panel.where(F.col("ret").isNull()), allowMissingColumns=True)
+        revised = rows.join(broadcast_if_small(starts), "ticker").where("date >= start")
+        self._signals.upsert(materialize(revised.select(*_SIGNALS.names)), ["ticker", "date"])
 
     def result(self) -> DataFrame:
-        return self._signals.read()
-
-    def _bars_behind(self, start: date) -> DataFrame:
-        """Every bar that the signals from ``start`` on depend on.
+        return self._signals.read().where(F.col("ret").isNotNull())
 
-        That is the recent bars, and the whole history of just those tickers that have too few.
-        """
-        if start <= date.min + _WARM_UP:
-            return self.history.read()
-        recent = self.history.read(start - _WARM_UP)
-        is_revised = within("date", start)
-        warm = F.count_if(~is_revised & is_positive("close")) > _LOOKBACK
-        sparse = recent.groupBy("ticker").agg((~warm & F.bool_or(is_revised)).alias("sparse"))
-        older = self.history.read(end=start - _WARM_UP - timedelta(days=1))
-        needed = join_lookup(older, sparse.where("sparse"), ["ticker"], "left_semi")
-        return recent.unionByName(needed)
 
-
-class LivePortfolio(HistoryJob):
+class LivePortfolio(LookbackJob):
     """Publishes a daily strategy's latest portfolio after every step.
 
     Each publication is a new folder that appears in one rename. A trader who reads the last one
@@ -71,14 +55,23 @@ class LivePortfolio(HistoryJob):
     def __init__(self, folder: Folder, strategy: DecileStrategy):
         super().__init__(folder)
         self._strategy = strategy
+        self._calendar = Table(folder / "calendar", schema_of(date=DATE))
         self._published = folder / "published"
 
     def derive(self, arrived: DataFrame, step: int) -> None:
-        portfolio = self._strategy.latest_portfolio(self.history.read())
-        Table(self._published / f"step={step:010d}", WEIGHTS).create(portfolio)
+        dates = arrived.select("date").distinct()
+        self._calendar.merge(dates, lambda stored, new: stored.union(new).distinct())
+        portfolio = self._strategy.latest_among(dates_of(self._calendar.read()), self._panel_since)
+        stored_once(self._published / f"step={step:010d}", lambda: portfolio)
 
     def result(self) -> DataFrame:
-        publications = self._published.children("step=")
+        publications = self._published.names("step=")
         if not publications:
             raise FileNotFoundError(f"nothing is published in {self._published.path}")
-        return Table(publications[-1], WEIGHTS).read()
+        latest = self._published / publications[-1]
+        return latest.spark.read.schema(WEIGHTS).parquet(latest.path)
+
+    def _panel_since(self, start: date) -> DataFrame:
+        tickers = self.history.read(start).select("ticker").distinct()
+        bars = self.bars_since(tickers.withColumn("start", date_literal(start)), warm_up=1)
+        return with_returns(bars).where(within("date", start))

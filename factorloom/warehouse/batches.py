@@ -1,53 +1,40 @@
-"""Writing raw rows into one directory per batch."""
+"""Writing raw rows into one directory for each value of their ``batch`` column."""
 
 from collections.abc import Collection
-from dataclasses import astuple, dataclass
-from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from factorloom.operators.feed import REQUEST, batch_name
 from factorloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from factorloom.sources.local import local_table
-from factorloom.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
+from factorloom.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 
-_BATCHES = schema_of(
-    frequency=TEXT, start_date=DATE, end_date=DATE, batch=TEXT, batch_rows=LONG, checksum=DOUBLE
-)
+_BATCHES = schema_of(batch=TEXT, batch_rows=LONG, checksum=DOUBLE)
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One request to the vendor, with the number and a checksum of the rows that answered it."""
+class Batch(NamedTuple):
+    """The name of a request, with the number and a checksum of the rows that answered it."""
 
-    frequency: str
-    start_date: date
-    end_date: date
     name: str
     rows: int
     checksum: float
 
 
-def batches_in(feed: DataFrame) -> set[Batch]:
-    """The feed's batches. Each is a range of dates, so they do not multiply with the rows."""
-    checksum = F.sum(F.hash("bar_id").cast("double"))
-    summaries = feed.groupBy(*REQUEST).agg(batch_name(), F.count("*"), checksum)
-    return {Batch(*row) for row in summaries.collect()}
+def batches_in(rows: DataFrame) -> set[Batch]:
+    """The rows' batches. Each is a range of dates, so they do not multiply with the rows."""
+    summaries = rows.groupBy("batch").agg(F.count("*"), F.sum(F.hash("bar_id").cast("double")))
+    return {Batch(*summary) for summary in summaries.collect()}
 
 
-def rows_of(feed: DataFrame, batches: Collection[Batch]) -> DataFrame:
-    """The rows of the given batches, with their ``batch`` and its size, ``batch_rows``."""
-    listed = local_table(feed.sparkSession, map(astuple, batches), _BATCHES).drop("checksum")
-    if len(batches) <= MAX_BROADCAST_ROWS.of(feed.sparkSession):
-        listed = F.broadcast(listed)
-    return feed.join(listed, REQUEST)
-
-
-def batch_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for ``rows_of``, which gives a small batch one file and a large one many tasks."""
-    tasks = F.ceil(F.col("batch_rows") / MAX_GROUP_ROWS.of(rows.sparkSession))
+def batch_writer(rows: DataFrame, batches: Collection[Batch]) -> DataFrameWriter:
+    """A writer of just these batches, which gives a small one one file and a large one many tasks."""
+    spark = rows.sparkSession
+    sizes = local_table(spark, batches, _BATCHES).drop("checksum")
+    if len(batches) <= MAX_BROADCAST_ROWS.of(spark):
+        sizes = F.broadcast(sizes)
+    tasks = F.ceil(F.col("batch_rows") / MAX_GROUP_ROWS.of(spark))
     # Copies of one delivery share a salt. Should they be many, rebalancing splits them by size.
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("bar_id"), tasks))
+    salted = rows.join(sizes, "batch").withColumn("salt", F.pmod(F.xxhash64("bar_id"), tasks))
     spread = salted.hint("rebalance", "batch", "salt").drop("salt", "batch_rows")
     return spread.write.partitionBy("batch")

@@ -5,8 +5,12 @@ it again. All batches of a run are handled together, by a fixed number of Spark
 
     stage/<frequency>/load=<id>/batch=<name>/      raw rows that wait to be merged
     archive/<frequency>/load=<id>/batch=<name>/    the same folders, moved once they are merged
+
+A load notes the size and checksum of each batch as it was offered. A batch that is offered again
+unchanged is recognized by that note, without reading the archive.
 """
 
+import json
 import logging
 from dataclasses import dataclass
 from datetime import date
@@ -18,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.frequency import Frequency
-from factorloom.functions.dates import utc_date, within
+from factorloom.functions.dates import within, within_days
 from factorloom.operators.feed import (
     ARRIVAL,
-    REQUEST,
     batch_name,
     first_delivered,
     in_batch_range,
@@ -32,10 +35,9 @@ from factorloom.operators.joins import join_lookup
 from factorloom.operators.universe import in_universe
 from factorloom.sources.folders import Folder
 from factorloom.sources.local import local_table
-from factorloom.sources.schemas import BAR_FEED, MEASURES, TEXT, schema_of
-from factorloom.sources.scratch import materialize
-from factorloom.sources.tables import stored_once
-from factorloom.warehouse.batches import Batch, batch_writer, batches_in, rows_of
+from factorloom.sources.schemas import BAR_FEED, INSTANT, LONG, MEASURES, TEXT, schema_of
+from factorloom.sources.tables import Table, stored_once
+from factorloom.warehouse.batches import Batch, batch_writer, batches_in
 from factorloom.warehouse.merge import insert_new
 from factorloom.warehouse.store import Warehouse
 
@@ -43,14 +45,27 @@ log = logging.getLogger(__name__)
 
 STEPS = ("stage", "insert", "archive")
 _LOADS = StructType([*BAR_FEED, *schema_of(load=TEXT, batch=TEXT)])
+_FILES = schema_of(path=TEXT, length=LONG, modificationTime=INSTANT)
+_NOTE = "_batches.json"
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """How many bars one run ``inserted``, and a table of the ``inserted_rows`` of each batch."""
+    """How many raw rows a run ``selected``, how many bars it ``inserted``, and those ``bars``."""
 
+    selected: int
     inserted: int
-    by_batch: DataFrame
+    bars: DataFrame
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the feed had nothing for the request, as opposed to nothing new."""
+        return not self.selected
+
+    @property
+    def by_batch(self) -> DataFrame:
+        """The ``inserted_rows`` of each ``batch``."""
+        return _per_batch(self.bars, "inserted_rows")
 
 
 class BarIngest:
@@ -58,7 +73,7 @@ class BarIngest:
 
     def __init__(self, warehouse: Warehouse, frequency: Frequency | str):
         self._frequency = Frequency(frequency)
-        self._core = warehouse.core_table(frequency)
+        self._warehouse = warehouse
         self._stage = warehouse.folder / "stage" / self._frequency.value
         self._archive = warehouse.folder / "archive" / self._frequency.value
 
@@ -70,49 +85,58 @@ class BarIngest:
         """The raw rows that have been merged. A filter on ``batch`` reads that batch alone."""
         return _read_loads(self._archive)
 
-    def stage(self, feed: DataFrame, universe: DataFrame) -> None:
-        """Stage the universe's rows that lie in their batch's range, skipping staged batches.
+    def run(self, rows: DataFrame, records: DataFrame, stop_after: str) -> IngestReport:
+        """Take raw rows that have a ``batch`` through the steps, up to ``stop_after``."""
+        if stop_after not in STEPS:
+            raise ValueError(f"stop_after must be one of {STEPS}, not {stop_after!r}")
+        universe = self._warehouse.universe(records)
+        selected = self.stage(in_universe(of_frequency(rows, self._frequency), universe, "symbol"))
+        if not selected:
+            log.warning("the request is empty: it selects no %s bars", self._frequency.value)
+        bars = self._no_bars() if stop_after == "stage" else self.insert()
+        report = IngestReport(selected, bars.count(), bars)
+        log.info("inserted %d %s bars", report.inserted, self._frequency.value)
+        if stop_after == "archive":
+            self.archive()
+        return report
+
+    def stage(self, rows: DataFrame) -> int:
+        """Stage the batches that are not staged yet, and return the number of rows offered.
 
         Of a batch that was archived before, only pages that have landed since are staged.
         """
-        landed = of_frequency(feed, self._frequency).where(in_batch_range())
-        landed = in_universe(landed, universe, "symbol")
-        staged = _batch_names(self._stage)
-        wanted = {batch for batch in batches_in(landed) if batch.name not in staged}
-        rows = self._not_yet_archived(landed, wanted)
-        if rows is not None:
+        offered, merged = batches_in(rows), _noted(self._archive)
+        staged = {batch.name for batch in _noted(self._stage)}
+        wanted = {batch for batch in offered - merged if batch.name not in staged}
+        if grown := {batch.name for batch in wanted} & {batch.name for batch in merged}:
+            seen = self.archived().where(F.col("batch").isin(grown)).select("bar_id").distinct()
+            rows = join_lookup(rows, seen, ["bar_id"], "left_anti")
+        if wanted:
             with (self._stage / f"load={uuid4().hex}").drafted() as draft:
-                batch_writer(rows).parquet(draft.path)
-
-    def insert(self) -> IngestReport:
-        """Append the first staged delivery of every bar that the core table does not hold."""
-        self._core.recover()
-        self._core.create()
-        new = self.staged()
-        if _batch_names(self._stage):
-            bars = first_delivered(normalize(new, [*ARRIVAL, "batch"])).drop(*ARRIVAL)
-            new = insert_new(self._core, bars)
-        return _report(new)
+                batch_writer(rows, wanted).parquet(draft.path)
+                draft.write_note(_NOTE, json.dumps(sorted(wanted)))
+        return sum(batch.rows for batch in offered)
+
+    def insert(self) -> DataFrame:
+        """Append the first staged delivery of every bar that is not stored, and return those."""
+        core = self._warehouse.core_table(self._frequency)
+        core.create()
+        if not self.is_unfinished():
+            return self._no_bars()
+        bars = first_delivered(normalize(self.staged(), [*ARRIVAL, "batch"]))
+        return insert_new(core, bars.drop(*ARRIVAL))
 
     def archive(self) -> None:
         """Move everything that is staged to the archive, with one rename per load."""
         for load in self._stage.children("load="):
             load.move_to(self._archive / load.name)
 
-    def _not_yet_archived(self, landed: DataFrame, batches: set[Batch]) -> DataFrame | None:
-        """The batches' rows that the archive lacks, or ``None`` if there are none.
+    def is_unfinished(self) -> bool:
+        """Whether anything has been staged but not archived."""
+        return bool(self._stage.names("load="))
 
-        Only batches whose checksum has changed are compared row by row.
-        """
-        merged = _batch_names(self._archive) & {batch.name for batch in batches}
-        if merged:
-            batches = batches - batches_in(self.archived().where(F.col("batch").isin(merged)))
-            merged &= {batch.name for batch in batches}
-        if not merged:
-            return rows_of(landed, batches) if batches else None
-        seen = self.archived().where(F.col("batch").isin(merged)).select("bar_id").distinct()
-        rows = materialize(join_lookup(rows_of(landed, batches), seen, ["bar_id"], "left_anti"))
-        return None if rows.isEmpty() else rows
+    def _no_bars(self) -> DataFrame:
+        return normalize(local_table(self._stage.spark, [], _LOADS), ["batch"])
 
 
 def ingest_bars(
@@ -124,23 +148,61 @@ def ingest_bars(
     end: date | None = None,
     stop_after: str = "archive",
 ) -> IngestReport:
-    """Merge the feed's bars of one frequency into the warehouse, inserting only new keys.
+    """Merge the universe's bars of one frequency into the warehouse, inserting only new keys.
 
-    ``start`` and ``end`` select the batch that was requested with those dates; without them every
-    batch is merged. The universe is built from ``records`` if none is stored. ``stop_after`` ends
-    the run early, for instance to look at the staged rows before they are merged.
+    ``start`` and ``end`` request the bars of those dates, whichever batches brought them. Both are
+    included and either may be open. The rows are archived under the request's own name. Without
+    any date, every batch is merged as far as its rows lie in its own range.
+
+    The universe is built from ``records`` if none is stored. ``stop_after`` ends the run early, for
+    instance to look at the staged rows before they are merged.
     """
-    if stop_after not in STEPS:
-        raise ValueError(f"stop_after must be one of {STEPS}, not {stop_after!r}")
-    ingest = BarIngest(warehouse, frequency)
-    selected = feed.where(within("start_date", start, start) & within("end_date", end, end))
-    ingest.stage(selected, warehouse.universe(records))
-    if stop_after == "stage":
-        return _report(ingest.staged().limit(0))
-    report = ingest.insert()
-    log.info("inserted %d %s bars", report.inserted, Frequency(frequency).value)
-    if stop_after == "archive":
-        ingest.archive()
+    if start is None and end is None:
+        rows = feed.where(in_batch_range()).withColumn("batch", batch_name())
+    else:
+        name = f"{Frequency(frequency).name}_FROM_{start or 'FIRST'}_TO_{end or 'LAST'}"
+        rows = feed.where(within_days("timestamp", start, end)).withColumn("batch", F.lit(name))
+    return BarIngest(warehouse, frequency).run(rows, records, stop_after)
+
+
+def ingest_batch(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    records: DataFrame,
+    frequency: Frequency | str,
+    start: date,
+    end: date,
+    stop_after: str = "archive",
+) -> IngestReport:
+    """Like ``ingest_bars``, for just the batch that the vendor was asked for with these dates."""
+    batch = feed.where(within("start_date", start, start) & within("end_date", end, end))
+    return ingest_bars(warehouse, batch, records, frequency, stop_after=stop_after)
+
+
+def ingest_new_files(
+    warehouse: Warehouse, landing: Folder, records: DataFrame, frequency: Frequency | str
+) -> IngestReport:
+    """The nightly ingest: merge the batches in those landed files that no earlier call has read.
+
+    A run thus costs what has landed since the last one. To load the history of tickers that have
+    joined the universe meanwhile, request their dates from ``ingest_bars``.
+    """
+    spark, ingest = landing.spark, BarIngest(warehouse, frequency)
+    ledger = Table(warehouse.folder / "read_files" / Frequency(frequency).value, _FILES)
+    files = spark.read.format("binaryFile").load(landing.path).select(*_FILES.names)
+    if ledger.exists():
+        files = files.join(ledger.read(), _FILES.names, "left_anti")
+    # One row for each new file, like the listing that Spark keeps of any table.
+    new = files.toArrow()
+    feed = spark.read.schema(BAR_FEED).parquet(*new["path"].to_pylist())
+
+    # Batches that a stopped run has staged are not staged again, so their files need another look.
+    resumed = ingest.is_unfinished()
+    report = ingest_bars(warehouse, feed, records, frequency)
+    if len(new) and not resumed:
+        read = spark.createDataFrame(new, _FILES)
+        if not ledger.create(read):
+            ledger.append(read)
     return report
 
 
@@ -150,16 +212,11 @@ def backfill(warehouse: Warehouse, feed: DataFrame, records: DataFrame) -> DataF
     The log counts a batch's ``landed_rows``, the ``staged_rows`` that the archive now holds of it,
     and the ``inserted_rows`` that it supplied in this run.
     """
-    logs = []
+    logs, named = [], feed.withColumn("batch", batch_name())
     for frequency in Frequency:
         report = ingest_bars(warehouse, feed, records, frequency)
         staged = _per_batch(BarIngest(warehouse, frequency).archived(), "staged_rows")
-        landed = (
-            of_frequency(feed, frequency)
-            .groupBy(*REQUEST)
-            .agg(batch_name().alias("batch"), F.count("*").alias("landed_rows"))
-            .drop(*REQUEST)
-        )
+        landed = _per_batch(of_frequency(named, frequency), "landed_rows")
         logs.append(landed.join(staged, "batch", "left").join(report.by_batch, "batch", "left"))
     return reduce(DataFrame.unionByName, logs).fillna(0)
 
@@ -172,22 +229,20 @@ def stage_request(
     start: date,
     end: date,
 ) -> DataFrame:
-    """Store once, under the request's name, every delivery for the universe in a date range.
-
-    Unlike an ingest, this goes by the bars' own dates, whichever batch brought them.
-    """
+    """Store ``requested_deliveries`` once under the request's name, without merging them."""
+    folder = warehouse.folder / "requests" / f"{Frequency(frequency).name}_{start}_{end}"
+    return stored_once(
+        folder, lambda: requested_deliveries(feed, warehouse.universe(records), frequency, start, end)
+    )
 
-    def requested() -> DataFrame:
-        rows = of_frequency(feed, frequency).where(utc_date("timestamp").between(start, end))
-        rows = rows.select("bar_id", "symbol", "timestamp", *MEASURES, "received_at")
-        return in_universe(rows, warehouse.universe(records), "symbol").dropDuplicates(["bar_id"])
 
-    name = f"{Frequency(frequency).name}_{start}_{end}"
-    return stored_once(warehouse.folder / "requests" / name, requested)
-
-
-def _report(inserted: DataFrame) -> IngestReport:
-    return IngestReport(inserted.count(), _per_batch(inserted, "inserted_rows"))
+def requested_deliveries(
+    feed: DataFrame, universe: DataFrame, frequency: Frequency | str, start: date, end: date
+) -> DataFrame:
+    """Every delivery for the universe in a date range, once, whichever batch brought it."""
+    rows = of_frequency(feed, frequency).where(within_days("timestamp", start, end))
+    rows = rows.select("bar_id", "symbol", "timestamp", *MEASURES, "received_at")
+    return in_universe(rows, universe, "symbol").dropDuplicates(["bar_id"])
 
 
 def _per_batch(rows: DataFrame, name: str) -> DataFrame:
@@ -200,9 +255,6 @@ def _read_loads(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(_LOADS).parquet(folder.path).drop("load")
 
 
-def _batch_names(folder: Folder) -> set[str]:
-    return {
-        batch.name.removeprefix("batch=")
-        for load in folder.children("load=")
-        for batch in load.children("batch=")
-    }
+def _noted(folder: Folder) -> set[Batch]:
+    notes = (json.loads(load.read_note(_NOTE)) for load in folder.children("load="))
+    return {Batch(*batch) for note in notes for batch in note}

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.operators.feed import with_rejection_reason
+from factorloom.operators.feed import batch_name, with_rejection_reason
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_FEED, TEXT, schema_of
-from factorloom.warehouse.batches import batch_writer, batches_in, rows_of
+from factorloom.warehouse.batches import batch_writer, batches_in
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,8 @@ class RawArchive:
 
     def store(self, feed: DataFrame) -> None:
         """Archive whole batches. Each replaces its earlier copy, and no other batch is touched."""
-        writer = batch_writer(rows_of(feed, batches_in(feed))).mode("overwrite")
+        named = feed.withColumn("batch", batch_name())
+        writer = batch_writer(named, batches_in(named)).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
     def read(self) -> DataFrame:

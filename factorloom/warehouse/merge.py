@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 
 def unseen(bars: DataFrame, stored: DataFrame) -> DataFrame:
     """The bars whose ticker and date are not stored. A null key never matches, so it is unseen."""
-    return bars.join(stored.select(*BAR_KEY).distinct(), BAR_KEY, "left_anti").select(*bars.columns)
+    keys = stored.select(*BAR_KEY).distinct()
+    return join_lookup(bars, keys, BAR_KEY, "left_anti").select(*bars.columns)
 
 
 def insert_new(core: Table, bars: DataFrame) -> DataFrame:
@@ -26,10 +27,8 @@ def insert_new(core: Table, bars: DataFrame) -> DataFrame:
 
     Only the partitions that the bars fall into are read, and nothing is rewritten.
     """
-    core.recover()
-    new = materialize(unseen(bars, core.read_around(bars)))
-    core.append(new.select(*BARS.names))
-    return new
+    notes = [name for name in bars.columns if name not in BARS.names]
+    return core.append(unseen(bars, core.read_around(bars)), notes)
 
 
 def apply_corrections(core: Table, bars: DataFrame) -> DataFrame:
@@ -38,7 +37,6 @@ def apply_corrections(core: Table, bars: DataFrame) -> DataFrame:
     ``action`` tells whether a key was ``inserted`` or ``updated``. Only partitions with a change
     are rewritten, so applying the same bars again writes nothing.
     """
-    core.recover()
     measures = F.struct(*MEASURES)
     stored = distinct_bars(core.read_around(bars)).select(*BAR_KEY, measures.alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
@@ -55,8 +53,7 @@ def apply_corrections(core: Table, bars: DataFrame) -> DataFrame:
 
 
 def compact_recent(core: Table, since: date) -> None:
-    """Rewrite in place, without repeats, the partitions that many small appends have fragmented."""
-    core.recover()
+    """Rewrite, without repeats, the partitions that many small appends have fragmented."""
     core.replace_partitions(distinct_bars(core.read_around(core.read(since))))
 
 
@@ -67,10 +64,10 @@ def compact(bars: DataFrame, folder: Folder) -> DataFrame:
     consecutive ranges of keys, so a position is the row's index in its file plus the sizes of the
     files before it, and numbering needs no second sort.
     """
-    table = Table(folder, BARS)
-    if not table.create(distinct_bars(bars).orderBy(*BAR_KEY)):
-        raise FileExistsError(folder.path)
-    rows = table.read().select(
+    with folder.drafted() as draft:
+        distinct_bars(bars).orderBy(*BAR_KEY).write.parquet(draft.path)
+    written = folder.spark.read.schema(BARS).parquet(folder.path)
+    rows = written.select(
         "*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index")
     )
     files = rows.groupBy("file").agg(

@@ -10,7 +10,6 @@ from factorloom.operators.prices import clean_prices, stack_prices
 from factorloom.operators.universe import universe_changes, universe_of
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BARS, UNIVERSE
-from factorloom.sources.scratch import materialize
 from factorloom.sources.tables import Partitioning, Table, stored_once
 
 _PARTITION_UNIT = {Frequency.DAILY: "month", Frequency.MONTHLY: "year"}
@@ -37,7 +36,6 @@ class Warehouse:
     def universe(self, records: DataFrame, day: date | None = None) -> DataFrame:
         """The stored universe, built on first use from the latest snapshot or that of ``day``."""
         table = self._universe_table()
-        table.recover()
         if not table.exists():
             table.create(universe_of(records, day))
         return table.read()
@@ -45,9 +43,8 @@ class Warehouse:
     def refresh_universe(self, records: DataFrame) -> DataFrame:
         """Replace the stored universe with the latest snapshot's and report what changed."""
         table = self._universe_table()
-        table.recover()
         table.create()
-        old = materialize(table.read().select("id", "ticker"))
+        old = table.read()
         table.overwrite(universe_of(records))
         return universe_changes(old, table.read())
 

@@ -1,15 +1,16 @@
 """Stored tables and scratch space, including runs that stop halfway."""
 
 import shutil
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.sources.folders import Folder
+from factorloom.sources.folders import Folder, OwnFolder
 from factorloom.sources.schemas import DATE, DOUBLE, TEXT, schema_of
-from factorloom.sources.scratch import materialize, scratch_scope, shared_root
+from factorloom.sources.scratch import Passes, materialize, scratch_scope, shared_root
 from factorloom.sources.tables import Partitioning, Table, stored_once
 from tests.support import assert_same_rows, column, day, frame, tuples
 
@@ -55,10 +56,7 @@ def test_append_refuses_a_missing_table_and_other_columns(table, rows):
 def test_append_ignores_what_a_killed_write_left_behind(folder, rows, tmp_path):
     table = Table(folder / "table", SCHEMA)
     table.create(rows)
-    abandoned = tmp_path / "table/_temporary/0/task_202401010000_0001_m_000000"
-    abandoned.mkdir(parents=True)
-    for number, file in enumerate((tmp_path / "table").glob("*.parquet")):
-        shutil.copy(file, abandoned / f"part-{number}.parquet")
+    shutil.copytree(next((tmp_path / "table").iterdir()), tmp_path / "table/.draft-abandoned")
     table.append(rows)
     assert table.read().count() == 2 * len(ROWS)
 
@@ -96,23 +94,40 @@ def test_a_failed_write_changes_nothing(table, rows):
     table.create(rows)
     with pytest.raises(Exception, match="stop"):
         table.overwrite(failing)
-    table.recover()
     assert tuples(table.read()) == ROWS
 
 
-def test_a_rewrite_that_stops_after_dropping_the_old_files_is_recovered(table, rows, monkeypatch):
-    def drop_old_files_and_stop(self, journal, mode):
-        for file in Path(self.folder.path).glob("**/*.parquet"):
-            file.unlink()
+@pytest.mark.parametrize("change", [Table.overwrite, Table.replace_partitions, Table.append])
+@pytest.mark.parametrize("stage", ["__init__", "rename", "discard"])
+def test_a_reader_finds_all_old_or_all_new_rows_wherever_a_write_stops(
+    table, rows, monkeypatch, change, stage
+):
+    def stop(*arguments):
         raise KeyboardInterrupt
 
-    table.create(rows)
+    table.create(rows.limit(1))
+    table.overwrite(rows)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_apply", drop_old_files_and_stop)
-        table.merge(rows, lambda stored, new: stored.union(new))
-    table.recover()
-    table.append(rows)
-    assert_same_rows(table.read(), rows.union(rows).union(rows))
+        patch.setattr(OwnFolder, stage, stop)
+        change(table, rows if change is Table.append else rows.union(rows))
+    reader = Table(table.folder, SCHEMA, table.partitioning)
+    assert Counter(tuples(reader.read())) == Counter(ROWS * (2 if stage == "discard" else 1))
+
+
+def test_a_read_that_has_begun_outlasts_a_rewrite(table, rows):
+    table.create(rows)
+    begun = table.read()
+    table.overwrite(rows.limit(0))
+    assert tuples(begun) == ROWS and table.read().isEmpty()
+
+
+def test_a_writer_removes_only_its_own_superseded_files(table, rows):
+    Table(table.folder, SCHEMA, table.partitioning).create(rows)
+    table.overwrite(rows.limit(0))
+    for _ in range(4):
+        table.replace_partitions(rows.limit(1))
+    assert [old.name for old in table.superseded()] == ["0000000000-all", "0000000004-replace"]
+    assert tuples(table.read()) == ROWS[:1]
 
 
 def test_a_table_stored_once_is_not_built_again(folder, rows):
@@ -135,7 +150,21 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
     assert Folder(spark, lasting).exists() and not Folder(spark, passing).exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_pass_releases_the_tables_of_the_one_before(spark, rows):
+    passes, files = Passes(spark), []
+    for _ in range(3):
+        with passes.next():
+            rows = materialize(rows)
+        files.append(rows.inputFiles()[0])
+    assert [Folder(spark, file).exists() for file in files] == [False, False, True]
+
+
+def test_without_a_checkpoint_folder_only_a_shared_warehouse_will_do():
+    def session(master: str, warehouse: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    assert shared_root(session("local[2]", "file:/tables")) == "file:/tables/_scratch"
+    assert shared_root(session("yarn", "hdfs:/tables")) == "hdfs:/tables/_scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        shared_root(session("yarn", "file:/tables"))

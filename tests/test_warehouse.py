@@ -12,7 +12,14 @@ from factorloom.nightly import ingest_and_backtest
 from factorloom.operators.prices import stack_prices
 from factorloom.sources.schemas import ASSET_RECORDS, BAR_FEED, BAR_KEY, BARS
 from factorloom.strategies import reversal
-from factorloom.warehouse.ingest import BarIngest, backfill, ingest_bars, stage_request
+from factorloom.warehouse.ingest import (
+    BarIngest,
+    backfill,
+    ingest_bars,
+    ingest_batch,
+    ingest_new_files,
+    stage_request,
+)
 from factorloom.warehouse.landing import RawArchive, screen_feed
 from factorloom.warehouse.merge import apply_corrections, compact, compact_recent
 from factorloom.warehouse.store import Warehouse
@@ -91,14 +98,14 @@ def test_an_ingest_keeps_first_arrivals_and_a_rerun_writes_nothing(warehouse, fe
 def test_a_restarted_ingest_reuses_the_stage_and_archives_once(spark, warehouse, feed, records):
     ingest = BarIngest(warehouse, "daily")
     request = (records, "daily", day(1), day(31))
-    ingest_bars(warehouse, feed, *request, stop_after="stage")
+    ingest_batch(warehouse, feed, *request, stop_after="stage")
     assert ingest.staged().count() == 4 and not warehouse.core_table("daily").exists()
 
     changed_since = feed_of(spark, (99, "A", 9, 0.0, 32))
-    assert ingest_bars(warehouse, changed_since, *request, stop_after="insert").inserted == 2
+    assert ingest_batch(warehouse, changed_since, *request, stop_after="insert").inserted == 2
     assert ingest.archived().isEmpty()
 
-    assert ingest_bars(warehouse, feed, *request).inserted == 0
+    assert ingest_batch(warehouse, feed, *request).inserted == 0
     assert column(warehouse.bars("daily"), "close") == [1.0, 4.0]
     assert tuples(ingest.archived(), "batch", "bar_id") == [(JANUARY, n) for n in (1, 5, 6, 7)]
     assert ingest.staged().isEmpty()
@@ -113,6 +120,59 @@ def test_a_late_page_of_an_archived_batch_is_merged_too(spark, warehouse, feed,
     assert column(archived, "bar_id", "bar_id") == [1, 5, 6, 7, 20, 21]
 
 
+def test_a_rerun_reads_no_archived_bar(warehouse, feed, records):
+    ingest_bars(warehouse, feed, records, "daily")
+    for file in Path(warehouse.folder.path, "archive").rglob("*.parquet"):
+        file.write_text("deliberately unreadable")
+    report = ingest_bars(warehouse, feed, records, "daily")
+    assert (report.selected, report.inserted, report.is_empty) == (4, 0, False)
+
+
+def test_a_date_range_is_merged_across_and_within_batches(spark, warehouse, feed, records):
+    february = feed_of(spark, (30, "B", 40, 6.0, 41), (31, "B", 41, 7.0, 42))
+    both = feed.union(february.withColumns({"start_date": F.lit(day(32)), "end_date": F.lit(day(60))}))
+    assert ingest_bars(warehouse, both, records, "daily", day(3), day(40)).inserted == 3
+    assert column(warehouse.bars("daily"), "date") == [day(32), day(3), day(40)]
+    assert tuples(ingest_bars(warehouse, both, records, "daily", day(40)).bars, "close") == [(7.0,)]
+    assert ingest_bars(warehouse, both, records, "daily", day(3), day(40)).inserted == 0
+    assert tuples(BarIngest(warehouse, "daily").archived().groupBy("batch").count()) == [
+        ("DAILY_FROM_2024-01-03_TO_2024-02-09", 3),
+        ("DAILY_FROM_2024-02-09_TO_LAST", 2),
+    ]
+
+
+def test_one_batch_can_be_merged_alone(spark, warehouse, feed, records):
+    within_january = feed_of(spark, (30, "B", 9, 6.0, 41)).withColumn("end_date", F.lit(day(10)))
+    ingest_batch(warehouse, feed.union(within_january), records, "daily", day(1), day(31))
+    assert column(warehouse.bars("daily"), "close") == [1.0, 4.0]
+
+
+def test_a_request_that_selects_nothing_is_reported(warehouse, feed, records, caplog):
+    report = ingest_bars(warehouse, feed, records, "daily", day(100), day(200))
+    assert report.is_empty and report.inserted == 0 and "request is empty" in caplog.text
+
+
+def test_the_nightly_ingest_reads_each_landed_file_once(spark, folder, warehouse, feed, records):
+    def nightly() -> tuple[int, int]:
+        report = ingest_new_files(warehouse, folder / "landing", records, "daily")
+        return report.selected, report.inserted
+
+    feed.write.parquet((folder / "landing").path)
+    assert [nightly(), nightly()] == [(4, 2), (0, 0)]
+    page = feed_of(spark, (7, "B", 3, 4.0, 32), (21, "B", 4, 5.0, 70))
+    page.write.mode("append").parquet((folder / "landing").path)
+    assert nightly() == (2, 1)
+    assert column(BarIngest(warehouse, "daily").archived(), "bar_id", "bar_id") == [1, 5, 6, 7, 21]
+
+
+def test_files_that_land_during_a_stop_are_not_passed_over(spark, folder, warehouse, feed, records):
+    ingest_bars(warehouse, feed, records, "daily", stop_after="stage")
+    feed.union(feed_of(spark, (21, "B", 4, 5.0, 70))).write.parquet((folder / "landing").path)
+    for _ in range(2):
+        ingest_new_files(warehouse, folder / "landing", records, "daily")
+    assert column(warehouse.bars("daily"), "close") == [1.0, 4.0, 5.0]
+
+
 def test_an_ingest_refuses_unknown_arguments_before_it_writes(warehouse, feed, records):
     with pytest.raises(ValueError, match="hourly"):
         ingest_bars(warehouse, feed, records, "hourly")
@@ -176,14 +236,15 @@ def test_compaction_orders_and_numbers_rows_across_files(spark, market, folder,
     assert_same_rows(compact(once.drop("position"), folder / "twice"), once)
 
 
-def test_recent_partitions_are_compacted_whole_and_in_place(warehouse, market):
+def test_recent_partitions_are_compacted_whole_and_the_others_left_alone(warehouse, market):
     core, bars = warehouse.core_table("monthly"), market.bars("monthly").dropDuplicates(BAR_KEY)
     core.create(bars)
-    older = {file for file in files_in(warehouse) if "2024" not in file.parent.name}
+    older = {file for file in core.read().inputFiles() if "period=2024" not in file}
     core.append(bars.where("date >= '2024-06-01'"))
     compact_recent(core, since=date(2024, 9, 1))
     assert_same_rows(core.read(), bars)
-    assert len(files_in(warehouse) - older) == 1 and older < files_in(warehouse)
+    current = set(core.read().inputFiles())
+    assert len(current - older) == 1 and older < current
 
 
 def test_screening_puts_every_delivery_on_one_side(market, folder):
