@@ -11,17 +11,26 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from factorloom.operators.calendar import calendar_of, with_date_index, with_date_totals
+from factorloom.operators.calendar import with_date_totals
 from factorloom.operators.deciles import is_broad
 from factorloom.operators.joins import join_lookup
 from factorloom.operators.rows import is_complete
-from factorloom.settings import MAX_GROUP_ROWS
-from factorloom.sources.schemas import BAR_KEY
+from factorloom.sources.local import local_table
+from factorloom.sources.schemas import BAR_KEY, DATE, INT, schema_of
 from factorloom.sources.scratch import materialize
 
+# A step that works by ticker always gets its window in parts, so that one which is declared so by
+# mistake already shows it on small data. Parts are added to keep each near this many rows.
+_LEAST_PARTS = 2
+_PART_ROWS = 250_000
+
+_DATES = schema_of(_place=INT, date=DATE)
+_WINDOWS = schema_of(_first_place=INT, window_start=DATE, window_end=DATE)
+
 
 @dataclass(frozen=True)
 class Transform:
@@ -29,8 +38,8 @@ class Transform:
 
     ``schema`` declares the columns that ``function`` returns. ``totals`` are aggregates that Spark
     takes over the whole window and hands in as extra columns. A step that needs nothing else from
-    other tickers should set ``by_ticker``: a window too large for one task is then divided among
-    several, each with whole tickers. Without it, such a window is refused.
+    other tickers should set ``by_ticker``: each window is then divided among several calls, each
+    with whole tickers. Without it, a call gets the whole window, which must fit a task's memory.
     """
 
     function: Callable[[pd.DataFrame], pd.DataFrame]
@@ -41,13 +50,15 @@ class Transform:
 
 @dataclass(frozen=True)
 class PortfolioBuilder:
-    """A user's function from one window's rows to any number of ``ticker``, ``weight`` tables.
+    """A user's function from one window's rows to any number of portfolios.
 
+    ``schema`` declares the columns of a portfolio that are kept; it need not have a ``weight``.
     ``totals`` and ``by_ticker`` are as for ``Transform``. With ``normalize``, the weights are only
     relative, and Spark scales each portfolio so that its absolute weights sum to 1.
     """
 
     function: Callable[[pd.DataFrame], Sequence[pd.DataFrame]]
+    schema: str = "ticker string, weight double"
     totals: Mapping[str, Column] = field(default_factory=dict)
     by_ticker: bool = False
     normalize: bool = False
@@ -55,47 +66,33 @@ class PortfolioBuilder:
 
 def window_rows(panel: DataFrame, width: int) -> DataFrame:
     """Put each row into every full window of ``width`` consecutive trading dates that holds it."""
-    if width < 1:
-        raise ValueError(f"a window must span at least one date, not {width}")
-    windows = calendar_of(panel).select(
-        F.col("date_idx").alias("end_idx"),
-        F.lag("date", width - 1).over(Window.orderBy("date")).alias("window_start"),
-        F.col("date").alias("window_end"),
-    )
-    ends = F.sequence("date_idx", F.col("date_idx") + (width - 1))
-    return (
-        with_date_index(panel)
-        .withColumn("end_idx", F.explode(ends))
-        .join(F.broadcast(windows.dropna()), "end_idx")
-        .select("window_start", "window_end", *panel.columns)
-    )
+    return _windowed(panel, width)[0]
 
 
 @dataclass(frozen=True)
 class SlidingWindows:
     """The rows of all windows, told apart by ``window_end``.
 
-    ``shards`` is the number of tasks over which one window has to be spread.
+    ``parts`` is the number of calls among which a step that works by ticker divides a window.
     """
 
     rows: DataFrame
-    shards: int
+    parts: int
 
     @classmethod
     def over(cls, panel: DataFrame, width: int) -> SlidingWindows:
-        """Cut a panel with one row per ticker and date into windows of ``width`` dates."""
-        rows = window_rows(panel, width).drop("window_start")
-        largest = panel.select("ticker").distinct().count() * width
-        return cls(rows, max(1, math.ceil(largest / MAX_GROUP_ROWS.of(panel.sparkSession))))
+        """Store a panel with one row per ticker and date, and cut it into windows of dates."""
+        rows, largest = _windowed(materialize(panel), width)
+        return cls(rows.drop("window_start"), max(_LEAST_PARTS, math.ceil(largest / _PART_ROWS)))
 
     def transform(self, *steps: Transform) -> SlidingWindows:
         """Run the steps in turn on every window.
 
-        A step that needs no totals runs in the same task as the one before it, without a shuffle.
+        A step without totals that wants the same rows as the one before it runs in the same task.
         """
         stages: list[list[Transform]] = []
         for step in steps:
-            if step.totals or not stages:
+            if not stages or step.totals or step.by_ticker != stages[-1][0].by_ticker:
                 stages.append([])
             stages[-1].append(step)
         windows = self
@@ -105,22 +102,22 @@ class SlidingWindows:
 
     def without_thin_windows(self) -> SlidingWindows:
         """Keep the windows that have more than ten rows without a null."""
-        counted = with_date_totals(self.rows, "window_end", _n=F.count_if(is_complete(self.rows)))
+        rows = materialize(self.rows)
+        counted = with_date_totals(rows, "window_end", _n=F.count_if(is_complete(rows)))
         return replace(self, rows=counted.where(is_broad(F.col("_n"))).drop("_n"))
 
     def portfolios(self, builder: PortfolioBuilder) -> DataFrame:
         """Run a builder on every window. ``portfolio_id`` is the place in the list it returned."""
-        build = builder.function
+        build, columns = builder.function, StructType.fromDDL(builder.schema).names
 
         def stack(window: pd.DataFrame) -> pd.DataFrame:
-            tables = [
-                portfolio[["ticker", "weight"]].assign(portfolio_id=place)
-                for place, portfolio in enumerate(build(window))
-                if len(portfolio)
-            ]
-            return pd.concat(tables) if tables else pd.DataFrame()
-
-        schema = "portfolio_id int, ticker string, weight double"
+            tables = {place: table for place, table in enumerate(build(window)) if len(table)}
+            if not tables:
+                return pd.DataFrame()
+            stacked = pd.concat(tables)[columns]
+            return stacked.assign(portfolio_id=stacked.index.get_level_values(0))
+
+        schema = f"portfolio_id int, {builder.schema}"
         weights = self._apply([Transform(stack, schema, builder.totals, builder.by_ticker)])
         if not builder.normalize:
             return weights
@@ -131,15 +128,10 @@ class SlidingWindows:
         return scaled.withColumn("weight", F.try_divide("weight", "gross")).drop("gross")
 
     def _apply(self, steps: Sequence[Transform]) -> DataFrame:
-        if self.shards > 1 and not all(step.by_ticker for step in steps):
-            raise ValueError(
-                f"a window may exceed {MAX_GROUP_ROWS.key}; write the step by_ticker, with totals "
-                "for what it needs from other tickers, or raise the limit"
-            )
         functions = [step.function for step in steps]
 
         def run(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-            table = table.drop(columns=["window_end", "_shard"])
+            table = table.drop(columns=["window_end", "_part"])
             for function in functions:
                 order = [name for name in BAR_KEY if name in table.columns]
                 table = function(table.sort_values(order, ignore_index=True))
@@ -148,6 +140,22 @@ class SlidingWindows:
         rows = self.rows
         if steps[0].totals:
             rows = with_date_totals(rows, "window_end", **steps[0].totals)
-        shard = F.pmod(F.xxhash64("ticker"), F.lit(self.shards)) if self.shards > 1 else F.lit(0)
-        parts = rows.withColumn("_shard", shard).groupBy("window_end", "_shard")
+        part = F.pmod(F.xxhash64("ticker"), F.lit(self.parts)) if steps[0].by_ticker else F.lit(0)
+        parts = rows.withColumn("_part", part).groupBy("window_end", "_part")
         return parts.applyInPandas(run, f"window_end date, {steps[-1].schema}")
+
+
+def _windowed(panel: DataFrame, width: int) -> tuple[DataFrame, int]:
+    """The rows of all windows, and a bound on the rows of any one."""
+    if width < 1:
+        raise ValueError(f"a window must span at least one date, not {width}")
+    spark, sizes = panel.sparkSession, dict(panel.groupBy("date").count().collect())
+    dates = sorted(sizes)
+    windows = zip(range(len(dates)), dates, dates[width - 1 :])
+    rows = (
+        panel.join(F.broadcast(local_table(spark, enumerate(dates), _DATES)), "date")
+        .withColumn("_first_place", F.explode(F.sequence(F.col("_place") - (width - 1), "_place")))
+        .join(F.broadcast(local_table(spark, windows, _WINDOWS)), "_first_place")
+        .select("window_start", "window_end", *panel.columns)
+    )
+    return rows, width * max(sizes.values(), default=0)

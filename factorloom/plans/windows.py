@@ -1,13 +1,16 @@
-"""Jobs on sliding windows of twelve months, which also show how to plug in one's own code."""
+"""Jobs on sliding windows of trading dates, which also show how to plug in one's own code."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.functions.quantiles import DECILES
 from factorloom.operators.windows import PortfolioBuilder, SlidingWindows, Transform, window_rows
 from factorloom.plans.common import whole_panel
 
 WIDTH = 12
+REVERSAL_WIDTH = 23
 _LEAST_VOLATILITY = 1e-9
 
 
@@ -39,6 +42,15 @@ def window_portfolio_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     return SlidingWindows.over(_monthly_returns(spark, data_dir), WIDTH).portfolios(builder)
 
 
+def window_custom_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted daily reversal deciles, from a pandas signal and a builder with its own columns."""
+    panel = whole_panel(spark, data_dir, "daily").select("date", "ticker", "ret")
+    columns = "date date, ticker string, rev double"
+    signal = Transform(_reversal_on_last_date, columns, by_ticker=True)
+    windows = SlidingWindows.over(panel, REVERSAL_WIDTH).transform(signal).without_thin_windows()
+    return windows.portfolios(PortfolioBuilder(_reversal_deciles, f"{columns}, bin int"))
+
+
 def _monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole_panel(spark, data_dir, "monthly").select("ticker", "date", "ret")
 
@@ -57,3 +69,20 @@ def _equal_and_inverse_volatility(window: pd.DataFrame) -> list[pd.DataFrame]:
     tickers = window.groupby("ticker", as_index=False)["ret"].agg(n="count", volatility="std")
     members = tickers[(tickers["n"] == WIDTH) & (tickers["volatility"] > _LEAST_VOLATILITY)]
     return [members.assign(weight=1.0), members.assign(weight=1 / members["volatility"])]
+
+
+def _reversal_on_last_date(window: pd.DataFrame) -> pd.DataFrame:
+    tickers, rets = window["ticker"].to_numpy(), window["ret"].to_numpy()
+    lookback = REVERSAL_WIDTH - 1
+    # A ticker has every date of the window just if its first and last row lie that far apart.
+    firsts = np.flatnonzero(tickers[:-lookback] == tickers[lookback:])
+    past = rets[firsts[:, None] + np.arange(lookback)]
+    rev = np.log1p(np.where((past > -1) & (past < np.inf), past, np.nan)).sum(axis=1).round(10)
+    return window.iloc[firsts + lookback].assign(rev=rev).dropna().drop(columns="ret")
+
+
+def _reversal_deciles(window: pd.DataFrame) -> list[pd.DataFrame]:
+    places = ((len(window) - 1) * np.arange(1, DECILES) + DECILES // 2) // DECILES
+    bins = np.sort(window["rev"])[places].searchsorted(window["rev"])
+    binned = window.assign(bin=bins)
+    return [binned[bins == number] for number in range(DECILES)]

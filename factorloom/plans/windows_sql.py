@@ -26,3 +26,7 @@ WINDOW_PORTFOLIO_GENERATOR = f"""
     SELECT window_end, 1, ticker,
            1 / volatility / sum(1 / volatility) OVER (PARTITION BY window_end)
     FROM members"""
+
+WINDOW_CUSTOM_PORTFOLIOS = f"""
+    SELECT date AS window_end, bin AS portfolio_id, date, ticker, rev, bin
+    FROM ({sql.binned(sql.signals(sql.DAILY, rev=22), "rev")})"""

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.operators.deciles import decile_portfolios
 from factorloom.operators.returns import return_panel
 from factorloom.operators.signals import complete_signals
 from factorloom.operators.windows import PortfolioBuilder, SlidingWindows, Transform, window_rows
 from factorloom.settings import MAX_GROUP_ROWS
-from tests.support import assert_same_rows, closes, day, settings, tuples
+from tests.support import assert_same_rows, closes, column, day, settings, tuples
 
 
 @pytest.fixture
@@ -53,7 +54,7 @@ def test_a_window_needs_more_than_ten_complete_rows(spark):
     assert tuples(kept.groupBy("window_end").count()) == [(day(1), 11)]
 
 
-def test_totals_span_the_window_even_when_it_is_divided(spark, panel):
+def test_totals_span_the_window_even_when_it_is_divided(panel):
     schema = "ticker string, close double"
     last = Transform(
         lambda w: w.groupby("ticker").tail(1).drop(columns="date"), schema, by_ticker=True
@@ -64,14 +65,47 @@ def test_totals_span_the_window_even_when_it_is_divided(spark, panel):
         totals={"both": F.sum("close")},
         by_ticker=True,
     )
-    with settings(spark, {MAX_GROUP_ROWS: 1}):
-        result = SlidingWindows.over(panel, 6).transform(last, share).rows
+    result = SlidingWindows.over(panel, 6).transform(last, share).rows
     assert tuples(result) == [(day(6), "A", 0.75), (day(6), "B", 0.25)]
 
 
-def test_a_step_that_needs_a_whole_window_refuses_one_that_is_too_large(spark, panel):
-    with settings(spark, {MAX_GROUP_ROWS: 5}), pytest.raises(ValueError, match="by_ticker"):
-        SlidingWindows.over(panel, 3).transform(Transform(lambda window: window, "ticker string"))
+def grid(spark, tickers: int, dates: int):
+    ticker = (F.col("id") % tickers).cast("string").alias("ticker")
+    today = F.date_add(F.lit(day(1)), (F.col("id") / tickers).cast("int")).alias("date")
+    return spark.range(tickers * dates).select(ticker, today)
+
+
+def count_rows(by_ticker: bool) -> Transform:
+    return Transform(lambda window: window[:1][[]].assign(n=len(window)), "n long", {}, by_ticker)
+
+
+def test_a_step_gets_its_whole_window_however_wide(spark):
+    windows = SlidingWindows.over(grid(spark, tickers=3000, dates=231), 231)
+    assert tuples(windows.transform(count_rows(by_ticker=False)).rows) == [(day(231), 693_000)]
+
+
+def test_a_step_by_ticker_is_divided_even_on_small_data_whatever_the_settings(spark):
+    def sizes() -> list[int]:
+        windows = SlidingWindows.over(grid(spark, tickers=20, dates=2), 2)
+        return column(windows.transform(count_rows(by_ticker=True)).rows, "n", "n")
+
+    with settings(spark, {MAX_GROUP_ROWS: 5}):
+        limited = sizes()
+    assert limited == sizes() and len(limited) > 1 and sum(limited) == 40
+
+
+def test_a_builder_with_its_own_columns_gives_the_built_in_deciles(market):
+    def deciles(window):
+        ascending, n = sorted(window["mom"]), len(window)
+        edges = [ascending[int((n - 1) * k / 10 + 0.5)] for k in range(1, 10)]
+        window["bin"] = [sum(edge < signal for edge in edges) for signal in window["mom"]]
+        return [window[window["bin"] == number] for number in range(10)]
+
+    signals = complete_signals(return_panel(market.bars("monthly")), mom=11)
+    builder = PortfolioBuilder(deciles, "date date, ticker string, mom double, bin int")
+    built = SlidingWindows.over(signals, 1).without_thin_windows().portfolios(builder)
+    expected = decile_portfolios(signals, "mom", weighting=None)
+    assert_same_rows(built, expected.selectExpr("date AS window_end", "bin AS portfolio_id", "*"))
 
 
 def test_a_builder_may_return_any_number_of_portfolios(panel):
