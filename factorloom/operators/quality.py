@@ -19,8 +19,9 @@ STALE_AFTER = 4
 # Two vendors' returns for one day disagree if they differ by more than this.
 VENDOR_TOLERANCE = 0.01
 
-# Adjusting for a split leaves a bar's traded value within this share, given rounded figures.
-VALUE_TOLERANCE = 0.05
+# Rounding aside, a split changes prices by one factor and leaves the traded value alone. Factors or
+# values count as equal within this share, and a split must change the price by twice as much.
+SPLIT_TOLERANCE = 0.02
 
 
 def missing_ranges(bars: DataFrame, universe: DataFrame) -> DataFrame:
@@ -145,27 +146,33 @@ def rebasings(known: DataFrame, restated: DataFrame) -> DataFrame:
     """The tickers whose bars were restated as for a split: at another price, for the same value.
 
     An ingest never replaces a stored bar, so such a ticker's history has a false jump until it is
-    downloaded again. ``price_factor`` is the median of the new prices over the old ones. Both
-    inputs have one row per ticker and date.
+    downloaded again. ``price_factor`` is the median of the new prices over the old ones, and must
+    hold on at least two ``days`` and on most of those restated in this way. A correction of single
+    bars is thus no split. Both inputs have one row per ticker and date.
     """
     is_traded = is_positive("close") & is_positive("volume")
     old, new = (
         bars.where(is_traded).select(*BAR_KEY, F.struct("close", "volume").alias(side))
         for side, bars in (("old", known), ("new", restated))
     )
-    factor = F.try_divide("new.close", "old.close")
-    value_change = factor * F.try_divide("new.volume", "old.volume") - 1
+    factor, typical = F.col("factor"), F.col("price_factor")
+    shares = F.try_divide("new.volume", "old.volume")
+    own = Window.partitionBy("ticker")
     return (
         old.join(new, BAR_KEY)
-        .where(~factor.between(SUSPECT_FALL, SUSPECT_RISE))
-        .where(F.abs(value_change) < VALUE_TOLERANCE)
-        .groupBy("ticker")
+        .withColumn("factor", F.try_divide("new.close", "old.close"))
+        .where(F.abs(factor - 1) > 2 * SPLIT_TOLERANCE)
+        .where(F.abs(factor * shares - 1) < SPLIT_TOLERANCE)
+        .withColumns({"price_factor": F.median(factor).over(own), "n": F.count("*").over(own)})
+        .where(F.abs(factor - typical) < SPLIT_TOLERANCE * typical)
+        .groupBy("ticker", "price_factor", "n")
         .agg(
-            F.median(factor).alias("price_factor"),
             F.count("*").alias("days"),
             F.min("date").alias("from_date"),
             F.max("date").alias("to_date"),
         )
+        .where((F.col("days") > 1) & (2 * F.col("days") > F.col("n")))
+        .drop("n")
     )
 
 

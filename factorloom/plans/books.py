@@ -1,29 +1,33 @@
 """Jobs that evaluate the books of positions that researchers have submitted."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.frequency import Frequency
+from factorloom.models.alphas import factor_alphas, factor_returns
 from factorloom.models.bootstrap import bootstrap_means
+from factorloom.models.value_at_risk import value_at_risk
 from factorloom.operators import books
+from factorloom.operators.accounts import paper_accounts
 from factorloom.operators.books import BOOK
 from factorloom.operators.costs import net_returns
 from factorloom.operators.pnl import accumulate, losing_spells, performance, period_returns
+from factorloom.plans.common import whole_panel
 from factorloom.sources.dataset import Dataset
-from factorloom.sources.schemas import BOOKS
 from factorloom.sources.scratch import scratch_folder
-from factorloom.sources.tables import Table
+from factorloom.sources.tables import stored_once
 
 log = logging.getLogger(__name__)
 
 
 def book_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The P&L of every book over its own range. Books of an unknown frequency are reported."""
-    skipped = Table(scratch_folder(spark, "skipped_books"), BOOKS)
-    skipped.create(unevaluable_books(spark, data_dir))
-    if count := skipped.read().count():
-        log.warning("skipped %d books of unknown frequency, see %s", count, skipped.folder.path)
+    skipped = scratch_folder(spark, "skipped_books")
+    if count := stored_once(skipped, lambda: unevaluable_books(spark, data_dir)).count():
+        log.warning("skipped %d books of unknown frequency, see %s", count, skipped.path)
     return accumulate(_series(spark, data_dir), BOOK)
 
 
@@ -59,6 +63,32 @@ def bootstrap_book_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_means(_series(spark, data_dir), "book_id")
 
 
+def book_factor_alphas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every book's betas to the market, momentum and reversal, and the alpha that they leave."""
+
+    def factors(frequency: Frequency) -> DataFrame:
+        earned = factor_returns(whole_panel(spark, data_dir, frequency.value), frequency)
+        return earned.withColumn("periods_per_year", F.lit(frequency.periods_per_year))
+
+    series = period_returns(_holdings(spark, data_dir), [*BOOK, "periods_per_year"])
+    by_date = F.broadcast(reduce(DataFrame.unionByName, map(factors, Frequency)))
+    return factor_alphas(series.join(by_date, ["periods_per_year", "date"], "left"), BOOK)
+
+
+def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily book's one-day value at risk from the past year's returns, and its breaches."""
+    data = Dataset(spark, data_dir)
+    positions = books.in_range(data.book_positions(), books.of_frequency(data.books(), "daily"))
+    return value_at_risk(books.add_up_lots(positions), whole_panel(spark, data_dir, "daily"))
+
+
+def paper_trading_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily book as an account of cash and shares, traded at the open and valued at the close."""
+    data = Dataset(spark, data_dir)
+    daily_books = books.of_frequency(data.books(), "daily")
+    return paper_accounts(daily_books, data.book_positions(), data.bars("daily"))
+
+
 def book_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book's long, short, gross and net exposure and its turnover on each date."""
     return books.exposures(Dataset(spark, data_dir).book_positions())

@@ -107,3 +107,23 @@ POSITION_CROWDING = f"""
            round(sum(holding), 10) AS net, round(sum(abs(holding)), 10) AS gross,
            first(book_id ORDER BY abs(holding) DESC, book_id) AS top_book_id
     FROM ({_HOLDINGS}) WHERE holding <> 0 GROUP BY ALL"""
+
+BOOK_VALUE_AT_RISK = f"""
+    WITH panel AS ({sql.panel(sql.DAILY)}),
+        replayed AS (
+            SELECT book_id, date, ticker, weight, period AS today,
+                   unnest(range(greatest(1, period - 252), period + 1)) AS period
+            FROM book_positions JOIN books USING (book_id)
+            JOIN (SELECT DISTINCT date, period FROM panel) USING (date)
+            WHERE frequency = 'daily' AND period > 60
+              AND date BETWEEN start_date AND coalesce(end_date, date)),
+        losses AS (
+            SELECT book_id, replayed.date, period < today AS is_past,
+                   round(-coalesce(sum({sql.finite("weight * ret")}), 0), 10) AS lost
+            FROM replayed LEFT JOIN panel USING (ticker, period)
+            GROUP BY book_id, replayed.date, period, today)
+    SELECT book_id, date, n, list_min(tail) AS value_at_risk, list_avg(tail) AS expected_shortfall,
+           loss, loss > value_at_risk AS breach
+    FROM (SELECT book_id, date, count(*) - 1 AS n, max(lost) FILTER (NOT is_past) AS loss,
+                 (list(lost ORDER BY lost DESC) FILTER (is_past))[:(n + 19) // 20] AS tail
+          FROM losses GROUP BY book_id, date)"""

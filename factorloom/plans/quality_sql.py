@@ -68,13 +68,18 @@ SUSPECT_PRICES = f"""
     FROM moves WINDOW own AS (PARTITION BY ticker ORDER BY date) QUALIFY flag IS NOT NULL"""
 
 REBASED_TICKERS = f"""
-    SELECT ticker, median(factor) AS price_factor, count(*) AS days,
-           min(date) AS from_date, max(date) AS to_date
-    FROM (SELECT ticker, date, fed.close / held.close AS factor, fed.volume / held.volume AS shares
-          FROM ({sql.bars("daily", _TRADED)}) held
-          JOIN (FROM ({sql.delivered("daily", sql.LAST_ARRIVAL)}) WHERE {_TRADED}) fed
-              USING (ticker, date))
-    WHERE (factor < 0.7 OR factor > 1.4) AND abs(factor * shares - 1) < 0.05 GROUP BY ticker"""
+    WITH restated AS (
+        SELECT ticker, date, fed.close / held.close AS factor, fed.volume / held.volume AS shares
+        FROM ({sql.bars("daily", _TRADED)}) held
+        JOIN (FROM ({sql.delivered("daily", sql.LAST_ARRIVAL)}) WHERE {_TRADED}) fed
+            USING (ticker, date)
+        WHERE abs(factor - 1) > 0.04 AND abs(factor * shares - 1) < 0.02)
+    SELECT ticker, price_factor, count(*) AS days, min(date) AS from_date, max(date) AS to_date
+    FROM restated
+    JOIN (SELECT ticker, median(factor) AS price_factor, count(*) AS n FROM restated GROUP BY ALL)
+        USING (ticker)
+    WHERE abs(factor / price_factor - 1) < 0.02
+    GROUP BY ticker, price_factor, n HAVING days > greatest(1, n / 2)"""
 
 RECONCILE_MONTHLY_BARS = f"""
     SELECT ticker, month, {sql.finite("daily.close")} AS daily_close,

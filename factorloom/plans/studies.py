@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.operators import studies
+from factorloom.operators import events, studies
 from factorloom.operators.sketches import return_tails
-from factorloom.plans.common import standard_signals, whole_panel
+from factorloom.plans.common import breadth, standard_signals, whole_panel
 from factorloom.strategies import momentum, reversal
 
 
 def decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly momentum decile earned, per month and compounded."""
-    return studies.returns_by_decile(standard_signals(spark, data_dir, "monthly", "mom"), "mom")
+    signals = standard_signals(spark, data_dir, "monthly", "mom")
+    return studies.returns_by_decile(signals, "mom", breadth(spark, data_dir, "monthly"))
 
 
 def decile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def decile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_sort_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns of five-by-five portfolios, which tell momentum from reversal."""
     signals = standard_signals(spark, data_dir, "monthly", "mom", "rev")
-    return studies.double_sort(signals, "mom", "rev")
+    return studies.double_sort(signals, "mom", "rev", breadth(spark, data_dir, "monthly"))
 
 
 def lookback_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,12 @@ def signal_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.rank_correlations(panel, reversal("daily").lookback, horizons=[0, 1, 5, 21])
 
 
+def price_shock_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether exceptional daily moves reverse: the mean path beyond the market around them, by year."""
+    excesses = events.excess_returns(whole_panel(spark, data_dir, "daily"))
+    return events.paths_around_events(events.with_shocks(excesses))
+
+
 def approx_return_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tail quantiles of daily returns per month, per year and overall."""
     return return_tails(whole_panel(spark, data_dir, "daily"))

@@ -73,3 +73,21 @@ SIGNAL_RANK_CORRELATION = f"""
     FROM (SELECT date, horizon, {_mean_rank("signal")} AS x, {_mean_rank("outcome")} AS y
           FROM pairs)
     GROUP BY date, horizon HAVING n > 10"""
+
+PRICE_SHOCK_EVENT_STUDY = f"""
+    WITH excesses AS (
+            SELECT *, ret - avg(ret) OVER (PARTITION BY date) AS excess
+            FROM ({sql.panel(sql.DAILY)}) WHERE ret IS NOT NULL),
+        shocks AS (
+            SELECT ticker, period AS event_period, CAST(year(date) AS INT) AS year,
+                   CASE WHEN excess > 0 THEN 'up' ELSE 'down' END AS direction
+            FROM excesses
+            WINDOW past AS (PARTITION BY ticker ORDER BY date
+                            ROWS BETWEEN 63 PRECEDING AND 1 PRECEDING)
+            QUALIFY count(*) OVER past = 63 AND stddev_samp(excess) OVER past > 1e-9
+                AND abs(excess) > 3 * stddev_samp(excess) OVER past)
+    SELECT *, sum(mean_excess) OVER (PARTITION BY year, direction ORDER BY horizon) AS cum_excess
+    FROM (SELECT year, direction, CAST(period - event_period AS INT) AS horizon, count(*) AS n,
+                 avg(excess) AS mean_excess
+          FROM shocks JOIN excesses USING (ticker)
+          WHERE period - event_period BETWEEN -5 AND 22 GROUP BY ALL)"""

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from factorloom.catalog import jobs
 from factorloom.session import build_session
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.folders import Folder
-from tests.market import write_market
+from tests.market import write_market, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +36,14 @@ def market(spark, tmp_path_factory) -> Dataset:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job on the given rows, with all other tables empty, and return its sorted tuples."""
+
+    def run_job(name: str, **tables: list[dict]) -> list[tuple]:
+        rows = jobs()[name].run(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables))
+        return [tuple(row.values()) for row in rows.orderBy(*rows.columns).toArrow().to_pylist()]
+
+    return run_job

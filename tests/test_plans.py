@@ -6,15 +6,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.catalog import jobs
+from factorloom.operators.books import priced_holdings
 from factorloom.operators.joins import join_lookup, join_salted
 from factorloom.operators.returns import return_panel
 from factorloom.operators.signals import complete_signals
+from factorloom.operators.universe import universe_of
 from factorloom.settings import MAX_BROADCAST_ROWS
 from factorloom.strategies import reversal
+from factorloom.warehouse.ingest import requested_deliveries
+from factorloom.warehouse.merge import unseen
 from factorloom.warehouse.research import BucketedBars
 from factorloom.warehouse.store import Warehouse
 from tests.support import assert_same_rows, day, settings
 
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 16,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -47,24 +58,48 @@ def test_signals_from_a_bucketed_copy_need_no_shuffle_of_the_bars(spark, market,
     assert_same_rows(fast, plain)
 
 
-def test_bins_and_weights_take_one_shuffle(market, plan_of):
-    assert plan_of(reversal()(return_panel(market.bars("daily")))).count("Exchange") == 1
+def test_ordinary_bins_and_weights_take_one_shuffle_and_store_nothing(market, plan_of):
+    book = reversal()(return_panel(market.bars("daily")))
+    signals = complete_signals(return_panel(market.bars("daily")), rev=22)
+    assert plan_of(book).count("Exchange") == plan_of(signals).count("Exchange") + 1
+    assert book.inputFiles() == market.bars("daily").inputFiles()
 
 
-def test_a_date_range_prunes_the_partitions_of_a_core_table(market, folder, plan_of):
+def test_a_date_range_prunes_the_partitions_of_a_core_table(market, folder):
     core = Warehouse(folder).core_table("monthly")
     core.create(market.bars("monthly"))
-    assert re.search(r"PartitionFilters: .*>= 2024-01-01", plan_of(core.read(day(70)), "formatted"))
+    assert {file.split("/")[-2] for file in core.read(day(70)).inputFiles()} == {"period=2024-01-01"}
+
+
+def test_a_requested_range_reaches_the_scan_of_the_feed(market, plan_of):
+    universe = universe_of(market.asset_records())
+    plan = plan_of(requested_deliveries(market.feed(), universe, "daily", day(1), day(9)), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,.*LessThan\(timestamp,", plan)
+
+
+def test_books_are_priced_from_their_own_dates_and_tickers(market, plan_of):
+    holdings = priced_holdings(market.books().where("book_id = 1"), market.book_positions(), market)
+    detail, outline = plan_of(holdings, "formatted"), plan_of(holdings)
+    assert "GreaterThanOrEqual(date,2024-10-15), LessThanOrEqual(date,2024-11-29)" in detail
+    assert re.search(r"(?s)Window .*Exchange hashpartitioning\(ticker.*LeftSemi.*close#", outline)
+
+
+def test_a_custom_strategy_and_its_pricing_share_one_return_panel(spark, market, plan_of):
+    pnl = jobs()["custom_strategy_backtest"].run(spark, market.folder)
+    assert "close" not in plan_of(pnl)
+    assert len({file.rpartition("/")[0] for file in pnl.inputFiles()}) == 1
 
 
 @pytest.mark.parametrize(
     "name",
     [
+        "book_factor_alphas",
         "book_performance",
         "calendar_windows",
         "cross_section_regression",
         "custom_strategy_backtest",
         "missing_bar_ranges",
+        "price_shock_event_study",
         "rolling_market_beta",
         "universe_history",
     ],
@@ -78,13 +113,7 @@ def test_a_lookup_is_broadcast_only_while_small_and_else_splits_hot_keys(spark,
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(100_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
     lookup = rows.groupBy("key").count()
-    tuning = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 16,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with settings(spark, tuning):
+    with settings(spark, SMALL_PARTITIONS):
         assert "BroadcastHashJoin" in plan_of(join_lookup(rows, lookup, ["key"]))
         with settings(spark, {MAX_BROADCAST_ROWS: 100}):
             joined = join_lookup(rows, lookup, ["key"])
@@ -92,6 +121,18 @@ def test_a_lookup_is_broadcast_only_while_small_and_else_splits_hot_keys(spark,
         assert "SortMergeJoin(skew=true)" in plan_of(joined)
 
 
+def test_a_bar_that_is_polled_all_day_is_split_in_the_search_for_unseen_ones(spark, plan_of):
+    ticker = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000).cast("string")
+    key = ticker.alias("ticker"), F.date_add(F.lit(day(1)), F.length(ticker)).alias("date")
+    bars = spark.range(100_000, numPartitions=8).select(*key, F.xxhash64("id").alias("close"))
+    stored = spark.range(1, 500, 2).select(*key)
+    with settings(spark, {**SMALL_PARTITIONS, MAX_BROADCAST_ROWS: 1}):
+        new = unseen(bars, stored.union(stored))
+        assert len(new.collect()) == 75_000
+        assert "SortMergeJoin(skew=true)" in plan_of(new)
+    assert_same_rows(new, bars.where("ticker = '0' OR int(ticker) > 500"))
+
+
 def test_a_salted_join_is_exact_and_spreads_its_hot_key(spark):
     rows = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 1500, F.lit(0)))
     lookup = spark.range(0, 2000, 2).select(F.col("id").alias("key"), F.bin("id").alias("payload"))
@@ -101,7 +142,7 @@ def test_a_salted_join_is_exact_and_spreads_its_hot_key(spark):
         "spark.sql.adaptive.enabled": "false",
     }
     with settings(spark, layout):
-        joined = join_salted(rows, lookup, "key", rows_per_task=50)
+        joined = join_salted(rows, lookup, ["key"], rows_per_task=50)
         assert_same_rows(joined, rows.join(lookup, "key"))
         tasks = joined.groupBy(F.spark_partition_id()).count().collect()
         assert max(size for _, size in tasks) < 400
