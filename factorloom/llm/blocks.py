@@ -50,8 +50,10 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.R
             if total >= block_bytes:
                 block, held, total = pa.concat_batches(held), [], 0
                 yield block
+                _release_memory()
     if held:
         yield pa.concat_batches(held)
+    _release_memory()
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -129,3 +131,14 @@ def flattened(nested: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of ``lists``, for numbers. A null list is empty."""
     lengths = pc.list_value_length(nested).fill_null(0).to_numpy()
     return pc.list_flatten(nested).to_numpy(), offsets_of(lengths)
+
+
+def packed_ids(ids: pa.ListArray) -> pa.Array:
+    """Each list of token ids as the bytes of little-endian unsigned 32-bit integers."""
+    values, offsets = flattened(ids)
+    return byte_strings(values.astype("<u4"), 4 * offsets).cast(pa.binary())
+
+
+def _release_memory() -> None:
+    """Arrow would keep what it has freed, and an idle worker thus its peak size."""
+    pa.default_memory_pool().release_unused()

@@ -5,8 +5,6 @@ These jobs report on a corpus: where an operator gives long texts or lists of id
 
 import hashlib
 import os
-import zlib
-from collections.abc import Callable
 from itertools import pairwise
 
 import pyarrow as pa
@@ -110,8 +108,9 @@ def token_store_round_trip(
     store = scratch_folder(spark, "tokens")
     tokenizer_file = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     write_tokens(Corpus(spark, data_dir).documents(), store, tokenizer_file)
-    checksum = _ids_digest("ids", zlib.crc32, "long").alias("ids_crc32")
-    return read_tokens(store).select("doc_id", "start", _n_tokens(), checksum)
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    stored = read_tokens(store, packed=True)
+    return stored.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +144,10 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's BPE ``ids``, their number, and the SHA-256 of the ids and of their decoded bytes."""
     vocabulary = bpe.Vocabulary.read(_tokenizer_path(RANKS_FILE, tokenizer_dir))
-    digest = _ids_digest("ids", lambda packed: hashlib.sha256(packed).hexdigest(), "string")
     return bpe.encode(docs, vocabulary).select(
         "doc_id",
-        _n_tokens(),
-        digest.alias("ids_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        _ids_digest("ids").alias("ids_sha256"),
         F.sha2(bpe.decoded("ids", vocabulary), 256).alias("decoded_sha256"),
         "ids",
     )
@@ -159,17 +157,13 @@ def _tokenizer_path(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _n_tokens() -> Column:
-    return F.size("ids").cast("long").alias("n_tokens")
+def _ids_digest(ids: str) -> Column:
+    """The SHA-256 of each list of ids, packed as little-endian unsigned 32-bit integers."""
 
-
-def _ids_digest(ids: str, digest: Callable[[memoryview], object], result_type: str) -> Column:
-    """A digest of each list of ids, packed as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
+    @F.arrow_udf("string")
     def digests(batch: pa.Array) -> pa.Array:
         values, offsets = flattened(batch)
-        packed = values.astype("<u4").data
-        return pa.array([digest(packed[start:end]) for start, end in pairwise(offsets.tolist())])
+        packed, spans = values.astype("<u4").data, pairwise(offsets.tolist())
+        return pa.array([hashlib.sha256(packed[start:end]).hexdigest() for start, end in spans])
 
     return digests(ids)

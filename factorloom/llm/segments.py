@@ -39,7 +39,10 @@ class SegmentEncoder:
         return joined(encoded, np.searchsorted(cuts, offsets))
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        places = np.array(pc.index_in(distinct, self._segments).fill_null(-1))
+        # The remembered segments are looked up among the new ones, which makes the smaller hash table.
+        found = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._segments) + np.arange(len(unknown))
         new = distinct.take(unknown)

@@ -30,6 +30,7 @@ from factorloom.llm.blocks import (
     limit_batches,
     lists,
     offsets_of,
+    packed_ids,
     python_values,
     ranges,
     raw_bytes,
@@ -43,7 +44,6 @@ from factorloom.llm.segments import SegmentEncoder
 from factorloom.sources.folders import Folder
 
 _MANIFEST = "file string, first_id long, n_docs long, n_tokens long, id_bytes long"
-_DOCUMENTS = "doc_id long, start long, ids array<int>"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("frame", "<u4"), ("offset", "<u4"), ("n_tokens", "<u4")])
 _SEGMENTS_PER_CALL = 128
 
@@ -67,7 +67,7 @@ def write_tokens(
     limit_batches(docs.sparkSession)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = blocks(batches, 8 * MEGABYTE)
+        pending = blocks(batches, 4 * MEGABYTE)
         if (first := next(pending, None)) is None:
             return
         encode, last_id = _encoder(definition)
@@ -88,11 +88,12 @@ def write_tokens(
         ordered.mapInArrow(write_shard, _MANIFEST).write.parquet(draft.path)
 
 
-def read_tokens(store: Folder, wanted: DataFrame | None = None) -> DataFrame:
+def read_tokens(store: Folder, wanted: DataFrame | None = None, packed: bool = False) -> DataFrame:
     """Stored documents: ``doc_id``, ``ids`` and ``start``, the number of ids stored before them.
 
     Given a table of ``wanted`` values of ``doc_id``, only the frames that hold them are fetched and
     decompressed. Null and unknown ids give no row and repeated ones give one. Damage is an error.
+    With ``packed``, a document's ids come as the bytes of little-endian 32-bit integers.
     """
     address = store.address
     manifest = store.spark.read.schema(_MANIFEST).parquet((store / "manifest").path)
@@ -119,9 +120,10 @@ def read_tokens(store: Folder, wanted: DataFrame | None = None) -> DataFrame:
         files, folder = _file_system(address)
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{folder}/{shard['file']}") as stream:
-                yield from _read_shard(SeekableReader(stream), shard)
+                yield from _read_shard(SeekableReader(stream), shard, packed)
 
-    return shards.repartition(max(1, len(first_ids))).mapInArrow(read_shards, _DOCUMENTS)
+    schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+    return shards.repartition(max(1, len(first_ids))).mapInArrow(read_shards, schema)
 
 
 class _ShardWriter:
@@ -157,7 +159,7 @@ class _ShardWriter:
         }
 
 
-def _read_shard(frames: SeekableReader, shard: dict) -> Iterator[pa.RecordBatch]:
+def _read_shard(frames: SeekableReader, shard: dict, packed: bool) -> Iterator[pa.RecordBatch]:
     entries = np.frombuffer(frames.frame(-1), _ENTRY)
     starts = shard["start"] + offsets_of(entries["n_tokens"])[:-1]
     if "wanted" in shard:
@@ -167,10 +169,9 @@ def _read_shard(frames: SeekableReader, shard: dict) -> Iterator[pa.RecordBatch]
         found = entries[first:stop]
         ids = np.frombuffer(frames.frame(found["frame"][0]), f"<u{shard['id_bytes']}")
         ids = ids[ranges(found["offset"], found["n_tokens"])].astype(np.int32)
-        documents = lists(ids, offsets_of(found["n_tokens"]))
-        yield pa.record_batch(
-            {"doc_id": found["doc_id"].copy(), "start": starts[first:stop], "ids": documents}
-        )
+        ids = lists(ids, offsets_of(found["n_tokens"]))
+        columns = [found["doc_id"].copy(), starts[first:stop], packed_ids(ids) if packed else ids]
+        yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
 
 def _encoder(definition: str) -> tuple[Callable[[pa.Array], pa.ListArray], int]:
