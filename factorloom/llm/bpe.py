@@ -1,6 +1,6 @@
 """Byte-level BPE by replaying the merges on a corpus instead of on one word at a time.
 
-A task reduces many megabytes of documents to their distinct words and lays those end to end. An
+A task reduces some megabytes of documents to their distinct words and lays those end to end. An
 inverted index lists, for each mergeable pair of tokens, the positions where it stands. The merges are
 then applied in rank order, each to all its positions at once, and only the pairs next to a merged
 token are indexed anew. Nothing is shuffled.
@@ -29,6 +29,7 @@ from factorloom.llm.blocks import (
     flattened,
     lists,
     map_blocks,
+    packed_ids,
     python_values,
     ranges,
     raw_bytes,
@@ -38,6 +39,8 @@ from factorloom.llm.blocks import (
 from factorloom.llm.corpus import texts
 from factorloom.llm.segments import SPLIT_PATTERN, SegmentEncoder, joined
 
+_BLOCK_BYTES = 4 * MEGABYTE
+
 
 class Vocabulary:
     """Tokens by rank. A token's rank is its id, and any two tokens that spell a third merge to it."""
@@ -68,21 +71,13 @@ class Vocabulary:
         return self._ranks[self._pairs.get_indexer(np.int64(left) << 32 | right)]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 * MEGABYTE) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """For each row its ``doc_id`` and the ``ids`` of its whole text, without special tokens.
 
     Null and empty texts have no ids. The merges are replayed on ``block_bytes`` of text at a time,
     which trades memory for speed and never changes a result.
     """
-
-    def encode_segments(segments: pa.Array) -> pa.ListArray:
-        split = regex.compile(SPLIT_PATTERN).findall
-        matches = pa.array(map(split, python_values(segments)), pa.list_(pa.string()))
-        words = matches.values.cast(pa.large_binary()).dictionary_encode()
-        ids = _Replay(words.dictionary, vocabulary).run()
-        return joined(ids.take(words.indices), matches.offsets)
-
-    encoder = SegmentEncoder(encode_segments)
+    encoder = _encoder(vocabulary)
 
     def encode_block(block: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
         return block["doc_id"], encoder(block["text"])
@@ -96,16 +91,46 @@ def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batch: pa.Array) -> pa.Array:
-        values, offsets = flattened(batch)
-        spelled = tokens.take(pa.array(values, mask=(values < 0) | (values >= len(tokens))))
-        if spelled.null_count:
-            raise ValueError("an id is not in the vocabulary")
-        data, ends = raw_bytes(spelled)
-        return byte_strings(data, ends[offsets]).cast(pa.binary())
+        return _spelled(batch, tokens)
 
     return decode(ids)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like ``encode``, with the ids also ``packed`` as bytes and ``decoded`` again.
+
+    One Python worker does it all, where ``decoded`` on top of ``encode`` takes two for each task.
+    """
+    encoder = _encoder(vocabulary)
+
+    def encode_and_decode(block: pa.RecordBatch) -> tuple[pa.Array, ...]:
+        ids = encoder(block["text"])
+        return block["doc_id"], ids, packed_ids(ids), _spelled(ids, vocabulary.tokens)
+
+    schema = "doc_id long, ids array<int>, packed binary, decoded binary"
+    return map_blocks(texts(docs), encode_and_decode, schema, _BLOCK_BYTES)
+
+
+def _encoder(vocabulary: Vocabulary) -> SegmentEncoder:
+    def encode_segments(segments: pa.Array) -> pa.ListArray:
+        split = regex.compile(SPLIT_PATTERN).findall
+        matches = pa.array(map(split, python_values(segments)), pa.list_(pa.string()))
+        words = matches.values.cast(pa.large_binary()).dictionary_encode()
+        ids = _Replay(words.dictionary, vocabulary).run()
+        return joined(ids.take(words.indices), matches.offsets)
+
+    return SegmentEncoder(encode_segments)
+
+
+def _spelled(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    values, offsets = flattened(ids)
+    spelled = tokens.take(pa.array(values, mask=(values < 0) | (values >= len(tokens))))
+    if spelled.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    data, ends = raw_bytes(spelled)
+    return byte_strings(data, ends[offsets]).cast(pa.binary())
+
+
 class _PairIndex:
     """The positions at which mergeable pairs stand, filed under the rank that they merge to."""
 

@@ -3,16 +3,12 @@
 These jobs report on a corpus: where an operator gives long texts or lists of ids, they give digests.
 """
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm import bpe
-from factorloom.llm.blocks import flattened
 from factorloom.llm.corpus import Corpus, distinct_documents
 from factorloom.llm.decontamination import contamination, split_items
 from factorloom.llm.exact_dedup import exact_duplicates, single_spaced, text_digest
@@ -144,26 +140,14 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's BPE ``ids``, their number, and the SHA-256 of the ids and of their decoded bytes."""
     vocabulary = bpe.Vocabulary.read(_tokenizer_path(RANKS_FILE, tokenizer_dir))
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
 
 def _tokenizer_path(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def _ids_digest(ids: str) -> Column:
-    """The SHA-256 of each list of ids, packed as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digests(batch: pa.Array) -> pa.Array:
-        values, offsets = flattened(batch)
-        packed, spans = values.astype("<u4").data, pairwise(offsets.tolist())
-        return pa.array([hashlib.sha256(packed[start:end]).hexdigest() for start, end in spans])
-
-    return digests(ids)
