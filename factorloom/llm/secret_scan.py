@@ -9,16 +9,18 @@ the corpus's ordinary candidates, which are mostly just long words. The texts ar
 import re
 import string
 from bisect import bisect_left
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.automata import END, Automaton, bigram_automaton, infer_automaton
 from factorloom.llm.blocks import arrow_schema, map_blocks, python_values
 from factorloom.llm.corpus import texts
+from factorloom.operators.joins import join_lookup
 from factorloom.sources.scratch import materialize
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -60,18 +62,19 @@ def find_secrets(
 
 
 def learn_formats(
-    credentials: DataFrame, max_examples: int = 1000, max_length: int = 256
+    credentials: DataFrame, sample_size: int = 1000, max_length: int = 256
 ) -> dict[str, Automaton]:
     """Infer an automaton for each ``kind`` of ``secret``. Rows with a null are left out.
 
-    Each is fitted on a hash sample of ``max_examples`` distinct secrets of up to ``max_length``.
+    Each is fitted on a hash sample of about ``sample_size`` distinct secrets of up to ``max_length``.
     """
     usable = credentials.select("kind", "secret").dropna().where(F.length("secret") <= max_length)
-    # Spark applies this limit within each task too, so no kind reaches one task in full.
-    turn = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret"))
-    sample = usable.distinct().withColumn("turn", turn).where(F.col("turn") <= max_examples)
-    kinds = sample.groupBy("kind").agg(F.sort_array(F.collect_list("secret")))
-    return {kind: infer_automaton(secrets) for kind, secrets in sorted(kinds.collect())}
+    usable = materialize(usable.distinct())
+    sizes = usable.groupBy("kind").agg(F.count("*").alias("n"))
+    is_drawn = F.pmod(F.xxhash64("secret"), "n") < sample_size
+    sample = sorted(join_lookup(usable, sizes, ["kind"]).where(is_drawn).collect())
+    kinds = groupby(sample, itemgetter("kind"))
+    return {kind: infer_automaton(row.secret for row in rows) for kind, rows in kinds}
 
 
 def _finds_and_candidates(docs: DataFrame, min_length: int) -> DataFrame:
