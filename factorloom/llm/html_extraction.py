@@ -1,39 +1,21 @@
 """The main text of web pages, found with wrappers that are inferred from the pages of each host.
 
 Pages are shuffled once, into groups of one host and of bounded size, and each group infers a wrapper
-from all its pages. The wrapper tells what one page alone cannot: which texts belong to the template,
-which slots hold links, which elements are repeated records, and where the site puts most of its prose.
-Markup that names its own purpose, such as ``<nav>`` or ``class="advert"``, is believed as well.
+from all its pages. So a host of any size is spread over many tasks, and every page is certain to match
+the wrapper by which ``articles.Site`` then reads it.
 """
 
-import re
-from collections import Counter
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from factorloom.llm.articles import Site
 from factorloom.llm.corpus import merge_repeated, or_empty
-from factorloom.llm.html_tokens import HEADINGS, PROSE_TAGS, TEXT, Node, Page, parse_page
+from factorloom.llm.html_tokens import Page, parse_page
 from factorloom.llm.url_filter import url_part
-from factorloom.llm.wrappers import Term, infer_wrapper
+from factorloom.llm.wrappers import infer_wrapper
 from factorloom.operators.joins import join_lookup
 
-# Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
-)
-# Words by which a name speaks of something else, as in "has-sidebar" or "tag-social".
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-
-_TEMPLATE_PAGES = 3
-_MENU_LINK_SHARE = 0.6
-
 
 def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
     """For each distinct ``page_id``, ``url`` and ``html``, the first two and the article's ``text``.
@@ -45,7 +27,7 @@ def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
 
     def extract(group: pa.Table) -> pa.Table:
         group, parsed = _parsed(group)
-        site = _Site(parsed)
+        site = Site(parsed)
         found = pa.array(map(site.main_text, parsed), pa.string())
         return group.select(["page_id", "url"]).append_column("text", found)
 
@@ -80,126 +62,3 @@ def _parsed(group: pa.Table) -> tuple[pa.Table, list[Page]]:
     """A group in a fixed order, on which its wrapper depends, and its pages."""
     group = group.sort_by([("page_id", "ascending"), ("html", "ascending")])
     return group, [parse_page(html) for html in group["html"].to_pylist()]
-
-
-class _Site:
-    """What the wrapper of some pages says about their nodes."""
-
-    def __init__(self, pages: Sequence[Page]):
-        terms = list(infer_wrapper(pages).terms())
-        texts = [term for term in terms if term.label == TEXT]
-        self._term_of = {member: term for term in terms for member in term.members}
-        self._repeated = {
-            inner for term in terms for group in term.content if group.repeated for inner in group.terms
-        }
-        self._menus = set(filter(_is_menu, texts))
-        self._template = _template_texts(texts, pages)
-        self._blocks = {page.nodes[0]: _unmarked_blocks(page) for page in pages}
-        self._prose_chars: Counter[Term] = Counter()
-        for blocks in self._blocks.values():
-            for block in filter(self._is_prose, blocks):
-                self._prose_chars[self._term_of[_container(block)]] += len(block.text)
-
-    def main_text(self, page: Page) -> str:
-        blocks = [b for b in self._blocks[page.nodes[0]] if self._term_of[b] not in self._template]
-        containers = dict.fromkeys(map(_container, filter(self._is_prose, blocks)))
-        if not containers:
-            return ""
-        article = self._article_around(max(containers, key=self._usual_prose))
-        inside = [place for place, block in enumerate(blocks) if article in block.lineage()]
-        kept = [blocks[place] for place in inside]
-        if not any(block.parent.tag == "h1" for block in kept):
-            kept = [block for block in blocks[: inside[0]] if block.parent.tag == "h1"][-1:] + kept
-        return "\n\n".join(
-            block.text
-            for block in kept
-            if self._is_prose(block) or block.parent.tag == "p" or block.parent.tag in HEADINGS
-        )
-
-    def _is_prose(self, block: Node) -> bool:
-        term = self._term_of[block]
-        return term not in self._menus and term not in self._template
-
-    def _usual_prose(self, container: Node) -> float:
-        """The prose in such an element on average. Records such as comments each have only their own."""
-        term = self._term_of[container]
-        return self._prose_chars[term] / len(term.members)
-
-    def _article_around(self, container: Node) -> Node:
-        """The enclosing ``<article>``, or else the element that holds all sections like this one."""
-        lineage = container.lineage()
-        if marked := [node for node in lineage if node.tag == "article"]:
-            return marked[0]
-        for node in lineage[:-1]:
-            alike = sum(sibling.label == node.label for sibling in node.parent.children)
-            if node.tag == "td" or (alike == 1 and self._term_of[node] not in self._repeated):
-                return node
-        return lineage[-1]
-
-
-def _container(block: Node) -> Node:
-    """The nearest element around a text that is layout, not running text."""
-    node = block.parent
-    while node.tag in PROSE_TAGS:
-        node = node.parent
-    return node
-
-
-def _is_menu(slot: Term) -> bool:
-    link_chars = sum(member.link_chars for member in slot.members)
-    return link_chars > _MENU_LINK_SHARE * sum(len(member.text) for member in slot.members)
-
-
-def _template_texts(texts: list[Term], pages: Sequence[Page]) -> set[Term]:
-    """The constant texts that stand on most pages. Pages with equal headings are copies, and count once."""
-    headings = {
-        page.nodes[0]: (page.title, *(n.text for n in page.nodes if n.text and n.parent.tag in HEADINGS))
-        for page in pages
-    }
-    least = max(_TEMPLATE_PAGES, len(set(headings.values())) / 2)
-    return {
-        term
-        for term in texts
-        if term.constant and len({headings[node.lineage()[-1]] for node in term.members}) >= least
-    }
-
-
-def _unmarked_blocks(page: Page) -> list[Node]:
-    """The texts that a page's markup does not set apart from its article."""
-    root, *nodes = page.nodes
-    chars: Counter[Node] = Counter()
-    for node in reversed(nodes):
-        chars[node] += len(node.text)
-        chars[node.parent] += chars[node]
-    # A form or a misleading name may wrap the whole article.
-    wrapping = {
-        outer
-        for node in nodes
-        if node.tag in ("main", "h1")
-        for outer in node.lineage()
-        if node.tag == "main" or 2 * chars[outer] > chars[root]
-    }
-
-    # For each node that is not furniture, the innermost article, main part or header around it.
-    region = {root: ""}
-    for node in nodes:
-        if (outer := region.get(node.parent)) is not None:
-            if node in wrapping and node.tag != "header" or not _is_furniture(node, outer):
-                region[node] = node.tag if node.tag in ("article", "main", "header") else outer
-    has_regions = any(region.values())
-    return [node for node, inside in region.items() if node.text and (inside or not has_regions)]
-
-
-def _is_furniture(node: Node, region: str) -> bool:
-    if node.tag == TEXT:
-        return region == "header" and node.parent.tag not in HEADINGS
-    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in node.names]
-    words = set().union(*(name for name in names if name.isdisjoint(_QUALIFIERS)))
-    return (
-        node.tag in _FURNITURE_TAGS
-        or node.tag == "form"
-        # An article within an article is a comment on it.
-        or node.tag == region == "article"
-        or (not region and (node.tag == "header" or "header" in words))
-        or (node.tag not in HEADINGS and not words.isdisjoint(_FURNITURE_WORDS))
-    )

@@ -44,7 +44,10 @@ _MAX_DEPTH = 100
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A block element with the ``names`` in its class, id and role, or one block of text."""
+    """A block element with the ``names`` in its class, id and role, or one block of text.
+
+    Its ``label`` is what alignment compares, and is set when a wrapper is inferred.
+    """
 
     tag: str
     parent: Node | None = None
@@ -52,15 +55,7 @@ class Node:
     text: str = ""
     link_chars: int = 0
     children: list[Node] = field(default_factory=list)
-
-    @property
-    def label(self) -> str:
-        """What alignment compares: the tag with its first name, or else with its first content."""
-        if self.names and self.tag not in PROSE_TAGS:
-            return f"{self.tag}.{re.sub('[^a-z]', '', self.names[0].lower())}"
-        if self.children and self.tag in ("div", "section"):
-            return f"{self.tag}:{self.children[0].tag}"
-        return self.tag
+    label: str = ""
 
     def lineage(self) -> list[Node]:
         """The node and its ancestors, from the inside out."""
@@ -102,6 +97,7 @@ class _Reader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
+        self._after_break = False
         self._unseen: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -111,10 +107,11 @@ class _Reader(HTMLParser):
         if is_block and all(_is_ended_by(tag, unseen) for unseen in self._unseen):
             self._unseen.clear()
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr":
+            if tag == "hr" or (tag == "br" and self._after_break):
                 self.end_block()
+            elif tag == "br":
+                self.handle_data(" ")
+                self._after_break = not self._unseen
         elif self._unseen or tag in _UNSEEN_TAGS or is_hidden:
             self._unseen.append(tag)
         elif tag == "a":
@@ -144,6 +141,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) * self._in_link
         elif self._unseen == ["title"]:
             self.title.append(data)

@@ -8,12 +8,15 @@ differ become slots. The streams are well nested, so one level of nesting is ali
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-from factorloom.llm.html_tokens import TEXT, Node, Page
+from factorloom.llm.html_tokens import PROSE_TAGS, TEXT, Node, Page
 
 _LONGEST_REPEAT = 4
+_SERIAL_NUMBER = re.compile("[0-9]{2,}")
 
 
 @dataclass(eq=False)
@@ -65,6 +68,7 @@ class Group:
 
 def infer_wrapper(pages: Sequence[Page]) -> Term:
     """A wrapper that matches all the pages. Each of their nodes is a member of just one term."""
+    _label_nodes(pages)
     root = Term("body", [page.nodes[0] for page in pages])
     pending = [root]
     while pending:
@@ -77,6 +81,19 @@ def infer_wrapper(pages: Sequence[Page]) -> Term:
     return root
 
 
+def _label_nodes(pages: Sequence[Page]) -> None:
+    """Tell layout elements apart by their first name that other pages use, or else by their content."""
+    uses = Counter(name for page in pages for name in {n for node in page.nodes for n in node.names})
+    for node in (node for page in pages for node in page.nodes):
+        names = [name for name in node.names if uses[name] > 1 or len(pages) == 1]
+        if names and node.tag not in PROSE_TAGS:
+            node.label = f"{node.tag}.{_SERIAL_NUMBER.sub('', names[0])}"
+        elif node.children and node.tag in ("div", "section"):
+            node.label = f"{node.tag}:{node.children[0].tag}"
+        else:
+            node.label = node.tag
+
+
 def _quantified(body: str, optional: bool, repeated: bool) -> str:
     mark = ("*" if optional else "+") if repeated else "?" * optional
     return f"({body}){mark}" if mark else body

@@ -29,6 +29,15 @@ LAYOUTS = {
         <div class="y"><p>{aside}</p></div><div class="u">{advert}</div><div class="i">{footer}</div>""",
     "table": """<table><tr><td>{menu}<td>{article}<td>{advert}</table><div>{comments}</div>
         <center>{footer}</center>""",
+    "flat": "<div>{menu}</div>{article}<div>{advert}</div><div>{comments}</div><div>{footer}</div>",
+    "comments_inside": "<article>{article}<section><h2>{advert}</h2>{comments}</section></article>",
+    "listed_comments": """<div class="a">{article}</div>
+        <div class="b"><ol><li><b>Ann</b><p>{aside} {aside}<li><b>Bo</b><p>{aside} {advert}</ol></div>""",
+    "lead_and_rest": """<div class="a">{menu}</div><div class="b"><h1>{title}</h1>
+        <div class="c">{lead}</div><div class="d">{rest}</div></div><div class="e">{footer}</div>""",
+    "lesser_headline": """<div id="a"><h1><a href="/">The Site</a></h1>{menu}</div>
+        <div id="b"><h2>{title}</h2><div class="c">{lead}{rest}</div></div><div>{footer}</div>""",
+    "line_breaks": "<table><tr><td>{menu}<td><h1>{title}</h1>{lines}<tr><td>{footer}</table>",
 }
 
 
@@ -44,8 +53,13 @@ def page_and_text(layout: str, seed: int) -> tuple[str, str]:
         return prose(dice.random(), dice.randint(least, most))
 
     title, paragraphs = words(3, 6), [words(5, 80) for _ in range(dice.randint(1, 6))]
+    lead, *rest = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
     body = LAYOUTS[layout].format(
-        article=f"<h1>{title}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        article=f"<h1>{title}</h1>{lead}{''.join(rest)}",
+        title=title,
+        lead=lead,
+        rest="".join(rest),
+        lines="<br> <br>".join(paragraphs),
         menu="<ul>" + "".join(f"<li><a href=/>{words(1, 3)}</a>" for _ in range(8)) + "</ul>",
         comments="".join(
             f"<div><b>{words(1, 2)}</b><p>{words(5, 60)}</p></div>" for _ in range(dice.randrange(7))
