@@ -1,6 +1,6 @@
 """The tables of a text corpus, and the rules on ids and texts that its operators share.
 
-A null text is an empty text. Operators read only the columns that they name, so other columns can
+A null text is an empty text, and bytes that are not UTF-8 stand for U+FFFD. Operators read only the columns that they name, so other columns can
 never clash with their own. Operators that judge each row alone return one row for each input row.
 Those that compare documents first apply ``distinct_documents``.
 """
@@ -43,8 +43,8 @@ class Corpus:
 
 
 def or_empty(text: Column | str) -> Column:
-    """A text, or the empty text in place of null."""
-    return F.coalesce(text, F.lit(""))
+    """A text in valid UTF-8, or the empty text in place of null."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ whole text hashed. No text is shuffled, and groups of any size are reduced befor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.corpus import distinct_documents, or_empty, texts, without
+from factorloom.llm.corpus import distinct_documents, texts, without
 from factorloom.operators.joins import join_lookup
 from factorloom.sources.scratch import materialize
 
+PREFIX_CHARS = 256
+SIEVE_WORDS = 1 << 20
+
 EXACT_DUPLICATES_SQL = r"""
 WITH hashed AS (
     SELECT doc_id,
@@ -28,7 +31,7 @@ FROM hashed WINDOW copies AS (PARTITION BY text_sha256)
 def single_spaced(text: Column | str) -> Column:
     """A text with one space for each run of ASCII white space. Null becomes empty."""
     # Lone spaces, by far the most common runs, need not match.
-    return F.regexp_replace(or_empty(text), r"\s(?:\s+|(?<! ))", " ")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"\s(?:\s+|(?<! ))", " ")
 
 
 def text_digest(text: Column | str) -> Column:
@@ -37,7 +40,7 @@ def text_digest(text: Column | str) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, prefix_chars: int = 256, sieve_words: int = 1 << 20
+    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, sieve_words: int = SIEVE_WORDS
 ) -> DataFrame:
     """For each ``doc_id`` the least id with an equal text (``keep_id``), ``group_size``, ``kept``.
 
@@ -58,7 +61,9 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Of each group of equal texts the row with the least ``doc_id``, unchanged."""
-    return without(distinct_documents(docs), exact_duplicates(docs).where(~F.col("kept")))
+    docs = distinct_documents(docs)
+    copies = _copies(texts(docs), _outlines(texts(docs), PREFIX_CHARS), SIEVE_WORDS)
+    return without(docs, copies.where("doc_id != keep_id"))
 
 
 def _outlines(docs: DataFrame, prefix_chars: int) -> DataFrame:

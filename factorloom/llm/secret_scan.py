@@ -47,8 +47,8 @@ def find_secrets(
     """For each row its ``doc_id`` and the ``spans`` of the secrets in its whole text.
 
     A span has a ``kind`` and covers the code points from ``start`` up to ``end``. Spans are ordered by
-    start and then as in ``PATTERN_KINDS``; those of different patterns may overlap. A span of the kind
-    ``inferred`` also names the ``format`` that it resembles, and the ``log_odds`` for that. Null and
+    start and then as in ``PATTERN_KINDS``; those of different patterns may overlap. If any learned
+    ``format`` could have produced the secret, the span names the likeliest and its ``log_odds``. Null and
     empty texts have no spans.
 
     ``credentials`` are labelled examples, as for ``learn_formats``. By default they are the patterns'
@@ -124,7 +124,7 @@ def _background(candidates: DataFrame, formats: dict[str, Automaton]) -> Automat
     totals = map_blocks(distinct, count_pairs, "pair long, n long").groupBy("pair").sum("n")
     symbols = [END, *map(chr, range(1, 128))]
     counts = {(symbols[pair >> 8], symbols[pair & 0xFF]): n for pair, n in totals.collect()}
-    return bigram_automaton(counts, _KEY_CHARACTERS)
+    return bigram_automaton(counts, _KEY_CHARACTERS + ".=")
 
 
 def _judged(
@@ -133,16 +133,15 @@ def _judged(
     """The patterns' finds, and the candidates that are likely enough to have one of the formats."""
 
     def span(kind: str | None, start: int, end: int, secret: str) -> tuple | None:
-        if kind is not None:
-            return kind, start, end, None, None
         fits = ((automaton.log_likelihood(secret), name) for name, automaton in formats.items())
         likelihood, name = max(fits, default=(-np.inf, None))
         if likelihood == -np.inf:
-            return None
+            return kind and (kind, start, end, None, None)
         # A word in capitals is no stranger than the same word in lower case.
         spellings = {secret, secret.lower()} if secret.isupper() else {secret}
         log_odds = likelihood - max(map(background.log_likelihood, spellings))
-        return (INFERRED_KIND, start, end, name, log_odds) if log_odds >= min_log_odds else None
+        is_reported = kind or log_odds >= min_log_odds
+        return (kind or INFERRED_KIND, start, end, name, log_odds) if is_reported else None
 
     layout = arrow_schema(f"spans {_SPANS}").field(0).type
 

@@ -56,8 +56,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Of each component of ``near_duplicates`` the row with the least ``doc_id``, unchanged."""
-    components = near_duplicates(docs, shingle_words, max_distance)
-    return without(distinct_documents(docs), components.where("doc_id != component_id"))
+    docs = distinct_documents(docs)
+    components = hamming_components(materialize(fingerprints(docs, shingle_words)), max_distance)
+    return without(docs, components.where("doc_id != component_id"))
 
 
 def hamming_components(prints: DataFrame, max_distance: int, shard_size: int = 4096) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,5 +47,14 @@ def test_what_is_left_of_the_samples_decodes_to_its_text(spark, corpus):
     assert encoded.count() / corpus.documents().count() == pytest.approx(0.75, abs=0.15)
 
 
+def test_bytes_that_are_not_utf8_stand_for_the_replacement_character(spark, folder):
+    write_corpus(spark, folder, [], {}, [prose("item", 40)])
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder.path))
+    assert by_id(docs, "decoded_sha256") == [hashlib.sha256("a\ufffdb".encode()).hexdigest()]
+
+
 def test_empty_tables_pass_through_every_stage(spark, folder):
     assert corpus_pipeline.run(spark, write_corpus(spark, folder, [], {}, []).folder).isEmpty()
