@@ -1,15 +1,15 @@
 """Finding test items in training documents: BM25 retrieval, then a check of the wording.
 
-Spark weighs the items' words by BM25. The postings go to the tasks as a ``BlockMaxIndex``, and every
-passage of every document queries it. Retrieval ignores word order, so each hit is then verified by how
-much of the item's question and of its answer stands near the passage. No document is shuffled.
+Spark weighs the items' words by BM25. The postings go to the tasks as a ``TieredIndex``, and every
+passage of every document queries it. Retrieval ignores word order, so each hit is then verified by
+how much of the item's question and of its answer stands near the passage. No document is shuffled.
 
-A score is a share of what the indexed text would score as its own query, so one threshold suits items
-of any length. Long items are indexed in parts, each of which fits into the overlap of two passages.
+A score is a share of what the indexed text would score as its own query, so one threshold suits
+items of any length. Long items are indexed in parts, each of which fits into the overlap of two
+passages.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,15 +25,18 @@ from factorloom.llm.blocks import (
     map_blocks,
     offsets_of,
     owners_of,
+    run_starts,
     sorted_distinct,
 )
 from factorloom.llm.corpus import distinct_documents, or_empty, texts, without
-from factorloom.llm.wand import BlockMaxIndex
-from factorloom.llm.words import Words, folded_words, span_hashes
+from factorloom.llm.wand import TieredIndex
+from factorloom.llm.words import WordRuns, Words, folded_words
 from factorloom.operators.joins import join_lookup
 from factorloom.sources.local import local_table
 from factorloom.sources.scratch import materialize
 
+INDEX_WORDS = 1_000_000
+
 _LEAKS = "doc_id long, item_id long, bm25 double, question_overlap double, answer_overlap double"
 _FULL_SCORE = 1 << 24
 
@@ -42,11 +45,11 @@ _FULL_SCORE = 1 << 24
 class Matching:
     """Settings of ``find_leaks``.
 
-    Passages have twice ``stride_words`` and overlap by half. A passage retrieves what scores at least
-    ``min_score``. An overlap is the share of a question's or answer's words that lie in runs of
-    ``gram_words`` found in the document. An item has leaked if both overlaps reach ``min_overlap``, or
-    that of the question alone ``min_question_overlap``. Fewer than ``min_words`` prove nothing: such
-    an item is ignored, and such a question does not count alone.
+    Passages have twice ``stride_words`` and overlap by half. A passage retrieves what scores at
+    least ``min_score``. An overlap is the share of a question's or answer's words that lie in runs
+    of ``gram_words`` found in the document. An item has leaked if both overlaps reach
+    ``min_overlap``, or that of the question alone ``min_question_overlap``. Fewer than
+    ``min_words`` prove nothing: such an item is ignored, and such a question does not count alone.
     """
 
     stride_words: int = 64
@@ -60,37 +63,29 @@ class Matching:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, matching: Matching = Matching(), index_words: int = 1_000_000
+    docs: DataFrame,
+    items: DataFrame,
+    matching: Matching = Matching(),
+    index_words: int = INDEX_WORDS,
 ) -> DataFrame:
     """One row for each document and each item of ``item_id``, ``question`` and ``answer`` in it.
 
     The columns are ``doc_id``, ``item_id``, ``bm25``, ``question_overlap`` and ``answer_overlap``.
-    Case and punctuation do not matter. Null and empty texts hold no item, a null or empty question or
-    answer counts as found, and repeated items count once. Ids follow ``distinct_documents``.
+    Case and punctuation do not matter. Null and empty texts hold no item, a null or empty question
+    or answer counts as found, and repeated items count once. Ids follow ``distinct_documents``.
 
     An index holds about ``index_words`` words. More items take several indexes and a pass over the
     documents for each, with the same result.
     """
-    docs = texts(distinct_documents(docs))
-    items = _worded(items, matching)
-    n_words, n_parts = items.agg(F.sum("n_words"), F.sum("n_parts")).first()
-    if not n_words:
-        return local_table(docs.sparkSession, [], StructType.fromDDL(_LEAKS))
-    postings = _postings(items, n_parts, n_words / n_parts, matching)
-
-    index_of = F.pmod("item", F.lit(math.ceil(n_words / index_words)))
-    found = []
-    for (number,) in items.select(index_of).distinct().collect():
-        own = (table.where(index_of == number).toArrow() for table in (items, postings))
-        found.append(materialize(map_blocks(docs, _Finder(*own, matching), _LEAKS)))
-    return reduce(DataFrame.unionByName, found)
+    return _leaks(distinct_documents(docs), items, matching, index_words)
 
 
 def contamination(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """For each ``doc_id`` whether it is ``contaminated``, and its ``leaks`` from ``find_leaks``."""
-    leaks = find_leaks(docs, items, matching)
+    docs = distinct_documents(docs)
+    leaks = _leaks(docs, items, matching, INDEX_WORDS)
     listed = F.sort_array(F.collect_list(F.struct(*leaks.columns[1:]))).alias("leaks")
-    ids = texts(distinct_documents(docs)).select("doc_id")
+    ids = texts(docs).select("doc_id")
     return ids.join(leaks.groupBy("doc_id").agg(listed), "doc_id", "left").select(
         "doc_id",
         F.col("leaks").isNotNull().alias("contaminated"),
@@ -102,7 +97,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, unchanged."""
-    return without(distinct_documents(docs), find_leaks(docs, items, matching))
+    docs = distinct_documents(docs)
+    return without(docs, _leaks(docs, items, matching, INDEX_WORDS))
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -116,6 +112,21 @@ def split_items(items: DataFrame) -> DataFrame:
     )
 
 
+def _leaks(docs: DataFrame, items: DataFrame, matching: Matching, index_words: int) -> DataFrame:
+    items = _worded(items, matching)
+    n_words, n_parts = items.agg(F.sum("n_words"), F.sum("n_parts")).first()
+    if not n_words:
+        return local_table(docs.sparkSession, [], StructType.fromDDL(_LEAKS))
+    postings = _postings(items, n_parts, n_words / n_parts, matching)
+
+    index_of = F.pmod("item", F.lit(math.ceil(n_words / index_words)))
+    found = []
+    for (number,) in items.select(index_of).distinct().collect():
+        own = (table.where(index_of == number).toArrow() for table in (items, postings))
+        found.append(materialize(map_blocks(texts(docs), _Finder(*own, matching), _LEAKS)))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _worded(items: DataFrame, matching: Matching) -> DataFrame:
     """Store the distinct items, each under a key ``item``, with its words as hashes."""
 
@@ -136,9 +147,10 @@ def _worded(items: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _postings(items: DataFrame, n_parts: int, mean_length: float, matching: Matching) -> DataFrame:
-    """For each ``term`` of each ``part`` of an ``item`` its ``impact``: its share of the BM25 sum."""
+    """The ``impact`` of each ``term`` in each ``part`` of an item: its share of the BM25 sum."""
     words = items.select("*", F.posexplode(F.concat("question", "answer")).alias("place", "term"))
-    counts = words.groupBy("item", F.expr("place * n_parts div n_words").alias("part"), "term").count()
+    part = F.expr("place * n_parts div n_words").alias("part")
+    counts = words.groupBy("item", part, "term").count()
     spread = counts.groupBy("term").agg(F.count("*").alias("spread"))
     in_part = Window.partitionBy("item", "part")
 
@@ -156,26 +168,39 @@ class _Finder:
     def __init__(self, items: pa.Table, postings: pa.Table, matching: Matching):
         items = items.sort_by("item").combine_chunks()
         self._matching = matching
-        self._item_ids = items["item_id"].to_pylist()
-        self._sides = [Words(*flattened(items[side].chunk(0))) for side in ("question", "answer")]
+        self._item_ids = items["item_id"].chunk(0)
+        self._questions, self._answers = (
+            WordRuns(Words(*flattened(items[side].chunk(0))), matching.gram_words)
+            for side in ("question", "answer")
+        )
         item, part, term, impact = (column.to_numpy() for column in postings.columns)
         item = np.searchsorted(items["item"].to_numpy(), item)
         parts, entries = np.unique(item << 32 | part, return_inverse=True)
         self._item_of = parts >> 32
-        self._index = BlockMaxIndex(term, entries, impact)
+        threshold = max(1, math.ceil(matching.min_score * _FULL_SCORE))
+        self._index = TieredIndex(term, entries, impact, threshold)
 
     def __call__(self, block: pa.RecordBatch) -> list:
-        words = folded_words(block["text"])
-        best: dict[tuple[int, int], tuple] = {}
-        for row, first, item, score in self._retrieve(words):
-            if overlaps := self._verify(words.of(row), first, item):
-                best[row, item] = max(best.get((row, item), ()), (score, *overlaps))
-        doc_ids = block["doc_id"].to_numpy()
-        leaks = [(doc_ids[row], self._item_ids[item], *best[row, item]) for row, item in best]
-        return [[leak[column] for leak in leaks] for column in range(5)]
-
-    def _retrieve(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """Query with all passages. Yield a hit's text, first word, item and score."""
+        matching, words = self._matching, folded_words(block["text"])
+        rows, firsts, items, scores = self._retrieve(words)
+
+        # The passage may hold just one part of a long item, so its surroundings are searched too.
+        n_asked = self._questions.n_words[items]
+        reach = n_asked + self._answers.n_words[items]
+        starts = np.maximum(firsts - reach, words.offsets[rows])
+        ends = np.minimum(firsts + 2 * matching.stride_words + reach, words.offsets[rows + 1])
+        asked = self._questions.overlaps(items, words.hashes, starts, ends)
+        answered = self._answers.overlaps(items, words.hashes, starts, ends)
+
+        asked_alone = (n_asked >= matching.min_words) & (asked >= matching.min_question_overlap)
+        leaks = np.flatnonzero(asked_alone | (np.minimum(asked, answered) >= matching.min_overlap))
+        leaks = leaks[np.lexsort([key[leaks] for key in (-answered, -asked, -scores, items, rows)])]
+        best = leaks[run_starts(rows[leaks], items[leaks])]
+        ids = block["doc_id"].take(rows[best]), self._item_ids.take(items[best])
+        return [*ids, scores[best], asked[best], answered[best]]
+
+    def _retrieve(self, words: Words) -> tuple[np.ndarray, ...]:
+        """Query with all passages. Return each hit's text, first word, item and score."""
         stride = self._matching.stride_words
         # Passage k of a text is made of its strides k and k + 1.
         n_passages = np.maximum(1, (np.diff(words.offsets) - 1) // stride)
@@ -187,32 +212,7 @@ class _Finder:
         passages = first_passage[rows] + np.clip([strides - 1, strides], 0, n_passages[rows] - 1)
         pairs = sorted_distinct((passages << 32 | terms[known]).ravel())
 
-        threshold = max(1, math.ceil(self._matching.min_score * _FULL_SCORE))
-        for passage, entry, score in self._index.search(pairs >> 32, pairs & 0xFFFFFFFF, threshold):
-            row = row_of[passage]
-            first = (passage - first_passage[row]) * stride
-            yield row, first, self._item_of[entry], min(1.0, score / _FULL_SCORE)
-
-    def _verify(self, text: np.ndarray, first: int, item: int) -> tuple[float, float] | None:
-        """The item's two overlaps with a passage and its surroundings, if they make it a leak."""
-        matching = self._matching
-        question, answer = (side.of(item) for side in self._sides)
-        reach = len(question) + len(answer)
-        nearby = text[max(0, first - reach) : first + 2 * matching.stride_words + reach]
-        asked, answered = (_overlap(side, nearby, matching.gram_words) for side in (question, answer))
-        asked_alone = len(question) >= matching.min_words and asked >= matching.min_question_overlap
-        has_leaked = asked_alone or min(asked, answered) >= matching.min_overlap
-        return (asked, answered) if has_leaked else None
-
-
-def _overlap(words: np.ndarray, text: np.ndarray, gram_words: int) -> float:
-    """The share of ``words`` that lie in a run of ``gram_words`` which the text has too."""
-    if not len(words):
-        return 1.0
-    size = min(gram_words, len(words))
-
-    def grams(hashes: np.ndarray) -> np.ndarray:
-        starts = np.arange(len(hashes) - size + 1)
-        return span_hashes(hashes.view(np.uint64), starts, starts + size)
-
-    return float(np.mean(np.convolve(np.isin(grams(words), grams(text)), np.ones(size)) > 0))
+        hits, entries, scores = self._index.search(pairs >> 32, pairs & 0xFFFFFFFF)
+        rows = row_of[hits]
+        firsts = words.offsets[rows] + (hits - first_passage[rows]) * stride
+        return rows, firsts, self._item_of[entries], np.minimum(1.0, scores / _FULL_SCORE)

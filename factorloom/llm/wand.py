@@ -3,8 +3,12 @@
 WAND (Broder et al., 2003) keeps one cursor on each query term's postings. With the cursors in entry
 order, the pivot is the first at which their upper bounds add up to the threshold, and all entries
 before it are skipped unscored. Block-max WAND (Ding and Suel, 2011) takes those bounds from short
-blocks of postings. Here the blocks of all terms cover the same ranges of entries (Dimopoulos et al.,
-2013), so a range whose block maxima fall short is skipped without placing a cursor in it.
+blocks of postings. Here the blocks of all terms cover the same ranges of entries (Dimopoulos et
+al., 2013), so a range whose block maxima fall short is skipped without placing a cursor in it.
+
+Frequent terms have a block in every range, and passages have dozens of them. So the index has two
+tiers (Rossi et al., 2013): such postings wait in the second, and only complete the candidates'
+scores.
 """
 
 from collections.abc import Iterator
@@ -12,12 +16,52 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from factorloom.llm.blocks import offsets_of, ranges, run_starts, slices
+from factorloom.llm.blocks import offsets_of, owners_of, ranges, run_starts, slices
 
 _BLOCK = 8
 _CURSORS = 1 << 18
 _NO_PIVOT = 1 << 62
 
+# The share of the threshold that an entry's postings in the second tier may add up to.
+_SECOND_TIER_SHARE = 0.6
+
+
+class TieredIndex:
+    """Postings of a term hash, an entry number and an impact, for searches with one threshold."""
+
+    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, threshold: int):
+        terms, hashes = pd.factorize(terms)
+        self.terms = pd.Index(hashes)
+        self._threshold, self._reserve = threshold, int(_SECOND_TIER_SHARE * threshold)
+
+        order = np.lexsort((-np.bincount(terms)[terms], entries))
+        terms, entries, impacts = terms[order], entries[order], impacts[order]
+        sums = offsets_of(impacts)
+        waits = sums[1:] - sums[offsets_of(np.bincount(entries))[entries]] <= self._reserve
+        self._first = BlockMaxIndex(terms[~waits], entries[~waits], impacts[~waits])
+        self._first_terms = self._first.terms.get_indexer(np.arange(len(hashes)))
+        self._second_terms, self._second_impacts = terms[waits], impacts[waits]
+        self._second_starts = offsets_of(np.bincount(entries[waits], minlength=entries[-1] + 1))
+
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Three rows of all queries, entries and scores that reach the threshold.
+
+        The queries are distinct pairs of a query's number and a place in ``terms``, in order.
+        """
+        hits = [np.zeros((3, 0), np.int64)]
+        asked, first_terms = queries << 32 | terms, self._first_terms[terms]
+        in_first = queries[first_terms >= 0], first_terms[first_terms >= 0]
+        lowered = self._threshold - self._reserve
+        for found, entries, scores in self._first.search(*in_first, lowered):
+            starts = self._second_starts[entries]
+            lengths = self._second_starts[entries + 1] - starts
+            owners, at = owners_of(lengths), ranges(starts, lengths)
+            wanted = found[owners] << 32 | self._second_terms[at]
+            is_asked = asked.take(np.searchsorted(asked, wanted), mode="clip") == wanted
+            np.add.at(scores, owners[is_asked], self._second_impacts[at[is_asked]])
+            hits.append(np.stack([found, entries, scores])[:, scores >= self._threshold])
+        return np.hstack(hits)
+
 
 class BlockMaxIndex:
     """Postings of a term hash, an entry number and an impact. Integer impacts keep sums exact."""
@@ -25,7 +69,7 @@ class BlockMaxIndex:
     def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray):
         order = np.lexsort((entries, terms))
         terms, self._entries, self._impacts = terms[order], entries[order], impacts[order]
-        self._n_ranges = int(entries.max()) // _BLOCK + 1
+        self._n_ranges = int(entries.max(initial=0)) // _BLOCK + 1
 
         self._block_starts = run_starts(terms, self._entries // _BLOCK)
         self._block_ranges = self._entries[self._block_starts] // _BLOCK
@@ -37,7 +81,7 @@ class BlockMaxIndex:
         self.terms = pd.Index(terms[self._block_starts[self._term_starts]])
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: int) -> Iterator[tuple]:
-        """Every ``(query, entry, score)`` whose impacts add up to a positive threshold or more.
+        """Batches of queries, entries and scores: all whose impacts reach a positive threshold.
 
         The queries are distinct pairs of a query's number and a place in ``terms``, in query order.
         """
@@ -47,8 +91,8 @@ class BlockMaxIndex:
         for part in slices(work, _CURSORS):
             pairs = slice(offsets[part.start], offsets[part.stop])
             cursors = self._live_blocks(queries[pairs] - part.start, terms[pairs], threshold)
-            for query, entry, score in self._pivot(*cursors, threshold):
-                yield part.start + query, entry, score
+            for found, entries, scores in self._pivot(*cursors, threshold):
+                yield part.start + found, entries, scores
 
     def _live_blocks(
         self, queries: np.ndarray, terms: np.ndarray, threshold: int
@@ -81,7 +125,7 @@ class BlockMaxIndex:
             starts = run_starts(places[scored])
             scores = np.add.reduceat(self._impacts[at[scored]], starts)
             hits = places[scored[starts]][scores >= threshold]
-            yield from zip(*np.divmod(hits, stride), scores[scores >= threshold])
+            yield *np.divmod(hits, stride), scores[scores >= threshold]
 
             # Move the cursors up to the pivot, or past it once it has been scored.
             goals = np.maximum(places % _BLOCK, pivots % _BLOCK + is_aligned)

@@ -3,12 +3,14 @@
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factorloom.llm.blocks import offsets_of, owners_of, python_values
+from factorloom.llm.blocks import offsets_of, owners_of, python_values, ranges, run_starts, slices
 
 _BASE = 0x9E3779B97F4A7C15
+_RUNS_AT_ONCE = 1 << 18
 
 
 class Words(NamedTuple):
@@ -26,6 +28,50 @@ class Words(NamedTuple):
         return owners_of(np.diff(self.offsets))
 
 
+class WordRuns:
+    """The runs of ``size`` words in some phrases. A shorter phrase is one run."""
+
+    def __init__(self, phrases: Words, size: int):
+        self.n_words = np.diff(phrases.offsets)
+        self._sizes = np.clip(self.n_words, 1, size)
+        self._n_runs = self.n_words - self._sizes + 1
+        self._firsts = offsets_of(self._n_runs)
+        starts = ranges(phrases.offsets[:-1], self._n_runs)
+        ends = starts + self._sizes.repeat(self._n_runs)
+        runs = span_hashes(phrases.hashes.view(np.uint64), starts, ends)
+        self._codes, hashes = pd.factorize(runs)
+        self._hashes = pd.Index(hashes)
+
+    def overlaps(
+        self, phrases: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """The share of each phrase's words in runs that its stretch of the text has too, or 1."""
+        places = self._places(text, np.unique(self._sizes[phrases]))
+        n_words, n_runs = self.n_words[phrases], self._n_runs[phrases]
+        covered = np.zeros(len(phrases))
+        for part in slices(n_runs, _RUNS_AT_ONCE):
+            owners = part.start + owners_of(n_runs[part])
+            runs = ranges(self._firsts[phrases[part]], n_runs[part])
+            codes, sizes = self._codes[runs] << 32, self._sizes[phrases[owners]]
+            nearest = places[np.searchsorted(places, codes + starts[owners])] - codes
+            found = np.flatnonzero(nearest + sizes <= ends[owners])
+            # A run adds just those words which the one found before it has not covered.
+            added, firsts = np.diff(runs[found], prepend=0), run_starts(owners[found])
+            added[firsts] = sizes[found[firsts]]
+            np.add.at(covered, owners[found], np.minimum(added, sizes[found]))
+        return np.divide(covered, n_words, out=np.ones(len(phrases)), where=n_words > 0)
+
+    def _places(self, text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each occurrence of a run as code and position in one number, sorted, and an end mark."""
+        places = [np.array([1 << 62])]
+        for size in sizes:
+            starts = np.arange(len(text) - size + 1)
+            runs = span_hashes(text.view(np.uint64), starts, starts + size)
+            codes = self._hashes.get_indexer(runs)
+            places.append((codes << 32 | starts)[codes >= 0])
+        return np.sort(np.concatenate(places))
+
+
 def verbatim_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, unchanged."""
     data = np.frombuffer(b" ".join(python_values(texts.cast(pa.large_binary()))), np.uint8)

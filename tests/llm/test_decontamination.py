@@ -8,7 +8,7 @@ import pytest
 
 from factorloom.llm.decontamination import contamination, drop_contaminated, find_leaks, split_items
 from factorloom.llm.jobs import contamination_report
-from factorloom.llm.wand import BlockMaxIndex
+from factorloom.llm.wand import TieredIndex
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -26,12 +26,15 @@ def items(spark):
 @pytest.mark.parametrize("threshold", [1, 150, 300, 10_000])
 def test_block_max_wand_retrieves_just_what_scoring_every_entry_does(threshold):
     dice = np.random.default_rng(0)
-    impacts = dice.integers(1, 100, (60, 203)) * (dice.random((60, 203)) < dice.random((60, 1)) ** 3)
+    impacts = dice.integers(1, 100, (60, 203))
+    impacts *= dice.random((60, 203)) < dice.random((60, 1)) ** 3
     queries = dice.random((300, 60)) < dice.random((300, 1)) / 3
-    index = BlockMaxIndex(*np.nonzero(impacts), impacts[impacts > 0])
-    found = index.search(*np.nonzero(queries[:, index.terms]), threshold)
+    index = TieredIndex(*np.nonzero(impacts), impacts[impacts > 0], threshold)
+    found = index.search(*np.nonzero(queries[:, index.terms]))
     scores = queries @ impacts
-    assert sorted(found) == [(*hit, scores[tuple(hit)]) for hit in np.argwhere(scores >= threshold)]
+    assert sorted(zip(*found)) == [
+        (*hit, scores[tuple(hit)]) for hit in np.argwhere(scores >= threshold)
+    ]
 
 
 def test_an_item_is_found_at_any_offset_and_of_any_length(spark, items):
@@ -51,7 +54,9 @@ def test_wording_decides_and_not_case_punctuation_or_shared_vocabulary(spark, it
         prose("alone", 20),
         f"{prose(0, 60_000)} {question} Answer: {answer}",
     ]
-    clean = [*ODD_TEXTS, " ".join(sorted(words)), answer, " ".join(words[:6]), "ba", prose(1, 60_000)]
+    clean = [
+        *ODD_TEXTS, " ".join(sorted(words)), answer, " ".join(words[:6]), "ba", prose(1, 60_000)
+    ]
     found = by_id(contamination(documents(spark, leaked + clean), items), "contaminated")
     assert found == [True] * len(leaked) + [False] * len(clean)
 
@@ -62,7 +67,8 @@ def test_a_score_is_the_share_of_the_bm25_sum_that_a_passage_reaches(spark):
 
     def weight(term: str) -> float:
         spread, n = sum(term in own for own in counts), counts[0][term]
-        return math.log(1 + (2.5 - spread) / (spread + 0.5)) * n / (n + 1.2 * (0.25 + 0.75 * 10 / 12))
+        rarity = math.log(1 + (2.5 - spread) / (spread + 0.5))
+        return rarity * n / (n + 1.2 * (0.25 + 0.75 * 10 / 12))
 
     items = split_items(frame(spark, list(enumerate(texts)), "item_id long, text string"))
     (leak,) = find_leaks(documents(spark, ["a a b c d e g h i"]), items).collect()
@@ -78,7 +84,8 @@ def test_the_report_flags_the_sample_documents_that_share_a_long_run_with_an_ite
 
     tested = set().union(*map(runs, by_id(corpus.benchmark(), "text")))
     expected = [not tested.isdisjoint(runs(text)) for text in sample_texts.values()]
-    assert any(expected) and by_id(contamination_report(spark, corpus.folder), "contaminated") == expected
+    assert any(expected)
+    assert by_id(contamination_report(spark, corpus.folder), "contaminated") == expected
 
 
 def test_clean_rows_pass_unchanged_once_for_each_id(odd_ids, items):
