@@ -4,13 +4,14 @@ A store is a folder of shards in the zstandard seekable format, which together h
 ascending ``doc_id`` order. A frame holds a few whole documents as little-endian unsigned integers.
 A shard's last frame lists its documents, and a Parquet ``manifest`` lists the shards.
 
-Executors write and read the shards themselves. Every task attempt takes a new file name, and only the
-manifest, which Spark commits, says which files count. So a lost or repeated task does no harm.
+Executors write and read the shards themselves. Every task attempt takes a new file name, and only
+the manifest, which Spark commits, says which files count. So a lost or repeated task does no harm.
 """
 
 import json
 import math
 import os
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
@@ -33,7 +34,6 @@ from factorloom.llm.blocks import (
     packed_ids,
     python_values,
     ranges,
-    raw_bytes,
     run_starts,
     slices,
     text_sizes,
@@ -45,7 +45,11 @@ from factorloom.sources.folders import Folder
 
 _MANIFEST = "file string, first_id long, n_docs long, n_tokens long, id_bytes long"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("frame", "<u4"), ("offset", "<u4"), ("n_tokens", "<u4")])
-_SEGMENTS_PER_CALL = 128
+_ID_LISTS = pa.list_(pa.int32())
+
+# How byte-level vocabularies spell each byte: as itself if that is visible, or else from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SIGNS = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 
 
 def write_tokens(
@@ -59,8 +63,8 @@ def write_tokens(
     """Encode whole texts with a ``tokenizers`` file, append ``end_id`` to each, and store them.
 
     Null and empty texts are stored as the end id alone, and a special token's name in a text is
-    ordinary text. Ids follow ``distinct_documents``. No documents give an empty store. The folder must
-    not hold a store yet, and must lie on a file system that both Spark and PyArrow can reach.
+    ordinary text. Ids follow ``distinct_documents``. No documents give an empty store. The folder
+    must not hold a store yet, and must lie on a file system that both Spark and PyArrow can reach.
     """
     definition, address = Path(tokenizer_file).read_text(encoding="utf-8"), store.address
     docs = texts(distinct_documents(docs))
@@ -182,31 +186,31 @@ def _encoder(definition: str) -> tuple[Callable[[pa.Array], pa.ListArray], int]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    merge = tokenizer.model.tokenize
 
-    def ids_of(inputs: list, **options: bool) -> list[list[int]]:
-        encodings = tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
+    def ids_of(strings: list[str]) -> list[list[int]]:
+        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def segment_ids(segment: str) -> list[int]:
+        if not segment.removeprefix(" ").isalpha():
+            return ids_of([segment])[0]
+        # A plain word needs no splitting, which takes the library longer than the merges do.
+        return [token.id for token in merge(charmap_decode(segment.encode(), None, _BYTE_SIGNS)[0])]
+
     def encode_texts(batch: pa.Array) -> pa.ListArray:
         parts = (python_values(batch[part]) for part in slices(text_sizes(batch), MEGABYTE))
-        return pa.concat_arrays([pa.array(ids_of(part), pa.list_(pa.int32())) for part in parts])
+        return pa.concat_arrays([pa.array(ids_of(part), _ID_LISTS) for part in parts])
 
     def encode_segments(segments: pa.Array) -> pa.ListArray:
-        words, ids = python_values(segments), []
-        for first in range(0, len(words), _SEGMENTS_PER_CALL):
-            ids += ids_of([words[first : first + _SEGMENTS_PER_CALL]], is_pretokenized=True)[0]
-        ids = np.array(ids, np.int32)
-        return lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), raw_bytes(segments)[1]))
+        return pa.array(map(segment_ids, python_values(segments)), _ID_LISTS)
 
     encode = SegmentEncoder(encode_segments) if _is_plain_byte_bpe(tokenizer) else encode_texts
-    return encode, len(token_bytes) - 1
+    return encode, max(tokenizer.get_vocab().values())
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its segments, with one character of a token for each byte."""
+    """Whether a text's ids are those of its segments, spelled byte by byte."""
     parts = json.loads(tokenizer.to_str())
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")

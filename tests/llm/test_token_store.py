@@ -57,6 +57,7 @@ def test_a_changed_bit_is_noticed(at):
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_documents_come_back_in_order_across_frames_and_shards(spark, folder, name):
     texts = [*ODD_TEXTS, prose(0, 50_000), *(prose(seed, seed) for seed in range(40))]
+    texts.append(" ".join(map(chr, range(0x3100))))
     path = tokenizer_file(name)
     write_tokens(documents(spark, texts), folder, path, shard_documents=12, frame_tokens=100)
     assert by_id(read_tokens(folder), "start", "ids") == stored_form(texts, path)
@@ -98,6 +99,8 @@ def test_no_documents_give_an_empty_store_that_is_not_written_over(no_documents,
 
 def test_the_report_has_each_place_length_and_checksum(spark, corpus, sample_texts):
     stored = stored_form(list(sample_texts.values()), tokenizer_file(TOKENIZER_FILE))
-    expected = [(at, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for at, ids in stored]
+    expected = [
+        (at, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for at, ids in stored
+    ]
     report = token_store_round_trip(spark, corpus.folder)
     assert by_id(report, "start", "n_tokens", "ids_crc32") == expected
