@@ -1,8 +1,9 @@
 """Reading the article out of pages whose wrapper is known.
 
 The wrapper tells what one page alone cannot: which texts belong to the template, which slots hold
-links, which elements are repeated records such as comments, and where the site puts most of its prose.
-Markup that names its own purpose, such as ``<nav>`` or ``class="advert"``, is believed as well.
+links, which elements are repeated records such as comments, and where the site puts most of its
+prose. Markup that names its own purpose, such as ``<nav>`` or ``class="advert"``, is believed as
+well.
 """
 
 import re
@@ -15,9 +16,10 @@ from factorloom.llm.wrappers import Term, infer_wrapper
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation
+    newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored
+    subscribe""".split()
 )
 # Words by which a name speaks of something else, as in "has-sidebar" or "tag-social".
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -40,7 +42,7 @@ class Site:
         self._term_of = {member: term for term in terms for member in term.members}
         self._repeated = {inner for term in terms for inner in _repeated_in(term)}
         self._menus = set(filter(_is_menu, slots))
-        records = [term for term in terms if _is_signed(term) and any(map(self._repeats, term.members))]
+        records = [t for t in filter(_is_signed, terms) if any(map(self._repeats, t.members))]
         ignored = _template_texts(slots, pages).union(*(record.terms() for record in records))
 
         self._blocks: dict[Node, list[Node]] = {}
@@ -62,7 +64,8 @@ class Site:
         article = self._article_around(_container(core), headline)
 
         inside = [block for block in blocks if block is headline or article in block.lineage()]
-        in_paragraphs = sum(len(b.text) * (1 if b.parent.tag in PROSE_TAGS else -1) for b in inside) > 0
+        loose = sum(len(block.text) for block in inside if block.parent.tag not in PROSE_TAGS)
+        in_paragraphs = 2 * loose < sum(len(block.text) for block in inside)
         kept = [
             block
             for block in inside
@@ -87,13 +90,13 @@ class Site:
         return self._term_of[node] in self._repeated or any(o.label == node.label for o in siblings)
 
     def _is_fitting(self, block: Node, core: Node) -> bool:
-        """Whether a text is a bare box that the template puts beside the paragraphs of most pages."""
+        """Whether a text is a bare box that stands beside the paragraphs of most pages."""
         box = block.parent
         is_bare = box.tag == "div" and box is not core and len(box.children) == 1
         return is_bare and 2 * len(self._term_of[box].members) > self._n_pages
 
     def _article_around(self, core: Node, headline: Node | None) -> Node:
-        """The ``<article>``, the headline's element, or the one that holds all sections like the core."""
+        """The ``<article>``, the headline's element, or else what holds all such sections."""
         *lineage, root = core.lineage()
         candidates = (
             [node for node in lineage if node.tag == "article"]
@@ -115,7 +118,8 @@ def _headline(blocks: list[Node], title: str) -> Node | None:
     """The last heading that the page's title repeats, or else the last of the first rank."""
     title = " ".join(title.split())
     headings = [block for block in reversed(blocks) if block.parent.tag in HEADINGS]
-    ranked = [b for b in headings if b.text in title] + [b for b in headings if b.parent.tag == "h1"]
+    titled = [heading for heading in headings if heading.text in title]
+    ranked = titled or [heading for heading in headings if heading.parent.tag == "h1"]
     return ranked[0] if ranked else None
 
 
@@ -129,7 +133,7 @@ def _is_menu(slot: Term) -> bool:
 
 
 def _is_signed(term: Term) -> bool:
-    """Whether an element opens with a short loose line or a linked heading, and then has more text."""
+    """Whether an element has a short loose line or a linked heading, and then more text."""
     if term.members[0].tag not in ("article", "div", "li") or len(term.content) < 2:
         return False
     slots = [inner for inner in term.terms() if inner.label == TEXT]

@@ -1,9 +1,10 @@
 """Probabilistic automata over characters, and their inference from example strings.
 
-``infer_automaton`` is ALERGIA (Carrasco and Oncina, 1994). The examples form a prefix tree, and states
-whose futures a Hoeffding test cannot tell apart are merged. The tree branches on classes of characters,
-so that random strings share enough of it for the test to have power, but each state also counts the
-characters themselves. A fixed prefix thus stays a chain of states, and a random tail becomes a loop.
+``infer_automaton`` is ALERGIA (Carrasco and Oncina, 1994). The examples form a prefix tree, and
+states whose futures a Hoeffding test cannot tell apart are merged. The tree branches on classes of
+characters, so that random strings share enough of it for the test to have power, but each state
+also counts the characters themselves. A fixed prefix thus stays a chain of states, and a random
+tail becomes a loop.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ _CLASS_OF = {character: members for members in _CLASSES for character in members
 
 @dataclass(frozen=True)
 class Automaton:
-    """For each state, what may come next: a character or ``END``, its log-probability and target."""
+    """For each state, the characters or ``END`` that may follow, with log-chance and target."""
 
     states: list[dict[str, tuple[float, int]]]
 
@@ -130,7 +131,8 @@ class _State:
         for members, child in self.next.items():
             for symbol in members:
                 share = (self.symbols[symbol] + 0.5) / (self.classes[members] + len(members) / 2)
-                steps[symbol] = math.log(share * self.classes[members] / self.visits), numbers[child]
+                chance = share * self.classes[members] / self.visits
+                steps[symbol] = math.log(chance), numbers[child]
         if self.symbols[END]:
             steps[END] = math.log(self.symbols[END] / self.visits), 0
         return steps

@@ -1,4 +1,4 @@
-"""Running array code over blocks of whole texts, with memory that does not grow with a partition."""
+"""Running array code over blocks of whole texts, in memory that does not grow with a partition."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise

@@ -1,9 +1,9 @@
 """Byte-level BPE by replaying the merges on a corpus instead of on one word at a time.
 
 A task reduces some megabytes of documents to their distinct words and lays those end to end. An
-inverted index lists, for each mergeable pair of tokens, the positions where it stands. The merges are
-then applied in rank order, each to all its positions at once, and only the pairs next to a merged
-token are indexed anew. Nothing is shuffled.
+inverted index lists, for each mergeable pair of tokens, the positions where it stands. The merges
+are then applied in rank order, each to all its positions at once, and only the pairs next to a
+merged token are indexed anew. Nothing is shuffled.
 
 The ids equal those of ``tiktoken``, except around letters so new to Unicode that only one of that
 library and the ``regex`` package knows them.
@@ -43,7 +43,7 @@ _BLOCK_BYTES = 4 * MEGABYTE
 
 
 class Vocabulary:
-    """Tokens by rank. A token's rank is its id, and any two tokens that spell a third merge to it."""
+    """Tokens by rank, which is also their id. Any two tokens that spell a third merge to it."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         # One past the last rank: the rank of a pair that does not merge, and the id of no token.

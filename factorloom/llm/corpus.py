@@ -1,8 +1,9 @@
 """The tables of a text corpus, and the rules on ids and texts that its operators share.
 
-A null text is an empty text, and bytes that are not UTF-8 stand for U+FFFD. Operators read only the columns that they name, so other columns can
-never clash with their own. Operators that judge each row alone return one row for each input row.
-Those that compare documents first apply ``distinct_documents``.
+A null text is an empty text, and bytes that are not UTF-8 stand for U+FFFD. Operators read only the
+columns that they name, so other columns can never clash with their own. Operators that judge each
+row alone return one row for each input row. Those that compare documents first apply
+``distinct_documents``.
 """
 
 from collections.abc import Callable
@@ -55,8 +56,8 @@ def texts(docs: DataFrame) -> DataFrame:
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id``, with all its columns.
 
-    Rows without an id are left out, because no result could refer to them. Of rows that share an id,
-    one with the greatest text stays.
+    Rows without an id are left out, because no result could refer to them. Of rows that share an
+    id, one with the greatest text stays.
     """
 
     def greatest(rows: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 
 def merge_repeated(rows: DataFrame, key: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``merge`` to the rows that share their key. The others are counted, but not shuffled."""
+    """Apply ``merge`` to the rows that share their key. The others are not shuffled."""
     repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
     if repeated.isEmpty():
         return rows

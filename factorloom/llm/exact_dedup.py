@@ -1,9 +1,10 @@
 """Exact deduplication by progressive refinement, in DataFrame functions alone.
 
-Texts are equal if they are identical once each run of white space is one space. A first pass keeps an
-outline of each document: its length and a hash of its opening. A document whose length is unique is
-settled, and so is one whose opening is unique among those of its length. Only the survivors have their
-whole text hashed. No text is shuffled, and groups of any size are reduced before their shuffle.
+Texts are equal if they are identical once each run of white space is one space. A first pass keeps
+an outline of each document: its length and a hash of its opening. A document whose length is unique
+is settled, and so is one whose opening is unique among those of its length. Only the survivors have
+their whole text hashed. No text is shuffled, and groups of any size are reduced before their
+shuffle.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -2,9 +2,9 @@
 
 After Tang et al., "Efficient Processing of Hamming-Distance-Based Similarity-Search Queries Over
 MapReduce" (2015). Codes that are neighbours in Gray order agree in most of their leading bits, even
-where the binary order would carry. Whatever bits all codes under a node share are stored in that node
-and masked out below it. A search adds up its differences on the way down, and leaves a node, with all
-the codes under it, as soon as they are too many.
+where the binary order would carry. Whatever bits all codes under a node share are stored in that
+node and masked out below it. A search adds up its differences on the way down, and leaves a node,
+with all the codes under it, as soon as they are too many.
 """
 
 from collections.abc import Iterator

@@ -1,8 +1,8 @@
 """The main text of web pages, found with wrappers that are inferred from the pages of each host.
 
-Pages are shuffled once, into groups of one host and of bounded size, and each group infers a wrapper
-from all its pages. So a host of any size is spread over many tasks, and every page is certain to match
-the wrapper by which ``articles.Site`` then reads it.
+Pages are shuffled once, into groups of one host and of bounded size, and each group infers a
+wrapper from all its pages. So a host of any size is spread over many tasks, and every page is
+certain to match the wrapper by which ``articles.Site`` then reads it.
 """
 
 import pyarrow as pa
@@ -18,11 +18,11 @@ from factorloom.operators.joins import join_lookup
 
 
 def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
-    """For each distinct ``page_id``, ``url`` and ``html``, the first two and the article's ``text``.
+    """For each page its ``page_id``, ``url`` and article ``text``. Repeated rows count once.
 
-    The text has the article's headline and blocks in page order, each with single spaces, divided by
-    empty lines. It is empty if the html is null or holds no article. Broken markup is repaired. Pages
-    without a host count as one site. A wrapper is inferred from about ``group_pages`` pages.
+    The text has the article's headline and blocks in page order, each with single spaces, divided
+    by empty lines. It is empty if the html is null or holds no article. Broken markup is repaired.
+    Pages without a host count as one site. A wrapper is inferred from about ``group_pages`` pages.
     """
 
     def extract(group: pa.Table) -> pa.Table:

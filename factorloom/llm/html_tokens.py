@@ -1,7 +1,7 @@
 """A web page as a stream of block elements and the texts between them.
 
-Inline markup dissolves into its text, content that no reader sees is left out, and omitted end tags are
-supplied. So the stream is always well nested, and can be held as a tree.
+Inline markup dissolves into its text, content that no reader sees is left out, and omitted end tags
+are supplied. So the stream is always well nested, and can be held as a tree.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 """Each operator applied to a folder of tables, as a function of ``(spark, data_dir)``.
 
-These jobs report on a corpus: where an operator gives long texts or lists of ids, they give digests.
+These jobs report on a corpus: where an operator gives long texts or lists of ids, they give
+digests.
 """
 
 import os
@@ -138,7 +139,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's BPE ``ids``, their number, and the SHA-256 of the ids and of their decoded bytes."""
+    """Each row's BPE ``ids``, their number, and the SHA-256 of them and of their decoded bytes."""
     vocabulary = bpe.Vocabulary.read(_tokenizer_path(RANKS_FILE, tokenizer_dir))
     return bpe.round_trip(docs, vocabulary).select(
         "doc_id",

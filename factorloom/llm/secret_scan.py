@@ -1,9 +1,10 @@
 """Finding credentials in text: known patterns, and whatever else has the format of a credential.
 
-Three patterns find assignments to names like ``password``, access key ids and long hexadecimal strings.
-Every other long run of key characters is a candidate. An automaton is inferred for each kind of
-labelled credential, and a candidate is reported if one of them explains it far better than a model of
-the corpus's ordinary candidates, which are mostly just long words. The texts are read once.
+Three patterns find assignments to names like ``password``, access key ids and long hexadecimal
+strings. Every other long run of key characters is a candidate. An automaton is inferred for each
+kind of labelled credential, and a candidate is reported if one of them explains it far better than
+a model of the corpus's ordinary candidates, which are mostly just long words. The texts are read
+once.
 """
 
 import re
@@ -26,9 +27,11 @@ from factorloom.sources.scratch import materialize
 PATTERN_KINDS = ("assign", "access", "hex")
 INFERRED_KIND = "inferred"
 
-# For each kind, in order: its pattern, the group that holds the secret, and that group's least length.
+_ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+
+# For each kind, in order: its pattern, the group that holds the secret, and its least length.
 _PATTERNS = (
-    (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    (_ASSIGNMENT, 2, 8),
     (r"AKIA[A-Z0-9]+", 0, 16),
     (r"[0-9a-f]{32,}", 0, 32),
 )
@@ -46,19 +49,20 @@ def find_secrets(
 ) -> DataFrame:
     """For each row its ``doc_id`` and the ``spans`` of the secrets in its whole text.
 
-    A span has a ``kind`` and covers the code points from ``start`` up to ``end``. Spans are ordered by
-    start and then as in ``PATTERN_KINDS``; those of different patterns may overlap. If any learned
-    ``format`` could have produced the secret, the span names the likeliest and its ``log_odds``. Null and
-    empty texts have no spans.
+    A span has a ``kind`` and covers the code points from ``start`` up to ``end``. Spans are ordered
+    by start and then as in ``PATTERN_KINDS``; those of different patterns may overlap. If any
+    learned ``format`` could have produced the secret, the span names the likeliest and its
+    ``log_odds``. Null and empty texts have no spans.
 
-    ``credentials`` are labelled examples, as for ``learn_formats``. By default they are the patterns'
-    own finds in ``docs``. Without any, only the patterns report.
+    ``credentials`` are labelled examples, as for ``learn_formats``. By default they are the
+    patterns' own finds in ``docs``. Without any, only the patterns report.
     """
     found = materialize(_finds_and_candidates(texts(docs), min_length))
     strings = found.select(F.inline("found"))
     formats = learn_formats(strings if credentials is None else credentials)
     background = _background(strings.where(F.col("kind").isNull()), formats)
-    return found.select("doc_id", _judged("found", formats, background, min_log_odds).alias("spans"))
+    spans = _judged("found", formats, background, min_log_odds)
+    return found.select("doc_id", spans.alias("spans"))
 
 
 def learn_formats(
@@ -66,7 +70,8 @@ def learn_formats(
 ) -> dict[str, Automaton]:
     """Infer an automaton for each ``kind`` of ``secret``. Rows with a null are left out.
 
-    Each is fitted on a hash sample of about ``sample_size`` distinct secrets of up to ``max_length``.
+    Each is fitted on a hash sample of about ``sample_size`` distinct secrets of up to
+    ``max_length``.
     """
     usable = credentials.select("kind", "secret").dropna().where(F.length("secret") <= max_length)
     usable = materialize(usable.distinct())
@@ -78,7 +83,7 @@ def learn_formats(
 
 
 def _finds_and_candidates(docs: DataFrame, min_length: int) -> DataFrame:
-    """For each row what was ``found``, in order. Candidates have no kind and touch no other find."""
+    """For each row what was ``found``, in order. Candidates have no kind and overlap nothing."""
     patterns = [(re.compile(pattern), *rest) for pattern, *rest in _PATTERNS]
     candidates = re.compile(f"[{re.escape(_KEY_CHARACTERS)}]{{{min_length},}}")
 

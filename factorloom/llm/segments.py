@@ -1,8 +1,8 @@
 """Encoding each distinct word of a task's texts only once.
 
-Byte-level tokenizers first split a text by ``SPLIT_PATTERN``. No match of that pattern goes on from a
-letter to anything else, or from anything else to white space, and none looks back. Texts can therefore
-be cut at such places by comparing bytes, and the segments encoded on their own.
+Byte-level tokenizers first split a text by ``SPLIT_PATTERN``. No match of that pattern goes on from
+a letter to anything else, or from anything else to white space, and none looks back. Texts can
+therefore be cut at such places by comparing bytes, and the segments encoded on their own.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The last two bytes of each white-space character outside ASCII.
 _WIDE_SPACE_ENDS = [
-    int.from_bytes(chr(point).encode()[-2:]) for point in range(0x80, 0x3001) if chr(point).isspace()
+    int.from_bytes(sign.encode()[-2:]) for sign in map(chr, range(0x80, 0x3001)) if sign.isspace()
 ]
 
 
@@ -39,7 +39,8 @@ class SegmentEncoder:
         return joined(encoded, np.searchsorted(cuts, offsets))
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        # The remembered segments are looked up among the new ones, which makes the smaller hash table.
+        # The remembered segments are looked up among the new ones, which makes the smaller hash
+        # table.
         found = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)

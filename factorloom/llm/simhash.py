@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash, searched with Gray-order indexes.
 
 Equal fingerprints collapse first. The distinct ones are dealt into shards of bounded size such that
-any two within the distance meet in some shard. Each shard builds a ``GrayIndex``, searches it with all
-its fingerprints, and hands on only a spanning forest of the links. Spark then joins the forests into
-connected components. No link is lost, however crowded a neighbourhood is.
+any two within the distance meet in some shard. Each shard builds a ``GrayIndex``, searches it with
+all its fingerprints, and hands on only a spanning forest of the links. Spark then joins the forests
+into connected components. No link is lost, however crowded a neighbourhood is.
 """
 
 import math
@@ -29,9 +29,9 @@ _SEED = 42
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """For each row its ``doc_id`` and the SimHash of its whole text, as a signed ``fingerprint``.
 
-    Words stand between ASCII white space, and A to Z count as lower case. A bit is set if it is set in
-    more than half of the XXH64 hashes of the shingles, so a tie gives 0. A text shorter than a shingle
-    is one shingle, and one without words, such as null, has the fingerprint 0.
+    Words stand between ASCII white space, and A to Z count as lower case. A bit is set if it is set
+    in more than half of the XXH64 hashes of the shingles, so a tie gives 0. A text shorter than a
+    shingle is one shingle, and one without words, such as null, has the fingerprint 0.
     """
 
     def hash_block(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
@@ -97,8 +97,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 def _cells(members: DataFrame, parts: int, most: int) -> DataFrame:
     """Copy fingerprints into cells of at most ``most``, so that any two close ones share a cell.
 
-    Fingerprints that differ in fewer bits than there are ``parts`` agree in a whole part, so a cell is
-    a part and its value. A crowded cell is split likewise on the bits that still vary within it.
+    Fingerprints that differ in fewer bits than there are ``parts`` agree in a whole part, so a cell
+    is a part and its value. A crowded cell is split likewise on the bits that still vary within it.
     """
     settled = []
     dealt = [np.bitwise_or.reduce(1 << np.arange(part, 64, parts)) for part in range(parts)]

@@ -1,9 +1,9 @@
 """Removing passages that an earlier document already has, by super-k-mer partitioning.
 
 A window is a fixed number of consecutive words, and its minimiser is the least hash among the short
-runs of words within it. Equal windows have equal minimisers, and so do most neighbouring windows. Such
-neighbours form a super-k-mer, which travels to the minimiser's bucket as one packed string. There the
-windows are sorted by their actual words, so no hash collision can remove anything.
+runs of words within it. Equal windows have equal minimisers, and so do most neighbouring windows.
+Such neighbours form a super-k-mer, which travels to the minimiser's bucket as one packed string.
+There the windows are sorted by their actual words, so no hash collision can remove anything.
 
 Super-k-mers whose minimiser no other document has stay at home. A minimiser that very many have is
 spread over several buckets; the windows that come first in those meet again, under their SHA-256.
@@ -40,7 +40,8 @@ WITH texts AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, place, word, count(*) OVER ahead AS n, string_agg(word, ' ') OVER ahead AS content
+    SELECT doc_id, place, word, count(*) OVER ahead AS n,
+           string_agg(word, ' ') OVER ahead AS content
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
@@ -51,7 +52,8 @@ WITH texts AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
@@ -64,9 +66,9 @@ def remove_repeated_passages(
     """Cut out every word in a window that a document with a smaller ``doc_id`` has too.
 
     Words stand between ASCII white space and are compared as they are. The result has ``doc_id``,
-    ``n_words``, ``n_removed``, the ``removed`` ranges of word numbers, and the remaining ``text`` with
-    its own spacing. Texts shorter than a window stay whole, null becomes empty, and a repeat within
-    one document is no reason to cut. Ids follow ``distinct_documents``.
+    ``n_words``, ``n_removed``, the ``removed`` ranges of word numbers, and the remaining ``text``
+    with its own spacing. Texts shorter than a window stay whole, null becomes empty, and a repeat
+    within one document is no reason to cut. Ids follow ``distinct_documents``.
 
     ``minimiser_words`` and ``bucket_size``, a number of super-k-mers, never change the result.
     """
@@ -174,7 +176,7 @@ def _repeats(bucket: pa.RecordBatch, window: int) -> pa.Table:
 
 
 def _window_classes(words: np.ndarray, window: int) -> np.ndarray:
-    """Number the windows at all positions by sorting, so that just the equal ones share a number."""
+    """Number the windows at all positions by sorting, so that just equal ones share a number."""
     classes, width = words.astype(np.int64), 1
     while width < window:
         step = min(width, window - width)

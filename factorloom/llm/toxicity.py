@@ -1,13 +1,13 @@
 """A toxicity filter learned from confirmed toxic examples and unlabelled text alone.
 
 The method is non-negative positive-unlabelled learning (Kiryo et al., 2017). Unlabelled text is a
-mixture in which a share ``prior`` is toxic, so the loss on clean text is the loss on unlabelled text
-less ``prior`` times that on the examples. Where that estimate turns negative the classifier is
+mixture in which a share ``prior`` is toxic, so the loss on clean text is the loss on unlabelled
+text less ``prior`` times that on the examples. Where that estimate turns negative the classifier is
 memorizing its examples, and training steps back.
 
-Every unlabelled document takes part. Spark counts words in all of them to pick a vocabulary, reduces
-each to the few of those words that it has, and deals the result into shards. One NumPy classifier is
-trained on each shard against all examples, and their weights are averaged.
+Every unlabelled document takes part. Spark counts words in all of them to pick a vocabulary,
+reduces each to the few of those words that it has, and deals the result into shards. One NumPy
+classifier is trained on each shard against all examples, and their weights are averaged.
 """
 
 import math
@@ -47,11 +47,11 @@ _INITIAL_BIAS = -2.0
 class Training:
     """Settings of ``fit_toxicity``.
 
-    ``max_examples`` bounds the hash sample of confirmed examples. Their ``max_words`` most widespread
-    words are candidates for the vocabulary. One is taken if ``min_examples`` have it, an estimated
-    ``min_toxic_share`` of the documents that have it are toxic, and the log-likelihood ratio against
-    chance reaches ``min_evidence``. ``sparsity`` is the price of one unit of weight, in units of the
-    loss on one example.
+    ``max_examples`` bounds the hash sample of confirmed examples. Their ``max_words`` most
+    widespread words are candidates for the vocabulary. One is taken if ``min_examples`` have it, an
+    estimated ``min_toxic_share`` of the documents that have it are toxic, and the log-likelihood
+    ratio against chance reaches ``min_evidence``. ``sparsity`` is the price of one unit of weight,
+    in units of the loss on one example.
     """
 
     max_examples: int = 50_000
@@ -77,7 +77,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """How likely a whole text is toxic, from 0 to 1. Null and empty texts get the least score."""
+        """How likely a whole text is toxic, from 0 to 1. Null and empty texts score least."""
         vocabulary = pd.Index(self.words)
 
         @F.arrow_udf("double")
@@ -123,7 +123,7 @@ def fit_toxicity(
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row its ``doc_id``, its ``score`` and ``predicted``, which is 1 for toxic, else 0."""
+    """For each row its ``doc_id``, its ``score``, and ``predicted``: 1 for toxic, else 0."""
     limit_batches(docs.sparkSession)
     scores = docs.select("doc_id", model.score("text").alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -146,7 +146,7 @@ def _examples(docs: DataFrame, confirmed: DataFrame, most: int) -> DataFrame:
 def _telling_words(
     docs: DataFrame, examples: DataFrame, confirmed_share: float, prior: float, training: Training
 ) -> np.ndarray:
-    """The words whose documents are mostly toxic, given the share of toxic ones that are examples."""
+    """The words whose documents are mostly toxic, given the share of those that are examples."""
 
     def count_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = folded_words(block["text"])

@@ -1,8 +1,9 @@
-"""Allowing and blocking URLs by listed rules and by association rules, in DataFrame functions alone.
+"""Allowing and blocking URLs by listed and by association rules, in DataFrame functions alone.
 
-A listed rule decides wherever one fits. For the remaining URLs, FP-growth mines the combinations of URL
-tokens that go with a verdict among labelled URLs. The rules that have enough support and confidence
-are filed under their rarest token, so a URL is compared only with rules that one of its tokens leads to.
+A listed rule decides wherever one fits. For the remaining URLs, FP-growth mines the combinations of
+URL tokens that go with a verdict among labelled URLs. The rules that have enough support and
+confidence are filed under their rarest token, so a URL is compared only with rules that one of its
+tokens leads to.
 """
 
 from collections.abc import Iterable
@@ -30,9 +31,9 @@ _MINED = "key string, tokens array<string>, verdict string, confidence double, s
 class Mining:
     """Settings of ``mine_rules``.
 
-    A rule has at most ``max_rule_tokens``, and must hold for a share ``min_support`` of the baskets and
-    for ``min_count`` of them. A basket is a labelled URL. One with more than ``basket_tokens`` fills
-    several, because FP-growth visits every subset of a frequent basket.
+    A rule has at most ``max_rule_tokens``, and must hold for a share ``min_support`` of the baskets
+    and for ``min_count`` of them. A basket is a labelled URL. One with more than ``basket_tokens``
+    fills several, because FP-growth visits every subset of a frequent basket.
     """
 
     min_support: float = 0.01
@@ -48,7 +49,7 @@ def listed_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) ->
 
 
 def url_part(url: Column | str, part: str) -> Column:
-    """The ``host``, with A to Z in lower case, the ``path`` or the ``query``. Empty without ``://``."""
+    """The ``host`` with A to Z in lower case, ``path`` or ``query``. Empty without ``://``."""
     found = F.regexp_extract(or_empty(url), _URL, _PARTS.index(part) + 1)
     return _lower_ascii(found) if part == "host" else found
 
@@ -72,12 +73,12 @@ def judge_urls(
     """Give each distinct ``page_id`` and ``url`` its ``host``, ``path`` and ``verdict``.
 
     A ``listed`` rule fits its host and all subdomains if the path starts with its own. The longest
-    that fits decides and is named in ``rule``; of equally long ones that with the longer host, and then
-    a block. Otherwise the most confident mined rule decides, and ``mined_rule`` and ``confidence`` say
-    which. A URL that nothing fits, such as a null one, is allowed.
+    that fits decides and is named in ``rule``; of equally long ones that with the longer host, and
+    then a block. Otherwise the most confident mined rule decides, and ``mined_rule`` and
+    ``confidence`` say which. A URL that nothing fits, such as a null one, is allowed.
 
-    Rules are mined from ``labelled``, a table of ``url`` and ``verdict``. By default the labels are the
-    verdicts of the listed rules, which the mined ones thus extend to similar URLs.
+    Rules are mined from ``labelled``, a table of ``url`` and ``verdict``. By default the labels are
+    the verdicts of the listed rules, which the mined ones thus extend to similar URLs.
     """
     judged = materialize(_by_listed_rules(pages.select("page_id", "url"), listed))
     is_listed = F.col("rule").isNotNull()
@@ -89,14 +90,17 @@ def judge_urls(
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Store the rules from ``tokens`` to a ``verdict``, with ``confidence``, ``support`` and ``key``.
+    """Store rules from ``tokens`` to a ``verdict``, with ``confidence``, ``support`` and ``key``.
 
-    The key is a rule's rarest token. A rule is dropped if one with fewer of its tokens is as confident.
-    Rows whose verdict is neither ``allow`` nor ``block`` are no labels, and too few labels give no rule.
+    The key is a rule's rarest token. A rule is dropped if one with fewer of its tokens is as
+    confident. Rows whose verdict is neither ``allow`` nor ``block`` are no labels, and too few
+    labels give no rule.
     """
     urls = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     urls = urls.select(url_tokens("url").alias("tokens"), "verdict")
-    firsts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("tokens")), F.lit(mining.basket_tokens))
+    firsts = F.sequence(
+        F.lit(1), F.greatest(F.lit(1), F.size("tokens")), F.lit(mining.basket_tokens)
+    )
     items = F.array_append(F.slice("tokens", "first", mining.basket_tokens), F.col("verdict"))
     baskets = urls.withColumn("first", F.explode(firsts)).select(items.alias("items"))
     if (n_baskets := baskets.count()) < max(1, mining.min_count):
@@ -130,7 +134,9 @@ def _lower_ascii(text: Column | str) -> Column:
 def _by_listed_rules(urls: DataFrame, listed: DataFrame) -> DataFrame:
     """Add ``rule`` and ``verdict``, by looking up each of a host's parent domains."""
     rules = listed.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("host").isNotNull())
-    rules = rules.select(_lower_ascii("host").alias("domain"), or_empty("path").alias("prefix"), "verdict")
+    rules = rules.select(
+        _lower_ascii("host").alias("domain"), or_empty("path").alias("prefix"), "verdict"
+    )
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
 
     host = url_part("url", "host")

@@ -1,9 +1,10 @@
 """Inferring a site's template as a union-free regular expression over its pages' tokens.
 
-After RoadRunner (Crescenzi, Mecca and Merialdo, 2001). The first page is the first wrapper, and each
-further page is aligned with it. Where the two disagree, the wrapper is generalized: into a repeated
-group if either side says again what both just said, and otherwise into an optional one. Texts that
-differ become slots. The streams are well nested, so one level of nesting is aligned at a time.
+After RoadRunner (Crescenzi, Mecca and Merialdo, 2001). The first page is the first wrapper, and
+each further page is aligned with it. Where the two disagree, the wrapper is generalized: into a
+repeated group if either side says again what both just said, and otherwise into an optional one.
+Texts that differ become slots. The streams are well nested, so one level of nesting is aligned at a
+time.
 """
 
 from __future__ import annotations
@@ -82,8 +83,10 @@ def infer_wrapper(pages: Sequence[Page]) -> Term:
 
 
 def _label_nodes(pages: Sequence[Page]) -> None:
-    """Tell layout elements apart by their first name that other pages use, or else by their content."""
-    uses = Counter(name for page in pages for name in {n for node in page.nodes for n in node.names})
+    """Tell layout elements apart by their first name that other pages use, or by their content."""
+    uses = Counter(
+        name for page in pages for name in {n for node in page.nodes for n in node.names}
+    )
     for node in (node for page in pages for node in page.nodes):
         names = [name for name in node.names if uses[name] > 1 or len(pages) == 1]
         if names and node.tag not in PROSE_TAGS:
@@ -146,7 +149,7 @@ class _Alignment:
             group.terms[(following + skipped) % len(group.terms)].optional = True
 
     def _fold(self, size: int) -> bool:
-        """If either side repeats the last ``size`` terms, make all their copies one repeated group."""
+        """If either side repeats the last ``size`` terms, make all copies one repeated group."""
         square = _plain_labels(self.done[-size:])
         upcoming = [label for label, _ in self.nodes[: -size - 1 : -1]]
         repeats = square in (upcoming, _plain_labels(self.ahead[: -size - 1 : -1]))

@@ -15,9 +15,9 @@ from tests.support import frame
 DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for their own columns.
-CLASHING = """count n score predicted ids spans found length prefix digest keep_id kept group_size word
+CLASHING = """count n score predicted ids spans found length prefix digest keep_id kept group_size
     bits fingerprint component_id node root cuts routes start end shard host path rule verdict probe
-    salt salts leaks row a.b""".split()
+    salt salts leaks row word key a.b""".split()
 
 ODD_TEXTS = [
     None,

@@ -18,7 +18,9 @@ from tests.support import frame
 
 
 def library_encoder(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -34,9 +36,13 @@ def vocabulary():
 
 
 @pytest.mark.parametrize("block_bytes", [20_000, 1 << 24])
-def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, vocabulary, expected_ids, block_bytes):
+def test_ids_equal_those_of_the_library_and_decode_to_the_text(
+    spark, vocabulary, expected_ids, block_bytes
+):
     dice = random.Random(0)
-    pieces = [*" \n\t'sltAé1.\u00a0\u2003\u1680\x85\x1c日ß", "'re", "the", "  ", "\u0800", "\U0001f642"]
+    pieces = [
+        *" \n\t'sltAé1.\u00a0\u2003\u1680\x85\x1c日ß", "'re", "the", "  ", "\u0800", "\U0001f642"
+    ]
     texts = [*ODD_TEXTS, prose(0, 50_000), " " * 5000 + "x", "ab" * 4000, "=" * 1000]
     texts += ["".join(dice.choices(pieces, k=dice.randrange(40))) for _ in range(2000)]
     encoded = bpe.encode(documents(spark, texts), vocabulary, block_bytes)
@@ -45,9 +51,12 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, vocabulary
 
 
 def test_every_assigned_character_is_split_as_by_the_library(spark, vocabulary, expected_ids):
-    characters = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    characters = [
+        c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")
+    ]
     texts = ["".join(f"a{c}'s{c}  1" for c in characters[first::64]) for first in range(64)]
-    assert by_id(bpe.encode(documents(spark, texts), vocabulary), "ids") == list(map(expected_ids, texts))
+    found = by_id(bpe.encode(documents(spark, texts), vocabulary), "ids")
+    assert found == list(map(expected_ids, texts))
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -64,7 +73,7 @@ def test_the_report_has_the_digests_of_ids_and_text(spark, corpus, sample_texts,
     def digests(text: str) -> tuple:
         ids = expected_ids(text)
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed, text.encode()))
 
     report = bpe_round_trip(spark, corpus.folder)
     assert by_id(report, *report.columns[1:]) == list(map(digests, sample_texts.values()))
@@ -77,7 +86,8 @@ def test_every_row_is_encoded_whatever_its_id(odd_ids, no_documents, vocabulary)
 
 def test_a_null_list_decodes_to_nothing_and_an_unknown_id_is_an_error(spark, vocabulary):
     def decode(ids: list[int] | None) -> bytes:
-        return frame(spark, [(ids,)], "ids array<int>").select(bpe.decoded("ids", vocabulary)).first()[0]
+        encoded = frame(spark, [(ids,)], "ids array<int>")
+        return encoded.select(bpe.decoded("ids", vocabulary)).first()[0]
 
     assert decode(None) == b""
     with pytest.raises(Exception, match="not in the vocabulary"):

@@ -17,12 +17,19 @@ TEXTS = [*ODD_TEXTS, "Two\tWORDS", "Two\u00a0WORDS", "two words", " one", "one\n
 TEXTS += [f"{LONG} a", f"{LONG} b", f"{LONG}\n\na"]
 
 
-@pytest.mark.parametrize(("prefix_chars", "sieve_words", "broadcast"), [(256, 1 << 20, 100), (1, 1, 1)])
-def test_groups_are_those_of_the_whole_normalised_texts(spark, prefix_chars, sieve_words, broadcast):
+@pytest.mark.parametrize(
+    ("prefix_chars", "sieve_words", "broadcast"), [(256, 1 << 20, 100), (1, 1, 1)]
+)
+def test_groups_are_those_of_the_whole_normalised_texts(
+    spark, prefix_chars, sieve_words, broadcast
+):
     spaced = [re.sub("[ \t-\r]+", " ", text or "") for text in TEXTS]
-    expected = [(n, spaced.index(t), spaced.count(t), spaced.index(t) == n) for n, t in enumerate(spaced)]
+    expected = [
+        (n, spaced.index(t), spaced.count(t), spaced.index(t) == n) for n, t in enumerate(spaced)
+    ]
     with settings(spark, {MAX_BROADCAST_ROWS: broadcast}):
-        assert tuples(exact_duplicates(documents(spark, TEXTS), prefix_chars, sieve_words)) == expected
+        found = exact_duplicates(documents(spark, TEXTS), prefix_chars, sieve_words)
+        assert tuples(found) == expected
 
 
 def test_only_texts_that_share_length_and_opening_are_hashed_whole(spark, monkeypatch):
@@ -58,4 +65,5 @@ def test_each_id_counts_once_and_kept_rows_are_unchanged(odd_ids):
 
 
 def test_no_documents_give_no_rows(no_documents):
-    assert exact_duplicates(no_documents).isEmpty() and drop_exact_duplicates(no_documents).isEmpty()
+    assert exact_duplicates(no_documents).isEmpty()
+    assert drop_exact_duplicates(no_documents).isEmpty()

@@ -20,21 +20,27 @@ PAGES = "page_id long, url string, html string"
 LAYOUTS = {
     "semantic": """<header><h1>The Site</h1></header><nav>{menu}</nav><main><article>{article}
         <div class="ad">{advert}</div><section id="comments">{comments}</section></article></main>
-        <aside><p>{aside}</p></aside><form><label>Your address</label></form><footer>{footer}</footer>""",
+        <aside><p>{aside}</p></aside><form><label>Your address</label></form>
+        <footer>{footer}</footer>""",
     "named": """<div class="cookie-notice"><p>{aside}</p></div><div id="menu">{menu}</div>
-        <div class="page has-sidebar"><div class="post">{article}</div><div class="sponsored">{advert}</div>
+        <div class="page has-sidebar"><div class="post">{article}</div>
+        <div class="sponsored">{advert}</div>
         <div class="commentList">{comments}</div></div><div class="site-footer">{footer}</div>""",
-    "nameless": """<div class="q1">{menu}</div><div class="w"><p>We use biscuits to serve you.</p></div>
+    "nameless": """<div class="q1">{menu}</div>
+        <div class="w"><p>We use biscuits to serve you.</p></div>
         <div class="e"><div class="r">{article}</div><div class="t">{comments}</div></div>
-        <div class="y"><p>{aside}</p></div><div class="u">{advert}</div><div class="i">{footer}</div>""",
+        <div class="y"><p>{aside}</p></div><div class="u">{advert}</div>
+        <div class="i">{footer}</div>""",
     "table": """<table><tr><td>{menu}<td>{article}<td>{advert}</table><div>{comments}</div>
         <center>{footer}</center>""",
     "flat": "<div>{menu}</div>{article}<div>{advert}</div><div>{comments}</div><div>{footer}</div>",
     "comments_inside": "<article>{article}<section><h2>{advert}</h2>{comments}</section></article>",
     "listed_comments": """<div class="a">{article}</div>
-        <div class="b"><ol><li><b>Ann</b><p>{aside} {aside}<li><b>Bo</b><p>{aside} {advert}</ol></div>""",
+        <div class="b"><ol><li><b>Ann</b><p>{aside} {aside}
+        <li><b>Bo</b><p>{aside} {advert}</ol></div>""",
     "lead_and_rest": """<div class="a">{menu}</div><div class="b"><h1>{title}</h1>
-        <div class="c">{lead}</div><div class="d">{rest}</div></div><div class="e">{footer}</div>""",
+        <div class="c">{lead}</div><div class="d">{rest}</div></div>
+        <div class="e">{footer}</div>""",
     "lesser_headline": """<div id="a"><h1><a href="/">The Site</a></h1>{menu}</div>
         <div id="b"><h2>{title}</h2><div class="c">{lead}{rest}</div></div><div>{footer}</div>""",
     "line_breaks": "<table><tr><td>{menu}<td><h1>{title}</h1>{lines}<tr><td>{footer}</table>",
@@ -43,7 +49,9 @@ LAYOUTS = {
 
 def extracted(spark, pages: list[str | None], **options: int) -> list[str]:
     rows = [(number, f"https://site.example/{number}", page) for number, page in enumerate(pages)]
-    return by_id(extract_main_text(with_clashing_columns(frame(spark, rows, PAGES)), **options), "text")
+    return by_id(
+        extract_main_text(with_clashing_columns(frame(spark, rows, PAGES)), **options), "text"
+    )
 
 
 def page_and_text(layout: str, seed: int) -> tuple[str, str]:
@@ -62,14 +70,16 @@ def page_and_text(layout: str, seed: int) -> tuple[str, str]:
         lines="<br> <br>".join(paragraphs),
         menu="<ul>" + "".join(f"<li><a href=/>{words(1, 3)}</a>" for _ in range(8)) + "</ul>",
         comments="".join(
-            f"<div><b>{words(1, 2)}</b><p>{words(5, 60)}</p></div>" for _ in range(dice.randrange(7))
+            f"<div><b>{words(1, 2)}</b><p>{words(5, 60)}</p></div>"
+            for _ in range(dice.randrange(7))
         ),
         advert=words(5, 15),
         aside=words(10, 30),
         footer=f"&copy; {words(2, 4)}",
     )
     head = f"<head><title>{title}</title><style>p{{}}</style><script>'</p>'</script></head>"
-    return f"<!DOCTYPE html><html>{head}<body>{body}</body></html>", "\n\n".join([title, *paragraphs])
+    page = f"<!DOCTYPE html><html>{head}<body>{body}</body></html>"
+    return page, "\n\n".join([title, *paragraphs])
 
 
 def as_pattern(part: Term | Group) -> str:
@@ -94,7 +104,7 @@ def test_mismatches_become_slots_options_and_repeats():
     )
 
 
-FRAGMENTS = ["<p>a</p>", "<h2>b</h2>", "<pre>c</pre>", "<ul>", "<li>", "</ul>", "<nav>", "</nav>", "d"]
+FRAGMENTS = "<p>a</p> <h2>b</h2> <pre>c</pre> <ul> <li> </ul> <nav> </nav> d".split()
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12), min_size=1, max_size=5))
@@ -102,7 +112,9 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(fragments):
     pages = [parse_page("".join(own)) for own in fragments]
     wrapper = infer_wrapper(pages)
     assert all(re.fullmatch(as_pattern(wrapper), as_tokens(page.nodes[0])) for page in pages)
-    assert sum(len(term.members) for term in wrapper.terms()) == sum(len(page.nodes) for page in pages)
+    assert sum(len(term.members) for term in wrapper.terms()) == sum(
+        len(page.nodes) for page in pages
+    )
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -118,9 +130,12 @@ def test_a_lone_page_is_read_by_its_markup(spark, layout):
 
 
 def test_references_are_decoded_once_and_white_space_is_folded(spark):
-    page = """<article><h1> A &amp;amp;\n B </h1><p>un<b>bro</b>ken<br>line &#233;&lt;p&gt;<!-- no -->
+    page = """<article><h1> A &amp;amp;\n B </h1>
+        <p>un<b>bro</b>ken<br>line &#233;&lt;p&gt;<!-- no -->
         <p hidden>no<p>see <a href=/>this</a> too<ul><li>one<li>two</ul></article>"""
-    assert extracted(spark, [page]) == ["A &amp; B\n\nunbroken line é<p>\n\nsee this too\n\none\n\ntwo"]
+    assert extracted(spark, [page]) == [
+        "A &amp; B\n\nunbroken line é<p>\n\nsee this too\n\none\n\ntwo"
+    ]
 
 
 def test_copies_of_a_page_are_not_mistaken_for_a_template(spark):
@@ -130,7 +145,9 @@ def test_copies_of_a_page_are_not_mistaken_for_a_template(spark):
 
 def test_odd_pages_give_all_their_text_or_none(spark):
     long = prose(0, 200_000)
-    expected = {None: "", "": "", "<nav>menu</nav>": "", "<script>open": "", "</p></div>plain": "plain"}
+    expected = {
+        None: "", "": "", "<nav>menu</nav>": "", "<script>open": "", "</p></div>plain": "plain"
+    }
     expected |= {"<div>" * 5000 + "deep": "deep", f"<p>{long}": long, "<p>a<![if x]><![b": "a"}
     rows = [(number, f"x://{number}", page) for number, page in enumerate(expected)]
     assert by_id(extract_main_text(frame(spark, rows, PAGES)), "text") == list(expected.values())

@@ -22,9 +22,12 @@ def invented(seed: int, prefix: str, alphabet: str, length: int) -> str:
 
 
 def pattern_spans(text: str | None) -> list[tuple]:
-    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""(?ai)({names})["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     found = [("assign", *m.span()) for m in re.finditer(assignment, text or "") if len(m[2]) >= 8]
-    found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16]
+    found += [
+        ("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16
+    ]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
 
@@ -54,9 +57,15 @@ def test_an_automaton_keeps_a_fixed_prefix_and_folds_a_random_tail():
 
 def test_unseen_credentials_of_labelled_formats_are_found_and_long_words_are_not(spark):
     formats = {"mixed": ("zqp_", ALPHANUMERIC, 30), "numeric": ("qx-", string.digits, 22)}
-    labelled = [(kind, invented(seed, *form)) for kind, form in formats.items() for seed in range(100)]
-    credentials = frame(spark, [*labelled, (None, "x"), ("mixed", None)], "kind string, secret string")
-    unseen = [(kind, invented(seed, *form)) for kind, form in formats.items() for seed in range(100, 130)]
+    labelled = [
+        (kind, invented(seed, *form)) for kind, form in formats.items() for seed in range(100)
+    ]
+    credentials = frame(
+        spark, [*labelled, (None, "x"), ("mixed", None)], "kind string, secret string"
+    )
+    unseen = [
+        (kind, invented(seed, *form)) for kind, form in formats.items() for seed in range(100, 130)
+    ]
     words = [prose(seed, 9).replace(" ", "").replace("ñé", "ne") for seed in range(300)]
     texts = [*(f"é uses {secret}." for _, secret in unseen), " ".join(words), words[0].upper()]
 

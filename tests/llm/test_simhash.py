@@ -75,7 +75,9 @@ def test_neighbours_in_gray_order_differ_in_one_bit():
     assert set(np.bitwise_count(ordered[1:] ^ ordered[:-1])) == {1}
 
 
-@given(st.lists(st.sets(st.sampled_from([0, 1, 5, 17, 31, 32, 50, 62, 63])), min_size=1), st.integers(0, 4))
+@given(st.lists(
+    st.sets(st.sampled_from([0, 1, 5, 17, 31, 32, 50, 62, 63])), min_size=1
+), st.integers(0, 4))
 def test_the_index_finds_every_close_pair_once(bit_sets, distance):
     codes = [sum(1 << bit for bit in bits) for bits in bit_sets]
     batches = GrayIndex(np.array(codes, np.uint64)).close_pairs(distance)
@@ -99,11 +101,13 @@ def test_a_dense_neighbourhood_is_split_into_bounded_cells(spark):
 def test_the_report_equals_a_comparison_of_all_pairs(spark, corpus, sample_texts):
     ids, codes = list(sample_texts), list(map(fingerprint_of, sample_texts.values()))
     expected = [(f"{code:016x}", ids[root]) for code, root in zip(codes, components_of(codes))]
-    assert by_id(near_duplicate_report(spark, corpus.folder), "fingerprint", "component_id") == expected
+    report = near_duplicate_report(spark, corpus.folder)
+    assert by_id(report, "fingerprint", "component_id") == expected
 
 
 def test_texts_without_words_form_one_group(spark):
-    assert by_id(near_duplicates(documents(spark, ["x", None, "", " "])), "component_id") == [0, 1, 1, 1]
+    found = near_duplicates(documents(spark, ["x", None, "", " "]))
+    assert by_id(found, "component_id") == [0, 1, 1, 1]
 
 
 def test_each_id_counts_once_and_kept_rows_are_unchanged(odd_ids):

@@ -21,18 +21,24 @@ def brute_force(texts: list[str | None], window: int) -> list[tuple]:
         own = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
         cut = {at + k for at, content in enumerate(own) if content in seen for k in range(window)}
         seen.update(own)
-        results.append((len(words), len(cut), [word for at, word in enumerate(words) if at not in cut]))
+        results.append(
+            (len(words), len(cut), [word for at, word in enumerate(words) if at not in cut])
+        )
     return results
 
 
 def cleaned(spark, texts: list[str | None], *arguments: int) -> list[tuple]:
     found = remove_repeated_passages(documents(spark, texts), *arguments)
-    return [(n, cut, words_of(text)) for n, cut, text in by_id(found, "n_words", "n_removed", "text")]
+    return [
+        (n, cut, words_of(text)) for n, cut, text in by_id(found, "n_words", "n_removed", "text")
+    ]
 
 
 def test_fifty_words_are_a_repeat_and_forty_nine_are_not(spark):
     fifty, long = prose(0, 50), prose(1, 40_000)
-    texts = [*ODD_TEXTS, f"{fifty} {fifty}", f"a {fifty.replace(' ', chr(10))} b", prose(0, 49) + " x"]
+    texts = [
+        *ODD_TEXTS, f"{fifty} {fifty}", f"a {fifty.replace(' ', chr(10))} b", prose(0, 49) + " x"
+    ]
     texts += [fifty.upper(), long, f"{long[:90_000]} new {long[100_000:]}", "la " * 500, "la " * 60]
     assert cleaned(spark, texts) == brute_force(texts, 50)
 
@@ -44,7 +50,9 @@ def test_windows_are_counted_exactly_however_hot_their_minimisers(
     spark, window, minimiser_words, bucket_size
 ):
     dice = random.Random(window)
-    texts = [" ".join(dice.choices(["a", "b", "ab", "é"], k=dice.randrange(60))) for _ in range(120)]
+    texts = [
+        " ".join(dice.choices(["a", "b", "ab", "é"], k=dice.randrange(60))) for _ in range(120)
+    ]
     assert cleaned(spark, texts, window, minimiser_words, bucket_size) == brute_force(texts, window)
 
 

@@ -68,7 +68,9 @@ def test_every_row_is_scored_and_clean_ones_pass_unchanged(odd_ids, no_documents
 
 
 def test_without_usable_examples_nothing_is_rejected(odd_ids, no_documents):
-    for docs, confirmed in [(odd_ids, no_documents), (no_documents, odd_ids), (odd_ids, odd_ids.limit(2))]:
+    for docs, confirmed in [
+        (odd_ids, no_documents), (no_documents, odd_ids), (odd_ids, odd_ids.limit(2))
+    ]:
         assert drop_toxic(odd_ids, fit_toxicity(docs, confirmed, 0.1)).count() == odd_ids.count()
     with pytest.raises(ValueError, match="prior"):
         fit_toxicity(odd_ids, odd_ids, 1.5)

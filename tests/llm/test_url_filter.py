@@ -5,8 +5,6 @@ import re
 from collections import Counter
 from itertools import combinations
 
-import pytest
-
 from factorloom.llm.jobs import URL_RULES, url_verdicts
 from factorloom.llm.url_filter import Mining, judge_urls, listed_rules, mine_rules
 from tests.llm.support import by_id, prose, with_clashing_columns
@@ -32,7 +30,9 @@ def listed_verdict(url: str) -> tuple:
 
 def test_the_longest_listed_rule_that_fits_decides(spark):
     expected = {
-        "https://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://WWW.Example.ORG/es/1?x#y": (
+            "www.example.org", "/es/1", "example.org/es/", "block"
+        ),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -65,8 +65,12 @@ def test_mined_rules_are_those_of_a_count_of_all_combinations(spark):
         for size in (1, 2, 3)
         for words in combinations(basket, size)
     )
-    confidence = {rule: n / (hits[rule[0], "allow"] + hits[rule[0], "block"]) for rule, n in hits.items()}
-    strong = {rule: share for rule, share in confidence.items() if share >= 0.9 and hits[rule] >= 20}
+    confidence = {
+        rule: n / (hits[rule[0], "allow"] + hits[rule[0], "block"]) for rule, n in hits.items()
+    }
+    strong = {
+        rule: share for rule, share in confidence.items() if share >= 0.9 and hits[rule] >= 20
+    }
     expected = {
         (tokens, verdict): share
         for (tokens, verdict), share in strong.items()
@@ -92,7 +96,8 @@ def test_a_combination_blocks_where_neither_token_alone_does(spark):
 def test_a_very_long_url_that_repeats_is_mined_and_matched_whole(spark):
     path = prose(0, 100).replace(" ", "/")
     labels = [(f"x:///{path}/jackpot", "block")] * 6 + [(None, "allow")] * 6
-    assert by_id(judged(spark, [f"x:///{'q/' * 50_000}jackpot"], labels=labels), "verdict") == ["block"]
+    found = judged(spark, [f"x:///{'q/' * 50_000}jackpot"], labels=labels)
+    assert by_id(found, "verdict") == ["block"]
 
 
 def test_the_report_follows_the_listed_rules_and_runs_no_python(spark, corpus, capsys):
