@@ -1,12 +1,12 @@
 """From raw documents to token ids that are fit to train on.
 
-Toxic documents go first, then exact copies, near copies and documents that hold benchmark items. What
-is left is encoded. Each stage is a function of ``(spark, docs, sf_dir)``, where the folder holds the
-``labels`` and ``benchmark`` tables.
+Toxic documents go first, then exact copies, near copies and documents that hold benchmark items.
+What is left is encoded. Each stage is a function of ``(spark, docs, sf_dir)``, where the folder
+holds the ``labels`` and ``benchmark`` tables.
 
-The filters return the rows that they keep unchanged, with any extra columns. A null text is an empty
-one, and all empty texts are copies of each other. From the second stage on there is one row for each
-``doc_id``, and none without an id. An empty table passes through every stage.
+The filters return the rows that they keep unchanged, with any extra columns. A null text is an
+empty one, and all empty texts are copies of each other. From the second stage on there is one row
+for each ``doc_id``, and none without an id. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Each result is written as Parquet and reread."""
+    """Apply the stages to a folder's ``documents``, writing and rereading each result."""
     docs = Corpus(spark, sf_dir).documents()
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
