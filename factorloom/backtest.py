@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
 from factorloom.functions.dates import within
-from factorloom.operators.calendar import dates_of, on_last_date
+from factorloom.operators.calendar import Calendar, on_last_date
 from factorloom.operators.pnl import accumulate, period_returns
 from factorloom.operators.returns import return_panel
 from factorloom.sources.dataset import BarSource
@@ -74,12 +74,13 @@ def run_backtest(
     if history_start is not None and (start is None or history_start > start):
         raise ValueError("history_start must not be later than start")
     bars = source.bars(frequency, history_start or start, end)
-    if history_start is None:
-        return Backtest(priced_positions(return_panel(bars).drop("base_date"), strategy))
     if isinstance(strategy, DecileStrategy):
-        positions = strategy.positions_since(bars, dates_of(bars), start)
+        positions = strategy.positions_since(bars, Calendar.of(bars), start)
     else:
-        positions = priced_positions(return_panel(bars), strategy).where(within("date", start))
+        panel = return_panel(bars, read_once=True)
+        positions = priced_positions(panel, strategy).where(within("date", start))
+    if history_start is None:
+        return Backtest(positions.drop("base_date"))
     return Backtest(positions.withColumn("ret", F.when(within("base_date", start), F.col("ret"))))
 
 
@@ -108,13 +109,13 @@ def extend_series(series: Table, bars: DataFrame, strategy: DecileStrategy) -> i
     series.create()
     stored = series.read().select("date", "portfolio_ret")
     last_stored = stored.agg(F.max("date")).first()[0]
-    dates = dates_of(bars)
-    first_new = 0 if last_stored is None else bisect_right(dates, last_stored)
-    if first_new == len(dates):
+    calendar = Calendar.of(bars)
+    first_new = 0 if last_stored is None else bisect_right(calendar.dates, last_stored)
+    if first_new == len(calendar.dates):
         return 0
 
-    start = dates[first_new]
-    returns = period_returns(strategy.positions_since(bars, dates, start))
+    start = calendar.dates[first_new]
+    returns = period_returns(strategy.positions_since(bars, calendar, start))
     rows = materialize(accumulate(stored.unionByName(returns)).where(within("date", start)))
     series.append(rows)
     added = rows.count()

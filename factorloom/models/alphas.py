@@ -22,7 +22,7 @@ _AXES = range(len(FACTORS))
 
 
 def factor_returns(panel: DataFrame, frequency: Frequency | str) -> DataFrame:
-    """What the equally weighted market, momentum and reversal earned, on dates that have all three."""
+    """What the equally weighted market, momentum and reversal earned, on dates with all three."""
     panel = materialize(panel.select("date", "ticker", "ret"))
     factors = panel.groupBy("date").agg(F.avg("ret").alias("market"))
     for name, strategy in (("mom", momentum), ("rev", reversal)):
@@ -32,7 +32,7 @@ def factor_returns(panel: DataFrame, frequency: Frequency | str) -> DataFrame:
 
 
 def factor_alphas(series: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Regress each series' ``portfolio_ret`` on the ``FACTORS``, over the ``periods`` that have them.
+    """Regress each series' ``portfolio_ret`` on the ``FACTORS``, over the ``periods`` with them.
 
     Gives ``alpha``, a beta for each factor and the t-value ``alpha_t``. All are null where the
     periods are too few or the factors degenerate, and ``alpha_t`` also where the fit is perfect.
@@ -56,7 +56,9 @@ def factor_alphas(series: DataFrame, by: Sequence[str]) -> DataFrame:
         & (determinant >= _LEAST_DETERMINANT * variances[0] * variances[1] * variances[2])
     )
     squares = F.aggregate(
-        "points", F.lit(0.0), lambda total, p: total + (p[len(FACTORS)] - alpha - _dot(betas, p)) ** 2
+        "points", F.lit(0.0), lambda total, p: total + (
+            p[len(FACTORS)] - alpha - _dot(betas, p)
+        ) ** 2
     )
     noise = F.when(F.col("noise") >= _LEAST_VARIANCE, F.col("noise"))
     leverage = F.try_divide(F.lit(1), n) + F.try_divide(_dot(means, F.col("pull")), n - 1)

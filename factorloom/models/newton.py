@@ -77,13 +77,15 @@ class SecantSearch:
             return replace(self, trial=self.best + (self.trial - self.best) / 4)
         if np.linalg.norm(gradient) <= _GRADIENT_TOLERANCE * (1 + np.linalg.norm(self.trial)):
             return replace(self, done=True)
-        moves, changes = (history.reshape(-1, len(gradient)) for history in (self.moves, self.changes))
+        moves, changes = (past.reshape(-1, len(gradient)) for past in (self.moves, self.changes))
         move, change = self.trial - self.best, gradient - self.best_gradient
         if move @ change > 0:
             moves = np.vstack([moves, move])[-_REMEMBERED_MOVES:]
             changes = np.vstack([changes, change])[-_REMEMBERED_MOVES:]
         trial = self.trial - _secant_step(gradient, moves, changes)
-        return SecantSearch(trial, self.trial, gradient, moves.ravel(), changes.ravel(), float(loss))
+        return SecantSearch(
+            trial, self.trial, gradient, moves.ravel(), changes.ravel(), float(loss)
+        )
 
 
 def minimize(terms_at: TermsAt, penalty: np.ndarray) -> np.ndarray:

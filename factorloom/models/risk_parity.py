@@ -73,7 +73,8 @@ def _solve_across_tasks(members: DataFrame, books: DataFrame, periods: int) -> D
         copies = searches.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         return held.cogroup(copies.groupBy(*shard))
 
-    start = {name: F.lit(value) for name, value in asdict(SecantSearch.from_origin(periods)).items()}
+    origin = asdict(SecantSearch.from_origin(periods))
+    start = {name: F.lit(value) for name, value in origin.items()}
     searches, passes = books.withColumns(start), Passes(books.sparkSession)
     for _ in range(MAX_STEPS):
         with passes.next():

@@ -1,9 +1,9 @@
 """Value at risk by historical simulation: what each day's holdings would have lost on earlier days.
 
 Joining every holding to each of its scenarios would multiply the rows by the length of the history.
-Instead the calendar is cut into stretches of that length. A book's holding of a ticker meets one array
-of that ticker's returns for each stretch, and a task replays a bounded number of such holdings. A very
-wide book takes several tasks, whose losses Spark adds up.
+Instead the calendar is cut into stretches of that length. A book's holding of a ticker meets one
+array of that ticker's returns for each stretch, and a task replays a bounded number of such
+holdings. A very wide book takes several tasks, whose losses Spark adds up.
 """
 
 import numpy as np
@@ -32,8 +32,8 @@ def value_at_risk(
 
     ``holdings`` has one ``weight`` per ``book_id``, ``date`` and ``ticker``. Of the worst one in
     ``one_in`` scenarios, ``value_at_risk`` is the least loss and ``expected_shortfall`` the mean.
-    ``loss`` is that of the date itself, and a ``breach`` if it is greater. Missing weights and returns
-    lose nothing. Dates with fewer than ``least_history`` before them have no row.
+    ``loss`` is that of the date itself, and a ``breach`` if it is greater. Missing weights and
+    returns lose nothing. Dates with fewer than ``least_history`` before them have no row.
     """
     if not 1 <= least_history <= history:
         raise ValueError(f"least_history must be from 1 to {history}, not {least_history}")
@@ -76,7 +76,8 @@ def _scenario_losses(holdings: DataFrame, panel: DataFrame, history: int) -> Dat
     held = materialize(held)
 
     part = ["book_id", "stretch"]
-    wide = held.groupBy(*part).agg(F.ceil(F.count("*") / capacity).alias("shards")).where("shards > 1")
+    shards = F.ceil(F.count("*") / capacity).alias("shards")
+    wide = held.groupBy(*part).agg(shards).where("shards > 1")
     shard = F.pmod(F.xxhash64("ticker"), F.coalesce("shards", F.lit(1)))
     sharded = join_lookup(held, wide, part, "left").withColumn("shard", shard)
     paired = join_salted(sharded, returns, ["ticker", "stretch"], capacity, "left")
@@ -102,7 +103,7 @@ def _replay(members: pa.Table, history: int) -> pa.Table:
 
 
 def _laid_out(lists: pa.ChunkedArray, first: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of periods and values as a matrix that starts at period ``first``, and its used columns."""
+    """Lists of periods and values as a matrix from period ``first`` on, and its used columns."""
     lists = lists.combine_chunks()
     periods, values = (field.to_numpy() for field in lists.flatten().flatten())
     matrix = np.zeros((len(lists), width))

@@ -1,9 +1,9 @@
 """Books traded on paper as accounts of cash and shares.
 
-An account's trades are sized by its equity, which depends on all its earlier trades. Yet every holding
-is just the equity on the date of its last trade times a value that prices and weights alone decide.
-Spark works out those values for each book and ticker, and adds them up by date of trade. Only the
-recursion over these sums runs in order, so no task ever sees all the holdings of a book.
+An account's trades are sized by its equity, which depends on all its earlier trades. Yet every
+holding is just the equity on the date of its last trade times a value that prices and weights alone
+decide. Spark works out those values for each book and ticker, and adds them up by date of trade.
+Only the recursion over these sums runs in order, so no task ever sees all the holdings of a book.
 """
 
 from collections import defaultdict
@@ -24,7 +24,8 @@ from factorloom.sources.scratch import materialize
 
 _DAY = ["book_id", "date_idx"]
 _BALANCES = (
-    "book_id long, date_idx int, capital double, long_value double, short_value double, equity double"
+    "book_id long, date_idx int, "
+    "capital double, long_value double, short_value double, equity double"
 )
 
 
@@ -32,9 +33,9 @@ def paper_accounts(books: DataFrame, positions: DataFrame, bars: DataFrame) -> D
     """Each book's account on every trading date of its range, from its first positions on.
 
     An account starts with cash 1. On a date with positions, each ticker that has an open is traded
-    there, free of cost, to its weight times the opening equity, or to nothing once that is negative.
-    Other tickers are carried at their last price. ``traded`` is the value of the date's trades, and
-    ``long_value``, ``short_value`` and ``equity`` are taken at the close.
+    there, free of cost, to its weight times the opening equity, or to nothing once that is
+    negative. Other tickers are carried at their last price. ``traded`` is the value of the date's
+    trades, and ``long_value``, ``short_value`` and ``equity`` are taken at the close.
     """
     calendar = F.broadcast(materialize(calendar_of(bars).select("date", "date_idx")))
     days = _account_days(books, positions, calendar)
@@ -85,9 +86,9 @@ def _prices(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 def _values_per_capital(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """Follow each ticker of each book from its first order on, for as long as it is held or traded.
 
-    The holding that a date begins with was sized on ``bought_idx``, and is worth ``previous`` and then
-    ``opening`` per unit of that date's capital. The one that it ends with was sized on ``kept_idx``,
-    and is likewise worth ``target`` and then ``closing``.
+    The holding that a date begins with was sized on ``bought_idx``, and is worth ``previous`` and
+    then ``opening`` per unit of that date's capital. The one that it ends with was sized on
+    ``kept_idx``, and is likewise worth ``target`` and then ``closing``.
     """
     span = F.sequence(F.min("date_idx"), F.max("last_idx")).alias("span")
     tickers = orders.where(F.col("weight") != 0).dropna().groupBy("book_id", "ticker").agg(span)
@@ -98,7 +99,8 @@ def _values_per_capital(orders: DataFrame, prices: DataFrame) -> DataFrame:
     history = Window.partitionBy("book_id", "ticker").orderBy("date_idx")
 
     def last_known(value: Column) -> Column:
-        return F.last(value, ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
 
     shares = (or_zero("weight") / F.col("open")).alias("shares")
     trade = F.when(F.col("rebalances") & F.col("open").isNotNull(), F.struct("date_idx", shares))
@@ -139,10 +141,11 @@ def _balances(ledger: pa.Table) -> pa.Table:
 
 def _traded(values: DataFrame, balances: DataFrame) -> DataFrame:
     capitals = balances.select(*_DAY, "capital")
+    earlier = capitals.toDF("book_id", "bought_idx", "old_capital")
     change = F.col("capital") * F.col("target") - or_zero(F.col("old_capital") * F.col("opening"))
     return (
         values.where(F.col("kept_idx") == F.col("date_idx"))
-        .join(capitals.toDF("book_id", "bought_idx", "old_capital"), ["book_id", "bought_idx"], "left")
+        .join(earlier, ["book_id", "bought_idx"], "left")
         .join(capitals, _DAY)
         .groupBy(*_DAY)
         .agg(F.sum(F.abs(change)).alias("traded"))

@@ -66,7 +66,7 @@ def priced_holdings(books: DataFrame, positions: DataFrame, source: BarSource) -
     def panel(frequency: Frequency) -> DataFrame:
         bars = source.bars(frequency, *spans.get(frequency.value, (date.max, date.min)))
         tickers = held.where(F.col("frequency") == frequency.value)
-        return return_panel(bars.join(tickers, "ticker", "left_semi")).withColumns(
+        return return_panel(bars.join(tickers, "ticker", "left_semi"), read_once=True).withColumns(
             {
                 "frequency": F.lit(frequency.value),
                 "periods_per_year": F.lit(frequency.periods_per_year),

@@ -5,11 +5,38 @@ every four-digit year would make fewer than four million. That is the bound unde
 here are ordered in one task and broadcast.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.sources.local import local_table
+from factorloom.sources.schemas import DATE, INT, schema_of
+
+
+@dataclass(frozen=True)
+class Calendar:
+    """A table's ascending ``dates``, and as ``breadth`` the most rows that any of them has."""
+
+    dates: list[date]
+    breadth: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Calendar:
+        """Count the rows of each date, which reads no other column."""
+        sizes = dict(rows.where("date IS NOT NULL").groupBy("date").count().collect())
+        return cls(sorted(sizes), max(sizes.values(), default=0))
+
+    def index(self, rows: DataFrame, name: str = "date_idx") -> DataFrame:
+        """Add the number of each row's date, counted from 1."""
+        numbers = local_table(
+            rows.sparkSession, enumerate(self.dates, 1), schema_of(n=INT, date=DATE)
+        )
+        return rows.join(F.broadcast(numbers.toDF(name, "date")), "date")
+
 
 def calendar_of(rows: DataFrame, column: str = "date") -> DataFrame:
     """The distinct dates of a column, numbered as by ``number_dates``."""

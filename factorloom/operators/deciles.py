@@ -1,8 +1,8 @@
 """Sorting each date's tickers into ten bins by a signal.
 
-A cross-section that is too large for one task is sorted in slices. To find out whether there is one,
-the signals are stored and sampled. A caller can save that by passing ``breadth``, a bound on the
-size of a cross-section, such as ``breadth_of`` the panel.
+A cross-section that is too large for one task is sorted in slices. To find out whether there is
+one, the signals are stored and sampled. A caller can save that by passing ``breadth``, a bound on
+the size of a cross-section, such as ``breadth_of`` the panel.
 """
 
 from collections.abc import Mapping, Sequence

@@ -15,11 +15,12 @@ def excess_returns(panel: DataFrame) -> DataFrame:
     panel = materialize(panel.select("ticker", "date", "ret"))
     dates = number_dates(panel.groupBy("date").agg(F.avg("ret").alias("market")))
     known = panel.where(F.col("ret").isNotNull()).join(F.broadcast(dates), "date")
-    return known.select("ticker", "date", "date_idx", (F.col("ret") - F.col("market")).alias("excess"))
+    excess = (F.col("ret") - F.col("market")).alias("excess")
+    return known.select("ticker", "date", "date_idx", excess)
 
 
 def with_shocks(excesses: DataFrame, memory: int = 63, deviations: float = 3.0) -> DataFrame:
-    """Add a ``direction``, ``up`` or ``down``, to the excesses that are exceptional for their ticker.
+    """Add a ``direction``, ``up`` or ``down``, to excesses that are exceptional for their ticker.
 
     The yardstick is the standard deviation of its ``memory`` preceding ones, across any gaps.
     """
@@ -37,7 +38,9 @@ def paths_around_events(excesses: DataFrame, before: int = 5, after: int = 22) -
     ticker's sorted history, so no join is needed, and overlapping events all count.
     """
     reach = Window.partitionBy("ticker").orderBy("date_idx").rangeBetween(-after, before)
-    event = F.struct(F.year("date").alias("year"), "direction", F.col("date_idx").alias("event_idx"))
+    event = F.struct(
+        F.year("date").alias("year"), "direction", F.col("date_idx").alias("event_idx")
+    )
     events = F.collect_list(F.when(F.col("direction").isNotNull(), event)).over(reach)
     so_far = Window.partitionBy("year", "direction").orderBy("horizon")
     return (

@@ -22,6 +22,21 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     return bars.dropDuplicates(BAR_KEY)
 
 
+def distinct_histories(bars: DataFrame) -> DataFrame:
+    """Like ``distinct_bars``, in the one shuffle by ticker that returns and signals need anyway.
+
+    Copies collapse within each task into a set per ticker. Spark cannot prune this step, so it
+    suits narrow bars that are read once, and not those from which a calendar is also taken.
+    """
+    others = [name for name in bars.columns if name not in BAR_KEY]
+    histories = bars.groupBy("ticker").agg(F.collect_set(F.struct("date", *others)).alias("bars"))
+    one_per_date = """
+        CASE WHEN size(array_distinct(bars.date)) = size(bars) THEN bars
+        ELSE transform(array_distinct(bars.date), day -> filter(bars, bar -> bar.date <=> day)[0])
+        END"""
+    return histories.selectExpr("ticker", f"inline({one_per_date})")
+
+
 def with_returns(bars: DataFrame) -> DataFrame:
     """Add ``ret`` and ``base_date`` to bars that have one row per ticker and date.
 
@@ -40,12 +55,16 @@ def with_returns(bars: DataFrame) -> DataFrame:
     return based.select(*bars.columns, ret.alias("ret"), "base_date")
 
 
-def return_panel(bars: DataFrame) -> DataFrame:
-    """The narrow panel that signals start from: ``ticker``, ``date``, ``ret`` and ``base_date``."""
-    return with_returns(distinct_bars(bars.select(*BAR_KEY, "close"))).drop("close")
+def return_panel(bars: DataFrame, read_once: bool = False) -> DataFrame:
+    """The narrow panel that signals start from: ``ticker``, ``date``, ``ret`` and ``base_date``.
+
+    A panel that is ``read_once`` takes one shuffle less; see ``distinct_histories``.
+    """
+    distinct = distinct_histories if read_once else distinct_bars
+    return with_returns(distinct(bars.select(*BAR_KEY, "close"))).drop("close")
 
 
-def return_panel_since(bars: DataFrame, start: date) -> DataFrame:
+def return_panel_since(bars: DataFrame, start: date, read_once: bool = False) -> DataFrame:
     """The rows of ``return_panel(bars)`` from ``start`` on, without shuffling the earlier history.
 
     All that the earlier bars contribute is each ticker's last finite close, whose ``base_date`` is
@@ -58,7 +77,7 @@ def return_panel_since(bars: DataFrame, start: date) -> DataFrame:
         .withColumn("date", F.date_sub(date_literal(start), 1))
     )
     recent = bars.where(within("date", start)).select(*BAR_KEY, "close")
-    panel = return_panel(recent.unionByName(openings))
+    panel = return_panel(recent.unionByName(openings), read_once)
     return panel.where(within("date", start))
 
 

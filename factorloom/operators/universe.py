@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import date_literal
 from factorloom.operators.calendar import calendar_of
 from factorloom.operators.components import connected_components
-from factorloom.operators.joins import join_lookup
+from factorloom.operators.joins import broadcast_if_small, join_lookup
 from factorloom.operators.rows import first_per
 from factorloom.sources.schemas import UNIVERSE
 from factorloom.sources.scratch import materialize
@@ -50,8 +50,8 @@ def universe_of(records: DataFrame, day: date | None = None) -> DataFrame:
 
 def in_universe(rows: DataFrame, universe: DataFrame, column: str = "ticker") -> DataFrame:
     """The rows whose ``column`` is exactly a ticker of the universe."""
-    tickers = universe.select(F.col("ticker").alias(column)).distinct()
-    return join_lookup(rows, tickers, [column], "left_semi").select(*rows.columns)
+    tickers = broadcast_if_small(universe.select(F.col("ticker").alias(column)))
+    return rows.join(tickers, column, "left_semi").select(*rows.columns)
 
 
 def universe_changes(old: DataFrame, new: DataFrame) -> DataFrame:

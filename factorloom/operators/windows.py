@@ -9,13 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.operators.calendar import with_date_totals
+from factorloom.operators.calendar import Calendar, with_date_totals
 from factorloom.operators.deciles import is_broad
 from factorloom.operators.joins import join_lookup
 from factorloom.operators.rows import is_complete
@@ -28,7 +29,6 @@ from factorloom.sources.scratch import materialize
 _LEAST_PARTS = 2
 _PART_ROWS = 250_000
 
-_DATES = schema_of(_place=INT, date=DATE)
 _WINDOWS = schema_of(_first_place=INT, window_start=DATE, window_end=DATE)
 
 
@@ -149,13 +149,13 @@ def _windowed(panel: DataFrame, width: int) -> tuple[DataFrame, int]:
     """The rows of all windows, and a bound on the rows of any one."""
     if width < 1:
         raise ValueError(f"a window must span at least one date, not {width}")
-    spark, sizes = panel.sparkSession, dict(panel.groupBy("date").count().collect())
-    dates = sorted(sizes)
-    windows = zip(range(len(dates)), dates, dates[width - 1 :])
+    calendar = Calendar.of(panel)
+    windows = zip(count(1), calendar.dates, calendar.dates[width - 1 :])
+    first_places = F.sequence(F.col("_place") - (width - 1), "_place")
     rows = (
-        panel.join(F.broadcast(local_table(spark, enumerate(dates), _DATES)), "date")
-        .withColumn("_first_place", F.explode(F.sequence(F.col("_place") - (width - 1), "_place")))
-        .join(F.broadcast(local_table(spark, windows, _WINDOWS)), "_first_place")
+        calendar.index(panel, "_place")
+        .withColumn("_first_place", F.explode(first_places))
+        .join(F.broadcast(local_table(panel.sparkSession, windows, _WINDOWS)), "_first_place")
         .select("window_start", "window_end", *panel.columns)
     )
-    return rows, width * max(sizes.values(), default=0)
+    return rows, width * calendar.breadth

@@ -83,7 +83,7 @@ def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_trading_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every daily book as an account of cash and shares, traded at the open and valued at the close."""
+    """Every daily book as an account of cash and shares that trades at the open."""
     data = Dataset(spark, data_dir)
     daily_books = books.of_frequency(data.books(), "daily")
     return paper_accounts(daily_books, data.book_positions(), data.bars("daily"))

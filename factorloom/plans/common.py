@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.operators.deciles import breadth_of
+from factorloom.operators.calendar import Calendar
 from factorloom.operators.returns import distinct_bars, return_panel
 from factorloom.operators.signals import complete_signals, standard_lookbacks
 from factorloom.sources.dataset import Dataset
@@ -17,21 +17,27 @@ FINAL_YEAR = (date(2024, 1, 1), date(2024, 12, 31))
 FINAL_MONTH = (date(2024, 12, 1), date(2024, 12, 31))
 
 
-def whole_panel(spark: SparkSession, data_dir: str, frequency: str) -> DataFrame:
+def whole_panel(
+    spark: SparkSession, data_dir: str, frequency: str, read_once: bool = False
+) -> DataFrame:
     """The returns of every stored bar of one frequency."""
-    return return_panel(Dataset(spark, data_dir).bars(frequency))
+    return return_panel(Dataset(spark, data_dir).bars(frequency), read_once)
 
 
 def standard_signals(spark: SparkSession, data_dir: str, frequency: str, *names: str) -> DataFrame:
     """The rows of the whole panel that have the named signals, ``mom`` or ``rev`` or both."""
-    lookbacks = standard_lookbacks(frequency)
-    panel = whole_panel(spark, data_dir, frequency).select("ticker", "date", "ret")
-    return complete_signals(panel, **{name: lookbacks[name] for name in names})
-
-
-def breadth(spark: SparkSession, data_dir: str, frequency: str) -> int:
-    """A bound on the size of any cross-section of one frequency."""
-    return breadth_of(Dataset(spark, data_dir).bars(frequency))
+    return signals_and_breadth(spark, data_dir, frequency, *names)[0]
+
+
+def signals_and_breadth(
+    spark: SparkSession, data_dir: str, frequency: str, *names: str
+) -> tuple[DataFrame, int]:
+    """The ``standard_signals``, and a bound on their number on any one date."""
+    bars, lookbacks = Dataset(spark, data_dir).bars(frequency), standard_lookbacks(frequency)
+    calendar = Calendar.of(bars)
+    panel = calendar.index(return_panel(bars, read_once=True))
+    signals = complete_signals(panel, **{name: lookbacks[name] for name in names})
+    return signals.select("ticker", "date", "ret", *names), calendar.breadth
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -83,7 +83,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily bars gained from three requested date ranges, each with the request that added it."""
+    """The daily bars gained from three requested date ranges, and which request added each."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_with_bars(data, "daily")
     inputs = warehouse, data.feed(), data.asset_records(), "daily"

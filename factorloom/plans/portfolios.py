@@ -17,22 +17,22 @@ from factorloom.strategies import momentum, reversal
 
 def momentum_book_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly momentum positions for 2020 to 2024: long past winners, short past losers."""
-    return momentum("monthly")(_five_years(spark, data_dir, "monthly"))
+    return momentum("monthly").book(_five_years(spark, data_dir, "monthly"))
 
 
 def momentum_book_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily momentum positions for 2020 to 2024: long past winners, short past losers."""
-    return momentum("daily")(_five_years(spark, data_dir, "daily"))
+    return momentum("daily").book(_five_years(spark, data_dir, "daily"))
 
 
 def reversal_book_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily reversal positions for 2020 to 2024: long recent losers, short recent winners."""
-    return reversal("daily")(_five_years(spark, data_dir, "daily"))
+    return reversal("daily").book(_five_years(spark, data_dir, "daily"))
 
 
 def reversal_book_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly reversal positions for 2020 to 2024: long recent losers, short recent winners."""
-    return reversal("monthly")(_five_years(spark, data_dir, "monthly"))
+    return reversal("monthly").book(_five_years(spark, data_dir, "monthly"))
 
 
 def latest_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +73,10 @@ def capped_liquidity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalance_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that take daily reversal from each portfolio to the next."""
-    book = reversal("daily")(whole_panel(spark, data_dir, "daily"))
+    book = reversal("daily").book(Dataset(spark, data_dir).bars("daily"))
     trades = with_trades(book).where(F.col("trade") != 0)
     return trades.select("date", "ticker", "previous_weight", "weight", "trade")
 
 
 def _five_years(spark: SparkSession, data_dir: str, frequency: str) -> DataFrame:
-    return return_panel(Dataset(spark, data_dir).bars(frequency, *FIVE_YEARS))
+    return Dataset(spark, data_dir).bars(frequency, *FIVE_YEARS)

@@ -7,12 +7,12 @@ from factorloom.operators import deciles
 from factorloom.operators.signals import standard_lookbacks, with_signals
 from factorloom.operators.sketches import estimated_breakpoints
 from factorloom.operators.studies import blend_scores
-from factorloom.plans.common import breadth, standard_signals, whole_panel
+from factorloom.plans.common import signals_and_breadth, standard_signals, whole_panel
 
 
 def rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily log returns, momentum and reversal, counted along each ticker's own rows."""
-    panel = whole_panel(spark, data_dir, "daily")
+    panel = whole_panel(spark, data_dir, "daily", read_once=True)
     signals = with_signals(panel, standard_lookbacks("daily"), across_gaps=True)
     return signals.select("ticker", "date", "ret", "logret", "mom", "rev")
 
@@ -30,8 +30,8 @@ def blended_signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decile_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten exact decile breakpoints of daily reversal on every date."""
-    signals = standard_signals(spark, data_dir, "daily", "rev")
-    return deciles.breakpoints(signals, "rev", breadth(spark, data_dir, "daily"))
+    signals, breadth = signals_and_breadth(spark, data_dir, "daily", "rev")
+    return deciles.breakpoints(signals, "rev", breadth)
 
 
 def approx_decile_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +41,5 @@ def approx_decile_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decile_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equally weighted momentum portfolios for every month."""
-    signals = standard_signals(spark, data_dir, "monthly", "mom")
-    return deciles.decile_portfolios(signals, "mom", breadth=breadth(spark, data_dir, "monthly"))
+    signals, breadth = signals_and_breadth(spark, data_dir, "monthly", "mom")
+    return deciles.decile_portfolios(signals, "mom", breadth=breadth)

@@ -54,7 +54,7 @@ def stream_book_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily book's return per date, kept current while its positions are submitted."""
     data = Dataset(spark, data_dir)
     daily_books = of_frequency(data.books(), "daily")
-    panel = whole_panel(spark, data_dir, "daily")
+    panel = whole_panel(spark, data_dir, "daily", read_once=True)
     job = BookReturns(scratch_folder(spark, "live"), daily_books, panel)
     # Positions carry no time of submission, so they are played in an arbitrary but fixed order.
     return replay(job, data.book_positions(), F.hash("book_id", "date", "ticker"))

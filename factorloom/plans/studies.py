@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators import events, studies
 from factorloom.operators.sketches import return_tails
-from factorloom.plans.common import breadth, standard_signals, whole_panel
+from factorloom.plans.common import signals_and_breadth, whole_panel
 from factorloom.strategies import momentum, reversal
 
 
 def decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly momentum decile earned, per month and compounded."""
-    signals = standard_signals(spark, data_dir, "monthly", "mom")
-    return studies.returns_by_decile(signals, "mom", breadth(spark, data_dir, "monthly"))
+    signals, breadth = signals_and_breadth(spark, data_dir, "monthly", "mom")
+    return studies.returns_by_decile(signals, "mom", breadth)
 
 
 def decile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,8 @@ def decile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_sort_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns of five-by-five portfolios, which tell momentum from reversal."""
-    signals = standard_signals(spark, data_dir, "monthly", "mom", "rev")
-    return studies.double_sort(signals, "mom", "rev", breadth(spark, data_dir, "monthly"))
+    signals, breadth = signals_and_breadth(spark, data_dir, "monthly", "mom", "rev")
+    return studies.double_sort(signals, "mom", "rev", breadth)
 
 
 def lookback_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def signal_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_shock_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether exceptional daily moves reverse: the mean path beyond the market around them, by year."""
-    excesses = events.excess_returns(whole_panel(spark, data_dir, "daily"))
+    """Whether exceptional daily moves reverse: the mean excess returns around them, by year."""
+    excesses = events.excess_returns(whole_panel(spark, data_dir, "daily", read_once=True))
     return events.paths_around_events(events.with_shocks(excesses))
 
 

@@ -43,7 +43,7 @@ def window_portfolio_generator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_custom_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unweighted daily reversal deciles, from a pandas signal and a builder with its own columns."""
+    """Unweighted daily reversal deciles, by a pandas signal and a builder with its own columns."""
     panel = whole_panel(spark, data_dir, "daily").select("date", "ticker", "ret")
     columns = "date date, ticker string, rev double"
     signal = Transform(_reversal_on_last_date, columns, by_ticker=True)

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    return jvm.org.apache.hadoop.fs.Path
+
+
 class Folder:
     """A path that can be inspected and moved, but not removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._location = _path_class(spark._jvm)(str(path))
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._location.toString()
 
@@ -42,7 +48,7 @@ class Folder:
         return self._files.exists(self._location)
 
     def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with ``prefix``; none if the folder is absent."""
+        """The sorted names of the entries that start with ``prefix``, if the folder exists."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))

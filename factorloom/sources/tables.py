@@ -184,7 +184,9 @@ class Table:
 
     def _files(self, paths: Iterable[str], schema: StructType) -> DataFrame:
         spark, paths = self.folder.spark, sorted(paths)
-        return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+        if not paths:
+            return local_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(*paths)
 
     def _require(self) -> None:
         if not self.exists():
@@ -192,7 +194,7 @@ class Table:
 
 
 def stored_once(folder: Folder, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read the plain Parquet files in ``folder``. Only on first use does ``build`` give its rows."""
+    """Read the plain Parquet files in ``folder``. Only on first use is ``build`` called."""
     if not folder.exists():
         with folder.drafted() as draft:
             build().write.parquet(draft.path)

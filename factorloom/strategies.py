@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from factorloom.frequency import Frequency
 from factorloom.functions.dates import within
 from factorloom.functions.quantiles import BOTTOM_BIN, TOP_BIN
-from factorloom.operators.calendar import dates_of, on_last_date, with_date_totals
+from factorloom.operators.calendar import Calendar, dates_of, on_last_date, with_date_totals
 from factorloom.operators.deciles import breadth_of, long_short
 from factorloom.operators.returns import return_panel, return_panel_since, ticker_history
 from factorloom.operators.signals import MOMENTUM_LOOKBACK, REVERSAL_LOOKBACK, complete_signals
@@ -36,24 +36,30 @@ class DecileStrategy:
     def __call__(self, panel: DataFrame) -> DataFrame:
         return self.positions(panel.select("date", "ticker", "ret")).select(*WEIGHTS.names)
 
-    def positions(self, panel: DataFrame) -> DataFrame:
+    def positions(self, panel: DataFrame, breadth: int | None = None) -> DataFrame:
         """The panel's held rows with a ``weight``. They keep ``ret``, so pricing needs no join."""
         signals = complete_signals(panel, signal=self.lookback)
         legs = self.long_bin, self.short_bin
-        return long_short(signals, "signal", *legs, breadth=breadth_of(panel)).drop("signal")
+        breadth = breadth_of(panel) if breadth is None else breadth
+        return long_short(signals, "signal", *legs, breadth=breadth).drop("signal")
 
-    def positions_since(self, bars: DataFrame, dates: Sequence[date], start: date) -> DataFrame:
-        """The positions from ``start`` on, given the bars and their trading dates.
+    def positions_since(self, bars: DataFrame, calendar: Calendar, start: date | None) -> DataFrame:
+        """The positions from ``start`` on, by one shuffle by ticker and one by date.
 
         They equal those of a run over all the bars, but only one lookback before ``start`` is
         sorted.
         """
-        first_needed = bisect_left(dates, start) - self.lookback
+        first_needed = bisect_left(calendar.dates, start or date.min) - self.lookback
         if first_needed > 0:
-            panel = return_panel_since(bars, dates[first_needed])
+            panel = return_panel_since(bars, calendar.dates[first_needed], read_once=True)
         else:
-            panel = return_panel(bars)
-        return self.positions(panel).where(within("date", start))
+            panel = return_panel(bars, read_once=True)
+        positions = self.positions(calendar.index(panel), calendar.breadth)
+        return positions.where(within("date", start)).drop("date_idx")
+
+    def book(self, bars: DataFrame) -> DataFrame:
+        """The weights of every date, straight from the bars."""
+        return self.positions_since(bars, Calendar.of(bars), None).select(*WEIGHTS.names)
 
     def latest_portfolio(self, bars: DataFrame) -> DataFrame:
         """The holdings of the last date that has any, from as little history as possible."""
@@ -62,7 +68,7 @@ class DecileStrategy:
     def latest_among(
         self, dates: Sequence[date], panel_since: Callable[[date], DataFrame]
     ) -> DataFrame:
-        """Like ``latest_portfolio``, given the trading dates and the returns from any of them on."""
+        """Like ``latest_portfolio``, given the trading dates and the returns from any date on."""
         tried = _SEARCH_GROWTH
         while True:
             needed = dates[-tried - self.lookback :]

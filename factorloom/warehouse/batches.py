@@ -1,40 +1,42 @@
-"""Writing raw rows into one directory for each value of their ``batch`` column."""
+"""Writing raw rows into one directory per batch."""
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from factorloom.operators.feed import REQUEST
 from factorloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from factorloom.sources.local import local_table
-from factorloom.sources.schemas import DOUBLE, LONG, TEXT, schema_of
+from factorloom.sources.schemas import DATE, LONG, TEXT, schema_of
 
-_BATCHES = schema_of(batch=TEXT, batch_rows=LONG, checksum=DOUBLE)
+_BATCHES = schema_of(frequency=TEXT, start_date=DATE, end_date=DATE, batch=TEXT, batch_rows=LONG)
 
 
-class Batch(NamedTuple):
-    """The name of a request, with the number and a checksum of the rows that answered it."""
+class Summary(NamedTuple):
+    """The name that some rows are filed under, with their number and a checksum."""
 
     name: str
     rows: int
     checksum: float
 
 
-def batches_in(rows: DataFrame) -> set[Batch]:
-    """The rows' batches. Each is a range of dates, so they do not multiply with the rows."""
-    summaries = rows.groupBy("batch").agg(F.count("*"), F.sum(F.hash("bar_id").cast("double")))
-    return {Batch(*summary) for summary in summaries.collect()}
+def batches_in(feed: DataFrame, name: Column) -> dict[tuple, Summary]:
+    """A summary for each ``REQUEST``. Those are date ranges, and do not multiply with the rows."""
+    summary = F.struct(name, F.count("*"), F.sum(F.hash("bar_id").cast("double")))
+    return {row[:-1]: Summary(*row[-1]) for row in feed.groupBy(*REQUEST).agg(summary).collect()}
 
 
-def batch_writer(rows: DataFrame, batches: Collection[Batch]) -> DataFrameWriter:
-    """A writer of just these batches, which gives a small one one file and a large one many tasks."""
+def batch_writer(rows: DataFrame, batches: Mapping[tuple, Summary]) -> DataFrameWriter:
+    """A writer of just these batches. A small one gets one file, and a large one many tasks."""
     spark = rows.sparkSession
-    sizes = local_table(spark, batches, _BATCHES).drop("checksum")
+    listed = [(*request, batch.name, batch.rows) for request, batch in batches.items()]
+    sizes = local_table(spark, listed, _BATCHES)
     if len(batches) <= MAX_BROADCAST_ROWS.of(spark):
         sizes = F.broadcast(sizes)
     tasks = F.ceil(F.col("batch_rows") / MAX_GROUP_ROWS.of(spark))
     # Copies of one delivery share a salt. Should they be many, rebalancing splits them by size.
-    salted = rows.join(sizes, "batch").withColumn("salt", F.pmod(F.xxhash64("bar_id"), tasks))
-    spread = salted.hint("rebalance", "batch", "salt").drop("salt", "batch_rows")
+    salted = rows.join(sizes, REQUEST).withColumn("salt", F.pmod(F.xxhash64("bar_id"), tasks))
+    spread = salted.hint("rebalance", *REQUEST, "salt").drop("salt", "batch_rows")
     return spread.write.partitionBy("batch")

@@ -17,7 +17,7 @@ from datetime import date
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,7 +37,7 @@ from factorloom.sources.folders import Folder
 from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_FEED, INSTANT, LONG, MEASURES, TEXT, schema_of
 from factorloom.sources.tables import Table, stored_once
-from factorloom.warehouse.batches import Batch, batch_writer, batches_in
+from factorloom.warehouse.batches import Summary, batch_writer, batches_in
 from factorloom.warehouse.merge import insert_new
 from factorloom.warehouse.store import Warehouse
 
@@ -85,12 +85,14 @@ class BarIngest:
         """The raw rows that have been merged. A filter on ``batch`` reads that batch alone."""
         return _read_loads(self._archive)
 
-    def run(self, rows: DataFrame, records: DataFrame, stop_after: str) -> IngestReport:
-        """Take raw rows that have a ``batch`` through the steps, up to ``stop_after``."""
+    def run(
+        self, rows: DataFrame, name: Column, records: DataFrame, stop_after: str
+    ) -> IngestReport:
+        """Take raw rows through the steps up to ``stop_after``, filing each under its ``name``."""
         if stop_after not in STEPS:
             raise ValueError(f"stop_after must be one of {STEPS}, not {stop_after!r}")
-        universe = self._warehouse.universe(records)
-        selected = self.stage(in_universe(of_frequency(rows, self._frequency), universe, "symbol"))
+        rows = of_frequency(rows, self._frequency)
+        selected = self.stage(in_universe(rows, self._warehouse.universe(records), "symbol"), name)
         if not selected:
             log.warning("the request is empty: it selects no %s bars", self._frequency.value)
         bars = self._no_bars() if stop_after == "stage" else self.insert()
@@ -100,22 +102,22 @@ class BarIngest:
             self.archive()
         return report
 
-    def stage(self, rows: DataFrame) -> int:
+    def stage(self, rows: DataFrame, name: Column) -> int:
         """Stage the batches that are not staged yet, and return the number of rows offered.
 
         Of a batch that was archived before, only pages that have landed since are staged.
         """
-        offered, merged = batches_in(rows), _noted(self._archive)
+        offered, merged = batches_in(rows, name), _noted(self._archive)
         staged = {batch.name for batch in _noted(self._stage)}
-        wanted = {batch for batch in offered - merged if batch.name not in staged}
-        if grown := {batch.name for batch in wanted} & {batch.name for batch in merged}:
+        wanted = {key: b for key, b in offered.items() if b not in merged and b.name not in staged}
+        if grown := {batch.name for batch in wanted.values()} & {batch.name for batch in merged}:
             seen = self.archived().where(F.col("batch").isin(grown)).select("bar_id").distinct()
             rows = join_lookup(rows, seen, ["bar_id"], "left_anti")
         if wanted:
             with (self._stage / f"load={uuid4().hex}").drafted() as draft:
                 batch_writer(rows, wanted).parquet(draft.path)
-                draft.write_note(_NOTE, json.dumps(sorted(wanted)))
-        return sum(batch.rows for batch in offered)
+                draft.write_note(_NOTE, json.dumps(sorted(wanted.values())))
+        return sum(batch.rows for batch in offered.values())
 
     def insert(self) -> DataFrame:
         """Append the first staged delivery of every bar that is not stored, and return those."""
@@ -158,11 +160,11 @@ def ingest_bars(
     instance to look at the staged rows before they are merged.
     """
     if start is None and end is None:
-        rows = feed.where(in_batch_range()).withColumn("batch", batch_name())
+        rows, name = feed.where(in_batch_range()), batch_name()
     else:
-        name = f"{Frequency(frequency).name}_FROM_{start or 'FIRST'}_TO_{end or 'LAST'}"
-        rows = feed.where(within_days("timestamp", start, end)).withColumn("batch", F.lit(name))
-    return BarIngest(warehouse, frequency).run(rows, records, stop_after)
+        rows = feed.where(within_days("timestamp", start, end))
+        name = F.lit(f"{Frequency(frequency).name}_FROM_{start or 'FIRST'}_TO_{end or 'LAST'}")
+    return BarIngest(warehouse, frequency).run(rows, name, records, stop_after)
 
 
 def ingest_batch(
@@ -232,7 +234,8 @@ def stage_request(
     """Store ``requested_deliveries`` once under the request's name, without merging them."""
     folder = warehouse.folder / "requests" / f"{Frequency(frequency).name}_{start}_{end}"
     return stored_once(
-        folder, lambda: requested_deliveries(feed, warehouse.universe(records), frequency, start, end)
+        folder,
+        lambda: requested_deliveries(feed, warehouse.universe(records), frequency, start, end),
     )
 
 
@@ -255,6 +258,6 @@ def _read_loads(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(_LOADS).parquet(folder.path).drop("load")
 
 
-def _noted(folder: Folder) -> set[Batch]:
+def _noted(folder: Folder) -> set[Summary]:
     notes = (json.loads(load.read_note(_NOTE)) for load in folder.children("load="))
-    return {Batch(*batch) for note in notes for batch in note}
+    return {Summary(*batch) for note in notes for batch in note}

@@ -23,8 +23,7 @@ class RawArchive:
 
     def store(self, feed: DataFrame) -> None:
         """Archive whole batches. Each replaces its earlier copy, and no other batch is touched."""
-        named = feed.withColumn("batch", batch_name())
-        writer = batch_writer(named, batches_in(named)).mode("overwrite")
+        writer = batch_writer(feed, batches_in(feed, batch_name())).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
     def read(self) -> DataFrame:

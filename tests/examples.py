@@ -1,4 +1,4 @@
-"""Builders of input tables so small that results can be worked out by hand. All rows are made up."""
+"""Builders of tables so small that results can be worked out by hand. All rows are made up."""
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, date, datetime, time
@@ -15,7 +15,7 @@ def month(number: int) -> date:
 
 
 def bars_of(closes: Mapping[str, Iterable], dated: Callable[[int], date] = day) -> list[dict]:
-    """Bars from each ticker's closes in periods 1, 2, 3 and so on, each twice. ``...`` is no bar."""
+    """Bars from each ticker's closes in periods 1, 2 and so on, each twice. ``...`` is no bar."""
     return 2 * [
         {"ticker": ticker, "date": dated(number), "close": close}
         for ticker, values in closes.items()
@@ -32,8 +32,8 @@ def compounded(rets: Iterable[float]) -> list[float]:
 def ladder(moves: list[float], tickers: int = 11) -> dict[str, list]:
     """Closes where ticker ``k`` returns ``k`` percent times each of the moves.
 
-    Of eleven such tickers, ``T00`` and ``T01`` fill the bottom bin and each other one its own. The top
-    bin then earns 9.5% more than the bottom one for each unit of a move.
+    Of eleven such tickers, ``T00`` and ``T01`` fill the bottom bin and each other one its own. The
+    top bin then earns 9.5% more than the bottom one for each unit of a move.
     """
     return {f"T{k:02}": compounded(move * k / 100 for move in moves) for k in range(tickers)}
 
@@ -51,8 +51,10 @@ def at(today: date, hour: int = 0) -> datetime:
 
 
 def delivered(bars: Iterable[dict]) -> list[dict]:
-    """A daily feed of these bars. Unless a bar says otherwise, all land at once, with rising ids."""
-    batch = {"frequency": "daily", "start_date": day(1), "end_date": day(31), "received_at": at(day(40))}
+    """A daily feed of these bars. Unless they say otherwise, all land at once, with rising ids."""
+    batch = {
+        "frequency": "daily", "start_date": day(1), "end_date": day(31), "received_at": at(day(40))
+    }
     return [
         {"bar_id": number, "symbol": bar["ticker"], "timestamp": at(bar["date"], 5), **batch, **bar}
         for number, bar in enumerate(bars)

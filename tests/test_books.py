@@ -1,6 +1,7 @@
 """The jobs on submitted books, against results worked out by hand or one book at a time."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from math import inf, isfinite, log, nan, sqrt
 
 import numpy as np
@@ -14,7 +15,9 @@ from tests.support import day, run_sql, sample_folder, tuples
 
 def tables(requests: list[tuple], lots: list[tuple]) -> dict:
     return {
-        "books": [dict(zip(["book_id", "frequency", "start_date", "end_date"], r)) for r in requests],
+        "books": [
+            dict(zip(["book_id", "frequency", "start_date", "end_date"], r)) for r in requests
+        ],
         "book_positions": [
             {"book_id": book, "date": day(number), "ticker": ticker, "weight": weight}
             for book, number, ticker, weight in lots
@@ -24,7 +27,9 @@ def tables(requests: list[tuple], lots: list[tuple]) -> dict:
 
 # From day 2 on, A returns 0.1, 0 and -0.1; B has a gap, then -0.5 and 0; C none, then 1 and -0.5.
 BARS = {
-    "daily_bars": bars_of({"A": [100, 110, None, 99], "B": [50, ..., 25, nan], "C": [0, 10, 20, 10]}),
+    "daily_bars": bars_of(
+        {"A": [100, 110, None, 99], "B": [50, ..., 25, nan], "C": [0, 10, 20, 10]}
+    ),
     "monthly_bars": bars_of({"A": [10, 12]}, month),
 }
 EXAMPLE = BARS | tables(
@@ -37,9 +42,11 @@ EXAMPLE = BARS | tables(
     ],
     [
         *[(1, 1, "A", 1.0), (1, 2, "A", 0.5), (1, 2, "A", 0.5), (1, 2, "B", -1.0)],
-        *[(1, 3, "A", 1.0), (1, 3, "B", -0.4), (1, 3, "C", nan), (1, 3, "a", 9.0), (1, 3, None, 9.0)],
+        *[(1, 3, "A", 1.0), (1, 3, "B", -0.4), (1, 3, "C", nan)],
+        *[(1, 3, "a", 9.0), (1, 3, None, 9.0)],
         *[(1, 4, "A", 2.0), (1, 4, "A", -1.0), (1, 4, "C", 2.0)],
-        *[(2, 1, "A", 1.0), (2, 2, "A", 1.0), (2, 3, "B", 1.0), (2, 3, "C", 0.25), (2, 4, "A", 1.0)],
+        *[(2, 1, "A", 1.0), (2, 2, "A", 1.0), (2, 4, "A", 1.0)],
+        *[(2, 3, "B", 1.0), (2, 3, "C", 0.25)],
         *[(3, 2, "A", 1.0), (4, 32, "A", -1.0), (5, 2, "A", 1.0), (9, 2, "A", -1.0)],
     ],
 )
@@ -94,11 +101,15 @@ def test_attribution_keeps_the_sides_apart_and_breaks_ties_by_ticker(run):
         ]
     )
     tied = tables([(1, "daily", day(1), None)], [(1, 3, "C", 0.1), (1, 2, "A", 1.0)])
-    assert run("book_attribution", **BARS, **tied) == [(1, "A", 0.1, 0, 0.1, 1), (1, "C", 0.1, 0, 0.1, 2)]
+    assert run("book_attribution", **BARS, **tied) == [
+        (1, "A", 0.1, 0, 0.1, 1), (1, "C", 0.1, 0, 0.1, 2)
+    ]
 
 
 def test_exposures_count_holdings_after_their_lots_have_cancelled(run):
-    lots = [(7, 1, "A", 0.5), (7, 1, "A", 0.5), (7, 1, "a", -0.25), (7, 5, None, 1.0), (7, 5, "A", inf)]
+    lots = [
+        (7, 1, "A", 0.5), (7, 1, "A", 0.5), (7, 1, "a", -0.25), (7, 5, None, 1.0), (7, 5, "A", inf)
+    ]
     lots += [(7, 6, "B", 0.1), (7, 6, "B", 0.2), (7, 6, "B", -0.3), (7, 6, "A", -2.0)]
     assert run("book_exposures", **tables([], lots)) == [
         (7, day(1), 1, 1, 1.25, 0.75, 1.25),
@@ -108,7 +119,9 @@ def test_exposures_count_holdings_after_their_lots_have_cancelled(run):
 
 
 def test_crowding_names_the_lowest_of_the_books_that_hold_most(run):
-    lots = [(3, 1, "A", 0.5), (3, 1, "A", 0.5), (2, 1, "A", -1.0), (1, 1, "A", 0.25), (4, 1, "A", nan)]
+    lots = [
+        (3, 1, "A", 0.5), (3, 1, "A", 0.5), (2, 1, "A", -1.0), (1, 1, "A", 0.25), (4, 1, "A", nan)
+    ]
     lots += [(1, 1, "B", 0.1), (1, 1, "B", 0.2), (1, 1, "B", -0.3), (1, 1, None, 1.0)]
     assert run("position_crowding", **tables([], lots)) == [("A", day(1), 2, 1, 0.25, 2.25, 2)]
 
@@ -117,7 +130,9 @@ def test_value_at_risk_replays_the_worst_twentieth_of_the_past(run):
     bars = bars_of({"A": compounded([-0.1, -0.2, -0.2, -0.05, -0.01, *[0] * 54, -0.1, -0.15, 0])})
     lots = [(1, 60, "A", 1.0), (1, 61, "A", 0.5), (1, 61, "A", 0.5), (1, 61, "B", 9.0)]
     lots += [(1, 62, "A", 2.0), (1, 62, "A", nan), (1, 63, None, 1.0), (1, 64, "A", 1.0)]
-    requests = tables([(1, "daily", day(60), None), (2, "monthly", day(1), None)], [*lots, (2, 61, "A", 1.0)])
+    requests = tables(
+        [(1, "daily", day(60), None), (2, "monthly", day(1), None)], [*lots, (2, 61, "A", 1.0)]
+    )
     assert run("book_value_at_risk", daily_bars=bars, **requests) == near(
         [
             (1, day(61), 60, 0.1, 0.5 / 3, 0.1, False),
@@ -130,7 +145,9 @@ def test_value_at_risk_replays_the_worst_twentieth_of_the_past(run):
 def test_an_account_carries_what_it_cannot_trade_and_stops_when_it_is_ruined(run):
     prices = [("A", 1, 10, 12), ("A", 2, 15, nan), ("A", 3, 15, 30), ("A", 4, 30, 60)]
     prices += [("B", 1, 20, 20), ("B", 2, 0, 10), ("B", 4, 200, 100)]
-    bars = [{"ticker": t, "date": day(n), "open": first, "close": last} for t, n, first, last in prices]
+    bars = [
+        {"ticker": t, "date": day(n), "open": first, "close": last} for t, n, first, last in prices
+    ]
     lots = [(1, 1, "A", 1.0), (1, 1, "B", -0.5), (1, 2, "A", 0.5), (1, 4, "A", 1.0)]
     requests = tables([(1, "daily", day(1), None)], lots)
     assert run("paper_trading_accounts", daily_bars=bars, **requests) == near(
@@ -149,7 +166,8 @@ def data_dir(request, market) -> str:
 
 
 def test_accounts_equal_a_simulation_share_by_share(spark, data_dir):
-    quotes, orders, expected = defaultdict(lambda: ({}, {})), defaultdict(lambda: defaultdict(Counter)), []
+    quotes, expected = defaultdict(lambda: ({}, {})), []
+    orders = defaultdict(lambda: defaultdict(Counter))
     for bar in run_sql("FROM daily_bars", data_dir).to_pylist():
         for prices, price in zip(quotes[bar["date"]], (bar["open"], bar["close"])):
             if price and 0 < price < inf:
@@ -161,7 +179,8 @@ def test_accounts_equal_a_simulation_share_by_share(spark, data_dir):
     for book in run_sql("FROM books WHERE frequency = 'daily'", data_dir).to_pylist():
         own, cash, shares, price = orders[book["book_id"]], 1.0, Counter(), {}
         for today, (opens, closes) in sorted(quotes.items()):
-            if not own or not max(book["start_date"], min(own)) <= today <= (book["end_date"] or today):
+            first, last = max(book["start_date"], min(own, default=date.max)), book["end_date"]
+            if not first <= today <= (last or today):
                 continue
             price, traded = price | opens, 0.0
             capital = max(0, cash + sum(held * price[ticker] for ticker, held in shares.items()))
@@ -173,7 +192,8 @@ def test_accounts_equal_a_simulation_share_by_share(spark, data_dir):
             values = np.array([held * price[ticker] for ticker, held in shares.items()])
             sides = values[values > 0].sum(), values[values < 0].sum()
             expected.append((book["book_id"], today, traded, *sides, cash + values.sum()))
-    assert expected and tuples(books.paper_trading_accounts(spark, data_dir)) == near(sorted(expected))
+    assert expected
+    assert tuples(books.paper_trading_accounts(spark, data_dir)) == near(sorted(expected))
 
 
 def test_alphas_equal_a_least_squares_fit_of_each_book(spark, data_dir):
@@ -203,7 +223,9 @@ def test_alphas_equal_a_least_squares_fit_of_each_book(spark, data_dir):
 
 def test_a_book_that_is_a_factor_has_no_t_value_and_factors_that_move_as_one_give_no_fit(run):
     dice = np.random.default_rng(0)
-    lots = [(1, (month(n) - day(0)).days, f"T{k:02}", 1 / 11) for n in range(1, 31) for k in range(11)]
+    lots = [
+        (1, (month(n) - day(0)).days, f"T{k:02}", 1 / 11) for n in range(1, 31) for k in range(11)
+    ]
     requests = tables([(1, "monthly", day(1), None)], lots)
     varied = {f"T{k:02}": compounded(dice.normal(0, 0.1, 29)) for k in range(11)}
     fitted, degenerate = (

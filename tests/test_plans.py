@@ -65,15 +65,25 @@ def test_ordinary_bins_and_weights_take_one_shuffle_and_store_nothing(market, pl
     assert book.inputFiles() == market.bars("daily").inputFiles()
 
 
+def test_a_book_takes_one_shuffle_by_ticker_and_one_by_date(market, plan_of):
+    plan = plan_of(reversal().book(market.bars("daily")))
+    assert re.findall(r" Exchange \w+\((\w+)", plan) == ["date", "ticker"]
+    assert "partial_collect_set" in plan
+
+
 def test_a_date_range_prunes_the_partitions_of_a_core_table(market, folder):
     core = Warehouse(folder).core_table("monthly")
     core.create(market.bars("monthly"))
-    assert {file.split("/")[-2] for file in core.read(day(70)).inputFiles()} == {"period=2024-01-01"}
+    assert {file.split("/")[-2] for file in core.read(day(70)).inputFiles()} == {
+        "period=2024-01-01"
+    }
 
 
 def test_a_requested_range_reaches_the_scan_of_the_feed(market, plan_of):
     universe = universe_of(market.asset_records())
-    plan = plan_of(requested_deliveries(market.feed(), universe, "daily", day(1), day(9)), "formatted")
+    plan = plan_of(
+        requested_deliveries(market.feed(), universe, "daily", day(1), day(9)), "formatted"
+    )
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp,.*LessThan\(timestamp,", plan)
 
 

@@ -9,8 +9,12 @@ from tests.support import day
 def test_a_version_lasts_until_any_measure_changes(run):
     arrivals = [(nan, 1), (nan, 2), (2.0, 3), (nan, 3)]
     bar = {"ticker": "A", "date": day(1)}
-    feed = delivered(bar | {"close": close, "received_at": at(day(2), hour)} for close, hour in arrivals)
-    versions = run("bar_version_history", bar_feed=[*feed, feed[0], feed[0] | {"bar_id": 9, "symbol": None}])
+    feed = delivered(
+        bar | {"close": close, "received_at": at(day(2), hour)} for close, hour in arrivals
+    )
+    versions = run(
+        "bar_version_history", bar_feed=[*feed, feed[0], feed[0] | {"bar_id": 9, "symbol": None}]
+    )
     assert [(row[3], row[7], *row[-3:]) for row in versions] == near(
         [
             (1, nan, at(day(2), 1), at(day(2), 3), 2),
@@ -33,7 +37,9 @@ def test_missing_ranges_count_trading_dates_only(run):
 
 
 def test_suspect_closes_get_the_first_flag_that_applies(run):
-    closes = {"A": [10, 30, nan, 0, 10, 10, 5], "EDGE": [10, 14, 9.8], "STUCK": [7, 7, None, 7, 7, 7]}
+    closes = {
+        "A": [10, 30, nan, 0, 10, 10, 5], "EDGE": [10, 14, 9.8], "STUCK": [7, 7, None, 7, 7, 7]
+    }
     assert run("suspect_prices", daily_bars=bars_of(closes)) == [
         ("A", day(2), 30, 3, "spike"),
         ("A", day(5), 10, 0.3333333333, "rebound"),
@@ -62,7 +68,9 @@ def test_splits_of_any_ratio_are_found_and_corrections_are_not(run):
         for number, change in enumerate(own, 1)
     ]
     stored = [key | {"close": 60, "volume": 600} for key, _, _ in changes]
-    feed = delivered(key | {"close": 60 * price, "volume": 600 * shares} for key, price, shares in changes)
+    feed = delivered(
+        key | {"close": 60 * price, "volume": 600 * shares} for key, price, shares in changes
+    )
     assert run("rebased_tickers", daily_bars=stored, bar_feed=feed) == near(
         [
             ("FIVE_FOR_FOUR", 0.8, 3, day(1), day(3)),
@@ -124,7 +132,9 @@ def test_a_month_takes_its_ends_as_they_are_and_skips_bad_measures_between(run):
 
 
 def test_a_spell_of_membership_ends_at_the_first_snapshot_without_it(run):
-    records = [record("A", day(number)) for number in (1, 1, 5, 20)] + [record("A", day(5), id="twin")]
+    records = [record("A", day(number)) for number in (1, 1, 5, 20)] + [
+        record("A", day(5), id="twin")
+    ]
     records += [record("B", day(1)), record("B", day(9), status="ACTIVE")]
     assert run("universe_history", asset_records=records) == [
         ("A", day(1), day(9), 2),

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import utc_date
 from factorloom.functions.numeric import rounded
-from factorloom.operators.returns import load_returns, return_panel, return_panel_since
+from factorloom.operators.returns import (
+    distinct_bars,
+    distinct_histories,
+    load_returns,
+    return_panel,
+    return_panel_since,
+)
 from factorloom.operators.rows import without_nulls
 from factorloom.operators.signals import with_signals, with_trailing_sums, with_z_scores
 from tests.support import assert_same_rows, closes, column, day, frame
@@ -114,3 +120,9 @@ def test_the_utc_date_ignores_the_session_zone(spark):
 
 def test_dropping_nulls_keeps_nan(spark):
     assert column(without_nulls(closes(spark, A=[None, math.nan, 1])), "date") == [day(2), day(3)]
+
+
+def test_both_ways_to_count_repeated_bars_once_agree(spark, market):
+    assert_same_rows(distinct_histories(market.bars("daily")), distinct_bars(market.bars("daily")))
+    versions = closes(spark, A=[1, 2]).union(closes(spark, A=[..., 3]))
+    assert column(distinct_histories(versions), "close") in ([1, 2], [1, 3])

@@ -130,7 +130,9 @@ def test_a_rerun_reads_no_archived_bar(warehouse, feed, records):
 
 def test_a_date_range_is_merged_across_and_within_batches(spark, warehouse, feed, records):
     february = feed_of(spark, (30, "B", 40, 6.0, 41), (31, "B", 41, 7.0, 42))
-    both = feed.union(february.withColumns({"start_date": F.lit(day(32)), "end_date": F.lit(day(60))}))
+    both = feed.union(
+        february.withColumns({"start_date": F.lit(day(32)), "end_date": F.lit(day(60))})
+    )
     assert ingest_bars(warehouse, both, records, "daily", day(3), day(40)).inserted == 3
     assert column(warehouse.bars("daily"), "date") == [day(32), day(3), day(40)]
     assert tuples(ingest_bars(warehouse, both, records, "daily", day(40)).bars, "close") == [(7.0,)]
