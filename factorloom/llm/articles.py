@@ -41,6 +41,7 @@ class Site:
         self._n_pages = len(pages)
         self._term_of = {member: term for term in terms for member in term.members}
         self._repeated = {inner for term in terms for inner in _repeated_in(term)}
+        self._siblings = Counter((node.parent, node.label) for node in self._term_of)
         self._menus = set(filter(_is_menu, slots))
         records = [t for t in filter(_is_signed, terms) if any(map(self._repeats, t.members))]
         ignored = _template_texts(slots, pages).union(*(record.terms() for record in records))
@@ -86,8 +87,7 @@ class Site:
         return self._prose_chars[term] / len(term.members)
 
     def _repeats(self, node: Node) -> bool:
-        siblings = (other for other in node.parent.children if other is not node)
-        return self._term_of[node] in self._repeated or any(o.label == node.label for o in siblings)
+        return self._term_of[node] in self._repeated or self._siblings[node.parent, node.label] > 1
 
     def _is_fitting(self, block: Node, core: Node) -> bool:
         """Whether a text is a bare box that stands beside the paragraphs of most pages."""

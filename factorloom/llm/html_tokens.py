@@ -99,13 +99,14 @@ class _Reader(HTMLParser):
         self._in_link, self._link_chars = False, 0
         self._after_break = False
         self._unseen: list[str] = []
+        self._unseen_tags: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attrs}
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
         is_block = tag in PROSE_TAGS or tag in _LAYOUT_TAGS
-        if is_block and all(_is_ended_by(tag, unseen) for unseen in self._unseen):
-            self._unseen.clear()
+        if is_block and self._unseen and all(_is_ended_by(tag, other) for other in self._unseen):
+            self._end_unseen()
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             if tag == "hr" or (tag == "br" and self._after_break):
                 self.end_block()
@@ -114,6 +115,7 @@ class _Reader(HTMLParser):
                 self._after_break = not self._unseen
         elif self._unseen or tag in _UNSEEN_TAGS or is_hidden:
             self._unseen.append(tag)
+            self._unseen_tags[tag] += 1
         elif tag == "a":
             self._in_link = "href" in values
         elif is_block:
@@ -125,11 +127,12 @@ class _Reader(HTMLParser):
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self._unseen:
-            while self._unseen.pop() != tag:
-                continue
+        if self._unseen_tags[tag]:
+            while (last := self._unseen.pop()) != tag:
+                self._unseen_tags[last] -= 1
+            self._unseen_tags[tag] -= 1
         elif self._open_tags[tag]:
-            self._unseen.clear()
+            self._end_unseen()
             self.end_block()
             while self._close_last() != tag:
                 continue
@@ -151,6 +154,10 @@ class _Reader(HTMLParser):
             self._add(Node(TEXT, text=text, link_chars=self._link_chars))
         self._pieces, self._link_chars = [], 0
 
+    def _end_unseen(self) -> None:
+        self._unseen.clear()
+        self._unseen_tags.clear()
+
     def _add(self, node: Node) -> Node:
         node.parent = self._open[min(len(self._open), _MAX_DEPTH) - 1]
         node.parent.children.append(node)

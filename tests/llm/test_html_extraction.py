@@ -3,11 +3,13 @@
 import html
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from factorloom.llm.articles import Site
 from factorloom.llm.html_extraction import extract_main_text, host_wrappers
 from factorloom.llm.html_tokens import Node, parse_page
 from factorloom.llm.jobs import page_texts
@@ -153,6 +155,15 @@ def test_odd_pages_give_all_their_text_or_none(spark):
     assert by_id(extract_main_text(frame(spark, rows, PAGES)), "text") == list(expected.values())
 
 
+def test_very_many_siblings_and_stray_tags_take_linear_time():
+    names = (prose(seed, 8).replace(" ", "") for seed in range(40_000))
+    boxes = "".join(f'<div class="{name}"><b>x</b><p>y</p></div>' for name in names)
+    started = time.process_time()
+    page = parse_page(f"<article>{boxes}</article><svg>{'<g></x>' * 100_000}")
+    assert len(Site([page]).main_text(page).split()) == 80_000
+    assert time.process_time() - started < 40
+
+
 def test_every_distinct_row_is_read_whatever_its_id_and_url(spark):
     pages = frame(spark, [(None, None, "<p>a"), *[(1, "", "<p>b"), (1, "", "<p>c")] * 2], PAGES)
     assert tuples(extract_main_text(pages)) == [(None, None, "a"), (1, "", "b"), (1, "", "c")]
