@@ -31,7 +31,7 @@ class Folder:
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self._location.getName()
+        return self.path.rpartition("/")[2]
 
     @property
     def parent(self) -> Folder:

@@ -54,6 +54,7 @@ class Table:
     schema: StructType
     partitioning: Partitioning | None = None
     _own: list[OwnFolder] = field(default_factory=list, init=False, repr=False, compare=False)
+    _listed: dict[str, list] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether the table has been created, even without rows."""
@@ -163,7 +164,7 @@ class Table:
         parts: dict[str, list[str]] = {}
         settled = set()
         for write in reversed(self._writes()):
-            names = (self.folder / write).names(f"{_PERIOD}=") if self.partitioning else [""]
+            names = self._periods_in(write) if self.partitioning else [""]
             for name in set(names) - settled:
                 parts.setdefault(name, []).append(write)
             if write.endswith("-all"):
@@ -172,6 +173,12 @@ class Table:
                 settled.update(names)
         return parts
 
+    def _periods_in(self, write: str) -> list[str]:
+        """A write never changes, so a long-lived job lists each only once."""
+        if write not in self._listed:
+            self._listed[write] = (self.folder / write).names(f"{_PERIOD}=")
+        return self._listed[write]
+
     def _scan(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         self._require()
         paths = (

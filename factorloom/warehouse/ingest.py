@@ -190,6 +190,11 @@ def ingest_new_files(
     joined the universe meanwhile, request their dates from ``ingest_bars``.
     """
     spark, ingest = landing.spark, BarIngest(warehouse, frequency)
+    if ingest.is_unfinished():
+        # A staged batch is not staged again, so its newer pages would be passed over.
+        log.info("inserted %d bars that a stopped run had staged", ingest.insert().count())
+        ingest.archive()
+
     ledger = Table(warehouse.folder / "read_files" / Frequency(frequency).value, _FILES)
     files = spark.read.format("binaryFile").load(landing.path).select(*_FILES.names)
     if ledger.exists():
@@ -198,10 +203,8 @@ def ingest_new_files(
     new = files.toArrow()
     feed = spark.read.schema(BAR_FEED).parquet(*new["path"].to_pylist())
 
-    # Batches that a stopped run has staged are not staged again, so their files need another look.
-    resumed = ingest.is_unfinished()
     report = ingest_bars(warehouse, feed, records, frequency)
-    if len(new) and not resumed:
+    if len(new):
         read = spark.createDataFrame(new, _FILES)
         if not ledger.create(read):
             ledger.append(read)
