@@ -17,17 +17,16 @@ from factorloom.operators.costs import net_returns
 from factorloom.operators.pnl import accumulate, losing_spells, performance, period_returns
 from factorloom.plans.common import whole_panel
 from factorloom.sources.dataset import Dataset
-from factorloom.sources.scratch import scratch_folder
-from factorloom.sources.tables import stored_once
 
 log = logging.getLogger(__name__)
 
 
 def book_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The P&L of every book over its own range. Books of an unknown frequency are reported."""
-    skipped = scratch_folder(spark, "skipped_books")
-    if count := stored_once(skipped, lambda: unevaluable_books(spark, data_dir)).count():
-        log.warning("skipped %d books of unknown frequency, see %s", count, skipped.path)
+    skipped, first = unevaluable_books(spark, data_dir).agg(F.count("*"), F.min("book_id")).first()
+    if skipped:
+        message = "skipped %d books of unknown frequency, from %d on; unevaluable_books lists them"
+        log.warning(message, skipped, first)
     return accumulate(_series(spark, data_dir), BOOK)
 
 

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs repeat many similar stages, which the default cache of 100 classes would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing some years of monthly partitions directly is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state grows with the number of tickers and books, so it is kept off the heap.

@@ -66,6 +66,12 @@ def test_each_book_sees_only_the_returns_within_its_own_range(run):
     )
 
 
+def test_books_of_an_unknown_frequency_are_reported(run, caplog):
+    run("book_backtests", **EXAMPLE)
+    assert "skipped 1 books of unknown frequency, from 3 on" in caplog.text
+    assert run("unevaluable_books", **EXAMPLE) == [(3, None, "Daily", day(1), None)]
+
+
 def test_only_matched_holdings_are_charged_for_trading(run):
     assert run("book_net_returns", **EXAMPLE) == near(
         [
