@@ -10,10 +10,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Price histories compress so well that a megabyte of shuffle is already long work for a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default INT96, this encoding has statistics that filters can skip on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs repeat many similar stages, which the default cache of 100 classes would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so executors need not ask for any while they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Only names such as "daily" change case, which is not worth building ICU's tables in each JVM.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Listing some years of monthly partitions directly is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression slows the building of plans.
