@@ -8,6 +8,9 @@ memorizing its examples, and training steps back.
 Every unlabelled document takes part. Spark counts words in all of them to pick a vocabulary,
 reduces each to the few of those words that it has, and deals the result into shards. One NumPy
 classifier is trained on each shard against all examples, and their weights are averaged.
+
+An inflected insult has many forms, each too rare to be learned from few examples. So a stem counts
+as a further word of every text that has it in two or more different forms.
 """
 
 import math
@@ -34,7 +37,7 @@ from factorloom.llm.blocks import (
     text_sizes,
 )
 from factorloom.llm.corpus import or_empty, texts
-from factorloom.llm.words import folded_words
+from factorloom.llm.words import Words, stemmed_words
 from factorloom.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -42,6 +45,8 @@ THRESHOLD = 0.5
 # The bias before training. A model without examples keeps it, and so rejects nothing.
 _INITIAL_BIAS = -2.0
 
+_STEM_LETTERS = 5
+
 
 @dataclass(frozen=True)
 class Training:
@@ -67,7 +72,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic classifier on the presence of words, given by their hashes.
+    """A logistic classifier on the presence of words and stems, given by their hashes.
 
     No weight is negative, so padding a toxic text with harmless words cannot lower its score.
     """
@@ -149,9 +154,10 @@ def _telling_words(
     """The words whose documents are mostly toxic, given the share of those that are examples."""
 
     def count_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        words = folded_words(block["text"])
-        codes, hashes = pd.factorize(words.hashes)
-        return hashes, np.bincount(_distinct_pairs(words.owners(), codes)[1], minlength=len(hashes))
+        words, stems = stemmed_words(block["text"], _STEM_LETTERS)
+        hashes = pd.unique(np.r_[words.hashes, stems])
+        counts = np.bincount(_present(words, stems, pd.Index(hashes))[1])
+        return hashes[np.flatnonzero(counts)], counts[counts > 0]
 
     counted = map_blocks(examples, count_words, "word long, n long")
     counted = counted.groupBy("word").agg(F.sum("n").alias("n"))
@@ -226,14 +232,19 @@ def _minimize_risk(
 
 def _occurrences(batch: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of a text and a vocabulary word in it, as their two numbers, ordered by text."""
-    words = folded_words(batch)
-    columns = vocabulary.get_indexer(words.hashes)
-    known = columns >= 0
-    return _distinct_pairs(words.owners()[known], columns[known])
-
-
-def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = sorted_distinct(rows << 32 | columns)
+    return _present(*stemmed_words(batch, _STEM_LETTERS), vocabulary)
+
+
+def _present(
+    words: Words, stems: np.ndarray, vocabulary: pd.Index
+) -> tuple[np.ndarray, np.ndarray]:
+    # A text and a column make one number, which is negative for what the vocabulary lacks.
+    rows = words.owners() << 32
+    of_words, of_stems = (rows | vocabulary.get_indexer(keys) for keys in (words.hashes, stems))
+    known = np.flatnonzero(of_stems >= 0)
+    known = known[np.argsort(of_stems[known])]
+    is_other_form = (np.diff(of_stems[known]) == 0) & (np.diff(words.hashes[known]) != 0)
+    pairs = sorted_distinct(np.r_[of_words[of_words >= 0], of_stems[known[1:][is_other_form]]])
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 

@@ -75,17 +75,21 @@ class WordRuns:
 def verbatim_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, unchanged."""
     data = np.frombuffer(b" ".join(python_values(texts.cast(pa.large_binary()))), np.uint8)
-    return _hashed(data, ~is_space(data), pc.binary_length(texts).to_numpy())
+    starts, ends, offsets = _located(~is_space(data), pc.binary_length(texts).to_numpy())
+    return Words(span_hashes(data, starts, ends), offsets)
 
 
 def folded_words(texts: pa.Array) -> Words:
     """Runs of letters and digits in any script, regardless of case."""
-    # The upper case of a sharp s is a double S.
-    texts = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    points = np.frombuffer(" ".join(python_values(texts)).encode("utf-32-le"), "<u4")
-    alphabet = np.arange(points.max(initial=0) + 1, dtype="<u4").view("<U1")
-    in_word = np.strings.isalnum(alphabet).take(points)
-    return _hashed(points, in_word, pc.utf8_length(texts).to_numpy())
+    points, starts, ends, offsets = _folded(texts)
+    return Words(span_hashes(points, starts, ends), offsets)
+
+
+def stemmed_words(texts: pa.Array, letters: int) -> tuple[Words, np.ndarray]:
+    """The ``folded_words``, and for each a hash of its first letters that is not that of a word."""
+    points, starts, ends, offsets = _folded(texts)
+    whole, stems = span_hashes(points, starts, np.array([ends, np.minimum(ends, starts + letters)]))
+    return Words(whole, offsets), ~stems
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -104,9 +108,18 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return (hashes * np.uint64(_BASE)).view(np.int64)
 
 
-def _hashed(symbols: np.ndarray, in_word: np.ndarray, lengths: np.ndarray) -> Words:
-    """The words of texts of the given lengths, which are joined by one separator each."""
+def _folded(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The joined texts' code points in lower case, and where their words are ``_located``."""
+    # The upper case of a sharp s is a double S.
+    texts = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+    points = np.frombuffer(" ".join(python_values(texts)).encode("utf-32-le"), "<u4")
+    alphabet = np.arange(points.max(initial=0) + 1, dtype="<u4").view("<U1")
+    in_word = np.strings.isalnum(alphabet).take(points)
+    return points, *_located(in_word, pc.utf8_length(texts).to_numpy())
+
+
+def _located(in_word: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The words' starts and ends, and each text's first word. One separator divides the texts."""
     edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    offsets = np.searchsorted(starts, offsets_of(lengths + 1))
-    return Words(span_hashes(symbols, starts, ends), offsets)
+    return starts, ends, np.searchsorted(starts, offsets_of(lengths + 1))

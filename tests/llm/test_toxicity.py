@@ -54,6 +54,17 @@ def test_classifiers_of_many_shards_average_to_a_good_one(spark, docs):
     assert accuracy(spark, sharded) >= 0.99
 
 
+def test_unseen_forms_of_an_inflected_insult_are_found(spark):
+    def text(seed: int) -> str:
+        # This insult is made up too, and no two texts have the same form of it.
+        return prose(seed, 40) + (f" zorfl{seed}a, ZORFL{seed}en" if seed % 5 == 0 else "")
+
+    docs = documents(spark, list(map(text, range(1000))))
+    inflected = fit_toxicity(docs, docs.where("doc_id % 15 = 0"), prior=0.2)
+    unseen = documents(spark, [text(5000), text(5001), "zorflat zorflat", "zorflen"])
+    assert by_id(toxicity_scores(unseen, inflected), "predicted") == [1, 0, 0, 0]
+
+
 def test_an_insult_counts_at_the_end_of_a_long_text_and_odd_texts_are_clean(spark, model):
     texts = [*ODD_TEXTS, f"{'ba de ' * 200_000}GROBNIK!"]
     scores = by_id(toxicity_scores(documents(spark, texts), model), "score", "predicted")
