@@ -10,19 +10,26 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from factorloom.llm.articles import Site
+from factorloom.llm.blocks import MEGABYTE
 from factorloom.llm.corpus import merge_repeated, or_empty
 from factorloom.llm.html_tokens import Page, parse_page
 from factorloom.llm.url_filter import url_part
 from factorloom.llm.wrappers import infer_wrapper
 from factorloom.operators.joins import join_lookup
 
+GROUP_PAGES = 64
+GROUP_BYTES = 16 * MEGABYTE
 
-def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
+
+def extract_main_text(
+    pages: DataFrame, group_pages: int = GROUP_PAGES, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """For each page its ``page_id``, ``url`` and article ``text``. Repeated rows count once.
 
     The text has the article's headline and blocks in page order, each with single spaces, divided
     by empty lines. It is empty if the html is null or holds no article. Broken markup is repaired.
-    Pages without a host count as one site. A wrapper is inferred from about ``group_pages`` pages.
+    Pages without a host count as one site. A wrapper is inferred from about ``group_pages`` pages,
+    or from fewer if so many of a host's pages would exceed ``group_bytes``.
     """
 
     def extract(group: pa.Table) -> pa.Table:
@@ -32,10 +39,12 @@ def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
         return group.select(["page_id", "url"]).append_column("text", found)
 
     schema = "page_id long, url string, text string"
-    return _host_groups(pages, group_pages).applyInArrow(extract, schema)
+    return _host_groups(pages, group_pages, group_bytes).applyInArrow(extract, schema)
 
 
-def host_wrappers(pages: DataFrame, group_pages: int = 64) -> DataFrame:
+def host_wrappers(
+    pages: DataFrame, group_pages: int = GROUP_PAGES, group_bytes: int = GROUP_BYTES
+) -> DataFrame:
     """The ``wrapper`` that extraction infers for each group, with its ``host`` and ``n_pages``."""
 
     def describe(group: pa.Table) -> pa.Table:
@@ -43,13 +52,14 @@ def host_wrappers(pages: DataFrame, group_pages: int = 64) -> DataFrame:
         return pa.table({"host": group["host"][:1], "n_pages": [len(group)], "wrapper": [wrapper]})
 
     schema = "host string, n_pages long, wrapper string"
-    return _host_groups(pages, group_pages).applyInArrow(describe, schema)
+    return _host_groups(pages, group_pages, group_bytes).applyInArrow(describe, schema)
 
 
-def _host_groups(pages: DataFrame, group_pages: int) -> GroupedData:
+def _host_groups(pages: DataFrame, group_pages: int, group_bytes: int) -> GroupedData:
     host, html = url_part("url", "host").alias("host"), or_empty("html").alias("html")
     pages = pages.select(F.col("page_id").cast("long"), "url", host, html)
-    large = pages.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("salts"))
+    groups = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / group_bytes)
+    large = pages.groupBy("host").agg(F.ceil(groups).alias("salts"))
     # No salt could deal repeated rows apart.
     keyed = pages.withColumn("key", F.xxhash64("page_id", "url"))
     distinct = merge_repeated(keyed, "key", lambda rows: rows.distinct())

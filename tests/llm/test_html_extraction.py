@@ -177,6 +177,16 @@ def test_a_large_host_is_divided_into_bounded_groups(spark):
     assert sum(sizes) == 600 and max(sizes) <= 60
 
 
+def test_a_few_very_long_pages_are_divided_too_and_stay_whole(spark):
+    texts = [prose(number, 2000) for number in range(24)]
+    pages = [f"<p>{text}" for text in texts]
+    three_pages = 3 * len(pages[0])
+    rows = frame(spark, [(n, f"x://long/{n}", page) for n, page in enumerate(pages)], PAGES)
+    sizes = [group.n_pages for group in host_wrappers(rows, group_bytes=three_pages).collect()]
+    assert sum(sizes) == 24 and max(sizes) <= 8
+    assert extracted(spark, pages, group_bytes=three_pages) == texts
+
+
 def test_sample_pages_give_the_blocks_of_their_article(spark, corpus):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
