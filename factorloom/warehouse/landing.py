@@ -9,27 +9,43 @@ from pyspark.sql.types import StructType
 
 from factorloom.operators.feed import batch_name, with_rejection_reason
 from factorloom.sources.folders import Folder
+from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_FEED, TEXT, schema_of
 from factorloom.warehouse.batches import batch_writer, batches_in
 
 log = logging.getLogger(__name__)
 
+_WRITE = "write="
+_COPIES = StructType([*BAR_FEED, *schema_of(write=TEXT, batch=TEXT)])
+
 
 @dataclass(frozen=True)
 class RawArchive:
-    """One unscreened copy of each landed batch, in a directory named after it."""
+    """An unscreened copy of each landed batch, under ``write=<number>/batch=<name>``.
+
+    A write appears in one rename, and only a batch's latest copy counts. So wherever a writer
+    stops, a reader finds every batch whole, and either all of that write's batches or none.
+    """
 
     folder: Folder
 
     def store(self, feed: DataFrame) -> None:
         """Archive whole batches. Each replaces its earlier copy, and no other batch is touched."""
-        writer = batch_writer(feed, batches_in(feed, batch_name())).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        taken = (int(name.removeprefix(_WRITE)) for name in self.folder.names(_WRITE))
+        with (self.folder / f"{_WRITE}{max(taken, default=-1) + 1:010d}").drafted() as draft:
+            batch_writer(feed, batches_in(feed, batch_name())).parquet(draft.path)
 
     def read(self) -> DataFrame:
-        """The archived rows. A filter on ``batch`` reads that batch alone."""
-        schema = StructType([*BAR_FEED, *schema_of(batch=TEXT)])
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        """The archived rows, if any. A filter on ``batch`` reads that batch alone."""
+        spark, latest = self.folder.spark, [copies[-1].path for copies in self._copies()]
+        if not latest:
+            return local_table(spark, [], _COPIES).drop("write")
+        reader = spark.read.schema(_COPIES).option("basePath", self.folder.path)
+        return reader.parquet(*latest).drop("write")
+
+    def superseded(self) -> list[Folder]:
+        """The replaced copies, which the owner's retention policy may remove."""
+        return [copy for copies in self._copies() for copy in copies[:-1]]
 
     def listing(self) -> DataFrame:
         """The rows, symbols and span of time that each archived batch holds."""
@@ -44,6 +60,14 @@ class RawArchive:
             )
         )
 
+    def _copies(self) -> list[list[Folder]]:
+        """For each batch its copies, oldest first."""
+        copies: dict[str, list[Folder]] = {}
+        for write in self.folder.children(_WRITE):
+            for copy in write.children("batch="):
+                copies.setdefault(copy.name, []).append(copy)
+        return list(copies.values())
+
 
 @dataclass(frozen=True)
 class Screening:

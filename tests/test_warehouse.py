@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.nightly import ingest_and_backtest
 from factorloom.operators.prices import stack_prices
+from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import ASSET_RECORDS, BAR_FEED, BAR_KEY, BARS
 from factorloom.strategies import reversal
 from factorloom.warehouse.ingest import (
@@ -210,6 +211,24 @@ def test_archiving_again_replaces_only_that_batch(folder, feed):
     archive.store(other.where("bar_id = 1"))
     expected = [(JANUARY, 8), ("DAILY_2024-01-01_2024-02-29", 1)]
     assert tuples(archive.listing(), "batch", "n_rows") == expected
+    assert [copy.name for copy in archive.superseded()] == ["batch=DAILY_2024-01-01_2024-02-29"]
+
+
+def test_a_stopped_archive_run_leaves_every_batch_whole(folder, feed, monkeypatch):
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    archive = RawArchive(folder / "raw")
+    assert archive.listing().isEmpty()
+    archive.store(feed)
+    begun = archive.read()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move_to", stop)
+        archive.store(feed.where("bar_id = 1"))
+    assert_same_rows(archive.read().select(*feed.columns), feed)
+
+    archive.store(feed.where("bar_id = 1"))
+    assert (begun.count(), archive.read().count()) == (8, 1)
 
 
 def test_corrections_are_applied_once(spark, warehouse):
