@@ -12,7 +12,7 @@ from dataclasses import dataclass, field, replace
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,9 +80,16 @@ class SlidingWindows:
     parts: int
 
     @classmethod
-    def over(cls, panel: DataFrame, width: int) -> SlidingWindows:
-        """Store a panel with one row per ticker and date, and cut it into windows of dates."""
-        rows, largest = _windowed(materialize(panel), width)
+    def over(cls, panel: DataFrame, width: int, **sums: Column) -> SlidingWindows:
+        """Store a panel with one row per ticker and date, and cut it into windows of dates.
+
+        ``sums`` are aggregates that add up over dates, such as ``sum`` and ``count``. Each row gets
+        their values for its window. Unlike a step's ``totals``, they visit a row only once.
+        """
+        panel = materialize(panel)
+        rows, largest = _windowed(panel, width)
+        if sums:
+            rows = rows.join(F.broadcast(_window_sums(panel, width, sums)), "window_end")
         return cls(rows.drop("window_start"), max(_LEAST_PARTS, math.ceil(largest / _PART_ROWS)))
 
     def transform(self, *steps: Transform) -> SlidingWindows:
@@ -145,6 +152,14 @@ class SlidingWindows:
         return parts.applyInPandas(run, f"window_end date, {steps[-1].schema}")
 
 
+def _window_sums(panel: DataFrame, width: int, sums: Mapping[str, Column]) -> DataFrame:
+    """One row for each ``window_end``. The calendar bounds their number."""
+    per_date = panel.where("date IS NOT NULL").groupBy(F.col("date").alias("window_end"))
+    per_date = per_date.agg(*(value.alias(name) for name, value in sums.items()))
+    dates = Window.orderBy("window_end").rowsBetween(1 - width, 0)
+    return per_date.withColumns({name: F.sum(name).over(dates) for name in sums})
+
+
 def _windowed(panel: DataFrame, width: int) -> tuple[DataFrame, int]:
     """The rows of all windows, and a bound on the rows of any one."""
     if width < 1:

@@ -21,43 +21,41 @@ def calendar_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's mean excess return and volatility per window, by two chained pandas steps."""
-    excess = Transform(
-        _excess_returns,
-        "ticker string, date date, ret double",
-        totals={"window_mean": F.avg("ret")},
-        by_ticker=True,
-    )
+    excess = Transform(_excess_returns, "ticker string, date date, ret double", by_ticker=True)
     summary = Transform(
         _summarize_tickers,
         "ticker string, n_returns long, mean_excess double, volatility double",
         by_ticker=True,
     )
-    windows = SlidingWindows.over(_monthly_returns(spark, data_dir), WIDTH)
+    panel = _monthly_returns(spark, data_dir, read_once=True)
+    windows = SlidingWindows.over(panel, WIDTH, ret_sum=F.sum("ret"), ret_count=F.count("ret"))
     return windows.transform(excess, summary).rows
 
 
 def window_portfolio_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equally weighted and an inverse-volatility portfolio per window, by a pandas builder."""
     builder = PortfolioBuilder(_equal_and_inverse_volatility, by_ticker=True, normalize=True)
-    return SlidingWindows.over(_monthly_returns(spark, data_dir), WIDTH).portfolios(builder)
+    panel = _monthly_returns(spark, data_dir, read_once=True)
+    return SlidingWindows.over(panel, WIDTH).portfolios(builder)
 
 
 def window_custom_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted daily reversal deciles, by a pandas signal and a builder with its own columns."""
-    panel = whole_panel(spark, data_dir, "daily").select("date", "ticker", "ret")
+    panel = whole_panel(spark, data_dir, "daily", read_once=True).select("date", "ticker", "ret")
     columns = "date date, ticker string, rev double"
     signal = Transform(_reversal_on_last_date, columns, by_ticker=True)
     windows = SlidingWindows.over(panel, REVERSAL_WIDTH).transform(signal).without_thin_windows()
     return windows.portfolios(PortfolioBuilder(_reversal_deciles, f"{columns}, bin int"))
 
 
-def _monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whole_panel(spark, data_dir, "monthly").select("ticker", "date", "ret")
+def _monthly_returns(spark: SparkSession, data_dir: str, read_once: bool = False) -> DataFrame:
+    return whole_panel(spark, data_dir, "monthly", read_once).select("ticker", "date", "ret")
 
 
 def _excess_returns(window: pd.DataFrame) -> pd.DataFrame:
     known = window.dropna(subset="ret")
-    return known[["ticker", "date"]].assign(ret=known["ret"] - known["window_mean"])
+    window_mean = known["ret_sum"] / known["ret_count"]
+    return known[["ticker", "date"]].assign(ret=known["ret"] - window_mean)
 
 
 def _summarize_tickers(window: pd.DataFrame) -> pd.DataFrame:

@@ -69,6 +69,13 @@ def test_totals_span_the_window_even_when_it_is_divided(panel):
     assert tuples(result) == [(day(6), "A", 0.75), (day(6), "B", 0.25)]
 
 
+def test_sums_cover_each_window_across_gaps_and_nulls(spark):
+    panel = closes(spark, A=[1, None, None, 8], B=[10, ..., None, 80])
+    windows = SlidingWindows.over(panel, 2, total=F.sum("close"), n=F.count("close"))
+    sums = windows.rows.groupBy("window_end", "total", "n").count()
+    assert tuples(sums) == [(day(2), 11, 2, 3), (day(3), None, 0, 3), (day(4), 88, 2, 4)]
+
+
 def grid(spark, tickers: int, dates: int):
     ticker = (F.col("id") % tickers).cast("string").alias("ticker")
     today = F.date_add(F.lit(day(1)), (F.col("id") / tickers).cast("int")).alias("date")
