@@ -16,6 +16,9 @@ REPORTS = {
     "secrets": jobs.secret_report,
     "urls": jobs.url_verdicts,
     "page-texts": jobs.page_texts,
+    "loops": jobs.periodic_run_report,
+    "conversation-trie": jobs.conversation_trie,
+    "source-mix": jobs.source_mix,
     "bpe": jobs.bpe_round_trip,
     "token-store": jobs.token_store_round_trip,
 }

@@ -3,7 +3,8 @@
 A null text is an empty text, and bytes that are not UTF-8 stand for U+FFFD. Operators read only the
 columns that they name, so other columns can never clash with their own. Operators that judge each
 row alone return one row for each input row. Those that compare documents first apply
-``distinct_documents``.
+``distinct_documents``. Texts are read whole, however long, and an empty table gives an empty result
+with the usual columns.
 """
 
 from collections.abc import Callable
@@ -39,6 +40,10 @@ class Corpus:
         """Test items that must stay out of the training data: ``item_id`` and ``text``."""
         return self._read("benchmark")
 
+    def conversations(self) -> DataFrame:
+        """Chat turns: ``conv_id``, ``turn``, ``role`` and ``text``."""
+        return self._read("conversations")
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
 

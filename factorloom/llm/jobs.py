@@ -14,6 +14,9 @@ from factorloom.llm.corpus import Corpus, distinct_documents
 from factorloom.llm.decontamination import contamination, split_items
 from factorloom.llm.exact_dedup import exact_duplicates, single_spaced, text_digest
 from factorloom.llm.html_extraction import extract_main_text
+from factorloom.llm.mixing import Mixture, cyclic_weights, mix_plan
+from factorloom.llm.periodic_runs import collapse_runs, strongest_run
+from factorloom.llm.prefix_trie import PrefixTrie
 from factorloom.llm.secret_scan import PATTERN_KINDS, find_secrets
 from factorloom.llm.simhash import near_duplicates
 from factorloom.llm.substring_dedup import remove_repeated_passages
@@ -34,6 +37,10 @@ URL_RULES = (
     (BLOCK, "com", "/de/"),
 )
 
+# The house mix: weights that the sources get in turn, half as much again as the corpus, two epochs.
+SOURCE_WEIGHTS = (5, 2, 1)
+MIXTURE = Mixture(budget=1.5, max_epochs=2)
+
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether it was held out of training."""
@@ -123,6 +130,45 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def periodic_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loops in every document, the strongest of them, and a digest of the text without them."""
+    return run_summary(Corpus(spark, data_dir).documents())
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, and how much text sharing it would save."""
+    return trie_summary(Corpus(spark, data_dir).conversations())
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the house mix takes of every document, and its source's size and target."""
+    docs = Corpus(spark, data_dir).documents()
+    plan = mix_plan(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIXTURE)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its strongest, and digests of all and of the words kept."""
+    fields = ("start", "length", "period")
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", *map(r.getField, fields)))
+    collapsed = collapse_runs(docs).withColumn("best", strongest_run("runs"))
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.trim(single_spaced("text")), 256).alias("collapsed_sha256"),
+    )
+
+
+def trie_summary(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of a ``PrefixTrie``, each with a digest of the conversations that end there."""
+    trie = PrefixTrie(turns, conversations)
+    nodes = trie.nodes().join(trie.end_digests(), "node", "left").drop("node")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` belongs to the fifth of the documents that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
