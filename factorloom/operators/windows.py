@@ -1,21 +1,29 @@
 """Sliding windows of trading dates, and users' pandas code on each of them.
 
-This copies every row once per window and crosses into Python, so the built-in signals do not use
-it. It is for research code that is easier to write against one window at a time.
+This crosses into Python, so the built-in signals do not use it. It is for research code that is
+easier to write against one window at a time.
+
+No window is shuffled or stored on the way there. The panel is cut into blocks of about half a
+window of dates, each block travels with the dates before it, and the windows slide inside the task.
+A row is thus shuffled at most three times, whatever the width. A chain of steps runs in that same
+task, and only a step that needs other rows than its predecessor starts another shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from itertools import count
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.functions.quantiles import DECILES
 from factorloom.operators.calendar import Calendar, with_date_totals
 from factorloom.operators.deciles import is_broad
 from factorloom.operators.joins import join_lookup
@@ -36,10 +44,11 @@ _WINDOWS = schema_of(_first_place=INT, window_start=DATE, window_end=DATE)
 class Transform:
     """A user's table-to-table step. It gets one window's rows, ordered by ticker and date.
 
-    ``schema`` declares the columns that ``function`` returns. ``totals`` are aggregates that Spark
-    takes over the whole window and hands in as extra columns. A step that needs nothing else from
-    other tickers should set ``by_ticker``: each window is then divided among several calls, each
-    with whole tickers. Without it, a call gets the whole window, which must fit a task's memory.
+    ``schema`` declares the columns of its result that are kept. ``totals`` are aggregates that
+    Spark takes over the whole window and hands in as extra columns. A step that needs nothing else
+    from other tickers should set ``by_ticker``: a window may then be divided among several calls,
+    each with whole tickers. Without it, a call gets the whole window, and a task holds one and a
+    half of them. No step is called on a window that has no rows left.
     """
 
     function: Callable[[pd.DataFrame], pd.DataFrame]
@@ -66,66 +75,67 @@ class PortfolioBuilder:
 
 def window_rows(panel: DataFrame, width: int) -> DataFrame:
     """Put each row into every full window of ``width`` consecutive trading dates that holds it."""
-    return _windowed(panel, width)[0]
+    _require_width(width)
+    return _exploded(panel, Calendar.of(panel), width)
 
 
 @dataclass(frozen=True)
 class SlidingWindows:
-    """The rows of all windows, told apart by ``window_end``.
+    """The windows of a ``source``, and the ``fused`` steps that one task is yet to run on them."""
 
-    ``parts`` is the number of calls among which a step that works by ticker divides a window.
-    """
-
-    rows: DataFrame
-    parts: int
+    source: _Panel | _Results
+    fused: tuple[Transform, ...] = ()
 
     @classmethod
     def over(cls, panel: DataFrame, width: int, **sums: Column) -> SlidingWindows:
-        """Store a panel with one row per ticker and date, and cut it into windows of dates.
+        """Store a panel with one row per ticker and date, to be seen in windows of ``width`` dates.
 
         ``sums`` are aggregates that add up over dates, such as ``sum`` and ``count``. Each row gets
         their values for its window. Unlike a step's ``totals``, they visit a row only once.
         """
-        panel = materialize(panel)
-        rows, largest = _windowed(panel, width)
-        if sums:
-            rows = rows.join(F.broadcast(_window_sums(panel, width, sums)), "window_end")
-        return cls(rows.drop("window_start"), max(_LEAST_PARTS, math.ceil(largest / _PART_ROWS)))
+        _require_width(width)
+        return cls(_Panel.of(materialize(panel), width, sums))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all windows after the steps so far, told apart by ``window_end``."""
+        return self.source.run(self.fused) if self.fused else self.source.rows()
 
     def transform(self, *steps: Transform) -> SlidingWindows:
         """Run the steps in turn on every window.
 
-        A step without totals that wants the same rows as the one before it runs in the same task.
+        A step joins the task of those before it, unless it has totals or needs a whole window
+        where they had parts of one.
         """
-        stages: list[list[Transform]] = []
-        for step in steps:
-            if not stages or step.totals or step.by_ticker != stages[-1][0].by_ticker:
-                stages.append([])
-            stages[-1].append(step)
         windows = self
-        for stage in stages:
-            windows = replace(windows, rows=windows._apply(stage))
+        for step in steps:
+            if step.totals or (windows._is_divided() and not step.by_ticker):
+                windows = windows._computed()
+            windows = replace(windows, fused=(*windows.fused, step))
         return windows
 
     def without_thin_windows(self) -> SlidingWindows:
-        """Keep the windows that have more than ten rows without a null."""
-        rows = materialize(self.rows)
-        counted = with_date_totals(rows, "window_end", _n=F.count_if(is_complete(rows)))
-        return replace(self, rows=counted.where(is_broad(F.col("_n"))).drop("_n"))
+        """Keep the windows that have more than ten rows without a null.
+
+        This costs nothing before the first step, or next to one that gets whole windows.
+        """
+        if self.fused and not self._is_divided():
+            return self.transform(Transform(_if_broad, self.fused[-1].schema))
+        return SlidingWindows(self._computed().source.screened())
 
     def portfolios(self, builder: PortfolioBuilder) -> DataFrame:
         """Run a builder on every window. ``portfolio_id`` is the place in the list it returned."""
-        build, columns = builder.function, StructType.fromDDL(builder.schema).names
+        build = builder.function
 
         def stack(window: pd.DataFrame) -> pd.DataFrame:
             tables = {place: table for place, table in enumerate(build(window)) if len(table)}
             if not tables:
                 return pd.DataFrame()
-            stacked = pd.concat(tables)[columns]
+            stacked = pd.concat(tables)
             return stacked.assign(portfolio_id=stacked.index.get_level_values(0))
 
         schema = f"portfolio_id int, {builder.schema}"
-        weights = self._apply([Transform(stack, schema, builder.totals, builder.by_ticker)])
+        weights = self.transform(Transform(stack, schema, builder.totals, builder.by_ticker)).rows
         if not builder.normalize:
             return weights
         portfolio = ["window_end", "portfolio_id"]
@@ -134,43 +144,172 @@ class SlidingWindows:
         scaled = join_lookup(weights, gross, portfolio)
         return scaled.withColumn("weight", F.try_divide("weight", "gross")).drop("gross")
 
-    def _apply(self, steps: Sequence[Transform]) -> DataFrame:
-        functions = [step.function for step in steps]
+    def _is_divided(self) -> bool:
+        return bool(self.fused) and self.fused[0].by_ticker
+
+    def _computed(self) -> SlidingWindows:
+        if not self.fused:
+            return self
+        return SlidingWindows(_Results(self.rows, self.fused[-1].schema, self.source.parts))
+
+
+@dataclass(frozen=True)
+class _Panel:
+    """Windows that exist only as a stored panel.
 
-        def run(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-            table = table.drop(columns=["window_end", "_part"])
-            for function in functions:
-                order = [name for name in BAR_KEY if name in table.columns]
-                table = function(table.sort_values(order, ignore_index=True))
-            return table.assign(window_end=key[0]) if len(table) else pd.DataFrame()
+    ``windows`` has a row for each, so the calendar bounds it: the ``window_end``, whether it
+    ``_is_broad``, and any values that its rows get as extra columns.
+    """
 
-        rows = self.rows
-        if steps[0].totals:
-            rows = with_date_totals(rows, "window_end", **steps[0].totals)
-        part = F.pmod(F.xxhash64("ticker"), F.lit(self.parts)) if steps[0].by_ticker else F.lit(0)
-        parts = rows.withColumn("_part", part).groupBy("window_end", "_part")
-        return parts.applyInPandas(run, f"window_end date, {steps[-1].schema}")
+    stored: DataFrame
+    calendar: Calendar
+    width: int
+    windows: pa.Table
 
+    @classmethod
+    def of(cls, stored: DataFrame, width: int, sums: Mapping[str, Column]) -> _Panel:
+        """Take the calendar and all that is known of the windows from one aggregate by date."""
+        sums = {"_complete": F.count_if(is_complete(stored)), **sums}
+        dates = Window.orderBy("window_end").rowsBetween(1 - width, 0)
+        days = (
+            stored.where("date IS NOT NULL")
+            .groupBy(F.col("date").alias("window_end"))
+            .agg(F.count("*").alias("_rows"), *(value.alias(name) for name, value in sums.items()))
+            .withColumns({name: F.sum(name).over(dates) for name in sums})
+            .withColumn("_is_broad", is_broad(F.col("_complete")))
+            .toArrow()
+            .sort_by("window_end")
+        )
+        calendar = Calendar(days["window_end"].to_pylist(), max([0, *days["_rows"].to_pylist()]))
+        return cls(stored, calendar, width, days.drop_columns(["_rows", "_complete"])[width - 1 :])
+
+    @property
+    def parts(self) -> int:
+        """The number of calls among which a step that works by ticker divides a window."""
+        return max(_LEAST_PARTS, math.ceil(self.width * self.calendar.breadth / _PART_ROWS))
+
+    def rows(self) -> DataFrame:
+        rows = _exploded(self.stored, self.calendar, self.width).drop("window_start")
+        windows = self.stored.sparkSession.createDataFrame(self.windows).drop("_is_broad")
+        return rows.join(F.broadcast(windows), "window_end")
+
+    def screened(self) -> _Panel:
+        return replace(self, windows=self.windows.filter(self.windows["_is_broad"]))
+
+    def run(self, steps: Sequence[Transform]) -> DataFrame:
+        """Send each block the rows of the ``span`` windows that start in it, and slide there."""
+        width, span, chain = self.width, max(1, self.width // 2), _chained(steps)
+        parts = self.parts if steps[0].by_ticker else 1
+        ends, extras = self.calendar.dates[width - 1 :], self._extras(steps[0].totals)
+
+        def slide(key: tuple[int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            block = _in_order(pd.concat(batches).drop(columns="_task"))
+            places, first = block.pop("_place").to_numpy(), key[0] // parts * span
+            for before, end in enumerate(ends[first : first + span], first):
+                if end in extras:
+                    window = block[(places > before) & (places <= before + width)]
+                    yield chain(window.reset_index(drop=True).assign(**extras[end]), end)
+
+        n_blocks = max(1, math.ceil(len(ends) / span))
+        blocks = F.sequence(
+            F.expr(f"greatest(_place - {width}, 0) div {span}"),
+            F.expr(f"least((_place - 1) div {span}, {n_blocks - 1})"),
+        )
+        task = (F.col("_task") * parts + _part(parts)).cast("int")
+        copies = self.calendar.index(self.stored, "_place").withColumn("_task", F.explode(blocks))
+        # Adaptive execution would size partitions by their bytes, which understates their work.
+        n_rows = n_blocks * (span + width - 1) * self.calendar.breadth
+        cores = self.stored.sparkSession.sparkContext.defaultParallelism
+        partitions = min(n_blocks * parts, max(cores, math.ceil(n_rows / _PART_ROWS)))
+        dealt = copies.withColumn("_task", task).repartitionById(partitions, "_task")
+        return dealt.groupBy("_task").applyInPandas(slide, f"window_end date, {steps[-1].schema}")
+
+    def _extras(self, totals: Mapping[str, Column]) -> dict[date, dict]:
+        """For each window, the values of its extra columns."""
+        windows = self.windows.drop_columns("_is_broad")
+        if totals:
+            named = (value.alias(name) for name, value in totals.items())
+            windows = self.rows().groupBy(*windows.column_names).agg(*named).toArrow()
+        return {row.pop("window_end"): row for row in windows.to_pandas().to_dict("records")}
 
-def _window_sums(panel: DataFrame, width: int, sums: Mapping[str, Column]) -> DataFrame:
-    """One row for each ``window_end``. The calendar bounds their number."""
-    per_date = panel.where("date IS NOT NULL").groupBy(F.col("date").alias("window_end"))
-    per_date = per_date.agg(*(value.alias(name) for name, value in sums.items()))
-    dates = Window.orderBy("window_end").rowsBetween(1 - width, 0)
-    return per_date.withColumns({name: F.sum(name).over(dates) for name in sums})
 
+@dataclass(frozen=True)
+class _Results:
+    """Windows as some steps have left them: ``computed`` rows of ``window_end`` and a schema."""
 
-def _windowed(panel: DataFrame, width: int) -> tuple[DataFrame, int]:
-    """The rows of all windows, and a bound on the rows of any one."""
+    computed: DataFrame
+    schema: str
+    parts: int
+    only_broad: bool = False
+
+    def rows(self) -> DataFrame:
+        if not self.only_broad:
+            return self.computed
+        rows = materialize(self.computed)
+        counted = with_date_totals(rows, "window_end", _n=F.count_if(is_complete(rows)))
+        return counted.where(is_broad(F.col("_n"))).drop("_n")
+
+    def screened(self) -> _Results:
+        return replace(self, only_broad=True)
+
+    def run(self, steps: Sequence[Transform]) -> DataFrame:
+        first = steps[0]
+        if first.totals:
+            rows = with_date_totals(materialize(self.rows()), "window_end", **first.totals)
+        elif self.only_broad and not first.by_ticker:
+            rows, steps = self.computed, [Transform(_if_broad, self.schema), *steps]
+        else:
+            rows = self.rows()
+        chain = _chained(steps)
+
+        def run(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
+            return chain(_in_order(window.drop(columns=["window_end", "_part"])), key[0])
+
+        rows = rows.withColumn("_part", _part(self.parts if first.by_ticker else 1))
+        schema = f"window_end date, {steps[-1].schema}"
+        return rows.groupBy("window_end", "_part").applyInPandas(run, schema)
+
+
+def _chained(steps: Sequence[Transform]) -> Callable[[pd.DataFrame, date], pd.DataFrame]:
+    """The steps as one function of an ordered window and its last date."""
+    calls = [(step.function, StructType.fromDDL(step.schema).names) for step in steps]
+
+    def chain(table: pd.DataFrame, end: date) -> pd.DataFrame:
+        for place, (function, columns) in enumerate(calls):
+            if len(table):
+                table = function(_in_order(table) if place else table)
+            if not len(table):
+                return pd.DataFrame()
+            table = table[columns]
+        return table.assign(window_end=end)
+
+    return chain
+
+
+def _in_order(table: pd.DataFrame) -> pd.DataFrame:
+    order = [name for name in BAR_KEY if name in table.columns]
+    return table.reset_index(drop=True).sort_values(order, ignore_index=True)
+
+
+def _if_broad(window: pd.DataFrame) -> pd.DataFrame:
+    return window if window.notna().all(axis=1).sum() > DECILES else window[:0]
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(parts)) if parts > 1 else F.lit(0)
+
+
+def _require_width(width: int) -> None:
     if width < 1:
         raise ValueError(f"a window must span at least one date, not {width}")
-    calendar = Calendar.of(panel)
+
+
+def _exploded(panel: DataFrame, calendar: Calendar, width: int) -> DataFrame:
     windows = zip(count(1), calendar.dates, calendar.dates[width - 1 :])
     first_places = F.sequence(F.col("_place") - (width - 1), "_place")
-    rows = (
+    return (
         calendar.index(panel, "_place")
         .withColumn("_first_place", F.explode(first_places))
         .join(F.broadcast(local_table(panel.sparkSession, windows, _WINDOWS)), "_first_place")
         .select("window_start", "window_end", *panel.columns)
     )
-    return rows, width * calendar.breadth

@@ -1,16 +1,21 @@
 """Jobs on sliding windows of trading dates, which also show how to plug in one's own code."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.quantiles import DECILES
+from factorloom.operators.returns import return_panel
 from factorloom.operators.windows import PortfolioBuilder, SlidingWindows, Transform, window_rows
-from factorloom.plans.common import whole_panel
+from factorloom.plans.common import FIVE_YEARS, whole_panel
+from factorloom.sources.dataset import Dataset
 
 WIDTH = 12
 REVERSAL_WIDTH = 23
+MOMENTUM_WIDTH = 231
 _LEAST_VOLATILITY = 1e-9
 
 
@@ -43,9 +48,19 @@ def window_custom_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted daily reversal deciles, by a pandas signal and a builder with its own columns."""
     panel = whole_panel(spark, data_dir, "daily", read_once=True).select("date", "ticker", "ret")
     columns = "date date, ticker string, rev double"
-    signal = Transform(_reversal_on_last_date, columns, by_ticker=True)
+    signal = Transform(partial(_last_signals, "rev", REVERSAL_WIDTH), columns, by_ticker=True)
     windows = SlidingWindows.over(panel, REVERSAL_WIDTH).transform(signal).without_thin_windows()
-    return windows.portfolios(PortfolioBuilder(_reversal_deciles, f"{columns}, bin int"))
+    return windows.portfolios(PortfolioBuilder(partial(_deciles, "rev"), f"{columns}, bin int"))
+
+
+def window_momentum_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily momentum's positions by a pandas signal, screen and builder that share one task."""
+    panel = return_panel(Dataset(spark, data_dir).bars("daily", *FIVE_YEARS), read_once=True)
+    key = "date date, ticker string"
+    signal = Transform(partial(_last_signals, "mom", MOMENTUM_WIDTH), f"{key}, mom double")
+    windows = SlidingWindows.over(panel.drop("base_date"), MOMENTUM_WIDTH).transform(signal)
+    legs = PortfolioBuilder(_winners_and_losers, f"{key}, weight double")
+    return windows.without_thin_windows().portfolios(legs).select("date", "ticker", "weight")
 
 
 def _monthly_returns(spark: SparkSession, data_dir: str, read_once: bool = False) -> DataFrame:
@@ -69,18 +84,25 @@ def _equal_and_inverse_volatility(window: pd.DataFrame) -> list[pd.DataFrame]:
     return [members.assign(weight=1.0), members.assign(weight=1 / members["volatility"])]
 
 
-def _reversal_on_last_date(window: pd.DataFrame) -> pd.DataFrame:
-    tickers, rets = window["ticker"].to_numpy(), window["ret"].to_numpy()
-    lookback = REVERSAL_WIDTH - 1
+def _last_signals(name: str, width: int, window: pd.DataFrame) -> pd.DataFrame:
+    """On the window's last date, each ticker's sum of the log returns on all the dates before."""
+    tickers, rets, lookback = window["ticker"].to_numpy(), window["ret"].to_numpy(), width - 1
     # A ticker has every date of the window just if its first and last row lie that far apart.
     firsts = np.flatnonzero(tickers[:-lookback] == tickers[lookback:])
     past = rets[firsts[:, None] + np.arange(lookback)]
-    rev = np.log1p(np.where((past > -1) & (past < np.inf), past, np.nan)).sum(axis=1).round(10)
-    return window.iloc[firsts + lookback].assign(rev=rev).dropna().drop(columns="ret")
+    sums = np.log1p(np.where((past > -1) & (past < np.inf), past, np.nan)).sum(axis=1).round(10)
+    return window.iloc[firsts + lookback].assign(**{name: sums}).dropna()
 
 
-def _reversal_deciles(window: pd.DataFrame) -> list[pd.DataFrame]:
+def _deciles(signal: str, window: pd.DataFrame) -> list[pd.DataFrame]:
     places = ((len(window) - 1) * np.arange(1, DECILES) + DECILES // 2) // DECILES
-    bins = np.sort(window["rev"])[places].searchsorted(window["rev"])
+    bins = np.sort(window[signal])[places].searchsorted(window[signal])
     binned = window.assign(bin=bins)
     return [binned[bins == number] for number in range(DECILES)]
+
+
+def _winners_and_losers(window: pd.DataFrame) -> list[pd.DataFrame]:
+    losers, *_, winners = _deciles("mom", window)
+    if winners.empty:
+        return []
+    return [winners.assign(weight=1 / len(winners)), losers.assign(weight=-1 / len(losers))]

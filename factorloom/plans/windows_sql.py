@@ -1,6 +1,7 @@
 """Expected results of the jobs on sliding windows."""
 
 from factorloom.plans import common_sql as sql
+from factorloom.plans.portfolios_sql import MOMENTUM_BOOK_DAILY
 
 CALENDAR_WINDOWS = f"""
     SELECT window_start, window_end, ticker, date, ret
@@ -30,3 +31,5 @@ WINDOW_PORTFOLIO_GENERATOR = f"""
 WINDOW_CUSTOM_PORTFOLIOS = f"""
     SELECT date AS window_end, bin AS portfolio_id, date, ticker, rev, bin
     FROM ({sql.binned(sql.signals(sql.DAILY, rev=22), "rev")})"""
+
+WINDOW_MOMENTUM_BOOK = MOMENTUM_BOOK_DAILY

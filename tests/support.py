@@ -96,6 +96,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute a DataFrame, and tell how many rows each of its shuffles took, the last one first."""
+    rows.collect()
+    pending, counts = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+    return counts
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[Limit | str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,5 +1,7 @@
 """Sliding windows and the pandas code that users run on them."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +10,11 @@ from factorloom.operators.deciles import decile_portfolios
 from factorloom.operators.returns import return_panel
 from factorloom.operators.signals import complete_signals
 from factorloom.operators.windows import PortfolioBuilder, SlidingWindows, Transform, window_rows
+from factorloom.plans.portfolios import momentum_book_daily
+from factorloom.plans.windows import window_momentum_book
 from factorloom.settings import MAX_GROUP_ROWS
-from tests.support import assert_same_rows, closes, column, day, settings, tuples
+from factorloom.sources.scratch import scratch_folder, scratch_scope
+from tests.support import assert_same_rows, closes, column, day, settings, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -123,3 +128,53 @@ def test_a_builder_may_return_any_number_of_portfolios(panel):
     portfolios = SlidingWindows.over(panel, 1).portfolios(PortfolioBuilder(one_per_ticker))
     expected = [(1, 1), (2, 1), (4, 0), (4, 1), (5, 1), (6, 0), (6, 1)]
     assert tuples(portfolios, "window_end", "portfolio_id") == [(day(n), p) for n, p in expected]
+
+
+@pytest.mark.parametrize("by_ticker", [False, True])
+def test_a_row_is_shuffled_at_most_three_times_however_wide_the_window(spark, by_ticker):
+    windows = SlidingWindows.over(grid(spark, tickers=6, dates=700), 231)
+    counted = windows.transform(count_rows(by_ticker)).rows
+    (shuffled,) = shuffled_rows(counted)
+    assert shuffled <= 3 * 6 * 700
+    sizes = tuples(counted.groupBy("window_end").sum())
+    assert sizes == [(day(n), 6 * 231) for n in range(231, 701)]
+
+
+@pytest.mark.parametrize("width", [1, 2, 7, 12, 47, 48])
+def test_sliding_in_a_task_gives_the_windows_that_copying_gives(market, width):
+    panel = return_panel(market.bars("monthly")).drop("base_date")
+    unchanged = Transform(lambda window: window, "ticker string, date date, ret double")
+    slid = SlidingWindows.over(panel, width).transform(unchanged).rows
+    assert_same_rows(slid, window_rows(panel, width).drop("window_start"))
+
+
+def test_momentum_as_callbacks_is_the_built_in_book_and_stores_only_the_panel(spark, market):
+    with scratch_scope(spark):
+        book = window_momentum_book(spark, market.folder)
+        (shuffled,) = shuffled_rows(book)
+        (stored,) = Path(scratch_folder(spark, "any").parent.address[1]).iterdir()
+        assert shuffled <= 3 * spark.read.parquet(str(stored)).count()
+        assert_same_rows(book, momentum_book_daily(spark, market.folder))
+
+
+@pytest.mark.parametrize("first_by_ticker", [False, True])
+@pytest.mark.parametrize("last_by_ticker", [False, True])
+def test_the_screen_counts_whole_windows_between_any_steps(spark, first_by_ticker, last_by_ticker):
+    panel = closes(spark, LAST=[1, None, 1], **{f"T{n}": [1, 1, 1] for n in range(10)})
+    schema = "ticker string, close double"
+    first = Transform(lambda window: window.assign(dropped=None), schema, {}, first_by_ticker)
+    screened = SlidingWindows.over(panel, 1).transform(first).without_thin_windows()
+    counted = screened.transform(count_rows(last_by_ticker)).rows
+    assert tuples(counted.groupBy("window_end").sum()) == [(day(1), 11), (day(3), 11)]
+
+
+def test_a_first_step_gets_sums_and_totals_of_the_screened_windows(spark):
+    panel = closes(spark, **{f"T{n}": [n, 10 * n, None if n else 0] for n in range(6)})
+    step = Transform(lambda window: window[:1], "n long, top double", {"top": F.max("close")})
+    windows = SlidingWindows.over(panel, 2, n=F.count("close")).without_thin_windows()
+    assert tuples(windows.transform(step).rows) == [(day(2), 12, 50)]
+
+
+def test_an_empty_panel_has_no_windows(panel):
+    windows = SlidingWindows.over(panel.limit(0), 3, n=F.count("close")).without_thin_windows()
+    assert windows.rows.isEmpty() and windows.transform(count_rows(by_ticker=True)).rows.isEmpty()
