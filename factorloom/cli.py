@@ -22,6 +22,7 @@ from factorloom.streaming.bars import LatestBars, MonthEndCloses
 from factorloom.streaming.monitor import FeedMonitor
 from factorloom.streaming.signals import LivePortfolio, ReversalSignal
 from factorloom.warehouse.ingest import ingest_bars, ingest_new_files
+from factorloom.warehouse.merge import restate_splits
 from factorloom.warehouse.store import Warehouse
 
 LIVE_JOBS = {
@@ -66,6 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--refresh-universe", action="store_true", help="renew the universe first")
     ingest.set_defaults(command=_ingest)
 
+    restate = commands.add_parser("restate", help="merge the feed on the newest split basis")
+    restate.add_argument("--frequency", choices=FREQUENCY_NAMES, default="daily")
+    restate.add_argument("--data", required=True, help=data_help)
+    restate.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    restate.set_defaults(command=_restate)
+
     backtest = commands.add_parser("backtest", parents=[span], help="backtest a strategy")
     backtest.add_argument("strategy", choices=STANDARD_STRATEGIES)
     source = backtest.add_mutually_exclusive_group(required=True)
@@ -111,6 +118,13 @@ def _ingest(options: argparse.Namespace) -> None:
         ingest_new_files(warehouse, data.landing(), records, options.frequency)
 
 
+def _restate(options: argparse.Namespace) -> None:
+    data = Dataset(build_session(), options.data)
+    core = Warehouse(Folder(data.spark, options.warehouse)).core_table(options.frequency)
+    factors = restate_splits(core, data.feed(), options.frequency)
+    _show("Rescaled bars", factors.groupBy("ticker", "factor").count().orderBy("ticker", "factor"))
+
+
 def _backtest(options: argparse.Namespace) -> None:
     spark = build_session()
     if options.data:

@@ -63,6 +63,14 @@ def last_delivered(bars: DataFrame) -> DataFrame:
     return last_per(bars, BAR_KEY, ARRIVAL)
 
 
+def last_in_each_batch(feed: DataFrame, frequency: Frequency | str) -> DataFrame:
+    """Each batch's final version of the bars that it asked for, with its start and end date."""
+    dates = ["start_date", "end_date"]
+    asked = of_frequency(feed, frequency).where(in_batch_range() & (F.col("symbol") != ""))
+    bars = normalize(asked, [*dates, *ARRIVAL])
+    return last_per(bars, [*BAR_KEY, *dates], ARRIVAL).drop(*ARRIVAL)
+
+
 def with_rejection_reason(feed: DataFrame, records: DataFrame) -> DataFrame:
     """One row per delivery with ``reason``: the first check that it fails, or else null."""
     known = records.select("symbol").distinct().withColumn("known", F.lit(True))

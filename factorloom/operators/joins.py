@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.settings import MAX_BROADCAST_ROWS
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import measured
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and mark it for broadcast only if they are few."""
-    is_small = stored.count() <= MAX_BROADCAST_ROWS.of(stored.sparkSession)
+def broadcast_if_small(stored: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, only if their ``count`` is small."""
+    count = stored.count() if count is None else count
+    is_small = count <= MAX_BROADCAST_ROWS.of(stored.sparkSession)
     return F.broadcast(stored) if is_small else stored
 
 
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """Store computed narrow rows, counting them on the way, and mark them for broadcast if few."""
+    stored, (count,) = measured(lookup, F.count("*"))
+    return broadcast_if_small(stored, count)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -23,7 +30,7 @@ def join_lookup(
     The lookup is stored first. Adaptive execution splits a hot key over many tasks when the other
     side is a plain scan, but not when it is the aggregate that usually produces a lookup.
     """
-    return rows.join(broadcast_if_small(materialize(lookup)), list(on), how)
+    return rows.join(stored_lookup(lookup), list(on), how)
 
 
 def join_salted(
@@ -35,7 +42,7 @@ def join_salted(
     of input each pick up a long array.
     """
     salts = F.ceil(F.count("*") / rows_per_task).alias("_salts")
-    hot = broadcast_if_small(materialize(rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1)))
+    hot = stored_lookup(rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1))
     copies = F.coalesce("_salts", F.lit(1))
     own_salt = F.pmod(F.xxhash64(*rows.columns), copies)
     every_salt = F.explode(F.sequence(F.lit(0), copies - 1))

@@ -27,7 +27,13 @@ from factorloom.warehouse.ingest import (
     stage_request,
 )
 from factorloom.warehouse.landing import RawArchive
-from factorloom.warehouse.merge import apply_corrections, compact, insert_new, unseen
+from factorloom.warehouse.merge import (
+    apply_corrections,
+    compact,
+    insert_new,
+    restate_splits,
+    unseen,
+)
 
 # A range across batches, an open one that overlaps it, and one from before the feed began.
 REQUESTS = (
@@ -131,6 +137,17 @@ def upsert_restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return core.read().join(changes, BAR_KEY, "left").fillna({"action": "kept"})
 
 
+def restate_split_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both core tables merged with the feed on the newest split basis, and each bar's factor."""
+    data, tables = Dataset(spark, data_dir), []
+    for frequency in Frequency:
+        core = warehouse_with_bars(data, frequency.value).core_table(frequency)
+        factors = restate_splits(core, data.feed(), frequency)
+        bars = core.read().join(factors, BAR_KEY, "left").fillna({"factor": 1.0})
+        tables.append(bars.select(F.lit(frequency.value).alias("frequency"), "*"))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def compact_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the daily core table by ticker and date, without repeats, and number its rows."""
     return compact(Dataset(spark, data_dir).bars("daily"), scratch_folder(spark, "compacted"))

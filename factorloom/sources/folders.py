@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
-from functools import cache
+from contextlib import contextmanager
+from functools import cache, cached_property
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
@@ -12,21 +12,21 @@ from pyspark.sql import SparkSession
 
 
 @cache
-def _path_class(jvm: JVMView) -> JavaClass:
-    return jvm.org.apache.hadoop.fs.Path
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
 
 
 class Folder:
     """A path that can be inspected and moved, but not removed."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._location = _path_class(spark._jvm)(str(path))
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._location.toString()
+    def __init__(self, spark: SparkSession, path: str, parent: Folder | None = None):
+        self.spark, self.path, self._parent = spark, str(path), parent
+        if parent is None:
+            self.path = self._location.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        parent = None if "/" in name else self
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", parent)
 
     @property
     def name(self) -> str:
@@ -36,7 +36,7 @@ class Folder:
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""
-        return Folder(self.spark, self._qualified().getParent().toString())
+        return self._parent or Folder(self.spark, self._qualified().getParent().toString())
 
     @property
     def address(self) -> tuple[str, str]:
@@ -51,28 +51,22 @@ class Folder:
         """The sorted names of the entries that start with ``prefix``, if the folder exists."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Joined in the JVM, the entries cross to Python in one call rather than in several each.
+        paths = self._java("fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        paths = _java_class(self.spark._jvm, "scala.Predef").genericWrapArray(paths)
+        names = (path.rpartition("/")[2] for path in paths.mkString("/./").split("/./") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
-    def children(self, prefix: str) -> list[Folder]:
-        """The entries that ``names`` lists."""
-        return [self / name for name in self.names(prefix)]
-
-    def write_note(self, name: str, text: str) -> None:
-        """Put a small new text file into the folder."""
-        with closing(self._files.create((self / name)._location, False)) as stream:
-            stream.write(text.encode())
-
-    def read_note(self, name: str) -> str:
-        """The text that ``write_note`` stored."""
-        with closing(self._files.open((self / name)._location)) as stream:
-            return stream.readAllBytes().decode()
+    def made(self) -> Folder:
+        """This folder, after creating it if need be."""
+        self._files.mkdirs(self._location)
+        return self
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder in one step. The target must not exist."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._files.mkdirs(target.parent._location)
+        target.parent.made()
         if not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -92,6 +86,19 @@ class Folder:
         finally:
             draft.discard()
 
+    @cached_property
+    def _location(self) -> JavaObject:
+        return self._java("fs.Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        if self._parent is not None:
+            return self._parent._files
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, name: str) -> JavaClass:
+        return _java_class(self.spark._jvm, f"org.apache.hadoop.{name}")
+
     def _qualified(self) -> JavaObject:
         return self._files.makeQualified(self._location)
 
@@ -100,8 +107,8 @@ class OwnFolder(Folder):
     """A new, uniquely named folder made by this run. No other kind is ever removed."""
 
     def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
-        self._files.mkdirs(self._location)
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}", parent)
+        self.made()
 
     def rename(self, name: str) -> None:
         """Take another name, which must be free, in one step."""

@@ -4,16 +4,19 @@ A result that several branches of a job read is written there once. Unlike a cac
 table survives the loss of any executor, and it cuts the lineage of iterative jobs.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from factorloom.sources.folders import Folder, OwnFolder
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
@@ -64,17 +67,30 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize`` rows, and take some aggregates of them on the way, without a further job."""
+    observation = Observation()
+    named = {str(place): aggregate for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *(a.alias(name) for name, a in named.items())))
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder or, if it has none, a folder in its SQL warehouse."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and spark.sparkContext.master.split("[")[0] != "local":
+    if _may_be_unshared(spark, warehouse):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"{warehouse}/_scratch"
 
 
+def _may_be_unshared(spark: SparkSession, uri: str) -> bool:
+    return uri.startswith("file:") and spark.sparkContext.master.split("[")[0] != "local"
+
+
 @contextmanager
 def _writing_to(folder: Folder) -> Iterator[None]:
     outer = _scope.set(folder)
@@ -92,4 +108,6 @@ def _current_folder(spark: SparkSession) -> Folder:
 def _application_folder(spark: SparkSession, root: str) -> Folder:
     folder = OwnFolder(Folder(spark, root), "factorloom")
     folder.discard_on_exit()
+    if _may_be_unshared(spark, folder.address[0]):
+        log.warning("%s is a local path; it must be a mount that all executors share", root)
     return folder

@@ -1,19 +1,20 @@
 """Parquet tables with a declared schema, for one writer at a time and any number of readers.
 
-Every write goes once into a folder of its own, which appears in one rename::
+Every write goes once into a folder of its own, which appears in one rename. Its name ends with the
+first and last period that it holds, so a read opens only the writes that touch its dates::
 
-    0000000000-all/period=2024-01-01/      the table as it was created or last overwritten
-    0000000001-add/period=2024-02-01/      appended rows
-    0000000002-replace/period=2024-02-01/  these rows count in place of that period's earlier ones
+    0000000000-all_2023-01-01_2024-01-01/period=2024-01-01/       as created or last overwritten
+    0000000001-add_2024-02-01_2024-02-01/period=2024-02-01/       appended rows
+    0000000002-replace_2024-02-01_2024-02-01/period=2024-02-01/   in place of that period's rows
 
 Nothing is changed in place, so wherever a writer stops, a reader gets all old or all new rows.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,9 @@ from factorloom.sources.local import local_table
 _PERIOD = "period"
 _UNDATED = "undated"
 
+# Whether any period from a first to a last one is wanted.
+_Wanted = Callable[[str, str], bool]
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -46,6 +50,14 @@ class Partitioning:
         return date(day.year, day.month if self.unit == "month" else 1, 1).isoformat()
 
 
+@dataclass(frozen=True)
+class Appended:
+    """The ``rows`` that a table has gained, and their ``count`` as taken during the write."""
+
+    rows: DataFrame
+    count: int
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of writes. Its partition column is derived on write and hidden on read."""
@@ -63,20 +75,26 @@ class Table:
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """All rows or, for a partitioned table, those of a date range that includes both ends."""
         if start is None and end is None:
-            return self._scan(lambda period: True)
+            return self._scan(_any_period)
         if self.partitioning is None:
             raise ValueError(f"{self.folder.path} is not partitioned by a date")
-        first, last = map(self.partitioning.of, (start or date.min, end or date.max))
-        rows = self._scan(lambda period: first <= period <= last)
+        earliest, latest = map(self.partitioning.of, (start or date.min, end or date.max))
+        rows = self._scan(lambda first, last: first <= latest and earliest <= last)
         return rows.where(within(self.partitioning.column, start, end))
 
+    def periods(self) -> Column:
+        """An aggregate of the partitions that rows fall into: at most one per calendar month."""
+        return F.collect_set(self.partitioning.of_rows() if self.partitioning else F.lit(""))
+
+    def read_periods(self, periods: Collection[str]) -> DataFrame:
+        """The stored rows of just these ``periods``."""
+        return self._scan(lambda first, last: any(first <= period <= last for period in periods))
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` would fall into."""
         if self.partitioning is None:
             return self.read()
-        # At most one value per calendar month.
-        touched = {row[0] for row in rows.select(self.partitioning.of_rows()).distinct().collect()}
-        return self._scan(lambda period: period in touched)
+        return self.read_periods(rows.agg(self.periods()).first()[0])
 
     def create(self, rows: DataFrame | None = None) -> bool:
         """Write the table unless it exists, empty if no rows are given. Tell whether it was new."""
@@ -85,14 +103,14 @@ class Table:
         self._commit("all", self._files([], self.schema) if rows is None else rows)
         return True
 
-    def append(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
-        """Add rows as they are, without reading what is stored, and return them as written.
+    def append(self, rows: DataFrame, notes: Sequence[str] = ()) -> Appended:
+        """Add rows as they are, without reading what is stored. No rows leave no trace.
 
         ``notes`` names further columns, such as a row's origin, which only the returned rows show.
         """
-        self._require()
-        written = self._commit("add", rows, notes)
-        return self._files([written.path], rows.schema).select(*rows.columns)
+        self._require(self._writes())
+        paths, count = self._commit("add", rows, notes)
+        return Appended(self._files(paths, rows.schema).select(*rows.columns), count)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The new ones may be derived from the table itself."""
@@ -120,72 +138,90 @@ class Table:
         A writer removes its own one write later, which gives readers time to finish. Those of
         other runs are left to the owner's retention policy.
         """
-        writes = self._writes()
+        return [self.folder / write for write in self._superseded(self._writes())]
+
+    def _superseded(self, writes: Sequence[str]) -> list[str]:
         # Even without rows of its own, the last overwrite is what hides all writes before it.
-        current = {max((write for write in writes if write.endswith("-all")), default=None)}
-        current = current.union(*self._parts().values())
-        return [self.folder / write for write in writes[:-1] if write not in current]
-
-    def _commit(self, kind: str, rows: DataFrame, notes: Sequence[str] = ()) -> Folder:
-        writer = self._writer(rows, notes)
-        number = max((int(write.partition("-")[0]) + 1 for write in self._writes()), default=0)
-        expired = {folder.name for folder in self.superseded()} if self._own else set()
+        current = {max((write for write in writes if _kind(write) == "all"), default=None)}
+        current = current.union(*self._parts(writes, _any_period).values())
+        return [write for write in writes[:-1] if write not in current]
+
+    def _commit(self, kind: str, rows: DataFrame, notes: Sequence[str] = ()) -> tuple[list, int]:
+        """Make a write visible. Return its path, unless there was nothing to add, and its size."""
+        rows, written, writes = self._gathered(rows, notes), Observation(), self._writes()
+        # Only in a job's last stage does a task that is run twice count once.
+        writer = rows.observe(written, F.count("*").alias("rows")).write.mode("append")
         draft = OwnFolder(self.folder, ".draft")
         try:
-            writer.mode("append").parquet(draft.path)
+            writer.parquet(draft.path, partitionBy=_PERIOD if self.partitioning else None)
         except BaseException:
             draft.discard()
             raise
-        draft.rename(f"{number:010d}-{kind}")
+        if not (count := written.get["rows"]) and writes and kind != "all":
+            draft.discard()
+            return [], 0
+
+        number = int(writes[-1].partition("-")[0]) + 1 if writes else 0
+        periods = self._periods_under(draft)
+        dated = [period for period in periods if period not in ("", _UNDATED)]
+        span = [*dated[:1], *dated[-1:], *[_UNDATED] * (_UNDATED in periods)]
+        draft.rename("_".join([f"{number:010d}-{kind}", *span]))
+        self._listed[draft.name] = periods
         self._own.append(draft)
+
+        expired = set(self._superseded([write for write in writes if write >= self._own[0].name]))
         for folder in [own for own in self._own if own.name in expired]:
             self._own.remove(folder)
             folder.discard()
-        return draft
+        return [draft.path], count
 
-    def _writer(self, rows: DataFrame, notes: Sequence[str]) -> DataFrameWriter:
+    def _gathered(self, rows: DataFrame, notes: Sequence[str]) -> DataFrame:
         """Check the rows against the schema and gather them into evenly sized files."""
         expected = {column.name: column.dataType.simpleString() for column in self.schema}
         if sorted(pair for pair in rows.dtypes if pair[0] not in notes) != sorted(expected.items()):
             raise ValueError(f"{self.folder.path} holds {expected}, not {dict(rows.dtypes)}")
         rows = rows.select(*expected, *notes)
         if self.partitioning is None:
-            return rows.write
+            return rows
         rows = rows.withColumn(_PERIOD, self.partitioning.of_rows())
         # Unlike repartitioning, rebalancing spreads an oversized period over many tasks.
-        gathered = rows.hint("rebalance", _PERIOD) if self.partitioning.gather else rows
-        return gathered.write.partitionBy(_PERIOD)
+        return rows.hint("rebalance", _PERIOD) if self.partitioning.gather else rows
 
     def _writes(self) -> list[str]:
         return [name for name in self.folder.names() if name[0].isdigit()]
 
-    def _parts(self) -> dict[str, list[str]]:
-        """For each period the writes whose rows count. A flat table has one nameless period."""
+    def _parts(self, writes: Sequence[str], is_wanted: _Wanted) -> dict[str, list[str]]:
+        """For each wanted period the writes whose rows count. A flat table has a nameless one."""
         parts: dict[str, list[str]] = {}
         settled = set()
-        for write in reversed(self._writes()):
-            names = self._periods_in(write) if self.partitioning else [""]
-            for name in set(names) - settled:
-                parts.setdefault(name, []).append(write)
-            if write.endswith("-all"):
+        for write in reversed(writes):
+            periods = self._periods_in(write) if _may_hold(write, is_wanted) else []
+            for period in periods:
+                if period not in settled and is_wanted(period, period):
+                    parts.setdefault(period, []).append(write)
+            if _kind(write) == "all":
                 break
-            if write.endswith("-replace"):
-                settled.update(names)
+            if _kind(write) == "replace":
+                settled.update(periods)
         return parts
 
     def _periods_in(self, write: str) -> list[str]:
         """A write never changes, so a long-lived job lists each only once."""
         if write not in self._listed:
-            self._listed[write] = (self.folder / write).names(f"{_PERIOD}=")
+            self._listed[write] = self._periods_under(self.folder / write)
         return self._listed[write]
 
-    def _scan(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        self._require()
+    def _periods_under(self, write: Folder) -> list[str]:
+        if self.partitioning is None:
+            return [""]
+        return [name.partition("=")[2] for name in write.names(f"{_PERIOD}=")]
+
+    def _scan(self, is_wanted: _Wanted) -> DataFrame:
+        self._require(writes := self._writes())
         paths = (
-            f"{self.folder.path}/{write}/{name}"
-            for name, writes in self._parts().items()
-            if is_wanted(name.removeprefix(f"{_PERIOD}="))
-            for write in writes
+            f"{self.folder.path}/{write}/{period and f'{_PERIOD}={period}'}"
+            for period, holders in self._parts(writes, is_wanted).items()
+            for write in holders
         )
         return self._files(paths, self.schema)
 
@@ -195,14 +231,32 @@ class Table:
             return local_table(spark, [], schema)
         return spark.read.schema(schema).parquet(*paths)
 
-    def _require(self) -> None:
-        if not self.exists():
+    def _require(self, writes: Sequence[str]) -> None:
+        if not writes:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
 
 
 def stored_once(folder: Folder, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the plain Parquet files in ``folder``. Only on first use is ``build`` called."""
+    reader = folder.spark.read
     if not folder.exists():
+        rows = build()
         with folder.drafted() as draft:
-            build().write.parquet(draft.path)
-    return folder.spark.read.parquet(folder.path)
+            rows.write.parquet(draft.path)
+        reader = reader.schema(rows.schema)
+    return reader.parquet(folder.path)
+
+
+def _any_period(first: str, last: str) -> bool:
+    return True
+
+
+def _kind(write: str) -> str:
+    return write.partition("_")[0].partition("-")[2]
+
+
+def _may_hold(write: str, is_wanted: _Wanted) -> bool:
+    """Whether a write's name leaves it possible that it has a wanted period."""
+    span = write.split("_")[1:]
+    has_dated = len(span) > 1 and is_wanted(*span[:2])
+    return not span or has_dated or (_UNDATED in span and is_wanted(_UNDATED, _UNDATED))

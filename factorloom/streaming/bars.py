@@ -44,7 +44,7 @@ class LiveIngest(LiveJob):
         return first_delivered(in_universe(rows, self._universe)).drop(*ARRIVAL)
 
     def apply(self, rows: DataFrame, step: int) -> None:
-        self.inserted_by_step[step] = insert_new(self._core, rows).count()
+        self.inserted_by_step[step] = insert_new(self._core, rows).count
         log.info("step %d inserted %d bars", step, self.inserted_by_step[step])
 
     def result(self) -> DataFrame:

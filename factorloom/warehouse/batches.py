@@ -1,42 +1,116 @@
-"""Writing raw rows into one directory per batch."""
+"""Raw rows filed by batch, so that any one batch is found without listing another."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorloom.operators.feed import REQUEST
 from factorloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from factorloom.sources.folders import Folder, OwnFolder
 from factorloom.sources.local import local_table
-from factorloom.sources.schemas import DATE, LONG, TEXT, schema_of
+from factorloom.sources.schemas import BAR_FEED, DATE, INT, LONG, TEXT, schema_of
 
-_BATCHES = schema_of(frequency=TEXT, start_date=DATE, end_date=DATE, batch=TEXT, batch_rows=LONG)
+_SLOTS = schema_of(frequency=TEXT, start_date=DATE, end_date=DATE, slot=INT, slot_rows=LONG)
+_FILED = StructType([*BAR_FEED, *schema_of(batch=TEXT, part=TEXT)])
+_LISTING = (
+    "path string, modificationTime timestamp, length long, content binary, "
+    "batch string, part string"
+)
 
 
-class Summary(NamedTuple):
-    """The name that some rows are filed under, with their number and a checksum."""
+class Batch(NamedTuple):
+    """The rows that are filed under one name: their number, a checksum, and their ``REQUEST``s."""
 
-    name: str
     rows: int
     checksum: float
+    requests: list[tuple]
 
+    @property
+    def fingerprint(self) -> str:
+        """A label that changes when the batch gains or loses a row."""
+        return f"{self.rows}x{self.checksum:.0f}"
 
-def batches_in(feed: DataFrame, name: Column) -> dict[tuple, Summary]:
-    """A summary for each ``REQUEST``. Those are date ranges, and do not multiply with the rows."""
-    summary = F.struct(name, F.count("*"), F.sum(F.hash("bar_id").cast("double")))
-    return {row[:-1]: Summary(*row[-1]) for row in feed.groupBy(*REQUEST).agg(summary).collect()}
 
+@dataclass(frozen=True)
+class BatchFolders:
+    """Raw rows under ``batch=<name>/part=<label>``. A part appears whole and never changes."""
 
-def batch_writer(rows: DataFrame, batches: Mapping[tuple, Summary]) -> DataFrameWriter:
-    """A writer of just these batches. A small one gets one file, and a large one many tasks."""
+    folder: Folder
+
+    def part(self, batch: str, label: str) -> Folder:
+        """The place of one part, whether or not it exists."""
+        return self._of(batch) / f"part={label}"
+
+    def labels(self, batch: str) -> list[str]:
+        """The sorted labels of a batch's parts."""
+        return [name.removeprefix("part=") for name in self._of(batch).names("part=")]
+
+    def parts(self) -> DataFrame:
+        """The ``batch`` and the label of every ``part`` with rows, as Spark lists them."""
+        if not self.folder.exists():
+            return local_table(self.folder.spark, [], _FILED).select("batch", "part")
+        files = self.folder.spark.read.load(self.folder.path, "binaryFile", _LISTING)
+        return files.select("batch", "part").distinct()
+
+    def read(self, parts: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+        """The rows of all parts, or of these pairs of batch and label, each with its ``batch``."""
+        if parts is None:
+            paths = [self.folder.path] * self.folder.exists()
+        else:
+            paths = [self.part(*part).path for part in parts]
+        if not paths:
+            return local_table(self.folder.spark, [], _FILED).drop("part")
+        reader = self.folder.spark.read.schema(_FILED).option("basePath", self.folder.path)
+        return reader.parquet(*paths).drop("part")
+
+    def _of(self, batch: str) -> Folder:
+        return self.folder / f"batch={escaped(batch)}"
+
+
+def escaped(name: str) -> str:
+    """A name as the value in a partition's path, from which Spark reads it back unchanged."""
+    return re.sub(r"[^\w.\x80-\U0010ffff-]", lambda sign: f"%{ord(sign[0]):02X}", name)
+
+
+def batches_in(feed: DataFrame, name: Column) -> dict[str, Batch]:
+    """The batches by name. They answer date ranges, and do not multiply with the rows."""
+    checksum = F.sum(F.hash("bar_id").cast("double"))
+    summaries = feed.groupBy(*REQUEST).agg(F.struct(name, F.count("*"), checksum)).collect()
+    batches: dict[str, Batch] = {}
+    for *request, (filed_as, rows, hashes) in summaries:
+        known = batches.get(filed_as, Batch(0, 0.0, []))
+        requests = [*known.requests, tuple(request)]
+        batches[filed_as] = Batch(known.rows + rows, known.checksum + hashes, requests)
+    return batches
+
+
+def write_batches(
+    rows: DataFrame, batches: Mapping[str, Batch], within: Folder, target: Callable[[str], Folder]
+) -> None:
+    """Write just these batches in one job, and then rename each to the ``target`` of its name.
+
+    A small batch gets one file, and a large one many tasks.
+    """
     spark = rows.sparkSession
-    listed = [(*request, batch.name, batch.rows) for request, batch in batches.items()]
-    sizes = local_table(spark, listed, _BATCHES)
-    if len(batches) <= MAX_BROADCAST_ROWS.of(spark):
-        sizes = F.broadcast(sizes)
-    tasks = F.ceil(F.col("batch_rows") / MAX_GROUP_ROWS.of(spark))
+    numbered = enumerate(batches.values())
+    listed = [(*request, n, batch.rows) for n, batch in numbered for request in batch.requests]
+    slots = local_table(spark, listed, _SLOTS)
+    if len(listed) <= MAX_BROADCAST_ROWS.of(spark):
+        slots = F.broadcast(slots)
+    tasks = F.ceil(F.col("slot_rows") / MAX_GROUP_ROWS.of(spark))
     # Copies of one delivery share a salt. Should they be many, rebalancing splits them by size.
-    salted = rows.join(sizes, REQUEST).withColumn("salt", F.pmod(F.xxhash64("bar_id"), tasks))
-    spread = salted.hint("rebalance", *REQUEST, "salt").drop("salt", "batch_rows")
-    return spread.write.partitionBy("batch")
+    salted = rows.join(slots, REQUEST).withColumn("salt", F.pmod(F.xxhash64("bar_id"), tasks))
+    spread = salted.hint("rebalance", "slot", "salt").drop("salt", "slot_rows")
+
+    draft = OwnFolder(within, ".draft")
+    try:
+        spread.write.parquet(draft.path, mode="append", partitionBy="slot")
+        for slot, name in enumerate(batches):
+            (draft / f"slot={slot}").made().move_to(target(name))
+    finally:
+        draft.discard()

@@ -3,19 +3,18 @@
 Each of the three steps can be repeated, so a run that was stopped anywhere is finished by starting
 it again. All batches of a run are handled together, by a fixed number of Spark jobs::
 
-    stage/<frequency>/load=<id>/batch=<name>/      raw rows that wait to be merged
-    archive/<frequency>/load=<id>/batch=<name>/    the same folders, moved once they are merged
+    stage/<frequency>/offer=<fingerprint>_<name>/           raw rows that wait to be merged
+    archive/<frequency>/batch=<name>/part=<fingerprint>/    the same folders, once they are merged
 
-A load notes the size and checksum of each batch as it was offered. A batch that is offered again
-unchanged is recognized by that note, without reading the archive.
+The fingerprint is the size and checksum of a batch as it was offered. Whether an offer was merged
+before is thus looked up under the batch's own name, at a cost that no earlier load adds to.
 """
 
-import json
 import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from uuid import uuid4
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,17 +35,16 @@ from factorloom.operators.universe import in_universe
 from factorloom.sources.folders import Folder
 from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_FEED, INSTANT, LONG, MEASURES, TEXT, schema_of
-from factorloom.sources.tables import Table, stored_once
-from factorloom.warehouse.batches import Summary, batch_writer, batches_in
+from factorloom.sources.tables import Appended, Table, stored_once
+from factorloom.warehouse.batches import BatchFolders, batches_in, escaped, write_batches
 from factorloom.warehouse.merge import insert_new
 from factorloom.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
 STEPS = ("stage", "insert", "archive")
-_LOADS = StructType([*BAR_FEED, *schema_of(load=TEXT, batch=TEXT)])
+_STAGED = StructType([*BAR_FEED, *schema_of(offer=TEXT)])
 _FILES = schema_of(path=TEXT, length=LONG, modificationTime=INSTANT)
-_NOTE = "_batches.json"
 
 
 @dataclass(frozen=True)
@@ -75,15 +73,21 @@ class BarIngest:
         self._frequency = Frequency(frequency)
         self._warehouse = warehouse
         self._stage = warehouse.folder / "stage" / self._frequency.value
-        self._archive = warehouse.folder / "archive" / self._frequency.value
+        self._archive = BatchFolders(warehouse.folder / "archive" / self._frequency.value)
 
     def staged(self) -> DataFrame:
         """The raw rows that wait to be merged or archived, with their ``batch``."""
-        return _read_loads(self._stage)
-
-    def archived(self) -> DataFrame:
-        """The raw rows that have been merged. A filter on ``batch`` reads that batch alone."""
-        return _read_loads(self._archive)
+        spark = self._stage.spark
+        if self._stage.exists():
+            rows = spark.read.schema(_STAGED).parquet(self._stage.path)
+        else:
+            rows = local_table(spark, [], _STAGED)
+        return rows.selectExpr(*BAR_FEED.names, "substr(offer, instr(offer, '_') + 1) AS batch")
+
+    def archived(self, *batches: str) -> DataFrame:
+        """The merged raw rows of the named batches, or else of all, each with its ``batch``."""
+        parts = {(name, label) for name in batches for label in self._archive.labels(name)}
+        return self._archive.read(parts if batches else None)
 
     def run(
         self, rows: DataFrame, name: Column, records: DataFrame, stop_after: str
@@ -95,8 +99,8 @@ class BarIngest:
         selected = self.stage(in_universe(rows, self._warehouse.universe(records), "symbol"), name)
         if not selected:
             log.warning("the request is empty: it selects no %s bars", self._frequency.value)
-        bars = self._no_bars() if stop_after == "stage" else self.insert()
-        report = IngestReport(selected, bars.count(), bars)
+        added = self._nothing() if stop_after == "stage" else self.insert()
+        report = IngestReport(selected, added.count, added.rows)
         log.info("inserted %d %s bars", report.inserted, self._frequency.value)
         if stop_after == "archive":
             self.archive()
@@ -107,38 +111,45 @@ class BarIngest:
 
         Of a batch that was archived before, only pages that have landed since are staged.
         """
-        offered, merged = batches_in(rows, name), _noted(self._archive)
-        staged = {batch.name for batch in _noted(self._stage)}
-        wanted = {key: b for key, b in offered.items() if b not in merged and b.name not in staged}
-        if grown := {batch.name for batch in wanted.values()} & {batch.name for batch in merged}:
-            seen = self.archived().where(F.col("batch").isin(grown)).select("bar_id").distinct()
+        offered, staged = batches_in(rows, name), self._offers()
+        merged = {batch: self._archive.labels(batch) for batch in offered.keys() - staged.keys()}
+        wanted = {b: offered[b] for b in sorted(merged) if offered[b].fingerprint not in merged[b]}
+        if earlier := [(batch, label) for batch in wanted for label in merged[batch]]:
+            seen = self._archive.read(earlier).select("bar_id").distinct()
             rows = join_lookup(rows, seen, ["bar_id"], "left_anti")
         if wanted:
-            with (self._stage / f"load={uuid4().hex}").drafted() as draft:
-                batch_writer(rows, wanted).parquet(draft.path)
-                draft.write_note(_NOTE, json.dumps(sorted(wanted.values())))
+            targets = {batch: self._offer(batch, wanted[batch].fingerprint) for batch in wanted}
+            write_batches(rows, wanted, self._stage, targets.get)
         return sum(batch.rows for batch in offered.values())
 
-    def insert(self) -> DataFrame:
+    def insert(self) -> Appended:
         """Append the first staged delivery of every bar that is not stored, and return those."""
         core = self._warehouse.core_table(self._frequency)
         core.create()
         if not self.is_unfinished():
-            return self._no_bars()
+            return self._nothing()
         bars = first_delivered(normalize(self.staged(), [*ARRIVAL, "batch"]))
         return insert_new(core, bars.drop(*ARRIVAL))
 
     def archive(self) -> None:
-        """Move everything that is staged to the archive, with one rename per load."""
-        for load in self._stage.children("load="):
-            load.move_to(self._archive / load.name)
+        """Move everything that is staged to the archive, with one rename per batch."""
+        for batch, fingerprint in self._offers().items():
+            self._offer(batch, fingerprint).move_to(self._archive.part(batch, fingerprint))
 
     def is_unfinished(self) -> bool:
         """Whether anything has been staged but not archived."""
-        return bool(self._stage.names("load="))
+        return bool(self._offers())
+
+    def _offer(self, batch: str, fingerprint: str) -> Folder:
+        return self._stage / f"offer={fingerprint}_{escaped(batch)}"
 
-    def _no_bars(self) -> DataFrame:
-        return normalize(local_table(self._stage.spark, [], _LOADS), ["batch"])
+    def _offers(self) -> dict[str, str]:
+        """The fingerprint of each staged batch."""
+        names = (name.removeprefix("offer=").split("_", 1) for name in self._stage.names("offer="))
+        return {unquote(batch): fingerprint for fingerprint, batch in names}
+
+    def _nothing(self) -> Appended:
+        return Appended(normalize(self._archive.read([]), ["batch"]), 0)
 
 
 def ingest_bars(
@@ -189,25 +200,22 @@ def ingest_new_files(
     A run thus costs what has landed since the last one. To load the history of tickers that have
     joined the universe meanwhile, request their dates from ``ingest_bars``.
     """
-    spark, ingest = landing.spark, BarIngest(warehouse, frequency)
-    if ingest.is_unfinished():
-        # A staged batch is not staged again, so its newer pages would be passed over.
-        log.info("inserted %d bars that a stopped run had staged", ingest.insert().count())
-        ingest.archive()
-
+    spark = landing.spark
     ledger = Table(warehouse.folder / "read_files" / Frequency(frequency).value, _FILES)
+    read = ledger.read() if ledger.exists() else local_table(spark, [], _FILES)
     files = spark.read.format("binaryFile").load(landing.path).select(*_FILES.names)
-    if ledger.exists():
-        files = files.join(ledger.read(), _FILES.names, "left_anti")
     # One row for each new file, like the listing that Spark keeps of any table.
-    new = files.toArrow()
+    new = files.join(read, _FILES.names, "left_anti").toArrow()
     feed = spark.read.schema(BAR_FEED).parquet(*new["path"].to_pylist())
 
+    if BarIngest(warehouse, frequency).is_unfinished():
+        # A staged batch is not staged again, so its newer pages need a run of their own.
+        finished = ingest_bars(warehouse, feed, records, frequency)
+        log.info("inserted %d bars in finishing a stopped run", finished.inserted)
     report = ingest_bars(warehouse, feed, records, frequency)
     if len(new):
-        read = spark.createDataFrame(new, _FILES)
-        if not ledger.create(read):
-            ledger.append(read)
+        # Rewritten whole, the ledger stays a single write to open, however many nights have passed.
+        ledger.overwrite(read.union(spark.createDataFrame(new, _FILES)).coalesce(1))
     return report
 
 
@@ -253,14 +261,3 @@ def requested_deliveries(
 
 def _per_batch(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("batch").agg(F.count("*").alias(name))
-
-
-def _read_loads(folder: Folder) -> DataFrame:
-    if not folder.exists():
-        return local_table(folder.spark, [], _LOADS).drop("load")
-    return folder.spark.read.schema(_LOADS).parquet(folder.path).drop("load")
-
-
-def _noted(folder: Folder) -> set[Summary]:
-    notes = (json.loads(load.read_note(_NOTE)) for load in folder.children("load="))
-    return {Summary(*batch) for note in notes for batch in note}

@@ -3,49 +3,49 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from factorloom.operators.feed import batch_name, with_rejection_reason
 from factorloom.sources.folders import Folder
-from factorloom.sources.local import local_table
-from factorloom.sources.schemas import BAR_FEED, TEXT, schema_of
-from factorloom.warehouse.batches import batch_writer, batches_in
+from factorloom.warehouse.batches import BatchFolders, batches_in, write_batches
 
 log = logging.getLogger(__name__)
 
-_WRITE = "write="
-_COPIES = StructType([*BAR_FEED, *schema_of(write=TEXT, batch=TEXT)])
 
-
-@dataclass(frozen=True)
 class RawArchive:
-    """An unscreened copy of each landed batch, under ``write=<number>/batch=<name>``.
+    """An unscreened copy of each landed batch, under ``batch=<name>/part=<number>``.
 
-    A write appears in one rename, and only a batch's latest copy counts. So wherever a writer
-    stops, a reader finds every batch whole, and either all of that write's batches or none.
+    A copy appears in one rename, and only a batch's latest counts. So wherever a writer stops, a
+    reader finds every batch whole. Storing or reading some batches never lists the others.
     """
 
-    folder: Folder
+    def __init__(self, folder: Folder):
+        self._copies = BatchFolders(folder)
 
     def store(self, feed: DataFrame) -> None:
         """Archive whole batches. Each replaces its earlier copy, and no other batch is touched."""
-        taken = (int(name.removeprefix(_WRITE)) for name in self.folder.names(_WRITE))
-        with (self.folder / f"{_WRITE}{max(taken, default=-1) + 1:010d}").drafted() as draft:
-            batch_writer(feed, batches_in(feed, batch_name())).parquet(draft.path)
-
-    def read(self) -> DataFrame:
-        """The archived rows, if any. A filter on ``batch`` reads that batch alone."""
-        spark, latest = self.folder.spark, [copies[-1].path for copies in self._copies()]
-        if not latest:
-            return local_table(spark, [], _COPIES).drop("write")
-        reader = spark.read.schema(_COPIES).option("basePath", self.folder.path)
-        return reader.parquet(*latest).drop("write")
+
+        def next_copy(batch: str) -> Folder:
+            number = max(map(int, self._copies.labels(batch)), default=-1) + 1
+            return self._copies.part(batch, f"{number:010d}")
+
+        write_batches(feed, batches_in(feed, batch_name()), self._copies.folder, next_copy)
+
+    def read(self, *batches: str) -> DataFrame:
+        """The archived rows of the named batches, or else of all, each with its ``batch``."""
+        if batches:
+            latest = {(name, last) for name in batches for last in self._copies.labels(name)[-1:]}
+        else:
+            # One row for each batch, and so less than the listing that Spark keeps of any table.
+            latest = self._copies.parts().groupBy("batch").agg(F.max("part")).collect()
+        return self._copies.read(latest)
 
     def superseded(self) -> list[Folder]:
         """The replaced copies, which the owner's retention policy may remove."""
-        return [copy for copies in self._copies() for copy in copies[:-1]]
+        latest = F.max("part").over(Window.partitionBy("batch"))
+        replaced = self._copies.parts().withColumn("latest", latest).where("part < latest")
+        return [self._copies.part(batch, part) for batch, part, _ in sorted(replaced.collect())]
 
     def listing(self) -> DataFrame:
         """The rows, symbols and span of time that each archived batch holds."""

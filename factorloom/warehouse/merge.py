@@ -1,4 +1,4 @@
-"""Changing a core table: adding bars, applying corrections and rewriting it in order."""
+"""Changing a core table: adding bars, applying corrections and splits, and rewriting it in order."""
 
 import logging
 from datetime import date
@@ -6,29 +6,42 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.operators.joins import join_lookup
+from factorloom.frequency import Frequency
+from factorloom.operators.bloom import BloomFilter
+from factorloom.operators.feed import last_in_each_batch
+from factorloom.operators.joins import broadcast_if_small, join_lookup
 from factorloom.operators.returns import distinct_bars
+from factorloom.operators.splits import load_factors, rescaled, with_newest_versions
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, BARS, MEASURES
-from factorloom.sources.scratch import materialize
-from factorloom.sources.tables import Table
+from factorloom.sources.scratch import materialize, measured
+from factorloom.sources.tables import Appended, Table
 
 log = logging.getLogger(__name__)
 
 
-def unseen(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """The bars whose ticker and date are not stored. A null key never matches, so it is unseen."""
-    keys = stored.select(*BAR_KEY).distinct()
-    return join_lookup(bars, keys, BAR_KEY, "left_anti").select(*bars.columns)
+def unseen(bars: DataFrame, stored: DataFrame, n_bars: int | None = None) -> DataFrame:
+    """The bars whose ticker and date are not stored. A null key never matches, so it is unseen.
+
+    The bars' keys are read once more for a Bloom filter, and only the stored keys that pass it are
+    shuffled. Knowing ``n_bars`` makes that filter smaller.
+    """
+    candidates = BloomFilter.of(bars, BAR_KEY, n_bars).may_match(stored.select(*BAR_KEY))
+    # Made distinct as structs, the keys get a shuffle of their own for the join. Only then can
+    # adaptive execution split a bar that was delivered very often.
+    keys = candidates.select(F.struct(*BAR_KEY).alias("key")).distinct().select("key.*")
+    return bars.join(keys, BAR_KEY, "left_anti").select(*bars.columns)
 
 
-def insert_new(core: Table, bars: DataFrame) -> DataFrame:
+def insert_new(core: Table, bars: DataFrame) -> Appended:
     """Append the unseen bars as they are, and return them with any further columns that they had.
 
-    Only the partitions that the bars fall into are read, and nothing is rewritten.
+    The bars are computed once. Only the partitions that they fall into are read, and nothing is
+    rewritten.
     """
     notes = [name for name in bars.columns if name not in BARS.names]
-    return core.append(unseen(bars, core.read_around(bars)), notes)
+    bars, (n_bars, periods) = measured(bars, F.count("*"), core.periods())
+    return core.append(unseen(bars, core.read_periods(periods), n_bars), notes)
 
 
 def apply_corrections(core: Table, bars: DataFrame) -> DataFrame:
@@ -40,18 +53,44 @@ def apply_corrections(core: Table, bars: DataFrame) -> DataFrame:
     measures = F.struct(*MEASURES)
     stored = distinct_bars(core.read_around(bars)).select(*BAR_KEY, measures.alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = materialize(
+    changes, (changed, inserted) = measured(
         bars.join(stored, BAR_KEY, "left")
         .where(~F.col("stored").eqNullSafe(measures))
-        .select(*BARS.names, action.alias("action"))
+        .select(*BARS.names, action.alias("action")),
+        F.count("*"),
+        F.count(F.when(F.col("action") == "inserted", 1)),
     )
-    counts = dict(changes.groupBy("action").count().collect())
-    if counts:
+    if changed:
         core.upsert(changes.drop("action"), BAR_KEY)
-    log.info("inserted %d bars, updated %d", counts.get("inserted", 0), counts.get("updated", 0))
+    log.info("inserted %d bars, updated %d", inserted, changed - inserted)
     return changes.select(*BAR_KEY, "action")
 
 
+def restate_splits(core: Table, feed: DataFrame, frequency: Frequency | str) -> DataFrame:
+    """Merge a feed into a core table on each ticker's newest split basis.
+
+    Every bar is taken from the newest batch that has it, and the stored bars count as the oldest.
+    Returns the key and ``factor`` of each bar that was rescaled. History from before the feed is
+    read only if some ticker has split, and a second run writes nothing.
+    """
+    fed, (periods,) = measured(last_in_each_batch(feed, frequency), core.periods())
+    overlap = distinct_bars(core.read_periods(periods))
+    versions = materialize(with_newest_versions(fed.unionByName(overlap, allowMissingColumns=True)))
+    has_split = F.col("is_oldest") & (F.col("factor") != 1)
+    factors, (n_split,) = measured(load_factors(versions), F.count(F.when(has_split, 1)))
+
+    newest = versions.where("load = newest.load AND end_date IS NOT NULL")
+    bars = newest.join(factors, ["ticker", "load"]).select(*BARS.names, "factor")
+    if n_split:
+        split = broadcast_if_small(factors.where(has_split).select("ticker", "factor"), n_split)
+        history = distinct_bars(core.read().join(split, "ticker"))
+        bars = bars.unionByName(history.join(fed.join(split, "ticker"), BAR_KEY, "left_anti"))
+    bars = materialize(rescaled(bars))
+    apply_corrections(core, bars.drop("factor"))
+    log.info("restated the stored history of %d tickers", n_split)
+    return bars.where("factor != 1").select(*BAR_KEY, "factor")
+
+
 def compact_recent(core: Table, since: date) -> None:
     """Rewrite, without repeats, the partitions that many small appends have fragmented."""
     core.replace_partitions(distinct_bars(core.read_around(core.read(since))))

@@ -38,6 +38,19 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def listed(monkeypatch) -> list[str]:
+    """The paths of the folders whose entries the library has listed."""
+    paths, names = [], Folder.names
+
+    def recorded(folder: Folder, prefix: str = "") -> list[str]:
+        paths.append(folder.path)
+        return names(folder, prefix)
+
+    monkeypatch.setattr(Folder, "names", recorded)
+    return paths
+
+
 @pytest.fixture
 def run(spark, tmp_path_factory):
     """Run a job on the given rows, with all other tables empty, and return its sorted tuples."""

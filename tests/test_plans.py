@@ -17,7 +17,7 @@ from factorloom.warehouse.ingest import requested_deliveries
 from factorloom.warehouse.merge import unseen
 from factorloom.warehouse.research import BucketedBars
 from factorloom.warehouse.store import Warehouse
-from tests.support import assert_same_rows, day, settings
+from tests.support import assert_same_rows, day, settings, shuffled_rows
 
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -143,6 +143,15 @@ def test_a_bar_that_is_polled_all_day_is_split_in_the_search_for_unseen_ones(spa
     assert_same_rows(new, bars.where("ticker = '0' OR int(ticker) > 500"))
 
 
+def test_only_stored_keys_that_may_have_arrived_are_shuffled(spark):
+    key = F.col("id").cast("string").alias("ticker"), F.lit(day(1)).alias("date")
+    bars, stored = spark.range(99_000, 101_000).select(*key), spark.range(100_000).select(*key)
+    with settings(spark, SMALL_PARTITIONS):
+        new = unseen(bars, stored, n_bars=2000)
+        assert max(shuffled_rows(new)) == 2000
+    assert_same_rows(new, bars.where("int(ticker) >= 100000"))
+
+
 def test_a_salted_join_is_exact_and_spreads_its_hot_key(spark):
     rows = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 1500, F.lit(0)))
     lookup = spark.range(0, 2000, 2).select(F.col("id").alias("key"), F.bin("id").alias("payload"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.sources.folders import Folder, OwnFolder
 from factorloom.sources.schemas import DATE, DOUBLE, TEXT, schema_of
-from factorloom.sources.scratch import Passes, materialize, scratch_scope, shared_root
+from factorloom.sources.scratch import Passes, materialize, measured, scratch_scope, shared_root
 from factorloom.sources.tables import Partitioning, Table, stored_once
 from tests.support import assert_same_rows, column, day, frame, tuples
 
@@ -86,6 +86,60 @@ def test_a_date_range_and_the_partitions_around_rows_can_be_read(folder, rows):
     assert column(table.read_around(rows.where("close <> 2")), "close") == [1.0, 3.0]
 
 
+def test_a_read_after_a_thousand_appends_lists_only_the_writes_of_its_dates(
+    folder, rows, tmp_path, listed
+):
+    def reopened() -> Table:
+        listed.clear()
+        return Table(folder / "table", SCHEMA, Partitioning("date"))
+
+    def listed_writes() -> list[str]:
+        return [Path(path).name[:10] for path in listed if Path(path).name[0].isdigit()]
+
+    reopened().create(rows.where("close = 3"))
+    reopened().append(rows.where("close = 1"))
+    january = max((tmp_path / "table").iterdir())
+    for number in range(2, 1000):
+        shutil.copytree(january, january.with_name(f"{number:010d}{january.name[10:]}"))
+    reopened().append(rows.where("close = 2"))
+    assert listed_writes() == []
+
+    assert tuples(reopened().read(day(32), day(60))) == [ROWS[1]]
+    assert listed_writes() == ["0000001000"]
+    assert tuples(reopened().read_around(rows.where("close > 1"))) == ROWS[1:]
+    assert listed_writes() == ["0000001000", "0000000000"]
+
+
+def test_a_write_whose_name_gives_no_periods_is_searched_for_any(folder, rows, tmp_path):
+    Table(folder / "table", SCHEMA, Partitioning("date")).create(rows)
+    (write,) = (tmp_path / "table").iterdir()
+    assert write.name == "0000000000-all_2024-01-01_2024-02-01_undated"
+    shutil.copytree(write, tmp_path / "older/0000000000-all")
+    assert tuples(Table(folder / "older", SCHEMA, Partitioning("date")).read(day(2))) == [ROWS[1]]
+
+
+def test_an_append_counts_its_rows_without_a_further_job(spark, folder, rows):
+    table = Table(folder / "table", SCHEMA)
+    table.create()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "append")
+    appended = table.append(rows)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("append")) == 1
+    assert appended.count == 3 and tuples(appended.rows) == ROWS
+
+
+def test_an_append_of_nothing_leaves_no_write(table, rows):
+    table.create(rows)
+    appended = table.append(rows.repartition(2).where("rand() > 1"))
+    assert appended.count == 0 and appended.rows.isEmpty() and len(table.folder.names()) == 1
+
+
+def test_stored_rows_are_measured_on_the_way_even_if_there_are_none(rows):
+    aggregates = F.count("*"), F.max("date"), F.collect_set("ticker")
+    assert measured(rows.where("ticker = 'A'").distinct(), *aggregates)[1] == [2, day(40), ["A"]]
+    assert measured(rows.exceptAll(rows).join(rows, rows.columns), *aggregates)[1] == [0, None, []]
+
+
 def test_a_failed_write_changes_nothing(table, rows):
     failing = rows.repartition(2).withColumn("close", F.raise_error("stop").cast("double"))
     with pytest.raises(Exception, match="stop"):
@@ -126,7 +180,8 @@ def test_a_writer_removes_only_its_own_superseded_files(table, rows):
     table.overwrite(rows.limit(0))
     for _ in range(4):
         table.replace_partitions(rows.limit(1))
-    assert [old.name for old in table.superseded()] == ["0000000000-all", "0000000004-replace"]
+    superseded = [old.name.partition("_")[0] for old in table.superseded()]
+    assert superseded == ["0000000000-all", "0000000004-replace"]
     assert tuples(table.read()) == ROWS[:1]
 
 

@@ -1,5 +1,6 @@
 """What the loading jobs leave behind, and what they do when they are run again."""
 
+import shutil
 from collections import Counter
 from datetime import UTC, date, datetime, time
 from pathlib import Path
@@ -175,6 +176,76 @@ def test_files_that_land_during_a_stop_are_not_passed_over(spark, folder, wareho
     assert column(warehouse.bars("daily"), "close") == [1.0, 4.0, 5.0]
 
 
+def test_a_night_costs_the_same_calls_after_hundreds_of_loads(
+    spark, folder, warehouse, records, tmp_path, monkeypatch, listed
+):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command: str, *others, **options) -> str:
+        calls.append(command.startswith("c"))
+        return send(command, *others, **options)
+
+    def night(number: int) -> tuple[int, int]:
+        page = feed_of(spark, (number, "A", number, 1.0, 40))
+        page = page.withColumn("start_date", F.lit(day(number)))
+        page.write.mode("append").parquet((folder / "landing").path)
+        calls.clear()
+        listed.clear()
+        assert ingest_new_files(warehouse, folder / "landing", records, "daily").inserted == 1
+        return sum(calls), len(listed)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    night(1)
+    early_calls, early_listings = night(2)
+    batch, write = min(tmp_path.glob("archive/daily/*")), max(tmp_path.glob("daily_bars/*"))
+    for number in range(3, 300):
+        shutil.copytree(batch, batch.with_name(f"batch=DAILY_{number}"))
+        older = write.with_name(f"{number:010d}-add_2001-01-01_2001-01-01")
+        shutil.copytree(write / "period=2024-01-01", older / "period=2001-01-01")
+    late_calls, late_listings = night(3)
+    # The month that is being loaded has one more write to look into.
+    assert late_listings == early_listings + 1 and late_calls < early_calls + 50
+
+
+def test_staged_rows_are_read_once(spark, warehouse, feed, records, monkeypatch):
+    ingest_bars(warehouse, feed, records, "daily", stop_after="stage")
+    ingest, n_read = BarIngest(warehouse, "daily"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    staged = ingest.staged()
+    monkeypatch.setattr(ingest, "staged", lambda: staged.mapInArrow(counted, staged.schema))
+    assert ingest.insert().count == 2 and n_read.value == 4
+
+
+@pytest.mark.parametrize("renames", [1, 3], ids=["staging", "archiving"])
+def test_a_stop_between_two_batches_changes_no_outcome(
+    spark, warehouse, feed, records, monkeypatch, renames
+):
+    earlier = feed_of(spark, (40, "B", 3, 8.0, 20)).withColumn("start_date", F.lit(day(3)))
+    move_to, moved = Folder.move_to, []
+
+    def move_some(source: Folder, target: Folder) -> None:
+        if "offer=" in source.name + target.name:
+            if len(moved) == renames:
+                raise KeyboardInterrupt
+            moved.append(target)
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move_to", move_some)
+        ingest_bars(warehouse, feed.union(earlier), records, "daily")
+    ingest_bars(warehouse, feed.union(earlier), records, "daily")
+    ingest = BarIngest(warehouse, "daily")
+    assert column(warehouse.bars("daily"), "close") == [1.0, 8.0] and not ingest.is_unfinished()
+    assert column(ingest.archived(), "bar_id", "bar_id") == [1, 5, 6, 7, 40]
+    assert column(ingest.archived("DAILY_2024-01-03_2024-01-31"), "bar_id", "bar_id") == [40]
+
+
 def test_an_ingest_refuses_unknown_arguments_before_it_writes(warehouse, feed, records):
     with pytest.raises(ValueError, match="hourly"):
         ingest_bars(warehouse, feed, records, "hourly")
@@ -211,7 +282,22 @@ def test_archiving_again_replaces_only_that_batch(folder, feed):
     archive.store(other.where("bar_id = 1"))
     expected = [(JANUARY, 8), ("DAILY_2024-01-01_2024-02-29", 1)]
     assert tuples(archive.listing(), "batch", "n_rows") == expected
-    assert [copy.name for copy in archive.superseded()] == ["batch=DAILY_2024-01-01_2024-02-29"]
+    (replaced,) = archive.superseded()
+    assert replaced.path.endswith("batch=DAILY_2024-01-01_2024-02-29/part=0000000000")
+
+
+def test_one_batch_is_stored_and_read_without_listing_another(folder, feed, listed):
+    # A made-up frequency with characters that a path cannot hold.
+    odd, name = feed.withColumn("frequency", F.lit("1/2 é=%")), "1/2 É=%_2024-01-01_2024-01-31"
+    archive = RawArchive(folder / "raw")
+    archive.store(feed.union(odd))
+    listed.clear()
+    archive.store(odd.where("bar_id < 3"))
+    copy = archive.read(name, "NEVER_STORED")
+    assert tuples(copy, "batch", "bar_id") == [(name, 1), (name, 2)]
+    assert all("batch=" in path or ".draft" in path for path in listed)
+    assert not any(JANUARY in path for path in [*listed, *copy.inputFiles()])
+    assert tuples(archive.listing(), "batch", "n_rows") == [(name, 2), (JANUARY, 8)]
 
 
 def test_a_stopped_archive_run_leaves_every_batch_whole(folder, feed, monkeypatch):
