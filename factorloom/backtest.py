@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
 from factorloom.functions.dates import within
-from factorloom.operators.calendar import Calendar, on_last_date
-from factorloom.operators.pnl import accumulate, period_returns
-from factorloom.operators.returns import return_panel
+from factorloom.functions.numeric import total
+from factorloom.operators.calendar import Calendar, calendar_of, on_last_date
+from factorloom.operators.deciles import breadth_of
+from factorloom.operators.pnl import accumulate, contribution, period_returns, wealth
+from factorloom.operators.returns import return_panel, ticker_history
 from factorloom.sources.dataset import BarSource
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, PNL, WEIGHTS
@@ -100,6 +102,33 @@ def priced_positions(panel: DataFrame, strategy: Strategy) -> DataFrame:
     return panel.join(weights.select(*BAR_KEY, F.col("weight").cast("double")), BAR_KEY)
 
 
+def delisting_adjusted(bars: DataFrame, strategy: DecileStrategy, loss: float = 0.3) -> DataFrame:
+    """A strategy's returns if a ticker loses a share ``loss`` in the period after its last bar.
+
+    In a plain backtest such a ticker vanishes before it is held, and with it the loss of a long and
+    the gain of a short. A gap in the bars is no delisting. Each leg's delistings are counted.
+    """
+    if not 0 <= loss <= 1:
+        raise ValueError(f"the delisting loss is a share between 0 and 1, not {loss}")
+    panel = return_panel(bars, read_once=True).join(F.broadcast(calendar_of(bars)), "date")
+    is_gone = F.lead("date").over(ticker_history()).isNull() & F.col("next_date").isNotNull()
+    own = F.expr("struct(date, date_idx, ret, false AS is_delisted)")
+    final = F.struct(
+        F.col("next_date").alias("date"),
+        (F.col("date_idx") + 1).alias("date_idx"),
+        F.lit(-float(loss)).alias("ret"),
+        F.lit(True).alias("is_delisted"),
+    )
+    periods = F.when(F.col("is_gone"), F.array(own, final)).otherwise(F.array(own))
+    extended = panel.withColumn("is_gone", is_gone).select("ticker", F.inline(periods))
+    series = strategy.positions(extended, breadth_of(bars)).groupBy("date")
+    return series.agg(
+        F.expr("count_if(is_delisted AND weight > 0)").alias("delisted_longs"),
+        F.expr("count_if(is_delisted AND weight < 0)").alias("delisted_shorts"),
+        total(contribution()).alias("portfolio_ret"),
+    ).withColumn("cumprod", wealth("portfolio_ret") - 1)
+
+
 def extend_series(series: Table, bars: DataFrame, strategy: DecileStrategy) -> int:
     """Append to a stored P&L series the dates after its last one, and return their number.
 

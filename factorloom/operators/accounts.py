@@ -11,13 +11,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import is_positive, or_zero, rounded, total
 from factorloom.operators.books import add_up_lots
 from factorloom.operators.calendar import calendar_of
-from factorloom.operators.joins import join_lookup
+from factorloom.operators.joins import stored_lookup
 from factorloom.operators.returns import distinct_bars
 from factorloom.sources.schemas import BAR_KEY
 from factorloom.sources.scratch import materialize
@@ -83,23 +83,39 @@ def _prices(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     return materialize(dated.drop("date"))
 
 
+def _holding_days(orders: DataFrame, rebalances: DataFrame, prices: DataFrame) -> DataFrame:
+    """The dates on which a book may hold or trade a ticker.
+
+    They run from each order up to the ticker's next one, but end with the book's next rebalance if
+    the ticker has an open there, at which it is sold.
+    """
+    next_order = F.lead("date_idx").over(_in_order("book_id", "ticker"))
+    opens = prices.select("ticker", F.col("date_idx").alias("next_idx"), "open")
+    sale = F.when(F.col("open").isNotNull(), F.col("next_idx"))
+    return (
+        orders.where("weight != 0 AND ticker IS NOT NULL")
+        .join(rebalances, _DAY)
+        .join(opens, ["ticker", "next_idx"], "left")
+        .withColumn("end", F.least("last_idx", next_order - 1, sale))
+        .select("book_id", "ticker", F.explode(F.sequence("date_idx", "end")).alias("date_idx"))
+    )
+
+
 def _values_per_capital(orders: DataFrame, prices: DataFrame) -> DataFrame:
-    """Follow each ticker of each book from its first order on, for as long as it is held or traded.
+    """Follow each ticker of each book for as long as it is held or traded.
 
     The holding that a date begins with was sized on ``bought_idx``, and is worth ``previous`` and
     then ``opening`` per unit of that date's capital. The one that it ends with was sized on
     ``kept_idx``, and is likewise worth ``target`` and then ``closing``.
     """
-    span = F.sequence(F.min("date_idx"), F.max("last_idx")).alias("span")
-    tickers = orders.where(F.col("weight") != 0).dropna().groupBy("book_id", "ticker").agg(span)
+    next_idx = F.lead("date_idx").over(_in_order("book_id"))
     rebalances = orders.select(*_DAY, F.lit(True).alias("rebalances")).distinct()
-    grid = tickers.select("book_id", "ticker", F.explode("span").alias("date_idx"))
-    grid = join_lookup(grid, rebalances, _DAY, "left").join(prices, ["ticker", "date_idx"], "left")
-
-    history = Window.partitionBy("book_id", "ticker").orderBy("date_idx")
+    rebalances = stored_lookup(rebalances.withColumn("next_idx", next_idx))
+    grid = _holding_days(orders, rebalances, prices).join(rebalances, _DAY, "left")
+    grid = grid.join(prices, ["ticker", "date_idx"], "left")
 
     def last_known(value: Column) -> Column:
-        earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = _in_order("book_id", "ticker").rowsBetween(Window.unboundedPreceding, -1)
         return F.last(value, ignorenulls=True).over(earlier)
 
     shares = (or_zero("weight") / F.col("open")).alias("shares")
@@ -121,6 +137,10 @@ def _values_per_capital(orders: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def _in_order(*by: str) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy("date_idx")
+
+
 def _balances(ledger: pa.Table) -> pa.Table:
     """Run one account through its dates. ``capital`` is what a date's trades are sized by."""
     equity, capital, rows = 1.0, defaultdict(float), []

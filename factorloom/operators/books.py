@@ -1,5 +1,6 @@
 """Evaluating many submitted books of positions at once."""
 
+import logging
 from datetime import date
 from functools import reduce
 
@@ -10,13 +11,14 @@ from factorloom.frequency import FREQUENCY_NAMES, Frequency
 from factorloom.functions.dates import date_literal
 from factorloom.functions.numeric import finite, or_zero, rounded, total
 from factorloom.operators.groups import Groups, rank
-from factorloom.operators.joins import broadcast_if_small
+from factorloom.operators.joins import broadcast_if_small, stored_lookup
 from factorloom.operators.pnl import contribution, period_returns
 from factorloom.operators.portfolios import with_trades
 from factorloom.operators.returns import return_panel
 from factorloom.sources.dataset import BarSource
 from factorloom.sources.schemas import BAR_KEY
-from factorloom.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 BOOK = ["book_id"]
 
@@ -31,10 +33,10 @@ def of_frequency(books: DataFrame, frequency: Frequency | str) -> DataFrame:
     return books.where(F.col("frequency") == Frequency(frequency).value)
 
 
-def in_range(positions: DataFrame, books: DataFrame) -> DataFrame:
+def in_range(positions: DataFrame, books: DataFrame, n_books: int | None = None) -> DataFrame:
     """The positions within their book's range, with its frequency, start and end."""
     day = F.col("date")
-    known = positions.join(broadcast_if_small(books.drop("name")), "book_id")
+    known = positions.join(broadcast_if_small(books.drop("name"), n_books), "book_id")
     return known.where(day.between(F.col("start_date"), F.coalesce("end_date", day)))
 
 
@@ -57,11 +59,12 @@ def priced_holdings(books: DataFrame, positions: DataFrame, source: BarSource) -
     Every book must see returns as if the bars had been cut to its own range. Returns are still
     computed only once for all books: cutting changes nothing, except that a return measured from a
     close before the book's start is unknown to that book. Only the dates that some book covers are
-    read, and only the tickers that some book holds are sorted.
+    read, and only the tickers that some book holds are sorted. Books of an unknown frequency are
+    reported in the log.
     """
-    positions = in_range(positions, books)
-    spans = _spans(books)
-    held = broadcast_if_small(materialize(positions.select("frequency", "ticker").distinct()))
+    n_books, spans = _overview(books)
+    positions = in_range(positions, books, n_books)
+    held = stored_lookup(positions.select("frequency", "ticker").distinct())
 
     def panel(frequency: Frequency) -> DataFrame:
         bars = source.bars(frequency, *spans.get(frequency.value, (date.max, date.min)))
@@ -130,12 +133,17 @@ def crowding(positions: DataFrame) -> DataFrame:
     )
 
 
-def _spans(books: DataFrame) -> dict[str, tuple[date, date]]:
-    """For each frequency, the first and the last date that any book covers."""
+def _overview(books: DataFrame) -> tuple[int, dict[str, tuple[date, date]]]:
+    """From one scan, the number of books and the first and last date covered at each frequency."""
+    known = F.when(F.col("frequency").isin(FREQUENCY_NAMES), F.col("frequency")).alias("frequency")
     last = F.max(F.coalesce("end_date", date_literal(date.max)))
-    known = books.where(F.col("frequency").isin(FREQUENCY_NAMES))
-    spans = known.groupBy("frequency").agg(F.min("start_date"), last).collect()
-    return {frequency: (start, end) for frequency, start, end in spans}
+    kinds = books.groupBy(known).agg(F.count("*"), F.min("book_id"), F.min("start_date"), last)
+    n_books, spans = 0, {}
+    for frequency, n, first_id, start, end in kinds.collect():
+        n_books, spans[frequency] = n_books + n, (start, end)
+        if frequency is None:
+            log.warning("skipped %d books of unknown frequency, from %d on", n, first_id)
+    return n_books, spans
 
 
 def _net_holdings(positions: DataFrame) -> DataFrame:

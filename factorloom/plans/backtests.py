@@ -7,9 +7,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.backtest import extend_series, run_backtest
+from factorloom.backtest import delisting_adjusted, extend_series, run_backtest
 from factorloom.frequency import Frequency
+from factorloom.models.pairs import pairs_backtest
 from factorloom.nightly import ingest_and_backtest
+from factorloom.operators.capacity import capacity
 from factorloom.operators.costs import cost_summary
 from factorloom.operators.deciles import decile_spreads
 from factorloom.operators.feed import ARRIVAL, deliveries, first_delivered, last_delivered
@@ -95,6 +97,16 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.withColumn("cumprod", wealth("portfolio_ret") - 1)
 
 
+def delisting_adjusted_backtest(spark: SparkSession, data_dir: str, loss: float = 0.3) -> DataFrame:
+    """The returns of monthly momentum when a held ticker whose bars end takes a stated loss."""
+    return delisting_adjusted(Dataset(spark, data_dir).bars("monthly"), momentum("monthly"), loss)
+
+
+def pairs_trading_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stock earned per half-year by trading its spread to the one that tracks it best."""
+    return pairs_backtest(Dataset(spark, data_dir).bars("daily"))
+
+
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily reversal's return on the feed as first delivered, beside that on its corrected bars."""
     fed = deliveries(Dataset(spark, data_dir).feed(), "daily").select(*BAR_KEY, "close", *ARRIVAL)
@@ -116,3 +128,12 @@ def strategy_trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
         labels = F.lit(name).alias("strategy"), F.lit(frequency.value).alias("frequency")
         summaries.append(cost_summary(backtest.positions, frequency).select(*labels, "*"))
     return reduce(DataFrame.unionByName, summaries)
+
+
+def strategy_capacity(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """The capital above which each standard strategy's trades exceed a share of traded value."""
+    data, books = Dataset(spark, data_dir), []
+    for frequency, (name, strategy) in product(Frequency, STANDARD_STRATEGIES.items()):
+        labels = {"strategy": F.lit(name), "frequency": F.lit(frequency.value)}
+        books.append(strategy(frequency).book(data.bars(frequency)).withColumns(labels))
+    return capacity(reduce(DataFrame.unionByName, books), data, share, by=["strategy"])

@@ -25,6 +25,34 @@ def _costs(strategy: str, frequency: str, per_year: int, legs: str) -> str:
         WHERE periods > 0"""
 
 
+def _capacity(strategy: str, frequency: str, n_bars: int, legs: str) -> str:
+    usable = "isfinite(close) AND close > 0 AND isfinite(volume) AND volume > 0"
+    return f"""
+        SELECT '{strategy}' AS strategy, '{frequency}' AS frequency, date, count(*) AS trades,
+               min(most) AS capacity, median(most) AS median_limit,
+               min(ticker) FILTER (most <= least * (1 + 1e-9)) AS bottleneck
+        FROM (SELECT trades.date, ticker, 0.01 * coalesce(liquidity, 0) / abs(trade) AS most,
+                     min(most) OVER (PARTITION BY trades.date) AS least
+              FROM ({books.trades(legs)}) trades ASOF LEFT JOIN (
+                  SELECT ticker AS symbol, date AS day, avg(close * volume) OVER (
+                      PARTITION BY ticker ORDER BY date ROWS {n_bars - 1} PRECEDING) AS liquidity
+                  FROM ({sql.bars(frequency, usable)})
+              ) ON ticker = symbol AND trades.date > day)
+        GROUP BY date"""
+
+
+_WITH_DELISTINGS = f"""
+    WITH listed AS ({sql.panel(sql.MONTHLY)})
+    SELECT *, false AS delisted FROM listed
+    UNION ALL
+    SELECT ticker, date, -0.3, period, true
+    FROM (SELECT ticker, max(period) + 1 AS period FROM listed GROUP BY ticker)
+    JOIN (SELECT DISTINCT date, period FROM listed) USING (period)"""
+
+_SIGNALS_WITH_DELISTINGS = f"""
+    SELECT *, {sql.lagged_sum(11)} AS signal FROM ({_WITH_DELISTINGS})
+    QUALIFY ret IS NOT NULL AND signal IS NOT NULL"""
+
 _INVESTABLE_SIGNALS = f"""
     SELECT * FROM ({sql.signals(sql.MONTHLY, signal=11)}) signals
     ASOF JOIN (SELECT DISTINCT snapshot_date FROM asset_records) snapshots
@@ -66,6 +94,13 @@ POINT_IN_TIME_BACKTEST = f"""
     SELECT date, n, spread AS portfolio_ret, product(1 + spread) OVER (ORDER BY date) - 1 AS cumprod
     FROM ({sql.spreads(_INVESTABLE_SIGNALS)})"""
 
+DELISTING_ADJUSTED_BACKTEST = f"""
+    SELECT date, count(*) FILTER (delisted AND bin = 9) AS delisted_longs,
+           count(*) FILTER (delisted AND bin = 0) AS delisted_shorts,
+           sum(weight * ret) AS portfolio_ret,
+           product(1 + portfolio_ret) OVER (ORDER BY date) - 1 AS cumprod
+    FROM ({sql.legs(_SIGNALS_WITH_DELISTINGS, long_bin=9)}) GROUP BY date"""
+
 RESTATEMENT_IMPACT = f"""
     SELECT date, early.portfolio_ret AS first_ret, late.portfolio_ret AS restated_ret,
            restated_ret - first_ret AS difference
@@ -77,3 +112,9 @@ STRATEGY_TRADING_COSTS = f"""
     UNION ALL {_costs("reversal", "daily", 252, sql.reversal_legs(sql.DAILY, 22))}
     UNION ALL {_costs("momentum", "monthly", 12, sql.momentum_legs(sql.MONTHLY, 11))}
     UNION ALL {_costs("reversal", "monthly", 12, sql.reversal_legs(sql.MONTHLY, 1))}"""
+
+STRATEGY_CAPACITY = f"""
+    {_capacity("momentum", "daily", 22, sql.momentum_legs(sql.DAILY, 230))}
+    UNION ALL {_capacity("reversal", "daily", 22, sql.reversal_legs(sql.DAILY, 22))}
+    UNION ALL {_capacity("momentum", "monthly", 1, sql.momentum_legs(sql.MONTHLY, 11))}
+    UNION ALL {_capacity("reversal", "monthly", 1, sql.reversal_legs(sql.MONTHLY, 1))}"""

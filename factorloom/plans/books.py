@@ -1,6 +1,5 @@
 """Jobs that evaluate the books of positions that researchers have submitted."""
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +14,13 @@ from factorloom.operators.accounts import paper_accounts
 from factorloom.operators.books import BOOK
 from factorloom.operators.costs import net_returns
 from factorloom.operators.pnl import accumulate, losing_spells, performance, period_returns
+from factorloom.operators.round_trips import round_trips
 from factorloom.plans.common import whole_panel
 from factorloom.sources.dataset import Dataset
 
-log = logging.getLogger(__name__)
-
 
 def book_backtests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The P&L of every book over its own range. Books of an unknown frequency are reported."""
-    skipped, first = unevaluable_books(spark, data_dir).agg(F.count("*"), F.min("book_id")).first()
-    if skipped:
-        message = "skipped %d books of unknown frequency, from %d on; unevaluable_books lists them"
-        log.warning(message, skipped, first)
     return accumulate(_series(spark, data_dir), BOOK)
 
 
@@ -88,6 +82,12 @@ def paper_trading_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return paper_accounts(daily_books, data.book_positions(), data.bars("daily"))
 
 
+def book_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every book's entries matched to its exits, oldest first, with the stock's return between."""
+    data = Dataset(spark, data_dir)
+    return round_trips(data.books(), data.book_positions(), data)
+
+
 def book_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book's long, short, gross and net exposure and its turnover on each date."""
     return books.exposures(Dataset(spark, data_dir).book_positions())
