@@ -38,13 +38,18 @@ _PASSES_PER_SIZE = 2
 
 
 def nearest_peers(
-    vectors: ReturnVectors, count: int = 5, tolerance: float = 0.015, block_size: int = 1024
+    vectors: ReturnVectors,
+    count: int = 5,
+    tolerance: float = 0.015,
+    recall: float = 0.94,
+    block_size: int = 1024,
 ) -> DataFrame:
     """Give every ticker ``count`` peers, as ``ticker``, ``place``, ``peer`` and ``similarity``.
 
     Every similarity is exact, but a better peer may be missed. The search ends when the audited
-    tickers' mean similarity is within ``tolerance`` of the best possible. If it cannot get there,
-    it raises ``ArithmeticError``; a greater ``block_size`` then helps.
+    tickers have a share ``recall`` of their true peers, and a mean similarity within ``tolerance``
+    of the best. The default leaves room for the audit's error above nine in ten. If the search
+    cannot get there, it raises ``ArithmeticError``; a greater ``block_size`` then helps.
     """
     least_block = 8 * (count + 1)
     if block_size < least_block:
@@ -53,7 +58,7 @@ def nearest_peers(
     tickers = rows.count()
     audited = _sample(rows, _AUDITED_TICKERS, seed=0)
     is_audited = F.col("ticker").isin(audited["ticker"].to_pylist())
-    attainable = _mean_similarity(_best(_search_everywhere(rows, audited, count), count))
+    attainable = _similarities(_best(_search_everywhere(rows, audited, count), count))
 
     first_size = max(least_block, math.ceil(tickers * _FIRST_BLOCK_SHARE))
     passes, best = Passes(rows.sparkSession), None
@@ -64,11 +69,12 @@ def nearest_peers(
             if best is not None:
                 found = found.unionByName(best.drop("place")).dropDuplicates(["ticker", "peer"])
             best = materialize(_best(found, count))
-        shortfall = attainable - _mean_similarity(best.where(is_audited))
-        log.info("after pass %d, audited peers fall %.4f short of the best", number + 1, shortfall)
-        if shortfall <= tolerance:
+        shortfall, share = _audit(_similarities(best.where(is_audited)), attainable)
+        state = f"the audit finds {share:.3f} of the true peers and falls {shortfall:.4f} short"
+        log.info("after pass %d %s", number + 1, state)
+        if shortfall <= tolerance and share >= recall:
             return best
-    raise ArithmeticError(f"after {_MAX_PASSES} passes the peers still fall {shortfall:.4f} short")
+    raise ArithmeticError(f"after {_MAX_PASSES} passes {state}")
 
 
 def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
@@ -144,5 +150,14 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return placed.where(F.col("place") <= count)
 
 
-def _mean_similarity(pairs: DataFrame) -> float:
-    return pairs.agg(F.avg("similarity")).first()[0] or 0.0
+def _similarities(audited: DataFrame) -> np.ndarray:
+    """A row for each audited ticker, with the similarities of its peers from the best down."""
+    pairs = audited.toArrow().sort_by([("ticker", "ascending"), ("place", "ascending")])
+    return pairs["similarity"].to_numpy().reshape(-1, pc.max(pairs["place"]).as_py() or 1)
+
+
+def _audit(found: np.ndarray, best: np.ndarray) -> tuple[float, float]:
+    """The shortfall in mean similarity, and the recall. A peer that ties with a true one counts."""
+    if not best.size:
+        return 0.0, 1.0
+    return (best - found).mean(), (found >= best[:, -1:] - 1e-12).mean()

@@ -79,6 +79,9 @@ def test_peers_found_in_blocks_are_nearly_the_best(spark):
     vectors.iloc[:400] = vectors.iloc[0].to_numpy()
     peers = nearest_peers(stored(spark, vectors), block_size=100).toPandas()
     assert peer_shortfall(peers, vectors) < 0.03
+    likeness = vectors.to_numpy() @ vectors.to_numpy().T
+    fifth_best = pd.Series(np.sort(likeness)[:, -6], vectors.index)[peers["ticker"]]
+    assert (peers["similarity"].to_numpy() >= fifth_best - 1e-12).mean() >= 0.9
 
 
 def test_a_search_that_cannot_reach_its_tolerance_gives_no_result(spark, monkeypatch):
