@@ -4,9 +4,10 @@ Toxic documents go first, then exact copies, near copies and documents that hold
 What is left is encoded. Each stage is a function of ``(spark, docs, sf_dir)``, where the folder
 holds the ``labels`` and ``benchmark`` tables.
 
-The filters return the rows that they keep unchanged, with any extra columns. A null text is an
-empty one, and all empty texts are copies of each other. From the second stage on there is one row
-for each ``doc_id``, and none without an id. An empty table passes through every stage.
+The filters return the rows that they keep unchanged, with any extra columns; of those, the encoding
+keeps only ``doc_id``. A null text is an empty one, and all empty texts are copies of each other. A
+very long text is judged and encoded whole. From the second stage on there is one row for each
+``doc_id``, and none without an id. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
