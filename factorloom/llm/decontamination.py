@@ -6,7 +6,7 @@ how much of the item's question and of its answer stands near the passage. No do
 
 A score is a share of what the indexed text would score as its own query, so one threshold suits
 items of any length. Long items are indexed in parts, each of which fits into the overlap of two
-passages.
+passages. A question is also indexed by itself, so that no long answer can outweigh it.
 """
 
 import math
@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +35,7 @@ from factorloom.operators.joins import join_lookup
 from factorloom.sources.local import local_table
 from factorloom.sources.scratch import materialize
 
-INDEX_WORDS = 1_000_000
+INDEX_WORDS = 5_000_000
 
 _LEAKS = "doc_id long, item_id long, bm25 double, question_overlap double, answer_overlap double"
 _FULL_SCORE = 1 << 24
@@ -48,8 +48,9 @@ class Matching:
     Passages have twice ``stride_words`` and overlap by half. A passage retrieves what scores at
     least ``min_score``. An overlap is the share of a question's or answer's words that lie in runs
     of ``gram_words`` found in the document. An item has leaked if both overlaps reach
-    ``min_overlap``, or that of the question alone ``min_question_overlap``. Fewer than
-    ``min_words`` prove nothing: such an item is ignored, and such a question does not count alone.
+    ``min_overlap``, or that of the question alone ``min_question_overlap``. A question of fewer
+    than ``min_words`` does not count alone. A whole item that short must stand in the document word
+    for word, with at most ``gram_words`` others between its question and its answer.
     """
 
     stride_words: int = 64
@@ -72,10 +73,11 @@ def find_leaks(
 
     The columns are ``doc_id``, ``item_id``, ``bm25``, ``question_overlap`` and ``answer_overlap``.
     Case and punctuation do not matter. Null and empty texts hold no item, a null or empty question
-    or answer counts as found, and repeated items count once. Ids follow ``distinct_documents``.
+    or answer counts as found, an item without any word is never found, and repeated items count
+    once. Ids follow ``distinct_documents``.
 
-    An index holds about ``index_words`` words. More items take several indexes and a pass over the
-    documents for each, with the same result.
+    One pass over the documents serves items of ``index_words`` in all, which bounds what is
+    broadcast. A still larger benchmark takes a pass for each such share, with the same result.
     """
     return _leaks(distinct_documents(docs), items, matching, index_words)
 
@@ -143,15 +145,26 @@ def _worded(items: DataFrame, matching: Matching) -> DataFrame:
     )
     n_words = F.size("question") + F.size("answer")
     sizes = {"n_words": n_words, "n_parts": F.ceil(n_words / matching.stride_words)}
-    return materialize(items.withColumns(sizes)).where(F.col("n_words") >= matching.min_words)
+    return materialize(items.withColumns(sizes)).where("n_words > 0")
 
 
 def _postings(items: DataFrame, n_parts: int, mean_length: float, matching: Matching) -> DataFrame:
-    """The ``impact`` of each ``term`` in each ``part`` of an item: its share of the BM25 sum."""
-    words = items.select("*", F.posexplode(F.concat("question", "answer")).alias("place", "term"))
-    part = F.expr("place * n_parts div n_words").alias("part")
-    counts = words.groupBy("item", part, "term").count()
+    """The ``impact`` of each ``term`` in each ``part`` of an item: its share of the BM25 sum.
+
+    The parts of a question alone follow those of its item, and do not make its terms more common.
+    """
+
+    def term_counts(entries: DataFrame, words: Column, first_part: Column) -> DataFrame:
+        n, pieces = F.size(words).alias("n"), F.ceil(F.size(words) / matching.stride_words)
+        placed = F.posexplode(words).alias("place", "term")
+        rows = entries.select("item", "n_parts", n, pieces.alias("pieces"), placed)
+        part = (first_part + F.expr("place * pieces div n")).alias("part")
+        return rows.groupBy("item", part, "term").count()
+
+    counts = term_counts(items, F.concat("question", "answer"), F.lit(0))
     spread = counts.groupBy("term").agg(F.count("*").alias("spread"))
+    asking = items.where((F.size("question") >= matching.min_words) & (F.size("answer") > 0))
+    counts = counts.union(term_counts(asking, F.col("question"), F.col("n_parts")))
     in_part = Window.partitionBy("item", "part")
 
     rarity = F.log1p((n_parts - F.col("spread") + 0.5) / (F.col("spread") + 0.5))
@@ -193,12 +206,24 @@ class _Finder:
         answered = self._answers.overlaps(items, words.hashes, starts, ends)
 
         asked_alone = (n_asked >= matching.min_words) & (asked >= matching.min_question_overlap)
-        leaks = np.flatnonzero(asked_alone | (np.minimum(asked, answered) >= matching.min_overlap))
+        is_leak = asked_alone | (np.minimum(asked, answered) >= matching.min_overlap)
+        for hit in np.flatnonzero(is_leak & (reach < matching.min_words)):
+            is_leak[hit] = self._is_quoted(items[hit], words.hashes[starts[hit] : ends[hit]])
+        leaks = np.flatnonzero(is_leak)
         leaks = leaks[np.lexsort([key[leaks] for key in (-answered, -asked, -scores, items, rows)])]
         best = leaks[run_starts(rows[leaks], items[leaks])]
         ids = block["doc_id"].take(rows[best]), self._item_ids.take(items[best])
         return [*ids, scores[best], asked[best], answered[best]]
 
+    def _is_quoted(self, item: int, stretch: np.ndarray) -> bool:
+        """Whether some words have an item's whole question, closely followed by its answer."""
+        sides = (self._questions, self._answers)
+        question, answer = (side.phrases.of(item).tolist() for side in sides)
+        text, n = stretch.tolist(), len(question)
+        asked_to = (at + n for at in range(len(text)) if text[at : at + n] == question)
+        nearby = (end + gap for end in asked_to for gap in range(self._matching.gram_words + 1))
+        return any(text[at : at + len(answer)] == answer for at in nearby)
+
     def _retrieve(self, words: Words) -> tuple[np.ndarray, ...]:
         """Query with all passages. Return each hit's text, first word, item and score."""
         stride = self._matching.stride_words

@@ -87,7 +87,7 @@ class BlockMaxIndex:
         """
         n_terms = np.bincount(queries)
         offsets = offsets_of(n_terms)
-        work = np.bincount(queries, self._term_blocks[terms]).astype(np.int64) + self._n_ranges
+        work = np.bincount(queries, self._term_blocks[terms]).astype(np.int64)
         for part in slices(work, _CURSORS):
             pairs = slice(offsets[part.start], offsets[part.stop])
             cursors = self._live_blocks(queries[pairs] - part.start, terms[pairs], threshold)
@@ -97,10 +97,13 @@ class BlockMaxIndex:
     def _live_blocks(
         self, queries: np.ndarray, terms: np.ndarray, threshold: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The queries' blocks in those ranges where the block maxima reach the threshold."""
+        """The queries' blocks in those ranges where the block maxima reach the threshold.
+
+        Only the ranges that a query touches are added up, so the other entries cost it nothing.
+        """
         blocks = ranges(self._term_starts[terms], self._term_blocks[terms])
         queries = queries.repeat(self._term_blocks[terms])
-        searches = queries * self._n_ranges + self._block_ranges[blocks]
+        searches, _ = pd.factorize(queries * self._n_ranges + self._block_ranges[blocks])
         is_live = np.bincount(searches, self._block_maxima[blocks]) >= threshold
         live = np.flatnonzero(is_live[searches])
         return queries[live], blocks[live]

@@ -12,6 +12,20 @@ from factorloom.llm.blocks import offsets_of, owners_of, python_values, ranges,
 _BASE = 0x9E3779B97F4A7C15
 _RUNS_AT_ONCE = 1 << 18
 
+# The Unicode blocks of scripts that put no space between words: Thai and Lao, Myanmar, Khmer, kana
+# and the Han ideographs. Each pair is a first code point and the one after the last.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),
+        (0x1000, 0x10A0),
+        (0x1780, 0x1800),
+        (0x3040, 0x3100),
+        (0x3400, 0xA000),
+        (0xF900, 0xFB00),
+        (0x20000, 0x40000),
+    ]
+)
+
 
 class Words(NamedTuple):
     """A hash of each word in text order. The words of text ``i`` start at ``offsets[i]``."""
@@ -32,7 +46,7 @@ class WordRuns:
     """The runs of ``size`` words in some phrases. A shorter phrase is one run."""
 
     def __init__(self, phrases: Words, size: int):
-        self.n_words = np.diff(phrases.offsets)
+        self.phrases, self.n_words = phrases, np.diff(phrases.offsets)
         self._sizes = np.clip(self.n_words, 1, size)
         self._n_runs = self.n_words - self._sizes + 1
         self._firsts = offsets_of(self._n_runs)
@@ -80,7 +94,7 @@ def verbatim_words(texts: pa.Array) -> Words:
 
 
 def folded_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits in any script, regardless of case."""
+    """Runs of letters and digits, regardless of case, or single ones in scripts without spaces."""
     points, starts, ends, offsets = _folded(texts)
     return Words(span_hashes(points, starts, ends), offsets)
 
@@ -115,11 +129,20 @@ def _folded(texts: pa.Array) -> tuple[np.ndarray, ...]:
     points = np.frombuffer(" ".join(python_values(texts)).encode("utf-32-le"), "<u4")
     alphabet = np.arange(points.max(initial=0) + 1, dtype="<u4").view("<U1")
     in_word = np.strings.isalnum(alphabet).take(points)
-    return points, *_located(in_word, pc.utf8_length(texts).to_numpy())
+    alone = np.flatnonzero(points >= _UNSPACED[0])
+    alone = alone[in_word[alone] & (np.searchsorted(_UNSPACED, points[alone], "right") % 2 == 1)]
+    return points, *_located(in_word, pc.utf8_length(texts).to_numpy(), alone)
+
 
+def _located(
+    in_word: np.ndarray, lengths: np.ndarray, alone: np.ndarray | tuple = ()
+) -> tuple[np.ndarray, ...]:
+    """The words' starts and ends, and each text's first word. One separator divides the texts.
 
-def _located(in_word: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The words' starts and ends, and each text's first word. One separator divides the texts."""
+    The symbols at the places ``alone`` are words of their own.
+    """
     edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    if len(alone):
+        edges = np.sort(np.r_[edges, np.setdiff1d(np.r_[alone, alone + 1], edges).repeat(2)])
     starts, ends = edges[::2], edges[1::2]
     return starts, ends, np.searchsorted(starts, offsets_of(lengths + 1))

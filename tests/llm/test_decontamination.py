@@ -1,10 +1,14 @@
 """Retrieval against the scoring of every entry, and leaks that were planted in invented prose."""
 
 import math
+import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from factorloom.llm.decontamination import contamination, drop_contaminated, find_leaks, split_items
 from factorloom.llm.jobs import contamination_report
@@ -19,7 +23,7 @@ PAIRS = [(prose(f"question {n}", 10 + 8 * n), prose(f"answer {n}", 3 + n)) for n
 @pytest.fixture(scope="module")
 def items(spark):
     rows = [(number, *pair) for number, pair in enumerate(PAIRS)]
-    rows += [rows[0], (90, None, None), (91, "", "ba"), (92, prose("alone", 20), None)]
+    rows += [rows[0], (90, None, None), (91, "", "?!"), (92, prose("alone", 20), None)]
     return with_clashing_columns(frame(spark, rows, ITEMS))
 
 
@@ -61,6 +65,98 @@ def test_wording_decides_and_not_case_punctuation_or_shared_vocabulary(spark, it
     assert found == [True] * len(leaked) + [False] * len(clean)
 
 
+def test_a_question_is_found_however_long_its_answer(spark):
+    rows = [(n, prose(f"asked {n}", 15), prose(f"told {n}", n)) for n in (4, 45, 400)]
+    docs = documents(spark, [f"{prose(n, 90)} {asked} {prose(-n, 9)}" for n, asked, _ in rows])
+    leaks = find_leaks(docs, frame(spark, rows, ITEMS))
+    assert tuples(leaks, "doc_id", "item_id", "bm25") == [(0, 4, 1), (1, 45, 1), (2, 400, 1)]
+
+
+def test_a_short_item_counts_only_word_for_word(spark):
+    rows = [(0, "Who wrote Middlemarch?", "George Eliot"), (1, None, "Zugzwang"), (2, "首都", "北京")]
+    leaked = ["Q: who wrote MIDDLEMARCH\nA: George Eliot", f"{prose(0, 999)} zugzwang", "x首都是北京"]
+    clean = ["George Eliot, who wrote Middlemarch", "Who wrote Middlemarch? George", "北京是首都"]
+    clean += [f"Who wrote Middlemarch? {prose(0, 4)} George Eliot"]
+    leaks = find_leaks(documents(spark, leaked + clean), frame(spark, rows, ITEMS))
+    assert tuples(leaks, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 2)]
+
+
+def overlap(phrase: list[str], words: list[str]) -> float:
+    size, text = min(3, len(phrase)), f" {' '.join(words)} "
+    firsts = range(len(phrase) - size + 1)
+    found = (at for at in firsts if f" {' '.join(phrase[at : at + size])} " in text)
+    return len({at + step for at in found for step in range(size)}) / len(phrase)
+
+
+def is_leak(question: list[str], answer: list[str], words: list[str]) -> bool:
+    if len(question + answer) < 8:
+        quoted = rf" {' '.join(question)}( \S+){{0,3}} {' '.join(answer)} "
+        return bool(re.search(quoted, f" {' '.join(words)} "))
+    asked, answered = overlap(question, words), overlap(answer, words)
+    return min(asked, answered) >= 0.5 or (len(question) >= 8 and asked >= 0.8)
+
+
+def test_the_leaks_are_those_of_the_rule_applied_to_every_passage_and_item(spark):
+    dice = random.Random(7)
+
+    def words(least: int, most: int) -> list[str]:
+        return prose(dice.random(), dice.randint(least, most)).split()
+
+    def garbled(phrase: list[str]) -> list[str]:
+        share = dice.choice([0, 0, 0.1, 0.25, 1])
+        return [words(1, 1)[0] if dice.random() < share else word for word in phrase]
+
+    pairs = [(words(1, 4 + n), words(1, 1 + n // 2)) for n in range(36)]
+    texts = [
+        words(0, 200) + garbled(question) + words(0, 5) + garbled(answer) + words(0, 99)
+        for question, answer in pairs * 6
+    ]
+    spread = Counter(word for question, answer in pairs for word in {*question, *answer})
+    mean_length = sum(len(question + answer) for question, answer in pairs) / len(pairs)
+
+    def score(entry: list[str], passage: set[str]) -> float:
+        length = 1.2 * (0.25 + 0.75 * len(entry) / mean_length)
+        weights = {
+            word: math.log((len(pairs) + 1) / (spread[word] + 0.5)) * n / (n + length)
+            for word, n in Counter(entry).items()
+        }
+        return sum(weights[word] for word in weights.keys() & passage) / sum(weights.values())
+
+    def holds(text: list[str], question: list[str], answer: list[str]) -> bool:
+        entries = [question + answer, question] if len(question) >= 8 else [question + answer]
+        reach = len(question + answer)
+        return any(
+            any(score(entry, set(text[first : first + 128])) >= 0.5 - 1e-9 for entry in entries)
+            and is_leak(question, answer, text[max(0, first - reach) : first + 128 + reach])
+            for first in range(0, max(1, len(text) - 64), 64)
+        )
+
+    expected = [(d, i) for d, t in enumerate(texts) for i, p in enumerate(pairs) if holds(t, *p)]
+    items = frame(spark, [(n, *map(" ".join, pair)) for n, pair in enumerate(pairs)], ITEMS)
+    leaks = find_leaks(documents(spark, map(" ".join, texts)), items)
+    assert 60 < len(expected) < 190 and tuples(leaks, "doc_id", "item_id") == expected
+
+
+def test_fifty_thousand_items_take_one_pass_over_the_texts(spark):
+    def phrase(first: int, last: int):
+        word = "concat('w', pmod(xxhash64(id, at), 20000))"
+        return F.expr(f"array_join(transform(sequence({first}, {last}), at -> {word}), ' ')")
+
+    sides = {"question": phrase(1, 20), "answer": phrase(21, 26)}
+    items = spark.range(50_000).withColumns(sides).withColumnRenamed("id", "item_id")
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(texts: pa.Array) -> pa.Array:
+        n_read.add(len(texts))
+        return texts
+
+    docs = items.where("item_id % 5000 = 0").selectExpr("item_id AS doc_id", "question")
+    leaks = find_leaks(docs.withColumn("text", counted("question")), items)
+    assert tuples(leaks, "doc_id", "item_id") == [(n, n) for n in range(0, 50_000, 5000)]
+    assert n_read.value == 10
+
+
 def test_a_score_is_the_share_of_the_bm25_sum_that_a_passage_reaches(spark):
     texts = ["a a b c d e f g h i", "a b b j k l m n o p q r s t"]
     counts = [Counter(text.split()) for text in texts]

@@ -41,6 +41,25 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     assert by_id(corpus_pipeline.run(spark, folder.path), "doc_id") == list(range(61))
 
 
+def test_short_and_unspaced_items_are_caught(spark, folder):
+    items = ["Who wrote Middlemarch? George Eliot", "世界上最高的山峰是哪一座？答案是珠穆朗玛峰。"]
+    texts = [f"Quiz: {items[0]}.", f"前言{items[1]}后记", "Who wrote it? Not George Eliot", "最高的山"]
+    docs = write_corpus(spark, folder, texts, {}, items).documents()
+    assert by_id(corpus_pipeline.remove_contaminated(spark, docs, folder.path), "doc_id") == [2, 3]
+
+
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, folder):
+    first, second, third = (prose(f"long {n}", 300_000) for n in range(3))
+    item = prose("item", 40)
+    # The insult is made up for the test.
+    texts = [first, first.replace(" ", "\t"), f"{first} ba", f"{second} grobnik", f"{third} {item}"]
+    texts += [f"{seed} grobnik" for seed in range(15)] + [f"plain {seed}" for seed in range(60)]
+    labels = {doc_id: int(doc_id < 20) for doc_id in range(5, 80)}
+    encoded = corpus_pipeline.run(spark, write_corpus(spark, folder, texts, labels, [item]).folder)
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (first, *texts[20:])]
+    assert by_id(encoded, "decoded_sha256") == digests
+
+
 def test_what_is_left_of_the_samples_decodes_to_its_text(spark, corpus):
     encoded = corpus_pipeline.run(spark, corpus.folder).join(corpus.documents(), "doc_id")
     assert encoded.where(F.col("decoded_sha256") != F.sha2("text", 256)).isEmpty()
