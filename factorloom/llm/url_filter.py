@@ -4,21 +4,27 @@ A listed rule decides wherever one fits. For the remaining URLs, FP-growth mines
 URL tokens that go with a verdict among labelled URLs. The rules that have enough support and
 confidence are filed under their rarest token, so a URL is compared only with rules that one of its
 tokens leads to.
+
+A labelled URL is one basket, however long. FP-growth visits every subset of a frequent basket, so
+the baskets are first shortened in ways that lose no rule: tokens that occur in just the same URLs
+become one, and a token that never meets the other verdict stands alone, as no company improves it.
+Dozens of frequent tokens that nearly always go together still call for a higher ``min_support``.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.llm.corpus import or_empty
-from factorloom.operators.joins import broadcast_if_small
+from factorloom.operators.joins import broadcast_if_small, stored_lookup
 from factorloom.sources.local import local_table
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import materialize, measured
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -31,16 +37,12 @@ _MINED = "key string, tokens array<string>, verdict string, confidence double, s
 class Mining:
     """Settings of ``mine_rules``.
 
-    A rule has at most ``max_rule_tokens``, and must hold for a share ``min_support`` of the baskets
-    and for ``min_count`` of them. A basket is a labelled URL. One with more than ``basket_tokens``
-    fills several, because FP-growth visits every subset of a frequent basket.
+    A rule must hold for a share ``min_support`` of the labelled URLs and for ``min_count`` of them.
     """
 
     min_support: float = 0.01
     min_count: int = 5
     min_confidence: float = 0.9
-    max_rule_tokens: int = 3
-    basket_tokens: int = 12
 
 
 def listed_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -97,18 +99,17 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     labels give no rule.
     """
     urls = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-    urls = urls.select(url_tokens("url").alias("tokens"), "verdict")
-    firsts = F.sequence(
-        F.lit(1), F.greatest(F.lit(1), F.size("tokens")), F.lit(mining.basket_tokens)
-    )
-    items = F.array_append(F.slice("tokens", "first", mining.basket_tokens), F.col("verdict"))
-    baskets = urls.withColumn("first", F.explode(firsts)).select(items.alias("items"))
-    if (n_baskets := baskets.count()) < max(1, mining.min_count):
+    basket = F.monotonically_increasing_id().alias("basket")
+    urls = urls.select(basket, url_tokens("url").alias("tokens"), "verdict")
+    urls, (n_urls,) = measured(urls, F.count("*"))
+    least = max(1, mining.min_count, math.ceil(round(mining.min_support * n_urls, 9)))
+    uses = urls.select("basket", "verdict", F.explode("tokens").alias("token"))
+    classes = stored_lookup(_token_classes(uses, least))
+    baskets, (n_baskets,) = measured(_baskets(uses, classes), F.count("*"))
+    if not n_baskets:
         return local_table(labelled.sparkSession, [], StructType.fromDDL(_MINED))
 
-    support = max(mining.min_support, (mining.min_count - 0.5) / n_baskets)
-    model = FPGrowth(minSupport=support).fit(baskets)
-    itemsets = model.freqItemsets.where(F.size("items") <= mining.max_rule_tokens + 1)
+    itemsets = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
     itemsets = materialize(itemsets.select(F.array_sort("items").alias("tokens"), "freq"))
 
     verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
@@ -121,10 +122,54 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         "tokens",
         "verdict",
         (F.col("hits") / F.col("freq")).alias("confidence"),
-        (F.col("hits") / n_baskets).alias("support"),
+        (F.col("hits") / n_urls).alias("support"),
     )
     rules = _keyed(rules.where(F.col("confidence") >= mining.min_confidence), itemsets)
-    return materialize(_without_redundant(rules))
+    return materialize(_spelled_out(_without_redundant(rules), classes))
+
+
+def _token_classes(uses: DataFrame, least: int) -> DataFrame:
+    """Each ``token`` that a rule could have, and the ``item`` that stands for all with its URLs."""
+    blocked, allowed = (F.count_if(F.col("verdict") == verdict) for verdict in (BLOCK, ALLOW))
+    urls = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
+    tokens = uses.groupBy("token").agg(
+        urls.alias("urls"),
+        F.greatest(blocked, allowed).alias("hits"),
+        (F.least(blocked, allowed) == 0).alias("decides"),
+    )
+    item = F.min("token").over(Window.partitionBy("urls")).alias("item")
+    return tokens.where(F.col("hits") >= least).select("token", item, "decides")
+
+
+def _baskets(uses: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each URL's ``items`` with its verdict. An item that decides alone gets its own basket."""
+    alone = F.when(F.col("decides"), F.col("item"))
+    grouped = uses.join(classes, "token").where("token = item").groupBy("basket", "verdict", alone)
+    items = F.array_append(F.collect_list("item"), F.col("verdict")).alias("items")
+    return grouped.agg(items).select("items")
+
+
+def _spelled_out(rules: DataFrame, classes: DataFrame) -> DataFrame:
+    """Turn each rule on items into one for every choice of a token from each of them."""
+
+    def extended(choices: Column, tokens: Column) -> Column:
+        def with_each(choice: Column) -> Column:
+            return F.transform(tokens, lambda token: F.array_append(choice, token))
+
+        return F.flatten(F.transform(choices, with_each))
+
+    members = classes.groupBy("item").agg(F.collect_list("token").alias("members"))
+    key_first = F.sort_array(F.collect_list(F.struct(F.col("item") != F.col("key"), "members")))
+    choices = F.aggregate("options", F.array(F.array().cast("array<string>")), extended)
+    return (
+        rules.withColumn("item", F.explode("tokens"))
+        .join(members, "item")
+        .groupBy(*rules.columns)
+        .agg(key_first["members"].alias("options"))
+        .withColumn("choice", F.explode(choices))
+        .withColumns({"key": F.col("choice")[0], "tokens": F.array_sort("choice")})
+        .select(*rules.columns)
+    )
 
 
 def _lower_ascii(text: Column | str) -> Column:

@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from factorloom.llm.jobs import URL_RULES, url_verdicts
 from factorloom.llm.url_filter import Mining, judge_urls, listed_rules, mine_rules
 from tests.llm.support import by_id, prose, with_clashing_columns
@@ -55,31 +57,89 @@ def test_of_equally_long_rules_the_longer_host_and_then_a_block_wins(spark):
     assert by_id(found, "rule", "verdict") == [("a.b/", "allow"), ("c/", "block"), ("d", "block")]
 
 
-def test_mined_rules_are_those_of_a_count_of_all_combinations(spark):
-    dice = random.Random(0)
-    baskets = [sorted(dice.sample("abcdefg", dice.randint(1, 5))) for _ in range(400)]
-    verdicts = ["block" if {"a", "b"} <= {*b} or dice.random() < 0.08 else "allow" for b in baskets]
-    hits = Counter(
-        (frozenset(f"path:{word}" for word in words), verdict)
-        for basket, verdict in zip(baskets, verdicts)
-        for size in (1, 2, 3)
-        for words in combinations(basket, size)
-    )
-    confidence = {
-        rule: n / (hits[rule[0], "allow"] + hits[rule[0], "block"]) for rule, n in hits.items()
-    }
+def counted_rules(baskets: list[set[str]], verdicts: list[str], least: int) -> dict:
+    """Confidence and support of every rule, from counts of ever longer token combinations.
+
+    A combination is not extended if one of its tokens adds nothing to the others.
+    """
+    urls_with, level = {frozenset(): set(range(len(baskets)))}, [()]
+    singles = {t: {n for n, b in enumerate(baskets) if t in b} for t in set().union(*baskets)}
+    while level:
+        longer = [(*known, t) for known in level for t in singles if not known or t > known[-1]]
+        level = []
+        for tokens in longer:
+            urls = urls_with[frozenset(tokens[:-1])] & singles[tokens[-1]]
+            parts = map(frozenset, combinations(tokens, len(tokens) - 1))
+            is_new = len(tokens) == 1 or all(urls_with.get(part, urls) != urls for part in parts)
+            if len(urls) >= least and is_new:
+                urls_with[frozenset(tokens)] = urls
+                level.append(tokens)
     strong = {
-        rule: share for rule, share in confidence.items() if share >= 0.9 and hits[rule] >= 20
+        (tokens, verdict): (hits / len(urls), hits / len(baskets))
+        for tokens, urls in urls_with.items()
+        for verdict, hits in Counter(verdicts[url] for url in urls).items()
+        if tokens and hits >= least and hits / len(urls) >= 0.9
     }
-    expected = {
-        (tokens, verdict): share
-        for (tokens, verdict), share in strong.items()
-        if not any(t < tokens and v == verdict and s >= share for (t, v), s in strong.items())
+    return {
+        (tokens, verdict): own
+        for (tokens, verdict), own in strong.items()
+        if not any(t < tokens and v == verdict and s[0] >= own[0] for (t, v), s in strong.items())
     }
 
-    labels = [(f"x:///{'/'.join(basket)}", verdict) for basket, verdict in zip(baskets, verdicts)]
+
+def short_path(dice: random.Random) -> tuple[list[str], bool]:
+    words = dice.sample("abcdefg", dice.randint(1, 5))
+    return words, {"a", "b"} <= {*words} or dice.random() < 0.08
+
+
+def long_path(dice: random.Random) -> tuple[list[str], bool]:
+    """Thirty tokens. It takes four of them, far apart, to block."""
+    deciding = [word if dice.random() < 0.7 else word * 2 for word in "abcd"]
+    site = dice.choice(["north", "south"])
+    filler = [site + letter for letter in "abcdefghijklmnopqrst"]
+    filler += ["".join(dice.choices("uvwxyz", k=9)) for _ in range(6)]
+    return [*deciding[:2], *filler, *deciding[2:]], deciding == list("abcd")
+
+
+@pytest.mark.parametrize("path", [short_path, long_path])
+def test_mined_rules_are_those_of_a_count_of_all_combinations(spark, path):
+    dice = random.Random(0)
+    paths, is_blocked = zip(*(path(dice) for _ in range(400)))
+    verdicts = ["block" if blocked else "allow" for blocked in is_blocked]
+    expected = counted_rules([{f"path:{word}" for word in words} for words in paths], verdicts, 20)
+    assert {"allow", "block"} == {verdict for _, verdict in expected}
+
+    labels = [(f"x:///{'/'.join(words)}", verdict) for words, verdict in zip(paths, verdicts)]
     rules = mine_rules(frame(spark, [*labels, ("x:///a", None)], LABELS), Mining(min_support=0.05))
-    assert {(frozenset(r.tokens), r.verdict): r.confidence for r in rules.collect()} == expected
+    found = [((frozenset(r.tokens), r.verdict), (r.confidence, r.support)) for r in rules.collect()]
+    assert dict(found) == expected and len(found) == len(expected)
+
+
+def test_tokens_that_always_go_together_each_make_a_rule(spark):
+    paths = {"free/gratis/spins": "block", "free/gratis": "allow", "spins": "allow"}
+    rules = mine_rules(frame(spark, [(f"x:///{p}", v) for p, v in paths.items()] * 6, LABELS))
+    assert sorted(rule.tokens for rule in rules.collect()) == [
+        ["path:free", "path:spins"],
+        ["path:gratis", "path:spins"],
+    ]
+
+
+def test_mined_verdicts_are_those_of_trying_every_rule(spark, corpus):
+    def tokens(url: str) -> set[str]:
+        parts = re.search("://([^/?#]*)([^?#]*)([^#]*)", url.lower()).groups()
+        named = zip(("host", "path", "query"), parts)
+        return {f"{name}:{word}" for name, part in named for word in re.findall(r"[^\W\d_]+", part)}
+
+    urls = by_id(corpus.pages(), "url")
+    labelled = [(tokens(url), listed_verdict(url)[3]) for url in urls if listed_verdict(url)[3]]
+    rules = counted_rules(*zip(*labelled), least=5)
+
+    def verdict(url: str) -> str:
+        fitting = [(*own, said) for (needed, said), own in rules.items() if needed <= tokens(url)]
+        return listed_verdict(url)[3] or max(fitting, default=["allow"])[-1]
+
+    assert any(verdict(url) == "block" and not listed_verdict(url)[3] for url in urls)
+    assert by_id(url_verdicts(spark, corpus.folder), "verdict") == list(map(verdict, urls))
 
 
 def test_a_combination_blocks_where_neither_token_alone_does(spark):
