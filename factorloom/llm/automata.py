@@ -13,13 +13,44 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
 
 END = ""
 
 _CLASSES = (string.digits, "abcdef", string.ascii_lowercase[6:], string.ascii_uppercase)
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
 
+# With fewer strings left than this, stepping through them together no longer pays.
+_FEW_STRINGS = 32
+
+
+class Alphabet:
+    """Numbers ``END`` and some characters from 1. All other characters share the number 0."""
+
+    def __init__(self, characters: Iterable[str]):
+        self.symbols = sorted({END, *characters})
+        points = [ord(symbol) for symbol in self.symbols[1:]]
+        self._numbers = np.zeros(max(points, default=0) + 2, np.min_scalar_type(len(self)))
+        self._numbers[points] = 2 + np.arange(len(points))
+
+    def __len__(self) -> int:
+        return len(self.symbols) + 1
+
+    def number(self, symbol: str) -> int:
+        """The number of one of the ``symbols``."""
+        return 1 if symbol == END else int(self._numbers[ord(symbol)])
+
+    def numbers(self, points: np.ndarray) -> np.ndarray:
+        """The numbers of any code points."""
+        return self._numbers.take(points, mode="clip")
+
+    def marks(self, symbols: Iterable[str]) -> np.ndarray:
+        """For each number, whether it is that of one of these symbols."""
+        return np.bincount(list(map(self.number, symbols)), minlength=len(self)) > 0
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -27,15 +58,47 @@ class Automaton:
 
     states: list[dict[str, tuple[float, int]]]
 
-    def log_likelihood(self, text: str) -> float:
-        """The log-probability of emitting just this text from state 0."""
-        total, state = 0.0, 0
+    @cached_property
+    def alphabet(self) -> Alphabet:
+        """All that the automaton can emit."""
+        return Alphabet(symbol for steps in self.states for symbol in steps)
+
+    def log_likelihood(self, text: Iterable[str], state: int = 0, total: float = 0.0) -> float:
+        """The log-probability of emitting just this text from a state, added to a total."""
         for symbol in (*text, END):
             if (step := self.states[state].get(symbol)) is None:
                 return -math.inf
             total, state = total + step[0], step[1]
         return total
 
+    def log_likelihoods(
+        self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """The ``log_likelihood`` of each stretch of code points. All take their steps together."""
+        chances, targets = self._tables
+        totals, states = np.zeros(len(starts)), np.zeros(len(starts), int)
+        live, at = np.arange(len(starts)), starts
+        while len(live) > _FEW_STRINGS:
+            goes_on = at < ends[live]
+            symbols = self.alphabet.numbers(points.take(at, mode="clip"))
+            symbols[~goes_on] = self.alphabet.number(END)
+            totals[live] += (steps := chances[states, symbols])
+            goes_on &= steps > -np.inf
+            live, at, states = live[goes_on], at[goes_on] + 1, targets[states, symbols][goes_on]
+        for row, first, state in zip(live, at, states):
+            rest = map(chr, points[first : ends[row]].tolist())
+            totals[row] = self.log_likelihood(rest, state, float(totals[row]))
+        return totals
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray]:
+        chances = np.full((len(self.states), len(self.alphabet)), -np.inf)
+        targets = np.zeros(chances.shape, int)
+        for state, steps in enumerate(self.states):
+            symbols = list(map(self.alphabet.number, steps))
+            chances[state, symbols], targets[state, symbols] = zip(*steps.values())
+        return chances, targets
+
 
 def infer_automaton(examples: Iterable[str], significance: float = 0.05) -> Automaton:
     """Learn the format of some strings. A smaller ``significance`` merges more states."""
@@ -73,24 +136,45 @@ def bigram_automaton(counts: Mapping[tuple[str, str], int], alphabet: str) -> Au
     return Automaton([steps(last) for last in symbols])
 
 
-@dataclass(eq=False)
 class _State:
-    """How often each symbol and each class of symbols followed here, and where a class leads."""
+    """How often each symbol and each class of symbols followed here, and where a class leads.
 
-    visits: int = 0
-    symbols: Counter[str] = field(default_factory=Counter)
-    classes: Counter[str] = field(default_factory=Counter)
-    next: dict[str, _State] = field(default_factory=dict)
+    A branch that only one example takes is unfolded on demand, so long examples cost no memory.
+    """
 
-    def add(self, example: str) -> None:
+    def __init__(self, example: str | None = None, at: int = 0):
+        self.visits = 0
+        self.symbols: Counter[str] = Counter()
+        self.classes: Counter[str] = Counter()
+        self._next: dict[str, _State] = {}
+        self._folded = None if example is None else (example, at)
+        if example is not None:
+            self._count(example[at : at + 1])
+
+    @property
+    def next(self) -> dict[str, _State]:
+        if self._folded:
+            (example, at), self._folded = self._folded, None
+            if at < len(example):
+                self._next[_CLASS_OF.get(example[at], example[at])] = _State(example, at + 1)
+        return self._next
+
+    def add(self, example: str, first: int = 0) -> None:
         state = self
-        for symbol in (*example, END):
-            members = _CLASS_OF.get(symbol, symbol)
-            state.visits += 1
-            state.symbols[symbol] += 1
-            state.classes[members] += 1
-            if symbol != END:
-                state = state.next.get(members) or state.next.setdefault(members, _State())
+        for at in range(first, len(example) + 1):
+            onward, members = state.next, state._count(example[at : at + 1])
+            if members not in onward:
+                if members != END:
+                    onward[members] = _State(example, at + 1)
+                return
+            state = onward[members]
+
+    def _count(self, symbol: str) -> str:
+        members = _CLASS_OF.get(symbol, symbol)
+        self.visits += 1
+        self.symbols[symbol] += 1
+        self.classes[members] += 1
+        return members
 
     def distance(self, other: _State) -> float:
         """The greatest difference between the two states' frequencies of any symbol or class."""
@@ -118,12 +202,16 @@ class _State:
         pending = [(self, tree)]
         while pending:
             mine, theirs = pending.pop()
+            if theirs._folded:
+                mine.add(*theirs._folded)
+                continue
+            onward = mine.next
             mine.visits += theirs.visits
             mine.symbols.update(theirs.symbols)
             mine.classes.update(theirs.classes)
             for key, child in theirs.next.items():
-                if mine.next.setdefault(key, child) is not child:
-                    pending.append((mine.next[key], child))
+                if onward.setdefault(key, child) is not child:
+                    pending.append((onward[key], child))
 
     def steps(self, numbers: Mapping[_State, int]) -> dict[str, tuple[float, int]]:
         """The state's row of an ``Automaton``. Any member of a class that was seen may occur."""

@@ -1,33 +1,38 @@
 """Finding credentials in text: known patterns, and whatever else has the format of a credential.
 
 Three patterns find assignments to names like ``password``, access key ids and long hexadecimal
-strings. Every other long run of key characters is a candidate. An automaton is inferred for each
-kind of labelled credential, and a candidate is reported if one of them explains it far better than
-a model of the corpus's ordinary candidates, which are mostly just long words. The texts are read
-once.
+strings. For the rest, an automaton is inferred for each kind of labelled credential, and it also
+says what a candidate looks like: which characters it has, which of them may be neighbours, and how
+short it can be. A candidate is reported if an automaton explains it far better than a model of the
+corpus's ordinary words.
+
+The texts are read for the examples, for that model and for the scan. They are never shuffled.
 """
 
 import re
 import string
 from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.automata import END, Automaton, bigram_automaton, infer_automaton
-from factorloom.llm.blocks import arrow_schema, map_blocks, python_values
-from factorloom.llm.corpus import texts
+from factorloom.llm.automata import END, Alphabet, Automaton, bigram_automaton, infer_automaton
+from factorloom.llm.blocks import map_blocks, offsets_of, python_values, ranges, sorted_distinct
+from factorloom.llm.corpus import or_empty, texts
 from factorloom.operators.joins import join_lookup
 from factorloom.sources.scratch import materialize
 
 PATTERN_KINDS = ("assign", "access", "hex")
 INFERRED_KIND = "inferred"
 
-_ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 
 # For each kind, in order: its pattern, the group that holds the secret, and its least length.
 _PATTERNS = (
@@ -35,17 +40,52 @@ _PATTERNS = (
     (r"AKIA[A-Z0-9]+", 0, 16),
     (r"[0-9a-f]{32,}", 0, 32),
 )
-_KEY_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
-_WORDS_OR_NUMBERS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[/_-])++|[0-9+/_-]++")
-_FOUND = "array<struct<kind: string, start: long, end: long, secret: string>>"
+_ALPHANUMERIC = string.ascii_letters + string.digits
+_WORDS_OR_NUMBERS = r"^(?:(?:[A-Z]?[a-z]{2,}|[^A-Za-z0-9])+|[^A-Za-z]+)$"
 _SPANS = "array<struct<kind: string, start: long, end: long, format: string, log_odds: double>>"
 
+# No text has a lone surrogate, so no format can reach over one.
+_EDGE = 0xD800
+
+
+class Format:
+    """The ``automaton`` of one kind of credential, and the length of its shortest example."""
+
+    def __init__(self, examples: Sequence[str], least_length: int):
+        automaton = infer_automaton(examples)
+        self.automaton, self.least_length = automaton, least_length
+        self.alphabet = Alphabet(_ALPHANUMERIC + "".join(automaton.alphabet.symbols))
+        is_plain = self.alphabet.marks(_ALPHANUMERIC)
+        self._may_open = is_plain | self.alphabet.marks(automaton.states[0])
+        self._binds = np.outer(is_plain, is_plain)
+        followers = [self.alphabet.marks(steps) for steps in automaton.states]
+        for steps in automaton.states:
+            for symbol in steps.keys() - {END}:
+                self._binds[self.alphabet.number(symbol)] |= followers[steps[symbol][1]]
+        self._may_close = is_plain | self.alphabet.marks(example[-1] for example in examples)
+
+    def candidates(self, points: np.ndarray) -> np.ndarray:
+        """The starts and the ends of the stretches that may be such a credential.
+
+        They never divide a run of ASCII letters and digits, and reach over any other character just
+        if the format could have it in that place. So neither ``KEY=`` nor a full stop hides one.
+        """
+        symbols = self.alphabet.numbers(points)
+        cuts = np.flatnonzero(np.r_[True, ~self._binds[symbols[:-1], symbols[1:]], True])
+        opening = np.flatnonzero(np.r_[self._may_open[symbols], True])
+        closing = np.flatnonzero(np.r_[True, self._may_close[symbols]])
+        starts = opening[np.searchsorted(opening, cuts[:-1])]
+        ends = closing[np.searchsorted(closing, cuts[1:], side="right") - 1]
+        # Closing punctuation that no example has counts only where the length calls for it.
+        ends = np.maximum(ends, np.minimum(cuts[1:], starts + self.least_length))
+        return np.array([starts, ends])[:, ends - starts >= self.least_length]
+
 
 def find_secrets(
     docs: DataFrame,
     credentials: DataFrame | None = None,
-    min_length: int = 16,
     min_log_odds: float = 15.0,
+    sample_size: int = 1000,
 ) -> DataFrame:
     """For each row its ``doc_id`` and the ``spans`` of the secrets in its whole text.
 
@@ -57,106 +97,153 @@ def find_secrets(
     ``credentials`` are labelled examples, as for ``learn_formats``. By default they are the
     patterns' own finds in ``docs``. Without any, only the patterns report.
     """
-    found = materialize(_finds_and_candidates(texts(docs), min_length))
-    strings = found.select(F.inline("found"))
-    formats = learn_formats(strings if credentials is None else credentials)
-    background = _background(strings.where(F.col("kind").isNull()), formats)
-    spans = _judged("found", formats, background, min_log_odds)
-    return found.select("doc_id", spans.alias("spans"))
+    docs = texts(docs)
+    formats = learn_formats(_examples(docs) if credentials is None else credentials, sample_size)
+    background = _background(docs, formats)
 
+    def scan(block: pa.RecordBatch) -> tuple[pa.Array, list]:
+        return block["doc_id"], _Texts(block["text"]).spans(formats, background, min_log_odds)
 
-def learn_formats(
-    credentials: DataFrame, sample_size: int = 1000, max_length: int = 256
-) -> dict[str, Automaton]:
-    """Infer an automaton for each ``kind`` of ``secret``. Rows with a null are left out.
+    return map_blocks(docs, scan, f"doc_id long, spans {_SPANS}")
 
-    Each is fitted on a hash sample of about ``sample_size`` distinct secrets of up to
-    ``max_length``.
-    """
-    usable = credentials.select("kind", "secret").dropna().where(F.length("secret") <= max_length)
-    usable = materialize(usable.distinct())
-    sizes = usable.groupBy("kind").agg(F.count("*").alias("n"))
-    is_drawn = F.pmod(F.xxhash64("secret"), "n") < sample_size
-    sample = sorted(join_lookup(usable, sizes, ["kind"]).where(is_drawn).collect())
-    kinds = groupby(sample, itemgetter("kind"))
-    return {kind: infer_automaton(row.secret for row in rows) for kind, rows in kinds}
-
-
-def _finds_and_candidates(docs: DataFrame, min_length: int) -> DataFrame:
-    """For each row what was ``found``, in order. Candidates have no kind and overlap nothing."""
-    patterns = [(re.compile(pattern), *rest) for pattern, *rest in _PATTERNS]
-    candidates = re.compile(f"[{re.escape(_KEY_CHARACTERS)}]{{{min_length},}}")
-
-    def scan(text: str) -> list[tuple]:
-        found = [
-            (kind, *match.span(), match[group])
-            for kind, (pattern, group, least) in zip(PATTERN_KINDS, patterns)
-            for match in pattern.finditer(text)
-            if len(match[group]) >= least
-        ]
-        found.sort(key=lambda find: find[1])
-        starts = [start for _, start, _, _ in found]
-        reach = list(accumulate((end for _, _, end, _ in found), max, initial=0))
-        for match in candidates.finditer(text):
-            if reach[bisect_left(starts, match.end())] <= match.start():
-                found.append((None, *match.span(), match[0]))
-        return sorted(found, key=lambda find: find[1])
-
-    def scan_block(block: pa.RecordBatch) -> tuple[pa.Array, list]:
-        return block["doc_id"], list(map(scan, python_values(block["text"])))
-
-    return map_blocks(docs, scan_block, f"doc_id long, found {_FOUND}")
-
-
-def _background(candidates: DataFrame, formats: dict[str, Automaton]) -> Automaton:
-    """A model of ordinary long strings, from the character pairs of all such distinct candidates.
-
-    Those are plain words or numbers, and whatever no format could produce. Were the rest counted
-    too, a kind of credential would hide itself by leaking often.
+
+def learn_formats(credentials: DataFrame, sample_size: int = 1000) -> dict[str, Format]:
+    """Infer the format of each ``kind`` of ``secret``. Null kinds and empty secrets are left out.
+
+    Each is fitted on a hash sample of about ``sample_size`` distinct secrets, of any length and in
+    any characters.
     """
+    usable = credentials.select("kind", or_empty("secret").alias("secret"))
+    usable = materialize(usable.where("kind IS NOT NULL AND secret != ''").distinct())
+    sizes = F.count("*").alias("n"), F.min(F.length("secret")).alias("least")
+    sized = join_lookup(usable, usable.groupBy("kind").agg(*sizes), ["kind"])
+    sample = sorted(sized.where(F.pmod(F.xxhash64("secret"), "n") < sample_size).collect())
+    return {
+        kind: Format([row.secret for row in rows], least)
+        for (kind, least), rows in groupby(sample, itemgetter("kind", "least"))
+    }
+
+
+def _pattern_finds(batch: pa.Array) -> Iterator[tuple[int, str, re.Match, int]]:
+    """Each find's row, kind and match, and the group that is its secret, kind after kind."""
+    for kind, (pattern, group, least) in zip(PATTERN_KINDS, _PATTERNS):
+        # Arrow's engine cannot give positions, but quickly passes over texts without any match.
+        for row in np.flatnonzero(pc.match_substring_regex(batch, pattern)).tolist():
+            for match in re.finditer(pattern, batch[row].as_py(), re.ASCII):
+                if len(match[group]) >= least:
+                    yield row, kind, match, group
 
-    def is_ordinary(candidate: str) -> bool:
-        fits = (automaton.log_likelihood(candidate) > -np.inf for automaton in formats.values())
-        return bool(_WORDS_OR_NUMBERS.fullmatch(candidate)) or not any(fits)
+
+def _examples(docs: DataFrame) -> DataFrame:
+    def collect(block: pa.RecordBatch) -> tuple[list, list]:
+        finds = {(kind, match[group]) for _, kind, match, group in _pattern_finds(block["text"])}
+        return [kind for kind, _ in finds], [secret for _, secret in finds]
+
+    return map_blocks(docs, collect, "kind string, secret string")
+
+
+def _background(docs: DataFrame, formats: Mapping[str, Format]) -> Automaton:
+    """A model of ordinary words, from all the corpus's character pairs but those of suspects.
+
+    A suspect is a candidate that some format could produce and that is no plain word or number.
+    Were those counted too, a kind of credential would hide itself by leaking often.
+    """
+    alphabet = Alphabet(_characters(formats))
 
     def count_pairs(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        joined = "\0".join(["", *filter(is_ordinary, python_values(block["text"])), ""])
-        codes = np.frombuffer(joined.encode(), np.uint8).astype(np.int64)
-        counts = np.bincount(codes[:-1] << 8 | codes[1:])
+        numbers = alphabet.numbers(_Texts(block["text"]).without_suspects(formats))
+        numbers = np.maximum(numbers, alphabet.number(END), dtype=np.int64)
+        counts = np.bincount(np.roll(numbers, 1) * len(alphabet) + numbers)
         return np.flatnonzero(counts), counts[counts > 0]
 
-    distinct = candidates.select(F.col("secret").alias("text")).distinct()
-    totals = map_blocks(distinct, count_pairs, "pair long, n long").groupBy("pair").sum("n")
-    symbols = [END, *map(chr, range(1, 128))]
-    counts = {(symbols[pair >> 8], symbols[pair & 0xFF]): n for pair, n in totals.collect()}
-    return bigram_automaton(counts, _KEY_CHARACTERS + ".=")
-
-
-def _judged(
-    found: str, formats: dict[str, Automaton], background: Automaton, min_log_odds: float
-) -> Column:
-    """The patterns' finds, and the candidates that are likely enough to have one of the formats."""
-
-    def span(kind: str | None, start: int, end: int, secret: str) -> tuple | None:
-        fits = ((automaton.log_likelihood(secret), name) for name, automaton in formats.items())
-        likelihood, name = max(fits, default=(-np.inf, None))
-        if likelihood == -np.inf:
-            return kind and (kind, start, end, None, None)
-        # A word in capitals is no stranger than the same word in lower case.
-        spellings = {secret, secret.lower()} if secret.isupper() else {secret}
-        log_odds = likelihood - max(map(background.log_likelihood, spellings))
-        is_reported = kind or log_odds >= min_log_odds
-        return (kind or INFERRED_KIND, start, end, name, log_odds) if is_reported else None
-
-    layout = arrow_schema(f"spans {_SPANS}").field(0).type
-
-    @F.arrow_udf(_SPANS)
-    def judge(batch: pa.Array) -> pa.Array:
-        spans = [[] for _ in range(len(batch))]
-        fields = map(python_values, batch.flatten().flatten())
-        for row, judged in zip(batch.value_parent_indices().to_numpy(), map(span, *fields)):
-            if judged:
-                spans[row].append(judged)
-        return pa.array(spans, layout)
-
-    return judge(found)
+    totals = map_blocks(docs, count_pairs, "pair long, n long").groupBy("pair").sum("n")
+    # At most one row for each pair of the formats' characters.
+    counts = {
+        tuple(alphabet.symbols[number - 1] for number in divmod(pair, len(alphabet))): n
+        for pair, n in (totals.collect() if formats else [])
+    }
+    return bigram_automaton(counts | {(END, END): 0}, _characters(formats))
+
+
+def _characters(formats: Mapping[str, Format]) -> str:
+    return "".join(sorted({symbol for own in formats.values() for symbol in own.alphabet.symbols}))
+
+
+class _Texts:
+    """A block of texts as one array of code points."""
+
+    def __init__(self, batch: pa.Array):
+        self._batch = batch
+        self._joined = " ".join([*python_values(batch), ""])
+        self._offsets = offsets_of(pc.utf8_length(batch).to_numpy() + 1)
+        self._points = np.frombuffer(self._joined.encode("utf-32-le"), "<u4").copy()
+        self._points[self._offsets[1:] - 1] = _EDGE
+
+    def without_suspects(self, formats: Mapping[str, Format]) -> np.ndarray:
+        """The code points, with every candidate blanked that fits a format and is not plain."""
+        starts, ends = self._candidates(formats)
+        strings = [self._joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        is_plain = pc.match_substring_regex(pa.array(strings, pa.string()), _WORDS_OR_NUMBERS)
+        odd = np.flatnonzero(pc.invert(is_plain))
+        suspects = odd[np.isfinite(self._fits(formats, starts[odd], ends[odd])).any(axis=0)]
+        points = self._points.copy()
+        points[ranges(starts[suspects], (ends - starts)[suspects])] = _EDGE
+        return points
+
+    def spans(self, formats: Mapping[str, Format], background: Automaton, least: float) -> list:
+        """For each text the patterns' finds, and the candidates of at ``least`` these log-odds."""
+        finds = list(_pattern_finds(self._batch))
+        secrets = [self._offsets[row] + match.span(group) for row, _, match, group in finds]
+        starts, ends = np.c_[np.array(secrets, int).reshape(-1, 2).T, self._candidates(formats)]
+        fits, names = self._fits(formats, starts, ends), [None, *formats]
+        log_odds, best = fits.max(axis=0), fits.argmax(axis=0)
+        fit = np.flatnonzero(best)
+        log_odds[fit] -= background.log_likelihoods(self._points, starts[fit], ends[fit])
+
+        def judged(at: int) -> tuple[str | None, float | None]:
+            secret, odds = self._joined[starts[at] : ends[at]], log_odds[at]
+            # A word in capitals is no stranger than the same word in lower case.
+            if best[at] and secret.isupper():
+                odds = min(odds, fits[best[at], at] - background.log_likelihood(secret.lower()))
+            return (names[best[at]], odds) if best[at] else (None, None)
+
+        known, inferred = defaultdict(list), defaultdict(list)
+        for at, (row, kind, match, _) in enumerate(finds):
+            known[row].append((kind, *match.span(), *judged(at)))
+        for at in len(finds) + np.flatnonzero(log_odds[len(finds) :] >= least):
+            row = int(np.searchsorted(self._offsets, starts[at], side="right")) - 1
+            place = starts[at] - self._offsets[row], ends[at] - self._offsets[row]
+            if (span := (INFERRED_KIND, *place, *judged(at)))[-1] >= least:
+                inferred[row].append(span)
+        return [_merged(known[row], inferred[row]) for row in range(len(self._batch))]
+
+    def _candidates(self, formats: Mapping[str, Format]) -> np.ndarray:
+        """The starts and ends of all formats' candidates. Only long enough runs are looked into."""
+        is_known = Alphabet(_characters(formats)).numbers(self._points) > 0
+        edges = np.flatnonzero(np.diff(is_known, prepend=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2]
+        found = [np.zeros(0, int)]
+        for own in formats.values():
+            is_long = lengths >= own.least_length
+            places = ranges(starts[is_long], lengths[is_long] + 1)
+            first, stop = places[own.candidates(self._points[places])]
+            found.append(first << 32 | stop)
+        return np.array(np.divmod(sorted_distinct(np.concatenate(found)), 1 << 32))
+
+    def _fits(self, formats: Mapping[str, Format], *spans: np.ndarray) -> np.ndarray:
+        """A row of log-likelihoods for no format at all, and then one for each."""
+        rows = (own.automaton.log_likelihoods(self._points, *spans) for own in formats.values())
+        return np.array([np.full(len(spans[0]), -np.inf), *rows])
+
+
+def _merged(known: list[tuple], inferred: list[tuple]) -> list[tuple]:
+    """The known spans, and those inferred ones that overlap neither them nor an earlier one."""
+    known.sort(key=itemgetter(1))
+    starts = [span[1] for span in known]
+    reach = list(accumulate((span[2] for span in known), max, initial=0))
+    added, taken_to = [], 0
+    for span in sorted(inferred, key=lambda span: (span[1], -span[2])):
+        if max(taken_to, reach[bisect_left(starts, span[2])]) <= span[1]:
+            added.append(span)
+            taken_to = span[2]
+    return sorted(known + added, key=itemgetter(1))

@@ -5,7 +5,10 @@ import math
 import random
 import re
 import string
+import textwrap
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from factorloom.llm.automata import infer_automaton
@@ -76,6 +79,96 @@ def test_unseen_credentials_of_labelled_formats_are_found_and_long_words_are_not
     assert plain == shouted == []
 
 
+FORMS = {
+    "long": lambda seed: invented(seed, "zql_", ALPHANUMERIC, 2000),
+    "short": lambda seed: invented(seed, "qz-", ALPHANUMERIC, 11),
+    "dotted": lambda seed: ".".join(textwrap.wrap(invented(seed, "eyJ", ALPHANUMERIC, 117), 40)),
+    "padded": lambda seed: invented(seed, "", ALPHANUMERIC + "+/", 42) + "==",
+    "foreign": lambda seed: invented(seed, "ключ§", ALPHANUMERIC, 20),
+}
+
+
+def test_the_examples_alone_decide_length_and_alphabet(spark):
+    labelled = [(kind, form(seed)) for kind, form in FORMS.items() for seed in range(100)]
+    unseen = [(kind, form(seed)) for kind, form in FORMS.items() for seed in range(100, 120)]
+    texts = [f"{prose(secret, 30)} OUR_KEY={secret}. Next" for _, secret in unseen]
+    credentials = frame(spark, labelled, "kind string, secret string")
+    found = by_id(find_secrets(documents(spark, texts), credentials), "spans")
+    spelled = [[(s.format, text[s.start : s.end]) for s in own] for text, own in zip(texts, found)]
+    assert spelled == [[credential] for credential in unseen]
+
+
+def merged_prefix_tree(examples: list[str], significance: float) -> list[dict]:
+    """Textbook state merging on a fully built prefix tree, for symbols that form no classes."""
+    counts, edges = {}, {}
+    for example in examples:
+        for at in range(len(example) + 1):
+            prefix, symbol = example[:at], example[at : at + 1]
+            counts.setdefault(prefix, Counter())[symbol] += 1
+            edges.setdefault(prefix, {}).update({symbol: prefix + symbol} if symbol else {})
+
+    def distance(a: str, b: str) -> float:
+        shares = ({s: n / counts[x].total() for s, n in counts[x].items()} for x in (a, b))
+        mine, theirs = map(Counter, shares)
+        return max(abs(mine[symbol] - theirs[symbol]) for symbol in {*mine, *theirs})
+
+    def is_compatible(a: str, b: str) -> bool:
+        bound = sum(math.sqrt(math.log(2 / significance) / 2 / counts[x].total()) for x in (a, b))
+        shared = ((edges[a][symbol], edges[b][symbol]) for symbol in edges[a].keys() & edges[b])
+        return distance(a, b) <= bound and all(is_compatible(*pair) for pair in shared)
+
+    def fold(a: str, b: str) -> None:
+        counts[a] += counts[b]
+        for symbol, child in edges[b].items():
+            if edges[a].setdefault(symbol, child) != child:
+                fold(edges[a][symbol], child)
+
+    red = [""]
+    while blue := [(r, symbol) for r in red for symbol in edges[r] if edges[r][symbol] not in red]:
+        parent, symbol = max(blue, key=lambda edge: counts[edges[edge[0]][edge[1]]].total())
+        state = edges[parent][symbol]
+        if twins := [other for other in red if is_compatible(other, state)]:
+            edges[parent][symbol] = min(twins, key=lambda other: distance(other, state))
+            fold(edges[parent][symbol], state)
+        else:
+            red.append(state)
+
+    def step(state: str, symbol: str) -> tuple:
+        chance = math.log(counts[state][symbol] / counts[state].total())
+        return pytest.approx(chance), red.index(edges[state].get(symbol, ""))
+
+    return [{symbol: step(state, symbol) for symbol in counts[state]} for state in red]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_merging_equals_the_textbook_procedure(seed):
+    dice = random.Random(seed)
+
+    def example() -> str:
+        return "#!" + "".join(dice.choices("+-", [3, 1], k=int(dice.expovariate(0.3)))) + "=!"
+
+    examples = [example() for _ in range(400)]
+    assert infer_automaton(examples, 0.05).states == merged_prefix_tree(examples, 0.05)
+
+
+def test_scoring_many_candidates_at_once_equals_scoring_each():
+    automaton = infer_automaton(invented(seed, "zq_", HEX, seed % 30) for seed in range(300))
+    strings = [invented(n, "zq_"[: n % 9], HEX + "z" * (n % 2), n % 70) for n in range(500)]
+    ends = np.cumsum(list(map(len, strings)))
+    points = np.array(list(map(ord, "".join(strings))))
+    scores = automaton.log_likelihoods(points, np.r_[0, ends[:-1]], ends)
+    assert scores.tolist() == list(map(automaton.log_likelihood, strings))
+    assert 100 < np.isfinite(scores).sum() < 400
+
+
+def test_the_report_adds_an_inferred_span_and_leaves_the_digest_alone(spark, folder):
+    known = [f"token={invented(seed, 'zqp_', ALPHANUMERIC, 30)}" for seed in range(60)]
+    texts = [f"{known[0]} or {invented(99, 'zqp_', ALPHANUMERIC, 30)}", *known]
+    documents(spark, texts).write.parquet((folder / "documents.parquet").path)
+    both, alone, *_ = by_id(secret_report(spark, folder.path), "base_sha256", "spans")
+    assert both == (alone[0], "assign:0:40,inferred:44:78") and alone[1] == "assign:0:40"
+
+
 def test_by_default_formats_are_learned_from_what_the_patterns_find(spark):
     texts = [f"token={invented(seed, 'zqp_', ALPHANUMERIC, 30)}" for seed in range(60)]
     texts += [f"pasted {invented(99, 'zqp_', ALPHANUMERIC, 30)} by mistake"]
