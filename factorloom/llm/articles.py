@@ -1,117 +1,162 @@
 """Reading the article out of pages whose wrapper is known.
 
-The wrapper tells what one page alone cannot: which texts belong to the template, which slots hold
-links, which elements are repeated records such as comments, and where the site puts most of its
-prose. Markup that names its own purpose, such as ``<nav>`` or ``class="advert"``, is believed as
-well.
+The wrapper's slots locate the article: it lies in the element whose slots bring the most new prose
+from page to page. A template's own text is the same everywhere and so counts for nothing, however
+long it is, and slots of links or of repeated, signed records rank last.
+
+Whatever stands within the article stays, even if all pages have it. Only its edges are trimmed, of
+reader comments and, where no ``<article>`` draws the line, of the template around it.
 """
 
-import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from factorloom.llm.html_tokens import HEADINGS, PROSE_TAGS, TEXT, Node, Page
+from factorloom.llm.markup import unmarked_blocks
 from factorloom.llm.wrappers import Term, infer_wrapper
 
-# Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation
-    newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored
-    subscribe""".split()
-)
-# Words by which a name speaks of something else, as in "has-sidebar" or "tag-social".
-_QUALIFIERS = frozenset("category has no tag with without".split())
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-
-_TEMPLATE_PAGES = 3
 _MENU_LINK_SHARE = 0.6
 
-# A line that is no longer than this on average can be a comment's author and date.
+# A line that is no longer than this can be a comment's author and date.
 _SIGNATURE_CHARS = 50
 
+# The kinds of record: a signed box, and a signed list item or a box with a linked heading.
+_COMMENT, _ITEM = "comment", "item"
+
 
 class Site:
     """Some pages of one host, and what their wrapper says about their nodes."""
 
     def __init__(self, pages: Sequence[Page]):
         terms = list(infer_wrapper(pages).terms())
-        slots = [term for term in terms if term.label == TEXT]
         self._n_pages = len(pages)
         self._term_of = {member: term for term in terms for member in term.members}
         self._repeated = {inner for term in terms for inner in _repeated_in(term)}
         self._siblings = Counter((node.parent, node.label) for node in self._term_of)
-        self._menus = set(filter(_is_menu, slots))
-        records = [t for t in filter(_is_signed, terms) if any(map(self._repeats, t.members))]
-        ignored = _template_texts(slots, pages).union(*(record.terms() for record in records))
-
-        self._blocks: dict[Node, list[Node]] = {}
-        self._prose_chars: Counter[Term] = Counter()
-        for page in pages:
-            blocks = [b for b in _unmarked_blocks(page) if self._term_of[b] not in ignored]
-            self._blocks[page.nodes[0]] = blocks
-            for block in filter(self._is_prose, blocks):
-                self._prose_chars[self._term_of[_container(block)]] += len(block.text)
+        self._menus = {term for term in terms if term.label == TEXT and _is_menu(term)}
+        self._template = self._find_template(pages)
+        self._records, self._threads = self._find_records(terms, pages)
+
+        self._blocks = {page.nodes[0]: unmarked_blocks(page) for page in pages}
+        self._setting = {b: s for blocks in self._blocks.values() for b, s in blocks.items()}
+        self._own_prose: Counter[Node] = Counter()
+        texts: dict[Term, set[str]] = defaultdict(set)
+        for block, setting in self._setting.items():
+            if (slot := self._term_of[block]) not in self._menus:
+                self._own_prose[setting.box] += len(block.text)
+                if slot not in self._template:
+                    texts[self._term_of[setting.box]].add(block.text)
+        self._new_prose = {box: sum(map(len, new)) / len(box.members) for box, new in texts.items()}
 
     def main_text(self, page: Page) -> str:
         """The headline and blocks of one of the pages' article, divided by empty lines."""
-        blocks = self._blocks[page.nodes[0]]
-        prose = list(filter(self._is_prose, blocks))
-        if not prose:
+        blocks = list(self._blocks[page.nodes[0]])
+        if not blocks:
+            return ""
+        core = max(blocks, key=self._claim)
+        region, box, _ = self._setting[core]
+        if region:
+            blocks = [block for block in blocks if self._setting[block].region]
+        elif self._term_of[core] in self._menus:
             return ""
-        core = max(prose, key=self._usual_prose)
         headline = _headline(blocks[: blocks.index(core) + 1], page.title)
-        article = self._article_around(_container(core), headline)
-
-        inside = [block for block in blocks if block is headline or article in block.lineage()]
-        loose = sum(len(block.text) for block in inside if block.parent.tag not in PROSE_TAGS)
-        in_paragraphs = 2 * loose < sum(len(block.text) for block in inside)
-        kept = [
-            block
-            for block in inside
-            if (self._is_prose(block) or block.parent.tag == "p" or block.parent.tag in HEADINGS)
-            and not (in_paragraphs and self._is_fitting(block, _container(core)))
-        ]
-        # A last heading announced comments or links.
-        while len(kept) > 1 and kept[-1].parent.tag in HEADINGS:
-            kept.pop()
-        return "\n\n".join(block.text for block in kept)
-
-    def _is_prose(self, block: Node) -> bool:
-        return self._term_of[block] not in self._menus
-
-    def _usual_prose(self, block: Node) -> float:
-        """How much prose an element like the one around this block holds on average."""
-        term = self._term_of[_container(block)]
-        return self._prose_chars[term] / len(term.members)
+        article = self._article_around(box, headline)
+        within = set(article.descendants())
+        kept = [block for block in blocks if block in within or block is headline]
+
+        if article.tag == "article":
+            spare = {block for block in kept if self._record_around(block) == _COMMENT}
+        else:
+            kept = self._without_fittings(kept, box)
+            spare = {block for block in kept if self._is_surrounding(block, core)} - {headline}
+            start = next(at for at, block in enumerate(kept) if block not in spare)
+            kept = kept[start:]
+        return "\n\n".join(block.text for block in self._trimmed(kept, spare, core))
+
+    def _claim(self, block: Node) -> tuple:
+        """How strongly a text's slot, and then its own place, speak for its being the article."""
+        slot, (region, box, doubtful) = self._term_of[block], self._setting[block]
+        is_plain = slot not in self._menus, not self._record_around(block)
+        prose = self._new_prose.get(self._term_of[box], 0), self._own_prose[box]
+        return *is_plain, bool(region), not doubtful, *prose
+
+    def _find_template(self, pages: Sequence[Page]) -> set[Term]:
+        """The texts that differ on no page. Pages with equal headings are copies and count once."""
+        seen_on: dict[Term, set[int]] = defaultdict(set)
+        originals: dict[tuple, int] = {}
+        for page in pages:
+            blocks = [node for node in page.nodes if node.text]
+            headings = page.title, *(block.text for block in blocks if block.parent.tag in HEADINGS)
+            original = originals.setdefault(headings, len(originals))
+            for block in blocks:
+                seen_on[self._term_of[block]].add(original)
+        return {term for term, seen in seen_on.items() if len(seen) > 1 and term.constant}
+
+    def _find_records(self, terms: list[Term], pages: Sequence[Page]) -> tuple[dict, set]:
+        """The kind of repeated record that each term lies in, and the terms that list comments."""
+        kinds = {node: kind for page in pages for node, kind in _signed_elements(page).items()}
+        records: dict[Term, str | None] = {terms[0]: None}
+        threads = set()
+        for term in terms[1:]:
+            outer = self._term_of[term.members[0].parent]
+            ((kind, _),) = Counter(map(kinds.get, term.members)).most_common(1)
+            is_record = kind and not records[outer] and any(map(self._repeats, term.members))
+            records[term] = kind if is_record else records[outer]
+            if is_record and kind == _COMMENT:
+                threads.add(outer)
+        return records, threads
+
+    def _record_around(self, block: Node) -> str | None:
+        return self._records[self._term_of[block]]
 
     def _repeats(self, node: Node) -> bool:
         return self._term_of[node] in self._repeated or self._siblings[node.parent, node.label] > 1
 
-    def _is_fitting(self, block: Node, core: Node) -> bool:
-        """Whether a text is a bare box that stands beside the paragraphs of most pages."""
-        box = block.parent
-        is_bare = box.tag == "div" and box is not core and len(box.children) == 1
-        return is_bare and 2 * len(self._term_of[box].members) > self._n_pages
-
-    def _article_around(self, core: Node, headline: Node | None) -> Node:
+    def _article_around(self, box: Node, headline: Node | None) -> Node:
         """The ``<article>``, the headline's element, or else what holds all such sections."""
-        *lineage, root = core.lineage()
+        *lineage, root = box.lineage()
         candidates = (
             [node for node in lineage if node.tag == "article"]
-            or [node for node in lineage if headline and node is _container(headline)]
+            or [node for node in lineage if headline and node is self._setting[headline].box]
             or [node for node in lineage if node.tag == "td" or not self._repeats(node)]
         )
         return candidates[0] if candidates else root
 
-
-def _container(block: Node) -> Node:
-    """The nearest element around a text that is layout, not running text."""
-    node = block.parent
-    while node.tag in PROSE_TAGS:
-        node = node.parent
-    return node
+    def _without_fittings(self, blocks: list[Node], core_box: Node) -> list[Node]:
+        """Drop the bare boxes that stand beside the paragraphs of most pages, as adverts do."""
+
+        def is_fitting(box: Node) -> bool:
+            is_bare = box.tag == "div" and box is not core_box and len(box.children) == 1
+            return is_bare and 2 * len(self._term_of[box].members) > self._n_pages
+
+        running = sum(len(block.text) for block in blocks if block.parent.tag in PROSE_TAGS)
+        if 2 * running <= sum(len(block.text) for block in blocks):
+            return blocks
+        return [block for block in blocks if not is_fitting(block.parent)]
+
+    def _is_surrounding(self, block: Node, core: Node) -> bool:
+        """Whether a text at an article's edge would rather belong to the site than to it."""
+        slot, (_, box, doubtful) = self._term_of[block], self._setting[block]
+        if slot in self._menus and block.parent.tag != "p":
+            return block is not core
+        is_template = slot in self._template and box.tag not in ("td", "th")
+        is_apart = self._term_of[box] is not self._term_of[self._setting[core].box]
+        return is_apart and bool(is_template or doubtful or self._record_around(block))
+
+    def _trimmed(self, blocks: list[Node], spare: set[Node], core: Node) -> list[Node]:
+        """Cut spare texts off the end, along with the heading that announces them."""
+        core_box, end = self._setting[core].box, len(blocks)
+        if self._record_around(core):
+            return blocks
+        while blocks[end - 1] is not core:
+            last = blocks[end - 1]
+            box = self._setting[last].box
+            in_thread = box is not core_box and self._term_of[box] in self._threads
+            announces = last.parent.tag in HEADINGS and (end < len(blocks) or in_thread)
+            if last not in spare and not announces:
+                break
+            end -= 1
+        return blocks[:end]
 
 
 def _headline(blocks: list[Node], title: str) -> Node | None:
@@ -132,71 +177,29 @@ def _is_menu(slot: Term) -> bool:
     return link_chars > _MENU_LINK_SHARE * sum(len(member.text) for member in slot.members)
 
 
-def _is_signed(term: Term) -> bool:
-    """Whether an element has a short loose line or a linked heading, and then more text."""
-    if term.members[0].tag not in ("article", "div", "li") or len(term.content) < 2:
-        return False
-    slots = [inner for inner in term.terms() if inner.label == TEXT]
-    tags = [slot.members[0].parent.tag for slot in slots]
-    if len(slots) < 2 or "h1" in tags or tags[-1] not in ("div", "p"):
-        return False
-    if tags[0] in HEADINGS:
-        return _is_menu(slots[0])
-    lengths = [len(member.text) for member in slots[0].members]
-    return tags[0] != "p" and sum(lengths) <= _SIGNATURE_CHARS * len(lengths)
-
-
-def _template_texts(slots: list[Term], pages: Sequence[Page]) -> set[Term]:
-    """The constant texts on most pages. Pages with equal headings are copies, and count once."""
-
-    def headings(page: Page) -> tuple[str, ...]:
-        return page.title, *(n.text for n in page.nodes if n.text and n.parent.tag in HEADINGS)
-
-    identity = {page.nodes[0]: headings(page) for page in pages}
-    least = max(_TEMPLATE_PAGES, len(set(identity.values())) / 2)
-    return {
-        slot
-        for slot in slots
-        if slot.constant and len({identity[node.lineage()[-1]] for node in slot.members}) >= least
-    }
-
-
-def _unmarked_blocks(page: Page) -> list[Node]:
-    """The texts that a page's markup does not set apart from its article."""
-    root, *nodes = page.nodes
-    chars: Counter[Node] = Counter()
-    for node in reversed(nodes):
-        chars[node] += len(node.text)
-        chars[node.parent] += chars[node]
-    # A form or a misleading name may wrap the whole article.
-    wrapping = {
-        outer
-        for node in nodes
-        if node.tag in ("main", "h1")
-        for outer in node.lineage()
-        if node.tag == "main" or 2 * chars[outer] > chars[root]
-    }
-
-    # For each node that is not furniture, the innermost article, main part or header around it.
-    region = {root: ""}
-    for node in nodes:
-        if (outer := region.get(node.parent)) is not None:
-            if node in wrapping and node.tag != "header" or not _is_furniture(node, outer):
-                region[node] = node.tag if node.tag in ("article", "main", "header") else outer
-    has_regions = any(region.values())
-    return [node for node, inside in region.items() if node.text and (inside or not has_regions)]
-
-
-def _is_furniture(node: Node, region: str) -> bool:
-    if node.tag == TEXT:
-        return region == "header" and node.parent.tag not in HEADINGS
-    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in node.names]
-    words = set().union(*(name for name in names if name.isdisjoint(_QUALIFIERS)))
-    return (
-        node.tag in _FURNITURE_TAGS
-        or node.tag == "form"
-        # An article within an article is a comment on it.
-        or node.tag == region == "article"
-        or (not region and (node.tag == "header" or "header" in words))
-        or (node.tag not in HEADINGS and not words.isdisjoint(_FURNITURE_WORDS))
-    )
+def _signed_elements(page: Page) -> dict[Node, str]:
+    """The elements that have a short loose line or a linked heading, and then more text."""
+    kinds, first, last, titled = {}, {}, {}, set()
+    for node in reversed(page.nodes[1:]):
+        if node.text:
+            first[node] = last[node] = node
+        if node not in first:
+            continue
+        line, end = first[node], last[node]
+        first[node.parent] = line
+        last.setdefault(node.parent, end)
+        if node.tag == "h1" or node in titled:
+            titled.add(node.parent)
+        elif node.tag in ("article", "div", "li") and line is not end:
+            if end.parent.tag in ("div", "p") and (kind := _kind_opened_by(line)):
+                kinds[node] = _ITEM if node.tag == "li" else kind
+    return kinds
+
+
+def _kind_opened_by(line: Node) -> str | None:
+    if line.parent.tag in HEADINGS:
+        return _ITEM if line.link_chars > _MENU_LINK_SHARE * len(line.text) else None
+    is_short = len(line.text) <= _SIGNATURE_CHARS and not line.text.endswith("?")
+    if not is_short or line.parent.tag == "p":
+        return None
+    return _ITEM if line.parent.tag in PROSE_TAGS else _COMMENT

@@ -37,9 +37,8 @@ _IMPLIED_ENDS = {
 }
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# As in browsers, elements beyond some depth become siblings. Their text stays.
-_MAX_DEPTH = 100
+_MARKED_SECTION = re.compile(r"<!\[(?:CDATA\[|[^<>]*>|[^<>\]]*\Z)")
+_LONG_NUMBER = re.compile("&#([0-9]{9,})")
 
 
 @dataclass(eq=False, slots=True)
@@ -64,6 +63,13 @@ class Node:
             nodes.append(nodes[-1].parent)
         return nodes
 
+    def descendants(self) -> list[Node]:
+        """The node and all within it, level by level."""
+        nodes = [self]
+        for node in nodes:
+            nodes += node.children
+        return nodes
+
 
 @dataclass(frozen=True)
 class Page:
@@ -74,9 +80,10 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """Read any string as HTML."""
+    """Read any string as HTML, however deeply it is nested."""
     reader = _Reader()
-    reader.feed(html)
+    # Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+    reader.feed(_LONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", html))
     # What is left unread may be a tag or comment in which a download broke off.
     if not _MARKUP_START.match(reader.rawdata):
         reader.close()
@@ -117,7 +124,9 @@ class _Reader(HTMLParser):
             self._unseen.append(tag)
             self._unseen_tags[tag] += 1
         elif tag == "a":
-            self._in_link = "href" in values
+            # The link of a heading to its own place leads nowhere else.
+            is_anchor = self._open[-1].tag in HEADINGS and values.get("href", "").startswith("#")
+            self._in_link = "href" in values and not is_anchor
         elif is_block:
             self.end_block()
             while _is_ended_by(tag, self._open[-1].tag):
@@ -149,6 +158,15 @@ class _Reader(HTMLParser):
         elif self._unseen == ["title"]:
             self.title.append(data)
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Read any marked section as a comment, and a stray ``<![`` as text."""
+        if not self.rawdata.startswith("<![", i):
+            return super().parse_html_declaration(i)
+        if _MARKED_SECTION.match(self.rawdata, i):
+            return self.parse_bogus_comment(i)
+        self.handle_data("<")
+        return i + 1
+
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self._add(Node(TEXT, text=text, link_chars=self._link_chars))
@@ -159,7 +177,7 @@ class _Reader(HTMLParser):
         self._unseen_tags.clear()
 
     def _add(self, node: Node) -> Node:
-        node.parent = self._open[min(len(self._open), _MAX_DEPTH) - 1]
+        node.parent = self._open[-1]
         node.parent.children.append(node)
         self.nodes.append(node)
         return node

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from factorloom.llm.html_tokens import PROSE_TAGS, TEXT, Node, Page
 
@@ -30,25 +31,35 @@ class Term:
     repeated: bool = False
     content: list[Group] = field(default_factory=list)
 
-    @property
+    @cached_property
     def constant(self) -> str | None:
         """The text that all members share, if this is a text but not a slot."""
         text = self.members[0].text
         return text if text and all(member.text == text for member in self.members) else None
 
     def terms(self) -> Iterator[Term]:
-        """This term and all within it."""
-        yield self
-        for group in self.content:
-            for term in group.terms:
-                yield from term.terms()
+        """This term and all within it, each before its content."""
+        pending = [self]
+        while pending:
+            yield (term := pending.pop())
+            pending += [inner for group in term.content for inner in group.terms][::-1]
 
     def __str__(self) -> str:
+        written, pending = [], [self]
+        while pending:
+            part = pending.pop()
+            if isinstance(part, str):
+                written.append(part)
+                continue
+            mark = ("*" if part.optional else "+") if part.repeated else "?" * part.optional
+            pending += reversed(["(", *part.body(), f"){mark}"] if mark else part.body())
+        return "".join(written)
+
+    def body(self) -> list[str | Group]:
+        """What the term is written as, without its quantifier."""
         if self.label == TEXT:
-            body = repr(self.constant) if self.constant else TEXT
-        else:
-            body = f"<{self.label}>{''.join(map(str, self.content))}</>"
-        return _quantified(body, self.optional, self.repeated)
+            return [repr(self.constant) if self.constant else TEXT]
+        return [f"<{self.label}>", *self.content, "</>"]
 
 
 @dataclass(eq=False)
@@ -63,8 +74,9 @@ class Group:
         """The labels of the terms, in order."""
         return [term.label for term in self.terms]
 
-    def __str__(self) -> str:
-        return _quantified("".join(map(str, self.terms)), self.optional, self.repeated)
+    def body(self) -> list[Term]:
+        """What the group is written as, without its quantifier."""
+        return self.terms
 
 
 def infer_wrapper(pages: Sequence[Page]) -> Term:
@@ -97,11 +109,6 @@ def _label_nodes(pages: Sequence[Page]) -> None:
             node.label = node.tag
 
 
-def _quantified(body: str, optional: bool, repeated: bool) -> str:
-    mark = ("*" if optional else "+") if repeated else "?" * optional
-    return f"({body}){mark}" if mark else body
-
-
 class _Alignment:
     """A walk along a wrapper's groups and a page's sibling nodes, from left to right."""
 

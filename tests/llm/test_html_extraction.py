@@ -4,9 +4,10 @@ import html
 import random
 import re
 import time
+from collections.abc import Sequence
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from factorloom.llm.articles import Site
@@ -46,6 +47,31 @@ LAYOUTS = {
     "lesser_headline": """<div id="a"><h1><a href="/">The Site</a></h1>{menu}</div>
         <div id="b"><h2>{title}</h2><div class="c">{lead}{rest}</div></div><div>{footer}</div>""",
     "line_breaks": "<table><tr><td>{menu}<td><h1>{title}</h1>{lines}<tr><td>{footer}</table>",
+    "small_print": f"""<div class="a"><p>{prose("terms", 600)}</p></div>
+        <div class="b">{{article}}</div><div class="c"><p>{{aside}}</p></div>""",
+}
+
+# Parts of an article that resemble what surrounds one, with their blocks.
+LOOKALIKES = {
+    "anchored_sections": (
+        '<div><h2><a href="#one">One</a></h2><p>{0}</div><div><h2><a href="/#2">Two</a></h2><p>{1}',
+        "One|{0}|Two|{1}",
+    ),
+    "steps": (
+        "<ol><li><b>Step 1</b><p>{0}</p></li><li><b>Step 2</b><p>{1}</p></li></ol>",
+        "Step 1|{0}|Step 2|{1}",
+    ),
+    "subjects": (
+        '<section id="market-share"><p>{0}</section><section id="social-history"><p>{1}</section>',
+        "{0}|{1}",
+    ),
+    "lead": ("<header><h2>{0}</h2><p>{1}</p></header>", "{0}|{1}"),
+    "links": ("<ul><li><a href=/a>{0}</a><li><a href=/b>Source</a></ul><p>{1}", "{0}|Source|{1}"),
+    "closing_heading": ("<p>{0}<h2>{1}</h2>", "{0}|{1}"),
+    "shared_headings": (
+        "<h2>Ingredients</h2><p>{0}<table><tr><th>Amount<tr><td>{1}<tr><td>Total</table>",
+        "Ingredients|{0}|Amount|{1}|Total",
+    ),
 }
 
 
@@ -56,6 +82,11 @@ def extracted(spark, pages: list[str | None], **options: int) -> list[str]:
     )
 
 
+def read_together(markups: Sequence[str]) -> list[str]:
+    pages = list(map(parse_page, markups))
+    return list(map(Site(pages).main_text, pages))
+
+
 def page_and_text(layout: str, seed: int) -> tuple[str, str]:
     dice = random.Random(seed)
 
@@ -131,6 +162,60 @@ def test_a_lone_page_is_read_by_its_markup(spark, layout):
     assert extracted(spark, [page]) == [text]
 
 
+def test_only_alignment_tells_a_long_template_text_from_the_article():
+    pages, texts = zip(*(page_and_text("small_print", seed) for seed in range(16)))
+    assert read_together(pages) == list(texts) and read_together(pages[:2]) == list(texts[:2])
+    assert all(read_together([page]) != [text] for page, text in zip(pages, texts))
+
+
+@pytest.mark.parametrize("n_pages", [1, 3, 64])
+@pytest.mark.parametrize("part", LOOKALIKES)
+def test_all_of_an_article_stays_in_a_group_of_any_size(part, n_pages):
+    markup, blocks = LOOKALIKES[part]
+    page = "<nav><a href=/>Home</a></nav><article><h1>{2}</h1><p>{3}" + markup + "</article>"
+    fillings = [[prose(f"{seed} {n}", 12) for n in range(4)] for seed in range(n_pages)]
+    expected = [f"{{2}}|{{3}}|{blocks}".format(*own).replace("|", "\n\n") for own in fillings]
+    assert read_together([page.format(*own) for own in fillings]) == expected
+
+
+@pytest.mark.parametrize("layout", ["semantic", "nameless"])
+def test_nesting_of_any_depth_changes_no_text(layout):
+    pages, texts = zip(*(page_and_text(layout, seed) for seed in range(8)))
+    pages = [page.replace("<body>", "<body>" + "<div>" * 5000) for page in pages]
+    assert read_together(pages) == list(texts)
+    assert str(infer_wrapper([parse_page(pages[0])])).count("<div") >= 5000
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<![ endif ]-->", ""),
+        ("<![foo]>", ""),
+        ("<![CDATA[ x < y ]]>", ""),
+        ("<![image](x.png)", "<![image](x.png)"),
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="huge_number"),
+        pytest.param(f"&#{'0' * 5000}233;", "é", id="leading_zeros"),
+    ],
+)
+def test_malformed_markup_leaves_the_text_around_it(markup, text):
+    pages = [f"<p>a{markup}b", f"<p>a{markup}b<p>c"]
+    assert read_together(pages) == [f"a{text}b", f"a{text}b\n\nc"]
+
+
+SCRAPS = [
+    *"<![ <! <? <!-- --> ]]> &# &#x & ; < > / = ' \" [ ] </ <a <h1> <div> </div> <li> <td>".split(),
+    *"<article> </article> <header> <script> <title> <b> <p> href=/ CDATA[ if word".split(),
+    *(" ", "\x00", "55296", "9" * 4400),
+]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=25), min_size=1, max_size=3))
+def test_no_markup_is_an_error(scraps):
+    for text in read_together(["".join(own) for own in scraps]):
+        assert text.encode().decode() == text.strip()
+
+
 def test_references_are_decoded_once_and_white_space_is_folded(spark):
     page = """<article><h1> A &amp;amp;\n B </h1>
         <p>un<b>bro</b>ken<br>line &#233;&lt;p&gt;<!-- no -->
