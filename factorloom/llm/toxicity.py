@@ -14,7 +14,7 @@ as a further word of every text that has it in two or more different forms.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.blocks import (
     MEGABYTE,
-    blocks,
     flattened,
     limit_batches,
     lists,
@@ -38,7 +37,7 @@ from factorloom.llm.blocks import (
 )
 from factorloom.llm.corpus import or_empty, texts
 from factorloom.llm.words import Words, stemmed_words
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import materialize, measured
 
 THRESHOLD = 0.5
 
@@ -46,21 +45,20 @@ THRESHOLD = 0.5
 _INITIAL_BIAS = -2.0
 
 _STEM_LETTERS = 5
+_MOST_SIEVE_BITS = 1 << 26
 
 
 @dataclass(frozen=True)
 class Training:
     """Settings of ``fit_toxicity``.
 
-    ``max_examples`` bounds the hash sample of confirmed examples. Their ``max_words`` most
-    widespread words are candidates for the vocabulary. One is taken if ``min_examples`` have it, an
-    estimated ``min_toxic_share`` of the documents that have it are toxic, and the log-likelihood
-    ratio against chance reaches ``min_evidence``. ``sparsity`` is the price of one unit of weight,
-    in units of the loss on one example.
+    ``max_examples`` bounds the hash sample of confirmed examples. The vocabulary has every word
+    that ``min_examples`` of them have, if an estimated ``min_toxic_share`` of the documents with it
+    are toxic and the log-likelihood ratio against chance reaches ``min_evidence``. ``sparsity`` is
+    the price of one unit of weight, in units of the loss on one example.
     """
 
     max_examples: int = 50_000
-    max_words: int = 65_536
     min_examples: int = 3
     min_toxic_share: float = 0.5
     min_evidence: float = 5.0
@@ -152,40 +150,42 @@ def _telling_words(
     docs: DataFrame, examples: DataFrame, confirmed_share: float, prior: float, training: Training
 ) -> np.ndarray:
     """The words whose documents are mostly toxic, given the share of those that are examples."""
+    widespread = _document_frequencies(examples).where(F.col("n") >= training.min_examples)
+    candidates, (n_words,) = measured(widespread.toDF("word", "in_examples"), F.count("*"))
+    in_docs, in_examples = F.col("n"), F.col("in_examples")
+    toxic_share = F.least(in_examples / in_docs / confirmed_share, F.lit(1.0))
 
-    def count_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        words, stems = stemmed_words(block["text"], _STEM_LETTERS)
-        hashes = pd.unique(np.r_[words.hashes, stems])
-        counts = np.bincount(_present(words, stems, pd.Index(hashes))[1])
-        return hashes[np.flatnonzero(counts)], counts[counts > 0]
+    def log_likelihood(share: Column) -> Column:
+        chance = F.least(share * confirmed_share, F.lit(1 - 1e-9))
+        return in_examples * F.log(chance) + (in_docs - in_examples) * F.log1p(-chance)
 
-    counted = map_blocks(examples, count_words, "word long, n long")
-    counted = counted.groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = counted.where(F.col("n") >= training.min_examples).orderBy(F.desc("n"), "word")
-    words, in_examples = (c.to_numpy() for c in frequent.limit(training.max_words).toArrow())
-    in_docs = _document_frequencies(docs, pd.Index(words))
-    toxic_share = np.minimum(in_examples / in_docs / confirmed_share, 1)
+    evidence = log_likelihood(toxic_share) - log_likelihood(F.lit(prior))
+    is_telling = (toxic_share >= training.min_toxic_share) & (evidence >= training.min_evidence)
+    counted = _document_frequencies(docs, _sieve(candidates, n_words)).join(candidates, "word")
+    # These are among the words that several of the sampled examples share.
+    return np.sort(counted.where(is_telling).select("word").toArrow()["word"].to_numpy())
 
-    def log_likelihood(share: np.ndarray | float) -> np.ndarray:
-        chance = np.minimum(share * confirmed_share, 1 - 1e-9)
-        return in_examples * np.log(chance) + (in_docs - in_examples) * np.log1p(-chance)
 
-    evidence = log_likelihood(toxic_share) - log_likelihood(prior)
-    return words[(toxic_share >= training.min_toxic_share) & (evidence >= training.min_evidence)]
+def _sieve(words: DataFrame, n_words: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A filter of at most eight megabytes that keeps these words' hashes and few others."""
+    mask = min(_MOST_SIEVE_BITS, 64 << (n_words // 4).bit_length()) - 1
+    cells = words.groupBy(F.expr(f"(word & {mask}) div 64"))
+    places, values = cells.agg(F.expr("bit_or(shiftleft(1L, int(word & 63)))")).toArrow()
+    bits = np.zeros(mask // 64 + 1, np.int64)
+    bits[places.to_numpy()] = values.to_numpy()
+    return lambda hashes: hashes[bits[(hashes & mask) >> 6] >> (hashes & 63) & 1 == 1]
 
 
-def _document_frequencies(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
-    """In how many documents each word occurs. Every task adds up its own counts first."""
+def _document_frequencies(docs: DataFrame, sieve: Callable = np.asarray) -> DataFrame:
+    """The number ``n`` of documents with each ``word`` or stem that passes a sieve."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(vocabulary), np.int64)
-        for block in blocks(batches, MEGABYTE):
-            np.add.at(totals, _occurrences(block["text"], vocabulary)[1], 1)
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch({"word": seen, "n": totals[seen]})
+    def count(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        words, stems = stemmed_words(block["text"], _STEM_LETTERS)
+        hashes = pd.unique(sieve(np.r_[words.hashes, stems]))
+        counts = np.bincount(_present(words, stems, pd.Index(hashes))[1])
+        return hashes[np.flatnonzero(counts)], counts[counts > 0]
 
-    found = docs.mapInArrow(count, "word long, n long").groupBy("word").sum("n").toArrow()
-    return np.bincount(found.column(0).to_numpy(), found.column(1).to_numpy(), len(vocabulary))
+    return map_blocks(docs, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _patterns(docs: DataFrame, vocabulary: pd.Index, shards: int) -> DataFrame:

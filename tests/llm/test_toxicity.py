@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from factorloom.llm.corpus import Corpus
 from factorloom.llm.jobs import is_held_out, toxicity_model, toxicity_report
 from factorloom.llm.toxicity import Training, drop_toxic, fit_toxicity, toxicity_scores
+from factorloom.llm.words import folded_words
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import sample_folder
 
@@ -54,6 +56,55 @@ def test_classifiers_of_many_shards_average_to_a_good_one(spark, docs):
     assert accuracy(spark, sharded) >= 0.99
 
 
+def dense_fit(features: np.ndarray, examples: slice, prior: float, training: Training) -> tuple:
+    """Adam on the risk as defined, with slopes by complex steps. Also counts the retreats."""
+    design = np.c_[features, np.ones(len(features))]
+    price = training.sparsity * prior / len(design[examples])
+    penalty = np.r_[np.full(features.shape[1], price), 0]
+
+    def risks(parameters: np.ndarray) -> np.ndarray:
+        as_clean, as_toxic = (np.log(1 + np.exp(sign * design @ parameters)) for sign in (1, -1))
+        clean = as_clean.mean() - prior * as_clean[examples].mean()
+        return np.array([prior * as_toxic[examples].mean(), clean])
+
+    parameters, retreats = np.r_[np.zeros(features.shape[1]), -2.0], 0
+    drift = spread = 0.0
+    for step in range(1, training.steps + 1):
+        nudged = [risks(parameters + 1e-30j * unit) for unit in np.eye(len(parameters))]
+        toxic, clean = np.imag(nudged).T * 1e30
+        is_negative = risks(parameters)[1] < 0
+        gradient = penalty + (-clean if is_negative else toxic + clean)
+        drift, spread = 0.9 * drift + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2
+        move = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-12)
+        parameters = parameters - training.step_size * move
+        parameters[:-1] = parameters[:-1].clip(0)
+        retreats += is_negative
+    return parameters, retreats
+
+
+def test_training_equals_dense_descent_on_the_non_negative_risk(docs):
+    # A prior above the true one drives the estimated risk on clean text below zero.
+    training, prior = Training(steps=120), 0.25
+    fitted = fit_toxicity(docs, docs.where("doc_id % 15 = 0"), prior, training)
+    hashes = folded_words(pa.array(INSULTS)).hashes
+    assert fitted.words.tolist() == sorted(hashes)
+
+    columns = [INSULTS[at] for at in np.argsort(hashes)]
+    features = np.array([[word in text for word in columns] for text in mixed_texts(range(2000))])
+    expected, retreats = dense_fit(features, slice(None, None, 15), prior, training)
+    assert 10 < retreats < training.steps - 10
+    np.testing.assert_allclose([*fitted.weights, fitted.bias], expected, atol=1e-6)
+
+
+def test_an_insult_is_learned_however_many_words_are_more_common(spark):
+    common = " ".join(f"w{number}" for number in range(66_000))
+    texts = [f"{common} {'grobnik' * (number < 8)}" for number in range(40)]
+    docs = documents(spark, texts)
+    fitted = fit_toxicity(docs, docs.where("doc_id < 10"), prior=0.25)
+    scores = toxicity_scores(documents(spark, ["a grobnik", common]), fitted)
+    assert by_id(scores, "predicted") == [1, 0]
+
+
 def test_unseen_forms_of_an_inflected_insult_are_found(spark):
     def text(seed: int) -> str:
         # This insult is made up too, and no two texts have the same form of it.
