@@ -5,14 +5,15 @@ inverted index lists, for each mergeable pair of tokens, the positions where it
 are then applied in rank order, each to all its positions at once, and only the pairs next to a
 merged token are indexed anew. Nothing is shuffled.
 
-The ids equal those of ``tiktoken``, except around letters so new to Unicode that only one of that
-library and the ``regex`` package knows them.
+The ids equal those of ``tiktoken``. That library takes no part in the encoding, but is asked once
+which characters it counts as letters and digits, since every Unicode version adds some.
 """
 
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from functools import cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,9 +113,34 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_blocks(texts(docs), encode_and_decode, schema, _BLOCK_BYTES)
 
 
+@cache
+def _split_pattern() -> str:
+    """``SPLIT_PATTERN`` with its letters and digits pinned to those of ``tiktoken``."""
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+
+    def pinned(name: str, commonest: str) -> str:
+        probe = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=ranks, special_tokens={})
+        theirs = set(probe.decode(probe.encode_ordinary(everything)))
+        ours = set(regex.findall(name, everything))
+        shared = f"[{name}--[{_as_ranges(ours - theirs)}]]" if ours - theirs else name
+        return f"[{commonest}{shared}{_as_ranges(theirs - ours)}]"
+
+    classes = {name: pinned(name, own) for name, own in ((r"\p{L}", "a-zA-Z"), (r"\p{N}", "0-9"))}
+    return "(?V1)" + regex.sub(r"\\p\{.\}", lambda name: classes[name[0]], SPLIT_PATTERN)
+
+
+def _as_ranges(characters: set[str]) -> str:
+    points = np.array(sorted(map(ord, characters)), int)
+    runs = np.split(points, run_starts(points - np.arange(len(points))))[1:]
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+
 def _encoder(vocabulary: Vocabulary) -> SegmentEncoder:
+    pattern = _split_pattern()
+
     def encode_segments(segments: pa.Array) -> pa.ListArray:
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = regex.compile(pattern).findall
         matches = pa.array(map(split, python_values(segments)), pa.list_(pa.string()))
         words = matches.values.cast(pa.large_binary()).dictionary_encode()
         ids = _Replay(words.dictionary, vocabulary).run()

@@ -4,7 +4,6 @@ import base64
 import hashlib
 import random
 import struct
-import unicodedata
 from pathlib import Path
 
 import pytest
@@ -50,10 +49,8 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(
     assert found == [(expected_ids(text), (text or "").encode()) for text in texts]
 
 
-def test_every_assigned_character_is_split_as_by_the_library(spark, vocabulary, expected_ids):
-    characters = [
-        c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")
-    ]
+def test_every_code_point_is_split_as_by_the_library(spark, vocabulary, expected_ids):
+    characters = list(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     texts = ["".join(f"a{c}'s{c}  1" for c in characters[first::64]) for first in range(64)]
     found = by_id(bpe.encode(documents(spark, texts), vocabulary), "ids")
     assert found == list(map(expected_ids, texts))
