@@ -9,7 +9,6 @@ the manifest, which Spark commits, says which files count. So a lost or repeated
 """
 
 import json
-import math
 import os
 from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
@@ -20,7 +19,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -41,6 +40,7 @@ from factorloom.llm.blocks import (
 from factorloom.llm.corpus import distinct_documents, texts
 from factorloom.llm.seekable import SeekableReader, SeekableWriter
 from factorloom.llm.segments import SegmentEncoder
+from factorloom.operators.groups import Groups, running_sum
 from factorloom.sources.folders import Folder
 
 _MANIFEST = "file string, first_id long, n_docs long, n_tokens long, id_bytes long"
@@ -57,7 +57,7 @@ def write_tokens(
     store: Folder,
     tokenizer_file: str,
     end_id: int = 0,
-    shard_documents: int = 25_000,
+    shard_bytes: int = 64 * MEGABYTE,
     frame_tokens: int = 32_768,
 ) -> None:
     """Encode whole texts with a ``tokenizers`` file, append ``end_id`` to each, and store them.
@@ -65,6 +65,7 @@ def write_tokens(
     Null and empty texts are stored as the end id alone, and a special token's name in a text is
     ordinary text. Ids follow ``distinct_documents``. No documents give an empty store. The folder
     must not hold a store yet, and must lie on a file system that both Spark and PyArrow can reach.
+    A shard exceeds ``shard_bytes`` of text by no more than its last document.
     """
     definition, address = Path(tokenizer_file).read_text(encoding="utf-8"), store.address
     docs = texts(distinct_documents(docs))
@@ -86,8 +87,9 @@ def write_tokens(
             summary = shard.finish()
         yield pa.RecordBatch.from_pylist([{"file": name, **summary}])
 
-    n_shards = max(1, math.ceil(docs.count() / shard_documents))
-    ordered = docs.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id")
+    first_ids = _first_ids(docs, shard_bytes)
+    dealt = docs.withColumn("shard", _shard_of(first_ids))
+    ordered = dealt.repartitionById(max(1, len(first_ids)), "shard").sortWithinPartitions("doc_id")
     with (store / "manifest").drafted() as draft:
         ordered.mapInArrow(write_shard, _MANIFEST).write.parquet(draft.path)
 
@@ -105,19 +107,14 @@ def read_tokens(store: Folder, wanted: DataFrame | None = None, packed: bool = F
     first_ids = np.sort(manifest.select("first_id").toArrow().column(0).to_numpy())
     in_order = Window.orderBy("first_id")
     shards = manifest.select(
-        F.row_number().over(in_order).cast("long").alias("shard"),
+        F.row_number().over(in_order).alias("shard"),
         (F.sum("n_tokens").over(in_order) - F.col("n_tokens")).alias("start"),
         "file",
         "id_bytes",
     )
     if wanted is not None:
-
-        @F.arrow_udf("long")
-        def shard_of(doc_ids: pa.Array) -> pa.Array:
-            return pa.array(np.searchsorted(first_ids, doc_ids.to_numpy(), side="right"))
-
         ids = wanted.select(F.col("doc_id").cast("long")).dropna().distinct()
-        requests = ids.groupBy(shard_of("doc_id").alias("shard"))
+        requests = ids.groupBy(_shard_of(first_ids).alias("shard"))
         shards = shards.join(requests.agg(F.collect_list("doc_id").alias("wanted")), "shard")
 
     def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +127,25 @@ def read_tokens(store: Folder, wanted: DataFrame | None = None, packed: bool = F
     return shards.repartition(max(1, len(first_ids))).mapInArrow(read_shards, schema)
 
 
+def _first_ids(docs: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The id at which each shard begins, from a running sum of the documents' sizes."""
+    size = (F.octet_length("text").cast("long") + _ENTRY.itemsize).alias("size")
+    sizes = Groups.of(docs.select(F.lit(0).alias("store"), "doc_id", size), ["store"])
+    summed = sizes.ordered(["doc_id"], end=running_sum("size")).rows
+    shards = summed.groupBy(F.expr(f"(end - size) div {shard_bytes}")).agg(F.min("doc_id"))
+    return np.sort(shards.toArrow().column(1).to_numpy())
+
+
+def _shard_of(first_ids: np.ndarray) -> Column:
+    """The number, from 1, of the shard that a ``doc_id`` falls into."""
+
+    @F.arrow_udf("int")
+    def search(doc_ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(first_ids, doc_ids.to_numpy(), side="right"), pa.int32())
+
+    return search("doc_id")
+
+
 class _ShardWriter:
     """Cuts documents into frames and keeps the list of where each went."""
 

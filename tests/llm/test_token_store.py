@@ -59,11 +59,18 @@ def test_documents_come_back_in_order_across_frames_and_shards(spark, folder, na
     texts = [*ODD_TEXTS, prose(0, 50_000), *(prose(seed, seed) for seed in range(40))]
     texts.append(" ".join(map(chr, range(0x3100))))
     path = tokenizer_file(name)
-    write_tokens(documents(spark, texts), folder, path, shard_documents=12, frame_tokens=100)
+    write_tokens(documents(spark, texts), folder, path, shard_bytes=1500, frame_tokens=100)
     assert by_id(read_tokens(folder), "start", "ids") == stored_form(texts, path)
     assert len(folder.names("shard-")) > 1
 
 
+def test_shards_are_cut_by_bytes_where_long_texts_cluster(spark, folder):
+    docs = documents(spark, ["long " * 2000] * 20 + ["short"] * 2000)
+    write_tokens(docs, folder, tokenizer_file(TOKENIZER_FILE), shard_bytes=50_000)
+    sizes = by_id(spark.read.parquet((folder / "manifest").path), "n_tokens")
+    assert sum(sizes) == 20 * 2002 + 2000 * 2 and max(sizes) <= 5 * 2002
+
+
 def test_ids_beyond_sixteen_bits_survive(spark, folder, tmp_path):
     model = {"type": "WordLevel", "vocab": {"?": 1, "large": 70_000}, "unk_token": "?"}
     path = tmp_path / "words.json"
