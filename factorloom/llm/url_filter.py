@@ -5,24 +5,25 @@ URL tokens that go with a verdict among labelled URLs. The rules that have enoug
 confidence are filed under their rarest token, so a URL is compared only with rules that one of its
 tokens leads to.
 
-A labelled URL is one basket, however long. FP-growth visits every subset of a frequent basket, so
-the baskets are first shortened in ways that lose no rule: tokens that occur in just the same URLs
-become one, and a token that never meets the other verdict stands alone, as no company improves it.
-Dozens of frequent tokens that nearly always go together still call for a higher ``min_support``.
+A labelled URL is one basket, however long, and a rule has any number of tokens. FP-growth visits
+every subset of a frequent basket, so long baskets are first projected: each token becomes the
+context of those that follow it. No rule is lost by then dropping the tokens that a context implies,
+or by not extending one that already decides, and that soon makes the baskets short.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.llm.corpus import or_empty
-from factorloom.operators.joins import broadcast_if_small, stored_lookup
+from factorloom.operators.joins import broadcast_if_small, join_lookup
 from factorloom.sources.local import local_table
 from factorloom.sources.scratch import materialize, measured
 
@@ -38,11 +39,13 @@ class Mining:
     """Settings of ``mine_rules``.
 
     A rule must hold for a share ``min_support`` of the labelled URLs and for ``min_count`` of them.
+    Baskets are projected until none has more than ``basket_tokens``, which never changes the rules.
     """
 
     min_support: float = 0.01
     min_count: int = 5
     min_confidence: float = 0.9
+    basket_tokens: int = 12
 
 
 def listed_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -103,14 +106,15 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     urls = urls.select(basket, url_tokens("url").alias("tokens"), "verdict")
     urls, (n_urls,) = measured(urls, F.count("*"))
     least = max(1, mining.min_count, math.ceil(round(mining.min_support * n_urls, 9)))
-    uses = urls.select("basket", "verdict", F.explode("tokens").alias("token"))
-    classes = stored_lookup(_token_classes(uses, least))
-    baskets, (n_baskets,) = measured(_baskets(uses, classes), F.count("*"))
+    levels = _baskets(urls, least, mining.basket_tokens)
+    baskets, (n_baskets,) = measured(reduce(DataFrame.union, levels), F.count("*"))
     if not n_baskets:
         return local_table(labelled.sparkSession, [], StructType.fromDDL(_MINED))
 
     itemsets = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
-    itemsets = materialize(itemsets.select(F.array_sort("items").alias("tokens"), "freq"))
+    has_token = F.exists("items", lambda item: ~F.substring_index(item, " ", -1).isin(ALLOW, BLOCK))
+    tokens = F.array_sort(F.array_distinct(F.split(F.array_join("items", " "), " ")))
+    itemsets = materialize(itemsets.where(has_token).select(tokens.alias("tokens"), "freq"))
 
     verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
     hits = itemsets.select(
@@ -125,51 +129,55 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         (F.col("hits") / n_urls).alias("support"),
     )
     rules = _keyed(rules.where(F.col("confidence") >= mining.min_confidence), itemsets)
-    return materialize(_spelled_out(_without_redundant(rules), classes))
+    return materialize(_without_redundant(rules))
 
 
-def _token_classes(uses: DataFrame, least: int) -> DataFrame:
-    """Each ``token`` that a rule could have, and the ``item`` that stands for all with its URLs."""
+def _baskets(urls: DataFrame, least: int, longest: int) -> Iterator[DataFrame]:
+    """The short baskets of each level of projection. Each of their ``items`` names its context.
+
+    A token that decides alone, or that becomes a context, is counted in a basket of its own.
+    """
+    basket, context = ["context", "basket", "verdict"], F.col("context")
+    urls = urls.withColumns({"context": F.lit(""), "n_urls": F.lit(None).cast("long")})
+    while True:
+        uses = materialize(_telling_uses(urls, least))
+        lengths = uses.where("NOT decides").groupBy(*basket).count().where(F.col("count") > longest)
+        crowded = lengths.select(context, F.lit(True).alias("is_crowded")).distinct()
+        crowded, (n_crowded,) = measured(crowded, F.count("*"))
+        uses = uses.join(broadcast_if_small(crowded, n_crowded), "context", "left")
+
+        alone = F.when(F.col("decides") | F.col("is_crowded"), F.col("token"))
+        tokens, verdict = F.collect_list(F.concat(context, "token")), F.concat(context, "verdict")
+        items = F.array_append(tokens, verdict).alias("items")
+        yield uses.groupBy(*basket, alone).agg(items).select("items")
+        if not n_crowded:
+            return
+
+        rarest_first = F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ordered")
+        ordered = uses.where("is_crowded AND NOT decides").groupBy(*basket).agg(rarest_first)
+        urls = ordered.select("*", F.posexplode("ordered").alias("place", "use")).select(
+            F.concat(context, "use.token", F.lit(" ")).alias("context"),
+            *basket[1:],
+            F.col("use.n").alias("n_urls"),
+            F.slice("ordered.token", F.col("place") + 2, F.size("ordered")).alias("tokens"),
+        )
+
+
+def _telling_uses(urls: DataFrame, least: int) -> DataFrame:
+    """The uses of tokens that could extend their context to a rule, with how many ``n`` there are.
+
+    Such a token is frequent with one verdict, but not in all ``n_urls`` of the context. It
+    ``decides`` if it never meets the other verdict there.
+    """
+    uses = urls.withColumn("token", F.explode("tokens")).drop("tokens")
     blocked, allowed = (F.count_if(F.col("verdict") == verdict) for verdict in (BLOCK, ALLOW))
-    urls = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2)))
-    tokens = uses.groupBy("token").agg(
-        urls.alias("urls"),
+    tokens = uses.groupBy("context", "n_urls", "token").agg(
+        F.count("*").alias("n"),
         F.greatest(blocked, allowed).alias("hits"),
         (F.least(blocked, allowed) == 0).alias("decides"),
     )
-    item = F.min("token").over(Window.partitionBy("urls")).alias("item")
-    return tokens.where(F.col("hits") >= least).select("token", item, "decides")
-
-
-def _baskets(uses: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each URL's ``items`` with its verdict. An item that decides alone gets its own basket."""
-    alone = F.when(F.col("decides"), F.col("item"))
-    grouped = uses.join(classes, "token").where("token = item").groupBy("basket", "verdict", alone)
-    items = F.array_append(F.collect_list("item"), F.col("verdict")).alias("items")
-    return grouped.agg(items).select("items")
-
-
-def _spelled_out(rules: DataFrame, classes: DataFrame) -> DataFrame:
-    """Turn each rule on items into one for every choice of a token from each of them."""
-
-    def extended(choices: Column, tokens: Column) -> Column:
-        def with_each(choice: Column) -> Column:
-            return F.transform(tokens, lambda token: F.array_append(choice, token))
-
-        return F.flatten(F.transform(choices, with_each))
-
-    members = classes.groupBy("item").agg(F.collect_list("token").alias("members"))
-    key_first = F.sort_array(F.collect_list(F.struct(F.col("item") != F.col("key"), "members")))
-    choices = F.aggregate("options", F.array(F.array().cast("array<string>")), extended)
-    return (
-        rules.withColumn("item", F.explode("tokens"))
-        .join(members, "item")
-        .groupBy(*rules.columns)
-        .agg(key_first["members"].alias("options"))
-        .withColumn("choice", F.explode(choices))
-        .withColumns({"key": F.col("choice")[0], "tokens": F.array_sort("choice")})
-        .select(*rules.columns)
-    )
+    telling = tokens.where((F.col("hits") >= least) & ~F.col("n").eqNullSafe(F.col("n_urls")))
+    return join_lookup(uses, telling.drop("n_urls", "hits"), ["context", "token"])
 
 
 def _lower_ascii(text: Column | str) -> Column:

@@ -101,8 +101,16 @@ def long_path(dice: random.Random) -> tuple[list[str], bool]:
     return [*deciding[:2], *filler, *deciding[2:]], deciding == list("abcd")
 
 
-@pytest.mark.parametrize("path", [short_path, long_path])
-def test_mined_rules_are_those_of_a_count_of_all_combinations(spark, path):
+def hot_path(dice: random.Random) -> tuple[list[str], bool]:
+    """A third of the URLs are one and the same, with thirty tokens that the others use too."""
+    words = [first + second for first in "abcde" for second in "uvwxyz"]
+    return (words, True) if dice.random() < 1 / 3 else (dice.sample(words, 2) + ["fine"], False)
+
+
+@pytest.mark.parametrize(
+    ("path", "basket_tokens"), [(short_path, 12), (short_path, 2), (long_path, 12), (hot_path, 12)]
+)
+def test_mined_rules_are_those_of_a_count_of_all_combinations(spark, path, basket_tokens):
     dice = random.Random(0)
     paths, is_blocked = zip(*(path(dice) for _ in range(400)))
     verdicts = ["block" if blocked else "allow" for blocked in is_blocked]
@@ -110,7 +118,8 @@ def test_mined_rules_are_those_of_a_count_of_all_combinations(spark, path):
     assert {"allow", "block"} == {verdict for _, verdict in expected}
 
     labels = [(f"x:///{'/'.join(words)}", verdict) for words, verdict in zip(paths, verdicts)]
-    rules = mine_rules(frame(spark, [*labels, ("x:///a", None)], LABELS), Mining(min_support=0.05))
+    mining = Mining(min_support=0.05, basket_tokens=basket_tokens)
+    rules = mine_rules(frame(spark, [*labels, ("x:///a", None)], LABELS), mining)
     found = [((frozenset(r.tokens), r.verdict), (r.confidence, r.support)) for r in rules.collect()]
     assert dict(found) == expected and len(found) == len(expected)
 
