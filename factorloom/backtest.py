@@ -18,7 +18,7 @@ from factorloom.operators.returns import return_panel, ticker_history
 from factorloom.sources.dataset import BarSource
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, PNL, WEIGHTS
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import materialize, measured
 from factorloom.sources.tables import Table
 from factorloom.strategies import DecileStrategy, Strategy
 
@@ -50,9 +50,10 @@ class Backtest:
     def save(self, folder: Folder) -> SavedBacktest:
         """Write the tables ``pnl`` and ``last_portfolio`` to a new folder and read them back."""
         with folder.drafted() as draft:
-            stored = Backtest(materialize(self.positions))
-            stored.pnl().write.parquet((draft / "pnl").path)
-            stored.last_portfolio().write.parquet((draft / "last_portfolio").path)
+            stored, (last_date,) = measured(self.positions, F.max("date"))
+            Backtest(stored).pnl().write.parquet((draft / "pnl").path)
+            last = stored.where(within("date", last_date)).select(*WEIGHTS.names)
+            last.write.parquet((draft / "last_portfolio").path)
         return SavedBacktest(
             folder.spark.read.schema(PNL).parquet((folder / "pnl").path),
             folder.spark.read.schema(WEIGHTS).parquet((folder / "last_portfolio").path),

@@ -127,3 +127,41 @@ BOOK_VALUE_AT_RISK = f"""
     FROM (SELECT book_id, date, count(*) - 1 AS n, max(lost) FILTER (NOT is_past) AS loss,
                  (list(lost ORDER BY lost DESC) FILTER (is_past))[:(n + 19) // 20] AS tail
           FROM losses GROUP BY book_id, date)"""
+
+BOOK_ROUND_TRIPS = f"""
+    WITH days AS (
+            SELECT DISTINCT book_id, frequency, date FROM book_positions JOIN books USING (book_id)
+            WHERE frequency IN ('daily', 'monthly')
+              AND date BETWEEN start_date AND coalesce(end_date, date)),
+        grid AS (
+            SELECT *, CAST(greatest(side * coalesce(holding, 0), 0) AS DECIMAL(28, 10)) AS amount
+            FROM days
+            JOIN (SELECT DISTINCT book_id, ticker, sign(holding) AS side FROM ({_HOLDINGS}))
+                USING (book_id)
+            LEFT JOIN ({_HOLDINGS}) USING (book_id, date, ticker)),
+        moves AS (
+            SELECT *, lead(date) OVER own IS NOT NULL AS closed,
+                   greatest(amount - lag(amount, 1, 0) OVER own, 0) AS bought,
+                   greatest(amount - lead(amount, 1, 0) OVER own, 0) AS sold
+            FROM grid WINDOW own AS (PARTITION BY book_id, ticker, side ORDER BY date)),
+        totals AS (
+            SELECT *, sum(bought) OVER own AS all_bought, sum(sold) OVER own AS all_sold
+            FROM moves WINDOW own AS (PARTITION BY book_id, ticker, side ORDER BY date)),
+        trips AS (
+            SELECT book_id, ticker, frequency, a.date AS first_date, b.date AS last_date, b.closed,
+                   side, least(a.all_bought, b.all_sold)
+                       - greatest(a.all_bought - a.bought, b.all_sold - b.sold) AS overlap
+            FROM (FROM totals WHERE bought > 0) a
+            JOIN (FROM totals WHERE sold > 0) b USING (book_id, ticker, frequency, side)
+            WHERE overlap > 0),
+        closes AS (
+            FROM (SELECT 'daily' AS frequency, * FROM ({sql.DAILY})
+                  UNION ALL SELECT 'monthly', * FROM ({sql.MONTHLY}))
+            WHERE isfinite(close) AND close > 0)
+    SELECT book_id, t.ticker, first_date, last_date, side * CAST(overlap AS DOUBLE) AS weight,
+           closed, late.close / early.close - 1 AS ret
+    FROM trips t
+    ASOF LEFT JOIN closes early
+        ON t.frequency = early.frequency AND t.ticker = early.ticker AND first_date > early.date
+    ASOF LEFT JOIN closes late
+        ON t.frequency = late.frequency AND t.ticker = late.ticker AND last_date >= late.date"""

@@ -8,7 +8,9 @@ from factorloom.operators.calendar import Calendar
 from factorloom.operators.returns import distinct_bars, return_panel
 from factorloom.operators.signals import complete_signals, standard_lookbacks
 from factorloom.sources.dataset import Dataset
+from factorloom.sources.schemas import BAR_KEY
 from factorloom.sources.scratch import scratch_folder
+from factorloom.warehouse.merge import restate_splits
 from factorloom.warehouse.store import Warehouse
 
 # The ranges of the standard studies, both ends included.
@@ -52,6 +54,13 @@ def warehouse_with_bars(data: Dataset, frequency: str) -> Warehouse:
     return warehouse
 
 
+def restated_bars(data: Dataset, frequency: str) -> DataFrame:
+    """A copy of a core table, read back after ``restate_splits``, with each bar's ``factor``."""
+    core = warehouse_with_bars(data, frequency).core_table(frequency)
+    factors = restate_splits(core, data.feed(), frequency)
+    return core.read().join(factors, BAR_KEY, "left").fillna({"factor": 1.0})
+
+
 def confirm_settled(added_by_rerun: int) -> None:
     """Fail a job whose second run still found rows to add, for then its result is incomplete."""
     if added_by_rerun:

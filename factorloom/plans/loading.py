@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.frequency import Frequency
-from factorloom.functions.dates import date_literal
+from factorloom.frequency import FREQUENCY_NAMES, Frequency
+from factorloom.functions.dates import date_literal, within_days
 from factorloom.operators.feed import deliveries, last_delivered, normalize, of_frequency
 from factorloom.plans.common import (
     FINAL_MONTH,
     confirm_settled,
     empty_warehouse,
+    restated_bars,
     warehouse_with_bars,
 )
 from factorloom.sources.dataset import Dataset
@@ -27,13 +28,7 @@ from factorloom.warehouse.ingest import (
     stage_request,
 )
 from factorloom.warehouse.landing import RawArchive
-from factorloom.warehouse.merge import (
-    apply_corrections,
-    compact,
-    insert_new,
-    restate_splits,
-    unseen,
-)
+from factorloom.warehouse.merge import apply_corrections, compact, insert_new, unseen
 
 # A range across batches, an open one that overlaps it, and one from before the feed began.
 REQUESTS = (
@@ -42,6 +37,13 @@ REQUESTS = (
     (date(2016, 1, 1), date(2019, 12, 31)),
 )
 
+# The days of arrival that three scheduled runs find in the landing folder.
+ARRIVALS = (
+    (None, date(2024, 12, 31)),
+    (date(2025, 1, 1), date(2025, 1, 31)),
+    (date(2025, 2, 1), None),
+)
+
 
 def universe_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the investable stocks of the latest snapshot, and return what a second use finds."""
@@ -103,6 +105,20 @@ def ingest_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.core_table("daily").read_around(gained).join(gained, BAR_KEY)
 
 
+def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of three scheduled ingests inserted from the daily files that had landed since."""
+    data = Dataset(spark, data_dir)
+    warehouse, landing = warehouse_with_bars(data, "daily"), scratch_folder(spark, "landing")
+    logs = []
+    for run, days in enumerate(ARRIVALS, 1):
+        data.feed().where(within_days("received_at", *days)).write.parquet(landing.path, "append")
+        report = ingest_new_files(warehouse, landing, data.asset_records(), "daily")
+        counts = {"run": run, "run_selected": report.selected, "run_inserted": report.inserted}
+        labels = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
+        logs.append(report.by_batch.select(*labels, "*"))
+    return reduce(DataFrame.unionByName, logs)
+
+
 def stage_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every delivery of the universe's daily bars for December 2024."""
     data = Dataset(spark, data_dir)
@@ -120,6 +136,13 @@ def archive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.listing()
 
 
+def archived_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the whole feed, and fetch the raw rows of December 2024's batch by its name alone."""
+    archive = RawArchive(scratch_folder(spark, "archive"))
+    archive.store(Dataset(spark, data_dir).feed())
+    return archive.read("DAILY_{}_{}".format(*FINAL_MONTH))
+
+
 def append_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly core table plus every feed row with an unseen key, repeats and bad rows too."""
     data = Dataset(spark, data_dir)
@@ -139,12 +162,10 @@ def upsert_restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_split_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both core tables merged with the feed on the newest split basis, and each bar's factor."""
-    data, tables = Dataset(spark, data_dir), []
-    for frequency in Frequency:
-        core = warehouse_with_bars(data, frequency.value).core_table(frequency)
-        factors = restate_splits(core, data.feed(), frequency)
-        bars = core.read().join(factors, BAR_KEY, "left").fillna({"factor": 1.0})
-        tables.append(bars.select(F.lit(frequency.value).alias("frequency"), "*"))
+    tables = (
+        restated_bars(Dataset(spark, data_dir), name).select(F.lit(name).alias("frequency"), "*")
+        for name in FREQUENCY_NAMES
+    )
     return reduce(DataFrame.unionByName, tables)
 
 

@@ -11,6 +11,46 @@ def gained(frequency: str, where: str = "true") -> str:
         FROM ({first}) ANTI JOIN {frequency}_bars USING (ticker, date)"""
 
 
+def restated(frequency: str) -> str:
+    """A core table merged with the feed on the newest split basis, with each bar's ``factor``."""
+    ratios = "[newest.open / own.open, newest.high / own.high, newest.low / own.low]"
+    ratio = "anchor.new_open * factors[anchor.parent] / anchor.own_open"
+    return f"""
+        WITH RECURSIVE fed AS (
+                SELECT symbol AS ticker, {sql.FEED_DATE} AS date, {sql.MEASURES},
+                       start_date, end_date
+                FROM bar_feed
+                WHERE frequency = '{frequency}' AND symbol <> ''
+                  AND date BETWEEN start_date AND end_date
+                QUALIFY row_number() OVER (PARTITION BY ticker, date, start_date, end_date
+                                           ORDER BY {sql.LAST_ARRIVAL}) = 1),
+            versions AS (
+                SELECT *, dense_rank() OVER (
+                    PARTITION BY ticker ORDER BY end_date DESC NULLS LAST, start_date DESC) AS turn
+                FROM (FROM fed UNION ALL BY NAME {sql.bars(frequency)})),
+            newest AS (FROM versions QUALIFY turn = min(turn) OVER (PARTITION BY ticker, date)),
+            loads AS (
+                SELECT ticker, own.turn,
+                       arg_min({{parent: newest.turn, new_open: newest.open, own_open: own.open}},
+                               date) FILTER (
+                           newest.turn < own.turn
+                           AND len([r FOR r IN {ratios} IF isfinite(r) AND r > 0]) = 3
+                           AND list_max({ratios}) / list_min({ratios}) <= 1.02) AS anchor
+                FROM versions own JOIN newest USING (ticker, date) GROUP BY ALL),
+            chain AS (
+                SELECT ticker, [CAST(1 AS DOUBLE)] AS factors FROM loads WHERE turn = 1
+                UNION ALL
+                SELECT ticker, list_append(factors, CASE WHEN anchor IS NULL THEN factors[-1]
+                    WHEN {ratio} BETWEEN 0.95 AND 1.05 THEN 1 ELSE {ratio} END)
+                FROM (SELECT *, len(factors) + 1 AS turn FROM chain)
+                JOIN loads USING (ticker, turn))
+        SELECT ticker, date, open * factor AS open, high * factor AS high, low * factor AS low,
+               close * factor AS close, volume / factor AS volume, trade_count,
+               vwap * factor AS vwap, factor
+        FROM newest JOIN (SELECT ticker, len(factors) AS turn, factors[-1] AS factor FROM chain)
+            USING (ticker, turn)"""
+
+
 def _members(pick: str) -> str:
     return f"""
         SELECT DISTINCT id, symbol FROM asset_records
@@ -59,6 +99,19 @@ INGEST_DATE_RANGES = f"""
     ANTI JOIN daily_bars USING (ticker, date)
     WHERE request IS NOT NULL"""
 
+_RUN = f"""
+    CAST(CASE WHEN {sql.RECEIVED_DATE} < DATE '2025-01-01' THEN 1
+              WHEN {sql.RECEIVED_DATE} < DATE '2025-02-01' THEN 2 ELSE 3 END AS BIGINT)"""
+
+INGEST_RUN_LOG = f"""
+    SELECT run, run_selected, CAST(sum(inserted_rows) OVER (PARTITION BY run) AS BIGINT)
+               AS run_inserted, batch, inserted_rows
+    FROM (SELECT {_RUN} AS run, {sql.BATCH} AS batch, count(*) AS inserted_rows
+          FROM ({sql.delivered("daily", sql.FIRST_ARRIVAL, sql.STAGEABLE)})
+          ANTI JOIN daily_bars USING (ticker, date) GROUP BY ALL)
+    JOIN (SELECT {_RUN} AS run, count(*) AS run_selected FROM bar_feed
+          WHERE frequency = 'daily' AND {sql.STAGEABLE} GROUP BY ALL) USING (run)"""
+
 STAGE_BARS = f"""
     SELECT DISTINCT bar_id, symbol, timestamp, {sql.MEASURES}, received_at FROM bar_feed
     WHERE frequency = 'daily' AND symbol IN ({sql.UNIVERSE_SYMBOLS})
@@ -69,6 +122,9 @@ ARCHIVE_BATCHES = f"""
            min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
     FROM bar_feed GROUP BY batch"""
 
+ARCHIVED_BATCH = f"""
+    SELECT *, {sql.BATCH} AS batch FROM bar_feed WHERE batch = 'DAILY_2024-12-01_2024-12-31'"""
+
 APPEND_NEW_BARS = f"""
     SELECT * FROM monthly_bars
     UNION ALL
@@ -87,5 +143,9 @@ UPSERT_RESTATED_BARS = f"""
                 ELSE 'kept' END AS action
     FROM core FULL JOIN latest USING (ticker, date)"""
 
+RESTATE_SPLIT_HISTORY = f"""
+    SELECT 'daily' AS frequency, * FROM ({restated("daily")})
+    UNION ALL SELECT 'monthly', * FROM ({restated("monthly")})"""
+
 COMPACT_DAILY_BARS = f"""
     SELECT *, row_number() OVER (ORDER BY ticker, date) AS position FROM ({sql.DAILY})"""

@@ -1,6 +1,7 @@
 """Expected results of the jobs that build panels and calendars."""
 
 from factorloom.plans import common_sql as sql
+from factorloom.plans.loading_sql import restated
 
 VENDOR_DAYS = """
     SELECT CAST(Date AS DATE) AS date, Ticker AS ticker,
@@ -21,6 +22,13 @@ LOAD_DAILY_RETURNS = sql.returns(sql.bars("daily", sql.FINAL_YEAR))
 
 LOAD_MONTHLY_RETURNS = sql.returns(sql.bars("monthly", sql.FIVE_YEARS))
 
+_AS_DELIVERED = f"""
+    SELECT ticker, date, close / factor AS close, ret AS adjusted_ret
+    FROM ({sql.returns(restated("daily"))})"""
+
+SPLIT_ADJUSTED_RETURNS = f"""
+    SELECT ticker, date, adjusted_ret, ret AS unadjusted_ret FROM ({sql.returns(_AS_DELIVERED)})"""
+
 STACK_WIDE_PRICES = """
     SELECT Date AS date, label[strpos(label, '_') + 1:] AS ticker,
            max(price) FILTER (label ^@ 'Open_') AS open,

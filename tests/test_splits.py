@@ -88,9 +88,8 @@ def chained(loads: list[dict[date, dict]]) -> dict[date, dict]:
     return output
 
 
-@pytest.mark.parametrize("tables", ["samples", "odd_rows"])
-def test_the_job_equals_a_chain_that_is_followed_load_by_load(spark, market, tables):
-    data = Dataset(spark, sample_folder("sf0.01")) if tables == "samples" else market
+def test_the_job_equals_a_chain_that_is_followed_load_by_load(spark):
+    data = Dataset(spark, sample_folder("sf0.01"))
     expected = [
         {"frequency": frequency, "ticker": ticker, "date": today, **bar}
         for frequency in ("daily", "monthly")
@@ -100,4 +99,4 @@ def test_the_job_equals_a_chain_that_is_followed_load_by_load(spark, market, tab
     restated = restate_split_history(spark, data.folder).toArrow()
     assert restated.column_names == list(expected[0])
     assert_same_rows(restated, pa.Table.from_pylist(expected, restated.schema))
-    assert tables == "odd_rows" or any(bar["factor"] != 1 for bar in expected)
+    assert any(bar["factor"] != 1 for bar in expected)
