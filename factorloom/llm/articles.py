@@ -8,6 +8,7 @@ Whatever stands within the article stays, even if all pages have it. Only its ed
 reader comments and, where no ``<article>`` draws the line, of the template around it.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 
@@ -17,8 +18,9 @@ from factorloom.llm.wrappers import Term, infer_wrapper
 
 _MENU_LINK_SHARE = 0.6
 
-# A line that is no longer than this can be a comment's author and date.
+# A line that is no longer than this can be a comment's author and date, unless it asks or numbers.
 _SIGNATURE_CHARS = 50
+_LABEL = re.compile(r"(?i).*\?|(?:part |step |tip )?[0-9]{1,2}(?:[.:)](?: .*)?)?")
 
 # The kinds of record: a signed box, and a signed list item or a box with a linked heading.
 _COMMENT, _ITEM = "comment", "item"
@@ -53,10 +55,12 @@ class Site:
         blocks = list(self._blocks[page.nodes[0]])
         if not blocks:
             return ""
-        core = max(blocks, key=self._claim)
+        declared = [block for block in blocks if self._setting[block].region == "article"]
+        is_headed = any(block.parent.tag == "h1" for block in declared)
+        core = max(declared if is_headed else blocks, key=self._claim)
         region, box, _ = self._setting[core]
         if region:
-            blocks = [block for block in blocks if self._setting[block].region]
+            blocks = [b for b in blocks if self._setting[b].region or page.is_titled_by(b)]
         elif self._term_of[core] in self._menus:
             return ""
         headline = _headline(blocks[: blocks.index(core) + 1], page.title)
@@ -136,12 +140,12 @@ class Site:
 
     def _is_surrounding(self, block: Node, core: Node) -> bool:
         """Whether a text at an article's edge would rather belong to the site than to it."""
-        slot, (_, box, doubtful) = self._term_of[block], self._setting[block]
+        slot, box = self._term_of[block], self._setting[block].box
         if slot in self._menus and block.parent.tag != "p":
             return block is not core
         is_template = slot in self._template and box.tag not in ("td", "th")
         is_apart = self._term_of[box] is not self._term_of[self._setting[core].box]
-        return is_apart and bool(is_template or doubtful or self._record_around(block))
+        return is_apart and bool(is_template or self._record_around(block))
 
     def _trimmed(self, blocks: list[Node], spare: set[Node], core: Node) -> list[Node]:
         """Cut spare texts off the end, along with the heading that announces them."""
@@ -161,7 +165,6 @@ class Site:
 
 def _headline(blocks: list[Node], title: str) -> Node | None:
     """The last heading that the page's title repeats, or else the last of the first rank."""
-    title = " ".join(title.split())
     headings = [block for block in reversed(blocks) if block.parent.tag in HEADINGS]
     titled = [heading for heading in headings if heading.text in title]
     ranked = titled or [heading for heading in headings if heading.parent.tag == "h1"]
@@ -199,7 +202,6 @@ def _signed_elements(page: Page) -> dict[Node, str]:
 def _kind_opened_by(line: Node) -> str | None:
     if line.parent.tag in HEADINGS:
         return _ITEM if line.link_chars > _MENU_LINK_SHARE * len(line.text) else None
-    is_short = len(line.text) <= _SIGNATURE_CHARS and not line.text.endswith("?")
-    if not is_short or line.parent.tag == "p":
+    if len(line.text) > _SIGNATURE_CHARS or _LABEL.fullmatch(line.text) or line.parent.tag == "p":
         return None
     return _ITEM if line.parent.tag in PROSE_TAGS else _COMMENT

@@ -43,7 +43,7 @@ _LONG_NUMBER = re.compile("&#([0-9]{9,})")
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A block element with the ``names`` in its class, id and role, or one block of text.
+    """A block element with the ``names`` in its class, ``#id`` and role, or one block of text.
 
     Its ``label`` is what alignment compares, and is set when a wrapper is inferred.
     """
@@ -78,6 +78,10 @@ class Page:
     title: str
     nodes: list[Node]
 
+    def is_titled_by(self, block: Node) -> bool:
+        """Whether a text is a heading with which the page's title begins."""
+        return block.parent.tag in HEADINGS and self.title.startswith(block.text)
+
 
 def parse_page(html: str) -> Page:
     """Read any string as HTML, however deeply it is nested."""
@@ -88,7 +92,7 @@ def parse_page(html: str) -> Page:
     if not _MARKUP_START.match(reader.rawdata):
         reader.close()
     reader.end_block()
-    return Page("".join(reader.title), reader.nodes)
+    return Page(" ".join("".join(reader.title).split()), reader.nodes)
 
 
 def _is_ended_by(block: str, open_tag: str) -> bool:
@@ -125,14 +129,15 @@ class _Reader(HTMLParser):
             self._unseen_tags[tag] += 1
         elif tag == "a":
             # The link of a heading to its own place leads nowhere else.
-            is_anchor = self._open[-1].tag in HEADINGS and values.get("href", "").startswith("#")
+            is_anchor = self._open[-1].tag in HEADINGS and "#" in values.get("href", "")
             self._in_link = "href" in values and not is_anchor
         elif is_block:
             self.end_block()
             while _is_ended_by(tag, self._open[-1].tag):
                 self._close_last()
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-            self._open.append(self._add(Node(tag, names=tuple(names))))
+            classes, ids, roles = (values.get(name, "").split() for name in ("class", "id", "role"))
+            names = *classes, *(f"#{name}" for name in ids), *roles
+            self._open.append(self._add(Node(tag, names=names)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -6,6 +6,7 @@ site's wrapper to decide, in ``articles``.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from factorloom.llm.html_tokens import HEADINGS, PROSE_TAGS, TEXT, Node, Page
@@ -16,8 +17,10 @@ _FURNITURE_WORDS = frozenset(
     """advert advertisement adverts breadcrumb breadcrumbs contentinfo footer masthead nav navbar
     pagination popup promo sidebar sponsored""".split()
 )
-# Words that may just as well name an article's subject, as in "market-share". They count only
-# alone, or with words for the parts and places of a page, as in "share-buttons".
+# Words that may just as well name an article's subject, as an id made from a heading does. There
+# they count only alone, or with words for the parts and places of a page, as in "cookie-banner". For
+# the everyday ones, as in "market-share", that holds in any name.
+_EVERYDAY_WORDS = frozenset(["share", "social"])
 _DOUBTFUL_WORDS = frozenset(
     """ad ads banner comment comments complementary consent cookie cookies menu navigation
     newsletter notice related replies share social sponsor subscribe""".split()
@@ -31,12 +34,14 @@ _WIDGET_WORDS = _DOUBTFUL_WORDS | set(
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
+_RUNNING_TAGS = PROSE_TAGS | {TEXT, "header", "hgroup"}
+
 
 class Setting(NamedTuple):
     """Where a node stands.
 
-    ``region`` is the tag of the innermost article, main part or header, if any. ``box`` is the
-    nearest element that is layout and not running text. A name around the node may be ``doubtful``.
+    ``region`` is the tag of the innermost article or main part, if any. ``box`` is the nearest
+    element that is layout and not running text. A name around the node may be ``doubtful``.
     """
 
     region: str
@@ -44,20 +49,34 @@ class Setting(NamedTuple):
     doubtful: bool
 
 
+class _Name(NamedTuple):
+    words: set[str]
+    is_id: bool
+
+    def marks_furniture(self) -> bool:
+        if self.words & _FURNITURE_WORDS:
+            return True
+        doubtful = self.words & _DOUBTFUL_WORDS
+        may_be_subject = self.is_id or doubtful <= _EVERYDAY_WORDS
+        return bool(doubtful) and (self.words <= _WIDGET_WORDS or not may_be_subject)
+
+
 def unmarked_blocks(page: Page) -> dict[Node, Setting]:
     """The texts that a page's markup does not set apart from its article, in page order."""
     root, *nodes = page.nodes
     wrapping, settings = _wrapping(page), {root: Setting("", root, False)}
+    titled = _around(node for node in nodes if node.text and page.is_titled_by(node))
     for node in nodes:
         if (outer := settings.get(node.parent)) is None:
             continue
-        is_wrapping = node in wrapping and node.tag != "header"
-        names = [] if is_wrapping or node.tag in HEADINGS else _names(node)
-        if is_wrapping or not _is_furniture(node, names, outer.region):
+        names = [] if node in wrapping or node.tag in HEADINGS else _names(node)
+        is_header = node.tag == "header" or any("header" in name.words for name in names)
+        is_sites_header = is_header and not outer.region and node not in titled
+        if not is_sites_header and (node in wrapping or not _is_furniture(node, names, outer)):
             settings[node] = Setting(
-                node.tag if node.tag in ("article", "main", "header") else outer.region,
-                outer.box if node.tag in PROSE_TAGS or node.text else node,
-                outer.doubtful or any(words & _DOUBTFUL_WORDS for words in names),
+                node.tag if node.tag in ("article", "main") else outer.region,
+                outer.box if node.tag in _RUNNING_TAGS else node,
+                outer.doubtful or any(name.words & _DOUBTFUL_WORDS for name in names),
             )
     return {node: setting for node, setting in settings.items() if node.text}
 
@@ -66,28 +85,28 @@ def _wrapping(page: Page) -> set[Node]:
     """The elements around the whole article, which may be a form or have a misleading name."""
     root, *nodes = page.nodes
     chars: Counter[Node] = Counter()
-    around: dict[str, set[Node]] = {"main": set(), "h1": set()}
     for node in reversed(nodes):
         chars[node.parent] += chars[node] + len(node.text)
-        for tag, holders in around.items():
-            if node.tag == tag or node in holders:
-                holders.update((node, node.parent))
-    return around["main"] | {node for node in around["h1"] if 2 * chars[node] > chars[root]}
-
-
-def _names(node: Node) -> list[set[str]]:
-    names = ({word.lower() for word in _NAME_WORD.findall(name)} for name in node.names)
-    return [words for words in names if words.isdisjoint(_QUALIFIERS)]
-
-
-def _is_furniture(node: Node, names: list[set[str]], region: str) -> bool:
-    if node.tag == TEXT:
-        return region == "header" and node.parent.tag not in PROSE_TAGS
-    return (
-        node.tag in _FURNITURE_TAGS
-        # An article within an article is a comment on it.
-        or node.tag == region == "article"
-        or (not region and (node.tag == "header" or any("header" in words for words in names)))
-        or any(words & _FURNITURE_WORDS for words in names)
-        or any(words & _DOUBTFUL_WORDS and words <= _WIDGET_WORDS for words in names)
-    )
+    main, headed = (_around(node for node in nodes if node.tag == tag) for tag in ("main", "h1"))
+    return main | {node for node in headed if 2 * chars[node] > chars[root]}
+
+
+def _around(nodes: Iterable[Node | None]) -> set[Node]:
+    """Some nodes and all their ancestors."""
+    found = set()
+    for node in nodes:
+        while node is not None and node not in found:
+            found.add(node)
+            node = node.parent
+    return found
+
+
+def _names(node: Node) -> list[_Name]:
+    names = (_Name({*map(str.lower, _NAME_WORD.findall(n))}, n.startswith("#")) for n in node.names)
+    return [name for name in names if name.words.isdisjoint(_QUALIFIERS)]
+
+
+def _is_furniture(node: Node, names: list[_Name], outer: Setting) -> bool:
+    # An article within an article is a comment on it.
+    is_comment = node.tag == outer.region == "article"
+    return is_comment or node.tag in _FURNITURE_TAGS or any(map(_Name.marks_furniture, names))

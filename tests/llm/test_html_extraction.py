@@ -61,6 +61,10 @@ LOOKALIKES = {
         "<ol><li><b>Step 1</b><p>{0}</p></li><li><b>Step 2</b><p>{1}</p></li></ol>",
         "Step 1|{0}|Step 2|{1}",
     ),
+    "boxed_steps": (
+        "<div><b>Step 1</b><p>{0}</p></div><div><b>Why?</b><p>{1}</p></div>",
+        "Step 1|{0}|Why?|{1}",
+    ),
     "subjects": (
         '<section id="market-share"><p>{0}</section><section id="social-history"><p>{1}</section>',
         "{0}|{1}",
@@ -169,15 +173,36 @@ def test_only_alignment_tells_a_long_template_text_from_the_article():
 
 
 @pytest.mark.parametrize("n_pages", [1, 3, 64])
+@pytest.mark.parametrize("tag", ["article", "main"])
 @pytest.mark.parametrize("part", LOOKALIKES)
-def test_all_of_an_article_stays_in_a_group_of_any_size(part, n_pages):
+def test_all_of_an_article_stays_in_a_group_of_any_size(part, tag, n_pages):
     markup, blocks = LOOKALIKES[part]
-    page = "<nav><a href=/>Home</a></nav><article><h1>{2}</h1><p>{3}" + markup + "</article>"
+    page = f"<nav><a href=/>Home</a></nav><{tag}><h1>{{2}}</h1><p>{{3}}{markup}</{tag}>"
     fillings = [[prose(f"{seed} {n}", 12) for n in range(4)] for seed in range(n_pages)]
     expected = [f"{{2}}|{{3}}|{blocks}".format(*own).replace("|", "\n\n") for own in fillings]
     assert read_together([page.format(*own) for own in fillings]) == expected
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<header><h1>The Site</h1></header><h1>Story</h1><article><p>lead<p>rest</article>",
+        "<div><header><h1>Story</h1><p>lead</header><p>rest</div>",
+        "<article><header><h1>Story</h1><div>lead</div></header><div><p>rest</div></article>",
+        "<main><article><h1>Story</h1><p>lead<p>rest</article><div><p>a far longer text beside it",
+    ],
+)
+def test_headline_and_lead_are_found_wherever_they_stand(body):
+    assert read_together([f"<title>Story | The Site</title>{body}"]) == ["Story\n\nlead\n\nrest"]
+
+
+def test_a_name_marks_furniture_only_if_it_is_no_subject():
+    kept = ['id="cookie-recipes"', 'class="market-share"', 'class="has-comments"']
+    dropped = ['class="ad-leaderboard"', 'id="cookie-banner"', 'class="shareButtons"', 'id="ad7"']
+    boxes = "".join(f"<div {name}><p>{name}</div>" for name in dropped + kept)
+    assert read_together([f"<article><p>text{boxes}"]) == ["\n\n".join(["text", *kept])]
+
+
 @pytest.mark.parametrize("layout", ["semantic", "nameless"])
 def test_nesting_of_any_depth_changes_no_text(layout):
     pages, texts = zip(*(page_and_text(layout, seed) for seed in range(8)))
