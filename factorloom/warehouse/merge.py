@@ -1,4 +1,4 @@
-"""Changing a core table: adding bars, applying corrections and splits, and rewriting it in order."""
+"""Changing a core table: adding bars, applying corrections and splits, and compacting it."""
 
 import logging
 from datetime import date
