@@ -10,7 +10,7 @@ upper trie. A node and a descendant part at just one cut, so nothing is counted
 grafts of all levels are independent of each other. They share their shuffles, of which there are
 as many for conversations of a thousand turns as for those of two.
 
-Texts are reduced to digests where they are read. No row holds more than ``row_turns`` turns, and
+Texts are read once and reduced to digests. No row holds more than ``row_turns`` turns, and
 members are counted before they are shuffled, so any conversation or opening may be very large.
 """
 
@@ -52,7 +52,7 @@ class PrefixTrie:
     ):
         if row_turns < 1 or row_turns & (row_turns - 1):
             raise ValueError(f"row_turns must be a power of two, not {row_turns}")
-        turns = _with_ids(turns, "turn", "role", "text")
+        turns = materialize(_digested(_with_ids(turns, "turn", "role", "text")))
         longest = turns.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 1
         # With a height above the longest conversation, every depth is that of exactly one cut.
         height = 1 << longest.bit_length()
@@ -131,20 +131,23 @@ def _name(*parts: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(*parts), 256), 1, 2 * len(_ROOT)))
 
 
+def _digested(turns: DataFrame) -> DataFrame:
+    """Each turn with a ``symbol`` for its role and text, and the number of the text's ``chars``."""
+    role, text = or_empty("role"), or_empty("text")
+    symbol = F.substring(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), 1, 32)
+    # Equal rows are told apart by a serial number. Which of them comes first makes no difference.
+    serial = F.monotonically_increasing_id().alias("serial")
+    chars = F.length(text).alias("chars")
+    return turns.select("conv_id", "turn", symbol.alias("symbol"), chars, serial)
+
+
 def _sequences(turns: DataFrame, longest: int, row_turns: int) -> DataFrame:
     """Each conversation in pieces: the turns after depth ``top``, as ``symbols`` and ``chars``.
 
     ``cuts`` names the roots of the trees that a piece has belonged to, the current one last.
     ``node`` names the piece's end, once a cut has been made there.
     """
-    role, text = or_empty("role"), or_empty("text")
-    symbol = F.substring(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), 1, 32)
-    # Equal rows are told apart by a serial number. Which of them comes first makes no difference.
-    serial = F.monotonically_increasing_id().alias("serial")
-    digests = turns.select(
-        "conv_id", "turn", symbol.alias("symbol"), F.length(text).alias("chars"), serial
-    )
-    numbered = Groups.of(digests, ["conv_id"], at_most=longest).ordered(
+    numbered = Groups.of(turns, ["conv_id"], at_most=longest).ordered(
         ["turn", "symbol", "serial"], depth=rank(), length=size()
     )
     top = F.expr(f"(depth - 1) div {row_turns} * {row_turns}").alias("top")

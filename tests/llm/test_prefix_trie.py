@@ -54,7 +54,7 @@ def branching(n_conversations: int) -> dict[int, list[tuple[str, str]]]:
 
 
 def table_of(spark, conversations: dict[int, list[tuple[str, str]]]):
-    rows = [(c, 10 * n, *turn) for c, turns in conversations.items() for n, turn in enumerate(turns)]
+    rows = [(c, 10 * n, *turn) for c, own in conversations.items() for n, turn in enumerate(own)]
     random.Random(0).shuffle(rows)
     return with_clashing_columns(frame(spark, rows, TURNS)).repartition(3)
 
