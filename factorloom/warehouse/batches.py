@@ -17,10 +17,6 @@ from factorloom.sources.schemas import BAR_FEED, DATE, INT, LONG, TEXT, schema_o
 
 _SLOTS = schema_of(frequency=TEXT, start_date=DATE, end_date=DATE, slot=INT, slot_rows=LONG)
 _FILED = StructType([*BAR_FEED, *schema_of(batch=TEXT, part=TEXT)])
-_LISTING = (
-    "path string, modificationTime timestamp, length long, content binary, "
-    "batch string, part string"
-)
 
 
 class Batch(NamedTuple):
@@ -52,10 +48,13 @@ class BatchFolders:
 
     def parts(self) -> DataFrame:
         """The ``batch`` and the label of every ``part`` with rows, as Spark lists them."""
-        if not self.folder.exists():
-            return local_table(self.folder.spark, [], _FILED).select("batch", "part")
-        files = self.folder.spark.read.load(self.folder.path, "binaryFile", _LISTING)
-        return files.select("batch", "part").distinct()
+        spark, path = self.folder.spark, self.folder.path
+        files = spark.read.load(path, "binaryFile") if self.folder.exists() else None
+        if files is None or "part" not in files.columns:
+            return local_table(spark, [], _FILED).select("batch", "part")
+        # Spark would take a label for a number, and drop its leading zeros.
+        label = F.regexp_extract("path", "/part=([^/]*)/[^/]*$", 1)
+        return files.select(F.col("batch").cast("string"), label.alias("part")).distinct()
 
     def read(self, parts: Iterable[tuple[str, str]] | None = None) -> DataFrame:
         """The rows of all parts, or of these pairs of batch and label, each with its ``batch``."""

@@ -306,6 +306,8 @@ def test_a_stopped_archive_run_leaves_every_batch_whole(folder, feed, monkeypatc
 
     archive = RawArchive(folder / "raw")
     assert archive.listing().isEmpty()
+    archive.store(feed.limit(0))
+    assert archive.listing().isEmpty()
     archive.store(feed)
     begun = archive.read()
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
