@@ -15,7 +15,7 @@ members are counted before they are shuffled, so any conversation or opening may
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -169,12 +169,13 @@ def _sequences(turns: DataFrame, longest: int, row_turns: int) -> DataFrame:
 
 def _solve(pieces: DataFrame, height: int, row_turns: int) -> DataFrame:
     """The visits to a forest: one row for each conversation and each ``node`` that it passes."""
-    if height > 1:
-        half = height // 2
-        cut = _cut_between_rows if half >= row_turns else _cut_within_rows
-        return _solve(cut(pieces, half), half, row_turns)
+    if height > row_turns:
+        # The first cuts lie beyond the end of any conversation that fits one row.
+        pieces, is_tall = materialize(pieces), F.col("length") >= row_turns
+        tall = _halved(pieces.where(is_tall), height, row_turns, _cut_between_rows)
+        pieces, height = pieces.where(~is_tall).unionByName(tall), row_turns
     depth = F.col("top") + 1
-    return pieces.select(
+    return _halved(pieces, height, 1, _cut_within_rows).select(
         "conv_id",
         depth.alias("depth"),
         "node",
@@ -184,6 +185,14 @@ def _solve(pieces: DataFrame, height: int, row_turns: int) -> DataFrame:
     )
 
 
+def _halved(
+    pieces: DataFrame, height: int, goal: int, cut: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Cut a forest at half its height, and recurse on both halves until they are ``goal`` high."""
+    half = height // 2
+    return _halved(cut(pieces, half), half, goal, cut) if height > goal else pieces
+
+
 def _cut_within_rows(pieces: DataFrame, half: int) -> DataFrame:
     """Halve sequences that are one row each, without a shuffle."""
     n, upper_bytes = F.size("chars"), half * len(_ROOT)
