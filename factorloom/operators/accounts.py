@@ -86,17 +86,18 @@ def _prices(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 def _holding_days(orders: DataFrame, rebalances: DataFrame, prices: DataFrame) -> DataFrame:
     """The dates on which a book may hold or trade a ticker.
 
-    They run from each order up to the ticker's next one, but end with the book's next rebalance if
-    the ticker has an open there, at which it is sold.
+    They run from each filled order up to the ticker's next one, but end with the book's next
+    rebalance if the ticker has an open there, at which it is sold.
     """
     next_order = F.lead("date_idx").over(_in_order("book_id", "ticker"))
-    opens = prices.select("ticker", F.col("date_idx").alias("next_idx"), "open")
-    sale = F.when(F.col("open").isNotNull(), F.col("next_idx"))
+    opens = prices.where("open IS NOT NULL").select("ticker", "date_idx")
+    sales = opens.selectExpr("ticker", "date_idx AS next_idx", "date_idx AS sale")
     return (
-        orders.where("weight != 0 AND ticker IS NOT NULL")
+        orders.where("weight != 0")
+        .join(opens, ["ticker", "date_idx"], "left_semi")
         .join(rebalances, _DAY)
-        .join(opens, ["ticker", "next_idx"], "left")
-        .withColumn("end", F.least("last_idx", next_order - 1, sale))
+        .join(sales, ["ticker", "next_idx"], "left")
+        .withColumn("end", F.least("last_idx", next_order - 1, "sale"))
         .select("book_id", "ticker", F.explode(F.sequence("date_idx", "end")).alias("date_idx"))
     )
 
