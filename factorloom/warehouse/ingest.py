@@ -208,11 +208,13 @@ def ingest_new_files(
     new = files.join(read, _FILES.names, "left_anti").toArrow()
     feed = spark.read.schema(BAR_FEED).parquet(*new["path"].to_pylist())
 
-    if BarIngest(warehouse, frequency).is_unfinished():
-        # A staged batch is not staged again, so its newer pages need a run of their own.
-        finished = ingest_bars(warehouse, feed, records, frequency)
-        log.info("inserted %d bars in finishing a stopped run", finished.inserted)
+    was_stopped = BarIngest(warehouse, frequency).is_unfinished()
     report = ingest_bars(warehouse, feed, records, frequency)
+    if was_stopped:
+        # A staged batch is not staged again, so its newer pages need a run of their own.
+        rest = ingest_bars(warehouse, feed, records, frequency)
+        inserted, bars = report.inserted + rest.inserted, report.bars.unionByName(rest.bars)
+        report = IngestReport(report.selected, inserted, bars)
     if len(new):
         # Rewritten whole, the ledger stays a single write to open, however many nights have passed.
         ledger.overwrite(read.union(spark.createDataFrame(new, _FILES)).coalesce(1))

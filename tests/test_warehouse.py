@@ -172,7 +172,8 @@ def test_the_nightly_ingest_reads_each_landed_file_once(spark, folder, warehouse
 def test_files_that_land_during_a_stop_are_not_passed_over(spark, folder, warehouse, feed, records):
     ingest_bars(warehouse, feed, records, "daily", stop_after="stage")
     feed.union(feed_of(spark, (21, "B", 4, 5.0, 70))).write.parquet((folder / "landing").path)
-    ingest_new_files(warehouse, folder / "landing", records, "daily")
+    report = ingest_new_files(warehouse, folder / "landing", records, "daily")
+    assert report.inserted == report.bars.count() == 3
     assert column(warehouse.bars("daily"), "close") == [1.0, 4.0, 5.0]
 
 
