@@ -18,8 +18,8 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo sidebar sponsored""".split()
 )
 # Words that may just as well name an article's subject, as an id made from a heading does. There
-# they count only alone, or with words for the parts and places of a page, as in "cookie-banner". For
-# the everyday ones, as in "market-share", that holds in any name.
+# they count only alone, or with words for the parts and places of a page, as in "cookie-banner".
+# For the everyday ones, as in "market-share", that holds in any name.
 _EVERYDAY_WORDS = frozenset(["share", "social"])
 _DOUBTFUL_WORDS = frozenset(
     """ad ads banner comment comments complementary consent cookie cookies menu navigation
