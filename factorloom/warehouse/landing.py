@@ -60,14 +60,6 @@ class RawArchive:
             )
         )
 
-    def _copies(self) -> list[list[Folder]]:
-        """For each batch its copies, oldest first."""
-        copies: dict[str, list[Folder]] = {}
-        for write in self.folder.children(_WRITE):
-            for copy in write.children("batch="):
-                copies.setdefault(copy.name, []).append(copy)
-        return list(copies.values())
-
 
 @dataclass(frozen=True)
 class Screening:
