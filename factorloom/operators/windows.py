@@ -7,6 +7,9 @@ No window is shuffled or stored on the way there. The panel is cut into blocks o
 window of dates, each block travels with the dates before it, and the windows slide inside the task.
 A row is thus shuffled at most three times, whatever the width. A chain of steps runs in that same
 task, and only a step that needs other rows than its predecessor starts another shuffle.
+
+Where a chain needs totals over whole windows, the steps before run once more, and their rows are
+reduced to one per window as they leave the task. The calendar bounds that table.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import reduce
 from itertools import count
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,11 +49,13 @@ _WINDOWS = schema_of(_first_place=INT, window_start=DATE, window_end=DATE)
 class Transform:
     """A user's table-to-table step. It gets one window's rows, ordered by ticker and date.
 
-    ``schema`` declares the columns of its result that are kept. ``totals`` are aggregates that
-    Spark takes over the whole window and hands in as extra columns. A step that needs nothing else
-    from other tickers should set ``by_ticker``: a window may then be divided among several calls,
-    each with whole tickers. Without it, a call gets the whole window, and a task holds one and a
-    half of them. No step is called on a window that has no rows left.
+    ``schema`` declares the columns of its result that are kept. ``totals`` are aggregates of a
+    fixed size that Spark takes over the whole window and hands in as extra columns. A step that
+    needs nothing else from other tickers should set ``by_ticker``: a window may then be divided
+    among several calls, each with whole tickers. Without it, a call gets the whole window, and a
+    task holds one and a half of them. No step is called on a window that has no rows left.
+
+    Like all code in a task, a step may be called again and must then return the same rows.
     """
 
     function: Callable[[pd.DataFrame], pd.DataFrame]
@@ -81,10 +88,14 @@ def window_rows(panel: DataFrame, width: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class SlidingWindows:
-    """The windows of a ``source``, and the ``fused`` steps that one task is yet to run on them."""
+    """The windows of a ``source``, and the ``fused`` steps that one task is yet to run on them.
+
+    A screen ``is_due`` as long as it is open whether the next step will see whole windows anyway.
+    """
 
     source: _Panel | _Results
-    fused: tuple[Transform, ...] = ()
+    fused: tuple[_Call, ...] = ()
+    is_due: bool = False
 
     @classmethod
     def over(cls, panel: DataFrame, width: int, **sums: Column) -> SlidingWindows:
@@ -99,29 +110,35 @@ class SlidingWindows:
     @property
     def rows(self) -> DataFrame:
         """The rows of all windows after the steps so far, told apart by ``window_end``."""
-        return self.source.run(self.fused) if self.fused else self.source.rows()
+        source = self._screened().source
+        return source.run(self.fused) if self.fused else source.rows()
 
     def transform(self, *steps: Transform) -> SlidingWindows:
-        """Run the steps in turn on every window.
+        """Run the steps in turn on every window. Their totals are taken right away.
 
-        A step joins the task of those before it, unless it has totals or needs a whole window
-        where they had parts of one.
+        A step joins the task of those before it, unless it needs a whole window where they had
+        parts of one.
         """
-        windows = self
-        for step in steps:
-            if step.totals or (windows._is_divided() and not step.by_ticker):
-                windows = windows._computed()
-            windows = replace(windows, fused=(*windows.fused, step))
-        return windows
+        return reduce(SlidingWindows._then, steps, self)
 
     def without_thin_windows(self) -> SlidingWindows:
         """Keep the windows that have more than ten rows without a null.
 
-        This costs nothing before the first step, or next to one that gets whole windows.
+        This costs nothing before the first step, or next to one that gets whole windows. Elsewhere
+        it counts the rows as it would take a total.
         """
         if self.fused and not self._is_divided():
-            return self.transform(Transform(_if_broad, self.fused[-1].schema))
-        return SlidingWindows(self._computed().source.screened())
+            return self.transform(Transform(_if_broad, self.fused[-1].step.schema))
+        if not self.fused and isinstance(self.source, _Panel):
+            return SlidingWindows(self.source.screened())
+        return replace(self, is_due=True)
+
+    def stored(self) -> SlidingWindows:
+        """Store what the steps so far return, so that later totals do not run them again.
+
+        That pays after a costly step which returns few rows, such as a fit per ticker.
+        """
+        return self._computed(store=True) if self.fused else self
 
     def portfolios(self, builder: PortfolioBuilder) -> DataFrame:
         """Run a builder on every window. ``portfolio_id`` is the place in the list it returned."""
@@ -144,13 +161,42 @@ class SlidingWindows:
         scaled = join_lookup(weights, gross, portfolio)
         return scaled.withColumn("weight", F.try_divide("weight", "gross")).drop("gross")
 
+    def _then(self, step: Transform) -> SlidingWindows:
+        if self._is_divided() and not step.by_ticker:
+            return self._computed(store=bool(step.totals))._then(step)
+        if self.is_due and not (step.by_ticker or step.totals):
+            screen = Transform(_if_broad, self.source.schema)
+            return SlidingWindows(self.source).transform(screen, step)
+        windows, totals = self._screened(), {}
+        if step.totals:
+            named = (value.alias(name) for name, value in step.totals.items())
+            totals = _by_window(windows.rows.groupBy("window_end").agg(*named).toArrow())
+        return replace(windows, fused=(*windows.fused, _Call(step, totals)))
+
     def _is_divided(self) -> bool:
-        return bool(self.fused) and self.fused[0].by_ticker
+        return bool(self.fused) and self.fused[0].step.by_ticker
+
+    def _computed(self, store: bool) -> SlidingWindows:
+        rows, schema = self.source.run(self.fused), self.fused[-1].step.schema
+        results = _Results(materialize(rows) if store else rows, schema, self.source.parts)
+        return SlidingWindows(results, is_due=self.is_due)
 
-    def _computed(self) -> SlidingWindows:
-        if not self.fused:
+    def _screened(self) -> SlidingWindows:
+        """Settle a screen that is due, by counting and then leaving the thin windows out."""
+        if not self.is_due:
             return self
-        return SlidingWindows(_Results(self.rows, self.fused[-1].schema, self.source.parts))
+        rows = replace(self, is_due=False).rows
+        sizes = rows.where(is_complete(rows)).groupBy("window_end").count()
+        broad = sizes.where(is_broad(F.col("count"))).select("window_end").toArrow()
+        return SlidingWindows(self.source.only(broad), self.fused)
+
+
+@dataclass(frozen=True)
+class _Call:
+    """A ``step``, and the values of its ``totals`` for each window."""
+
+    step: Transform
+    totals: Mapping[date, dict]
 
 
 @dataclass(frozen=True)
@@ -196,19 +242,23 @@ class _Panel:
     def screened(self) -> _Panel:
         return replace(self, windows=self.windows.filter(self.windows["_is_broad"]))
 
-    def run(self, steps: Sequence[Transform]) -> DataFrame:
+    def only(self, kept: pa.Table) -> _Panel:
+        return replace(self, windows=self.windows.filter(pc.field("window_end").isin(kept[0])))
+
+    def run(self, calls: Sequence[_Call]) -> DataFrame:
         """Send each block the rows of the ``span`` windows that start in it, and slide there."""
-        width, span, chain = self.width, max(1, self.width // 2), _chained(steps)
-        parts = self.parts if steps[0].by_ticker else 1
-        ends, extras = self.calendar.dates[width - 1 :], self._extras(steps[0].totals)
+        width, span, chain = self.width, max(1, self.width // 2), _chained(calls)
+        parts = self.parts if calls[0].step.by_ticker else 1
+        ends = self.calendar.dates[width - 1 :]
+        sums = _by_window(self.windows.drop_columns("_is_broad"))
 
         def slide(key: tuple[int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             block = _in_order(pd.concat(batches).drop(columns="_task"))
             places, first = block.pop("_place").to_numpy(), key[0] // parts * span
             for before, end in enumerate(ends[first : first + span], first):
-                if end in extras:
+                if end in sums:
                     window = block[(places > before) & (places <= before + width)]
-                    yield chain(window.reset_index(drop=True).assign(**extras[end]), end)
+                    yield chain(window.reset_index(drop=True).assign(**sums[end]), end)
 
         n_blocks = max(1, math.ceil(len(ends) / span))
         blocks = F.sequence(
@@ -222,15 +272,7 @@ class _Panel:
         cores = self.stored.sparkSession.sparkContext.defaultParallelism
         partitions = min(n_blocks * parts, max(cores, math.ceil(n_rows / _PART_ROWS)))
         dealt = copies.withColumn("_task", task).repartitionById(partitions, "_task")
-        return dealt.groupBy("_task").applyInPandas(slide, f"window_end date, {steps[-1].schema}")
-
-    def _extras(self, totals: Mapping[str, Column]) -> dict[date, dict]:
-        """For each window, the values of its extra columns."""
-        windows = self.windows.drop_columns("_is_broad")
-        if totals:
-            named = (value.alias(name) for name, value in totals.items())
-            windows = self.rows().groupBy(*windows.column_names).agg(*named).toArrow()
-        return {row.pop("window_end"): row for row in windows.to_pandas().to_dict("records")}
+        return dealt.groupBy("_task").applyInPandas(slide, _result_schema(calls))
 
 
 @dataclass(frozen=True)
@@ -240,44 +282,37 @@ class _Results:
     computed: DataFrame
     schema: str
     parts: int
-    only_broad: bool = False
 
     def rows(self) -> DataFrame:
-        if not self.only_broad:
-            return self.computed
-        rows = materialize(self.computed)
-        counted = with_date_totals(rows, "window_end", _n=F.count_if(is_complete(rows)))
-        return counted.where(is_broad(F.col("_n"))).drop("_n")
-
-    def screened(self) -> _Results:
-        return replace(self, only_broad=True)
-
-    def run(self, steps: Sequence[Transform]) -> DataFrame:
-        first = steps[0]
-        if first.totals:
-            rows = with_date_totals(materialize(self.rows()), "window_end", **first.totals)
-        elif self.only_broad and not first.by_ticker:
-            rows, steps = self.computed, [Transform(_if_broad, self.schema), *steps]
-        else:
-            rows = self.rows()
-        chain = _chained(steps)
+        return self.computed
+
+    def only(self, kept: pa.Table) -> _Results:
+        ends = F.broadcast(self.computed.sparkSession.createDataFrame(kept))
+        return replace(self, computed=self.computed.join(ends, "window_end", "left_semi"))
+
+    def run(self, calls: Sequence[_Call]) -> DataFrame:
+        chain = _chained(calls)
 
         def run(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
             return chain(_in_order(window.drop(columns=["window_end", "_part"])), key[0])
 
-        rows = rows.withColumn("_part", _part(self.parts if first.by_ticker else 1))
-        schema = f"window_end date, {steps[-1].schema}"
-        return rows.groupBy("window_end", "_part").applyInPandas(run, schema)
+        part = _part(self.parts if calls[0].step.by_ticker else 1)
+        groups = self.computed.withColumn("_part", part).groupBy("window_end", "_part")
+        return groups.applyInPandas(run, _result_schema(calls))
 
 
-def _chained(steps: Sequence[Transform]) -> Callable[[pd.DataFrame, date], pd.DataFrame]:
+def _chained(calls: Sequence[_Call]) -> Callable[[pd.DataFrame, date], pd.DataFrame]:
     """The steps as one function of an ordered window and its last date."""
-    calls = [(step.function, StructType.fromDDL(step.schema).names) for step in steps]
+    steps = [
+        (call.step.function, call.totals, StructType.fromDDL(call.step.schema).names)
+        for call in calls
+    ]
 
     def chain(table: pd.DataFrame, end: date) -> pd.DataFrame:
-        for place, (function, columns) in enumerate(calls):
+        for place, (function, totals, columns) in enumerate(steps):
             if len(table):
-                table = function(_in_order(table) if place else table)
+                table = _in_order(table) if place else table
+                table = function(_with_constants(table, totals[end]) if totals else table)
             if not len(table):
                 return pd.DataFrame()
             table = table[columns]
@@ -286,6 +321,22 @@ def _chained(steps: Sequence[Transform]) -> Callable[[pd.DataFrame, date], pd.Da
     return chain
 
 
+def _result_schema(calls: Sequence[_Call]) -> str:
+    return f"window_end date, {calls[-1].step.schema}"
+
+
+def _by_window(windows: pa.Table) -> dict[date, dict]:
+    return {row.pop("window_end"): row for row in windows.to_pandas().to_dict("records")}
+
+
+def _with_constants(table: pd.DataFrame, values: Mapping[str, object]) -> pd.DataFrame:
+    """Give every row the same values, of which pandas would spread a list over the rows."""
+    is_scalar = pd.api.types.is_scalar
+    return table.assign(
+        **{name: v if is_scalar(v) else [v] * len(table) for name, v in values.items()}
+    )
+
+
 def _in_order(table: pd.DataFrame) -> pd.DataFrame:
     order = [name for name in BAR_KEY if name in table.columns]
     return table.reset_index(drop=True).sort_values(order, ignore_index=True)

@@ -15,7 +15,9 @@ from factorloom.sources.dataset import Dataset
 
 WIDTH = 12
 REVERSAL_WIDTH = 23
+QUARTER_WIDTH = 63
 MOMENTUM_WIDTH = 231
+_CLIP_DEVIATIONS = 3
 _LEAST_VOLATILITY = 1e-9
 
 
@@ -63,6 +65,19 @@ def window_momentum_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.without_thin_windows().portfolios(legs).select("date", "ticker", "weight")
 
 
+def window_clipped_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's log return over every 63 dates, with extreme days clipped to the market's."""
+    panel = whole_panel(spark, data_dir, "daily", read_once=True).select("date", "ticker", "ret")
+    logs = Transform(_unbroken_log_returns, "ticker string, logret double", by_ticker=True)
+    clipped = Transform(
+        _clipped_sums,
+        "ticker string, plain_mom double, clipped_mom double, n_clipped long",
+        totals={"center": F.avg("logret"), "deviation": F.stddev_samp("logret")},
+        by_ticker=True,
+    )
+    return SlidingWindows.over(panel, QUARTER_WIDTH).transform(logs, clipped).rows
+
+
 def _monthly_returns(spark: SparkSession, data_dir: str, read_once: bool = False) -> DataFrame:
     return whole_panel(spark, data_dir, "monthly", read_once).select("ticker", "date", "ret")
 
@@ -84,6 +99,19 @@ def _equal_and_inverse_volatility(window: pd.DataFrame) -> list[pd.DataFrame]:
     return [members.assign(weight=1.0), members.assign(weight=1 / members["volatility"])]
 
 
+def _unbroken_log_returns(window: pd.DataFrame) -> pd.DataFrame:
+    usable = window[(window["ret"] > -1) & (window["ret"] < np.inf)]
+    unbroken = usable[usable.groupby("ticker")["ret"].transform("size") == QUARTER_WIDTH]
+    return unbroken.assign(logret=np.log1p(unbroken["ret"]))
+
+
+def _clipped_sums(window: pd.DataFrame) -> pd.DataFrame:
+    plain, reach = window["logret"], _CLIP_DEVIATIONS * window["deviation"]
+    clipped = plain.clip(window["center"] - reach, window["center"] + reach)
+    days = pd.DataFrame({"plain_mom": plain, "clipped_mom": clipped, "n_clipped": clipped != plain})
+    return days.groupby(window["ticker"]).sum().reset_index()
+
+
 def _last_signals(name: str, width: int, window: pd.DataFrame) -> pd.DataFrame:
     """On the window's last date, each ticker's sum of the log returns on all the dates before."""
     tickers, rets, lookback = window["ticker"].to_numpy(), window["ret"].to_numpy(), width - 1

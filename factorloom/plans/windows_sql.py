@@ -33,3 +33,20 @@ WINDOW_CUSTOM_PORTFOLIOS = f"""
     FROM ({sql.binned(sql.signals(sql.DAILY, rev=22), "rev")})"""
 
 WINDOW_MOMENTUM_BOOK = MOMENTUM_BOOK_DAILY
+
+WINDOW_CLIPPED_MOMENTUM = f"""
+    WITH unbroken AS (
+        SELECT window_end, ticker, ln(1 + ret) AS logret
+        FROM (SELECT lag(date, 62) OVER (ORDER BY date) AS window_start, date AS window_end
+              FROM (SELECT DISTINCT date FROM daily_bars))
+        JOIN ({sql.DAILY_RETURNS}) ON date BETWEEN window_start AND window_end
+        WHERE ret > -1 AND isfinite(ret)
+        QUALIFY count(*) OVER (PARTITION BY window_end, ticker) = 63),
+    bounds AS (
+        SELECT window_end, avg(logret) - 3 * stddev_samp(logret) AS low,
+               avg(logret) + 3 * stddev_samp(logret) AS high
+        FROM unbroken GROUP BY ALL)
+    SELECT window_end, ticker, sum(logret) AS plain_mom,
+           sum(least(greatest(logret, low), high)) AS clipped_mom,
+           count(*) FILTER (logret NOT BETWEEN low AND high) AS n_clipped
+    FROM unbroken JOIN bounds USING (window_end) GROUP BY ALL"""

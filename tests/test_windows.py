@@ -1,5 +1,6 @@
 """Sliding windows and the pandas code that users run on them."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -175,6 +176,67 @@ def test_a_first_step_gets_sums_and_totals_of_the_screened_windows(spark):
     assert tuples(windows.transform(step).rows) == [(day(2), 12, 50)]
 
 
+def test_totals_and_screens_between_steps_neither_store_nor_shuffle_the_windows(spark):
+    def shares(window):
+        return window[:1][[]].assign(share=len(window) / window["total"][0])
+
+    unchanged = Transform(lambda window: window, "ticker string, date date", by_ticker=True)
+    share = Transform(shares, "share double", {"total": F.count("*")}, by_ticker=True)
+    with scratch_scope(spark):
+        windows = SlidingWindows.over(grid(spark, tickers=8, dates=300), 100).transform(unchanged)
+        result = windows.without_thin_windows().transform(share).rows
+        (shuffled,) = shuffled_rows(result)
+        assert shuffled <= 3 * 8 * 300
+        assert len(scratch_folder(spark, "any").parent.names()) == 1
+        assert tuples(result.groupBy("window_end").sum()) == [(day(n), 1) for n in range(100, 301)]
+
+
+@pytest.mark.parametrize("by_ticker", [(False, False), (False, True), (True, False), (True, True)])
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_each_step_gets_the_totals_of_what_the_one_before_returned(spark, by_ticker, is_stored):
+    def above_median(window):
+        return window[window["close"] > window["quartiles"].str[1]]
+
+    def of_total(window):
+        return window.assign(close=window["close"] / window["total"])
+
+    schema = "ticker string, close double"
+    quartiles = {"quartiles": F.percentile("close", [0.25, 0.5, 0.75])}
+    panel = closes(spark, **{f"T{n:02}": [n, n or None, 10 - n] for n in range(11)})
+    first = Transform(lambda window: window.assign(close=window["close"] + 2), schema)
+    windows = SlidingWindows.over(panel, 1).transform(replace(first, by_ticker=by_ticker[0]))
+    windows = (windows.stored() if is_stored else windows).without_thin_windows()
+    result = windows.transform(
+        Transform(above_median, schema, quartiles, by_ticker[1]),
+        Transform(of_total, schema, {"total": F.sum("close")}, by_ticker=True),
+    )
+    assert tuples(result.rows) == [
+        *((day(1), f"T{n:02}", (n + 2) / 50) for n in range(6, 11)),
+        *((day(3), f"T{n:02}", (12 - n) / 50) for n in range(5)),
+    ]
+
+
+def test_a_stored_step_runs_once_however_many_totals_follow(spark, panel):
+    n_calls = spark.sparkContext.accumulator(0)
+
+    def costly(window):
+        n_calls.add(1)
+        return window
+
+    schema = "ticker string, close double"
+    scaled = Transform(lambda w: w.assign(close=w["close"] / w["n"]), schema, {"n": F.count("*")})
+    windows = SlidingWindows.over(panel, 5).transform(Transform(costly, schema)).stored()
+    assert windows.transform(scaled, scaled).rows.count() == 18 and n_calls.value == 2
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_screen_may_leave_no_window_for_the_next_step(panel, is_stored):
+    step = Transform(lambda window: window, "ticker string", {"n": F.count("*")}, by_ticker=True)
+    windows = SlidingWindows.over(panel, 2).transform(step)
+    screened = (windows.stored() if is_stored else windows).without_thin_windows()
+    assert screened.rows.isEmpty() and screened.transform(step).rows.isEmpty()
+
+
 def test_an_empty_panel_has_no_windows(panel):
     windows = SlidingWindows.over(panel.limit(0), 3, n=F.count("close")).without_thin_windows()
     assert windows.rows.isEmpty() and windows.transform(count_rows(by_ticker=True)).rows.isEmpty()
