@@ -206,7 +206,9 @@ class Table:
         return parts
 
     def _periods_in(self, write: str) -> list[str]:
-        """A write never changes, so a long-lived job lists each only once."""
+        """Most appends have one period, which their name tells. Any other write is listed once."""
+        if (named := set(_span(write))) and len(named - {_UNDATED}) <= 1:
+            return sorted(named)
         if write not in self._listed:
             self._listed[write] = self._periods_under(self.folder / write)
         return self._listed[write]
@@ -255,8 +257,12 @@ def _kind(write: str) -> str:
     return write.partition("_")[0].partition("-")[2]
 
 
+def _span(write: str) -> list[str]:
+    return write.split("_")[1:]
+
+
 def _may_hold(write: str, is_wanted: _Wanted) -> bool:
     """Whether a write's name leaves it possible that it has a wanted period."""
-    span = write.split("_")[1:]
+    span = _span(write)
     has_dated = len(span) > 1 and is_wanted(*span[:2])
     return not span or has_dated or (_UNDATED in span and is_wanted(_UNDATED, _UNDATED))

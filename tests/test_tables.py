@@ -96,12 +96,16 @@ def test_a_read_after_a_thousand_appends_lists_only_the_writes_of_its_dates(
     def listed_writes() -> list[str]:
         return [Path(path).name[:10] for path in listed if Path(path).name[0].isdigit()]
 
-    reopened().create(rows.where("close = 3"))
-    reopened().append(rows.where("close = 1"))
+    def with_day(condition: str, *numbers: int):
+        others = [("C", day(number), 0.0) for number in numbers]
+        return rows.where(condition).union(frame(rows.sparkSession, others, SCHEMA))
+
+    reopened().create(with_day("close = 3", -200, -100))
+    reopened().append(with_day("close = 1", -50))
     january = max((tmp_path / "table").iterdir())
     for number in range(2, 1000):
         shutil.copytree(january, january.with_name(f"{number:010d}{january.name[10:]}"))
-    reopened().append(rows.where("close = 2"))
+    reopened().append(with_day("close = 2", 100))
     assert listed_writes() == []
 
     assert tuples(reopened().read(day(32), day(60))) == [ROWS[1]]
@@ -110,6 +114,17 @@ def test_a_read_after_a_thousand_appends_lists_only_the_writes_of_its_dates(
     assert listed_writes() == ["0000001000", "0000000000"]
 
 
+def test_writes_of_a_single_period_are_found_by_their_names_alone(folder, rows, listed):
+    writer = Table(folder / "table", SCHEMA, Partitioning("date"))
+    writer.create(rows.where("close <> 2"))
+    writer.append(rows.where("close = 2"))
+    writer.append(rows.where("close = 3"))
+    writer.replace_partitions(rows.where("close = 3"))
+    listed.clear()
+    assert tuples(Table(writer.folder, SCHEMA, writer.partitioning).read()) == ROWS
+    assert listed == [writer.folder.path]
+
+
 def test_a_write_whose_name_gives_no_periods_is_searched_for_any(folder, rows, tmp_path):
     Table(folder / "table", SCHEMA, Partitioning("date")).create(rows)
     (write,) = (tmp_path / "table").iterdir()
