@@ -47,6 +47,10 @@ class Folder:
         """Whether anything is stored at the path."""
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether the path is that of a single file."""
+        return self._files.isFile(self._location)
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``, if the folder exists."""
         if not self.exists():

@@ -34,9 +34,10 @@ from factorloom.operators.joins import join_lookup
 from factorloom.operators.universe import in_universe
 from factorloom.sources.folders import Folder
 from factorloom.sources.local import local_table
-from factorloom.sources.schemas import BAR_FEED, INSTANT, LONG, MEASURES, TEXT, schema_of
-from factorloom.sources.tables import Appended, Table, stored_once
+from factorloom.sources.schemas import BAR_FEED, MEASURES, TEXT, schema_of
+from factorloom.sources.tables import Appended, stored_once
 from factorloom.warehouse.batches import BatchFolders, batches_in, escaped, write_batches
+from factorloom.warehouse.ledger import FileLedger
 from factorloom.warehouse.merge import insert_new
 from factorloom.warehouse.store import Warehouse
 
@@ -44,7 +45,6 @@ log = logging.getLogger(__name__)
 
 STEPS = ("stage", "insert", "archive")
 _STAGED = StructType([*BAR_FEED, *schema_of(offer=TEXT)])
-_FILES = schema_of(path=TEXT, length=LONG, modificationTime=INSTANT)
 
 
 @dataclass(frozen=True)
@@ -200,24 +200,16 @@ def ingest_new_files(
     A run thus costs what has landed since the last one. To load the history of tickers that have
     joined the universe meanwhile, request their dates from ``ingest_bars``.
     """
-    spark = landing.spark
-    ledger = Table(warehouse.folder / "read_files" / Frequency(frequency).value, _FILES)
-    read = ledger.read() if ledger.exists() else local_table(spark, [], _FILES)
-    files = spark.read.format("binaryFile").load(landing.path).select(*_FILES.names)
-    # One row for each new file, like the listing that Spark keeps of any table.
-    new = files.join(read, _FILES.names, "left_anti").toArrow()
-    feed = spark.read.schema(BAR_FEED).parquet(*new["path"].to_pylist())
-
+    ledger = FileLedger(warehouse.folder / "read_files" / Frequency(frequency).value)
+    arrivals = ledger.unread(landing)
     was_stopped = BarIngest(warehouse, frequency).is_unfinished()
-    report = ingest_bars(warehouse, feed, records, frequency)
+    report = ingest_bars(warehouse, arrivals.feed, records, frequency)
     if was_stopped:
         # A staged batch is not staged again, so its newer pages need a run of their own.
-        rest = ingest_bars(warehouse, feed, records, frequency)
+        rest = ingest_bars(warehouse, arrivals.feed, records, frequency)
         inserted, bars = report.inserted + rest.inserted, report.bars.unionByName(rest.bars)
         report = IngestReport(report.selected, inserted, bars)
-    if len(new):
-        # Rewritten whole, the ledger stays a single write to open, however many nights have passed.
-        ledger.overwrite(read.union(spark.createDataFrame(new, _FILES)).coalesce(1))
+    ledger.record(arrivals)
     return report
 
 

@@ -1,5 +1,6 @@
 """What the loading jobs leave behind, and what they do when they are run again."""
 
+import os
 import shutil
 from collections import Counter
 from datetime import UTC, date, datetime, time
@@ -169,6 +170,46 @@ def test_the_nightly_ingest_reads_each_landed_file_once(spark, folder, warehouse
     assert column(BarIngest(warehouse, "daily").archived(), "bar_id", "bar_id") == [1, 5, 6, 7, 21]
 
 
+@pytest.mark.parametrize("name", ["page[1]", "{a,b} 100%20*?", "2024/02/01/page"])
+def test_a_landed_file_is_read_whatever_its_name_or_folder(
+    folder, warehouse, feed, records, tmp_path, name
+):
+    file = tmp_path / f"landing/{name}.parquet"
+    file.parent.mkdir(parents=True)
+    pq.write_table(feed.toArrow(), file)
+    reports = [ingest_new_files(warehouse, folder / "landing", records, "daily") for _ in range(2)]
+    assert [(report.selected, report.inserted) for report in reports] == [(4, 2), (0, 0)]
+
+
+def test_files_at_different_depths_are_loaded_together(folder, warehouse, feed, records, tmp_path):
+    for bar_id, place in [(1, "."), (5, "2024/02"), (7, "resent")]:
+        (tmp_path / "landing" / place).mkdir(parents=True, exist_ok=True)
+        page = feed.where(f"bar_id = {bar_id}").toArrow()
+        pq.write_table(page, tmp_path / "landing" / place / "page.parquet")
+    assert ingest_new_files(warehouse, folder / "landing", records, "daily").selected == 3
+
+
+def test_a_landing_folder_may_be_partitioned_by_the_request(folder, warehouse, feed, records):
+    feed.write.partitionBy("frequency", "end_date").parquet((folder / "landing").path)
+    reports = [ingest_new_files(warehouse, folder / "landing", records, "daily") for _ in range(2)]
+    assert [tuples(report.by_batch) for report in reports] == [[(JANUARY, 2)], []]
+
+
+def test_a_night_rewrites_only_its_own_month_of_the_ledger(
+    spark, folder, warehouse, records, tmp_path
+):
+    def night(number: int, month: int) -> int:
+        file = tmp_path / f"landing/{number}.parquet"
+        file.parent.mkdir(exist_ok=True)
+        pq.write_table(feed_of(spark, (number, "A", number, 1.0, 40)).toArrow(), file)
+        os.utime(file, 2 * (datetime(2024, month, 1, tzinfo=UTC).timestamp(),))
+        assert ingest_new_files(warehouse, folder / "landing", records, "daily").selected == 1
+        return len(pq.read_table(max(tmp_path.glob("read_files/daily/[0-9]*"))))
+
+    months = [2, 2, 3, 2]
+    assert [night(number, month) for number, month in enumerate(months, 1)] == [1, 2, 1, 3]
+
+
 def test_files_that_land_during_a_stop_are_not_passed_over(spark, folder, warehouse, feed, records):
     ingest_bars(warehouse, feed, records, "daily", stop_after="stage")
     feed.union(feed_of(spark, (21, "B", 4, 5.0, 70))).write.parquet((folder / "landing").path)
@@ -200,13 +241,14 @@ def test_a_night_costs_the_same_calls_after_hundreds_of_loads(
     night(1)
     early_calls, early_listings = night(2)
     batch, write = min(tmp_path.glob("archive/daily/*")), max(tmp_path.glob("daily_bars/*"))
+    entry = max(tmp_path.glob("read_files/daily/*"))
     for number in range(3, 300):
+        shutil.copytree(entry, entry.with_name(f"{number:010d}{entry.name[10:]}"))
         shutil.copytree(batch, batch.with_name(f"batch=DAILY_{number}"))
         older = write.with_name(f"{number:010d}-add_2001-01-01_2001-01-01")
         shutil.copytree(write / "period=2024-01-01", older / "period=2001-01-01")
     late_calls, late_listings = night(3)
-    # The month that is being loaded has one more write to look into.
-    assert late_listings == early_listings + 1 and late_calls < early_calls + 50
+    assert late_listings == early_listings and late_calls < early_calls + 50
 
 
 def test_staged_rows_are_read_once(spark, warehouse, feed, records, monkeypatch):
