@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from factorloom.frequency import Frequency
 from factorloom.functions.dates import within
-from factorloom.functions.numeric import total
+from factorloom.functions.numeric import finite, total
 from factorloom.operators.calendar import Calendar, calendar_of, on_last_date
 from factorloom.operators.deciles import breadth_of
 from factorloom.operators.pnl import accumulate, contribution, period_returns, wealth
-from factorloom.operators.returns import return_panel, ticker_history
+from factorloom.operators.returns import return_panel, ticker_history, with_returns
 from factorloom.sources.dataset import BarSource
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, PNL, WEIGHTS
@@ -130,6 +130,30 @@ def delisting_adjusted(bars: DataFrame, strategy: DecileStrategy, loss: float =
     ).withColumn("cumprod", wealth("portfolio_ret") - 1)
 
 
+def split_impact(bars: DataFrame, strategy: DecileStrategy) -> DataFrame:
+    """What splits that were left in the bars do to a strategy, on each date on which it holds any.
+
+    The bars are restated, and have the ``factor`` that ``restate_splits`` applied. The strategy
+    earns ``adjusted_ret`` on them. On the bars as delivered it would show a ``reported_ret``, and
+    truly earn a ``realized_ret`` with those holdings. ``misplaced`` tickers are in a leg of one
+    book and not in the same leg of the other.
+    """
+    bars = materialize(bars.select(*BAR_KEY, "close", "factor"))
+    calendar = Calendar.of(bars)
+    panel = materialize(calendar.index(with_returns(bars).select(*BAR_KEY, "ret")))
+    as_delivered = bars.withColumn("close", F.try_divide("close", "factor"))
+    misled = strategy.positions_since(as_delivered, calendar, None)
+    misled = misled.selectExpr(*BAR_KEY, "weight AS misled_weight", "ret AS false_ret")
+    adjusted = strategy.positions(panel, calendar.breadth).select(*WEIGHTS.names)
+    both = adjusted.join(misled, BAR_KEY, "full").join(panel, BAR_KEY)
+    return both.groupBy("date").agg(
+        total(contribution()).alias("adjusted_ret"),
+        total(finite(F.col("misled_weight") * F.col("false_ret"))).alias("reported_ret"),
+        total(contribution("misled_weight")).alias("realized_ret"),
+        F.count_if(~F.signum("weight").eqNullSafe(F.signum("misled_weight"))).alias("misplaced"),
+    )
+
+
 def extend_series(series: Table, bars: DataFrame, strategy: DecileStrategy) -> int:
     """Append to a stored P&L series the dates after its last one, and return their number.
 

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.backtest import delisting_adjusted, extend_series, run_backtest
+from factorloom.backtest import delisting_adjusted, extend_series, run_backtest, split_impact
 from factorloom.frequency import Frequency
 from factorloom.models.pairs import pairs_backtest
 from factorloom.nightly import ingest_and_backtest
@@ -23,6 +23,7 @@ from factorloom.plans.common import (
     FINAL_YEAR,
     FIVE_YEARS,
     confirm_settled,
+    restated_bars,
     standard_signals,
     warehouse_with_bars,
     whole_panel,
@@ -120,6 +121,11 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.withColumn("difference", F.col("restated_ret") - F.col("first_ret"))
 
 
+def split_impact_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily momentum's return on split-restated bars, beside what unadjusted bars lead it to."""
+    return split_impact(restated_bars(Dataset(spark, data_dir), "daily"), momentum("daily"))
+
+
 def strategy_trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standard strategy's turnover, annual return before and after costs, and break-even."""
     data, summaries = Dataset(spark, data_dir), []

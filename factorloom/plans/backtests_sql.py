@@ -2,7 +2,7 @@
 
 from factorloom.plans import common_sql as sql
 from factorloom.plans import portfolios_sql as books
-from factorloom.plans.loading_sql import INGEST_DAILY_BARS
+from factorloom.plans.loading_sql import INGEST_DAILY_BARS, restated
 
 
 def _pnl(positions: str) -> str:
@@ -107,6 +107,18 @@ RESTATEMENT_IMPACT = f"""
     FROM ({_reversal_on_feed(sql.FIRST_ARRIVAL)}) early
     FULL JOIN ({_reversal_on_feed(sql.LAST_ARRIVAL)}) late USING (date)"""
 
+SPLIT_IMPACT_BACKTEST = f"""
+    WITH adjusted_bars AS MATERIALIZED ({restated("daily")}),
+        delivered_bars AS (SELECT ticker, date, close / factor AS close FROM adjusted_bars)
+    SELECT date, coalesce(sum(adjusted.weight * earned.ret), 0) AS adjusted_ret,
+           coalesce(sum(misled.weight * misled.ret), 0) AS reported_ret,
+           coalesce(sum(misled.weight * earned.ret), 0) AS realized_ret,
+           count(*) FILTER (adjusted.bin IS DISTINCT FROM misled.bin) AS misplaced
+    FROM ({sql.momentum_legs("FROM adjusted_bars", 230)}) adjusted
+    FULL JOIN ({sql.momentum_legs("FROM delivered_bars", 230)}) misled USING (ticker, date)
+    JOIN ({sql.returns("FROM adjusted_bars")}) earned USING (ticker, date)
+    GROUP BY date"""
+
 STRATEGY_TRADING_COSTS = f"""
     {_costs("momentum", "daily", 252, sql.momentum_legs(sql.DAILY, 230))}
     UNION ALL {_costs("reversal", "daily", 252, sql.reversal_legs(sql.DAILY, 22))}

@@ -7,16 +7,20 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from factorloom.backtest import split_impact
+from factorloom.functions.quantiles import BOTTOM_BIN, TOP_BIN
 from factorloom.operators.returns import load_returns
 from factorloom.operators.splits import PRICES
 from factorloom.plans.loading import restate_split_history
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BAR_FEED, BARS, MEASURES
+from factorloom.strategies import DecileStrategy
 from factorloom.warehouse.merge import restate_splits
 from factorloom.warehouse.store import Warehouse
 from tests.examples import delivered, near
-from tests.support import assert_same_rows, column, day, frame, sample_folder, tuples
+from tests.support import assert_same_rows, closes, column, day, frame, sample_folder, tuples
 
 
 def load(ticker: str, first: int, last: int, basis: float) -> list[dict]:
@@ -58,6 +62,21 @@ def test_a_corrected_bar_and_a_small_difference_are_no_split(spark, folder):
     assert column(core.read(), "volume") == pytest.approx([100] * 7 + [100 / 0.96] * 3)
 
 
+def test_an_unadjusted_split_shows_a_false_loss_and_then_shorts_the_winner(spark):
+    # Each stock gains its own number in percent a day. The best splits two for one on day 4.
+    prices = {f"T{n:02}": [(1 + n / 100) ** age for age in range(6)] for n in range(11)}
+    factor = F.when((F.col("ticker") == "T10") & (F.col("date") < day(4)), 0.5).otherwise(1.0)
+    bars = closes(spark, **prices).withColumn("factor", factor)
+    assert tuples(split_impact(bars, DecileStrategy(1, TOP_BIN, BOTTOM_BIN))) == near(
+        [
+            (day(3), 0.095, 0.095, 0.095, 0),
+            (day(4), 0.095, -0.455, 0.095, 0),
+            (day(5), 0.095, 0.04, 0.04, 3),
+            (day(6), 0.095, 0.095, 0.095, 0),
+        ]
+    )
+
+
 def loads_of(data: Dataset, frequency: str) -> dict[str, list[dict[date, dict]]]:
     """For each ticker its loads from the newest to the stored one, each with its bars by date."""
     loads = defaultdict(lambda: defaultdict(dict))
