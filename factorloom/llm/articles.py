@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from factorloom.llm.html_tokens import HEADINGS, PROSE_TAGS, TEXT, Node, Page
-from factorloom.llm.markup import unmarked_blocks
+from factorloom.llm.markup import is_entry, unmarked_blocks
 from factorloom.llm.wrappers import Term, infer_wrapper
 
 _MENU_LINK_SHARE = 0.6
@@ -37,7 +37,8 @@ class Site:
         self._siblings = Counter((node.parent, node.label) for node in self._term_of)
         self._menus = {term for term in terms if term.label == TEXT and _is_menu(term)}
         self._template = self._find_template(pages)
-        self._records, self._threads = self._find_records(terms, pages)
+        self._signed = {n: kind for page in pages for n, kind in _signed_elements(page).items()}
+        self._records, self._threads = self._find_records(terms)
 
         self._blocks = {page.nodes[0]: unmarked_blocks(page) for page in pages}
         self._setting = {b: s for blocks in self._blocks.values() for b, s in blocks.items()}
@@ -70,6 +71,7 @@ class Site:
 
         if article.tag == "article":
             spare = {block for block in kept if self._record_around(block) == _COMMENT}
+            spare -= self._labelled_in(article) | self._labelled_in(box)
         else:
             kept = self._without_fittings(kept, box)
             spare = {block for block in kept if self._is_surrounding(block, core)} - {headline}
@@ -96,14 +98,13 @@ class Site:
                 seen_on[self._term_of[block]].add(original)
         return {term for term, seen in seen_on.items() if len(seen) > 1 and term.constant}
 
-    def _find_records(self, terms: list[Term], pages: Sequence[Page]) -> tuple[dict, set]:
+    def _find_records(self, terms: list[Term]) -> tuple[dict, set]:
         """The kind of repeated record that each term lies in, and the terms that list comments."""
-        kinds = {node: kind for page in pages for node, kind in _signed_elements(page).items()}
         records: dict[Term, str | None] = {terms[0]: None}
         threads = set()
         for term in terms[1:]:
             outer = self._term_of[term.members[0].parent]
-            ((kind, _),) = Counter(map(kinds.get, term.members)).most_common(1)
+            ((kind, _),) = Counter(map(self._signed.get, term.members)).most_common(1)
             is_record = kind and not records[outer] and any(map(self._repeats, term.members))
             records[term] = kind if is_record else records[outer]
             if is_record and kind == _COMMENT:
@@ -113,6 +114,15 @@ class Site:
     def _record_around(self, block: Node) -> str | None:
         return self._records[self._term_of[block]]
 
+    def _labelled_in(self, element: Node) -> set[Node]:
+        """All within the signed boxes that stand among an element's own paragraphs.
+
+        Comments form a thread apart. These are labelled passages, such as an interview's turns.
+        """
+        boxes = (child.descendants() for child in element.children if child in self._signed)
+        flat = (inner for _, *inner in boxes if self._signed.keys().isdisjoint(inner))
+        return set().union(*flat)
+
     def _repeats(self, node: Node) -> bool:
         return self._term_of[node] in self._repeated or self._siblings[node.parent, node.label] > 1
 
@@ -120,7 +130,7 @@ class Site:
         """The ``<article>``, the headline's element, or else what holds all such sections."""
         *lineage, root = box.lineage()
         candidates = (
-            [node for node in lineage if node.tag == "article"]
+            [node for node in lineage if node.tag == "article" and not is_entry(node)]
             or [node for node in lineage if headline and node is self._setting[headline].box]
             or [node for node in lineage if node.tag == "td" or not self._repeats(node)]
         )

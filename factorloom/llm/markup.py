@@ -35,6 +35,8 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 _RUNNING_TAGS = PROSE_TAGS | {TEXT, "header", "hgroup"}
+# Elements whose footer names their source.
+_ATTRIBUTED_TAGS = frozenset(["blockquote", "figure"])
 
 
 class Setting(NamedTuple):
@@ -81,6 +83,17 @@ def unmarked_blocks(page: Page) -> dict[Node, Setting]:
     return {node: setting for node, setting in settings.items() if node.text}
 
 
+def is_entry(article: Node) -> bool:
+    """Whether an ``<article>`` continues another under a subheading, as in a running report.
+
+    Any other article within an article is a comment on it.
+    """
+    opening = article
+    while opening.children and (opening is article or opening.tag in ("header", "hgroup")):
+        opening = opening.children[0]
+    return article.parent.tag == "article" and opening.tag in HEADINGS - {"h1"}
+
+
 def _wrapping(page: Page) -> set[Node]:
     """The elements around the whole article, which may be a form or have a misleading name."""
     root, *nodes = page.nodes
@@ -107,6 +120,7 @@ def _names(node: Node) -> list[_Name]:
 
 
 def _is_furniture(node: Node, names: list[_Name], outer: Setting) -> bool:
-    # An article within an article is a comment on it.
-    is_comment = node.tag == outer.region == "article"
+    if node.tag == "footer" and node.parent.tag in _ATTRIBUTED_TAGS:
+        return False
+    is_comment = node.tag == outer.region == "article" and not is_entry(node)
     return is_comment or node.tag in _FURNITURE_TAGS or any(map(_Name.marks_furniture, names))

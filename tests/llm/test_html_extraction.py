@@ -78,6 +78,30 @@ LOOKALIKES = {
     ),
 }
 
+# Parts that only their place directly within an ``<article>`` tells from comments and footers.
+PLACED_PARTS = {
+    "interview": (
+        "<div><b>Ann:</b><p>{0}</div><div><b>Bo:</b><p>{1}</div>",
+        "Ann:|{0}|Bo:|{1}",
+    ),
+    "facts": (
+        "<div><div>Weight</div><div>{0}</div></div><div><div>Size</div><div>{1}</div></div>",
+        "Weight|{0}|Size|{1}",
+    ),
+    "entries": (
+        "<article><h2>Noon</h2><p>{0} {0}</article><article><header><h3>Dusk</header>{1}</article>",
+        "Noon|{0} {0}|Dusk|{1}",
+    ),
+    "quotation": ("<blockquote><p>{0}<footer>{1}</footer></blockquote>", "{0}|{1}"),
+}
+
+THREADS = [
+    "",
+    "<div><div><b>Cy</b><p>I agree.</div><div><b>Di</b><p>I do not.</div></div>",
+    "<section><article><h4>Too long</h4><p>I gave up.</article></section>",
+    "<article><footer>Cy</footer><p>I agree.</article><footer>Filed under news</footer>",
+]
+
 
 def extracted(spark, pages: list[str | None], **options: int) -> list[str]:
     rows = [(number, f"https://site.example/{number}", page) for number, page in enumerate(pages)]
@@ -183,6 +207,17 @@ def test_all_of_an_article_stays_in_a_group_of_any_size(part, tag, n_pages):
     assert read_together([page.format(*own) for own in fillings]) == expected
 
 
+@pytest.mark.parametrize("n_pages", [1, 3, 64])
+@pytest.mark.parametrize("thread", THREADS, ids=["none", "boxes", "section", "nested"])
+@pytest.mark.parametrize("part", PLACED_PARTS)
+def test_labelled_parts_of_an_article_stay_and_the_comments_after_them_go(part, thread, n_pages):
+    markup, blocks = PLACED_PARTS[part]
+    page = f"<article><h1>{{2}}</h1><p>{{3}}{markup}{thread}</article>"
+    fillings = [[prose(f"{seed} {n}", 12) for n in range(4)] for seed in range(n_pages)]
+    expected = [f"{{2}}|{{3}}|{blocks}".format(*own).replace("|", "\n\n") for own in fillings]
+    assert read_together([page.format(*own) for own in fillings]) == expected
+
+
 @pytest.mark.parametrize(
     "body",
     [
