@@ -100,6 +100,27 @@ class PrefixTrie:
         """For each ``conv_id``, the ``node`` at which it ends. Copies end at the same one."""
         return self._visits.where("is_end").select("conv_id", "node")
 
+    def branch_points(self) -> DataFrame:
+        """For each ``conv_id``, the longest opening that a conversation with a smaller id has too.
+
+        It has ``shared_turns`` with ``shared_chars`` code points, and ``shared_with`` is the least
+        id that has it, or null if no turn is shared. Training only on the turns after it shows
+        every node once.
+        """
+        members = F.min("conv_id").alias("owner"), F.count("*").alias("n")
+        owners = self._visits.groupBy("node").agg(*members).where("n > 1").drop("n")
+        is_shared = (F.col("owner") < F.col("conv_id")) & (F.col("depth") > 0)
+        return (
+            join_lookup(self._visits, owners, ["node"], "left")
+            .groupBy("conv_id")
+            .agg(
+                F.count_if(is_shared).alias("shared_turns"),
+                F.sum(F.when(is_shared, F.col("chars")).otherwise(0)).alias("shared_chars"),
+                # A deeper node has fewer members, so the last shared one has the greatest owner.
+                F.max(F.when(is_shared, F.col("owner"))).alias("shared_with"),
+            )
+        )
+
     def end_digests(self) -> DataFrame:
         """For each ``node`` in ``ends``, the ``ends_sha256`` of its ascending, comma-joined ids.
 

@@ -6,6 +6,7 @@ All chat turns here are made up for the tests.
 import hashlib
 import random
 from collections import Counter, defaultdict
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,25 @@ def test_conversations_that_fit_neither_a_row_nor_a_task_give_the_same_nodes(spa
         assert tuples(nodes.drop("node")) == [row[:-1] for row in every_node(conversations)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1, 1000])
+def test_branch_points_equal_a_comparison_with_every_earlier_conversation(spark, broadcast_rows):
+    conversations = branching(80) | {9001: [], 9002: []}
+
+    def branch_point(conv_id: int, turns: list) -> tuple:
+        earlier = (other for other in conversations if other < conv_id)
+        matches = ((len(commonprefix([turns, conversations[other]])), -other) for other in earlier)
+        depth, other = max(matches, default=(0, 0))
+        chars = sum(len(text) for _, text in turns[:depth])
+        return conv_id, depth, chars, -other if depth else None
+
+    trie = PrefixTrie(table_of(spark, conversations), ids_of(spark, *conversations))
+    with settings(spark, {MAX_BROADCAST_ROWS: broadcast_rows}):
+        points = tuples(trie.branch_points())
+    assert points == [branch_point(*conversation) for conversation in sorted(conversations.items())]
+    (root,) = (node for node in every_node(conversations) if node[1] == 0)
+    assert sum(point[2] for point in points) == root[6]
+
+
 def test_nulls_ties_and_repeated_rows_have_defined_places(spark):
     long_text = "é" * 2_000_000
     rows = [(1, 0, "user", long_text), (1, None, None, None), (1, 0, "user", long_text)]
@@ -98,5 +118,5 @@ def test_a_conversation_with_very_many_copies_is_one_chain(spark):
 
 def test_only_conversations_make_a_root(spark):
     no_turns = frame(spark, [], TURNS)
-    assert trie_summary(no_turns).isEmpty()
+    assert trie_summary(no_turns).isEmpty() and PrefixTrie(no_turns).branch_points().isEmpty()
     assert tuples(trie_summary(no_turns, ids_of(spark, 4, 4, None))) == every_node({4: []})
