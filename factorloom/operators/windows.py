@@ -15,6 +15,7 @@ reduced to one per window as they leave the task. The calendar bounds that table
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorloom.functions.dates import within
 from factorloom.functions.quantiles import DECILES
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.deciles import is_broad
@@ -35,13 +37,16 @@ from factorloom.operators.joins import join_lookup
 from factorloom.operators.rows import is_complete
 from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_KEY, DATE, INT, schema_of
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import materialize, measured
 
 # A step that works by ticker always gets its window in parts, so that one which is declared so by
 # mistake already shows it on small data. Parts are added to keep each near this many rows.
 _LEAST_PARTS = 2
 _PART_ROWS = 250_000
 
+# Each try of the search for the newest result takes this many times the windows of the one before.
+_SEARCH_GROWTH = 8
+
 _WINDOWS = schema_of(_first_place=INT, window_start=DATE, window_end=DATE)
 
 
@@ -113,6 +118,14 @@ class SlidingWindows:
         source = self._screened().source
         return source.run(self.fused) if self.fused else source.rows()
 
+    def ending_in(self, start: date | None, end: date | None = None) -> SlidingWindows:
+        """Keep the windows whose last date lies in a range that includes both ends, or is open.
+
+        They still reach back before ``start``, but no date outside them is shuffled or seen by a
+        step. Call this first, since totals and stored steps are computed right away.
+        """
+        return replace(self, source=self.source.ending_in(start, end))
+
     def transform(self, *steps: Transform) -> SlidingWindows:
         """Run the steps in turn on every window. Their totals are taken right away.
 
@@ -161,6 +174,21 @@ class SlidingWindows:
         scaled = join_lookup(weights, gross, portfolio)
         return scaled.withColumn("weight", F.try_divide("weight", "gross")).drop("gross")
 
+    def latest(self, chain: Callable[[SlidingWindows], DataFrame]) -> DataFrame:
+        """The rows that ``chain`` makes of the newest window for which it makes any.
+
+        This gives a strategy's current holdings without its history. The last window is tried
+        first, and then ever longer stretches before it, so that no window is computed twice.
+        """
+        ends, n_windows = self.source.ends, 1
+        while True:
+            ends, tried = ends[:-n_windows], ends[-n_windows:]
+            windows = self.ending_in(tried[0], tried[-1]) if tried else self
+            rows, (newest,) = measured(chain(windows), F.max("window_end"))
+            if newest is not None or not ends:
+                return rows.where(within("window_end", newest))
+            n_windows *= _SEARCH_GROWTH
+
     def _then(self, step: Transform) -> SlidingWindows:
         if self._is_divided() and not step.by_ticker:
             return self._computed(store=bool(step.totals))._then(step)
@@ -178,7 +206,8 @@ class SlidingWindows:
 
     def _computed(self, store: bool) -> SlidingWindows:
         rows, schema = self.source.run(self.fused), self.fused[-1].step.schema
-        results = _Results(materialize(rows) if store else rows, schema, self.source.parts)
+        rows = materialize(rows) if store else rows
+        results = _Results(rows, schema, self.source.parts, self.source.ends)
         return SlidingWindows(results, is_due=self.is_due)
 
     def _screened(self) -> SlidingWindows:
@@ -234,6 +263,20 @@ class _Panel:
         """The number of calls among which a step that works by ticker divides a window."""
         return max(_LEAST_PARTS, math.ceil(self.width * self.calendar.breadth / _PART_ROWS))
 
+    @property
+    def ends(self) -> list[date]:
+        return self.windows["window_end"].to_pylist()
+
+    def ending_in(self, start: date | None, end: date | None) -> _Panel:
+        """Cut the calendar, and with it the panel, to the dates that those windows hold."""
+        first, last, dates = start or date.min, end or date.max, self.calendar.dates
+        reach = max(0, bisect_left(dates, first) - (self.width - 1))
+        dates = dates[reach : bisect_right(dates, last)]
+        stored = self.stored.where(within("date", min(dates, default=None), end))
+        is_wanted = (pc.field("window_end") >= first) & (pc.field("window_end") <= last)
+        calendar = replace(self.calendar, dates=dates)
+        return _Panel(stored, calendar, self.width, self.windows.filter(is_wanted))
+
     def rows(self) -> DataFrame:
         rows = _exploded(self.stored, self.calendar, self.width).drop("window_start")
         windows = self.stored.sparkSession.createDataFrame(self.windows).drop("_is_broad")
@@ -277,11 +320,20 @@ class _Panel:
 
 @dataclass(frozen=True)
 class _Results:
-    """Windows as some steps have left them: ``computed`` rows of ``window_end`` and a schema."""
+    """Windows as some steps have left them: ``computed`` rows of ``window_end`` and a schema.
+
+    ``ends`` are the windows that the steps were run on, of which some may have no rows left.
+    """
 
     computed: DataFrame
     schema: str
     parts: int
+    ends: list[date]
+
+    def ending_in(self, start: date | None, end: date | None) -> _Results:
+        rows = self.computed.where(within("window_end", start, end))
+        ends = [day for day in self.ends if (start or date.min) <= day <= (end or date.max)]
+        return replace(self, computed=rows, ends=ends)
 
     def rows(self) -> DataFrame:
         return self.computed
@@ -310,12 +362,16 @@ def _chained(calls: Sequence[_Call]) -> Callable[[pd.DataFrame, date], pd.DataFr
 
     def chain(table: pd.DataFrame, end: date) -> pd.DataFrame:
         for place, (function, totals, columns) in enumerate(steps):
-            if len(table):
-                table = _in_order(table) if place else table
-                table = function(_with_constants(table, totals[end]) if totals else table)
-            if not len(table):
-                return pd.DataFrame()
-            table = table[columns]
+            try:
+                if len(table):
+                    table = _in_order(table) if place else table
+                    table = function(_with_constants(table, totals[end]) if totals else table)
+                if not len(table):
+                    return pd.DataFrame()
+                table = table[columns]
+            except Exception as error:
+                error.add_note(f"in the step that returns {columns}, on the window ending {end}")
+                raise
         return table.assign(window_end=end)
 
     return chain

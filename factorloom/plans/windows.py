@@ -7,10 +7,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.backtest import run_backtest
 from factorloom.functions.quantiles import DECILES
 from factorloom.operators.returns import return_panel
 from factorloom.operators.windows import PortfolioBuilder, SlidingWindows, Transform, window_rows
-from factorloom.plans.common import FIVE_YEARS, whole_panel
+from factorloom.plans.common import FINAL_YEAR, FIVE_YEARS, whole_panel
 from factorloom.sources.dataset import Dataset
 
 WIDTH = 12
@@ -58,11 +59,27 @@ def window_custom_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_momentum_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily momentum's positions by a pandas signal, screen and builder that share one task."""
     panel = return_panel(Dataset(spark, data_dir).bars("daily", *FIVE_YEARS), read_once=True)
-    key = "date date, ticker string"
-    signal = Transform(partial(_last_signals, "mom", MOMENTUM_WIDTH), f"{key}, mom double")
-    windows = SlidingWindows.over(panel.drop("base_date"), MOMENTUM_WIDTH).transform(signal)
-    legs = PortfolioBuilder(_winners_and_losers, f"{key}, weight double")
-    return windows.without_thin_windows().portfolios(legs).select("date", "ticker", "weight")
+    windows = SlidingWindows.over(panel.drop("base_date"), MOMENTUM_WIDTH)
+    return _outer_deciles(MOMENTUM_WIDTH, 1, windows).select("date", "ticker", "weight")
+
+
+def window_latest_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily momentum's current holdings by pandas steps, found from the newest window backward."""
+    panel = whole_panel(spark, data_dir, "daily", read_once=True).select("date", "ticker", "ret")
+    windows = SlidingWindows.over(panel, MOMENTUM_WIDTH)
+    holdings = windows.latest(partial(_outer_deciles, MOMENTUM_WIDTH, 1))
+    return holdings.select("date", "ticker", "weight")
+
+
+def window_reversal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reversal's P&L in 2024 by pandas steps, whose windows reach back into earlier bars."""
+
+    def strategy(panel: DataFrame) -> DataFrame:
+        windows = SlidingWindows.over(panel, REVERSAL_WIDTH).ending_in(*FINAL_YEAR)
+        return _outer_deciles(REVERSAL_WIDTH, -1, windows)
+
+    data, (history_start, _) = Dataset(spark, data_dir), FIVE_YEARS
+    return run_backtest(data, *FINAL_YEAR, "daily", strategy, history_start).pnl()
 
 
 def window_clipped_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +99,14 @@ def _monthly_returns(spark: SparkSession, data_dir: str, read_once: bool = False
     return whole_panel(spark, data_dir, "monthly", read_once).select("ticker", "date", "ret")
 
 
+def _outer_deciles(width: int, side: int, windows: SlidingWindows) -> DataFrame:
+    """Each window's winners on one ``side``, 1 for long or -1 for short, against its losers."""
+    key = "date date, ticker string"
+    signal = Transform(partial(_last_signals, "signal", width), f"{key}, signal double")
+    legs = PortfolioBuilder(partial(_winners_and_losers, side), f"{key}, weight double")
+    return windows.transform(signal).without_thin_windows().portfolios(legs)
+
+
 def _excess_returns(window: pd.DataFrame) -> pd.DataFrame:
     known = window.dropna(subset="ret")
     window_mean = known["ret_sum"] / known["ret_count"]
@@ -129,8 +154,8 @@ def _deciles(signal: str, window: pd.DataFrame) -> list[pd.DataFrame]:
     return [binned[bins == number] for number in range(DECILES)]
 
 
-def _winners_and_losers(window: pd.DataFrame) -> list[pd.DataFrame]:
-    losers, *_, winners = _deciles("mom", window)
+def _winners_and_losers(side: int, window: pd.DataFrame) -> list[pd.DataFrame]:
+    losers, *_, winners = _deciles("signal", window)
     if winners.empty:
         return []
-    return [winners.assign(weight=1 / len(winners)), losers.assign(weight=-1 / len(losers))]
+    return [winners.assign(weight=side / len(winners)), losers.assign(weight=-side / len(losers))]

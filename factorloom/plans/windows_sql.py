@@ -1,6 +1,7 @@
 """Expected results of the jobs on sliding windows."""
 
 from factorloom.plans import common_sql as sql
+from factorloom.plans.backtests_sql import REVERSAL_BACKTEST_DAILY
 from factorloom.plans.portfolios_sql import MOMENTUM_BOOK_DAILY
 
 CALENDAR_WINDOWS = f"""
@@ -34,6 +35,15 @@ WINDOW_CUSTOM_PORTFOLIOS = f"""
 
 WINDOW_MOMENTUM_BOOK = MOMENTUM_BOOK_DAILY
 
+WINDOW_LATEST_BOOK = f"""
+    WITH legs AS (
+        SELECT date, ticker, bin FROM ({sql.binned(sql.signals(sql.DAILY, mom=230), "mom")})
+        WHERE bin IN (0, 9))
+    SELECT date, ticker, if(bin = 9, 1, -1) / count(*) OVER (PARTITION BY bin) AS weight
+    FROM legs WHERE date = (SELECT max(date) FROM legs WHERE bin = 9)"""
+
+WINDOW_REVERSAL_BACKTEST = REVERSAL_BACKTEST_DAILY
+
 WINDOW_CLIPPED_MOMENTUM = f"""
     WITH unbroken AS (
         SELECT window_end, ticker, ln(1 + ret) AS logret

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from factorloom.operators.deciles import decile_portfolios
@@ -237,6 +238,50 @@ def test_a_screen_may_leave_no_window_for_the_next_step(panel, is_stored):
     assert screened.rows.isEmpty() and screened.transform(step).rows.isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("start", "end"), [(4, 5), (None, 3), (6, None), (1, 2), (5, 4), (9, None), (-9, -5)]
+)
+def test_a_range_keeps_the_whole_windows_that_end_in_it(panel, start, end):
+    days = [None if number is None else day(number) for number in (start, end)]
+    windows = SlidingWindows.over(panel, 3).ending_in(*days)
+    sizes = enumerate([5, 5, 5, 6], 3)
+    expected = [(day(n), rows) for n, rows in sizes if (start or 1) <= n <= (end or 6)]
+    assert tuples(windows.transform(count_rows(by_ticker=False)).rows) == expected
+    assert tuples(windows.rows.groupBy("window_end").count()) == expected
+
+
+def test_a_range_shuffles_no_date_outside_its_windows(spark):
+    windows = SlidingWindows.over(grid(spark, tickers=6, dates=700), 231)
+    counted = windows.ending_in(day(500), day(509)).transform(count_rows(by_ticker=False)).rows
+    assert shuffled_rows(counted) == [6 * (230 + 10)]
+
+
+@pytest.mark.parametrize(("last_rich", "n_tried"), [(100, 1), (95, 9), (3, 98), (0, 98)])
+def test_the_latest_result_is_sought_backward_without_repeats(spark, last_rich, n_tried):
+    n_calls, last_day = spark.sparkContext.accumulator(0), day(last_rich)
+
+    def until_last(window):
+        n_calls.add(1)
+        return window[:1] if window["date"].max() <= last_day else window[:0]
+
+    step = Transform(until_last, "ticker string")
+    windows = SlidingWindows.over(grid(spark, tickers=2, dates=100), 3)
+    latest = windows.latest(lambda some: some.transform(step).rows)
+    assert tuples(latest) == [(last_day, "0")] * bool(last_rich) and n_calls.value == n_tried
+
+
+def test_a_range_and_the_latest_result_may_follow_a_stored_step(panel):
+    counted = SlidingWindows.over(panel, 3).transform(count_rows(by_ticker=False)).stored()
+    assert tuples(counted.ending_in(None, day(5)).latest(lambda some: some.rows)) == [(day(5), 5)]
+    assert counted.ending_in(day(7)).latest(lambda some: some.rows).isEmpty()
+
+
+def test_a_failing_step_names_its_window(panel):
+    step = Transform(lambda window: window.iloc[[1]], "close double")
+    with pytest.raises(PythonException, match=f"on the window ending {day(3)}"):
+        SlidingWindows.over(panel, 1).transform(step).rows.collect()
+
+
 def test_an_empty_panel_has_no_windows(panel):
     windows = SlidingWindows.over(panel.limit(0), 3, n=F.count("close")).without_thin_windows()
     assert windows.rows.isEmpty() and windows.transform(count_rows(by_ticker=True)).rows.isEmpty()
