@@ -65,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--data", required=True, help=data_help)
     ingest.add_argument("--warehouse", required=True, help="folder of the stored tables")
     ingest.add_argument("--refresh-universe", action="store_true", help="renew the universe first")
+    ingest.add_argument(
+        "--in-order", action="store_true", help="files land in dated folders; list only the newest"
+    )
     ingest.set_defaults(command=_ingest)
 
     restate = commands.add_parser("restate", help="merge the feed on the newest split basis")
@@ -115,7 +118,7 @@ def _ingest(options: argparse.Namespace) -> None:
     if options.start or options.end:
         ingest_bars(warehouse, data.feed(), records, options.frequency, options.start, options.end)
     else:
-        ingest_new_files(warehouse, data.landing(), records, options.frequency)
+        ingest_new_files(warehouse, data.landing(), records, options.frequency, options.in_order)
 
 
 def _restate(options: argparse.Namespace) -> None:

@@ -111,8 +111,9 @@ def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = warehouse_with_bars(data, "daily"), scratch_folder(spark, "landing")
     logs = []
     for run, days in enumerate(ARRIVALS, 1):
-        data.feed().where(within_days("received_at", *days)).write.parquet(landing.path, "append")
-        report = ingest_new_files(warehouse, landing, data.asset_records(), "daily")
+        landed = data.feed().where(within_days("received_at", *days))
+        landed.write.parquet((landing / f"delivery-{run}").path)
+        report = ingest_new_files(warehouse, landing, data.asset_records(), "daily", in_order=True)
         counts = {"run": run, "run_selected": report.selected, "run_inserted": report.inserted}
         labels = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
         logs.append(report.by_batch.select(*labels, "*"))

@@ -38,6 +38,11 @@ class Folder:
         """The folder that holds this one."""
         return self._parent or Folder(self.spark, self._qualified().getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, as Spark reports it for the files below."""
+        return self._qualified().toString()
+
     @property
     def address(self) -> tuple[str, str]:
         """The URI of the file system and the absolute path on it, for clients other than Spark."""

@@ -193,15 +193,22 @@ def ingest_batch(
 
 
 def ingest_new_files(
-    warehouse: Warehouse, landing: Folder, records: DataFrame, frequency: Frequency | str
+    warehouse: Warehouse,
+    landing: Folder,
+    records: DataFrame,
+    frequency: Frequency | str,
+    in_order: bool = False,
 ) -> IngestReport:
     """The nightly ingest: merge the batches in those landed files that no earlier call has read.
 
     A run thus costs what has landed since the last one. To load the history of tickers that have
     joined the universe meanwhile, request their dates from ``ingest_bars``.
+
+    Where the vendor fills dated folders ``in_order``, the old ones need not even be listed; see
+    ``FileLedger.unread``.
     """
     ledger = FileLedger(warehouse.folder / "read_files" / Frequency(frequency).value)
-    arrivals = ledger.unread(landing)
+    arrivals = ledger.unread(landing, in_order)
     was_stopped = BarIngest(warehouse, frequency).is_unfinished()
     report = ingest_bars(warehouse, arrivals.feed, records, frequency)
     if was_stopped:

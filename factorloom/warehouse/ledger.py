@@ -1,19 +1,25 @@
 """Which of the vendor's landed files an ingest has read already."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.dates import utc_date
 from factorloom.sources.folders import Folder
+from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_FEED, DATE, INSTANT, LONG, TEXT, schema_of
 from factorloom.sources.tables import Partitioning, Table
 
 _FILES = schema_of(path=TEXT, length=LONG, modificationTime=INSTANT, landed_on=DATE)
 _GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
+# The folder before the newest stays open too, for pages that land while the vendor moves on.
+_OPEN_FOLDERS = 2
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -36,16 +42,21 @@ class FileLedger:
     def __init__(self, folder: Folder):
         self._table = Table(folder, _FILES, Partitioning("landed_on"))
 
-    def unread(self, landing: Folder) -> Arrivals:
+    def unread(self, landing: Folder, in_order: bool = False) -> Arrivals:
         """The files at any depth under ``landing`` that have no entry.
 
         A folder such as ``frequency=daily`` supplies that column to the rows below it.
+
+        ``in_order`` declares that folders are filled in the order of their names, as with
+        ``2025/02/01``. Then only the last two that were read from, and all later ones, are listed.
+        A file that lands in an earlier one after all is found by the next call without it.
         """
-        spark = landing.spark
-        files = spark.read.load(_literal(landing.path), "binaryFile", recursiveFileLookup=True)
-        files = files.withColumn("landed_on", utc_date("modificationTime")).select(*_FILES.names)
-        if self._table.exists():
-            files = files.join(self._table.read(), _FILES.names, "left_anti")
+        spark, has_entries = landing.spark, self._table.exists()
+        places = _onward(landing, self._first_open(landing) if in_order and has_entries else [])
+        files = _listed(places) if places else local_table(spark, [], _FILES)
+        if has_entries and places:
+            entries = self._table.read().where(F.col("path") >= min(p.uri for p in places))
+            files = files.join(entries, _FILES.names, "left_anti")
         new = files.toArrow()
         base = landing.parent if landing.is_file() else landing
         reader = spark.read.schema(BAR_FEED).option("basePath", base.path)
@@ -57,6 +68,36 @@ class FileLedger:
             entries = arrivals.feed.sparkSession.createDataFrame(arrivals.files, _FILES)
             self._table.merge(entries, lambda old, new: old.unionByName(new))
 
+    def _first_open(self, landing: Folder) -> list[str]:
+        """The names that lead from ``landing`` to the earliest folder that may still gain files."""
+        root = f"{landing.uri}/"
+        names = F.split(F.substr("path", F.lit(len(root) + 1)), "/")
+        entries = self._table.read().where(F.col("path").startswith(root))
+        folders = entries.select(F.slice(names, 1, F.size(names) - 1).alias("names")).distinct()
+        newest = folders.orderBy(F.desc("names")).take(_OPEN_FOLDERS)
+        return newest[-1].names if len(newest) == _OPEN_FOLDERS else []
+
+
+def _onward(folder: Folder, names: Sequence[str]) -> list[Folder]:
+    """The place that ``names`` lead to, if it is still there, and all that sort after it."""
+    if not names:
+        return [folder]
+    entries = [name for name in folder.names() if not _is_hidden(name)]
+    below = _onward(folder / names[0], names[1:]) if names[0] in entries else []
+    return [*below, *(folder / name for name in entries if name > names[0])]
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's own listing would pass over an entry, as a marker or an unfinished copy."""
+    is_marker = name.startswith("_") and "=" not in name
+    return is_marker or name.startswith(".") or name.endswith("._COPYING_")
+
+
+def _listed(places: Sequence[Folder]) -> DataFrame:
+    paths = [_literal(place.path) for place in places]
+    files = places[0].spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.withColumn("landed_on", utc_date("modificationTime")).select(*_FILES.names)
+
 
 def _literal(path: str) -> str:
     """A path in which Spark takes no character for part of a pattern."""

@@ -24,6 +24,7 @@ from factorloom.warehouse.ingest import (
     stage_request,
 )
 from factorloom.warehouse.landing import RawArchive, screen_feed
+from factorloom.warehouse.ledger import FileLedger
 from factorloom.warehouse.merge import apply_corrections, compact, compact_recent
 from factorloom.warehouse.store import Warehouse
 from tests.support import assert_same_rows, column, day, frame, settings, tuples
@@ -210,6 +211,57 @@ def test_a_night_rewrites_only_its_own_month_of_the_ledger(
     assert [night(number, month) for number, month in enumerate(months, 1)] == [1, 2, 1, 3]
 
 
+@pytest.fixture
+def newly_read(folder, feed, tmp_path):
+    """Land some files, enter what the ledger finds unread, and tell which files those were."""
+    ledger, page = FileLedger(folder / "ledger"), feed.toArrow()
+
+    def night(*names: str, in_order: bool = True) -> list[str]:
+        for name in names:
+            (tmp_path / "dépôt [1]" / name).parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(page, tmp_path / "dépôt [1]" / name)
+        arrivals = ledger.unread(folder / "dépôt [1]", in_order)
+        ledger.record(arrivals)
+        return sorted(path.partition("[1]/")[2] for path in arrivals.files["path"].to_pylist())
+
+    return night
+
+
+def test_dated_folders_are_listed_from_the_last_two_that_were_read(newly_read, listed):
+    first = ["2023/05/01/a", "2024/11/30/a", "2024/12/30/a", "2024/12/31/a"]
+    assert newly_read(*first) == first
+    late = ["2023/05/01/b", "2024/12/29/b"]
+    timely = ["2024/12/30/b", "2024/12/31/b", "2025/01/02/a"]
+    listed.clear()
+    assert newly_read(*late, *timely, "_temporary/a", "2024/12/a._COPYING_") == timely
+    walked = [path.partition("[1]")[2] for path in listed if "[1]" in path]
+    assert walked == ["", "/2024", "/2024/12"]
+    assert newly_read() == [] and newly_read(in_order=False) == late
+
+
+def test_a_flat_or_young_landing_folder_is_listed_whole(newly_read):
+    for name in ["b", "a", "day=2/a", "day=1/a"]:
+        assert newly_read(name) == [name]
+
+
+def test_dated_folders_may_expire_after_they_were_read(newly_read, tmp_path):
+    newly_read("1/a", "1-resent/a")
+    assert newly_read() == []
+    for expired in list((tmp_path / "dépôt [1]").iterdir()):
+        shutil.rmtree(expired)
+    assert newly_read() == [] and newly_read("2/a") == ["2/a"]
+
+
+def test_an_ingest_in_order_loads_each_night_once(spark, folder, warehouse, records):
+    landing = folder / "landing"
+    for number in (1, 2, 3):
+        page = feed_of(spark, (number, "A", number, float(number), 40))
+        page.write.parquet((landing / f"landed_on={day(number)}").path)
+        report = ingest_new_files(warehouse, landing, records, "daily", in_order=True)
+        assert (report.selected, report.inserted) == (1, 1)
+    assert column(warehouse.bars("daily"), "close") == [1.0, 2.0, 3.0]
+
+
 def test_files_that_land_during_a_stop_are_not_passed_over(spark, folder, warehouse, feed, records):
     ingest_bars(warehouse, feed, records, "daily", stop_after="stage")
     feed.union(feed_of(spark, (21, "B", 4, 5.0, 70))).write.parquet((folder / "landing").path)
