@@ -17,11 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numeric import is_positive, or_zero, total
+from factorloom.functions.numeric import is_finite, is_positive, or_zero, total
 from factorloom.llm.corpus import distinct_documents, or_empty
 from factorloom.operators.groups import Groups, rank, running_sum
 from factorloom.operators.joins import join_lookup
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import materialize, measured
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,8 @@ class Mixture:
     """Settings of ``mix_plan``.
 
     The mix has ``budget`` times as many words as the corpus, and at most ``max_epochs`` of any
-    source. ``seed`` and the number of ``lot_documents`` decide which documents fill a fraction.
+    source that has no cap of its own. ``seed`` and the number of ``lot_documents`` decide which
+    documents fill a fraction.
     """
 
     budget: float = 1.0
@@ -40,6 +41,8 @@ class Mixture:
     def __post_init__(self) -> None:
         if not (0 <= self.budget < math.inf and 0 < self.max_epochs < math.inf):
             raise ValueError(f"the budget and the epochs must be finite and positive: {self}")
+        if self.lot_documents < 1:
+            raise ValueError(f"a lot needs at least one document, not {self.lot_documents}")
 
 
 def mix_plan(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -51,16 +54,22 @@ def mix_plan(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
 
     ``weights`` gives a ``weight`` per ``source``, of which repeated rows add up. A source without a
     finite, positive one is left out of the mix. The null source is a source like any other. Null
-    and empty texts have size 0 and are never taken. Ids follow ``distinct_documents``.
+    and empty texts have size 0 and are never taken. Ids follow ``distinct_documents``, and an empty
+    table gives an empty plan.
+
+    A column ``max_epochs`` in ``weights`` gives sources their own caps, such as four epochs of
+    books but half of a crawl. The least of repeated rows counts, and a null, negative or non-finite
+    one leaves the mixture's.
     """
     size = F.regexp_count(or_empty("text"), F.lit(r"\S+")).cast("long").alias("size")
     sizes = distinct_documents(docs).select(F.col("doc_id").cast("long"), "source", size)
     sizes = materialize(sizes).withColumn("key", _source_key())
 
     sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    weights = weights.where(is_positive("weight")).groupBy(_source_key().alias("key"))
-    weights = weights.agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    sources = water_fill(sources.join(weights, "key", "left"), mixture)
+    weight = F.sum(F.col("weight").cast("double")).alias("weight")
+    terms = weights.where(is_positive("weight")).groupBy(_source_key().alias("key"))
+    terms = terms.agg(weight, F.min(_own_cap(weights)).alias("max_epochs"))
+    sources = water_fill(sources.join(terms, "key", "left"), mixture)
 
     draw = F.xxhash64(F.lit(mixture.seed), "doc_id")
     lot = F.pmod(F.xxhash64(draw), F.ceil(F.col("n") / mixture.lot_documents))
@@ -87,10 +96,28 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return distinct_documents(docs).drop("epoch").join(copies, "doc_id")
 
 
+def mix_summary(plan: DataFrame) -> DataFrame:
+    """What a ``mix_plan`` does to each ``source``, to be reviewed before any text is copied.
+
+    Beside its ``source_size`` and ``target`` stand the words ``taken``, the ``epochs`` that these
+    make, their ``share`` of the mix, and how many of its ``n_documents`` are ``n_unused``. Epochs
+    of a source without words and shares of a mix without words are null.
+    """
+    sources = plan.groupBy("source", "source_size", "target").agg(
+        F.sum("taken").alias("taken"),
+        F.count("*").alias("n_documents"),
+        F.count_if(F.col("repeats") == 0).alias("n_unused"),
+    )
+    sources, (n_words,) = measured(sources, total("taken"))
+    epochs, share = F.try_divide("taken", "source_size"), F.try_divide("taken", F.lit(n_words))
+    return sources.withColumns({"epochs": epochs, "share": share})
+
+
 def water_fill(sources: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add the ``target`` to sources that have a ``source_size`` and a ``weight``, or null."""
+    """Add the ``target`` to sources with a ``source_size``, ``weight`` and maybe ``max_epochs``."""
     sources, weight = materialize(sources), or_zero("weight")
-    cap = F.when(weight > 0, mixture.max_epochs * F.col("source_size").cast("double"))
+    epochs = F.coalesce(_own_cap(sources), F.lit(mixture.max_epochs))
+    cap = F.when(weight > 0, epochs * F.col("source_size"))
     level, n_clamped = 0.0, -1
     while True:
         is_clamped = cap <= level * weight
@@ -119,6 +146,14 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
 
 
+def _own_cap(sources: DataFrame) -> Column:
+    """A source's ``max_epochs`` if it has a usable one, else null."""
+    if "max_epochs" not in sources.columns:
+        return F.lit(None).cast("double")
+    epochs = F.col("max_epochs").cast("double")
+    return F.when(is_finite(epochs) & (epochs >= 0), epochs)
+
+
 def _fractions(dealt: DataFrame) -> DataFrame:
     """For each source the ``last_lot``, which no longer fits whole, and the ``picks`` from it."""
     rest = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest")

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.llm.jobs import source_mix
-from factorloom.llm.mixing import Mixture, cyclic_weights, mix_plan, mixed_documents, water_fill
+from factorloom.llm.mixing import (
+    Mixture,
+    cyclic_weights,
+    mix_plan,
+    mix_summary,
+    mixed_documents,
+    water_fill,
+)
 from factorloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from tests.llm.support import ODD_TEXTS, by_id, with_clashing_columns
 from tests.support import frame, settings, tuples
@@ -17,9 +24,10 @@ from tests.support import frame, settings, tuples
 WEIGHTS = "source string, weight double"
 
 
-def exact_targets(sizes: dict, weights: dict, mixture: Mixture) -> dict:
+def exact_targets(sizes: dict, weights: dict, mixture: Mixture, epochs: dict | None = None) -> dict:
     """Hand on the excess of the sources above their cap until there is none."""
-    caps = {source: Fraction(mixture.max_epochs) * size for source, size in sizes.items()}
+    epochs = dict.fromkeys(sizes, mixture.max_epochs) | (epochs or {})
+    caps = {source: Fraction(epochs[source]) * size for source, size in sizes.items()}
     targets, excess = dict.fromkeys(sizes, 0), Fraction(mixture.budget) * sum(sizes.values())
     while excess and (free := [s for s in weights if targets[s] < caps[s]]):
         for source in free:
@@ -65,6 +73,32 @@ def test_targets_equal_water_filling_in_fractions(spark, budget):
     assert dict(tuples(filled, "source", "target")) == exact_targets(sizes, weights, mixture)
 
 
+@pytest.mark.parametrize("budget", [0.4, 1.2, 9])
+def test_own_caps_give_the_targets_of_water_filling_in_fractions(spark, budget):
+    dice, mixture = random.Random(budget), Mixture(budget, max_epochs=2)
+    sizes, weights = ({n: dice.randint(1, top) for n in range(40)} for top in (5000, 30))
+    epochs = {n: dice.choice([0.0, 0.25, 1.0, 3.5]) for n in range(30)}
+    rows = [(n, sizes[n], weights[n], epochs.get(n)) for n in sizes]
+    sources = frame(spark, rows, "source long, source_size long, weight double, max_epochs double")
+    targets = dict(tuples(water_fill(sources, mixture), "source", "target"))
+    assert targets == exact_targets(sizes, weights, mixture, epochs)
+
+
+def test_the_summary_shows_each_source_at_its_own_cap(spark):
+    docs = corpus_of(spark, *[(s, "a b") for s in ("books", "web", "odd", None)] * 4, ("void", ""))
+    caps = [("books", 4.0), ("books", 6.0), ("web", 0.5), (None, 1.5), ("void", None)]
+    caps += [("odd", odd) for odd in (-1.0, float("nan"), float("inf"))]
+    weights = frame(spark, [(s, 1.0, cap) for s, cap in caps], f"{WEIGHTS}, max_epochs double")
+    summary = mix_summary(mix_plan(docs, weights, Mixture(budget=9, max_epochs=2)))
+    assert tuples(summary, "source", "target", "taken", "epochs", "share", "n_unused") == [
+        (None, 12, 12, 1.5, 12 / 64, 0),
+        ("books", 32, 32, 4, 32 / 64, 0),
+        ("odd", 16, 16, 2, 16 / 64, 0),
+        ("void", 0, 0, None, 0, 1),
+        ("web", 4, 4, 0.5, 4 / 64, 2),
+    ]
+
+
 def test_the_house_mix_meets_its_targets_closely(spark, corpus):
     sizes = Counter()
     for source, text in corpus.documents().select("source", "text").collect():
@@ -122,9 +156,15 @@ def test_the_mix_has_each_document_as_often_as_planned(spark):
 def test_ids_count_once_and_an_empty_table_gives_no_rows(spark, odd_ids):
     docs = odd_ids.withColumn("source", F.lit("web"))
     assert by_id(mix_plan(docs, cyclic_weights(docs, [1])), "taken") == [1, 1, 1, 1]
-    assert mix_plan(corpus_of(spark), cyclic_weights(corpus_of(spark), [1])).isEmpty()
+    plan = mix_plan(corpus_of(spark), cyclic_weights(corpus_of(spark), [1]))
+    assert plan.isEmpty() and mix_summary(plan).isEmpty()
 
 
 def test_an_endless_mix_is_refused():
     with pytest.raises(ValueError, match="finite"):
         Mixture(max_epochs=float("inf"))
+
+
+def test_an_empty_lot_is_refused():
+    with pytest.raises(ValueError, match="lot"):
+        Mixture(lot_documents=0)
