@@ -5,8 +5,9 @@ runs of words within it. Equal windows have equal minimisers, and so do most nei
 Such neighbours form a super-k-mer, which travels to the minimiser's bucket as one packed string.
 There the windows are sorted by their actual words, so no hash collision can remove anything.
 
-Super-k-mers whose minimiser no other document has stay at home. A minimiser that very many have is
-spread over several buckets; the windows that come first in those meet again, under their SHA-256.
+Super-k-mers whose minimiser no other document has stay at home, and so does nearly every text that
+has no others. A minimiser that very many have is spread over several buckets; the windows that come
+first in those meet again, under their SHA-256.
 """
 
 import hashlib
@@ -31,7 +32,8 @@ from factorloom.llm.blocks import (
 )
 from factorloom.llm.corpus import distinct_documents, texts
 from factorloom.llm.words import span_hashes, verbatim_words
-from factorloom.sources.scratch import materialize
+from factorloom.operators.bloom import BloomFilter
+from factorloom.sources.scratch import materialize, measured
 
 WITHOUT_REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (
@@ -74,7 +76,10 @@ def remove_repeated_passages(
     """
     docs = texts(distinct_documents(docs))
     outlines = materialize(_super_kmers(docs, window, min(minimiser_words, window)))
-    packed = _packed(docs, _routed(outlines, bucket_size), window)
+    routed, (n_routed,) = measured(_routed(outlines, bucket_size), F.count("*"))
+    sharing = BloomFilter.of(routed, ["doc_id"], n_routed)
+    suspects = sharing.may_match(docs)
+    packed = _packed(suspects, routed.hint("merge"), window)
 
     def sort_bucket(bucket: pa.Table) -> pa.Table:
         return _repeats(bucket.combine_chunks().to_batches()[0], window)
@@ -86,7 +91,8 @@ def remove_repeated_passages(
     is_repeat = is_settled | (F.col("doc_id") > F.min("doc_id").over(rivals))
     repeats = found.withColumn("is_repeat", is_repeat).where("is_repeat")
     cuts = repeats.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("cuts"))
-    return _cut(docs.join(cuts.withColumn("cuts", F.flatten("cuts")), "doc_id", "left"))
+    judged = suspects.join(cuts.withColumn("cuts", F.flatten("cuts")), "doc_id", "left")
+    return _cut(judged.unionByName(sharing.cannot_match(docs), allowMissingColumns=True))
 
 
 def _super_kmers(docs: DataFrame, window: int, minimiser_words: int) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 
 from factorloom.llm.jobs import repeated_passage_report
 from factorloom.llm.substring_dedup import WITHOUT_REPEATED_PASSAGES_SQL, remove_repeated_passages
+from factorloom.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, by_id, documents, over_documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 
 
 def words_of(text: str | None) -> list[str]:
@@ -68,6 +69,13 @@ def test_what_remains_keeps_its_own_spacing(spark):
     assert by_id(found, "removed", "text") == [([], "b c d"), ([(1, 4), (6, 9)], " a\te\n\nf ")]
 
 
+def test_texts_that_share_no_passage_are_not_shuffled(spark):
+    texts = [" ".join(f"{number}-{place}" for place in range(60)) for number in range(500)]
+    found = remove_repeated_passages(materialize(documents(spark, [*texts, texts[0]])))
+    assert max(shuffled_rows(found)) < 50
+    assert by_id(found, "n_removed") == [0] * 500 + [60]
+
+
 def test_the_report_equals_its_sql(spark, corpus):
     expected = over_documents(WITHOUT_REPEATED_PASSAGES_SQL, corpus.folder)
     assert any(expected["n_removed"].to_pylist())
