@@ -118,6 +118,11 @@ class SlidingWindows:
         source = self._screened().source
         return source.run(self.fused) if self.fused else source.rows()
 
+    @property
+    def is_large(self) -> bool:
+        """Whether a window may outgrow one task, so steps should work by ticker if they can."""
+        return self.source.parts > _LEAST_PARTS
+
     def ending_in(self, start: date | None, end: date | None = None) -> SlidingWindows:
         """Keep the windows whose last date lies in a range that includes both ends, or is open.
 

@@ -57,7 +57,7 @@ def window_custom_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_momentum_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily momentum's positions by a pandas signal, screen and builder that share one task."""
+    """Daily momentum's positions by a pandas signal, screen and builder."""
     panel = return_panel(Dataset(spark, data_dir).bars("daily", *FIVE_YEARS), read_once=True)
     windows = SlidingWindows.over(panel.drop("base_date"), MOMENTUM_WIDTH)
     return _outer_deciles(MOMENTUM_WIDTH, 1, windows).select("date", "ticker", "weight")
@@ -100,9 +100,12 @@ def _monthly_returns(spark: SparkSession, data_dir: str, read_once: bool = False
 
 
 def _outer_deciles(width: int, side: int, windows: SlidingWindows) -> DataFrame:
-    """Each window's winners on one ``side``, 1 for long or -1 for short, against its losers."""
-    key = "date date, ticker string"
-    signal = Transform(partial(_last_signals, "signal", width), f"{key}, signal double")
+    """Each window's winners on one ``side``, 1 for long or -1 for short, against its losers.
+
+    On small windows all steps share one task. Of large ones only the signals are brought together.
+    """
+    key, signals = "date date, ticker string", partial(_last_signals, "signal", width)
+    signal = Transform(signals, f"{key}, signal double", by_ticker=windows.is_large)
     legs = PortfolioBuilder(partial(_winners_and_losers, side), f"{key}, weight double")
     return windows.transform(signal).without_thin_windows().portfolios(legs)
 

@@ -12,6 +12,7 @@ from factorloom.operators.deciles import decile_portfolios
 from factorloom.operators.returns import return_panel
 from factorloom.operators.signals import complete_signals
 from factorloom.operators.windows import PortfolioBuilder, SlidingWindows, Transform, window_rows
+from factorloom.plans import windows as window_jobs
 from factorloom.plans.portfolios import momentum_book_daily
 from factorloom.plans.windows import window_momentum_book
 from factorloom.settings import MAX_GROUP_ROWS
@@ -285,3 +286,17 @@ def test_a_failing_step_names_its_window(panel):
 def test_an_empty_panel_has_no_windows(panel):
     windows = SlidingWindows.over(panel.limit(0), 3, n=F.count("close")).without_thin_windows()
     assert windows.rows.isEmpty() and windows.transform(count_rows(by_ticker=True)).rows.isEmpty()
+
+
+def test_the_momentum_signal_gets_a_large_window_in_parts(spark, market, monkeypatch):
+    last_signals = window_jobs._last_signals
+    most_tickers = market.bars("daily").select("ticker").distinct().count() // 2
+
+    def bounded(name, width, window):
+        assert window["ticker"].nunique() <= most_tickers
+        return last_signals(name, width, window)
+
+    monkeypatch.setattr(window_jobs, "_last_signals", bounded)
+    monkeypatch.setattr("factorloom.operators.windows._PART_ROWS", 231 * most_tickers // 3)
+    book = window_momentum_book(spark, market.folder)
+    assert_same_rows(book, momentum_book_daily(spark, market.folder))
