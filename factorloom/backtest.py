@@ -136,16 +136,24 @@ def split_impact(bars: DataFrame, strategy: DecileStrategy) -> DataFrame:
     The bars are restated, and have the ``factor`` that ``restate_splits`` applied. The strategy
     earns ``adjusted_ret`` on them. On the bars as delivered it would show a ``reported_ret``, and
     truly earn a ``realized_ret`` with those holdings. ``misplaced`` tickers are in a leg of one
-    book and not in the same leg of the other.
+    book and not in the same leg of the other. The bars' dates are read once more for the calendar.
     """
-    bars = materialize(bars.select(*BAR_KEY, "close", "factor"))
     calendar = Calendar.of(bars)
-    panel = materialize(calendar.index(with_returns(bars).select(*BAR_KEY, "ret")))
-    as_delivered = bars.withColumn("close", F.try_divide("close", "factor"))
-    misled = strategy.positions_since(as_delivered, calendar, None)
-    misled = misled.selectExpr(*BAR_KEY, "weight AS misled_weight", "ret AS false_ret")
-    adjusted = strategy.positions(panel, calendar.breadth).select(*WEIGHTS.names)
-    both = adjusted.join(misled, BAR_KEY, "full").join(panel, BAR_KEY)
+    true = with_returns(bars.select(*BAR_KEY, "close", "factor"))
+    delivered = F.try_divide("close", "factor").alias("close")
+    false = with_returns(true.select(*BAR_KEY, delivered, F.col("ret").alias("true_ret")))
+    # Both books carry both returns, so they share one shuffle by ticker and need no pricing.
+    panel = calendar.index(false.selectExpr(*BAR_KEY, "true_ret", "ret AS false_ret"))
+
+    def book(ret: str, weight: str) -> DataFrame:
+        positions = strategy.positions(panel.withColumn("ret", F.col(ret)), calendar.breadth)
+        priced = positions.withColumn(ret, F.col("ret")).where("ticker IS NOT NULL")
+        return priced.select(*BAR_KEY, "true_ret", "false_ret", F.col("weight").alias(weight))
+
+    adjusted, misled = book("true_ret", "weight"), book("false_ret", "misled_weight")
+    held = adjusted.unionByName(misled, allowMissingColumns=True)
+    values = (F.max(name).alias(name) for name in ("false_ret", "weight", "misled_weight"))
+    both = held.groupBy(*BAR_KEY).agg(F.max("true_ret").alias("ret"), *values)
     return both.groupBy("date").agg(
         total(contribution()).alias("adjusted_ret"),
         total(finite(F.col("misled_weight") * F.col("false_ret"))).alias("reported_ret"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.settings import MAX_BROADCAST_ROWS
+from factorloom.sources.scratch import materialize
 
 # At this density about one absent key in 200 passes.
 _KEYS_PER_WORD = 4
@@ -41,6 +42,10 @@ class BloomFilter:
         words = rows.groupBy(empty._word().alias("_word"))
         return replace(empty, words=words.agg(F.bit_or(empty._bits()).alias("_bits")))
 
+    def stored(self) -> BloomFilter:
+        """Compute the filter now, so that it can be used many times."""
+        return replace(self, words=materialize(self.words))
+
     def may_match(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is in the filter, and a few others. The key's types must agree."""
         return self._probe(rows, "left_semi")

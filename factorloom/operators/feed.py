@@ -12,7 +12,7 @@ from factorloom.functions.dates import utc_date
 from factorloom.functions.numeric import is_finite, is_positive
 from factorloom.operators.groups import Groups, following, previous, rank, size
 from factorloom.operators.joins import join_lookup
-from factorloom.operators.rows import first_per, last_per
+from factorloom.operators.rows import collapse_repeats, first_per, last_per
 from factorloom.sources.schemas import BAR_KEY, MEASURES
 
 # The order of deliveries. Ids break ties only: they need not follow the time of arrival.
@@ -67,8 +67,8 @@ def last_in_each_batch(feed: DataFrame, frequency: Frequency | str) -> DataFrame
     """Each batch's final version of the bars that it asked for, with its start and end date."""
     dates = ["start_date", "end_date"]
     asked = of_frequency(feed, frequency).where(in_batch_range() & (F.col("symbol") != ""))
-    bars = normalize(asked, [*dates, *ARRIVAL])
-    return last_per(bars, [*BAR_KEY, *dates], ARRIVAL).drop(*ARRIVAL)
+    bars, key = normalize(asked, [*dates, *ARRIVAL]), [*BAR_KEY, *dates]
+    return collapse_repeats(bars, key, lambda rows: last_per(rows, key, ARRIVAL)).drop(*ARRIVAL)
 
 
 def with_rejection_reason(feed: DataFrame, records: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.operators.bloom import BloomFilter
+from factorloom.sources.scratch import measured
+
 _LEAST_PARTITIONS = 8
 
 
@@ -20,6 +23,22 @@ def last_per(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str])
     return _one_per(rows, key, order, F.max_by)
 
 
+def collapse_repeats(
+    rows: DataFrame, key: Sequence[str], collapse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows of ``collapse(rows)``, if that leaves alone any row whose key occurs only once.
+
+    The keys are counted now, and whole rows are shuffled only where a key may be repeated. That
+    suits wide rows which are cheap to read again.
+    """
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    repeated, (n_keys,) = measured(counts.where("_rows > 1").select(*key), F.count("*"))
+    if not n_keys:
+        return rows
+    repeats = BloomFilter.of(repeated, key, n_keys).stored()
+    return repeats.cannot_match(rows).unionByName(collapse(repeats.may_match(rows)))
+
+
 def is_complete(rows: DataFrame) -> Column:
     """Whether a row has no null. Unlike for ``dropna``, NaN counts as a value."""
     return reduce(and_, (F.col(name).isNotNull() for name in rows.columns))

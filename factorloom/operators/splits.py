@@ -14,8 +14,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.functions.dates import month_start
 from factorloom.functions.numeric import is_positive
-from factorloom.sources.schemas import BAR_KEY
+from factorloom.sources.schemas import BAR_KEY, MEASURES
 
 PRICES = ("open", "high", "low", "close", "vwap")
 
@@ -26,17 +27,38 @@ _AGREEMENT = 1.02
 # Factors in this range are noise, not splits.
 _NO_SPLIT = (0.95, 1.05)
 
+# The load of the stored bars, which is older than any batch.
+_STORED = -(2**63)
+
 
 def with_newest_versions(bars: DataFrame) -> DataFrame:
-    """Number each ticker's loads, and add to every bar its ``newest`` version.
+    """Number each bar's ``load``, and let it know the other versions of that bar.
+
+    The bars have the ``start_date`` and ``end_date`` of their load, which are null for the stored
+    ones. ``load`` grows with the end, and then with the start. A superseded bar gets its ``newest``
+    version. For any other that is null, and ``stored`` has the measures that are stored, if any.
 
-    The bars have the ``start_date`` and ``end_date`` of their load, which are null for the oldest.
-    ``load`` counts from 0 for the latest end, and then the latest start.
+    The rows come out in ranges of months, so a table can take them without another shuffle.
     """
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("end_date"), F.desc("start_date"))
-    versions = Window.partitionBy(*BAR_KEY).orderBy("load")
-    numbered = bars.withColumn("load", F.dense_rank().over(newest_first) - 1)
-    return numbered.withColumn("newest", F.first(F.struct("load", *_COMPARED)).over(versions))
+    load = F.unix_date("end_date").cast("long") * 2**32 + F.unix_date("start_date")
+    numbered = bars.withColumn("load", F.coalesce(load, F.lit(_STORED)))
+    bar = ["month", *BAR_KEY]
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    versions = Window.partitionBy(*bar).orderBy("load").rowsBetween(*whole)
+    others = {
+        "newest": F.last(F.struct("load", *_COMPARED)).over(versions),
+        "stored": F.first(F.when(F.col("load") == _STORED, F.struct(*MEASURES))).over(versions),
+    }
+    is_newest = F.col("load") == F.col("newest.load")
+    return (
+        numbered.drop("start_date", "end_date")
+        .withColumn("month", month_start("date"))
+        .repartitionByRange(*bar)
+        .withColumns(others)
+        .withColumn("stored", F.when(is_newest, F.col("stored")))
+        .withColumn("newest", F.when(~is_newest, F.col("newest")))
+        .drop("month")
+    )
 
 
 def load_factors(versions: DataFrame) -> DataFrame:
@@ -47,24 +69,29 @@ def load_factors(versions: DataFrame) -> DataFrame:
     """
     ratios = [F.try_divide(F.col("newest")[name], F.col(name)) for name in _COMPARED]
     agree = F.try_divide(F.greatest(*ratios), F.least(*ratios)) <= _AGREEMENT
-    is_anchor = reduce(and_, map(is_positive, ratios), agree & F.expr("newest.load < load"))
-    anchor = F.min_by(F.struct("newest", "open"), F.when(is_anchor, F.col("date"))).alias("anchor")
-    loads = versions.groupBy("ticker", "load").agg(anchor)
+    is_anchor = reduce(and_, map(is_positive, ratios), agree)
+    key = ["ticker", "load"]
+    opens = F.struct(F.struct("newest.load", "newest.open").alias("newest"), "open")
+    anchors = versions.where(is_anchor).groupBy(*key).agg(F.min_by(opens, "date").alias("anchor"))
+    loads = versions.select(*key).distinct().join(anchors, key, "left")
 
     def chained(factors: Column, load: Column) -> Column:
         newest = load["anchor"]["newest"]
-        ratio = newest["open"] * F.get(factors, newest["load"]) / load["anchor"]["open"]
+        place = F.array_position("numbers", newest["load"]).cast("int") - 1
+        ratio = newest["open"] * F.get(factors, place) / load["anchor"]["open"]
         factor = F.when(ratio.between(*_NO_SPLIT), 1.0).otherwise(ratio)
         inherited = F.try_element_at(factors, F.lit(-1))
         return F.array_append(factors, F.coalesce(factor, inherited, F.lit(1.0)))
 
-    in_order = F.sort_array(F.collect_list(F.struct("load", "anchor")))
-    factors = F.aggregate(in_order, F.array().cast("array<double>"), chained).alias("factors")
+    newest_first = F.sort_array(F.collect_list(F.struct("load", "anchor")), asc=False)
+    factors = F.aggregate("loads", F.array().cast("array<double>"), chained)
     return (
         loads.groupBy("ticker")
-        .agg(factors, F.max("load").alias("oldest"))
-        .select("ticker", "oldest", F.posexplode("factors").alias("load", "factor"))
-        .select("ticker", "load", "factor", (F.col("load") == F.col("oldest")).alias("is_oldest"))
+        .agg(newest_first.alias("loads"))
+        .withColumn("numbers", F.col("loads.load"))
+        .select("ticker", "numbers", F.posexplode(factors).alias("place", "factor"))
+        .withColumn("load", F.get("numbers", "place"))
+        .select(*key, "factor", (F.col("place") == F.size("numbers") - 1).alias("is_oldest"))
     )
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators.calendar import Calendar
 from factorloom.operators.returns import distinct_bars, return_panel
+from factorloom.operators.rows import collapse_repeats
 from factorloom.operators.signals import complete_signals, standard_lookbacks
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BAR_KEY
 from factorloom.sources.scratch import scratch_folder
-from factorloom.warehouse.merge import restate_splits
+from factorloom.warehouse.merge import restate_splits, with_notes
 from factorloom.warehouse.store import Warehouse
 
 # The ranges of the standard studies, both ends included.
@@ -50,7 +51,8 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def warehouse_with_bars(data: Dataset, frequency: str) -> Warehouse:
     """A new warehouse that starts with a copy of one core table, each bar once."""
     warehouse = empty_warehouse(data.spark)
-    warehouse.core_table(frequency).create(distinct_bars(data.bars(frequency)))
+    bars = collapse_repeats(data.bars(frequency), BAR_KEY, distinct_bars)
+    warehouse.core_table(frequency).create(bars)
     return warehouse
 
 
@@ -58,7 +60,7 @@ def restated_bars(data: Dataset, frequency: str) -> DataFrame:
     """A copy of a core table, read back after ``restate_splits``, with each bar's ``factor``."""
     core = warehouse_with_bars(data, frequency).core_table(frequency)
     factors = restate_splits(core, data.feed(), frequency)
-    return core.read().join(factors, BAR_KEY, "left").fillna({"factor": 1.0})
+    return with_notes(core.read(), factors).fillna({"factor": 1.0})
 
 
 def confirm_settled(added_by_rerun: int) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from factorloom.frequency import Frequency
 from factorloom.operators.bloom import BloomFilter
 from factorloom.operators.feed import last_in_each_batch
-from factorloom.operators.joins import broadcast_if_small, join_lookup
+from factorloom.operators.joins import join_lookup
 from factorloom.operators.returns import distinct_bars
 from factorloom.operators.splits import load_factors, rescaled, with_newest_versions
 from factorloom.sources.folders import Folder
@@ -19,6 +19,9 @@ from factorloom.sources.tables import Appended, Table
 
 log = logging.getLogger(__name__)
 
+# Bars come in runs of dates, so this key tells nearly as much as theirs in a far smaller filter.
+_TICKER_MONTH = ["ticker", "trunc(date, 'month')"]
+
 
 def unseen(bars: DataFrame, stored: DataFrame, n_bars: int | None = None) -> DataFrame:
     """The bars whose ticker and date are not stored. A null key never matches, so it is unseen.
@@ -33,6 +36,12 @@ def unseen(bars: DataFrame, stored: DataFrame, n_bars: int | None = None) -> Dat
     return bars.join(keys, BAR_KEY, "left_anti").select(*bars.columns)
 
 
+def with_notes(bars: DataFrame, notes: DataFrame) -> DataFrame:
+    """Left-join stored bars to stored notes, shuffling only a ticker's months that have any."""
+    near, apart = _divided(bars, notes)
+    return near.join(notes, BAR_KEY, "left").unionByName(apart, allowMissingColumns=True)
+
+
 def insert_new(core: Table, bars: DataFrame) -> Appended:
     """Append the unseen bars as they are, and return them with any further columns that they had.
 
@@ -73,22 +82,36 @@ def restate_splits(core: Table, feed: DataFrame, frequency: Frequency | str) ->
     Returns the key and ``factor`` of each bar that was rescaled. History from before the feed is
     read only if some ticker has split, and a second run writes nothing.
     """
-    fed, (periods,) = measured(last_in_each_batch(feed, frequency), core.periods())
+    fed = last_in_each_batch(feed, frequency)
+    periods = set(fed.agg(core.periods()).first()[0])
     overlap = distinct_bars(core.read_periods(periods))
     versions = materialize(with_newest_versions(fed.unionByName(overlap, allowMissingColumns=True)))
-    has_split = F.col("is_oldest") & (F.col("factor") != 1)
-    factors, (n_split,) = measured(load_factors(versions), F.count(F.when(has_split, 1)))
-
-    newest = versions.where("load = newest.load AND end_date IS NOT NULL")
-    bars = newest.join(factors, ["ticker", "load"]).select(*BARS.names, "factor")
-    if n_split:
-        split = broadcast_if_small(factors.where(has_split).select("ticker", "factor"), n_split)
-        history = distinct_bars(core.read().join(split, "ticker"))
-        bars = bars.unionByName(history.join(fed.join(split, "ticker"), BAR_KEY, "left_anti"))
-    bars = materialize(rescaled(bars))
-    apply_corrections(core, bars.drop("factor"))
+    factors = load_factors(versions).where("factor != 1")
+    factors, (n_split,) = measured(factors, F.count_if("is_oldest"))
+    earlier = core.stored_periods() - periods if n_split else set()
+
+    # Only the bars of tickers that have a factor are shuffled from here on.
+    split, measures = BloomFilter.of(factors, ["ticker"]).stored(), F.struct(*MEASURES)
+    newest, columns = versions.where("newest IS NULL"), [*BARS.names, "stored", "factor"]
+    recent = split.may_match(newest).join(factors, ["ticker", "load"], "left")
+    recent = recent.withColumn("factor", F.coalesce("factor", F.lit(1.0))).select(*columns)
+    history = distinct_bars(split.may_match(core.read_periods(earlier)))
+    history = history.join(factors.where("is_oldest"), "ticker").withColumn("stored", measures)
+    restated = materialize(rescaled(recent.unionByName(history.select(*columns))))
+    unsplit = split.cannot_match(newest)
+
+    merged = restated.unionByName(unsplit, allowMissingColumns=True)
+    changes = merged.where(~F.col("stored").eqNullSafe(measures))
+    changed, n_bars, updated = changes.agg(core.periods(), F.count("*"), F.count("stored")).first()
+    if changed:
+        old = core.read_periods(earlier.intersection(changed))
+        others = split.may_match(old).join(restated, BAR_KEY, "left_anti")
+        moved = core.gathered(others.unionByName(restated.select(*BARS.names)))
+        bars = moved.unionByName(unsplit.select(*BARS.names)).where(core.period().isin(changed))
+        core.replace_gathered(bars.unionByName(split.cannot_match(old)))
+    log.info("inserted %d bars, updated %d", n_bars - updated, updated)
     log.info("restated the stored history of %d tickers", n_split)
-    return bars.where("factor != 1").select(*BAR_KEY, "factor")
+    return restated.where("factor != 1").select(*BAR_KEY, "factor")
 
 
 def compact_recent(core: Table, since: date) -> None:
@@ -115,3 +138,9 @@ def compact(bars: DataFrame, folder: Folder) -> DataFrame:
     rows_before = F.sum("rows").over(Window.orderBy("first_key")) - F.col("rows")
     placed = join_lookup(rows, files.select("file", rows_before.alias("offset")), ["file"])
     return placed.select(*BARS.names, (F.col("offset") + F.col("index") + 1).alias("position"))
+
+
+def _divided(bars: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bars that may share their ticker and month with one of ``others``, and all the rest."""
+    months = BloomFilter.of(others, _TICKER_MONTH).stored()
+    return months.may_match(bars), months.cannot_match(bars)

@@ -9,11 +9,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from factorloom.settings import Limit
 from factorloom.sources.local import local_table
+from factorloom.sources.schemas import MEASURES
 
 TABLES = (
     "bar_feed",
@@ -96,14 +97,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
-def shuffled_rows(rows: DataFrame) -> list[int]:
-    """Compute a DataFrame, and tell how many rows each of its shuffles took, the last one first."""
+def shuffled_rows(rows: DataFrame, least_doubles: int = 0) -> list[int]:
+    """Compute a DataFrame, and tell how many rows each of its shuffles took, the last one first.
+
+    Shuffles of rows with fewer than ``least_doubles`` doubles are left out.
+    """
     rows.collect()
     pending, counts = [rows._jdf.queryExecution().executedPlan()], []
     while pending:
         node = pending.pop()
         kind = node.getClass().getSimpleName()
-        if kind == "ShuffleExchangeExec":
+        if kind == "ShuffleExchangeExec" and node.schema().json().count("double") >= least_doubles:
             counts.append(node.metrics().apply("shuffleRecordsWritten").value())
         if kind == "AdaptiveSparkPlanExec":
             pending.append(node.executedPlan())
@@ -114,6 +118,20 @@ def shuffled_rows(rows: DataFrame) -> list[int]:
     return counts
 
 
+@contextmanager
+def bars_shuffled(monkeypatch) -> Iterator[list[int]]:
+    """For the writes of a block, the number of rows in each shuffle that moves whole bars."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        write(writer, *arguments, **options)
+        counts.extend(shuffled_rows(writer._df, len(MEASURES)))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recorded)
+        yield counts
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[Limit | str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
