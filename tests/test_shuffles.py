@@ -69,3 +69,7 @@ def test_the_impact_of_splits_shuffles_whole_bars_less_than_twice(moved):
 def test_the_impact_of_splits_stores_no_copy_of_the_bars(market):
     bars = market.bars("daily").withColumn("factor", F.lit(1.0))
     assert split_impact(bars, reversal()).inputFiles() == bars.inputFiles()
+
+
+def test_restated_history_gets_its_factors_without_another_shuffle(moved):
+    assert moved("restate_split_history") < 1.8 * (N_STORED + N_FED)

@@ -14,13 +14,23 @@ from factorloom.functions.quantiles import BOTTOM_BIN, TOP_BIN
 from factorloom.operators.returns import load_returns
 from factorloom.operators.splits import PRICES
 from factorloom.plans.loading import restate_split_history
+from factorloom.settings import MAX_BROADCAST_ROWS
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BAR_FEED, BARS, MEASURES
 from factorloom.strategies import DecileStrategy
 from factorloom.warehouse.merge import restate_splits
 from factorloom.warehouse.store import Warehouse
 from tests.examples import delivered, near
-from tests.support import assert_same_rows, closes, column, day, frame, sample_folder, tuples
+from tests.support import (
+    assert_same_rows,
+    closes,
+    column,
+    day,
+    frame,
+    sample_folder,
+    settings,
+    tuples,
+)
 
 
 def load(ticker: str, first: int, last: int, basis: float) -> list[dict]:
@@ -119,3 +129,14 @@ def test_the_job_equals_a_chain_that_is_followed_load_by_load(spark):
     assert restated.column_names == list(expected[0])
     assert_same_rows(restated, pa.Table.from_pylist(expected, restated.schema))
     assert any(bar["factor"] != 1 for bar in expected)
+
+
+def test_a_ticker_that_a_full_filter_takes_for_split_keeps_its_bars(spark, folder):
+    stored = [bar for n in range(80) for bar in load(f"T{n}", 30, 33, 1 + n % 2)]
+    fed = [bar for n in range(80) for bar in load(f"T{n}", 33, 34, 1)]
+    core = Warehouse(folder).core_table("daily")
+    core.create(frame(spark, stored, BARS))
+    with settings(spark, {MAX_BROADCAST_ROWS: 1}):
+        assert restate_splits(core, frame(spark, delivered(fed), BAR_FEED), "daily").count() == 120
+    expected = [bar for n in range(80) for bar in load(f"T{n}", 30, 34, 1)]
+    assert_same_rows(core.read(), frame(spark, expected, BARS))
