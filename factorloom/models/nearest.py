@@ -1,9 +1,10 @@
 """Each price path's closest other path, found exactly but without comparing all of them.
 
-Paths are ranked by their mean level and cut into blocks. The best match in a path's own block is an
-upper bound on its distance. Two paths of n prices are at least n times the squared difference of
-their levels apart, so the path then visits only the blocks whose levels can beat that bound. A task
-holds two blocks at most, and of any number of identical paths only two take part.
+Paths are ranked by their mean level and cut into bands, which Spark moves, and those into blocks,
+which a task multiplies. The best match in a path's own band is an upper bound on its distance. Two
+paths of n prices are at least n times the squared difference of their levels apart, so the path
+then visits only the bands and blocks whose levels can beat that bound. A task holds one band and
+about as many visitors, and of any number of identical paths only two take part.
 """
 
 import numpy as np
@@ -22,9 +23,13 @@ from factorloom.sources.scratch import materialize
 TIE = 1e-9
 
 _SPREAD_DECIMALS = 10
+_BLOCKS_PER_BAND = 16
 _KEY = ["period", "ticker"]
 _SHAPE = ["period", "level", "shape"]
 _MATCHES = "period int, ticker string, partner string, distance double, deviation double"
+_NO_MATCHES = pa.schema(
+    {"period": "i4", "ticker": "str", "partner": "str", "distance": "f8", "deviation": "f8"}
+).empty_table()
 
 
 def nearest_paths(paths: DataFrame, block_size: int = 1024) -> DataFrame:
@@ -35,17 +40,20 @@ def nearest_paths(paths: DataFrame, block_size: int = 1024) -> DataFrame:
     ticker by code point. A path that is alone in its period gets no row.
     """
     level = F.aggregate("path", F.lit(0.0), lambda total, price: total + price) / F.size("path")
-    shapes = paths.select(*_KEY, level.alias("level"), F.xxhash64("path").alias("shape"))
+    traits = {"level": level, "shape": F.xxhash64("path"), "length": F.size("path")}
+    shapes = paths.withColumns(traits).select(*_KEY, *traits)
     twins = Groups.of(shapes, _SHAPE).ordered(["ticker"], twin=rank()).rows
     ranked = Groups.of(twins.where("twin <= 2"), ["period"]).ordered(["level", "ticker"], n=rank())
-    blocks = ranked.rows.withColumn("block", F.expr(f"(n - 1) div {block_size}"))
-    members = materialize(paths.select(*_KEY, "path").join(blocks.drop("n"), _KEY))
+    band_size = block_size * _BLOCKS_PER_BAND
+    bands = ranked.rows.withColumn("band", F.expr(f"(n - 1) div {band_size}"))
+    members = materialize(bands.drop("n"))
+    hosts = members.select(*_KEY, "band", "level").join(paths.select(*_KEY, "path"), _KEY)
 
-    def search_own(block: pa.Table) -> pa.Table:
-        return _closest(block, block)
+    def search_own(band: pa.Table) -> pa.Table:
+        return _search(band, band, np.full(len(band), np.inf), block_size)
 
-    own = materialize(members.groupBy("period", "block").applyInArrow(search_own, _MATCHES))
-    found = own.unionByName(_search_others(members, own))
+    own = materialize(hosts.groupBy("period", "band").applyInArrow(search_own, _MATCHES))
+    found = own.unionByName(_search_others(members, hosts, own, block_size))
     found = found.withColumn("least", F.min("distance").over(Window.partitionBy(*_KEY)))
     best = first_per(found.where(F.col("distance") <= F.col("least") + TIE), _KEY, ["partner"])
     answers = best.drop("least").join(members.select(*_SHAPE, "ticker", "twin"), _KEY)
@@ -55,30 +63,87 @@ def nearest_paths(paths: DataFrame, block_size: int = 1024) -> DataFrame:
     return matched.select(*_KEY, "partner", "distance", "deviation")
 
 
-def _search_others(members: DataFrame, own: DataFrame) -> DataFrame:
-    """Search those other blocks in which a path could do as well as in its own."""
-    levels = members.groupBy("period", "block").agg(
+def _search_others(
+    members: DataFrame, hosts: DataFrame, own: DataFrame, block_size: int
+) -> DataFrame:
+    """Search those other bands in which a path could do as well as in its own."""
+    band = ["period", "band"]
+    levels = members.groupBy(*band).agg(
         F.min("level").alias("lowest"), F.max("level").alias("highest")
     )
     bounds = own.groupBy(*_KEY).agg(F.min("distance").alias("bound"))
-    reach = F.sqrt((F.col("bound") + TIE) / F.size("path")) + TIE * (1 + F.abs("level"))
+    reach = F.sqrt((F.col("bound") + TIE) / F.col("length")) + TIE * (1 + F.abs("level"))
     apart = F.greatest(F.col("lowest") - F.col("level"), F.col("level") - F.col("highest"))
-    meeting = ["period", "block", "home"]
     visits = materialize(
-        members.select(*_KEY, "level", "path", F.col("block").alias("home"))
+        members.select(*_KEY, "level", "length", F.col("band").alias("home"))
         .join(bounds, _KEY, "left")
         .join(stored_lookup(levels), "period")
-        .where((F.col("block") != F.col("home")) & (F.col("bound").isNull() | (apart <= reach)))
-        .select(*meeting, "ticker")
+        .where((F.col("band") != F.col("home")) & (F.col("bound").isNull() | (apart <= reach)))
+        .select(*band, "ticker", "bound")
     )
-    seekers = visits.join(members.select(*_KEY, "path"), _KEY).withColumn("seeks", F.lit(True))
-    hosts = members.select(*_KEY, "block", "path", F.lit(False).alias("seeks"))
-    hosts = hosts.join(visits.select(*meeting).distinct(), ["period", "block"])
+    # A band is copied once for each party of visitors, wherever these come from.
+    n_parties = F.ceil(F.count("*") / (block_size * _BLOCKS_PER_BAND)).alias("parties")
+    parties = stored_lookup(visits.groupBy(*band).agg(n_parties))
+    seekers = visits.join(hosts.drop("band"), _KEY).join(parties, band)
+    seekers = seekers.withColumn("party", F.pmod(F.xxhash64("ticker"), "parties"))
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    hosts = hosts.join(parties, band).withColumn("party", every_party)
+    both = seekers.withColumn("seeks", F.lit(True)).unionByName(hosts, allowMissingColumns=True)
+
+    def search(meeting: pa.Table) -> pa.Table:
+        seeks = meeting["seeks"]
+        guests, residents = meeting.filter(seeks), meeting.filter(seeks.is_null())
+        return _search(guests, residents, guests["bound"].fill_null(np.inf).to_numpy(), block_size)
+
+    return both.groupBy(*band, "party").applyInArrow(search, _MATCHES)
+
+
+def _search(seekers: pa.Table, band: pa.Table, bounds: np.ndarray, block_size: int) -> pa.Table:
+    """The ``_closest`` paths in each block of a band that may hold a seeker's best match."""
+    by_level = np.argsort(band["level"].to_numpy())
+    blocks = [band.take(by_level[at : at + block_size]) for at in range(0, len(band), block_size)]
+    seekers = seekers.combine_chunks()
+    is_hopeful = _hopeful(seekers, blocks, bounds, block_size) if len(seekers) else []
+    found = (
+        _closest(seekers.take(hopeful[at : at + block_size]), block).cast(_NO_MATCHES.schema)
+        for block, hopeful in zip(blocks, map(np.flatnonzero, is_hopeful))
+        for at in range(0, len(hopeful), block_size)
+    )
+    return pa.concat_tables([_NO_MATCHES, *found])
+
 
-    def search(both: pa.Table) -> pa.Table:
-        return _closest(both.filter(both["seeks"]), both.filter(pc.invert(both["seeks"])))
+def _hopeful(
+    seekers: pa.Table, blocks: list[pa.Table], bounds: np.ndarray, block_size: int
+) -> np.ndarray:
+    """For each block and seeker, whether rough distances leave it possible that they match.
 
-    return seekers.unionByName(hosts).groupBy(*meeting).applyInArrow(search, _MATCHES)
+    A comparison with NaN, which an overflow leaves behind, rules nothing out.
+    """
+    own, levels = as_matrix(seekers["path"]), seekers["level"].to_numpy()
+    sizes, length, bounds = np.einsum("ij,ij->i", own, own), own.shape[1], bounds.copy()
+    floors = np.full((len(blocks), len(own)), np.inf)
+    for floor, block in zip(floors, blocks):
+        others, ends = as_matrix(block["path"]), block["level"].to_numpy()[[0, -1]]
+        other_sizes, doubled = (others**2).sum(axis=1), -2 * others.T
+        selves = pc.index_in(seekers["ticker"], block["ticker"]).fill_null(-1).to_numpy()
+        reach = np.sqrt((bounds + TIE) / length) + TIE * (1 + np.abs(levels))
+        near = np.flatnonzero(~(np.maximum(ends[0] - levels, levels - ends[1]) > reach))
+        for at in range(0, len(near), block_size):
+            some = near[at : at + block_size]
+            rough = own[some] @ doubled
+            rough += other_sizes
+            is_home = selves[some] >= 0
+            rough[is_home, selves[some][is_home]] = np.inf
+            least = rough.min(axis=1) + sizes[some]
+            slack = _slack(least, sizes[some] + other_sizes.max(), length)
+            with np.errstate(invalid="ignore"):
+                floor[some], bounds[some] = least - slack, np.fmin(bounds[some], least + slack)
+    return ~(floors > bounds + TIE)
+
+
+def _slack(rough: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """More than a distance from a matrix product can be off by, given its paths' summed squares."""
+    return 1e-12 * sizes + TIE * (1 + np.sqrt(length * np.abs(rough)))
 
 
 def _closest(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -88,7 +153,7 @@ def _closest(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
     # One matrix product rules out nearly all candidates. Its error is well within the slack.
     sizes = (own**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
     rough = np.nan_to_num(sizes - 2 * own @ others.T, nan=np.finfo(float).max)
-    slack = 1e-12 * sizes + TIE * (1 + np.sqrt(own.shape[1] * np.abs(rough)))
+    slack = _slack(rough, sizes, own.shape[1])
     selves = pc.index_in(seekers["ticker"], candidates["ticker"]).fill_null(-1).to_numpy()
     rough[selves >= 0, selves[selves >= 0]] = np.inf
     is_short = (rough < np.inf) & (rough - slack <= (rough + slack).min(axis=1, keepdims=True))

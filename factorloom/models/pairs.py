@@ -4,13 +4,14 @@ Before each half-year, every stock is matched with the one whose price followed
 the past year. The pair then bets that each unusual spread between them will close again.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import is_positive, rounded
 from factorloom.models.nearest import nearest_paths
-from factorloom.operators.joins import join_salted
-from factorloom.operators.returns import distinct_bars
+from factorloom.operators.calendar import calendar_of
+from factorloom.operators.joins import join_lookup, join_salted
+from factorloom.operators.returns import distinct_histories
 from factorloom.sources.schemas import BAR_KEY
 from factorloom.sources.scratch import materialize
 
@@ -28,13 +29,23 @@ def pairs_backtest(
     its spread exceeds ``entry_deviations`` of the past year's, with one unit on each side, and
     exits when the spread has closed or on its last common date.
     """
-    closes = materialize(distinct_bars(bars.select(*BAR_KEY, "close").where(is_positive("close"))))
-    closes = closes.withColumn("period", F.expr("int(2 * year(date) + (month(date) - 1) div 6)"))
-    paths = materialize(_formation_paths(closes, least_dates))
+    closes = bars.select(*BAR_KEY, "close").where(is_positive("close"))
+    half_year = F.expr("int(2 * year(date) + (month(date) - 1) div 6)").alias("period")
+    days = calendar_of(closes.where("date IS NOT NULL")).select("date", "date_idx", half_year)
+    days = materialize(days)
+    # From here on a ticker's half-year is one row, which is much cheaper to move than its bars.
+    halves = materialize(
+        distinct_histories(closes)
+        .join(F.broadcast(days), "date")
+        .groupBy(*_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("date_idx", "close"))).alias("bars"))
+        .select(*_KEY, "bars.date_idx", "bars.close")
+    )
+    paths = materialize(_formation_paths(halves, days, least_dates))
     pairs = materialize(nearest_paths(paths, block_size))
 
-    by_date = F.map_from_entries(F.collect_list(F.struct("date", "close"))).alias("closes")
-    quotes = materialize(closes.groupBy(*_KEY).agg(by_date).join(paths.drop("path"), _KEY))
+    by_date = halves.select(*_KEY, F.map_from_arrays("date_idx", "close").alias("closes"))
+    quotes = join_lookup(by_date, paths.drop("path"), _KEY)
     others = quotes.toDF("period", "partner", "other_closes", "other_base")
     both = join_salted(pairs, others, ["period", "partner"], _PAIRS_PER_TASK, "left")
     outcome = _traded(entry_deviations * F.col("deviation"))
@@ -47,31 +58,31 @@ def pairs_backtest(
     )
 
 
-def _formation_paths(closes: DataFrame, least_dates: int) -> DataFrame:
+def _formation_paths(halves: DataFrame, days: DataFrame, least_dates: int) -> DataFrame:
     """Each participant's ``path`` over the year before a period, relative to its ``base`` price."""
-    days = materialize(closes.select("period", "date").distinct())
-    period = F.col("period")
-    in_order = Window.partitionBy("period").orderBy("date")
+    following = F.explode(F.array(F.col("period") + 1, F.col("period") + 2))
     formation = (
-        days.select("date", F.explode(F.array(period + 1, period + 2)).alias("period"))
+        days.withColumn("period", following)
         .join(days, "period", "left_semi")
-        .withColumn("place", F.row_number().over(in_order))
-        .withColumn("n", F.max("place").over(Window.partitionBy("period")))
-        .where(F.col("n") >= least_dates)
+        .groupBy("period")
+        .agg(F.min("date_idx").alias("first_idx"), F.max("date_idx").alias("last_idx"))
+        .where(F.col("last_idx") - F.col("first_idx") + 1 >= least_dates)
     )
 
-    def until_next(bar: Column, at: Column) -> Column:
-        next_place = F.coalesce(F.get("bars", at + 1)["place"], F.col("n") + 1)
-        return F.array_repeat(bar["close"] / F.col("base"), next_place - bar["place"])
+    def until_next(close: Column, at: Column) -> Column:
+        next_idx = F.coalesce(F.get("date_idx", at + 1), F.col("last_idx") + 1)
+        return F.array_repeat(close / F.col("base"), next_idx - F.get("date_idx", at))
 
     return (
-        closes.drop("period")
-        .join(F.broadcast(formation), "date")
-        .groupBy(*_KEY, "n")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "close"))).alias("bars"))
-        .where("bars[0].place = 1 AND element_at(bars, -1).place = n")
-        .withColumn("base", F.expr("bars[0].close"))
-        .select(*_KEY, "base", F.flatten(F.transform("bars", until_next)).alias("path"))
+        halves.repartition("ticker")
+        .withColumn("period", following)
+        .join(F.broadcast(formation), "period")
+        .groupBy(*_KEY, "first_idx", "last_idx")
+        .agg(F.sort_array(F.collect_list(F.struct("date_idx", "close"))).alias("year"))
+        .withColumns({name: F.flatten(f"year.{name}") for name in ("date_idx", "close")})
+        .where("date_idx[0] = first_idx AND element_at(date_idx, -1) = last_idx")
+        .withColumn("base", F.expr("close[0]"))
+        .select(*_KEY, "base", F.flatten(F.transform("close", until_next)).alias("path"))
     )
 
 

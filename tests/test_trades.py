@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from factorloom.backtest import delisting_adjusted
@@ -171,3 +172,20 @@ def test_a_delisted_long_loses_and_a_delisted_short_gains(spark):
     series = delisting_adjusted(frame(spark, bars_of(closes), BARS), DecileStrategy(1, 9, 0), 0.4)
     earned = -0.4 - (-0.4 + 0.01) / 2
     assert tuples(series) == near([(day(3), 1, 1, earned, earned)])
+
+
+def test_paths_of_one_level_are_matched_exactly_without_a_copy_for_each_block(spark, monkeypatch):
+    sent, apply = [], GroupedData.applyInArrow
+
+    def recorded(groups, function, schema):
+        sent.append(groups.count().agg(F.sum("count")).first()[0] or 0)
+        return apply(groups, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recorded)
+    moves = np.random.default_rng(7).integers(-3, 4, (90, 3)) / 8
+    paths = pd.DataFrame(1 + np.c_[moves, -moves], [f"T{n:02}" for n in range(90)]).T
+    rows = [(0, ticker, path.tolist()) for ticker, path in paths.items()]
+    table = frame(spark, rows, "period int, ticker string, path array<double>")
+    found = tuples(nearest_paths(table, block_size=2), "ticker", "partner")
+    assert found == [(ticker, closest_column(paths, ticker)[0]) for ticker in paths]
+    assert sum(sent) <= 5 * 90
