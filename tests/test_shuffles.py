@@ -73,3 +73,7 @@ def test_the_impact_of_splits_stores_no_copy_of_the_bars(market):
 
 def test_restated_history_gets_its_factors_without_another_shuffle(moved):
     assert moved("restate_split_history") < 1.8 * (N_STORED + N_FED)
+
+
+def test_split_adjusted_returns_shuffle_whole_bars_less_than_twice(moved):
+    assert moved("split_adjusted_returns") < 1.8 * (N_STORED + N_FED)
