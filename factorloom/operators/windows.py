@@ -22,9 +22,11 @@ from datetime import date
 from functools import reduce
 from itertools import count
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.arrays import ArrowExtensionArray
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -305,8 +307,10 @@ class _Panel:
             places, first = block.pop("_place").to_numpy(), key[0] // parts * span
             for before, end in enumerate(ends[first : first + span], first):
                 if end in sums:
-                    window = block[(places > before) & (places <= before + width)]
-                    yield chain(window.reset_index(drop=True).assign(**sums[end]), end)
+                    is_inside = (places > before) & (places <= before + width)
+                    window = block.take(np.flatnonzero(is_inside))
+                    window.index = pd.RangeIndex(len(window))
+                    yield chain(window.assign(**sums[end]) if sums[end] else window, end)
 
         n_blocks = max(1, math.ceil(len(ends) / span))
         blocks = F.sequence(
@@ -373,11 +377,12 @@ def _chained(calls: Sequence[_Call]) -> Callable[[pd.DataFrame, date], pd.DataFr
                     table = function(_with_constants(table, totals[end]) if totals else table)
                 if not len(table):
                     return pd.DataFrame()
-                table = table[columns]
+                table = table if list(table.columns) == columns else table[columns]
             except Exception as error:
                 error.add_note(f"in the step that returns {columns}, on the window ending {end}")
                 raise
-        return table.assign(window_end=end)
+        # As Python objects, the dates would be converted one by one on their way to Spark.
+        return _with_columns(table, window_end=ArrowExtensionArray(pa.repeat(end, len(table))))
 
     return chain
 
@@ -393,14 +398,42 @@ def _by_window(windows: pa.Table) -> dict[date, dict]:
 def _with_constants(table: pd.DataFrame, values: Mapping[str, object]) -> pd.DataFrame:
     """Give every row the same values, of which pandas would spread a list over the rows."""
     is_scalar = pd.api.types.is_scalar
-    return table.assign(
-        **{name: v if is_scalar(v) else [v] * len(table) for name, v in values.items()}
+    return _with_columns(
+        table, **{name: v if is_scalar(v) else [v] * len(table) for name, v in values.items()}
     )
 
 
+def _with_columns(table: pd.DataFrame, /, **columns: object) -> pd.DataFrame:
+    """Like ``assign``, without copying the columns that are there."""
+    table = table.copy(deep=False)
+    for name, values in columns.items():
+        table[name] = values
+    return table
+
+
 def _in_order(table: pd.DataFrame) -> pd.DataFrame:
+    """A copy by ticker and date. Most steps keep that order, so it is checked before sorting."""
     order = [name for name in BAR_KEY if name in table.columns]
-    return table.reset_index(drop=True).sort_values(order, ignore_index=True)
+    table = table.reset_index(drop=True)
+    return table if _is_ordered(table, order) else table.sort_values(order, ignore_index=True)
+
+
+def _is_ordered(table: pd.DataFrame, order: Sequence[str]) -> bool:
+    """Whether columns of Python objects are known to ascend. With a null they are not."""
+    is_tied = True
+    for name in order:
+        if table[name].dtype != object:
+            return False
+        values = table[name].to_numpy()
+        try:
+            differs = values[:-1] != values[1:]
+            steps = np.flatnonzero(is_tied & differs)
+            if not (values[steps] < values[steps + 1]).all():
+                return False
+        except TypeError:
+            return False
+        is_tied = is_tied & ~differs
+    return True
 
 
 def _if_broad(window: pd.DataFrame) -> pd.DataFrame:

@@ -128,16 +128,22 @@ def _equal_and_inverse_volatility(window: pd.DataFrame) -> list[pd.DataFrame]:
 
 
 def _unbroken_log_returns(window: pd.DataFrame) -> pd.DataFrame:
-    usable = window[(window["ret"] > -1) & (window["ret"] < np.inf)]
-    unbroken = usable[usable.groupby("ticker")["ret"].transform("size") == QUARTER_WIDTH]
-    return unbroken.assign(logret=np.log1p(unbroken["ret"]))
+    tickers, rets = window["ticker"].to_numpy(), window["ret"].to_numpy()
+    firsts = np.flatnonzero(np.r_[True, tickers[1:] != tickers[:-1]])
+    is_usable = (rets > -1) & (rets < np.inf)
+    is_unbroken = (np.add.reduceat(is_usable, firsts) == QUARTER_WIDTH) & pd.notna(tickers[firsts])
+    kept = is_usable & np.repeat(is_unbroken, np.diff(firsts, append=len(window)))
+    return pd.DataFrame({"ticker": tickers[kept], "logret": np.log1p(rets[kept])}, copy=False)
 
 
 def _clipped_sums(window: pd.DataFrame) -> pd.DataFrame:
-    plain, reach = window["logret"], _CLIP_DEVIATIONS * window["deviation"]
-    clipped = plain.clip(window["center"] - reach, window["center"] + reach)
-    days = pd.DataFrame({"plain_mom": plain, "clipped_mom": clipped, "n_clipped": clipped != plain})
-    return days.groupby(window["ticker"]).sum().reset_index()
+    """Sum up unbroken histories, which in a window's order form a matrix with a row per ticker."""
+    plain = window["logret"].to_numpy().reshape(-1, QUARTER_WIDTH)
+    center, reach = window["center"].iat[0], _CLIP_DEVIATIONS * window["deviation"].iat[0]
+    clipped = plain.clip(center - reach, center + reach)
+    days = {"plain_mom": plain, "clipped_mom": clipped, "n_clipped": clipped != plain}
+    sums = {name: values.sum(axis=1) for name, values in days.items()}
+    return pd.DataFrame({"ticker": window["ticker"].to_numpy()[::QUARTER_WIDTH], **sums})
 
 
 def _last_signals(name: str, width: int, window: pd.DataFrame) -> pd.DataFrame:

@@ -4,10 +4,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from factorloom.operators import windows as sliding
 from factorloom.operators.deciles import decile_portfolios
 from factorloom.operators.returns import return_panel
 from factorloom.operators.signals import complete_signals
@@ -300,3 +302,15 @@ def test_the_momentum_signal_gets_a_large_window_in_parts(spark, market, monkeyp
     monkeypatch.setattr("factorloom.operators.windows._PART_ROWS", 231 * most_tickers // 3)
     book = window_momentum_book(spark, market.folder)
     assert_same_rows(book, momentum_book_daily(spark, market.folder))
+
+
+def test_rows_that_a_step_left_in_order_are_not_sorted_again(monkeypatch):
+    table = pd.DataFrame({"ticker": list("AAB"), "date": [day(1), day(2), day(1)]}, [4, 7, 9])
+    monkeypatch.setattr(pd.DataFrame, "sort_values", lambda *_, **__: pytest.fail("sorted again"))
+    assert sliding._in_order(table).equals(table.reset_index(drop=True))
+
+
+@pytest.mark.parametrize("tickers", ["AAB", "BAA", "ABA", [None, "A", "B"], ["A", np.nan, "B"]])
+def test_rows_out_of_order_or_with_nulls_are_sorted(tickers):
+    table = pd.DataFrame({"ticker": list(tickers), "date": [day(2), day(1), day(3)]})
+    assert sliding._in_order(table).equals(table.sort_values(["ticker", "date"], ignore_index=True))
