@@ -2,8 +2,9 @@
 
 Joining every holding to each of its scenarios would multiply the rows by the length of the history.
 Instead the calendar is cut into stretches of that length. A book's holding of a ticker meets one
-array of that ticker's returns for each stretch, and a task replays a bounded number of such
-holdings. A very wide book takes several tasks, whose losses Spark adds up.
+array of that ticker's returns for each stretch, and takes along only the part that its own dates
+look back on. A task replays a bounded number of such holdings. A very wide book takes several
+tasks, whose losses Spark adds up.
 """
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.arrays import by_place
 from factorloom.functions.numeric import or_zero, rounded
 from factorloom.models.matrices import array_sum, as_lists
 from factorloom.operators.calendar import calendar_of
@@ -67,13 +69,23 @@ def _scenario_losses(holdings: DataFrame, panel: DataFrame, history: int) -> Dat
     stretch = F.floor(period / history)
 
     def by_period(value: str) -> Column:
-        return F.collect_list(F.struct(period, or_zero(value))).alias(value)
+        return F.collect_list(F.struct(period, or_zero(value).alias(value)))
 
     capacity = max(1, MAX_MATRIX_CELLS.of(panel.sparkSession) // (4 * history))
     reaching = panel.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
-    returns = reaching.groupBy("ticker", "stretch").agg(by_period("ret"))
-    held = holdings.groupBy("book_id", "ticker", stretch.alias("stretch")).agg(by_period("weight"))
-    held = materialize(held)
+    returns = (
+        reaching.groupBy("ticker", "stretch")
+        .agg(F.sort_array(by_period("ret")).alias("known"))
+        .withColumn("ret", by_place("known", "ret", (F.col("stretch") - 1) * history, 0.0))
+        .drop("known")
+    )
+    held = materialize(
+        holdings.groupBy("book_id", "ticker", stretch.alias("stretch")).agg(
+            by_period("weight").alias("weight"),
+            (F.min(period) % history).alias("offset"),
+            (F.max(period) - F.min(period) + history + 1).alias("length"),
+        )
+    )
 
     part = ["book_id", "stretch"]
     shards = F.ceil(F.count("*") / capacity).alias("shards")
@@ -81,18 +93,23 @@ def _scenario_losses(holdings: DataFrame, panel: DataFrame, history: int) -> Dat
     shard = F.pmod(F.xxhash64("ticker"), F.coalesce("shards", F.lit(1)))
     sharded = join_lookup(held, wide, part, "left").withColumn("shard", shard)
     paired = join_salted(sharded, returns, ["ticker", "stretch"], capacity, "left")
+    paired = paired.withColumn("ret", F.slice("ret", F.col("offset") + 1, F.col("length")))
 
     def replay(members: pa.Table) -> pa.Table:
         return _replay(members, history)
 
-    partial_losses = paired.groupBy(*part, "shard").applyInArrow(replay, _LOSSES)
-    return partial_losses.groupBy("book_id", period).agg(array_sum("losses").alias("losses"))
+    complete, partial = (
+        paired.where(kind).groupBy(*part, "shard").applyInArrow(replay, _LOSSES)
+        for kind in ("shards IS NULL", "shards IS NOT NULL")
+    )
+    added = partial.groupBy("book_id", period).agg(array_sum("losses").alias("losses"))
+    return complete.unionByName(added)
 
 
 def _replay(members: pa.Table, history: int) -> pa.Table:
     first = members["stretch"][0].as_py() * history
     weights, days = _laid_out(members["weight"], first, history)
-    returns, _ = _laid_out(members["ret"], first - history, 2 * history)
+    returns = _shifted(members["ret"], members["offset"].to_numpy(), 2 * history)
     losses = np.zeros((len(days), history + 1))
     with np.errstate(over="ignore", invalid="ignore"):
         for row, day in enumerate(days):
@@ -109,3 +126,12 @@ def _laid_out(lists: pa.ChunkedArray, first: int, width: int) -> tuple[np.ndarra
     matrix = np.zeros((len(lists), width))
     matrix[lists.value_parent_indices().to_numpy(), periods - first] = values
     return matrix, np.unique(periods - first)
+
+
+def _shifted(lists: pa.ChunkedArray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Lists of values as the rows of a matrix, each from its own offset on."""
+    lists = lists.combine_chunks()
+    ends, columns = offsets + lists.value_lengths().fill_null(0).to_numpy(), np.arange(width)
+    matrix = np.zeros((len(lists), width))
+    matrix[(columns >= offsets[:, None]) & (columns < ends[:, None])] = lists.flatten().to_numpy()
+    return matrix

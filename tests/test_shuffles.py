@@ -1,17 +1,28 @@
 """How much the jobs on stored and landed bars shuffle when no side of a join is broadcast."""
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from factorloom.backtest import split_impact
 from factorloom.catalog import jobs
+from factorloom.models.value_at_risk import value_at_risk
 from factorloom.operators.rows import collapse_repeats, last_per
 from factorloom.settings import MAX_BROADCAST_ROWS
-from factorloom.sources.schemas import MEASURES
+from factorloom.sources.schemas import BOOK_POSITIONS, MEASURES
 from factorloom.strategies import reversal
-from tests.examples import delivered
+from tests.examples import delivered, near
 from tests.market import write_tables
-from tests.support import assert_same_rows, bars_shuffled, day, settings, shuffled_rows
+from tests.support import (
+    assert_same_rows,
+    bars_shuffled,
+    closes,
+    day,
+    frame,
+    settings,
+    shuffled_rows,
+    tuples,
+)
 
 N_STORED, N_FED = 1200, 1000
 
@@ -77,3 +88,19 @@ def test_restated_history_gets_its_factors_without_another_shuffle(moved):
 
 def test_split_adjusted_returns_shuffle_whole_bars_less_than_twice(moved):
     assert moved("split_adjusted_returns") < 1.8 * (N_STORED + N_FED)
+
+
+def test_a_holding_takes_along_only_the_returns_that_it_looks_back_on(spark, monkeypatch):
+    sent, apply = [], GroupedData.applyInArrow
+
+    def recorded(groups, function, schema):
+        sent.extend(row.n for row in groups.agg(F.sum(F.size("ret")).alias("n")).collect())
+        return apply(groups, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", recorded)
+    rets = [... if n == 20 else -n / 100 for n in range(1, 31)]
+    panel = closes(spark, A=rets, B=[0.0] * 30).withColumnRenamed("close", "ret")
+    holdings = frame(spark, [(1, day(25), "A", 1.0)], BOOK_POSITIONS)
+    risk = value_at_risk(holdings, panel, history=10, least_history=10, one_in=1)
+    assert tuples(risk) == near([(1, day(25), 10, 0, 0.175, 0.25, True)])
+    assert sent == [11]
