@@ -123,7 +123,7 @@ class SlidingWindows:
     @property
     def is_large(self) -> bool:
         """Whether a window may outgrow one task, so steps should work by ticker if they can."""
-        return self.source.parts > _LEAST_PARTS
+        return _parts(self.source.size) > _LEAST_PARTS
 
     def ending_in(self, start: date | None, end: date | None = None) -> SlidingWindows:
         """Keep the windows whose last date lies in a range that includes both ends, or is open.
@@ -214,7 +214,7 @@ class SlidingWindows:
     def _computed(self, store: bool) -> SlidingWindows:
         rows, schema = self.source.run(self.fused), self.fused[-1].step.schema
         rows = materialize(rows) if store else rows
-        results = _Results(rows, schema, self.source.parts, self.source.ends)
+        results = _Results(rows, schema, self.source.size, self.source.breadth, self.source.ends)
         return SlidingWindows(results, is_due=self.is_due)
 
     def _screened(self) -> SlidingWindows:
@@ -266,9 +266,13 @@ class _Panel:
         return cls(stored, calendar, width, days.drop_columns(["_rows", "_complete"])[width - 1 :])
 
     @property
-    def parts(self) -> int:
-        """The number of calls among which a step that works by ticker divides a window."""
-        return max(_LEAST_PARTS, math.ceil(self.width * self.calendar.breadth / _PART_ROWS))
+    def breadth(self) -> int:
+        return self.calendar.breadth
+
+    @property
+    def size(self) -> int:
+        """The most rows that a window can have."""
+        return self.width * self.calendar.breadth
 
     @property
     def ends(self) -> list[date]:
@@ -298,7 +302,7 @@ class _Panel:
     def run(self, calls: Sequence[_Call]) -> DataFrame:
         """Send each block the rows of the ``span`` windows that start in it, and slide there."""
         width, span, chain = self.width, max(1, self.width // 2), _chained(calls)
-        parts = self.parts if calls[0].step.by_ticker else 1
+        parts = _parts(self.size) if calls[0].step.by_ticker else 1
         ends = self.calendar.dates[width - 1 :]
         sums = _by_window(self.windows.drop_columns("_is_broad"))
 
@@ -321,8 +325,7 @@ class _Panel:
         copies = self.calendar.index(self.stored, "_place").withColumn("_task", F.explode(blocks))
         # Adaptive execution would size partitions by their bytes, which understates their work.
         n_rows = n_blocks * (span + width - 1) * self.calendar.breadth
-        cores = self.stored.sparkSession.sparkContext.defaultParallelism
-        partitions = min(n_blocks * parts, max(cores, math.ceil(n_rows / _PART_ROWS)))
+        partitions = _partitions(self.stored, n_blocks * parts, n_rows)
         dealt = copies.withColumn("_task", task).repartitionById(partitions, "_task")
         return dealt.groupBy("_task").applyInPandas(slide, _result_schema(calls))
 
@@ -332,11 +335,13 @@ class _Results:
     """Windows as some steps have left them: ``computed`` rows of ``window_end`` and a schema.
 
     ``ends`` are the windows that the steps were run on, of which some may have no rows left.
+    Before the steps, each had at most ``size`` rows, and ``breadth`` on any one date.
     """
 
     computed: DataFrame
     schema: str
-    parts: int
+    size: int
+    breadth: int
     ends: list[date]
 
     def ending_in(self, start: date | None, end: date | None) -> _Results:
@@ -357,9 +362,18 @@ class _Results:
         def run(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
             return chain(_in_order(window.drop(columns=["window_end", "_part"])), key[0])
 
-        part = _part(self.parts if calls[0].step.by_ticker else 1)
-        groups = self.computed.withColumn("_part", part).groupBy("window_end", "_part")
-        return groups.applyInPandas(run, _result_schema(calls))
+        parts = _parts(self.size) if calls[0].step.by_ticker else 1
+        # Results compress so well that partitions sized by their bytes would get millions of rows.
+        # Most steps return a row per ticker. For those that return more, the session sets a limit.
+        fewest, most = (
+            _partitions(self.computed, len(self.ends) * parts, len(self.ends) * rows)
+            for rows in (self.breadth, self.size)
+        )
+        usual = int(self.computed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(fewest, min(most, usual))
+        call = ["window_end", "_part"] if parts > 1 else ["window_end"]
+        dealt = self.computed.withColumn("_part", _part(parts)).repartition(partitions, *call)
+        return dealt.groupBy(*call).applyInPandas(run, _result_schema(calls))
 
 
 def _chained(calls: Sequence[_Call]) -> Callable[[pd.DataFrame, date], pd.DataFrame]:
@@ -440,6 +454,17 @@ def _if_broad(window: pd.DataFrame) -> pd.DataFrame:
     return window if window.notna().all(axis=1).sum() > DECILES else window[:0]
 
 
+def _parts(size: int) -> int:
+    """The number of calls among which a step that works by ticker divides a window."""
+    return max(_LEAST_PARTS, math.ceil(size / _PART_ROWS))
+
+
+def _partitions(rows: DataFrame, n_groups: int, n_rows: int) -> int:
+    """Enough partitions to use every core and to keep each small, but no more than groups."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(n_groups, max(cores, math.ceil(n_rows / _PART_ROWS))))
+
+
 def _part(parts: int) -> Column:
     return F.pmod(F.xxhash64("ticker"), F.lit(parts)) if parts > 1 else F.lit(0)
 

@@ -314,3 +314,12 @@ def test_rows_that_a_step_left_in_order_are_not_sorted_again(monkeypatch):
 def test_rows_out_of_order_or_with_nulls_are_sorted(tickers):
     table = pd.DataFrame({"ticker": list(tickers), "date": [day(2), day(1), day(3)]})
     assert sliding._in_order(table).equals(table.sort_values(["ticker", "date"], ignore_index=True))
+
+
+def test_whole_windows_after_a_divided_step_are_dealt_by_rows_not_bytes(spark, monkeypatch):
+    monkeypatch.setattr(sliding, "_PART_ROWS", 20)
+    unchanged = Transform(lambda window: window, "ticker string, date date", by_ticker=True)
+    windows = SlidingWindows.over(grid(spark, tickers=5, dates=41), 2)
+    counted = windows.transform(unchanged, count_rows(by_ticker=False)).rows
+    tasks = [rows for _, rows in counted.groupBy(F.spark_partition_id()).sum("n").collect()]
+    assert sum(tasks) == 400 and max(tasks) <= 100
