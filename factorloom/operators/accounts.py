@@ -14,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorloom.functions.arrays import by_place
 from factorloom.functions.numeric import is_positive, or_zero, rounded, total
 from factorloom.operators.books import add_up_lots
 from factorloom.operators.calendar import calendar_of
-from factorloom.operators.joins import stored_lookup
-from factorloom.operators.returns import distinct_bars
+from factorloom.operators.joins import join_salted
+from factorloom.operators.returns import distinct_histories
+from factorloom.settings import MAX_GROUP_ROWS
 from factorloom.sources.schemas import BAR_KEY
 from factorloom.sources.scratch import materialize
 
 _DAY = ["book_id", "date_idx"]
+_HOLDINGS_PER_TASK = 20_000
 _BALANCES = (
     "book_id long, date_idx int, "
     "capital double, long_value double, short_value double, equity double"
@@ -77,28 +80,54 @@ def _account_days(books: DataFrame, positions: DataFrame, calendar: DataFrame) -
 
 
 def _prices(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    prices = (F.when(is_positive(name), F.col(name)).alias(name) for name in ("open", "close"))
-    dated = distinct_bars(bars.select(*BAR_KEY, *prices)).join(calendar, "date")
-    # Stored, so that adaptive execution can split a bar that very many books hold.
-    return materialize(dated.drop("date"))
+    """Each ticker's ``opens`` and ``closes``, as arrays over the calendar."""
+    names = "open", "close"
+    prices = (F.when(is_positive(name), F.col(name)).alias(name) for name in names)
+    dated = distinct_histories(bars.select(*BAR_KEY, *prices)).join(calendar, "date")
+    history = F.sort_array(F.collect_list(F.struct("date_idx", "open", "close"))).alias("bars")
+    arrays = (by_place("bars", name, F.lit(1), None).alias(f"{name}s") for name in names)
+    return dated.groupBy("ticker").agg(history).select("ticker", *arrays)
 
 
-def _holding_days(orders: DataFrame, rebalances: DataFrame, prices: DataFrame) -> DataFrame:
-    """The dates on which a book may hold or trade a ticker.
+def _holding_days(orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """The dates on which a book holds or trades a ticker, with their prices and ordered ``weight``.
 
-    They run from each filled order up to the ticker's next one, but end with the book's next
-    rebalance if the ticker has an open there, at which it is sold.
+    They run from each filled order to the book's next rebalance at which the ticker has an open.
+    There it ``is_traded`` again: by its next order, or else to nothing. A holding's orders meet
+    its prices as one row, and become a row per date only afterwards.
     """
-    next_order = F.lead("date_idx").over(_in_order("book_id", "ticker"))
-    opens = prices.where("open IS NOT NULL").select("ticker", "date_idx")
-    sales = opens.selectExpr("ticker", "date_idx AS next_idx", "date_idx AS sale")
+    in_order = F.sort_array(F.collect_list(F.struct("date_idx", "weight"))).alias("orders")
+    holdings = orders.where("weight != 0").groupBy("book_id", "ticker", "last_idx").agg(in_order)
+    dates = F.sort_array(F.collect_set("date_idx")).alias("rebalances")
+    for lookup, key in ((orders.groupBy("book_id").agg(dates), "book_id"), (prices, "ticker")):
+        holdings = join_salted(materialize(holdings), lookup, [key], _HOLDINGS_PER_TASK)
+
+    def has_open(day: Column) -> Column:
+        return F.get("opens", day - 1).isNotNull()
+
+    def days_of(order: Column, at: Column) -> Column:
+        first, next_order = order["date_idx"], F.get("filled", at + 1)["date_idx"]
+        next_trade = order["next_trade"]
+        return F.transform(
+            F.sequence(first, F.least("last_idx", next_order - 1, next_trade)),
+            lambda day: F.struct(
+                day.alias("date_idx"),
+                F.when(day == first, order["weight"]).alias("weight"),
+                ((day == first) | day.eqNullSafe(next_trade)).alias("is_traded"),
+                F.get("opens", day - 1).alias("open"),
+                F.get("closes", day - 1).alias("close"),
+            ),
+        )
+
+    def with_next_trade(order: Column) -> Column:
+        place = F.array_position("trades", order["date_idx"]).cast("int")
+        return order.withField("next_trade", F.get("trades", place))
+
+    filled = F.filter("orders", lambda order: has_open(order["date_idx"]))
     return (
-        orders.where("weight != 0")
-        .join(opens, ["ticker", "date_idx"], "left_semi")
-        .join(rebalances, _DAY)
-        .join(sales, ["ticker", "next_idx"], "left")
-        .withColumn("end", F.least("last_idx", next_order - 1, "sale"))
-        .select("book_id", "ticker", F.explode(F.sequence("date_idx", "end")).alias("date_idx"))
+        holdings.withColumn("trades", F.filter("rebalances", has_open))
+        .withColumn("filled", F.transform(filled, with_next_trade))
+        .select("book_id", "ticker", F.inline(F.flatten(F.transform("filled", days_of))))
     )
 
 
@@ -109,22 +138,19 @@ def _values_per_capital(orders: DataFrame, prices: DataFrame) -> DataFrame:
     then ``opening`` per unit of that date's capital. The one that it ends with was sized on
     ``kept_idx``, and is likewise worth ``target`` and then ``closing``.
     """
-    next_idx = F.lead("date_idx").over(_in_order("book_id"))
-    rebalances = orders.select(*_DAY, F.lit(True).alias("rebalances")).distinct()
-    rebalances = stored_lookup(rebalances.withColumn("next_idx", next_idx))
-    grid = _holding_days(orders, rebalances, prices).join(rebalances, _DAY, "left")
-    grid = grid.join(prices, ["ticker", "date_idx"], "left")
+    # In ranges, most books lie in one task and are summed there, while a wide one is still split.
+    grid = _holding_days(orders, prices).repartitionByRange("book_id", "ticker")
 
     def last_known(value: Column) -> Column:
         earlier = _in_order("book_id", "ticker").rowsBetween(Window.unboundedPreceding, -1)
         return F.last(value, ignorenulls=True).over(earlier)
 
     shares = (or_zero("weight") / F.col("open")).alias("shares")
-    trade = F.when(F.col("rebalances") & F.col("open").isNotNull(), F.struct("date_idx", shares))
+    trade = F.when(F.col("is_traded"), F.struct("date_idx", shares))
     old, new = F.col("old"), F.coalesce(trade, "old")
+    before = {"old": last_known(trade), "price": last_known(F.coalesce("close", "open"))}
     return (
-        grid.join(orders, [*_DAY, "ticker"], "left")
-        .withColumns({"old": last_known(trade), "price": last_known(F.coalesce("close", "open"))})
+        grid.withColumns(before)
         .where((old["shares"] != 0) | (new["shares"] != 0))
         .select(
             *_DAY,
@@ -161,13 +187,12 @@ def _balances(ledger: pa.Table) -> pa.Table:
 
 
 def _traded(values: DataFrame, balances: DataFrame) -> DataFrame:
-    capitals = balances.select(*_DAY, "capital")
-    earlier = capitals.toDF("book_id", "bought_idx", "old_capital")
-    change = F.col("capital") * F.col("target") - or_zero(F.col("old_capital") * F.col("opening"))
-    return (
-        values.where(F.col("kept_idx") == F.col("date_idx"))
-        .join(earlier, ["book_id", "bought_idx"], "left")
-        .join(capitals, _DAY)
-        .groupBy(*_DAY)
-        .agg(F.sum(F.abs(change)).alias("traded"))
+    in_order = F.sort_array(F.collect_list(F.struct("date_idx", "capital")))
+    capitals = balances.groupBy("book_id").agg(
+        F.min("date_idx").alias("first_idx"), in_order["capital"].alias("capitals")
     )
+    new, old = (F.expr(f"get(capitals, {day} - first_idx)") for day in ("date_idx", "bought_idx"))
+    change = new * F.col("target") - or_zero(old * F.col("opening"))
+    trades = values.where("kept_idx = date_idx").select(*_DAY, "bought_idx", "target", "opening")
+    sized = join_salted(trades, capitals, ["book_id"], MAX_GROUP_ROWS.of(values.sparkSession))
+    return sized.groupBy(*_DAY).agg(F.sum(F.abs(change)).alias("traded"))

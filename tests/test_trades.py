@@ -189,3 +189,19 @@ def test_paths_of_one_level_are_matched_exactly_without_a_copy_for_each_block(sp
     found = tuples(nearest_paths(table, block_size=2), "ticker", "partner")
     assert found == [(ticker, closest_column(paths, ticker)[0]) for ticker in paths]
     assert sum(sent) <= 5 * 90
+
+
+def test_a_ticker_without_an_open_is_followed_only_up_to_its_later_sale(run, monkeypatch):
+    followed, holding_days = [], accounts._holding_days
+
+    def recorded(*tables):
+        followed.extend(tuples(holding_days(*tables).where("ticker = 'A'"), "date_idx"))
+        return holding_days(*tables)
+
+    monkeypatch.setattr(accounts, "_holding_days", recorded)
+    prices = {"A": [1.0, ..., *[1.0] * 7], "B": [1.0] * 9}
+    bars = [bar | {"open": 1.0} for bar in bars_of(prices)]
+    held = lots((1, "A", 1.0), (2, "B", 1.0), (4, "B", 1.0))
+    account = run("paper_trading_accounts", books=[BOOK], book_positions=held, daily_bars=bars)
+    assert [traded for _, _, traded, *_ in account] == [1, 1, 0, 1, 0, 0, 0, 0, 0]
+    assert followed == [(1,), (2,), (3,), (4,)]
