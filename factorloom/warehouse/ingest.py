@@ -116,7 +116,10 @@ class BarIngest:
         wanted = {b: offered[b] for b in sorted(merged) if offered[b].fingerprint not in merged[b]}
         if earlier := [(batch, label) for batch in wanted for label in merged[batch]]:
             seen = self._archive.read(earlier).select("bar_id").distinct()
-            rows = join_lookup(rows, seen, ["bar_id"], "left_anti")
+            # A delivery belongs to one batch, so the rows of new batches need no lookup.
+            is_late = name.isin(sorted({batch for batch, _ in earlier}))
+            late = join_lookup(rows.where(is_late), seen, ["bar_id"], "left_anti")
+            rows = rows.where(~is_late).unionByName(late)
         if wanted:
             targets = {batch: self._offer(batch, wanted[batch].fingerprint) for batch in wanted}
             write_batches(rows, wanted, self._stage, targets.get)

@@ -46,11 +46,13 @@ def insert_new(core: Table, bars: DataFrame) -> Appended:
     """Append the unseen bars as they are, and return them with any further columns that they had.
 
     The bars are computed once. Only the partitions that they fall into are read, and nothing is
-    rewritten.
+    rewritten. A bar is looked up only if its ticker has stored bars in the same month.
     """
     notes = [name for name in bars.columns if name not in BARS.names]
     bars, (n_bars, periods) = measured(bars, F.count("*"), core.periods())
-    return core.append(unseen(bars, core.read_periods(periods), n_bars), notes)
+    stored = core.read_periods(periods)
+    near, apart = _divided(bars, stored)
+    return core.append(apart.unionByName(unseen(near, stored, n_bars)), notes)
 
 
 def apply_corrections(core: Table, bars: DataFrame) -> DataFrame:

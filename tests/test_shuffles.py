@@ -1,5 +1,7 @@
 """How much the jobs on stored and landed bars shuffle when no side of a join is broadcast."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
@@ -39,7 +41,9 @@ def tables(tmp_path_factory) -> str:
     tickers = [f"T{n}" for n in range(20)]
     stored = [bar for ticker in tickers for bar in bars(ticker, 1, 60, 2.0)]
     fed = bars("T0", 56, 105, 1.0) + [bar for t in tickers[1:] for bar in bars(t, 61, 110, 2.0)]
-    feed = delivered(fed)
+    feed = [row | {"received_at": datetime(2024, 6, 1, tzinfo=UTC)} for row in delivered(fed)]
+    for row in feed[45:]:
+        row["received_at"] = datetime(2025, 1, 15, tzinfo=UTC)
     flags = dict.fromkeys(["tradable", "fractionable", "shortable"], True)
     listed = {"asset_class": "us_equity", "status": "active", "snapshot_date": day(1), **flags}
     return write_tables(
@@ -104,3 +108,8 @@ def test_a_holding_takes_along_only_the_returns_that_it_looks_back_on(spark, mon
     risk = value_at_risk(holdings, panel, history=10, least_history=10, one_in=1)
     assert tuples(risk) == near([(1, day(25), 10, 0, 0.175, 0.25, True)])
     assert sent == [11]
+
+
+def test_a_late_page_sends_no_other_batch_through_a_lookup(spark, moved):
+    with settings(spark, {MAX_BROADCAST_ROWS: 30}):
+        assert moved("ingest_run_log") < N_STORED + 3.2 * N_FED
