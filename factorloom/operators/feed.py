@@ -101,7 +101,9 @@ def version_history(feed: DataFrame) -> DataFrame:
     bar = ["frequency", *BAR_KEY]
     measures = F.struct(*MEASURES)
     delivered = normalize(feed.where(has_key()), ["frequency", *ARRIVAL])
-    bars = Groups.of(delivered.dropDuplicates([*bar, "bar_id"]), bar).ordered(
+    delivery = [*bar, "bar_id"]
+    distinct = collapse_repeats(delivered, ["bar_id"], lambda rows: rows.dropDuplicates(delivery))
+    bars = Groups.of(distinct, bar).ordered(
         ARRIVAL, place=rank(), places=size(), before=previous(measures)
     )
     changes = bars.rows.where(~F.col("before").eqNullSafe(measures)).drop("before")

@@ -113,3 +113,7 @@ def test_a_holding_takes_along_only_the_returns_that_it_looks_back_on(spark, mon
 def test_a_late_page_sends_no_other_batch_through_a_lookup(spark, moved):
     with settings(spark, {MAX_BROADCAST_ROWS: 30}):
         assert moved("ingest_run_log") < N_STORED + 3.2 * N_FED
+
+
+def test_a_version_history_compares_only_deliveries_with_a_repeated_id(moved):
+    assert moved("bar_version_history") < 1.1 * N_FED
