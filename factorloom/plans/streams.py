@@ -13,7 +13,7 @@ from factorloom.streaming.books import BookReturns
 from factorloom.streaming.job import LiveJob, replay
 from factorloom.streaming.monitor import FeedMonitor
 from factorloom.streaming.signals import LivePortfolio, ReversalSignal
-from factorloom.warehouse.merge import unseen
+from factorloom.warehouse.merge import gained
 
 
 def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_bars(data, "daily")
     universe = warehouse.universe(data.asset_records())
     job = LiveIngest(warehouse.folder / "live", warehouse.core_table("daily"), universe)
-    return unseen(_replay_feed(job, data_dir), data.bars("daily"))
+    return gained(_replay_feed(job, data_dir), data.bars("daily"))
 
 
 def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:

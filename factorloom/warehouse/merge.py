@@ -36,6 +36,16 @@ def unseen(bars: DataFrame, stored: DataFrame, n_bars: int | None = None) -> Dat
     return bars.join(keys, BAR_KEY, "left_anti").select(*bars.columns)
 
 
+def gained(bars: DataFrame, before: DataFrame) -> DataFrame:
+    """The ``unseen`` bars of a stored table, most of which were in another one ``before``.
+
+    Where both have a ticker's month, the keys are compared first, without their measures.
+    """
+    near, apart = _divided(bars, before)
+    new_keys = BloomFilter.of(near.join(before, BAR_KEY, "left_anti"), BAR_KEY).stored()
+    return apart.unionByName(unseen(new_keys.may_match(near), before))
+
+
 def with_notes(bars: DataFrame, notes: DataFrame) -> DataFrame:
     """Left-join stored bars to stored notes, shuffling only a ticker's months that have any."""
     near, apart = _divided(bars, notes)

@@ -117,3 +117,7 @@ def test_a_late_page_sends_no_other_batch_through_a_lookup(spark, moved):
 
 def test_a_version_history_compares_only_deliveries_with_a_repeated_id(moved):
     assert moved("bar_version_history") < 1.1 * N_FED
+
+
+def test_a_live_ingest_finds_its_gains_without_shuffling_the_old_bars_again(moved):
+    assert moved("stream_ingest_bars") < N_STORED + 2.2 * N_FED
