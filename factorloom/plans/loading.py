@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from factorloom.frequency import FREQUENCY_NAMES, Frequency
 from factorloom.functions.dates import date_literal, within_days
 from factorloom.operators.feed import deliveries, last_delivered, normalize, of_frequency
+from factorloom.operators.rows import collapse_repeats
 from factorloom.plans.common import (
     FINAL_MONTH,
     confirm_settled,
@@ -28,7 +29,7 @@ from factorloom.warehouse.ingest import (
     stage_request,
 )
 from factorloom.warehouse.landing import RawArchive
-from factorloom.warehouse.merge import apply_corrections, compact, insert_new, unseen
+from factorloom.warehouse.merge import apply_corrections, compact, insert_new, unseen, with_notes
 
 # A range across batches, an open one that overlaps it, and one from before the feed began.
 REQUESTS = (
@@ -157,8 +158,9 @@ def upsert_restated_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily core table with the vendor's latest corrections, and what happened to each bar."""
     data = Dataset(spark, data_dir)
     core = warehouse_with_bars(data, "daily").core_table("daily")
-    changes = apply_corrections(core, last_delivered(deliveries(data.feed(), "daily")))
-    return core.read().join(changes, BAR_KEY, "left").fillna({"action": "kept"})
+    latest = collapse_repeats(deliveries(data.feed(), "daily"), BAR_KEY, last_delivered)
+    changes = apply_corrections(core, latest)
+    return with_notes(core.read(), changes).fillna({"action": "kept"})
 
 
 def restate_split_history(spark: SparkSession, data_dir: str) -> DataFrame:

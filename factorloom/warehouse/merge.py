@@ -72,10 +72,13 @@ def apply_corrections(core: Table, bars: DataFrame) -> DataFrame:
     are rewritten, so applying the same bars again writes nothing.
     """
     measures = F.struct(*MEASURES)
-    stored = distinct_bars(core.read_around(bars)).select(*BAR_KEY, measures.alias("stored"))
+    around = core.read_around(bars)
+    near, apart = _divided(bars, around)
+    stored = distinct_bars(around).select(*BAR_KEY, measures.alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     changes, (changed, inserted) = measured(
-        bars.join(stored, BAR_KEY, "left")
+        near.join(stored, BAR_KEY, "left")
+        .unionByName(apart, allowMissingColumns=True)
         .where(~F.col("stored").eqNullSafe(measures))
         .select(*BARS.names, action.alias("action")),
         F.count("*"),

@@ -121,3 +121,7 @@ def test_a_version_history_compares_only_deliveries_with_a_repeated_id(moved):
 
 def test_a_live_ingest_finds_its_gains_without_shuffling_the_old_bars_again(moved):
     assert moved("stream_ingest_bars") < N_STORED + 2.2 * N_FED
+
+
+def test_corrections_are_joined_only_where_a_ticker_has_both_sides_in_a_month(moved):
+    assert moved("upsert_restated_bars") < 2.5 * (N_STORED + N_FED)
