@@ -125,3 +125,7 @@ def test_a_live_ingest_finds_its_gains_without_shuffling_the_old_bars_again(move
 
 def test_corrections_are_joined_only_where_a_ticker_has_both_sides_in_a_month(moved):
     assert moved("upsert_restated_bars") < 2.5 * (N_STORED + N_FED)
+
+
+def test_the_whole_chain_shuffles_stored_bars_once_and_fed_ones_three_times(moved):
+    assert moved("feed_to_pnl") < N_STORED + 3.2 * N_FED
