@@ -1,5 +1,6 @@
 """Small relational helpers that know nothing about prices."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -8,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.bloom import BloomFilter
+from factorloom.settings import MAX_GROUP_ROWS
 from factorloom.sources.scratch import measured
 
 _LEAST_PARTITIONS = 8
 
+# Days that share a word of one bit each. The other half of the word leaves room for their sum.
+_SPAN = 32
+
 
 def first_per(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row that sorts first for each key. Each task reduces its share before the shuffle."""
@@ -31,8 +36,7 @@ def collapse_repeats(
     The keys are counted now, and whole rows are shuffled only where a key may be repeated. That
     suits wide rows which are cheap to read again.
     """
-    counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    repeated, (n_keys,) = measured(counts.where("_rows > 1").select(*key), F.count("*"))
+    repeated, (n_keys,) = measured(_suspect_keys(rows, key), F.count("*"))
     if not n_keys:
         return rows
     repeats = BloomFilter.of(repeated, key, n_keys).stored()
@@ -62,6 +66,42 @@ def in_fixed_layout(rows: DataFrame, key: Sequence[str], partitions: int) -> Dat
     return rows.repartition(max(partitions, _LEAST_PARTITIONS), *key).sortWithinPartitions(*key)
 
 
+def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
+    """Enough partitions to use every core, and to sort each in memory. ``n_rows`` saves a count.
+
+    Adaptive execution sizes tasks by compressed bytes, and never makes more than the session's
+    shuffle partitions, so its sorts spill once a table is large.
+    """
+    spark, n_rows = rows.sparkSession, rows.count() if n_rows is None else n_rows
+    return max(math.ceil(n_rows / MAX_GROUP_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
+
+
+def _suspect_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every repeated key, and perhaps some that differ from one only by a few days.
+
+    Keys with a date are counted by spans of days, so a series keeps one counter for many rows.
+    """
+    day = next((name for name, kind in rows.select(*key).dtypes if kind == "date"), None)
+    if day is None:
+        return rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(*key)
+    bit = F.expr(f"shiftleft(1L, coalesce(pmod(unix_date(`{day}`), {_SPAN}), 0))")
+    start = F.date_sub(day, F.pmod(F.unix_date(day), _SPAN)).alias(day)
+    spans = rows.groupBy(*(start if name == day else name for name in key)).agg(
+        F.bit_or(bit).alias("_days"),
+        (F.sum(bit) - F.bit_or(bit)).alias("_again"),
+        (F.count("*") - F.bit_count(F.bit_or(bit))).alias("_repeats"),
+    )
+    # The bits of the repeats name their days, unless one was added so often that it carried.
+    suspects = F.expr("if(bit_count(_again) = _repeats, _again, _days)")
+    return (
+        spans.where("_repeats > 0")
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(_SPAN - 1))))
+        .where(F.getbit(suspects, F.col("_place")) == 1)
+        .withColumn(day, F.date_add(day, F.col("_place")))
+        .select(*key)
+    )
+
+
 def _one_per(
     rows: DataFrame,
     key: Sequence[str],

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_start
 from factorloom.functions.numeric import is_positive
+from factorloom.operators.rows import tasks_for
 from factorloom.sources.schemas import BAR_KEY, MEASURES
 
 PRICES = ("open", "high", "low", "close", "vwap")
@@ -31,14 +32,15 @@ _NO_SPLIT = (0.95, 1.05)
 _STORED = -(2**63)
 
 
-def with_newest_versions(bars: DataFrame) -> DataFrame:
+def with_newest_versions(bars: DataFrame, n_bars: int | None = None) -> DataFrame:
     """Number each bar's ``load``, and let it know the other versions of that bar.
 
     The bars have the ``start_date`` and ``end_date`` of their load, which are null for the stored
     ones. ``load`` grows with the end, and then with the start. A superseded bar gets its ``newest``
     version. For any other that is null, and ``stored`` has the measures that are stored, if any.
 
-    The rows come out in ranges of months, so a table can take them without another shuffle.
+    The rows come out in ranges of months, so a table can take them without another shuffle. The
+    ranges are as many as ``n_bars`` call for; without that number the bars are counted.
     """
     load = F.unix_date("end_date").cast("long") * 2**32 + F.unix_date("start_date")
     numbered = bars.withColumn("load", F.coalesce(load, F.lit(_STORED)))
@@ -53,7 +55,7 @@ def with_newest_versions(bars: DataFrame) -> DataFrame:
     return (
         numbered.drop("start_date", "end_date")
         .withColumn("month", month_start("date"))
-        .repartitionByRange(*bar)
+        .repartitionByRange(tasks_for(bars, n_bars), *bar)
         .withColumns(others)
         .withColumn("stored", F.when(is_newest, F.col("stored")))
         .withColumn("newest", F.when(~is_newest, F.col("newest")))

@@ -11,6 +11,7 @@ from factorloom.operators.bloom import BloomFilter
 from factorloom.operators.feed import last_in_each_batch
 from factorloom.operators.joins import join_lookup
 from factorloom.operators.returns import distinct_bars
+from factorloom.operators.rows import collapse_repeats
 from factorloom.operators.splits import load_factors, rescaled, with_newest_versions
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, BARS, MEASURES
@@ -98,12 +99,15 @@ def restate_splits(core: Table, feed: DataFrame, frequency: Frequency | str) ->
     read only if some ticker has split, and a second run writes nothing.
     """
     fed = last_in_each_batch(feed, frequency)
-    periods = set(fed.agg(core.periods()).first()[0])
-    overlap = distinct_bars(core.read_periods(periods))
-    versions = materialize(with_newest_versions(fed.unionByName(overlap, allowMissingColumns=True)))
+    days = fed.groupBy("date").count()
+    periods, n_fed = days.agg(core.periods(), F.sum("count")).first()
+    around = core.read_periods(periods)
+    overlap = collapse_repeats(around, BAR_KEY, distinct_bars)
+    loads = fed.unionByName(overlap, allowMissingColumns=True)
+    versions = materialize(with_newest_versions(loads, (n_fed or 0) + around.count()))
     factors = load_factors(versions).where("factor != 1")
     factors, (n_split,) = measured(factors, F.count_if("is_oldest"))
-    earlier = core.stored_periods() - periods if n_split else set()
+    earlier = core.stored_periods().difference(periods) if n_split else set()
 
     # Only the bars of tickers that have a factor are shuffled from here on.
     split, measures = BloomFilter.of(factors, ["ticker"]).stored(), F.struct(*MEASURES)

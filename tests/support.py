@@ -119,13 +119,16 @@ def shuffled_rows(rows: DataFrame, least_doubles: int = 0) -> list[int]:
 
 
 @contextmanager
-def bars_shuffled(monkeypatch) -> Iterator[list[int]]:
-    """For the writes of a block, the number of rows in each shuffle that moves whole bars."""
+def bars_shuffled(monkeypatch, least_doubles: int = len(MEASURES)) -> Iterator[list[int]]:
+    """For the writes of a block, the number of rows in each shuffle that moves whole bars.
+
+    A lower ``least_doubles`` takes in the shuffles of narrower rows too.
+    """
     counts, write = [], DataFrameWriter.parquet
 
     def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
         write(writer, *arguments, **options)
-        counts.extend(shuffled_rows(writer._df, len(MEASURES)))
+        counts.extend(shuffled_rows(writer._df, least_doubles))
 
     with monkeypatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", recorded)

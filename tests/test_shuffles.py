@@ -77,6 +77,20 @@ def test_collapsing_only_the_repeats_equals_collapsing_all_rows(spark, filter_wo
         assert_same_rows(collapse_repeats(rows, ["key"], last), last(rows))
 
 
+def test_repeats_of_a_series_are_found_without_shuffling_every_key(spark, monkeypatch):
+    def distinct(rows):
+        return rows.dropDuplicates(["ticker", "date"])
+
+    # Days on both sides of 1970, of which some come twice, some more often, and some are null.
+    extra = [-33, -32, -1, 0, 31, 40, 40, 100, 100, 100, 101, None, None]
+    days = spark.range(-1000, 1000).union(frame(spark, [(n,) for n in extra], "id long"))
+    rows = days.selectExpr("'A' AS ticker", "date_from_unix_date(int(id)) AS date")
+    with bars_shuffled(monkeypatch, least_doubles=0) as counts:
+        collapsed = collapse_repeats(rows, ["ticker", "date"], distinct)
+    assert_same_rows(collapsed, distinct(rows))
+    assert sum(counts) < 200
+
+
 def test_the_impact_of_splits_shuffles_whole_bars_less_than_twice(moved):
     assert moved("split_impact_backtest") < 1.8 * (N_STORED + N_FED)
 

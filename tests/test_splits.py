@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from factorloom.backtest import split_impact
 from factorloom.functions.quantiles import BOTTOM_BIN, TOP_BIN
 from factorloom.operators.returns import load_returns
-from factorloom.operators.splits import PRICES
+from factorloom.operators.splits import PRICES, with_newest_versions
 from factorloom.plans.loading import restate_split_history
-from factorloom.settings import MAX_BROADCAST_ROWS
+from factorloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BAR_FEED, BARS, MEASURES
 from factorloom.strategies import DecileStrategy
@@ -140,3 +140,14 @@ def test_a_ticker_that_a_full_filter_takes_for_split_keeps_its_bars(spark, folde
         assert restate_splits(core, frame(spark, delivered(fed), BAR_FEED), "daily").count() == 120
     expected = [bar for n in range(80) for bar in load(f"T{n}", 30, 34, 1)]
     assert_same_rows(core.read(), frame(spark, expected, BARS))
+
+
+def largest_task(rows) -> int:
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_more_versions_make_more_tasks_instead_of_larger_sorts(spark):
+    bars = frame(spark, [bar for n in range(100) for bar in load(f"T{n}", 1, 20, 1)], BARS)
+    loads = bars.withColumns({"start_date": F.lit(day(1)), "end_date": F.lit(day(20))})
+    with settings(spark, {MAX_GROUP_ROWS: 100}):
+        assert largest_task(with_newest_versions(loads)) < 200
