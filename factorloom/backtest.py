@@ -14,7 +14,8 @@ from factorloom.functions.numeric import finite, total
 from factorloom.operators.calendar import Calendar, calendar_of, on_last_date
 from factorloom.operators.deciles import breadth_of
 from factorloom.operators.pnl import accumulate, contribution, period_returns, wealth
-from factorloom.operators.returns import return_panel, ticker_history, with_returns
+from factorloom.operators.returns import return_panel, ticker_history
+from factorloom.operators.splits import true_and_false_returns
 from factorloom.sources.dataset import BarSource
 from factorloom.sources.folders import Folder
 from factorloom.sources.schemas import BAR_KEY, PNL, WEIGHTS
@@ -139,11 +140,8 @@ def split_impact(bars: DataFrame, strategy: DecileStrategy) -> DataFrame:
     book and not in the same leg of the other. The bars' dates are read once more for the calendar.
     """
     calendar = Calendar.of(bars)
-    true = with_returns(bars.select(*BAR_KEY, "close", "factor"))
-    delivered = F.try_divide("close", "factor").alias("close")
-    false = with_returns(true.select(*BAR_KEY, delivered, F.col("ret").alias("true_ret")))
     # Both books carry both returns, so they share one shuffle by ticker and need no pricing.
-    panel = calendar.index(false.selectExpr(*BAR_KEY, "true_ret", "ret AS false_ret"))
+    panel = calendar.index(true_and_false_returns(bars, len(calendar.dates) * calendar.breadth))
 
     def book(ret: str, weight: str) -> DataFrame:
         positions = strategy.positions(panel.withColumn("ret", F.col(ret)), calendar.breadth)

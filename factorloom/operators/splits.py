@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_start
 from factorloom.functions.numeric import is_positive
+from factorloom.operators.returns import with_returns
 from factorloom.operators.rows import tasks_for
 from factorloom.sources.schemas import BAR_KEY, MEASURES
 
@@ -102,3 +103,15 @@ def rescaled(bars: DataFrame) -> DataFrame:
     factor = F.col("factor")
     prices = {name: F.col(name) * factor for name in PRICES}
     return bars.withColumns({**prices, "volume": F.try_divide("volume", factor)})
+
+
+def true_and_false_returns(bars: DataFrame, n_bars: int | None = None) -> DataFrame:
+    """Each restated bar's ``true_ret``, and the ``false_ret`` that it has without its ``factor``.
+
+    Both come from one sort, in as many tasks as ``n_bars`` call for.
+    """
+    closes = bars.select(*BAR_KEY, "close", "factor")
+    true = with_returns(closes.repartition(tasks_for(bars, n_bars), "ticker"))
+    delivered = F.try_divide("close", "factor").alias("close")
+    false = with_returns(true.select(*BAR_KEY, delivered, F.col("ret").alias("true_ret")))
+    return false.selectExpr(*BAR_KEY, "true_ret", "ret AS false_ret")

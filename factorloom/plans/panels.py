@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from factorloom.frequency import FREQUENCY_NAMES
 from factorloom.operators.calendar import number_dates
 from factorloom.operators.resample import monthly_bars
-from factorloom.operators.returns import load_returns, with_returns
+from factorloom.operators.returns import load_returns
+from factorloom.operators.splits import true_and_false_returns
 from factorloom.operators.universe import membership_spells
 from factorloom.plans.common import FINAL_YEAR, FIVE_YEARS, empty_warehouse, restated_bars
 from factorloom.sources.dataset import Dataset
@@ -26,10 +27,8 @@ def load_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily return on the newest split basis, beside what the bars as delivered imply."""
-    adjusted = with_returns(restated_bars(Dataset(spark, data_dir), "daily"))
-    delivered = F.try_divide("close", "factor").alias("close")
-    bars = adjusted.select("ticker", "date", delivered, F.col("ret").alias("adjusted_ret"))
-    return with_returns(bars).selectExpr("ticker", "date", "adjusted_ret", "ret AS unadjusted_ret")
+    returns = true_and_false_returns(restated_bars(Dataset(spark, data_dir), "daily"))
+    return returns.withColumnsRenamed({"true_ret": "adjusted_ret", "false_ret": "unadjusted_ret"})
 
 
 def stack_wide_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from factorloom.functions.quantiles import BOTTOM_BIN, TOP_BIN
 from factorloom.operators.returns import load_returns
 from factorloom.operators.splits import PRICES, with_newest_versions
 from factorloom.plans.loading import restate_split_history
+from factorloom.plans.panels import split_adjusted_returns
 from factorloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BAR_FEED, BARS, MEASURES
@@ -21,6 +22,7 @@ from factorloom.strategies import DecileStrategy
 from factorloom.warehouse.merge import restate_splits
 from factorloom.warehouse.store import Warehouse
 from tests.examples import delivered, near
+from tests.market import write_tables
 from tests.support import (
     assert_same_rows,
     closes,
@@ -151,3 +153,10 @@ def test_more_versions_make_more_tasks_instead_of_larger_sorts(spark):
     loads = bars.withColumns({"start_date": F.lit(day(1)), "end_date": F.lit(day(20))})
     with settings(spark, {MAX_GROUP_ROWS: 100}):
         assert largest_task(with_newest_versions(loads)) < 200
+
+
+def test_more_returns_make_more_tasks_instead_of_larger_sorts(spark, tmp_path):
+    stored = [bar for n in range(500) for bar in load(f"T{n}", 1, 4, 1)]
+    with settings(spark, {MAX_GROUP_ROWS: 100}):
+        returns = split_adjusted_returns(spark, write_tables(tmp_path, daily_bars=stored))
+        assert largest_task(returns.where("adjusted_ret = unadjusted_ret")) < 200
