@@ -2,20 +2,25 @@
 
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import reduce
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark import inheritable_thread_target
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import finite, or_zero
+from factorloom.operators.calendar import Calendar
 from factorloom.operators.returns import distinct_bars, ticker_history, with_returns
-from factorloom.operators.rows import in_fixed_layout
+from factorloom.operators.rows import collapse_repeats, in_fixed_layout, tasks_for
 from factorloom.operators.signals import with_signals, with_trailing_sums, with_z_scores
+from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_KEY, DATE, DOUBLE, TEXT, schema_of
 from factorloom.sources.scratch import materialize, scratch_folder
-from factorloom.sources.tables import Partitioning, Table
+from factorloom.sources.tables import Partitioning, Table, several_open_files
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +31,12 @@ FEATURES = [*RETURN_FEATURES, "volatility", "liquidity", "volume_surge"]
 _SCORES = schema_of(date=DATE, ticker=TEXT, ret=DOUBLE, score=DOUBLE)
 _ROWS_PER_PARTITION = 1_000_000
 
+# MLlib caches a forest's examples. Forests grow side by side only up to this many parts per core.
+_PARTITIONS_PER_CORE = 4
+
+# Without this, MLlib would shuffle the examples once more just to see how long a vector is.
+_VECTOR_LENGTH = {"ml_attr": {"num_attrs": len(FEATURES)}}
+
 
 def ranking_examples(bars: DataFrame) -> DataFrame:
     """One row per daily bar with a quarter of history: its ``ret``, and features from earlier bars.
@@ -33,7 +44,10 @@ def ranking_examples(bars: DataFrame) -> DataFrame:
     Features and return also come as standard scores within their date, named ``<column>_z``. A
     model of those learns which stocks do better than others, not where the market goes.
     """
-    panel = with_returns(distinct_bars(bars.select(*BAR_KEY, "close", "volume")))
+    calendar = Calendar.of(bars)
+    distinct = collapse_repeats(bars.select(*BAR_KEY, "close", "volume"), BAR_KEY, distinct_bars)
+    tasks = tasks_for(bars, len(calendar.dates) * calendar.breadth)
+    panel = calendar.index(with_returns(distinct.repartition(tasks, "ticker")))
     traded, month = F.col("last_traded"), RETURN_FEATURES["month"]
     known = with_signals(panel, RETURN_FEATURES).withColumn(
         "last_traded", F.lag(finite(F.log(F.col("close") * F.col("volume")))).over(ticker_history())
@@ -61,7 +75,7 @@ def walk_forward_scores(
 
     A year is skipped, with a line in the log, only if those years hold no example at all.
     """
-    assembler = VectorAssembler(inputCols=[f"{name}_z" for name in FEATURES], outputCol="features")
+    features = array_to_vector(F.array(*(f"{name}_z" for name in FEATURES)))
     forest = RandomForestRegressor(
         labelCol="ret_z",
         predictionCol="score",
@@ -73,23 +87,30 @@ def walk_forward_scores(
     spark = examples.sparkSession
     by_year = Partitioning("date", "year", gather=False)
     stored = Table(scratch_folder(spark, "examples"), examples.schema, by_year)
-    stored.create(examples)
+    with several_open_files(spark):
+        stored.create(examples)
     yearly_rows = dict(stored.read().groupBy(F.year("date")).count().collect())
-    scores = Table(scratch_folder(spark, "scores"), _SCORES)
-    scores.create()
+    partitions = {}
+    for year in sorted(yearly_rows):
+        if rows := sum(yearly_rows.get(past, 0) for past in range(year - training_years, year)):
+            partitions[year] = math.ceil(rows / _ROWS_PER_PARTITION)
+            log.info("%d is scored by a forest trained on %d examples", year, rows)
+        else:
+            log.info("%d is not scored: the years before it have no examples", year)
+    if not partitions:
+        return local_table(spark, [], _SCORES)
 
     def of_years(first: int, last: int) -> DataFrame:
-        return assembler.transform(stored.read(date(first, 1, 1), date(last, 12, 31)))
+        rows = stored.read(date(first, 1, 1), date(last, 12, 31))
+        return rows.select("*", features.alias("features", metadata=_VECTOR_LENGTH))
 
-    for year in sorted(yearly_rows):
-        past = range(year - training_years, year)
-        rows = sum(yearly_rows.get(earlier, 0) for earlier in past)
-        if not rows:
-            log.info("%d is not scored: the years before it have no examples", year)
-            continue
-        training = of_years(max(past[0], date.min.year), past[-1])
-        partitions = math.ceil(rows / _ROWS_PER_PARTITION)
-        model = forest.fit(in_fixed_layout(training, BAR_KEY, partitions))
-        scores.append(model.transform(of_years(year, year)).select(*_SCORES.names))
-        log.info("scored %d with a forest trained on %d examples", year, rows)
-    return scores.read()
+    def scored(year: int) -> DataFrame:
+        training = of_years(max(year - training_years, date.min.year), year - 1)
+        model = forest.copy().fit(in_fixed_layout(training, BAR_KEY, partitions[year]))
+        return model.transform(of_years(year, year)).select(*_SCORES.names)
+
+    # Every level of a forest waits for its slowest task. Other years fill the idle cores.
+    room = _PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(max(room // max(partitions.values()), 1)) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(scored), year) for year in partitions]
+    return materialize(reduce(DataFrame.unionByName, (fit.result() for fit in fits)))

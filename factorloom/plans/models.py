@@ -15,6 +15,7 @@ from factorloom.models.ranking import ranking_examples, walk_forward_scores
 from factorloom.models.risk_model import estimate_risk_model
 from factorloom.models.risk_parity import equal_risk_weights, last_members
 from factorloom.models.vectors import comovement_vectors, holding_vectors
+from factorloom.operators.calendar import Calendar
 from factorloom.operators.deciles import long_short
 from factorloom.operators.signals import complete_signals
 from factorloom.plans.common import standard_signals, whole_panel
@@ -56,7 +57,7 @@ def winner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily P&L of the outer deciles of a ranking that a random forest relearns every year."""
     scores = walk_forward_scores(ranking_examples(Dataset(spark, data_dir).bars("daily")))
-    return Backtest(long_short(scores, "score")).pnl()
+    return Backtest(long_short(scores, "score", breadth=Calendar.of(scores).breadth)).pnl()
 
 
 def decayed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

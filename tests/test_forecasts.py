@@ -1,15 +1,17 @@
 """Fitted models of returns and volatility, checked by brute force or on held-out data."""
 
 from datetime import date
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from factorloom.models.bootstrap import bootstrap_means
 from factorloom.models.classifier import winner_probabilities
-from factorloom.models.ranking import ranking_examples, walk_forward_scores
+from factorloom.models.ranking import FEATURES, ranking_examples, walk_forward_scores
 from factorloom.models.regression import signal_premiums
 from factorloom.models.volatility import fit_garch
 from factorloom.plans import common_sql as sql
@@ -18,7 +20,7 @@ from factorloom.plans.books import bootstrap_book_means
 from factorloom.plans.books_sql import BOOK_SERIES
 from factorloom.sources.dataset import Dataset
 from tests.market import write_tables
-from tests.support import assert_same_rows, column, day, frame, run_sql, tuples
+from tests.support import assert_same_rows, bars_shuffled, column, day, frame, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -172,3 +174,28 @@ def test_scores_do_not_depend_on_later_bars_or_the_day_itself(bent_market):
         for rows in (bars, changed)
     )
     assert_same_rows(after, before)
+
+
+def test_the_ranking_features_take_one_shuffle_of_the_bars(bent_market, monkeypatch):
+    bars = bent_market.bars("daily")
+    with bars_shuffled(monkeypatch, least_doubles=2) as counts:
+        ranking_examples(bars)
+    assert sum(counts) < 1.2 * bars.count()
+
+
+def test_forests_grow_side_by_side_and_score_as_they_do_in_turn(spark, monkeypatch):
+    values = (F.sin(F.col("id") * n).alias(f"{name}_z") for n, name in enumerate(FEATURES, 1))
+    key = "make_date(int(2021 + id % 3), 1, 1) AS date", "string(id) AS ticker"
+    rows = spark.range(300).selectExpr("id", *key, "sin(id) AS ret", "sin(id) AS ret_z")
+    rows = rows.select("*", *values).drop("id")
+    both, fit = Barrier(2, timeout=60), RandomForestRegressor.fit
+
+    def fit_together(forest, training):
+        both.wait()
+        return fit(forest, training)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(RandomForestRegressor, "fit", fit_together)
+        together = walk_forward_scores(rows, trees=2, depth=2)
+    monkeypatch.setattr("factorloom.models.ranking._PARTITIONS_PER_CORE", 0)
+    assert_same_rows(together, walk_forward_scores(rows, trees=2, depth=2))
