@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +15,30 @@ from factorloom.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from factorloom.sources.folders import Folder, OwnFolder
 from factorloom.sources.local import local_table
 from factorloom.sources.schemas import BAR_FEED, DATE, INT, LONG, TEXT, schema_of
+from factorloom.sources.tables import several_open_files
 
 _SLOTS = schema_of(frequency=TEXT, start_date=DATE, end_date=DATE, slot=INT, slot_rows=LONG)
 _FILED = StructType([*BAR_FEED, *schema_of(batch=TEXT, part=TEXT)])
 
+# A batch that several tasks read is gathered if their files would average fewer rows than this.
+_LEAST_FILE_ROWS = 10_000
+
 
 class Batch(NamedTuple):
-    """The rows that are filed under one name: their number, a checksum, and their ``REQUEST``s."""
+    """The rows that are filed under one name: their number, a checksum, and their ``REQUEST``s.
+
+    They are read in ``pieces``, one for each request and task.
+    """
 
     rows: int
     checksum: float
     requests: list[tuple]
+    pieces: int
+
+    @property
+    def is_scattered(self) -> bool:
+        """Whether writing the rows where they are read would make several small files."""
+        return self.pieces > max(self.rows / _LEAST_FILE_ROWS, 1)
 
     @property
     def fingerprint(self) -> str:
@@ -79,12 +93,15 @@ def escaped(name: str) -> str:
 def batches_in(feed: DataFrame, name: Column) -> dict[str, Batch]:
     """The batches by name. They answer date ranges, and do not multiply with the rows."""
     checksum = F.sum(F.hash("bar_id").cast("double"))
-    summaries = feed.groupBy(*REQUEST).agg(F.struct(name, F.count("*"), checksum)).collect()
+    summary = F.struct(name, F.count("*"), checksum, F.count_distinct("task"))
+    summaries = feed.withColumn("task", F.spark_partition_id()).groupBy(*REQUEST).agg(summary)
     batches: dict[str, Batch] = {}
-    for *request, (filed_as, rows, hashes) in summaries:
-        known = batches.get(filed_as, Batch(0, 0.0, []))
+    for *request, (filed_as, rows, hashes, pieces) in summaries.collect():
+        known = batches.get(filed_as, Batch(0, 0.0, [], 0))
         requests = [*known.requests, tuple(request)]
-        batches[filed_as] = Batch(known.rows + rows, known.checksum + hashes, requests)
+        batches[filed_as] = Batch(
+            known.rows + rows, known.checksum + hashes, requests, known.pieces + pieces
+        )
     return batches
 
 
@@ -93,23 +110,33 @@ def write_batches(
 ) -> None:
     """Write just these batches in one job, and then rename each to the ``target`` of its name.
 
-    A small batch gets one file, and a large one many tasks.
+    A small batch gets one file, and a large one many tasks. Only scattered batches are shuffled.
     """
-    spark = rows.sparkSession
-    numbered = enumerate(batches.values())
-    listed = [(*request, n, batch.rows) for n, batch in numbered for request in batch.requests]
-    slots = local_table(spark, listed, _SLOTS)
-    if len(listed) <= MAX_BROADCAST_ROWS.of(spark):
-        slots = F.broadcast(slots)
-    tasks = F.ceil(F.col("slot_rows") / MAX_GROUP_ROWS.of(spark))
-    # Copies of one delivery share a salt. Should they be many, rebalancing splits them by size.
-    salted = rows.join(slots, REQUEST).withColumn("salt", F.pmod(F.xxhash64("bar_id"), tasks))
-    spread = salted.hint("rebalance", "slot", "salt").drop("salt", "slot_rows")
+    scattered, together = [], []
+    for slot, batch in enumerate(batches.values()):
+        listed = scattered if batch.is_scattered else together
+        listed.extend((*request, slot, batch.rows) for request in batch.requests)
+    parts = [_with_slots(rows, together)] if together or not scattered else []
+    if scattered:
+        tasks = F.ceil(F.col("slot_rows") / MAX_GROUP_ROWS.of(rows.sparkSession))
+        # Copies of one delivery share a salt. Should they be many, rebalancing splits them by size.
+        salt = F.pmod(F.xxhash64("bar_id"), tasks)
+        salted = _with_slots(rows, scattered).withColumn("salt", salt)
+        parts.append(salted.hint("rebalance", "slot", "salt").drop("salt"))
+    filed = reduce(DataFrame.unionByName, parts).drop("slot_rows")
 
     draft = OwnFolder(within, ".draft")
     try:
-        spread.write.parquet(draft.path, mode="append", partitionBy="slot")
+        with several_open_files(rows.sparkSession):
+            filed.write.parquet(draft.path, mode="append", partitionBy="slot")
         for slot, name in enumerate(batches):
             (draft / f"slot={slot}").made().move_to(target(name))
     finally:
         draft.discard()
+
+
+def _with_slots(rows: DataFrame, listed: list[tuple]) -> DataFrame:
+    slots = local_table(rows.sparkSession, listed, _SLOTS)
+    if len(listed) <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
+        slots = F.broadcast(slots)
+    return rows.join(slots, REQUEST)

@@ -11,8 +11,10 @@ from factorloom.catalog import jobs
 from factorloom.models.value_at_risk import value_at_risk
 from factorloom.operators.rows import collapse_repeats, last_per
 from factorloom.settings import MAX_BROADCAST_ROWS
+from factorloom.sources.dataset import Dataset
 from factorloom.sources.schemas import BOOK_POSITIONS, MEASURES
 from factorloom.strategies import reversal
+from factorloom.warehouse.landing import RawArchive
 from tests.examples import delivered, near
 from tests.market import write_tables
 from tests.support import (
@@ -143,3 +145,17 @@ def test_corrections_are_joined_only_where_a_ticker_has_both_sides_in_a_month(mo
 
 def test_the_whole_chain_shuffles_stored_bars_once_and_fed_ones_three_times(moved):
     assert moved("feed_to_pnl") < N_STORED + 3.2 * N_FED
+
+
+def test_batches_that_landed_whole_are_staged_without_a_shuffle(moved):
+    assert moved("feed_to_pnl") < N_STORED + 2.2 * N_FED
+
+
+def test_only_a_scattered_batch_is_gathered_into_its_file(spark, tables, folder, monkeypatch):
+    feed, archive = Dataset(spark, tables).feed(), RawArchive(folder)
+    is_apart = F.expr("symbol = 'T0' AND bar_id % 2 = 0")
+    with bars_shuffled(monkeypatch) as counts:
+        archive.store(feed.where(is_apart).union(feed.where(~is_apart)))
+    assert counts == [feed.where("symbol = 'T0'").count()]
+    assert len(archive.read().inputFiles()) == 2
+    assert_same_rows(archive.read().drop("batch"), feed)
